@@ -1,0 +1,90 @@
+"""Estimates about shortest paths, for components too large to search from every root.
+
+All randomness comes from hashes of the ids, so a rerun or a retried task gives the same rows.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coterie.functions.ids import ordered_pair
+from coterie.operators.components import Components
+from coterie.operators.graph import Graph
+from coterie.operators.ordering import running_totals
+from coterie.operators.search import Search
+from coterie.operators.skew import spread_join, with_group_size
+from coterie.operators.tallies import add_up, stack
+from coterie.scratch import materialize, measure
+
+# An estimate is accepted when this many standard errors fit into the allowed error.
+STANDARD_ERRORS = 4
+
+# 512 registers give a relative error of about 5% in half a kilobyte per vertex.
+REACH_SKETCH_BITS = 9
+
+_GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
+
+
+def hop_reach(graph: Graph, max_hops: int) -> DataFrame:
+    """``(id, hops, reach)``: about how many vertices lie within 1 to ``max_hops``, itself included.
+
+    A vertex's ball is the union of its neighbours' smaller balls, kept as a HyperLogLog sketch
+    (Boldi, Rosa and Vigna, 2011), so a hub costs no more than its edges.
+    """
+    if max_hops < 1:
+        raise ValueError(f"max_hops must be at least 1, not {max_hops}")
+    near = graph.arcs.selectExpr("id", "explode(array(xxhash64(id), xxhash64(neighbour))) AS member")
+    first = F.hll_sketch_agg("member", REACH_SKETCH_BITS).alias("ball")
+    balls = [materialize(near.groupBy("id").agg(first))]
+    while len(balls) < max_hops:
+        wider = graph.messages(balls[-1]).groupBy("id").agg(F.hll_union_agg("ball").alias("ball"))
+        balls.append(materialize(wider))
+    # After a union with itself a sketch's estimate no longer depends on the order of its updates.
+    size = "hll_sketch_estimate(hll_union(ball, ball)) AS size"
+    sizes = stack(ball.selectExpr("id", f"{n} AS hops", size) for n, ball in enumerate(balls, 1))
+    return sizes.selectExpr("id", "hops", "max(size) OVER (PARTITION BY id ORDER BY hops) AS reach")
+
+
+def sampled_betweenness(graph: Graph, error: float, first_roots: int = 512) -> DataFrame:
+    """``(a, b, estimate)`` of the path-weighted betweenness, within ``error`` of a component's pairs.
+
+    Each component is searched from about ``first_roots`` roots (Brandes and Pich, 2007), so smaller
+    ones are exact. A component with an edge that is still too uncertain gets four times as many.
+    """
+    components = Components(graph)
+    pending = vertices = materialize(_turns(components))
+    sums: list[DataFrame] = []
+    roots: list[DataFrame] = []
+    done, upto = 0, first_roots
+    while True:
+        wave = pending.where(f"turn >= {done} AND turn < {upto}")
+        roots.append(wave.selectExpr("component", "size", "1L AS roots"))
+        shares = Search(components, wave.select("id")).shares(by_paths=True)
+        shares = shares.select(*ordered_pair("child", "parent"), "coarse", "fine", "squares")
+        sums = [materialize(add_up([*sums, shares], ["a", "b"]))]
+        drawn = add_up(roots, ["component", "size"])
+        edges = spread_join(components.label_edges(sums[0]), drawn, ["component"], at_most=graph.edge_count)
+        edges = edges.withColumn("mean", F.expr("(coarse + fine) / roots"))
+
+        variance = "(squares / roots - mean * mean) * (1 / roots - 1 / size)"
+        allowed = f"pow({error / STANDARD_ERRORS}D * (size - 1), 2)"
+        sure = edges.groupBy("component").agg(F.expr(f"bool_and({variance} <= {allowed}) AS sure"))
+        unsure = spread_join(vertices, sure.where("sure"), ["component"], "left_anti", components.vertex_count)
+        pending, found = measure(unsure)
+        if not found["count"]:
+            # Rounding removes what is left of the order in which the shares were added.
+            return edges.selectExpr("a", "b", "round(mean * size / 2, 6) AS estimate")
+        done, upto = upto, 4 * upto
+
+
+def _turns(components: Components) -> DataFrame:
+    """``(id, component, size, turn)``: about k vertices of a component have a turn below k.
+
+    They are spread evenly over the distances from its centre, so remote parts get their share.
+    """
+    depths = Search(components, components.centres()).levels().selectExpr("node AS id", "level")
+    vertices = materialize(with_group_size(components.labels, "component").join(depths, "id"))
+    order = ["level", F.xxhash64("id"), "id"]
+    ranked = running_totals(vertices, order, {"rank": F.lit(1)}, by=["component"])
+    return ranked.selectExpr("id", "component", "size", f"rank * {_GOLDEN_RATIO}D % 1 * size AS turn")
