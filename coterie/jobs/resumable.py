@@ -15,7 +15,7 @@ from coterie.operators.graph import Graph
 from coterie.operators.propagation import DEFAULT_ROUNDS, first_labels, next_labels
 from coterie.operators.search import Search
 from coterie.operators.tallies import add_up
-from coterie.sources.store import finished_folders
+from coterie.sources.paths import finished_folders
 
 
 def _stored_graph(spark: SparkSession, run_path: str, build: Callable[[], DataFrame]) -> Graph:

@@ -6,14 +6,20 @@ table survives the loss of executors, and its true size lets Spark decide what i
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_FOLDER = f"coterie-{uuid.uuid4().hex}"
+from coterie.sources.paths import locate
 
+# Where new tables go: the folder of the thread's innermost scope, or else the process's own.
+_folder: ContextVar[str] = ContextVar("scratch_folder", default=f"coterie-{uuid.uuid4().hex}")
 
-def _scratch_root(spark: SparkSession) -> str:
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -21,12 +27,12 @@ def _scratch_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="coterie-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_FOLDER}"
+    return shared.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside this process's own scratch folder."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_folder.get()}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +52,17 @@ def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     return materialize(rows.observe(observation, *metrics)), observation.get
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that still read it become invalid."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_scratch_root(spark))
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block of work a new scratch folder, and remove that folder when the block ends.
+
+    Write or collect the results inside the block: afterwards they can no longer be computed.
+    """
+    name = f"coterie-{uuid.uuid4().hex}"
+    files, folder = locate(spark, f"{_shared_folder(spark)}/{name}")
+    outer = _folder.set(name)
+    try:
+        yield
+    finally:
+        _folder.reset(outer)
+        files.delete(folder, True)

@@ -1,10 +1,27 @@
-"""Checks on the paths that a job is given."""
+"""Paths on any file system that Spark can reach."""
 
 from itertools import permutations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path in its fully qualified form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders under ``path`` that Spark finished writing."""
+    files, parent = locate(spark, path)
+    if not files.exists(parent):
+        return []
+    folders = [status.getPath() for status in files.listStatus(parent)]
+    return sorted(folder.getName() for folder in folders if files.exists(folder.suffix("/_SUCCESS")))
+
+
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Reject a missing path, and paths of which one holds another.
 
@@ -12,12 +29,7 @@ def require_separate(spark: SparkSession, *paths: str) -> None:
     """
     if not all(paths):
         raise ValueError("a path is missing")
-    for outer, inner in permutations([_qualified(spark, path) for path in paths], 2):
+    folders = [locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+    for outer, inner in permutations(folders, 2):
         if inner.startswith(outer):
             raise ValueError(f"paths must not overlap: {inner} lies in {outer}")
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(location).toString().rstrip("/") + "/"

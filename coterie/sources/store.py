@@ -13,23 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coterie.operators.tallies import stack
-from coterie.scratch import measure
+from coterie.scratch import materialize, measure
+from coterie.sources.paths import finished_folders
 
 # After this many sets of changes a write holds all rows again, which keeps reads short.
 CHANGES_PER_SNAPSHOT = 16
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders under ``path`` that Spark finished writing."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    parent = hadoop_path(path)
-    files = parent.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(parent):
-        return []
-    folders = [status.getPath() for status in files.listStatus(parent)]
-    return sorted(f.getName() for f in folders if files.exists(hadoop_path(f, "_SUCCESS")))
-
-
 class KeyedTable:
     """The table at ``path``, with one row per value of the non-null ``keys``."""
 
@@ -93,7 +83,7 @@ class KeyedTable:
         elif written <= CHANGES_PER_SNAPSHOT:
             self._write(changes.selectExpr("*", f"{version}L AS _version"), version, "changes")
         else:
-            changes, _ = measure(changes)
+            changes = materialize(changes)
             untouched = self.read(version).join(changes, self.keys, "left_anti")
             self.replace(stack([untouched, changes.where("NOT _deleted")]), version)
 

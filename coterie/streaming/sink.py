@@ -10,12 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from coterie.scratch import scratch_scope
 from coterie.sources.store import KeyedTable
 
 
 def each_batch(updates: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that passes each batch of changed rows to ``apply``. The caller sets the trigger."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, number)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(run)
     return writer.option("checkpointLocation", f"{path}/checkpoint")
 
 
