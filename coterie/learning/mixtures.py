@@ -1,8 +1,9 @@
-"""Soft communities straight from user-item pairs: the aspect model of Hofmann (1999).
+"""Soft communities straight from user-item pairs, by latent Dirichlet allocation.
 
-Each taste is a distribution over items and each user a mixture of tastes. Expectation
-maximisation divides every pair among the tastes and sums the parts per user and per item. Both
-sides of the model stay distributed tables, so neither users nor items have to fit in memory.
+Each taste is a distribution over items and each user a mixture of tastes. In every pass a pair is
+divided anew among the tastes, judging by all other pairs of its user and of its item (collapsed
+variational inference; Asuncion et al., 2009). Both sides of the model stay distributed tables, so
+neither the users nor the items have to fit in memory.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
 from coterie.operators.tallies import add_up
-from coterie.scratch import measure
+from coterie.scratch import materialize, measure
 
 # Imagined extra pairs per taste, which keep a user or item with few pairs from being too certain.
 USER_SMOOTHING = 0.05
@@ -23,39 +24,53 @@ class TasteModel:
     def __init__(self, memberships: Memberships, tastes: int, iterations: int):
         if tastes < 1:
             raise ValueError(f"the model needs at least one taste, not {tastes}")
+        self._memberships = memberships
         self._names = [f"t{taste}" for taste in range(tastes)]
-        pairs = memberships.pairs.select("user_id", "item_id")
+        self._count(self._first_parts())
+        for _ in range(iterations):
+            self._count(self._next_parts())
 
-        # Users who have much in common tend to share their min-hash, and so their first taste.
-        first = pairs.groupBy("user_id").agg(F.expr(f"pmod(min(xxhash64(item_id)), {tastes}) AS first"))
-        parts = [f"double(first = {taste}) AS {name}" for taste, name in enumerate(self._names)]
-        self._maximize(memberships.join_users(pairs, first).selectExpr(*pairs.columns, *parts))
+    def _first_parts(self) -> DataFrame:
+        """Users who have much in common tend to share their min-hash, and so their first taste."""
+        pairs = self._memberships.pairs
+        first = F.expr(f"pmod(min(xxhash64(item_id)), {len(self._names)}) AS first")
+        parts = [f"float(first = {taste}) AS {name}" for taste, name in enumerate(self._names)]
+        started = self._memberships.join_users(pairs, pairs.groupBy("user_id").agg(first))
+        return started.selectExpr("user_id", "item_id", *parts)
 
-        products = [f"mixture[{n}] * chances[{n}] AS {name}" for n, name in enumerate(self._names)]
-        parts = [f"{name} / likelihood AS {name}" for name in self._names]
-        for _ in range(iterations):
-            rows = memberships.join_items(memberships.join_users(pairs, self.users), self.items)
-            rows = rows.selectExpr(*pairs.columns, *products)
-            rows = rows.withColumn("likelihood", F.expr(" + ".join(self._names)))
-            self._maximize(rows.selectExpr(*pairs.columns, *parts))
+    def _next_parts(self) -> DataFrame:
+        rows = self._memberships.join_users(self._parts, self._side("user"))
+        rows = self._memberships.join_items(rows, self._side("item"))
+        odds = [
+            f"({name}_user - {name} + {USER_SMOOTHING}D) * ({name}_item - {name} + {ITEM_SMOOTHING}D)"
+            f" / {self._total(name)} AS {name}"
+            for name in self._names
+        ]
+        rows = rows.selectExpr("user_id", "item_id", *odds).withColumn("odds", F.expr(" + ".join(self._names)))
+        return rows.selectExpr("user_id", "item_id", *[f"float({n} / odds) AS {n}" for n in self._names])
+
+    def _count(self, parts: DataFrame) -> None:
+        self._parts = materialize(parts)
+        sides = self._parts.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *self._names)
+        totals = {name: f"sum(IF(side = 'item', {name} + {ITEM_SMOOTHING}D, 0))" for name in self._names}
+        self._counts, self._totals = measure(add_up([sides], ["side", "id"]), **totals)
+
+    def _side(self, side: str) -> DataFrame:
+        counts = self._counts.where(F.col("side") == side)
+        return counts.selectExpr(f"id AS {side}_id", *[f"{name} AS {name}_{side}" for name in self._names])
 
-    def _maximize(self, parts: DataFrame) -> None:
-        sides = parts.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)", *self._names)
-        totals = {name: f"sum(IF(is_user, 0, {name} + {ITEM_SMOOTHING}D))" for name in self._names}
-        self._counts, self._totals = measure(add_up([sides], ["is_user", "id"]), **totals)
+    def _total(self, name: str) -> str:
+        return f"{self._totals[name] or 1}D"
 
     @property
     def users(self) -> DataFrame:
         """``(user_id, mixture)``: each user's weights of the tastes, which add up to 1."""
-        total = f"{' + '.join(self._names)} + {USER_SMOOTHING * len(self._names)}D"
-        weights = ", ".join(f"({name} + {USER_SMOOTHING}D) / total" for name in self._names)
-        counts = self._counts.where("is_user").withColumn("total", F.expr(total))
-        return counts.selectExpr("id AS user_id", f"array({weights}) AS mixture")
+        smoothed = [f"({name}_user + {USER_SMOOTHING}D)" for name in self._names]
+        counts = self._side("user").withColumn("total", F.expr(" + ".join(smoothed)))
+        return counts.selectExpr("user_id", f"array({', '.join(f'{n} / total' for n in smoothed)}) AS mixture")
 
     @property
     def items(self) -> DataFrame:
         """``(item_id, chances)``: each item's probability under each taste."""
-        chances = ", ".join(
-            f"({name} + {ITEM_SMOOTHING}D) / {self._totals[name] or 1}D" for name in self._names
-        )
-        return self._counts.where("NOT is_user").selectExpr("id AS item_id", f"array({chances}) AS chances")
+        chances = [f"({name}_item + {ITEM_SMOOTHING}D) / {self._total(name)}" for name in self._names]
+        return self._side("item").selectExpr("item_id", f"array({', '.join(chances)}) AS chances")
