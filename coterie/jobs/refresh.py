@@ -39,6 +39,7 @@ def refresh_edges(
     Returns ``(a, b, shared_before, shared_after, effect)``, with null for a pair that is no edge.
     """
     users = materialize(changed_users)
+    memberships = memberships.around(users)
     stored = edges.read()
     for end in ("a", "b"):
         flags = users.selectExpr(f"user_id AS {end}", f"true AS changed_{end}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.scratch import measure
+from coterie.scratch import materialize, measure
 from coterie.sources.store import KeyedTable
 from coterie.sources.tables import SCHEMAS
 
@@ -23,16 +23,16 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(visits: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``visits`` after the ``changes``, without storing either. Repeated visit rows stay."""
-    untouched = visits.join(changes.where(_IS_VALID), "visit_id", "left_anti")
-    upserts = latest_changes(changes).where("op = 'upsert'")
+    latest = materialize(latest_changes(changes))
+    untouched, upserts = visits.join(latest, "visit_id", "left_anti"), latest.where("op = 'upsert'")
     return untouched.select("visit_id", *_VALUES).union(upserts.select("visit_id", *_VALUES))
 
 
 def changed_users(visits: DataFrame, changes: DataFrame) -> DataFrame:
     """``(user_id)``: everyone whose visits the ``changes`` may add to or take from."""
-    valid = changes.where(_IS_VALID)
-    former = visits.join(valid, "visit_id", "left_semi")
-    return former.select("user_id").union(valid.select("user_id")).dropna().distinct()
+    latest = latest_changes(changes)
+    former = visits.join(latest, "visit_id", "left_semi")
+    return former.select("user_id").union(latest.select("user_id")).dropna().distinct()
 
 
 class VisitLog:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.ids import uniform
 from coterie.operators.graph import Graph
-from coterie.operators.skew import tiled_join
+from coterie.operators.skew import tiled_self_join
 from coterie.scratch import materialize, measure
 
 # The model learns to find this share of the edges again after they were hidden.
@@ -26,7 +26,7 @@ def open_pairs(graph: Graph) -> DataFrame:
             "stack(2, a, degree_a, b, degree_b, b, degree_b, a, degree_a) AS (via, spokes, id, degree)"
         )
     )
-    wedges = tiled_join(spokes, spokes, "via", "id", F.col("spokes")).where("x.id < y.id")
+    wedges = tiled_self_join(spokes, "via", "id", "spokes").where("x.id < y.id")
     pairs = wedges.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(
         F.count("*").alias("common"),
         F.expr("sum(1 / x.spokes) AS allocation"),

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from coterie.functions.ids import ordered_pair
 from coterie.operators.components import Components
 from coterie.operators.search import Search
-from coterie.operators.skew import with_group_size
 from coterie.operators.tallies import add_up
 
 # Scores that agree to this many decimals count as tied.
@@ -56,6 +55,6 @@ def vertex_load(components: Components) -> DataFrame:
     """``(id, relayed)``: the equal shares a vertex receives from all roots but itself."""
     received = Search(components).shares().selectExpr("parent AS id", "coarse", "fine")
     # As its own root a vertex receives exactly 1 for every other vertex of its component.
-    own = with_group_size(components.labels, "component").selectExpr("id", "1D - size AS coarse")
+    own = components.vertices.selectExpr("id", "1D - size AS coarse")
     # The rounding only removes the float residue of that subtraction.
     return add_up([received, own], ["id"]).selectExpr("id", "round(coarse + fine, 10) AS relayed")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coterie.operators.components import Components
 from coterie.operators.graph import Graph
 from coterie.operators.search import Search
-from coterie.operators.skew import spread_join, with_group_size
+from coterie.operators.skew import spread_join
 from coterie.scratch import measure
 
 _HALVES = ("low", "high")
@@ -33,7 +33,7 @@ def bridges(graph: Graph) -> DataFrame:
     )
     subtrees = _subtree_totals(forest.join(held, "id").withColumn("below", F.lit(1).cast("bigint")))
     alone = " AND ".join(f"{half} = {_hash(half, 'id', 'parent')}" for half in _HALVES)
-    sized = subtrees.where(alone).join(with_group_size(components.labels, "component"), "id")
+    sized = subtrees.where(alone).join(components.vertices, "id")
     return sized.selectExpr(
         "least(id, parent) AS a",
         "greatest(id, parent) AS b",

@@ -63,8 +63,7 @@ def core_numbers(graph: Graph) -> DataFrame:
     components = Components(graph)
     cores = components.map_bounded(work, "id {id}, core int")
     if components.any_oversized:
-        large = Graph(components.oversized(components.label_edges()).select("a", "b"))
-        cores = cores.unionByName(_cores_by_h_index(large))
+        cores = cores.unionByName(_cores_by_h_index(components.oversized_graph))
     return cores
 
 

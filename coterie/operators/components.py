@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,61 +41,101 @@ def map_tasks(
 
 
 def connected_components(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
-    """``(id, component)``, a component being named by its smallest id.
+    """``(id, component, size)``, a component being named by its smallest id.
 
     Those of the distinct ``vertices`` (``id``) that have no edge are components of their own.
     """
-    labels = _clusters(graph, seed=0)
-    if graph.edge_count > TASK_EDGES.of(graph.spark):
-        clusters = materialize(labels.withColumnRenamed("component", "cluster"))
-        names = clusters.groupBy("cluster").agg(F.min("id").alias("component"))
-        labels = spread_join(clusters, names, ["cluster"]).select("id", "component")
+    labels = _described_components(graph).drop("edges")
     if vertices is None:
         return labels
     everyone = labels.join(vertices.select("id"), "id", "full")
-    return everyone.selectExpr("id", "coalesce(component, id) AS component")
+    return everyone.selectExpr("id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
 
 
-def _clusters(graph: Graph, seed: int) -> DataFrame:
-    """Name each component by one of its vertices, by local contraction (Lacki et al., 2018).
-
-    Every vertex merges into the vertex of lowest hash among itself and its neighbours. That
-    shrinks any graph, a long chain too, by a constant factor, until the rest fits a task.
-    """
+def _described_components(graph: Graph) -> DataFrame:
+    """``(id, component, size, edges)``: each vertex with its component's name and two sizes."""
     if graph.edge_count <= TASK_EDGES.of(graph.spark):
+        return _finish(graph)
+    clusters = materialize(_contract(graph, seed=0))
+    described = clusters.groupBy("cluster").agg(
+        F.min("id").alias("component"), F.count("*").alias("size"), F.expr("sum(degree) div 2 AS edges")
+    )
+    return spread_join(clusters, described, ["cluster"]).select("id", "component", "size", "edges")
 
-        def finish(edges: pa.Table) -> Iterator[Columns]:
-            ids, (a, b) = number_ids(edges["a"], edges["b"])
-            yield {"id": ids, "component": ids.take(smallest_connected(len(ids), a, b))}
 
-        return map_tasks(graph.edges.select("a", "b").coalesce(1), finish, "id {id}, component {id}")
+def _contract(graph: Graph, seed: int) -> DataFrame:
+    """``(id, cluster, degree)`` with one cluster per component, by local contraction.
 
+    Every vertex merges into the vertex of lowest hash among itself and its neighbours. That shrinks
+    any graph, a long chain too, by a constant factor (Lacki et al., 2018), until the rest fits a task.
+    """
     lowest = f"IF(xxhash64(id, {seed}) < xxhash64(neighbour, {seed}), id, neighbour) AS leader"
     leaders = materialize(
         graph.arcs.selectExpr("id", lowest)
         .groupBy("id")
-        .agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"))
+        .agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"), F.count("*").alias("degree"))
     )
-    between = graph.with_ends(leaders, graph.edges.select("a", "b")).where("leader_a <> leader_b")
-    contracted = Graph(between.select(*ordered_pair("leader_a", "leader_b")).distinct())
-    above = materialize(_clusters(contracted, seed + 1)).withColumnRenamed("id", "leader")
-    labels = graph.join_vertices(leaders, above, "leader", "left")
-    return labels.selectExpr("id", "coalesce(component, leader) AS component")
+    between = graph.with_ends(leaders.drop("degree"), graph.edges.select("a", "b"))
+    rest = Graph(between.select(*ordered_pair("leader_a", "leader_b")).where("a <> b").distinct())
+    if rest.edge_count <= TASK_EDGES.of(graph.spark):
+        above = _finish(rest).selectExpr("id AS leader", "component AS cluster")
+    else:
+        above = _contract(rest, seed + 1).selectExpr("id AS leader", "cluster")
+    labels = graph.join_vertices(leaders, materialize(above), "leader", "left")
+    return labels.selectExpr("id", "coalesce(cluster, leader) AS cluster", "degree")
+
+
+def _finish(graph: Graph) -> DataFrame:
+    """:func:`_described_components` for a graph that has been checked to fit a task."""
+
+    def work(edges: pa.Table) -> Iterator[Columns]:
+        ids, (a, b) = number_ids(edges["a"], edges["b"])
+        name = smallest_connected(len(ids), a, b)
+        sizes = {"size": np.bincount(name)[name], "edges": np.bincount(name[a])[name]}
+        yield {"id": ids, "component": ids.take(name), **sizes}
+
+    schema = "id {id}, component {id}, size bigint, edges bigint"
+    return map_tasks(graph.edges.select("a", "b").coalesce(1), work, schema)
 
 
 class Components:
-    """A graph divided into its components, and those into the bounded and the oversized."""
+    """A graph divided into its components, and those into the bounded and the oversized.
+
+    ``vertices`` holds ``(id, component, size, edges)``; the last two count the component's.
+    """
 
     def __init__(self, graph: Graph, task_edges: int | None = None):
         self.graph = graph
         self.task_edges = min(task_edges or math.inf, TASK_EDGES.of(graph.spark))
-        self.labels, found = measure(connected_components(graph))
+        self.is_bounded = f"edges <= {self.task_edges}"
+        self.vertices, found = measure(
+            _described_components(graph),
+            oversized=f"count_if(NOT {self.is_bounded})",
+            work=f"coalesce(sum(IF({self.is_bounded}, double(edges), 0)), 0)",
+        )
         self.vertex_count: int = found["count"]
+        self.any_oversized: bool = found["oversized"] > 0
+        # The edges that searches from all vertices of the bounded components would visit.
+        self.search_work: float = found["work"]
+
+    @property
+    def labels(self) -> DataFrame:
+        """``(id, component)``."""
+        return self.vertices.select("id", "component")
+
+    def label_edges(self, edges: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The graph's edges, or any rows about them, with their ``component`` if that meets ``where``."""
+        labels = self.vertices.where(where).selectExpr("id AS a", "component")
+        return self.graph.join_vertices(self.graph.edges if edges is None else edges, labels, "a")
+
+    def oversized_edges(self, edges: DataFrame | None = None) -> DataFrame:
+        """:meth:`label_edges` for the components that do not fit a task."""
+        return self.label_edges(edges, f"NOT {self.is_bounded}")
 
-    def label_edges(self, edges: DataFrame | None = None) -> DataFrame:
-        """The graph's edges, or any rows about them, with their ``component``."""
-        rows = self.graph.edges if edges is None else edges
-        return self.graph.join_vertices(rows, self.labels.withColumnRenamed("id", "a"), "a")
+    @cached_property
+    def oversized_graph(self) -> Graph:
+        """The part of the graph whose components do not fit a task."""
+        return Graph(self.oversized_edges().drop("component"))
 
     def centres(self) -> DataFrame:
         """``(id)``: the best-connected vertex of each component. A search from it is shallow."""
@@ -107,34 +148,6 @@ class Components:
         chosen = spread_join(edges, names, ["component"], "left_semi", self.graph.edge_count)
         return chosen.drop("component")
 
-    @cached_property
-    def _oversized(self) -> DataFrame | None:
-        if self.graph.edge_count <= self.task_edges:
-            return None
-        sizes = self.label_edges().groupBy("component").count()
-        names, found = measure(sizes.where(F.col("count") > self.task_edges).select("component"))
-        # There is at most one name per task_edges edges.
-        return F.broadcast(names) if found["count"] else None
-
-    @property
-    def any_oversized(self) -> bool:
-        """Whether some component has too many edges for one task."""
-        return self._oversized is not None
-
-    def oversized_names(self) -> list:
-        """The names of the components that do not fit a task; at most one per task of edges."""
-        return [row.component for row in self._oversized.collect()] if self.any_oversized else []
-
-    def bounded(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose ``component`` fits a task."""
-        return rows.join(self._oversized, "component", "left_anti") if self.any_oversized else rows
-
-    def oversized(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose ``component`` does not fit a task."""
-        if not self.any_oversized:
-            return rows.limit(0)
-        return rows.join(self._oversized, "component", "left_semi")
-
     def map_bounded(
         self,
         work: Callable[[Block, pa.Array, pa.Table], Columns],
@@ -149,5 +162,5 @@ class Components:
 
         cores = self.graph.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(self.graph.edge_count / self.task_edges))
-        packed = self.bounded(self.label_edges(edges)).repartition(tasks, "component")
+        packed = self.label_edges(edges, self.is_bounded).repartition(tasks, "component")
         return map_tasks(packed.drop("component"), run, schema)

@@ -36,10 +36,10 @@ def closeness(components: Components) -> DataFrame:
 
 def component_shapes(components: Components) -> DataFrame:
     """``(component, vertices, edges, diameter, radius, mean_distance)``."""
-    vertices = _distance_sums(components).join(components.labels, "id")
-    return vertices.join(components.graph.degrees, "id").groupBy("component").agg(
+    vertices = _distance_sums(components).join(components.vertices, "id")
+    return vertices.groupBy("component").agg(
         F.count("*").alias("vertices"),
-        F.expr("sum(degree) div 2 AS edges"),
+        F.max("edges").alias("edges"),
         F.max("eccentricity").alias("diameter"),
         F.min("eccentricity").alias("radius"),
         F.expr("sum(distance) / sum(double(reach)) AS mean_distance"),

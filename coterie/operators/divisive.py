@@ -20,7 +20,7 @@ from coterie.operators.betweenness import edge_betweenness, tied_score
 from coterie.operators.components import Components, connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.ordering import running_totals, with_place
-from coterie.operators.skew import spread_join, with_group_size
+from coterie.operators.skew import spread_join
 from coterie.operators.splits import remaining_degrees, split_table
 from coterie.scratch import materialize
 
@@ -107,7 +107,7 @@ class DivisiveSearch:
     def partition(self, state: int) -> DataFrame:
         """``(id, community)`` in one state; a vertex that lost all its edges stands alone."""
         left = Graph(self.schedule.where(F.col("step") > state).select("a", "b"))
-        return connected_components(left, self.components.labels).toDF("id", "community")
+        return connected_components(left, self.components.labels).selectExpr("id", "component AS community")
 
     def best_partition(self) -> DataFrame:
         """``(id, community, state, q)`` in the best state."""
@@ -126,9 +126,7 @@ class DivisiveSearch:
 
         ``state`` is the first in which the vertex set is a component; roots have no parent.
         """
-        roots = self.components.labels.groupBy(F.col("component").alias("piece")).agg(
-            F.count("*").alias("size"), F.lit(0).cast("bigint").alias("step")
-        )
+        roots = self.components.vertices.where("id = component").selectExpr("id AS piece", "size", "0L AS step")
         nodes = materialize(self._children().unionByName(roots, allowMissingColumns=True))
         # Nested sets with the same smallest id differ in size, so the two identify a node.
         born = nodes.selectExpr("piece AS parent", "size AS parent_size", "step AS parent_state")
@@ -149,5 +147,4 @@ class DivisiveSearch:
         # Undo the splits of small components by tying each piece's smallest id to its parent's.
         ties = self._children().where(f"parent_size <= {max_size} AND parent <> piece")
         undone = Graph(ties.selectExpr("parent AS a", "piece AS b"))
-        labels = connected_components(undone, self.components.labels).toDF("id", "community")
-        return with_group_size(labels, "community")
+        return connected_components(undone, self.components.labels).toDF("id", "community", "size")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import present
-from coterie.operators.skew import hot_keys, salted_join
-from coterie.scratch import measure
+from coterie.operators.skew import estimate_frequencies, salted_join, shard_counts
+from coterie.scratch import materialize, measure
+from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
 
 
 def usable_rows(table: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
@@ -17,9 +18,9 @@ def usable_rows(table: DataFrame, user: str = "user_id", item: str = "business_i
     return table.where(filled[0] & filled[1])
 
 
-def distinct_pairs(table: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
-    """The distinct ``(user_id, item_id)`` pairs of any two columns of any table."""
-    return usable_rows(table, user, item).select(user, item).toDF("user_id", "item_id").distinct()
+def pair_rows(table: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
+    """The usable ``(user_id, item_id)`` rows of any two columns of any table. Repeats stay."""
+    return usable_rows(table, user, item).select(user, item).toDF("user_id", "item_id")
 
 
 def first_seen(visits: DataFrame, time: Column) -> DataFrame:
@@ -29,18 +30,26 @@ def first_seen(visits: DataFrame, time: Column) -> DataFrame:
 
 
 class Memberships:
-    """Distinct ``(user_id, item_id)`` pairs, computed once. Further columns are carried along."""
+    """Distinct ``(user_id, item_id)`` pairs. Further columns are carried along.
 
-    def __init__(self, pairs: DataFrame):
-        self.pairs, found = measure(pairs)
-        self.count: int = found["count"]
+    ``rows`` may hold the same pairs with repeats, if that is cheaper to read than ``pairs``.
+    """
+
+    def __init__(self, pairs: DataFrame, rows: DataFrame | None = None):
+        self._distinct = pairs
+        self.rows = pairs if rows is None else rows
 
     @classmethod
-    def from_table(
-        cls, table: DataFrame, user: str = "user_id", item: str = "business_id"
-    ) -> "Memberships":
+    def from_table(cls, table: DataFrame, user: str = "user_id", item: str = "business_id") -> "Memberships":
         """Take the pairs from two columns of ``table``, skipping repeats and missing ids."""
-        return cls(distinct_pairs(table, user, item))
+        rows = pair_rows(table, user, item)
+        return cls(rows.distinct(), rows)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The distinct pairs, computed once. From then on they also serve as the ``rows``."""
+        self.rows = materialize(self._distinct)
+        return self.rows
 
     @property
     def users(self) -> DataFrame:
@@ -53,25 +62,41 @@ class Memberships:
         return self.pairs.groupBy("item_id").agg(F.count("*").alias("users"))
 
     def item_sets(self) -> DataFrame:
-        """``(user_id, items)`` with each user's items as a sorted array."""
-        return self.pairs.groupBy("user_id").agg(
-            F.sort_array(F.collect_list("item_id")).alias("items")
-        )
+        """``(user_id, items)`` with each user's items as a sorted array, for export."""
+        return self.rows.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
-    @cached_property
-    def _hot_users(self) -> DataFrame | None:
-        return hot_keys(self.pairs, ["user_id"], self.count)
+    def around(self, users: DataFrame) -> "Memberships":
+        """The pairs of the items that the ``users`` have: all that their overlaps depend on."""
+        items = materialize(self.rows.join(users, "user_id", "left_semi").select("item_id").distinct())
+        return Memberships(*(rows.join(items, "item_id", "left_semi") for rows in (self._distinct, self.rows)))
 
     @cached_property
-    def _hot_items(self) -> DataFrame | None:
-        return hot_keys(self.pairs, ["item_id"], self.count)
+    def _frequent(self) -> tuple[DataFrame, dict]:
+        """Popular items and heavy users from one pass; the other of the two ids is null."""
+        hot, popular = (limit.of(self.rows.sparkSession) for limit in (HOT_KEY_ROWS, POPULAR_ITEM_ROWS))
+        keys = estimate_frequencies(self.rows, [["user_id"], ["item_id"]], min(hot, popular))
+        return measure(
+            keys.where(f"user_id IS NULL OR frequency > {hot}").withColumn("code", F.monotonically_increasing_id()),
+            heavy_users="count(user_id)",
+            popular_items="count(item_id)",
+            hot_items=f"count_if(user_id IS NULL AND frequency > {hot})",
+        )
+
+    def popular_items(self) -> tuple[DataFrame, int]:
+        """``(item_id, frequency, code)`` of the items with many rows, and how many there are."""
+        keys, found = self._frequent
+        return keys.where("user_id IS NULL").drop("user_id"), found["popular_items"]
+
+    def heavy_users(self) -> DataFrame | None:
+        """The bounded list of the users with too many rows for one task, or None if there are none."""
+        keys, found = self._frequent
+        return shard_counts(keys.where("item_id IS NULL"), ["user_id"]) if found["heavy_users"] else None
 
-    def join_users(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: str = "user_id"
-    ) -> DataFrame:
+    def join_users(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: str = "user_id") -> DataFrame:
         """Join on a user column, spreading the ``rows`` of users with very many items."""
-        return salted_join(rows, lookup, [on], self._hot_users, how)
+        return salted_join(rows, lookup, [on], self.heavy_users(), how)
 
     def join_items(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on ``item_id``, spreading the ``rows`` of items with very many users."""
-        return salted_join(rows, lookup, ["item_id"], self._hot_items, how)
+        hot = shard_counts(self.popular_items()[0], ["item_id"]) if self._frequent[1]["hot_items"] else None
+        return salted_join(rows, lookup, ["item_id"], hot, how)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from coterie.functions.ids import uniform
 from coterie.operators.graph import at_end
-from coterie.operators.memberships import Memberships, distinct_pairs, usable_rows
+from coterie.operators.memberships import Memberships, pair_rows, usable_rows
 from coterie.operators.similarity import least_overlap, overlap_pairs
-from coterie.operators.skew import tiled_join, with_group_size
+from coterie.operators.skew import tiled_self_join, with_group_size
 from coterie.scratch import materialize, measure
 
 # Quantiles from this many users have a rank error of about 0.0005.
@@ -41,7 +41,7 @@ def membership_profile(visits: DataFrame, quantile_users: int = QUANTILE_USERS)
         distinct("business_id", "businesses"),
     ).first()
     drawn = visits.where(uniform("user_id", 1) < quantile_users / max(counts.users, 1))
-    sizes = distinct_pairs(drawn).groupBy("user_id").count()
+    sizes = pair_rows(drawn).distinct().groupBy("user_id").count()
     return sizes.selectExpr("percentile_approx(count, array(0.5, 0.9, 0.99)) AS p").selectExpr(
         *[f"{value}L AS {name}" for name, value in counts.asDict().items()],
         *[f"p[{n}] AS {name}" for n, name in enumerate(("p50", "p90", "p99"))],
@@ -108,7 +108,7 @@ def minhash_pairs(
     buckets = with_group_size(_buckets(hashed, band_count, min_items), "bucket", "users")
     buckets = buckets.where("users > 1")
     candidates = (
-        tiled_join(buckets, buckets, "bucket", "user_id", F.col("users"))
+        tiled_self_join(buckets, "bucket", "user_id", "users")
         .where("x.user_id < y.user_id")
         .selectExpr("x.user_id AS a", "y.user_id AS b")
         .distinct()

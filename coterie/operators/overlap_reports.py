@@ -43,11 +43,11 @@ def threshold_sweep(memberships: Memberships, lowest: int, highest: int) -> Data
         "a", "b", f"explode(sequence({lowest}, int(least(shared, {highest})))) AS threshold"
     )
     graphs = Graph(copies.select(scoped("threshold", "a"), scoped("threshold", "b")))
-    sizes = connected_components(graphs).groupBy("component").count()
+    sizes = connected_components(graphs).where("id = component")
     components = sizes.groupBy(F.col("component.scope").alias("threshold")).agg(
-        F.sum("count").alias("vertices"),
+        F.sum("size").alias("vertices"),
         F.count("*").alias("components"),
-        F.max("count").alias("largest"),
+        F.max("size").alias("largest"),
     )
     edges = graphs.edges.selectExpr("a.scope AS threshold", "1L AS edges")
     every = graphs.spark.range(lowest, highest + 1, numPartitions=1).selectExpr("int(id) AS threshold")

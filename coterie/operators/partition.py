@@ -73,7 +73,7 @@ class Partition:
     def pieces(self) -> DataFrame:
         """``(id, component)``: the connected pieces that the edges inside the communities form."""
         inside = self.graph.with_ends(self.labels).where("label_a = label_b")
-        return connected_components(Graph(inside.select("a", "b")), self.labels)
+        return connected_components(Graph(inside.select("a", "b")), self.labels).drop("size")
 
     def quality(self) -> DataFrame:
         """``(label, size, inside_edges, cut_edges, density, leakage, pieces)`` per community."""

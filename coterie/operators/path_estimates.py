@@ -13,7 +13,7 @@ from coterie.operators.components import Components
 from coterie.operators.graph import Graph
 from coterie.operators.ordering import running_totals
 from coterie.operators.search import Search
-from coterie.operators.skew import spread_join, with_group_size
+from coterie.operators.skew import spread_join
 from coterie.operators.tallies import add_up, stack
 from coterie.scratch import materialize, measure
 
@@ -84,7 +84,7 @@ def _turns(components: Components) -> DataFrame:
     They are spread evenly over the distances from its centre, so remote parts get their share.
     """
     depths = Search(components, components.centres()).levels().selectExpr("node AS id", "level")
-    vertices = materialize(with_group_size(components.labels, "component").join(depths, "id"))
+    vertices = materialize(components.vertices.join(depths, "id"))
     order = ["level", F.xxhash64("id"), "id"]
     ranked = running_totals(vertices, order, {"rank": F.lit(1)}, by=["component"])
     return ranked.selectExpr("id", "component", "size", f"rank * {_GOLDEN_RATIO}D % 1 * size AS turn")

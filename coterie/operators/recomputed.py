@@ -42,7 +42,7 @@ def recomputed_schedule(graph: Graph) -> DataFrame:
         finished.write.mode("append").parquet(removed)
         if not pieces.any_oversized:
             break
-        marked = _mark_top_edges(Graph(pieces.oversized(pieces.label_edges()).drop("component")))
+        marked = _mark_top_edges(pieces.oversized_graph)
         marked.where("is_top").drop("is_top").write.mode("append").parquet(removed)
         rest = Graph(marked.where("NOT is_top").drop("is_top"))
     trails = graph.spark.read.schema(schema).parquet(removed)
@@ -73,4 +73,4 @@ def recomputed_communities(graph: Graph) -> DataFrame:
     best = states.groupBy("component").agg(F.expr("min(struct(-score, step)).step AS first_kept"))
     edges = spread_join(components.label_edges(schedule), best, ["component"], at_most=graph.edge_count)
     kept = Graph(edges.where("step >= first_kept").select("a", "b"))
-    return connected_components(kept, components.labels).toDF("id", "community")
+    return connected_components(kept, components.labels).selectExpr("id", "component AS community")

@@ -16,30 +16,33 @@ from coterie.kernels.blocks import Block, number_ids
 from coterie.kernels.search import GRID, arc_credit, path_counts, searches
 from coterie.operators.components import Columns, Components, map_tasks
 from coterie.operators.graph import Graph
-from coterie.operators.tallies import add_up, stack
+from coterie.operators.skew import spread_join
+from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
 
 # Work is counted in roots times edges. A component's roots are cut into slices of about
 # SLICE_WORK, but of at least SLICE_ROOTS, since each slice needs its own copy of the edges.
 SLICE_WORK = 2_000_000
 SLICE_ROOTS = 64
-TASK_WORK = 500_000_000
 
 
 class Search:
     """Shortest paths from each of the distinct ``roots`` (``id``); by default from every vertex."""
 
     def __init__(self, components: Components, roots: DataFrame | None = None):
-        labelled = components.labels
-        if roots is not None:
-            labelled = materialize(labelled.join(roots, "id", "left_semi"))
-        edges = components.label_edges(components.graph.edges.select("a", "b"))
-        self._parts: list[BlockSearch | JoinSearch] = [
-            BlockSearch(components.bounded(edges), components.bounded(labelled), components.task_edges)
-        ]
+        bounded = components.is_bounded
+        if roots is None:
+            vertices = components.vertices.selectExpr("*", "size AS roots", "true AS is_root")
+            work = components.search_work
+        else:
+            marked = components.vertices.join(roots.selectExpr("id", "true AS is_root"), "id", "left")
+            marked, found = measure(marked, work=f"sum(IF(is_root AND {bounded}, double(edges), 0))")
+            counts = marked.where("is_root").groupBy("component").agg(F.count("*").alias("roots"))
+            vertices = spread_join(marked, counts, ["component"], at_most=found["count"])
+            work = found["work"] or 0
+        self._parts: list[BlockSearch | JoinSearch] = [BlockSearch(components, vertices.where(bounded), work)]
         if components.any_oversized:
-            large = Graph(components.oversized(edges).select("a", "b"))
-            self._parts.append(JoinSearch(large, components.oversized(labelled).select("id")))
+            self._parts.append(JoinSearch(components.oversized_graph, vertices.where(f"is_root AND NOT {bounded}")))
 
     def levels(self) -> DataFrame:
         """``(root, node, level)`` for every vertex a root reaches, itself included."""
@@ -69,32 +72,22 @@ class Search:
 class BlockSearch:
     """Deal the roots of bounded components over tasks, each with a copy of its roots' components.
 
-    Many small components share a task, and the roots of a costly one spread over many.
+    Many small components share a task, and the roots of a costly one spread over many. ``vertices``
+    tells of each vertex whether it ``is_root``, and how many ``roots`` and ``edges`` its component has.
     """
 
-    def __init__(self, edges: DataFrame, roots: DataFrame, task_edges: int):
-        counts = [
-            edges.selectExpr("component", "1L AS edges"),
-            roots.selectExpr("component", "1L AS roots"),
-        ]
-        slices = f"ceil(least(roots * edges / {SLICE_WORK}, roots / {SLICE_ROOTS})) AS slices"
-        plan, found = measure(
-            add_up(counts, ["component"]).where("roots > 0").selectExpr("*", slices),
-            work="coalesce(sum(double(roots) * edges), 0)",
-            copies="coalesce(sum(slices * edges), 0)",
-        )
-        tasks = max(
-            edges.sparkSession.sparkContext.defaultParallelism,
-            math.ceil(found["work"] / TASK_WORK),
-            math.ceil(found["copies"] / task_edges),
-        )
+    def __init__(self, components: Components, vertices: DataFrame, work: float):
+        graph = components.graph
+        most_copied = graph.edge_count + work / SLICE_ROOTS
+        tasks = max(graph.spark.sparkContext.defaultParallelism, math.ceil(most_copied / components.task_edges))
         # Consecutive slices go to consecutive tasks, so no task gets a component twice.
-        plan = plan.selectExpr("component", f"least(slices, {tasks}) AS slices")
-        copies = edges.join(plan, "component").selectExpr(
+        slices = f"ceil(least(roots * edges / {SLICE_WORK}, roots / {SLICE_ROOTS}, {tasks}))"
+        plan = vertices.selectExpr("id AS a", "component", f"{slices} AS slices")
+        copies = graph.join_vertices(graph.edges.select("a", "b"), plan, "a").selectExpr(
             "component", "a", "b", "explode(sequence(0, slices - 1)) AS slice"
         )
-        starts = roots.join(plan, "component").selectExpr(
-            "component", "id AS root", "pmod(xxhash64(id), slices) AS slice"
+        starts = vertices.where("is_root").selectExpr(
+            "component", "id AS root", f"pmod(xxhash64(id), {slices}) AS slice"
         )
         task = F.expr(f"CAST(pmod(hash(component) + slice, {tasks}) AS int)")
         self._rows = stack([copies, starts]).repartitionById(tasks, task).select("a", "b", "root")

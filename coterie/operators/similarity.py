@@ -21,13 +21,18 @@ from coterie.functions.ids import ordered_pair
 from coterie.operators.graph import Graph, at_end
 from coterie.operators.memberships import Memberships
 from coterie.operators.ordering import top_per_group
-from coterie.operators.skew import tiled_join
+from coterie.operators.skew import spread_join, tiled_self_join
 from coterie.operators.tallies import add_up
 from coterie.scratch import materialize, measure
-from coterie.settings import POPULAR_ITEM_USERS
 
+# Up to this many popular items are broadcast; more are joined by a salted shuffle.
+_BROADCAST_ITEMS = 200_000
+
+_SIGNATURE = "bit_or(shiftleft(1L, pmod(hash(item_id), 64)))"
 _MOST_SHARED = """least(x.size - bit_count(x.signature & ~y.signature),
                         y.size - bit_count(y.signature & ~x.signature))"""
+_BOTH_WITHHELD = """IF(size(x.withheld) = 0 OR size(y.withheld) = 0,
+                       0, size(array_intersect(x.withheld, y.withheld)))"""
 
 
 def require_threshold(threshold: int) -> int:
@@ -56,43 +61,36 @@ def overlap_pairs(
     the work.
     """
     require_threshold(threshold)
-    limit = POPULAR_ITEM_USERS.of(memberships.pairs.sparkSession)
-    popular = materialize(memberships.items.where(F.col("users") > limit))
-    profiles, found = measure(
-        _profiles(memberships, popular, threshold, involving), overflow="bool_or(overflow)"
-    )
-
-    probes = memberships.join_users(memberships.pairs.select("user_id", "item_id"), profiles)
-    probes = probes.where("NOT array_contains(withheld, item_id)").selectExpr(
-        "item_id", "user_id", "size", "signature", "wanted", "size(withheld) AS spare"
+    entries = _entries(memberships, threshold, involving)
+    overflow = False
+    if memberships.popular_items()[1] >= threshold or memberships.heavy_users() is not None:
+        entries, found = measure(entries, overflow="bool_or(code IS NOT NULL AND NOT is_withheld)")
+        overflow = found["overflow"]
+
+    meetings = tiled_self_join(
+        entries.where("NOT is_withheld"),
+        key="item_id",
+        member="user_id",
+        key_rows="frequency" if overflow else None,
+        left_only=None if involving is None else "wanted",
     )
-    if found["overflow"]:
-        probes = memberships.join_items(probes, popular, "left")
-    meetings = tiled_join(
-        probes if involving is None else probes.where("wanted"),
-        probes,
-        "item_id",
-        "user_id",
-        F.col("users") if found["overflow"] else None,
-    )
-    once = "x.user_id < y.user_id" + ("" if involving is None else " OR NOT y.wanted")
     pairs = (
-        meetings.where(once)
+        meetings.where("x.user_id < y.user_id" + ("" if involving is None else " OR y.wanted IS NULL"))
         .where(_reaches(_MOST_SHARED, "x.size + y.size", threshold, min_jaccard))
         .groupBy(*ordered_pair("x.user_id", "y.user_id"))
-        .agg(F.count("*").alias("met"), F.expr("min(least(x.spare, y.spare)) AS spare"))
-        .where(f"met + spare >= {threshold}")
-    )
-
-    details = profiles.select("user_id", "size", "withheld", "overflow")
-    for end in ("a", "b"):
-        pairs = memberships.join_users(pairs, at_end(details, end, "user_id"), on=end)
-    pairs = pairs.withColumn("shared", F.expr("met + size(array_intersect(withheld_a, withheld_b))"))
-    if found["overflow"]:
-        pairs = _add_half_withheld(materialize(pairs), memberships)
-    return pairs.where(_reaches("shared", "size_a + size_b", threshold, min_jaccard)).select(
-        "a", "b", "shared", "size_a", "size_b"
+        .agg(
+            F.expr(f"count(*) + max({_BOTH_WITHHELD}) AS shared"),
+            F.expr("max(IF(x.user_id < y.user_id, x.size, y.size)) AS size_a"),
+            F.expr("max(IF(x.user_id < y.user_id, y.size, x.size)) AS size_b"),
+            F.expr("count(*) + max(greatest(size(x.withheld), size(y.withheld))) AS at_most"),
+            F.expr("bool_or(x.overflow OR y.overflow) AS overflow"),
+        )
     )
+    enough = _reaches("shared", "size_a + size_b", threshold, min_jaccard)
+    if overflow:
+        possible = pairs.where(f"IF(overflow, at_most >= {threshold}, {enough})")
+        pairs = _add_half_withheld(possible, entries)
+    return pairs.where(enough).select("a", "b", "shared", "size_a", "size_b")
 
 
 def _reaches(shared: str, sizes: str, threshold: int, min_jaccard: float) -> str:
@@ -102,51 +100,58 @@ def _reaches(shared: str, sizes: str, threshold: int, min_jaccard: float) -> str
     return f"{enough} AND {shared} / ({sizes} - {shared}) >= {min_jaccard}D"
 
 
-def _profiles(
-    memberships: Memberships, popular: DataFrame, threshold: int, involving: DataFrame | None
-) -> DataFrame:
-    """One bounded row per user with enough items to reach the threshold.
+def _entries(memberships: Memberships, threshold: int, involving: DataFrame | None) -> DataFrame:
+    """The distinct pairs of the users who can reach the threshold, each with its user's profile.
 
-    ``overflow`` marks a user who has more popular items than they may withhold.
+    A popular item has a ``code``. The profile is the user's ``size`` and ``signature``, the codes
+    ``withheld``, and ``overflow`` if they may have a popular item that they do not withhold.
     """
-    sizes = memberships.pairs.groupBy("user_id").agg(
-        F.count("*").alias("size"),
-        F.expr("bit_or(shiftleft(1L, pmod(hash(item_id), 64))) AS signature"),
-    )
-    ranked = top_per_group(
-        memberships.join_items(memberships.pairs, popular),
-        "user_id",
-        [F.desc("users"), "item_id"],
-        threshold,
-    )
-    withheld = ranked.groupBy("user_id").agg(
-        F.expr(f"collect_list(IF(place < {threshold}, item_id, NULL)) AS withheld"),
-        F.expr(f"max(place) = {threshold} AS overflow"),
+
+    def with_codes(rows: DataFrame) -> DataFrame:
+        popular, count = memberships.popular_items()
+        if count <= _BROADCAST_ITEMS:
+            return rows.join(F.broadcast(popular), "item_id", "left")
+        return memberships.join_items(rows, popular, "left")
+
+    def with_wanted(rows: DataFrame) -> DataFrame:
+        if involving is None:
+            return rows
+        return rows.join(involving.selectExpr("user_id", "true AS wanted"), "user_id", "left")
+
+    rows, heavy = memberships.rows.select("user_id", "item_id"), memberships.heavy_users()
+    ordinary = rows if heavy is None else rows.join(F.broadcast(heavy), "user_id", "left_anti")
+    ranked = "PARTITION BY user_id ORDER BY frequency DESC, code"
+    whole = f"{ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    entries = with_codes(ordinary).repartition("user_id").distinct().selectExpr(
+        "*",
+        f"count(*) OVER ({whole}) AS size",
+        f"{_SIGNATURE} OVER ({whole}) AS signature",
+        f"count(code) OVER ({whole}) >= {threshold} AS overflow",
+        f"code IS NOT NULL AND row_number() OVER ({ranked}) < {threshold} AS is_withheld",
     )
-    profiles = sizes.where(F.col("size") >= threshold).join(withheld, "user_id", "left")
-    if involving is not None:
-        profiles = profiles.join(involving.selectExpr("user_id", "true AS wanted"), "user_id", "left")
-    return profiles.selectExpr(
-        "user_id",
-        "size",
-        "signature",
-        "coalesce(withheld, array()) AS withheld",
-        "coalesce(overflow, false) AS overflow",
-        "true AS wanted" if involving is None else "coalesce(wanted, false) AS wanted",
+    withheld = F.expr("collect_list(IF(is_withheld, code, NULL)) OVER (PARTITION BY user_id)")
+    entries = with_wanted(entries.where(f"size >= {threshold}").withColumn("withheld", withheld))
+    if heavy is None:
+        return entries
+
+    # Heavy users stay spread over the cluster. They are so few that they need not withhold anything.
+    pairs = rows.join(F.broadcast(heavy), "user_id", "left_semi").distinct()
+    profiles = pairs.groupBy("user_id").agg(F.count("*").alias("size"), F.expr(_SIGNATURE).alias("signature"))
+    spread = with_codes(pairs).join(F.broadcast(with_wanted(profiles)), "user_id")
+    return entries.unionByName(
+        spread.selectExpr("*", "true AS overflow", "false AS is_withheld", "array() AS withheld")
     )
 
 
-def _add_half_withheld(pairs: DataFrame, memberships: Memberships) -> DataFrame:
+def _add_half_withheld(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """Count the items that one user withheld and the other, having overflowed, did not."""
     pair = ["a", "b", "size_a", "size_b"]
-    questions = pairs.selectExpr(
-        *pair,
-        """stack(2, a, overflow_a, array_except(withheld_b, withheld_a),
-                    b, overflow_b, array_except(withheld_a, withheld_b))
-           AS (user_id, overflow, items)""",
-    )
-    questions = questions.where("overflow").withColumn("item_id", F.explode("items"))
-    hits = questions.join(memberships.pairs, ["user_id", "item_id"], "left_semi")
+    pairs, found = measure(pairs)
+    sides = pairs.where("overflow").selectExpr(*pair, "stack(2, a, b, b, a) AS (user_id, other)")
+    withheld = entries.where("is_withheld").select("user_id", "code")
+    shown = entries.where("code IS NOT NULL AND NOT is_withheld").selectExpr("user_id AS other", "code")
+    questions = materialize(spread_join(sides, withheld, ["user_id"], at_most=found["count"]))
+    hits = spread_join(questions, shown, ["other", "code"], "left_semi", found["count"])
     return add_up([pairs.select(*pair, "shared"), hits.selectExpr(*pair, "1L AS shared")], pair)
 
 

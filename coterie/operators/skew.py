@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.scratch import measure
@@ -13,22 +13,42 @@ from coterie.settings import HOT_KEY_ROWS
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 4_096
 
+# A frequency is estimated from a sample that holds about this many rows of a key at the limit.
+_SAMPLED_PER_KEY = 64
+
 # A self-join cuts a long key's rows into stripes and joins each two stripes separately.
 STRIPE_ROWS = 1_024
 MAX_STRIPES = 128
 
 
+def estimate_frequencies(rows: DataFrame, groupings: Sequence[Sequence[str]], limit: int) -> DataFrame:
+    """The keys of each grouping with an estimated ``frequency`` above ``limit``.
+
+    The estimates only steer how work is divided, so a sample serves and no result depends on it.
+    """
+    rate = min(1.0, _SAMPLED_PER_KEY / limit)
+    keys = [key for grouping in groupings for key in grouping]
+    groups = rows.select(*keys).sample(rate, seed=0).groupingSets(groupings, *keys)
+    return groups.agg(F.expr(f"bigint(count(*) / {rate}D) AS frequency")).where(f"frequency > {limit}")
+
+
+def shard_counts(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hottest of the ``keys``, each with the number of shards that its ``frequency`` needs."""
+    limit = HOT_KEY_ROWS.of(frequencies.sparkSession)
+    hottest = frequencies.where(f"frequency > {limit}").orderBy(F.desc("frequency"), *keys)
+    shards = f"int(least(ceil(frequency / {limit}), {MAX_SHARDS})) AS _shards"
+    return hottest.limit(MAX_HOT_KEYS).selectExpr(*keys, shards)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame | None:
     """The keys of ``rows`` that are too frequent for one task, or None if there are none.
 
-    ``at_most`` is a known bound on the rows of any one key; a low one saves the counting pass.
+    ``at_most`` is a known bound on the rows of any one key; a low one saves looking.
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return None
-    frequent = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    shards = F.expr(f"CAST(least(ceil(_rows / {limit}), {MAX_SHARDS}) AS int) AS _shards")
-    hot, found = measure(frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys, shards))
+    hot, found = measure(shard_counts(estimate_frequencies(rows, [keys], limit), keys))
     return hot if found["count"] else None
 
 
@@ -71,21 +91,21 @@ def with_group_size(rows: DataFrame, key: str, name: str = "size") -> DataFrame:
     return spread_join(rows, sizes, [key], at_most=found["count"]).select(*rows.columns, name)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, member: str, key_rows: Column | None
+def tiled_self_join(
+    rows: DataFrame, key: str, member: str, key_rows: str | None, left_only: str | None = None
 ) -> DataFrame:
-    """Join two tables, aliased ``x`` and ``y``, that may both hold many rows per ``key``.
+    """Join ``rows`` to themselves on ``key``, as ``x`` and ``y``; ``left_only`` filters the ``x`` side.
 
-    ``key_rows`` bounds the rows of each row's key on either side, and is null for a short key.
-    The rows of a long key are striped by ``member`` and every two stripes meet under a join key
-    of their own. Pass None when no key is long.
+    The column ``key_rows`` tells about how many rows a row's key has, or is null for a short key.
+    The rows of a long key are striped by ``member``, and every two stripes meet in a tile of their
+    own, so no task gets the whole key. Pass None when no key is long.
     """
-    if key_rows is None:
-        return left.alias("x").join(right.alias("y"), key)
-    wanted = F.ceil(F.coalesce(key_rows, F.lit(1)) / STRIPE_ROWS)
-    stripes = F.least(wanted, F.lit(MAX_STRIPES)).cast("int")
-    own = F.pmod(F.xxhash64(member), stripes).cast("int")
-    every = F.explode(F.sequence(F.lit(0), stripes - 1))
-    across = left.select("*", own.alias("_row"), every.alias("_column"))
-    down = right.select("*", every.alias("_row"), own.alias("_column"))
-    return across.alias("x").join(down.alias("y"), [key, "_row", "_column"])
+    on, once = [key], "true"
+    if key_rows is not None:
+        stripes = f"int(least(ceil(coalesce({key_rows}, 1) / {STRIPE_ROWS}), {MAX_STRIPES}))"
+        rows = rows.selectExpr(
+            "*", f"pmod(hash({member}), {stripes}) AS _own", f"explode(sequence(0, {stripes} - 1)) AS _other"
+        ).withColumn("_tile", F.expr(f"least(_own, _other) * {MAX_STRIPES} + greatest(_own, _other)"))
+        on, once = [key, "_tile"], "x._own <> y._own OR x._own = x._other"
+    left = rows if left_only is None else rows.where(left_only)
+    return left.alias("x").join(rows.alias("y"), on).where(once)

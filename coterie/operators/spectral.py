@@ -59,7 +59,11 @@ def _positions(components: Components) -> DataFrame:
         return {"id": ids, "component": names, "position": spectral_positions(block)}
 
     positions = components.map_bounded(work, "id {id}, component {id}, position double")
-    for name in components.oversized_names():
+    if not components.any_oversized:
+        return positions
+    # There is at most one such name per task of edges.
+    names = components.vertices.where(f"id = component AND NOT {components.is_bounded}").select("id")
+    for (name,) in names.collect():
         edges = components.label_edges().where(F.col("component") == name)
         placed = _positions_by_joins(Graph(edges.select("a", "b")))
         positions = positions.unionByName(placed.withColumn("component", F.lit(name)))

@@ -59,7 +59,7 @@ def split_table(components: Components, schedule: DataFrame) -> DataFrame:
     schedule = schedule.select("a", "b", "step")
     table = components.map_bounded(work, _SCHEMA, schedule)
     if components.any_oversized:
-        table = table.unionByName(_by_halving(components.oversized(components.label_edges(schedule))))
+        table = table.unionByName(_by_halving(components.oversized_edges(schedule)))
     return table
 
 

@@ -65,8 +65,8 @@ def town_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     memberships = visit_memberships(spark, data_dir)
     businesses = read_table(spark, data_dir, "businesses")
     towns = businesses.where(present("town")).selectExpr("business_id AS item_id", "town")
-    local = memberships.join_items(memberships.pairs, towns).select(scoped("town", "user_id"), "item_id")
-    labels = propagate_labels(similarity_graph(Memberships(local), THRESHOLD))
+    local = memberships.join_items(memberships.rows, towns).select(scoped("town", "user_id"), "item_id")
+    labels = propagate_labels(similarity_graph(Memberships.from_table(local, item="item_id"), THRESHOLD))
     return labels.selectExpr("id.scope AS town", "id.id AS id", "label.id AS label")
 
 

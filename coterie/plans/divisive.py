@@ -9,7 +9,6 @@ from coterie.operators.comparison import compare_partitions
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.partition import Partition
 from coterie.operators.recomputed import recomputed_communities
-from coterie.operators.skew import with_group_size
 from coterie.operators.tallies import stack
 from coterie.plans.inputs import friend_graph, label_partition, link_graph, visit_graph
 from coterie.sources.tables import read_table
@@ -19,8 +18,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's component over all links and its size; a user without links stands alone."""
     profiles = read_table(spark, data_dir, "user_profiles")
     users = profiles.where(present("user_id")).selectExpr("user_id AS id")
-    labels = components.connected_components(link_graph(spark, data_dir), users)
-    return with_group_size(labels, "component")
+    return components.connected_components(link_graph(spark, data_dir), users)
 
 
 def adjacency_entries(spark: SparkSession, data_dir: str) -> DataFrame:

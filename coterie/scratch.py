@@ -18,6 +18,12 @@ from coterie.sources.paths import locate
 # Where new tables go: the folder of the thread's innermost scope, or else the process's own.
 _folder: ContextVar[str] = ContextVar("scratch_folder", default=f"coterie-{uuid.uuid4().hex}")
 
+_WRITE_OPTIONS = {
+    # The file size, which Spark checks before a broadcast, should be near the size in memory.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,9 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    # Without dictionaries the file size, which Spark checks before a broadcast, stays near the
-    # size of the rows in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -25,5 +25,5 @@ TASK_EDGES = Limit("spark.coterie.taskEdges", 1_000_000)
 # A join key with more rows than this is salted over several tasks.
 HOT_KEY_ROWS = Limit("spark.coterie.hotKeyRows", 250_000)
 
-# An item with more users than this is kept out of the pair join wherever that loses no pair.
-POPULAR_ITEM_USERS = Limit("spark.coterie.popularItemUsers", 256)
+# An item with more rows than this is kept out of the pair join wherever that loses no pair.
+POPULAR_ITEM_ROWS = Limit("spark.coterie.popularItemRows", 512)

@@ -39,13 +39,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``kind`` is the first that fits of blank, header, one_field, empty_id and pair.
     """
-    fields = F.split("line", ",", 3)
-    split = lines.withColumns(
-        {
-            "user_id": F.get(fields, 0),
-            "business_id": F.get(fields, 1),
-            "has_extra_fields": F.size(fields) > 2,
-        }
+    split = lines.selectExpr("*", "substring_index(line, ',', 1) AS user_id").selectExpr(
+        "*",
+        "IF(line = user_id, NULL, substring_index(substring_index(line, ',', 2), ',', -1)) AS business_id",
+        "line <> substring_index(line, ',', 2) AS has_extra_fields",
     )
     kind = F.expr(
         f"""CASE WHEN line = '' THEN 'blank'

@@ -9,7 +9,7 @@ from coterie.functions.times import visit_time
 from coterie.jobs.refresh import edge_table
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph, at_end
-from coterie.operators.memberships import Memberships, distinct_pairs, first_seen
+from coterie.operators.memberships import Memberships, first_seen, pair_rows
 from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
 from coterie.operators.similarity import overlap_pairs, require_threshold, similar_since
 from coterie.operators.skew import spread_join, with_group_size
@@ -21,6 +21,14 @@ from coterie.streaming.sink import each_batch
 _PAIR = ["user_id", "item_id"]
 
 
+def _affected(pairs: KeyedTable, news: DataFrame, number: int) -> tuple[Memberships, DataFrame | None]:
+    """The stored pairs that a batch has to look at, and its users; in the first batch, everyone."""
+    if number == 0:
+        return Memberships(pairs.read()), None
+    users = materialize(news.select("user_id").distinct())
+    return Memberships(pairs.read()).around(users), users
+
+
 class SimilarPairStream:
     """Keeps ``(a, b, shared, similar_since)`` current over visits that arrive in any order.
 
@@ -47,8 +55,7 @@ class SimilarPairStream:
         if not found["count"]:
             return
         self._first_visits.merge(news, version=number)
-        memberships = Memberships(self._first_visits.read())
-        users = news.select("user_id").distinct()
+        memberships, users = _affected(self._first_visits, news, number)
         self.table.merge(similar_since(memberships, self.threshold, users), version=number)
 
 
@@ -72,12 +79,11 @@ class CommunityStream:
     def apply(self, lines: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
         known = self._pairs.read(before=number)
-        news, found = measure(distinct_pairs(lines).join(known, _PAIR, "left_anti"))
+        news, found = measure(pair_rows(lines).distinct().join(known, _PAIR, "left_anti"))
         if not found["count"]:
             return
         self._pairs.merge(news, version=number)
-        memberships = Memberships(self._pairs.read())
-        users = news.select("user_id").distinct()
+        memberships, users = _affected(self._pairs, news, number)
         self._edges.merge(overlap_pairs(memberships, self.threshold, involving=users), version=number)
         labels = propagate_labels(Graph(self._edges.read().select("a", "b")), self.rounds)
         self.table.replace(with_group_size(labels, "label"), version=number)
@@ -108,7 +114,7 @@ class ComponentStream:
         joining = Graph(edges.where("a <> b").select(*ordered_pair("a", "b")).distinct())
         if not joining.edge_count:
             return
-        names = materialize(connected_components(joining))
+        names = materialize(connected_components(joining).drop("size"))
         renamed = names.where("id <> component").toDF("component", "merged")
         reassigned = spread_join(known, renamed, ["component"]).select("id", "merged")
         self.table.merge(names.join(known, "id", "left_anti").union(reassigned), version=number)

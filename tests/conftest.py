@@ -8,7 +8,7 @@ import pytest
 
 from coterie.scratch import scratch_scope
 from coterie.session import session_builder
-from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_USERS, TASK_EDGES
+from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from tests.support import overridden
 from tests.tables import TABLES, write_tables_with_odd_rows
 
@@ -73,6 +73,6 @@ def larger_sql(larger_tables):
 @pytest.fixture(scope="class", params=["default limits", "tight limits"])
 def limits(request, spark):
     """Run twice; the second time tiny graphs count as oversized and their keys as hot."""
-    tight = {TASK_EDGES: 12, HOT_KEY_ROWS: 4, POPULAR_ITEM_USERS: 3}
+    tight = {TASK_EDGES: 12, HOT_KEY_ROWS: 4, POPULAR_ITEM_ROWS: 3}
     with overridden(spark, tight if request.param == "tight limits" else {}):
         yield

@@ -55,7 +55,8 @@ class TestSearch:
         edges = chain + [("hub", f"leaf {n}") for n in range(20)]
         graph = graph_of(spark, edges + [("self", "self"), (None, "hub"), ("", "hub")])
         result = connected_components(graph, frame(spark, [("loner",), ("hub",)], "id string"))
-        assert_rows(result, brute.components(edges, ["loner"]).items())
+        members = brute.groups(brute.components(edges, ["loner"]))
+        assert_rows(result, [(vertex, name, len(ids)) for name, ids in members.items() for vertex in ids])
 
     def test_bridges(self, spark):
         edges = letters("ab ac bc cd de df ef fg gh hi hj ij jk jl jm jn xy pq qr")
