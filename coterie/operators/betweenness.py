@@ -17,9 +17,9 @@ from coterie.operators.tallies import add_up
 TIE_DECIMALS = 9
 
 
-def tied_score() -> Column:
-    """The column ``betweenness`` as it is compared and ranked."""
-    return F.round("betweenness", TIE_DECIMALS)
+def tied_score(column: str = "betweenness") -> Column:
+    """A score as it is compared and ranked."""
+    return F.round(column, TIE_DECIMALS)
 
 
 def total_credit(where: str = "true") -> str:

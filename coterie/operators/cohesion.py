@@ -36,6 +36,20 @@ def clustering(graph: Graph) -> DataFrame:
     return counts.withColumn("clustering", F.expr(share))
 
 
+def tie_weakness(graph: Graph) -> DataFrame:
+    """``(a, b, triangles, weakness)``: the triangles an edge could be in, per one more than it is in.
+
+    Edges between communities lie in few triangles, so this stands in for betweenness at a cost that
+    does not grow with the size of the component (Radicchi et al., 2004).
+    """
+    sides = triangles(graph).selectExpr(
+        "stack(3, corners[0], corners[1], corners[0], corners[2], corners[1], corners[2]) AS (a, b)",
+        "1L AS triangles",
+    )
+    room = graph.with_ends(graph.degrees).selectExpr("a", "b", "least(degree_a, degree_b) - 1 AS room")
+    return add_up([sides, room], ["a", "b"]).selectExpr("a", "b", "triangles", "room / (triangles + 1) AS weakness")
+
+
 def triangle_communities(graph: Graph) -> DataFrame:
     """``(community_a, community_b, id)``: groups of triangles chained by shared edges.
 

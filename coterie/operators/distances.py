@@ -5,17 +5,9 @@ from pyspark.sql import functions as F
 
 from coterie.operators.components import Components
 from coterie.operators.graph import Graph
-from coterie.operators.search import Search
+from coterie.operators.search import JoinSearch, Search
 from coterie.scratch import materialize
-
-
-def parent_lists(search: Search) -> DataFrame:
-    """``(root, node, parents, parent_count, path_count)`` for every vertex but the root itself."""
-    return search.parents().groupBy("root", "node").agg(
-        F.sort_array(F.collect_list("parent")).alias("parents"),
-        F.count("*").alias("parent_count"),
-        F.sum("paths").alias("path_count"),
-    )
+from coterie.settings import TASK_EDGES
 
 
 def _distance_sums(components: Components) -> DataFrame:
@@ -49,7 +41,10 @@ def component_shapes(components: Components) -> DataFrame:
 def landmark_distances(graph: Graph, landmarks: int) -> DataFrame:
     """``(landmark, id, hops)`` from the vertices with most neighbours, smaller id first on ties."""
     roots = graph.degrees.orderBy(F.desc("degree"), "id").limit(landmarks)
-    return Search(Components(graph), roots).levels().toDF("landmark", "id", "hops")
+    # For so few roots it would cost more to take a large graph apart than to search it by joins.
+    is_large = graph.edge_count > TASK_EDGES.of(graph.spark)
+    search = JoinSearch(graph, roots) if is_large else Search(Components(graph), roots)
+    return search.levels().toDF("landmark", "id", "hops")
 
 
 def adjacency_entries(components: Components) -> DataFrame:

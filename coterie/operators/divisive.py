@@ -10,7 +10,7 @@ No state is ever built to be scored: the split table says what each step takes f
 totals give every state's score. They are whole numbers, so ties between states are exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -56,21 +56,25 @@ def state_scores(splits: DataFrame, edge_count: int, by: Sequence[str] = ()) ->
 
 
 class DivisiveSearch:
-    """The search on one graph. Scores, schedule and split table are computed once, on first use."""
+    """The search on one graph. Scores, schedule and split table are computed once, on first use.
 
-    def __init__(self, graph: Graph):
+    ``score`` gives the ``(a, b, <score>)`` rows by which the edges are removed, highest first.
+    """
+
+    def __init__(self, graph: Graph, score: Callable[[Components], DataFrame] = edge_betweenness):
         self.graph = graph
         self.components = Components(graph)
+        self._score = score
 
     @cached_property
     def scores(self) -> DataFrame:
-        """``(a, b, betweenness)`` of the original graph."""
-        return materialize(edge_betweenness(self.components))
+        """The scored edges of the original graph; by default ``(a, b, betweenness)``."""
+        return materialize(self._score(self.components))
 
     @cached_property
     def schedule(self) -> DataFrame:
         """``(a, b, step)``: when each edge is removed."""
-        return number_steps(self.scores, -tied_score(), self.graph.edge_count)
+        return number_steps(self.scores, -tied_score(self.scores.columns[-1]), self.graph.edge_count)
 
     @cached_property
     def splits(self) -> DataFrame:

@@ -10,6 +10,9 @@ from coterie.operators.skew import estimate_frequencies, salted_join, shard_coun
 from coterie.scratch import materialize, measure
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
 
+# Users with more rows than this do not count towards the typical size.
+_ORDINARY_USER_ROWS = 128
+
 
 def usable_rows(table: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
     """The rows whose two ids are neither null nor, if they are text, empty."""
@@ -48,7 +51,7 @@ class Memberships:
     @cached_property
     def pairs(self) -> DataFrame:
         """The distinct pairs, computed once. From then on they also serve as the ``rows``."""
-        self.rows = materialize(self._distinct)
+        self.rows = self._distinct = materialize(self._distinct)
         return self.rows
 
     @property
@@ -65,27 +68,43 @@ class Memberships:
         """``(user_id, items)`` with each user's items as a sorted array, for export."""
         return self.rows.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
+    def restricted(self, keys: DataFrame) -> "Memberships":
+        """The pairs whose ``user_id`` or ``item_id`` is in the one column of ``keys``."""
+        keys = materialize(keys.distinct())
+        return Memberships(*(rows.join(keys, keys.columns, "left_semi") for rows in (self._distinct, self.rows)))
+
     def around(self, users: DataFrame) -> "Memberships":
         """The pairs of the items that the ``users`` have: all that their overlaps depend on."""
-        items = materialize(self.rows.join(users, "user_id", "left_semi").select("item_id").distinct())
-        return Memberships(*(rows.join(items, "item_id", "left_semi") for rows in (self._distinct, self.rows)))
+        return self.restricted(self.rows.join(users, "user_id", "left_semi").select("item_id"))
 
     @cached_property
     def _frequent(self) -> tuple[DataFrame, dict]:
         """Popular items and heavy users from one pass; the other of the two ids is null."""
         hot, popular = (limit.of(self.rows.sparkSession) for limit in (HOT_KEY_ROWS, POPULAR_ITEM_ROWS))
         keys = estimate_frequencies(self.rows, [["user_id"], ["item_id"]], min(hot, popular))
+        is_heavy = f"item_id IS NULL AND frequency > {hot}"
+        is_ordinary = f"item_id IS NULL AND frequency <= {_ORDINARY_USER_ROWS}"
+        is_popular = f"user_id IS NULL AND frequency > {min(hot, popular)}"
         return measure(
-            keys.where(f"user_id IS NULL OR frequency > {hot}").withColumn("code", F.monotonically_increasing_id()),
-            heavy_users="count(user_id)",
-            popular_items="count(item_id)",
+            keys.withColumn("code", F.monotonically_increasing_id()),
+            keep=f"{is_heavy} OR {is_popular}",
+            heavy_users=f"count_if({is_heavy})",
+            popular_items=f"count_if({is_popular})",
             hot_items=f"count_if(user_id IS NULL AND frequency > {hot})",
+            # Each sampled row of a user sees a fair sample of that user's other rows.
+            companions=f"""try_divide(sum(IF({is_ordinary}, frequency * (sampled - 1D), 0)),
+                                      sum(IF({is_ordinary}, sampled, 0)))""",
         )
 
+    @property
+    def typical_size(self) -> float:
+        """About how many rows the user of an average row has, outliers aside."""
+        return 1 + (self._frequent[1]["companions"] or 0)
+
     def popular_items(self) -> tuple[DataFrame, int]:
         """``(item_id, frequency, code)`` of the items with many rows, and how many there are."""
         keys, found = self._frequent
-        return keys.where("user_id IS NULL").drop("user_id"), found["popular_items"]
+        return keys.where("user_id IS NULL").select("item_id", "frequency", "code"), found["popular_items"]
 
     def heavy_users(self) -> DataFrame | None:
         """The bounded list of the users with too many rows for one task, or None if there are none."""

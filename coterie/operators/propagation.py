@@ -64,6 +64,11 @@ def spread_seeds(graph: Graph, seeds: DataFrame, rounds: int = DEFAULT_ROUNDS) -
     return state.selectExpr("id", "label", "seed IS NOT NULL AS seeded")
 
 
+def adopt_labels(graph: Graph, labels: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(id, label)`` for the unlabelled vertices next to labelled ones, by a single vote."""
+    return next_labels(graph, labels, weight).join(labels, "id", "left_anti")
+
+
 def label_history(graph: Graph, rounds: int) -> DataFrame:
     """``(id, round_no, label)`` for every round from 1 to ``rounds``."""
     _require_rounds(rounds)

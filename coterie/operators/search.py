@@ -53,9 +53,10 @@ class Search:
         return stack(part.level_sizes() for part in self._parts)
 
     def parents(self) -> DataFrame:
-        """``(root, node, parent, paths)`` for each neighbour one hop nearer the root.
+        """``(root, node, parents, path_count)`` for every vertex a root reaches, but not itself.
 
-        ``paths`` counts the shortest paths from the root that reach the node through this parent.
+        ``parents`` are the neighbours one hop nearer the root, sorted; ``path_count`` counts the
+        shortest paths between the two.
         """
         return stack(part.parents() for part in self._parts)
 
@@ -126,15 +127,17 @@ class BlockSearch:
     def parents(self) -> DataFrame:
         def work(block: Block, roots: np.ndarray, ids: pa.Array) -> Iterator[Columns]:
             for levels in searches(block, roots):
-                for level, paths_above in zip(levels[1:], path_counts(levels)):
+                for level, paths in zip(levels[1:], path_counts(levels)[1:]):
+                    parents = np.sort(level.child * block.size + block.source[level.arc]) % block.size
+                    offsets = np.append(0, np.cumsum(np.bincount(level.child)))
                     yield {
-                        "root": ids.take(level.root[level.child]),
-                        "node": ids.take(block.target[level.arc]),
-                        "parent": ids.take(block.source[level.arc]),
-                        "paths": paths_above[level.parent],
+                        "root": ids.take(level.root),
+                        "node": ids.take(level.node),
+                        "parents": pa.ListArray.from_arrays(offsets, ids.take(parents)),
+                        "path_count": paths,
                     }
 
-        return self._run(work, "root {id}, node {id}, parent {id}, paths double")
+        return self._run(work, "root {id}, node {id}, parents array<{id}>, path_count double")
 
     def shares(self, by_paths: bool) -> DataFrame:
         def work(block: Block, roots: np.ndarray, ids: pa.Array) -> Iterator[Columns]:
@@ -185,7 +188,9 @@ class JoinSearch:
             self._to_parents(level.select("root", "id"), above)
             for above, level in zip(self._levels, self._levels[1:])
         )
-        return arcs.selectExpr("root", "neighbour AS node", "id AS parent", "paths")
+        return arcs.groupBy("root", F.col("neighbour").alias("node")).agg(
+            F.sort_array(F.collect_list("id")).alias("parents"), F.sum("paths").alias("path_count")
+        )
 
     def shares(self, by_paths: bool) -> DataFrame:
         divisor, factor = ("paths", "paths") if by_paths else ("parents", "1")

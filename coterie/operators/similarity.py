@@ -6,7 +6,7 @@ filters, both lossless, avoid that:
 * Each user withholds up to ``threshold - 1`` of their most popular items. Two users who reach the
   threshold still meet on their rarest common item, which neither can have withheld (the prefix
   filter of Chaudhuri, Ganti and Kaushik, 2006). Withheld items are counted afterwards.
-* Each user carries a 64-bit signature of their items. A bit that only one of two users has proves
+* Each user carries a bit signature of their items. A bit that only one of two users has proves
   an item unshared, which rules out most meetings before they are shuffled.
 
 No user's item set is ever gathered into one row, so the roles of users and items can be swapped.
@@ -28,9 +28,9 @@ from coterie.scratch import materialize, measure
 # Up to this many popular items are broadcast; more are joined by a salted shuffle.
 _BROADCAST_ITEMS = 200_000
 
-_SIGNATURE = "bit_or(shiftleft(1L, pmod(hash(item_id), 64)))"
-_MOST_SHARED = """least(x.size - bit_count(x.signature & ~y.signature),
-                        y.size - bit_count(y.signature & ~x.signature))"""
+# Comparing longer signatures costs more than it saves.
+_MAX_SIGNATURE_WORDS = 8
+
 _BOTH_WITHHELD = """IF(size(x.withheld) = 0 OR size(y.withheld) = 0,
                        0, size(array_intersect(x.withheld, y.withheld)))"""
 
@@ -61,9 +61,11 @@ def overlap_pairs(
     the work.
     """
     require_threshold(threshold)
-    entries = _entries(memberships, threshold, involving)
+    signature = _signature(memberships.typical_size, threshold)
+    entries = _entries(memberships, threshold, signature, involving)
     overflow = False
-    if memberships.popular_items()[1] >= threshold or memberships.heavy_users() is not None:
+    can_overflow = memberships.popular_items()[1] >= threshold or memberships.heavy_users() is not None
+    if can_overflow or involving is not None:
         entries, found = measure(entries, overflow="bool_or(code IS NOT NULL AND NOT is_withheld)")
         overflow = found["overflow"]
 
@@ -74,9 +76,10 @@ def overlap_pairs(
         key_rows="frequency" if overflow else None,
         left_only=None if involving is None else "wanted",
     )
+    most_shared = " + ".join(["least(x.slack, y.slack)", *[f"bit_count(x.{w} & y.{w})" for w in signature]])
     pairs = (
         meetings.where("x.user_id < y.user_id" + ("" if involving is None else " OR y.wanted IS NULL"))
-        .where(_reaches(_MOST_SHARED, "x.size + y.size", threshold, min_jaccard))
+        .where(_reaches(f"({most_shared})", "x.size + y.size", threshold, min_jaccard))
         .groupBy(*ordered_pair("x.user_id", "y.user_id"))
         .agg(
             F.expr(f"count(*) + max({_BOTH_WITHHELD}) AS shared"),
@@ -100,11 +103,24 @@ def _reaches(shared: str, sizes: str, threshold: int, min_jaccard: float) -> str
     return f"{enough} AND {shared} / ({sizes} - {shared}) >= {min_jaccard}D"
 
 
-def _entries(memberships: Memberships, threshold: int, involving: DataFrame | None) -> DataFrame:
+def _signature(typical_size: float, threshold: int) -> dict[str, str]:
+    """The aggregate behind each 64-bit word of a signature.
+
+    There are enough bits that two typical users who share one item seldom seem to share enough.
+    """
+    words = min(math.ceil(4 * typical_size**2 / threshold / 64), _MAX_SIGNATURE_WORDS)
+    word, bit = f"pmod(hashed >> 6, {words})", "shiftleft(1L, hashed & 63)"
+    return {f"word{n}": f"bit_or(IF({word} = {n}, {bit}, 0))" for n in range(words)}
+
+
+def _entries(
+    memberships: Memberships, threshold: int, signature: dict[str, str], involving: DataFrame | None
+) -> DataFrame:
     """The distinct pairs of the users who can reach the threshold, each with its user's profile.
 
-    A popular item has a ``code``. The profile is the user's ``size`` and ``signature``, the codes
-    ``withheld``, and ``overflow`` if they may have a popular item that they do not withhold.
+    A popular item has a ``code``. The profile is the user's ``size``, their signature with the
+    ``slack`` of items that set no bit of their own, the codes ``withheld``, and ``overflow`` if they
+    may have a popular item that they do not withhold.
     """
 
     def with_codes(rows: DataFrame) -> DataFrame:
@@ -122,25 +138,28 @@ def _entries(memberships: Memberships, threshold: int, involving: DataFrame | No
     ordinary = rows if heavy is None else rows.join(F.broadcast(heavy), "user_id", "left_anti")
     ranked = "PARTITION BY user_id ORDER BY frequency DESC, code"
     whole = f"{ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    entries = with_codes(ordinary).repartition("user_id").distinct().selectExpr(
+    hashed = {"hashed": F.hash("item_id")}
+    entries = with_codes(ordinary).repartition("user_id").distinct().withColumns(hashed).selectExpr(
         "*",
         f"count(*) OVER ({whole}) AS size",
-        f"{_SIGNATURE} OVER ({whole}) AS signature",
+        *[f"{bits} OVER ({whole}) AS {word}" for word, bits in signature.items()],
         f"count(code) OVER ({whole}) >= {threshold} AS overflow",
         f"code IS NOT NULL AND row_number() OVER ({ranked}) < {threshold} AS is_withheld",
     )
     withheld = F.expr("collect_list(IF(is_withheld, code, NULL)) OVER (PARTITION BY user_id)")
     entries = with_wanted(entries.where(f"size >= {threshold}").withColumn("withheld", withheld))
-    if heavy is None:
-        return entries
-
-    # Heavy users stay spread over the cluster. They are so few that they need not withhold anything.
-    pairs = rows.join(F.broadcast(heavy), "user_id", "left_semi").distinct()
-    profiles = pairs.groupBy("user_id").agg(F.count("*").alias("size"), F.expr(_SIGNATURE).alias("signature"))
-    spread = with_codes(pairs).join(F.broadcast(with_wanted(profiles)), "user_id")
-    return entries.unionByName(
-        spread.selectExpr("*", "true AS overflow", "false AS is_withheld", "array() AS withheld")
-    )
+    if heavy is not None:
+        # Heavy users stay spread over the cluster. They are so few that they need not withhold anything.
+        pairs = rows.join(F.broadcast(heavy), "user_id", "left_semi").distinct().withColumns(hashed)
+        profiles = pairs.groupBy("user_id").agg(
+            F.count("*").alias("size"), *[F.expr(f"{bits} AS {word}") for word, bits in signature.items()]
+        )
+        spread = with_codes(pairs).join(F.broadcast(with_wanted(profiles)), "user_id")
+        entries = entries.unionByName(
+            spread.selectExpr("*", "true AS overflow", "false AS is_withheld", "array() AS withheld")
+        )
+    slack = " - ".join(["size", *[f"bit_count({word})" for word in signature]])
+    return entries.withColumn("slack", F.expr(slack)).drop("hashed")
 
 
 def _add_half_withheld(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -199,6 +218,7 @@ def shared_items(memberships: Memberships, pairs: DataFrame) -> DataFrame:
 
 def count_shared(memberships: Memberships, pairs: DataFrame) -> DataFrame:
     """``(a, b, shared)`` for the given ``(a, b)`` pairs, however little they share."""
+    memberships = memberships.restricted(pairs.selectExpr("explode(array(a, b)) AS user_id"))
     sizes = memberships.users.withColumnRenamed("items", "size")
     sized = pairs.select("a", "b")
     for end in ("a", "b"):

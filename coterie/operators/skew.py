@@ -11,6 +11,7 @@ from coterie.settings import HOT_KEY_ROWS
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 0.1% of the rows
 # and is joined like any other.
 MAX_HOT_KEYS = 1_000
+MIN_SHARDS = 16
 MAX_SHARDS = 4_096
 
 # A frequency is estimated from a sample that holds about this many rows of a key at the limit.
@@ -22,21 +23,21 @@ MAX_STRIPES = 128
 
 
 def estimate_frequencies(rows: DataFrame, groupings: Sequence[Sequence[str]], limit: int) -> DataFrame:
-    """The keys of each grouping with an estimated ``frequency`` above ``limit``.
+    """The keys of each grouping with their ``sampled`` rows and a ``frequency``, good from ``limit`` up.
 
     The estimates only steer how work is divided, so a sample serves and no result depends on it.
     """
     rate = min(1.0, _SAMPLED_PER_KEY / limit)
     keys = [key for grouping in groupings for key in grouping]
     groups = rows.select(*keys).sample(rate, seed=0).groupingSets(groupings, *keys)
-    return groups.agg(F.expr(f"bigint(count(*) / {rate}D) AS frequency")).where(f"frequency > {limit}")
+    return groups.agg(F.count("*").alias("sampled"), F.expr(f"bigint(count(*) / {rate}D) AS frequency"))
 
 
 def shard_counts(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hottest of the ``keys``, each with the number of shards that its ``frequency`` needs."""
     limit = HOT_KEY_ROWS.of(frequencies.sparkSession)
     hottest = frequencies.where(f"frequency > {limit}").orderBy(F.desc("frequency"), *keys)
-    shards = f"int(least(ceil(frequency / {limit}), {MAX_SHARDS})) AS _shards"
+    shards = f"int(least(ceil({MIN_SHARDS} * frequency / {limit}), {MAX_SHARDS})) AS _shards"
     return hottest.limit(MAX_HOT_KEYS).selectExpr(*keys, shards)
 
 
@@ -106,6 +107,6 @@ def tiled_self_join(
         rows = rows.selectExpr(
             "*", f"pmod(hash({member}), {stripes}) AS _own", f"explode(sequence(0, {stripes} - 1)) AS _other"
         ).withColumn("_tile", F.expr(f"least(_own, _other) * {MAX_STRIPES} + greatest(_own, _other)"))
-        on, once = [key, "_tile"], "x._own <> y._own OR x._own = x._other"
+        on, once = [key, "_tile"], f"x._own <> y._own OR _tile = x._own * {MAX_STRIPES + 1}"
     left = rows if left_only is None else rows.where(left_only)
     return left.alias("x").join(rows.alias("y"), on).where(once)

@@ -8,10 +8,17 @@ from coterie.operators import cohesion
 from coterie.operators.graph import Graph
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.memberships import Memberships
-from coterie.operators.propagation import convergence, propagate_labels, spread_seeds
+from coterie.operators.propagation import adopt_labels, convergence, propagate_labels, spread_seeds
 from coterie.operators.similarity import overlap_pairs, similarity_graph
 from coterie.operators.skew import with_group_size
-from coterie.plans.inputs import THRESHOLD, link_graph, visit_graph, visit_memberships
+from coterie.plans.inputs import (
+    LOWEST_THRESHOLD,
+    THRESHOLD,
+    label_partition,
+    link_graph,
+    visit_graph,
+    visit_memberships,
+)
 from coterie.sources.tables import read_table
 
 # Two customers are similar when they bought this many of the same parts.
@@ -41,6 +48,20 @@ def seeded_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_seeds(link_graph(spark, data_dir), seeds).toDF("id", "club", "declared")
 
 
+def connected_label_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities of the similarity graph, with those that do not hang together split up."""
+    partition = label_partition(visit_graph(spark, data_dir))
+    return partition.labels.join(partition.pieces().toDF("id", "community"), "id")
+
+
+def outsider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users whom the threshold leaves out, the community that their looser matches belong to."""
+    pairs = overlap_pairs(visit_memberships(spark, data_dir), LOWEST_THRESHOLD)
+    loose = Graph(pairs.select("a", "b", "shared"))
+    labels = label_partition(Graph(loose.edges.where(F.col("shared") >= THRESHOLD))).labels
+    return adopt_labels(loose, labels, weight="shared")
+
+
 def business_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles swapped: communities of businesses that share their customers."""
     visits = read_table(spark, data_dir, "visits")
@@ -85,6 +106,11 @@ def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohesion.clustering(link_graph(spark, data_dir))
 
 
+def weak_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How poorly common neighbours support each link; weak links tend to join communities."""
+    return cohesion.tie_weakness(link_graph(spark, data_dir))
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each user lies in the dense cores of the similarity graph."""
     return cohesion.core_numbers(visit_graph(spark, data_dir))

@@ -30,6 +30,18 @@ spread_0 AS (SELECT user_id AS id, club AS label FROM user_profiles WHERE club <
 SELECT id, label AS club, id IN (SELECT id FROM spread_0) AS declared
 FROM degrees LEFT JOIN spread_5 USING (id)"""
 
+CONNECTED_LABEL_COMMUNITIES = f"""WITH RECURSIVE {VISIT_GRAPH}, {LABELS},
+reach(start, id, label) AS (
+    SELECT id, id, label FROM labels
+    UNION
+    SELECT start, neighbour, far.label
+    FROM reach JOIN arcs USING (id) JOIN labels far ON far.id = neighbour AND far.label = reach.label)
+SELECT id, label, min(start) AS community FROM reach GROUP BY ALL"""
+
+OUTSIDER_COMMUNITIES = f"""WITH members AS (WITH {VISIT_GRAPH}, {LABELS} FROM labels),
+{similarity_graph(threshold=4)}
+SELECT * FROM ({vote("members", weight="shared")}) ANTI JOIN members USING (id)"""
+
 _SWAPPED = "(SELECT business_id, user_id FROM visits) swapped(user_id, business_id)"
 
 BUSINESS_COMMUNITIES = f"""WITH {similarity_graph(_SWAPPED)}, {LABELS}
@@ -56,3 +68,11 @@ closed AS (
 SELECT id, degree, coalesce(n, 0) AS triangles,
        if(degree = 1, 0, 2 * triangles / (degree * (degree - 1))) AS clustering
 FROM degrees LEFT JOIN closed USING (id)"""
+
+WEAK_TIES = f"""WITH {LINK_GRAPH},
+closed AS (
+    SELECT a, b, count(*) AS n
+    FROM edges JOIN arcs x ON x.id = a JOIN arcs y ON y.id = b AND y.neighbour = x.neighbour
+    GROUP BY a, b)
+SELECT a, b, coalesce(n, 0) AS triangles, (least(x.degree, y.degree) - 1) / (triangles + 1) AS weakness
+FROM edges LEFT JOIN closed USING (a, b) JOIN degrees x ON x.id = a JOIN degrees y ON y.id = b"""

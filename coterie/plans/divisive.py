@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.ids import present
 from coterie.operators import components, distances
+from coterie.operators.cohesion import tie_weakness
 from coterie.operators.comparison import compare_partitions
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.partition import Partition
@@ -68,6 +69,15 @@ def divisive_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return recomputed_communities(visit_graph(spark, data_dir))
 
 
+def weak_tie_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best state of a divisive search over all links that removes weak ties first.
+
+    It needs no shortest paths, so it also serves a giant component.
+    """
+    search = DivisiveSearch(link_graph(spark, data_dir), score=lambda parts: tie_weakness(parts.graph))
+    return search.best_partition()
+
+
 def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label propagation beside the divisive search: modularity, agreement, and who is grouped apart."""
     graph = visit_graph(spark, data_dir)

@@ -4,7 +4,7 @@ They state each definition in the plainest way, without regard to cost. A graph
 with ``arcs(id, neighbour)`` and ``degrees(id, degree)``.
 """
 
-THRESHOLD = 7
+from coterie.plans.inputs import THRESHOLD
 
 LINE_PAIRS = """line_pairs AS (
     SELECT file_name, split_part(line, ',', 1) AS user_id, split_part(line, ',', 2) AS business_id

@@ -3,11 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.operators import overlap_reports, similarity
-from coterie.plans.inputs import THRESHOLD, visit_graph, visit_memberships
-
-# The thresholds worth comparing; the lowest also admits looser matches.
-LOWEST_THRESHOLD = 4
-HIGHEST_THRESHOLD = 12
+from coterie.plans.inputs import HIGHEST_THRESHOLD, LOWEST_THRESHOLD, THRESHOLD, visit_graph, visit_memberships
 
 
 def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,11 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and, in the same pass, take their ``count`` and the SQL ``aggregates``."""
+def measure(rows: DataFrame, /, keep: str = "true", **aggregates: str) -> tuple[DataFrame, dict]:
+    """Take the ``count`` and the SQL ``aggregates`` of ``rows`` while materializing those to ``keep``."""
     observation = Observation()
-    metrics = [F.expr(sql).alias(name) for name, sql in {"count": "count(1)", **aggregates}.items()]
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"count": "count(1)", **aggregates}.items()]
+    return materialize(rows.observe(observation, *metrics).where(keep)), observation.get
 
 
 @contextmanager

@@ -79,15 +79,20 @@ def shortest_paths(near, root):
     return paths
 
 
-def removal_steps(edges):
-    scores = {edge: round(score, 9) for edge, score in betweenness(edges).items()}
+def weakness(edges):
+    near = adjacency(edges)
+    return {(a, b): Fraction(min(len(near[a]), len(near[b])) - 1, len(near[a] & near[b]) + 1) for a, b in edges}
+
+
+def removal_steps(edges, scoring=betweenness):
+    scores = {edge: round(score, 9) for edge, score in scoring(edges).items()}
     step = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True), 1)}
     return {edge: step[score] for edge, score in scores.items()}
 
 
-def states(edges):
+def states(edges, scoring):
     """``(edges left, components)`` of every state, the edgeless one included."""
-    steps, vertices = removal_steps(edges), adjacency(edges)
+    steps, vertices = removal_steps(edges, scoring), adjacency(edges)
     for state in range(max(steps.values(), default=-1) + 1):
         left = [edge for edge in edges if steps[edge] > state]
         yield left, components(left, vertices)
@@ -104,10 +109,10 @@ def divisive_q(original, left, labels, m):
 class Divisive:
     """Everything that the divisive search reports, by building each state in turn."""
 
-    def __init__(self, edges, max_size=20):
+    def __init__(self, edges, max_size=20, scoring=betweenness):
         self.sweep, self.tree, self.limited, self.best = [], [], {}, []
         born, before, best_q = {}, {}, None
-        for state, (left, labels) in enumerate(states(edges)):
+        for state, (left, labels) in enumerate(states(edges, scoring)):
             members = groups(labels)
             if left:
                 q = divisive_q(edges, left, labels, len(edges))

@@ -5,13 +5,14 @@ from itertools import pairwise
 
 import pytest
 
-from coterie.operators import betweenness, distances
+from coterie.operators import betweenness
 from coterie.operators.bridges import bridges
 from coterie.operators.components import Components, connected_components
-from coterie.operators.path_estimates import sampled_betweenness
+from coterie.operators.sampled_betweenness import sampled_betweenness
 from coterie.operators.search import Search
+from coterie.settings import TASK_EDGES
 from tests import brute, laws
-from tests.support import assert_rows, frame, graph_of, letters, random_edges, rows_of
+from tests.support import assert_rows, frame, graph_of, letters, overridden, random_edges, rows_of
 
 ASYMMETRIC = letters("ac ad ae af bd bf ce ef")
 EDGES = random_edges(1, [16, 13, 5], 0.25) + ASYMMETRIC + letters("xy")
@@ -35,8 +36,8 @@ class TestSearch:
 
     def test_parents_and_path_counts(self, search):
         parents = {pair: sorted({p[-2] for p in paths}) for pair, paths in PATHS.items() if pair[0] != pair[1]}
-        expected = [(*pair, ids, len(ids), float(len(PATHS[pair]))) for pair, ids in parents.items()]
-        assert_rows(distances.parent_lists(search), expected)
+        expected = [(*pair, ids, float(len(PATHS[pair]))) for pair, ids in parents.items()]
+        assert_rows(search.parents(), expected)
 
     def test_equal_split_betweenness(self, search):
         expected = [(*edge, float(score)) for edge, score in brute.betweenness(EDGES).items()]
@@ -91,6 +92,14 @@ def test_symmetric_edges_tie_when_the_roots_span_many_tasks(spark):
     assert_rows(scores.groupBy(betweenness.tied_score()).count(), [(hops / 12, len(torus))])
 
 
+def test_oversized_components_are_estimated_from_vertex_pairs(spark):
+    edges = random_edges(9, [30, 25], 0.2) + ASYMMETRIC
+    exact = rows_of(betweenness.path_weighted_betweenness(Components(graph_of(spark, edges))))
+    with overridden(spark, {TASK_EDGES: 40}):
+        estimates = rows_of(sampled_betweenness(graph_of(spark, edges), 0.02))
+    laws.check_betweenness_estimates(exact, estimates, 0.01)
+
+
 def test_sampling_takes_more_roots_where_an_edge_is_uncertain(spark):
     large, small = random_edges(5, [300], 0.03), random_edges(6, [60], 0.15)
     graph = graph_of(spark, large + small + [(large[0][0], small[0][0])] + ASYMMETRIC)

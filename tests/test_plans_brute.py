@@ -56,6 +56,11 @@ def test_recomputed(spark, tables, similar):
     assert_rows(divisive.divisive_recomputed(spark, tables), brute.recomputed(similar).items())
 
 
+def test_weak_tie_partition(spark, tables, sql):
+    search = brute.Divisive(edges_from(sql, LINK_GRAPH), scoring=brute.weakness)
+    assert_rows(divisive.weak_tie_partition(spark, tables), search.best)
+
+
 def test_method_comparison(spark, tables, similar, similar_search):
     first, second = brute.propagate(similar), {row[0]: row[1] for row in similar_search.best}
     by_first, by_second = brute.groups(first), brute.groups(second)

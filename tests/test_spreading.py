@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coterie.operators.ordering import running_totals, with_place
-from coterie.operators.skew import hot_keys, spread_join
+from coterie.operators.skew import MIN_SHARDS, hot_keys, spread_join
 from coterie.settings import HOT_KEY_ROWS
 from tests.support import MANY_PARTITIONS, assert_rows, overridden, rows_of
 
@@ -26,7 +26,7 @@ def test_salting_changes_no_row(spark, skewed, how):
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark, skewed):
-    assert_rows(hot_keys(skewed, ["key"]), [(0, 50)])
+    assert_rows(hot_keys(skewed, ["key"]), [(0, 50 * MIN_SHARDS)])
     joined = spread_join(skewed, spark.range(400).toDF("key"), ["key"])
     loads = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(loads.values()) < 750
