@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
+from coterie.operators.overlap import require_threshold
 from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
-from coterie.operators.similarity import require_threshold, similarity_graph
+from coterie.operators.similarity import similarity_graph
 from coterie.scratch import materialize
 from coterie.sources.exports import pair_lines, read_exports
 from coterie.sources.paths import require_separate

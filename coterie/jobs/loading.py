@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
-from coterie.operators.similarity import require_threshold, similarity_graph
+from coterie.operators.overlap import require_threshold
+from coterie.operators.similarity import similarity_graph
 from coterie.sources.exports import MALFORMED_KINDS, classify_lines, pair_lines, read_exports
 from coterie.sources.paths import require_separate
 

@@ -10,8 +10,9 @@ from coterie.operators.betweenness import edge_betweenness
 from coterie.operators.components import Components
 from coterie.operators.graph import Graph, link_edges
 from coterie.operators.memberships import Memberships
+from coterie.operators.overlap import overlap_pairs
 from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
-from coterie.operators.similarity import count_shared, overlap_pairs
+from coterie.operators.similarity import count_shared
 from coterie.scratch import materialize, measure
 from coterie.sources.store import KeyedTable
 

@@ -46,12 +46,15 @@ class TasteModel:
             f" / {self._total(name)} AS {name}"
             for name in self._names
         ]
-        rows = rows.selectExpr("user_id", "item_id", *odds).withColumn("odds", F.expr(" + ".join(self._names)))
+        rows = rows.selectExpr("user_id", "item_id", *odds)
+        rows = rows.withColumn("odds", F.expr(" + ".join(self._names)))
         return rows.selectExpr("user_id", "item_id", *[f"float({n} / odds) AS {n}" for n in self._names])
 
     def _count(self, parts: DataFrame) -> None:
         self._parts = materialize(parts)
-        sides = self._parts.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *self._names)
+        sides = self._parts.selectExpr(
+            "stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *self._names
+        )
         totals = {name: f"sum(IF(side = 'item', {name} + {ITEM_SMOOTHING}D, 0))" for name in self._names}
         self._counts, self._totals = measure(add_up([sides], ["side", "id"]), **totals)
 
@@ -67,7 +70,8 @@ class TasteModel:
         """``(user_id, mixture)``: each user's weights of the tastes, which add up to 1."""
         smoothed = [f"({name}_user + {USER_SMOOTHING}D)" for name in self._names]
         counts = self._side("user").withColumn("total", F.expr(" + ".join(smoothed)))
-        return counts.selectExpr("user_id", f"array({', '.join(f'{n} / total' for n in smoothed)}) AS mixture")
+        weights = ", ".join(f"{count} / total" for count in smoothed)
+        return counts.selectExpr("user_id", f"array({weights}) AS mixture")
 
     @property
     def items(self) -> DataFrame:

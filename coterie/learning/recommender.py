@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
 from coterie.operators.ordering import top_per_group
-from coterie.operators.similarity import overlap_pairs
+from coterie.operators.similarity import nearest_users
 from coterie.operators.tastes import first_unseen
 from coterie.scratch import materialize, measure
 
@@ -26,11 +26,10 @@ SMOOTHING = 5
 def related_items(memberships: Memberships) -> DataFrame:
     """``(item_id, related, score)``: the chance that a user of the item also has the related one."""
     swapped = Memberships(memberships.pairs.selectExpr("item_id AS user_id", "user_id AS item_id"))
-    both_ways = overlap_pairs(swapped, MIN_COMMON_USERS).selectExpr(
-        "stack(2, a, b, size_a, b, a, size_b) AS (item_id, related, users)", "shared"
+    nearest = nearest_users(swapped, MIN_COMMON_USERS, RELATED_ITEMS).withColumnRenamed("user_id", "item_id")
+    return nearest.join(memberships.items, "item_id").selectExpr(
+        "item_id", "other_id AS related", f"shared / (users + {SMOOTHING}) AS score"
     )
-    scored = both_ways.selectExpr("item_id", "related", f"shared / (users + {SMOOTHING}) AS score")
-    return top_per_group(scored, "item_id", [F.desc("score"), "related"], RELATED_ITEMS).drop("place")
 
 
 def recommend(memberships: Memberships, k: int, min_items: int) -> DataFrame:

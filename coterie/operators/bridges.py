@@ -24,7 +24,8 @@ def _hash(half: str, first: str, second: str) -> str:
 def bridges(graph: Graph) -> DataFrame:
     """``(a, b, side_a, side_b)``: each bridge, and the vertices left on either side without it."""
     components = Components(graph)
-    forest = Search(components, components.centres()).parents().selectExpr("node AS id", "parents[0] AS parent")
+    search = Search(components, components.centres())
+    forest = search.parents().selectExpr("node AS id", "parents[0] AS parent")
 
     # Forest edges are hashed too. Those inside a subtree cancel, which leaves the one above it.
     held = graph.arcs.groupBy("id").agg(

@@ -47,7 +47,8 @@ def tie_weakness(graph: Graph) -> DataFrame:
         "1L AS triangles",
     )
     room = graph.with_ends(graph.degrees).selectExpr("a", "b", "least(degree_a, degree_b) - 1 AS room")
-    return add_up([sides, room], ["a", "b"]).selectExpr("a", "b", "triangles", "room / (triangles + 1) AS weakness")
+    edges = add_up([sides, room], ["a", "b"])
+    return edges.selectExpr("a", "b", "triangles", "room / (triangles + 1) AS weakness")
 
 
 def triangle_communities(graph: Graph) -> DataFrame:

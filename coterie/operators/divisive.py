@@ -130,7 +130,8 @@ class DivisiveSearch:
 
         ``state`` is the first in which the vertex set is a component; roots have no parent.
         """
-        roots = self.components.vertices.where("id = component").selectExpr("id AS piece", "size", "0L AS step")
+        roots = self.components.vertices.where("id = component")
+        roots = roots.selectExpr("id AS piece", "size", "0L AS step")
         nodes = materialize(self._children().unionByName(roots, allowMissingColumns=True))
         # Nested sets with the same smallest id differ in size, so the two identify a node.
         born = nodes.selectExpr("piece AS parent", "size AS parent_size", "step AS parent_state")

@@ -57,7 +57,7 @@ def louvain_communities(graph: Graph, tolerance: float = 0.02) -> DataFrame:
 def _optimize(graph: Graph, standing: _Standing, tolerance: float) -> _Standing:
     def merge(before: _Standing, ties: DataFrame) -> _Standing:
         tied = Graph(ties.select(*ordered_pair("id", "target")).distinct())
-        groups = materialize(connected_components(tied, before.proposals).selectExpr("id", "component AS label"))
+        groups = materialize(connected_components(tied, before.proposals).drop("size").toDF("id", "label"))
         renames = groups.toDF("label", "merged")
         labels = spread_join(before.labels, renames, ["label"], at_most=graph.edge_count + 1)
         labels = materialize(labels.selectExpr("id", "merged AS label"))

@@ -1,5 +1,6 @@
 """The relation that every similarity graph starts from: which user has which item."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
 # Users with more rows than this do not count towards the typical size.
 _ORDINARY_USER_ROWS = 128
 
+# Up to this many popular items are broadcast; more are joined by a salted shuffle.
+_BROADCAST_ITEMS = 200_000
+
 
 def usable_rows(table: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
     """The rows whose two ids are neither null nor, if they are text, empty."""
@@ -32,6 +36,45 @@ def first_seen(visits: DataFrame, time: Column) -> DataFrame:
     return pairs.agg(F.min(time).alias("since"))
 
 
+@dataclass(frozen=True)
+class FrequentKeys:
+    """What one sampled pass tells about the keys of a membership relation."""
+
+    # (item_id, frequency, code) of the items with many rows, and how many of them there are.
+    popular_items: DataFrame
+    popular_count: int
+    # Bounded lists of the keys that are too frequent for one task, or None.
+    hot_items: DataFrame | None
+    heavy_users: DataFrame | None
+    # About how many rows the user of an average row has, outliers aside.
+    typical_size: float
+
+
+def _find_frequent_keys(rows: DataFrame) -> FrequentKeys:
+    hot = HOT_KEY_ROWS.of(rows.sparkSession)
+    popular = min(hot, POPULAR_ITEM_ROWS.of(rows.sparkSession))
+    is_user, is_item = "item_id IS NULL", "user_id IS NULL"
+    is_ordinary = f"{is_user} AND frequency <= {_ORDINARY_USER_ROWS}"
+    keys = estimate_frequencies(rows, [["user_id"], ["item_id"]], popular)
+    keys, found = measure(
+        keys.withColumn("code", F.monotonically_increasing_id()),
+        keep=f"frequency > IF({is_user}, {hot}, {popular})",
+        popular=f"count_if({is_item} AND frequency > {popular})",
+        hot=f"count_if({is_item} AND frequency > {hot})",
+        heavy=f"count_if({is_user} AND frequency > {hot})",
+        # Each sampled row of a user sees a fair sample of that user's other rows.
+        others=f"sum(IF({is_ordinary}, frequency * (sampled - 1D), 0))",
+        sampled=f"sum(IF({is_ordinary}, sampled, 0))",
+    )
+    return FrequentKeys(
+        popular_items=keys.where(is_item).select("item_id", "frequency", "code"),
+        popular_count=found["popular"],
+        hot_items=shard_counts(keys.where(is_item), ["item_id"]) if found["hot"] else None,
+        heavy_users=shard_counts(keys.where(is_user), ["user_id"]) if found["heavy"] else None,
+        typical_size=1 + found["others"] / found["sampled"] if found["sampled"] else 1,
+    )
+
+
 class Memberships:
     """Distinct ``(user_id, item_id)`` pairs. Further columns are carried along.
 
@@ -68,54 +111,38 @@ class Memberships:
         """``(user_id, items)`` with each user's items as a sorted array, for export."""
         return self.rows.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
-    def restricted(self, keys: DataFrame) -> "Memberships":
-        """The pairs whose ``user_id`` or ``item_id`` is in the one column of ``keys``."""
+    def restricted(self, keys: DataFrame, how: str = "left_semi") -> "Memberships":
+        """The pairs whose user or item is (with ``left_anti``: is not) in the one column of ``keys``."""
         keys = materialize(keys.distinct())
-        return Memberships(*(rows.join(keys, keys.columns, "left_semi") for rows in (self._distinct, self.rows)))
+        pairs, rows = (table.join(keys, keys.columns, how) for table in (self._distinct, self.rows))
+        return Memberships(pairs, rows)
 
     def around(self, users: DataFrame) -> "Memberships":
         """The pairs of the items that the ``users`` have: all that their overlaps depend on."""
         return self.restricted(self.rows.join(users, "user_id", "left_semi").select("item_id"))
 
     @cached_property
-    def _frequent(self) -> tuple[DataFrame, dict]:
-        """Popular items and heavy users from one pass; the other of the two ids is null."""
-        hot, popular = (limit.of(self.rows.sparkSession) for limit in (HOT_KEY_ROWS, POPULAR_ITEM_ROWS))
-        keys = estimate_frequencies(self.rows, [["user_id"], ["item_id"]], min(hot, popular))
-        is_heavy = f"item_id IS NULL AND frequency > {hot}"
-        is_ordinary = f"item_id IS NULL AND frequency <= {_ORDINARY_USER_ROWS}"
-        is_popular = f"user_id IS NULL AND frequency > {min(hot, popular)}"
-        return measure(
-            keys.withColumn("code", F.monotonically_increasing_id()),
-            keep=f"{is_heavy} OR {is_popular}",
-            heavy_users=f"count_if({is_heavy})",
-            popular_items=f"count_if({is_popular})",
-            hot_items=f"count_if(user_id IS NULL AND frequency > {hot})",
-            # Each sampled row of a user sees a fair sample of that user's other rows.
-            companions=f"""try_divide(sum(IF({is_ordinary}, frequency * (sampled - 1D), 0)),
-                                      sum(IF({is_ordinary}, sampled, 0)))""",
-        )
-
-    @property
-    def typical_size(self) -> float:
-        """About how many rows the user of an average row has, outliers aside."""
-        return 1 + (self._frequent[1]["companions"] or 0)
-
-    def popular_items(self) -> tuple[DataFrame, int]:
-        """``(item_id, frequency, code)`` of the items with many rows, and how many there are."""
-        keys, found = self._frequent
-        return keys.where("user_id IS NULL").select("item_id", "frequency", "code"), found["popular_items"]
-
-    def heavy_users(self) -> DataFrame | None:
-        """The bounded list of the users with too many rows for one task, or None if there are none."""
-        keys, found = self._frequent
-        return shard_counts(keys.where("item_id IS NULL"), ["user_id"]) if found["heavy_users"] else None
-
-    def join_users(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: str = "user_id") -> DataFrame:
+    def frequent(self) -> FrequentKeys:
+        """The keys that need care, found once."""
+        return _find_frequent_keys(self.rows)
+
+    def without_heavy_users(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the users whose items fit a task."""
+        heavy = self.frequent.heavy_users
+        return rows if heavy is None else rows.join(F.broadcast(heavy), "user_id", "left_anti")
+
+    def with_popularity(self, rows: DataFrame) -> DataFrame:
+        """Add the ``frequency`` and ``code`` of popular items; both are null for the others."""
+        if self.frequent.popular_count <= _BROADCAST_ITEMS:
+            return rows.join(F.broadcast(self.frequent.popular_items), "item_id", "left")
+        return self.join_items(rows, self.frequent.popular_items, "left")
+
+    def join_users(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: str = "user_id"
+    ) -> DataFrame:
         """Join on a user column, spreading the ``rows`` of users with very many items."""
-        return salted_join(rows, lookup, [on], self.heavy_users(), how)
+        return salted_join(rows, lookup, [on], self.frequent.heavy_users, how)
 
     def join_items(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on ``item_id``, spreading the ``rows`` of items with very many users."""
-        hot = shard_counts(self.popular_items()[0], ["item_id"]) if self._frequent[1]["hot_items"] else None
-        return salted_join(rows, lookup, ["item_id"], hot, how)
+        return salted_join(rows, lookup, ["item_id"], self.frequent.hot_items, how)

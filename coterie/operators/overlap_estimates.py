@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from coterie.functions.ids import uniform
 from coterie.operators.graph import at_end
 from coterie.operators.memberships import Memberships, pair_rows, usable_rows
-from coterie.operators.similarity import least_overlap, overlap_pairs
+from coterie.operators.overlap import overlap_pairs
+from coterie.operators.similarity import least_overlap
 from coterie.operators.skew import tiled_self_join, with_group_size
 from coterie.scratch import materialize, measure
 
@@ -61,7 +62,8 @@ def edge_counts(
     estimates: list[int] = []
     while (threshold := lowest + len(estimates)) <= highest:
         drawn = users.withColumn("chance", F.least(F.col("items") * rate, F.lit(1.0)))
-        sums = _scaled_degrees(memberships, drawn.where(uniform("user_id", 2) < F.col("chance")), threshold, highest)
+        drawn = drawn.where(uniform("user_id", 2) < F.col("chance"))
+        sums = _scaled_degrees(memberships, drawn, threshold, highest)
         for level in range(threshold, highest + 1):
             edges, variance = sums.get(level, (0.0, math.inf))
             if level * rate < 1 and STANDARD_ERRORS * math.sqrt(variance) > error * edges:

@@ -7,7 +7,8 @@ from coterie.functions.ids import scoped
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
-from coterie.operators.similarity import overlap_pairs, shared_items, similarity_graph
+from coterie.operators.overlap import overlap_pairs
+from coterie.operators.similarity import shared_items, similarity_graph
 from coterie.operators.tallies import add_up
 from coterie.scratch import materialize
 
@@ -96,9 +97,8 @@ def pairs_without_hubs(memberships: Memberships, threshold: int, one_user_in: in
 
     A hub is an item that more than one user in ``one_user_in`` has.
     """
-    hubs = memberships.items.where(F.col("users") * one_user_in > memberships.users.count())
-    at_hubs = Memberships(memberships.join_items(memberships.pairs, hubs, "left_semi"))
-    pairs = materialize(overlap_pairs(memberships, threshold))
-    common = shared_items(at_hubs, pairs).selectExpr("a", "b", "-1L AS shared", "1L AS shared_hubs")
-    counts = add_up([pairs.select("a", "b", "shared"), common], ["a", "b"])
-    return counts.where(F.col("shared") >= threshold)
+    users = memberships.users.count()
+    hubs = materialize(memberships.items.where(F.col("users") * one_user_in > users).select("item_id"))
+    pairs = materialize(overlap_pairs(memberships.restricted(hubs, "left_anti"), threshold))
+    common = shared_items(memberships.restricted(hubs), pairs).selectExpr("a", "b", "1L AS shared_hubs")
+    return add_up([pairs.select("a", "b", "shared"), common], ["a", "b"])

@@ -42,7 +42,8 @@ class Search:
             work = found["work"] or 0
         self._parts: list[BlockSearch | JoinSearch] = [BlockSearch(components, vertices.where(bounded), work)]
         if components.any_oversized:
-            self._parts.append(JoinSearch(components.oversized_graph, vertices.where(f"is_root AND NOT {bounded}")))
+            large_roots = vertices.where(f"is_root AND NOT {bounded}")
+            self._parts.append(JoinSearch(components.oversized_graph, large_roots))
 
     def levels(self) -> DataFrame:
         """``(root, node, level)`` for every vertex a root reaches, itself included."""
@@ -80,7 +81,8 @@ class BlockSearch:
     def __init__(self, components: Components, vertices: DataFrame, work: float):
         graph = components.graph
         most_copied = graph.edge_count + work / SLICE_ROOTS
-        tasks = max(graph.spark.sparkContext.defaultParallelism, math.ceil(most_copied / components.task_edges))
+        cores = graph.spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(most_copied / components.task_edges))
         # Consecutive slices go to consecutive tasks, so no task gets a component twice.
         slices = f"ceil(least(roots * edges / {SLICE_WORK}, roots / {SLICE_ROOTS}, {tasks}))"
         plan = vertices.selectExpr("id AS a", "component", f"{slices} AS slices")

@@ -1,179 +1,23 @@
-"""The exact set-overlap join: which users share at least a threshold of items.
-
-Joining the memberships to themselves by item would pair all users of a popular item. Two
-filters, both lossless, avoid that:
-
-* Each user withholds up to ``threshold - 1`` of their most popular items. Two users who reach the
-  threshold still meet on their rarest common item, which neither can have withheld (the prefix
-  filter of Chaudhuri, Ganti and Kaushik, 2006). Withheld items are counted afterwards.
-* Each user carries a bit signature of their items. A bit that only one of two users has proves
-  an item unshared, which rules out most meetings before they are shuffled.
-
-No user's item set is ever gathered into one row, so the roles of users and items can be swapped.
-"""
+"""Similar users: the similarity graph, relative overlap, nearest matches and what a pair shares."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import ordered_pair
 from coterie.operators.graph import Graph, at_end
 from coterie.operators.memberships import Memberships
 from coterie.operators.ordering import top_per_group
-from coterie.operators.skew import spread_join, tiled_self_join
+from coterie.operators.overlap import overlap_pairs
 from coterie.operators.tallies import add_up
 from coterie.scratch import materialize, measure
 
-# Up to this many popular items are broadcast; more are joined by a salted shuffle.
-_BROADCAST_ITEMS = 200_000
-
-# Comparing longer signatures costs more than it saves.
-_MAX_SIGNATURE_WORDS = 8
-
-_BOTH_WITHHELD = """IF(size(x.withheld) = 0 OR size(y.withheld) = 0,
-                       0, size(array_intersect(x.withheld, y.withheld)))"""
-
-
-def require_threshold(threshold: int) -> int:
-    """Reject a threshold under which users with nothing in common would be similar."""
-    if isinstance(threshold, bool) or not isinstance(threshold, int) or threshold < 1:
-        raise ValueError(f"the threshold must be a whole number of at least 1, not {threshold!r}")
-    return threshold
-
 
 def similarity_graph(memberships: Memberships, threshold: int) -> Graph:
     """Link the users who share at least ``threshold`` items; users without a partner drop out."""
     return Graph(overlap_pairs(memberships, threshold).select("a", "b"))
 
 
-def overlap_pairs(
-    memberships: Memberships,
-    threshold: int,
-    *,
-    min_jaccard: float = 0.0,
-    involving: DataFrame | None = None,
-) -> DataFrame:
-    """``(a, b, shared, size_a, size_b)`` for all users ``a < b`` sharing ``threshold`` or more items.
-
-    ``min_jaccard`` also demands that share of the two users' joint items. ``involving``, a table of
-    distinct ``user_id``, keeps the pairs with at least one of these users and spares the rest of
-    the work.
-    """
-    require_threshold(threshold)
-    signature = _signature(memberships.typical_size, threshold)
-    entries = _entries(memberships, threshold, signature, involving)
-    overflow = False
-    can_overflow = memberships.popular_items()[1] >= threshold or memberships.heavy_users() is not None
-    if can_overflow or involving is not None:
-        entries, found = measure(entries, overflow="bool_or(code IS NOT NULL AND NOT is_withheld)")
-        overflow = found["overflow"]
-
-    meetings = tiled_self_join(
-        entries.where("NOT is_withheld"),
-        key="item_id",
-        member="user_id",
-        key_rows="frequency" if overflow else None,
-        left_only=None if involving is None else "wanted",
-    )
-    most_shared = " + ".join(["least(x.slack, y.slack)", *[f"bit_count(x.{w} & y.{w})" for w in signature]])
-    pairs = (
-        meetings.where("x.user_id < y.user_id" + ("" if involving is None else " OR y.wanted IS NULL"))
-        .where(_reaches(f"({most_shared})", "x.size + y.size", threshold, min_jaccard))
-        .groupBy(*ordered_pair("x.user_id", "y.user_id"))
-        .agg(
-            F.expr(f"count(*) + max({_BOTH_WITHHELD}) AS shared"),
-            F.expr("max(IF(x.user_id < y.user_id, x.size, y.size)) AS size_a"),
-            F.expr("max(IF(x.user_id < y.user_id, y.size, x.size)) AS size_b"),
-            F.expr("count(*) + max(greatest(size(x.withheld), size(y.withheld))) AS at_most"),
-            F.expr("bool_or(x.overflow OR y.overflow) AS overflow"),
-        )
-    )
-    enough = _reaches("shared", "size_a + size_b", threshold, min_jaccard)
-    if overflow:
-        possible = pairs.where(f"IF(overflow, at_most >= {threshold}, {enough})")
-        pairs = _add_half_withheld(possible, entries)
-    return pairs.where(enough).select("a", "b", "shared", "size_a", "size_b")
-
-
-def _reaches(shared: str, sizes: str, threshold: int, min_jaccard: float) -> str:
-    enough = f"{shared} >= {threshold}"
-    if not min_jaccard:
-        return enough
-    return f"{enough} AND {shared} / ({sizes} - {shared}) >= {min_jaccard}D"
-
-
-def _signature(typical_size: float, threshold: int) -> dict[str, str]:
-    """The aggregate behind each 64-bit word of a signature.
-
-    There are enough bits that two typical users who share one item seldom seem to share enough.
-    """
-    words = min(math.ceil(4 * typical_size**2 / threshold / 64), _MAX_SIGNATURE_WORDS)
-    word, bit = f"pmod(hashed >> 6, {words})", "shiftleft(1L, hashed & 63)"
-    return {f"word{n}": f"bit_or(IF({word} = {n}, {bit}, 0))" for n in range(words)}
-
-
-def _entries(
-    memberships: Memberships, threshold: int, signature: dict[str, str], involving: DataFrame | None
-) -> DataFrame:
-    """The distinct pairs of the users who can reach the threshold, each with its user's profile.
-
-    A popular item has a ``code``. The profile is the user's ``size``, their signature with the
-    ``slack`` of items that set no bit of their own, the codes ``withheld``, and ``overflow`` if they
-    may have a popular item that they do not withhold.
-    """
-
-    def with_codes(rows: DataFrame) -> DataFrame:
-        popular, count = memberships.popular_items()
-        if count <= _BROADCAST_ITEMS:
-            return rows.join(F.broadcast(popular), "item_id", "left")
-        return memberships.join_items(rows, popular, "left")
-
-    def with_wanted(rows: DataFrame) -> DataFrame:
-        if involving is None:
-            return rows
-        return rows.join(involving.selectExpr("user_id", "true AS wanted"), "user_id", "left")
-
-    rows, heavy = memberships.rows.select("user_id", "item_id"), memberships.heavy_users()
-    ordinary = rows if heavy is None else rows.join(F.broadcast(heavy), "user_id", "left_anti")
-    ranked = "PARTITION BY user_id ORDER BY frequency DESC, code"
-    whole = f"{ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    hashed = {"hashed": F.hash("item_id")}
-    entries = with_codes(ordinary).repartition("user_id").distinct().withColumns(hashed).selectExpr(
-        "*",
-        f"count(*) OVER ({whole}) AS size",
-        *[f"{bits} OVER ({whole}) AS {word}" for word, bits in signature.items()],
-        f"count(code) OVER ({whole}) >= {threshold} AS overflow",
-        f"code IS NOT NULL AND row_number() OVER ({ranked}) < {threshold} AS is_withheld",
-    )
-    withheld = F.expr("collect_list(IF(is_withheld, code, NULL)) OVER (PARTITION BY user_id)")
-    entries = with_wanted(entries.where(f"size >= {threshold}").withColumn("withheld", withheld))
-    if heavy is not None:
-        # Heavy users stay spread over the cluster. They are so few that they need not withhold anything.
-        pairs = rows.join(F.broadcast(heavy), "user_id", "left_semi").distinct().withColumns(hashed)
-        profiles = pairs.groupBy("user_id").agg(
-            F.count("*").alias("size"), *[F.expr(f"{bits} AS {word}") for word, bits in signature.items()]
-        )
-        spread = with_codes(pairs).join(F.broadcast(with_wanted(profiles)), "user_id")
-        entries = entries.unionByName(
-            spread.selectExpr("*", "true AS overflow", "false AS is_withheld", "array() AS withheld")
-        )
-    slack = " - ".join(["size", *[f"bit_count({word})" for word in signature]])
-    return entries.withColumn("slack", F.expr(slack)).drop("hashed")
-
-
-def _add_half_withheld(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count the items that one user withheld and the other, having overflowed, did not."""
-    pair = ["a", "b", "size_a", "size_b"]
-    pairs, found = measure(pairs)
-    sides = pairs.where("overflow").selectExpr(*pair, "stack(2, a, b, b, a) AS (user_id, other)")
-    withheld = entries.where("is_withheld").select("user_id", "code")
-    shown = entries.where("code IS NOT NULL AND NOT is_withheld").selectExpr("user_id AS other", "code")
-    questions = materialize(spread_join(sides, withheld, ["user_id"], at_most=found["count"]))
-    hits = spread_join(questions, shown, ["other", "code"], "left_semi", found["count"])
-    return add_up([pairs.select(*pair, "shared"), hits.selectExpr(*pair, "1L AS shared")], pair)
-
-
 def least_overlap(jaccard: float, min_items: int) -> int:
     """The fewest items that two users of at least ``min_items`` share at a Jaccard similarity."""
     if not 0 < jaccard <= 1:
@@ -191,14 +35,38 @@ def jaccard_pairs(memberships: Memberships, min_jaccard: float, min_items: int =
 
 
 def nearest_users(memberships: Memberships, threshold: int, k: int) -> DataFrame:
-    """``(user_id, place, other_id, shared)``: each user's ``k`` partners with most items in common."""
-    both_ways = overlap_pairs(memberships, threshold).selectExpr(
-        "stack(2, a, b, b, a) AS (user_id, other_id)", "shared"
-    )
+    """``(user_id, place, other_id, shared)``: each user's ``k`` partners with most items in common.
+
+    Ties go to the smaller id. So of a crowd with the same popular items only the first ``k + 1`` can
+    be chosen on those items alone, and the others are paired only if they share a rare item too.
+    """
+    crowd = _crowd(memberships, threshold, k + 1)
+    if crowd is None:
+        pairs = overlap_pairs(memberships, threshold)
+    else:
+        others = materialize(memberships.users.join(crowd, "user_id", "left_anti"))
+        rare = memberships.with_popularity(memberships.restricted(crowd).pairs).where("code IS NULL")
+        acquainted = materialize(overlap_pairs(Memberships(rare.select("user_id", "item_id")), 1))
+        inside = count_shared(memberships, acquainted).where(F.col("shared") >= threshold)
+        pairs = overlap_pairs(memberships, threshold, involving=others).select(*inside.columns).union(inside)
+    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (user_id, other_id)", "shared")
     nearest = top_per_group(both_ways, "user_id", [F.desc("shared"), "other_id"], k)
     return nearest.select("user_id", "place", "other_id", "shared")
 
 
+def _crowd(memberships: Memberships, threshold: int, ahead: int) -> DataFrame | None:
+    """The users whose ``threshold`` or more popular items equal those of ``ahead`` smaller users."""
+    if memberships.frequent.popular_count < threshold:
+        return None
+    pairs = memberships.with_popularity(memberships.without_heavy_users(memberships.pairs))
+    codes = F.sort_array(F.collect_list("code")).alias("codes")
+    users = pairs.where("code IS NOT NULL").groupBy("user_id").agg(codes)
+    users = materialize(users.where(F.size("codes") >= threshold))
+    first = top_per_group(users, "codes", ["user_id"], ahead)
+    crowd, found = measure(users.join(first, "user_id", "left_anti").select("user_id"))
+    return crowd if found["count"] else None
+
+
 def shared_items(memberships: Memberships, pairs: DataFrame) -> DataFrame:
     """One row per row of ``pairs`` (``a, b, size_a, size_b``) and ``item_id`` that both users have.
 

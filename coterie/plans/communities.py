@@ -8,8 +8,9 @@ from coterie.operators import cohesion
 from coterie.operators.graph import Graph
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.memberships import Memberships
+from coterie.operators.overlap import overlap_pairs
 from coterie.operators.propagation import adopt_labels, convergence, propagate_labels, spread_seeds
-from coterie.operators.similarity import overlap_pairs, similarity_graph
+from coterie.operators.similarity import similarity_graph
 from coterie.operators.skew import with_group_size
 from coterie.plans.inputs import (
     LOWEST_THRESHOLD,

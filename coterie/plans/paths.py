@@ -17,7 +17,9 @@ def bfs_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def bfs_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among friends, the shortest-path parents and path count of every user from every root."""
     parents = Search(Components(friend_graph(spark, data_dir))).parents()
-    return parents.selectExpr("root", "node", "parents", "bigint(size(parents)) AS parent_count", "path_count")
+    return parents.selectExpr(
+        "root", "node", "parents", "bigint(size(parents)) AS parent_count", "path_count"
+    )
 
 
 def directed_credit(spark: SparkSession, data_dir: str) -> DataFrame:

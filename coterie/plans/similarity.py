@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.operators import overlap_reports, similarity
-from coterie.plans.inputs import HIGHEST_THRESHOLD, LOWEST_THRESHOLD, THRESHOLD, visit_graph, visit_memberships
+from coterie.plans.inputs import (
+    HIGHEST_THRESHOLD,
+    LOWEST_THRESHOLD,
+    THRESHOLD,
+    visit_graph,
+    visit_memberships,
+)
 
 
 def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:

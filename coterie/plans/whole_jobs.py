@@ -7,7 +7,7 @@ from coterie.jobs.loading import build_graph_tables, ingest_memberships
 from coterie.jobs.resumable import resume_betweenness, resume_label_propagation
 from coterie.operators.audits import audit_exports, audit_links
 from coterie.operators.ordering import with_place
-from coterie.operators.similarity import overlap_pairs
+from coterie.operators.overlap import overlap_pairs
 from coterie.plans.inputs import THRESHOLD, export_folder, visit_memberships
 from coterie.scratch import scratch_path
 from coterie.sources.reports import betweenness_order, community_order

@@ -10,8 +10,9 @@ from coterie.jobs.refresh import edge_table
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph, at_end
 from coterie.operators.memberships import Memberships, first_seen, pair_rows
+from coterie.operators.overlap import overlap_pairs, require_threshold
 from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
-from coterie.operators.similarity import overlap_pairs, require_threshold, similar_since
+from coterie.operators.similarity import similar_since
 from coterie.operators.skew import spread_join, with_group_size
 from coterie.scratch import materialize, measure
 from coterie.sources.exports import pair_lines

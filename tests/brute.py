@@ -81,7 +81,8 @@ def shortest_paths(near, root):
 
 def weakness(edges):
     near = adjacency(edges)
-    return {(a, b): Fraction(min(len(near[a]), len(near[b])) - 1, len(near[a] & near[b]) + 1) for a, b in edges}
+    room = {(a, b): min(len(near[a]), len(near[b])) - 1 for a, b in edges}
+    return {(a, b): Fraction(room[a, b], len(near[a] & near[b]) + 1) for a, b in edges}
 
 
 def removal_steps(edges, scoring=betweenness):
@@ -199,10 +200,12 @@ def unused_gain(edges, labels, unit):
     total = 0
     for (mover, own), counts in links.items():
         k = degree[mover]
-        total += max(
-            0 if to == own else max(0, (n - counts[own]) / m - k * (volume[to] - volume[own] + k) / (2 * m * m))
-            for to, n in counts.items()
-        )
+        gains = [
+            (n - counts[own]) / m - k * (volume[target] - volume[own] + k) / (2 * m * m)
+            for target, n in counts.items()
+            if target != own
+        ]
+        total += max([0, *gains])
     return total
 
 

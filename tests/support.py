@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coterie.operators.graph import Graph
+from coterie.operators.memberships import Memberships
 
 
 def frame(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -26,6 +27,12 @@ def graph_of(spark, edges: Iterable[tuple[str, str]]) -> Graph:
     return Graph.from_links(frame(spark, edges, "src string, dst string"))
 
 
+def memberships_of(spark, owned: dict[str, str]) -> Memberships:
+    """The memberships of users whose items are written as one letter each."""
+    pairs = [(user, item) for user, items in owned.items() for item in items]
+    return Memberships(frame(spark, pairs, "user_id string, item_id string"))
+
+
 def letters(text: str) -> list[tuple[str, str]]:
     """The edges of a graph written as ``"ab bc"``."""
     return [(pair[0], pair[1]) for pair in text.split()]

@@ -19,7 +19,8 @@ KNOWN = {
     ),
     "asymmetric": (
         {"ac": 1.5, "ad": 2.125, "ae": 1, "af": 1.375, "bd": 1.125, "bf": 1.75, "ce": 0.875, "ef": 1.375},
-        [(0.089844, 1), (0.1875, 1), (0.226562, 2), (0.28125, 2), (0.226562, 3), (0.167969, 4), (0.058594, 5)],
+        [(0.089844, 1), (0.1875, 1), (0.226562, 2), (0.28125, 2)]
+        + [(0.226562, 3), (0.167969, 4), (0.058594, 5)],
         ["acef", "bd"],
     ),
 }
@@ -58,10 +59,11 @@ class TestAgainstEveryState:
 
     def test_remaining_degrees(self, search):
         steps = brute.removal_steps(EDGES)
-        expected = [
-            (*edge, step, *(sum(end in other and later > step for other, later in steps.items()) for end in edge))
-            for edge, step in steps.items()
-        ]
+
+        def degree(vertex, after):
+            return sum(vertex in edge and step > after for edge, step in steps.items())
+
+        expected = [(a, b, step, degree(a, step), degree(b, step)) for (a, b), step in steps.items()]
         assert_rows(search.schedule_with_degrees(), expected)
 
     def test_recomputed(self, spark):

@@ -35,7 +35,7 @@ class TestSearch:
         assert_rows(search.level_sizes(), [(*key, n) for key, n in sizes.items()])
 
     def test_parents_and_path_counts(self, search):
-        parents = {pair: sorted({p[-2] for p in paths}) for pair, paths in PATHS.items() if pair[0] != pair[1]}
+        parents = {(r, n): sorted({path[-2] for path in PATHS[r, n]}) for r, n in PATHS if r != n}
         expected = [(*pair, ids, float(len(PATHS[pair]))) for pair, ids in parents.items()]
         assert_rows(search.parents(), expected)
 

@@ -70,7 +70,8 @@ def test_method_comparison(spark, tables, similar, similar_search):
         "id", "propagation_label", "divisive_community", "together", "differs", "propagation_q", "divisive_q"
     )
     labelled = [(vertex, first[vertex], second[vertex]) for vertex in first]
-    assert_rows(result, [(v, x, y, together[x, y], by_first[x] != by_second[y], *scores) for v, x, y in labelled])
+    expected = [(v, x, y, together[x, y], by_first[x] != by_second[y], *scores) for v, x, y in labelled]
+    assert_rows(result, expected)
 
 
 def test_bridges(spark, tables, sql):

@@ -39,7 +39,8 @@ def test_similar_pairs(spark, larger_tables, larger_sql):
 
 @pytest.mark.parametrize("first_users", [None, 400])
 def test_threshold_sizes(spark, larger_tables, larger_sql, first_users):
-    shared = [n for (n,) in larger_sql.execute(f"WITH {VISIT_GRAPH} SELECT shared FROM overlap WHERE shared > 3").fetchall()]
+    overlaps = larger_sql.execute(f"WITH {VISIT_GRAPH} SELECT shared FROM overlap WHERE shared >= 4")
+    shared = [n for (n,) in overlaps.fetchall()]
     if first_users is None:
         result = estimates.approx_threshold_sizes(spark, larger_tables)
     else:
@@ -81,7 +82,8 @@ def test_hop_reach(spark, larger_tables, larger_sql):
             for other in near[vertex]:
                 balls[vertex] |= smaller[other]
         sizes = {vertex: ball.bit_count() for vertex, ball in balls.items()}
-        assert np.mean([abs(reach[v, hops] - size) <= max(1, 0.2 * size) for v, size in sizes.items()]) >= 0.99
+        close = [abs(reach[vertex, hops] - size) <= max(1, 0.2 * size) for vertex, size in sizes.items()]
+        assert np.mean(close) >= 0.99
         assert all(reach[vertex, hops] >= reach.get((vertex, hops - 1), 1) for vertex in near)
 
 

@@ -18,7 +18,7 @@ from coterie.plans import learning
 from coterie.plans.inputs import visit_memberships
 from coterie.plans.inputs_sql import FRIEND_GRAPH, VISIT_GRAPH, link_graph, similarity_graph
 from tests import brute
-from tests.support import edges_from, rows_of
+from tests.support import assert_rows, edges_from, rows_of
 
 NEW_YEAR = "epoch(DATE '2024-01-01')"
 
@@ -41,12 +41,13 @@ def test_interests_beat_the_commonest(spark, larger_tables, larger_sql):
 
 def test_held_out_interests_have_no_effect(spark, tables, tmp_path):
     profiles = pq.read_table(f"{tables}/user_profiles.parquet")
-    changed = [row | {"interest": "leak"} if is_held_out(row["user_id"]) else row for row in profiles.to_pylist()]
+    rows = profiles.to_pylist()
+    changed = [row | {"interest": "leak"} if is_held_out(row["user_id"]) else row for row in rows]
     pq.write_table(pa.Table.from_pylist(changed, profiles.schema), tmp_path / "user_profiles.parquet")
     for name in ("visits", "user_links"):
         pq.write_table(pq.read_table(f"{tables}/{name}.parquet"), tmp_path / f"{name}.parquet")
-    first, second = (rows_of(learning.interest_prediction(spark, folder)) for folder in (tables, str(tmp_path)))
-    assert sorted(first) == sorted(second)
+    first, second = (learning.interest_prediction(spark, folder) for folder in (tables, str(tmp_path)))
+    assert_rows(second, rows_of(first))
 
 
 def test_link_scores_beat_common_neighbours(spark, larger_tables, larger_sql):
@@ -56,7 +57,7 @@ def test_link_scores_beat_common_neighbours(spark, larger_tables, larger_sql):
     near, later = brute.adjacency(past), set(edges_from(larger_sql, FRIEND_GRAPH))
     wedges = Counter(pair for others in near.values() for pair in combinations(sorted(others), 2))
     rows = rows_of(learning.link_prediction(spark, larger_tables))
-    assert sorted(row[:3] for row in rows) == sorted((a, b, n) for (a, b), n in wedges.items() if b not in near[a])
+    assert_rows([row[:3] for row in rows], [(a, b, n) for (a, b), n in wedges.items() if b not in near[a]])
     assert all(0 <= row[3] <= 1 for row in rows)
     linked, apart = ([row for row in rows if (row[:2] in later) == outcome] for outcome in (True, False))
     common, score = (brute.area_under_curve([r[n] for r in linked], [r[n] for r in apart]) for n in (2, 3))
@@ -71,7 +72,7 @@ def test_recommendations_beat_popularity(spark, larger_tables, larger_sql):
     active = {user: items for user, items in brute.item_sets(past).items() if len(items) >= 7}
     users = Counter(item for _, item in past)
     ranking = sorted(users, key=lambda item: (-users[item], item))
-    popular = {(u, i) for u, items in active.items() for i in islice((i for i in ranking if i not in items), 10)}
+    popular = {(u, i) for u in active for i in islice((i for i in ranking if i not in active[u]), 10)}
 
     rows = sorted(rows_of(learning.business_recommender(spark, larger_tables)))
     assert [row[:2] for row in rows] == [(user, place) for user in sorted(active) for place in range(1, 11)]
@@ -96,7 +97,8 @@ def test_embeddings_keep_friends_close(spark, larger_tables, larger_sql):
 
 def test_every_visitor_gets_a_mixture(spark, tables, sql):
     rows = rows_of(learning.taste_mixtures(spark, tables))
-    assert sorted(row[:1] for row in rows) == sorted(sql.execute(f"WITH {VISIT_GRAPH} SELECT user_id FROM sizes").fetchall())
+    visitors = sql.execute(f"WITH {VISIT_GRAPH} SELECT user_id FROM sizes").fetchall()
+    assert_rows([row[:1] for row in rows], visitors)
     for _, main, weight, mixture in rows:
         assert sum(mixture) == pytest.approx(1) and min(mixture) > 0
         assert mixture[main] == weight == max(mixture)

@@ -1,11 +1,13 @@
 """The overlap join finds exactly the pairs that comparing all users would."""
 
 import random
+from itertools import permutations
 
 import pytest
 
 from coterie.operators import similarity, skew
 from coterie.operators.memberships import Memberships
+from coterie.operators.overlap import overlap_pairs, require_threshold
 from tests import brute
 from tests.support import assert_rows, frame
 
@@ -34,15 +36,16 @@ class TestOverlapJoin:
 
     @pytest.mark.parametrize("threshold", [1, 3, 7])
     def test_pairs_reach_the_threshold(self, memberships, threshold):
-        result = similarity.overlap_pairs(memberships, threshold)
-        expected = [(a, b, n, len(ITEMS[a]), len(ITEMS[b])) for (a, b), n in OVERLAPS.items() if n >= threshold]
+        result = overlap_pairs(memberships, threshold)
+        sized = [(a, b, n, len(ITEMS[a]), len(ITEMS[b])) for (a, b), n in OVERLAPS.items()]
+        expected = [row for row in sized if row[2] >= threshold]
         assert any(row[2] == threshold for row in expected)
         assert_rows(result, expected)
 
     def test_pairs_involving_some_users(self, spark, memberships):
         chosen = {"u1", "u20", "twin", "nobody"}
         users = frame(spark, [(user,) for user in chosen], "user_id string")
-        result = similarity.overlap_pairs(memberships, 4, involving=users).select("a", "b", "shared")
+        result = overlap_pairs(memberships, 4, involving=users).select("a", "b", "shared")
         assert_rows(result, [(*pair, n) for pair, n in OVERLAPS.items() if n >= 4 and chosen & set(pair)])
 
     def test_jaccard_includes_its_bound(self, memberships):
@@ -51,6 +54,20 @@ class TestOverlapJoin:
         assert any(row[3] == 0.4 for row in expected)
         assert_rows(similarity.jaccard_pairs(memberships, 0.4, min_items=8), expected)
 
+    def test_nearest_users(self, spark):
+        crowd = [(f"c{n}", item) for n in range(12) for item in ("b0", "b1", "b2", f"own {n % 5}")]
+        overlaps = brute.overlaps(PAIRS + crowd)
+        ranked = brute.item_sets(
+            (a, (-n, b)) for pair, n in overlaps.items() if n >= 3 for a, b in permutations(pair)
+        )
+        expected = [
+            (user, place, other, -n)
+            for user, partners in ranked.items()
+            for place, (n, other) in enumerate(sorted(partners)[:3], 1)
+        ]
+        memberships = Memberships.from_table(frame(spark, PAIRS + crowd, SCHEMA))
+        assert_rows(similarity.nearest_users(memberships, threshold=3, k=3), expected)
+
     def test_counts_for_given_pairs(self, spark, memberships):
         asked = [("crawler", "u3"), ("u10", "u11"), ("nobody", "u1"), ("tiny", "u2")]
         result = similarity.count_shared(memberships, frame(spark, asked, "a string, b string"))
@@ -60,7 +77,7 @@ class TestOverlapJoin:
 @pytest.mark.parametrize("threshold", [0, -1, 2.5, "7", True, None])
 def test_bad_threshold_is_rejected(threshold):
     with pytest.raises(ValueError, match="at least 1"):
-        similarity.require_threshold(threshold)
+        require_threshold(threshold)
 
 
 def test_items_that_everyone_has_are_not_paired_out(spark):
@@ -68,12 +85,29 @@ def test_items_that_everyone_has_are_not_paired_out(spark):
     visits = spark.range(150_000).selectExpr(
         "string(id) AS user_id", "explode(array('x', 'y', 'z', string(id div 2))) AS business_id"
     )
-    result = similarity.overlap_pairs(Memberships.from_table(visits), 4)
+    result = overlap_pairs(Memberships.from_table(visits), 4)
     assert_rows(result.groupBy("shared").count(), [(4, 75_000)])
 
 
+def test_a_jaccard_bound_keeps_hubs_above_the_least_overlap_out_of_the_join(spark):
+    """Everyone shares six hubs, which is too little; only the twins reach one half."""
+    items = "explode(concat(sequence(-6L, -1L), sequence(id div 2 * 8, id div 2 * 8 + 7))) AS business_id"
+    visits = spark.range(60_000).selectExpr("id AS user_id", items)
+    result = similarity.jaccard_pairs(Memberships.from_table(visits), 0.5, min_items=7)
+    assert_rows(result.groupBy("jaccard").count(), [(1.0, 30_000)])
+
+
+def test_nearest_users_in_a_crowd_that_is_all_similar(spark):
+    """All 2e9 pairs reach the threshold. Each user's best match is their twin, then the first user."""
+    visits = spark.range(60_000).selectExpr("id AS user_id", "explode(array(-1, -2, id div 2)) business_id")
+    result = similarity.nearest_users(Memberships.from_table(visits), threshold=2, k=2)
+    expected = "other_id = IF(place = 1, user_id ^ 1, IF(user_id < 2, 2, 0)) AS is_expected"
+    counts = result.selectExpr("place", "shared", expected).groupBy("place", "shared", "is_expected").count()
+    assert_rows(counts, [(1, 3, True, 60_000), (2, 2, True, 60_000)])
+
+
 def test_long_item_lists_are_joined_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(skew, "STRIPE_ROWS", 50)
-    visits = spark.range(300).selectExpr("string(id) AS user_id", "explode(array('x', 'y', 'z')) AS business_id")
-    result = similarity.overlap_pairs(Memberships.from_table(visits), 2)
+    visits = spark.range(300).selectExpr("id AS user_id", "explode(array('x', 'y', 'z')) AS business_id")
+    result = overlap_pairs(Memberships.from_table(visits), 2)
     assert_rows(result.groupBy("shared").count(), [(3, 300 * 299 // 2)])

@@ -7,11 +7,10 @@ import pytest
 from coterie.jobs import refresh
 from coterie.jobs.resumable import resume_betweenness, resume_label_propagation
 from coterie.jobs.visit_log import VisitLog
-from coterie.operators.memberships import Memberships
 from coterie.sources import store
 from coterie.sources.tables import SCHEMAS
 from tests import brute
-from tests.support import assert_rows, frame, graph_of, letters, random_edges
+from tests.support import assert_rows, frame, graph_of, letters, memberships_of, random_edges
 
 EDGES = random_edges(8, [14, 5], 0.3)
 ROW = "key string, value bigint"
@@ -36,7 +35,8 @@ def test_keyed_table_through_merges_and_compaction(spark, tmp_path, monkeypatch)
     table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"])
     assert_rows(table.read(), [])
     content = {}
-    for upserts, deletes in [({"a": 1, "b": 1}, "z"), ({"c": None}, "a"), ({"a": 3}, "c"), ({"b": 4}, "a"), ({}, "b")]:
+    merges = [({"a": 1, "b": 1}, "z"), ({"c": None}, "a"), ({"a": 3}, "c"), ({"b": 4}, "a"), ({}, "b")]
+    for upserts, deletes in merges:
         table.merge(frame(spark, upserts.items(), ROW), frame(spark, deletes, "key string"))
         content = {key: value for key, value in (content | upserts).items() if key not in deletes}
         assert_rows(table.read(), content.items())
@@ -62,8 +62,8 @@ def test_label_propagation_resumes_after_its_last_whole_round(spark, tmp_path):
 
 
 def test_betweenness_resumes_and_is_published_only_when_complete(spark, tmp_path):
-    run = str(tmp_path)
-    assert resume_betweenness(spark, run, lambda: graph_of(spark, EDGES).edges, batches=3, stop_after=1) is None
+    run, edges = str(tmp_path), graph_of(spark, EDGES).edges
+    assert resume_betweenness(spark, run, lambda: edges, batches=3, stop_after=1) is None
     assert not (tmp_path / "betweenness").exists()
     before = written(tmp_path)
     leave_half_written(tmp_path / "roots-1-of-3")
@@ -85,16 +85,16 @@ def test_visit_log_takes_changes_late_and_twice(spark, tmp_path):
     log.merge(frame(spark, older + newer + invalid, SCHEMAS["visit_changes"]))
     log.merge(frame(spark, older, SCHEMAS["visit_changes"]))
     assert written(tmp_path) == before
-    assert_rows(log.read().drop("visited_at"), [(1, "u", "old", "kept"), (3, "u", "new", "updated"), (4, "", None, "inserted")])
+    expected = [(1, "u", "old", "kept"), (3, "u", "new", "updated"), (4, "", None, "inserted")]
+    assert_rows(log.read().drop("visited_at"), expected)
     reasons = log.quarantine.read().select("change_id", "reason")
     assert_rows(reasons, [(30, "missing_visit_id"), (31, "unknown_op"), (32, "unknown_op")])
 
 
 def test_edge_refresh_equals_a_rebuild_and_is_idempotent(spark, tmp_path):
     table = refresh.edge_table(spark, str(tmp_path))
-    table.replace(frame(spark, [("a", "b", 2), ("a", "c", 2), ("x", "y", 2)], "a string, b string, shared bigint"))
-    owned = {"a": "123", "b": "123", "d": "23", "x": "89", "y": "89"}
-    after = Memberships(frame(spark, [(u, i) for u in owned for i in owned[u]], "user_id string, item_id string"))
+    table.replace(frame(spark, zip("aax", "bcy", [2, 2, 2]), "a string, b string, shared bigint"))
+    after = memberships_of(spark, {"a": "123", "b": "123", "d": "23", "x": "89", "y": "89"})
     changed = frame(spark, "bcd", "user_id string")
     assert_rows(
         refresh.refresh_edges(table, after, 2, changed),
