@@ -11,11 +11,11 @@ from coterie.session import session_builder
 
 _PATH_HELP = {
     "input_path": "CSV file, folder or glob with user_id,business_id lines",
-    "output_path": "folder for the report; replaced if it exists",
-    "betweenness_path": "folder for the ranked edges; replaced if it exists",
-    "community_path": "folder for the communities; replaced if it exists",
-    "table_path": "folder for the table of distinct pairs; replaced if it exists",
-    "quarantine_path": "folder for the malformed lines; replaced if it exists",
+    "output_path": "folder for the report; an earlier one is replaced",
+    "betweenness_path": "folder for the ranked edges; an earlier one is replaced",
+    "community_path": "folder for the communities; an earlier one is replaced",
+    "table_path": "folder for the table of distinct pairs; an earlier one is replaced",
+    "quarantine_path": "folder for the malformed lines; an earlier one is replaced",
 }
 
 

@@ -14,13 +14,13 @@ from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
 from coterie.operators.similarity import similarity_graph
 from coterie.scratch import materialize
 from coterie.sources.exports import pair_lines, read_exports
-from coterie.sources.paths import require_separate
+from coterie.sources.paths import require_safe_outputs
 from coterie.sources.reports import community_lines, write_betweenness_report, write_community_report
 
 
 def _export_graph(spark: SparkSession, threshold: int, input_path: str, *outputs: str) -> Graph:
     require_threshold(threshold)
-    require_separate(spark, input_path, *outputs)
+    require_safe_outputs(spark, outputs, [input_path])
     memberships = Memberships.from_table(pair_lines(read_exports(spark, input_path)))
     return similarity_graph(memberships, threshold)
 

@@ -7,7 +7,7 @@ from coterie.operators.memberships import Memberships
 from coterie.operators.overlap import require_threshold
 from coterie.operators.similarity import similarity_graph
 from coterie.sources.exports import MALFORMED_KINDS, classify_lines, pair_lines, read_exports
-from coterie.sources.paths import require_separate
+from coterie.sources.paths import require_safe_outputs
 
 # The relationship of every stored similarity edge.
 SIMILAR = "similar"
@@ -26,7 +26,7 @@ def ingest_memberships(
     Lines that lack an id go to the quarantine as ``(file_name, line, reason)``. Both tables replace
     earlier ones.
     """
-    require_separate(spark, input_path, table_path, quarantine_path)
+    require_safe_outputs(spark, [table_path, quarantine_path], [input_path])
     lines = read_exports(spark, input_path)
     malformed = classify_lines(lines).where(F.col("kind").isin(*MALFORMED_KINDS))
     _store(malformed.selectExpr("file_name", "line", "kind AS reason"), quarantine_path)
@@ -42,7 +42,7 @@ def build_graph_tables(
     Both tables replace earlier ones.
     """
     require_threshold(threshold)
-    require_separate(visits.sparkSession, vertex_path, edge_path)
+    require_safe_outputs(visits.sparkSession, [vertex_path, edge_path])
     graph = similarity_graph(Memberships.from_table(visits), threshold)
     _store(graph.vertices, vertex_path)
     return _store(graph.arcs.toDF("src", "dst").withColumn("relationship", F.lit(SIMILAR)), edge_path)

@@ -23,6 +23,9 @@ from coterie.settings import TASK_EDGES
 
 Columns = dict[str, object]
 
+# Contraction goes on until the graph is down to about 10 MB, the size that Spark would broadcast.
+_SMALL_EDGES = 200_000
+
 
 def map_tasks(
     rows: DataFrame, work: Callable[[pa.Table], Iterable[Columns]], schema: str
@@ -54,7 +57,7 @@ def connected_components(graph: Graph, vertices: DataFrame | None = None) -> Dat
 
 def _described_components(graph: Graph) -> DataFrame:
     """``(id, component, size, edges)``: each vertex with its component's name and two sizes."""
-    if graph.edge_count <= TASK_EDGES.of(graph.spark):
+    if _is_small(graph):
         return _finish(graph)
     clusters = materialize(_contract(graph, seed=0))
     described = clusters.groupBy("cluster").agg(
@@ -67,7 +70,7 @@ def _contract(graph: Graph, seed: int) -> DataFrame:
     """``(id, cluster, degree)`` with one cluster per component, by local contraction.
 
     Every vertex merges into the vertex of lowest hash among itself and its neighbours. That shrinks
-    any graph, a long chain too, by a constant factor (Lacki et al., 2018), until the rest fits a task.
+    any graph, a long chain too, by a constant factor (Lacki et al., 2018), until the rest is small.
     """
     lowest = f"IF(xxhash64(id, {seed}) < xxhash64(neighbour, {seed}), id, neighbour) AS leader"
     leaders = materialize(
@@ -77,7 +80,7 @@ def _contract(graph: Graph, seed: int) -> DataFrame:
     )
     between = graph.with_ends(leaders.drop("degree"), graph.edges.select("a", "b"))
     rest = Graph(between.select(*ordered_pair("leader_a", "leader_b")).where("a <> b").distinct())
-    if rest.edge_count <= TASK_EDGES.of(graph.spark):
+    if _is_small(rest):
         above = _finish(rest).selectExpr("id AS leader", "component AS cluster")
     else:
         above = _contract(rest, seed + 1).selectExpr("id AS leader", "cluster")
@@ -85,8 +88,12 @@ def _contract(graph: Graph, seed: int) -> DataFrame:
     return labels.selectExpr("id", "coalesce(cluster, leader) AS cluster", "degree")
 
 
+def _is_small(graph: Graph) -> bool:
+    return graph.edge_count <= min(_SMALL_EDGES, TASK_EDGES.of(graph.spark))
+
+
 def _finish(graph: Graph) -> DataFrame:
-    """:func:`_described_components` for a graph that has been checked to fit a task."""
+    """:func:`_described_components` for a graph that has been checked to be small."""
 
     def work(edges: pa.Table) -> Iterator[Columns]:
         ids, (a, b) = number_ids(edges["a"], edges["b"])

@@ -56,7 +56,7 @@ def state_scores(splits: DataFrame, edge_count: int, by: Sequence[str] = ()) ->
 
 
 class DivisiveSearch:
-    """The search on one graph. Scores, schedule and split table are computed once, on first use.
+    """The search on one graph. Scores and schedule are computed once, on first use.
 
     ``score`` gives the ``(a, b, <score>)`` rows by which the edges are removed, highest first.
     """
@@ -76,11 +76,6 @@ class DivisiveSearch:
         """``(a, b, step)``: when each edge is removed."""
         return number_steps(self.scores, -tied_score(self.scores.columns[-1]), self.graph.edge_count)
 
-    @cached_property
-    def splits(self) -> DataFrame:
-        """The split table of the schedule."""
-        return materialize(split_table(self.components, self.schedule))
-
     def schedule_with_degrees(self) -> DataFrame:
         """``(a, b, step, degree_a, degree_b)``, with the edges left at each end after the step."""
         degrees = materialize(remaining_degrees(self.schedule).drop("ends"))
@@ -92,7 +87,7 @@ class DivisiveSearch:
 
     def _states(self) -> DataFrame:
         edge_count = self.graph.edge_count
-        return state_scores(self.splits, edge_count).selectExpr(
+        return state_scores(split_table(self.components, self.schedule), edge_count).selectExpr(
             "step - 1 AS state",
             "edges",
             f"{self.components.vertex_count}L - merges AS components",
@@ -120,7 +115,8 @@ class DivisiveSearch:
 
     def _children(self) -> DataFrame:
         """``(step, parent, piece, size, parent_size)`` for the components that really split."""
-        pieces = self.splits.select("step", "parent", "piece", "size")
+        splits = split_table(self.components, self.schedule)
+        pieces = materialize(splits.select("step", "parent", "piece", "size"))
         parents = pieces.groupBy("step", "parent").agg(F.sum("size").alias("parent_size"))
         sized = spread_join(pieces, parents, ["step", "parent"], at_most=self.components.vertex_count)
         return sized.where("size < parent_size")

@@ -1,10 +1,13 @@
 """Paths on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from itertools import permutations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path in its fully qualified form."""
@@ -22,14 +25,19 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(folder.getName() for folder in folders if files.exists(folder.suffix("/_SUCCESS")))
 
 
-def require_separate(spark: SparkSession, *paths: str) -> None:
-    """Reject a missing path, and paths of which one holds another.
+def require_safe_outputs(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str] = ()) -> None:
+    """Reject paths under which replacing the ``outputs`` would destroy more than earlier outputs.
 
-    Outputs are replaced, so an output that held the input, or another output, would destroy it.
+    No path may be missing or hold another, and an output that exists must hold only part files.
     """
-    if not all(paths):
+    if not all([*inputs, *outputs]):
         raise ValueError("a path is missing")
-    folders = [locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+    folders = [locate(spark, path)[1].toString().rstrip("/") + "/" for path in (*inputs, *outputs)]
     for outer, inner in permutations(folders, 2):
         if inner.startswith(outer):
             raise ValueError(f"paths must not overlap: {inner} lies in {outer}")
+    for output in outputs:
+        files, folder = locate(spark, output)
+        for status in files.listStatus(folder) if files.exists(folder) else ():
+            if not (name := status.getPath().getName()).startswith(_WRITTEN_BY_SPARK):
+                raise ValueError(f"{output} is not an earlier output: it holds {name}")

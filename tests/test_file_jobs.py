@@ -73,11 +73,13 @@ def test_bad_arguments_end_the_program(arguments):
         cli.main(arguments.split())
 
 
-def test_an_output_may_not_hold_the_input(spark, exports):
+def test_an_output_may_replace_only_an_earlier_output(spark, exports, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         run_label_propagation(spark, 2, str(exports), f"file:{exports.parent}/")
     with pytest.raises(ValueError, match="missing"):
         run_betweenness(spark, 2, str(exports), "")
+    with pytest.raises(ValueError, match="not an earlier output"):
+        run_betweenness(spark, 2, str(tmp_path / "swapped"), str(exports))
     assert len(list(exports.iterdir())) == 2
 
 
