@@ -1,0 +1,89 @@
+"""A uniformly drawn shortest path for each of many vertex pairs, in a graph of any size.
+
+Each pair is searched from both ends, always on the side with fewer edges ahead, until the two
+searches meet (Borassi and Natale, 2016). They tend to meet at a hub without ever expanding it.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coterie.functions.ids import ordered_pair, uniform
+from coterie.operators.graph import Graph
+from coterie.operators.tallies import stack
+from coterie.scratch import materialize, measure
+
+
+class PathSampler:
+    """Draws paths in one graph. The draws are fixed by hashes, so they repeat on a retry."""
+
+    def __init__(self, graph: Graph):
+        self._graph = Graph(graph.with_ends(graph.degrees))
+
+    def paths(self, ends: DataFrame) -> DataFrame:
+        """``(pair, a, b)``: the edges of one shortest path between the ends of each pair.
+
+        ``ends`` has two rows ``(pair, side, id)`` per pair, sides 0 and 1: different, connected vertices.
+        """
+        # A vertex keeps its degree only while it is on the frontier of its side.
+        known, found = measure(ends.join(self._graph.degrees, "id").withColumn("paths", F.lit(1.0)))
+        searching = found["count"] // 2
+        steps = []
+        while searching:
+            step = self._advance(known)
+            meetings, found = measure(_draw_meetings(step))
+            steps.append((step, meetings))
+            searching -= found["count"]
+            known = step.join(meetings, "pair", "left_anti").select(*known.columns)
+        return _trace_back(steps)
+
+    def _advance(self, known: DataFrame) -> DataFrame:
+        """Move one side of every pair a level on. Each vertex it arrives at draws a ``parent``."""
+        turns = known.groupBy("pair").agg(F.expr("int(sum(IF(side = 0, degree, -degree)) > 0) AS turn"))
+        known = known.join(materialize(turns), "pair")
+        frontier = known.where("side = turn AND degree > 0").select("pair", "id", "turn", "paths")
+        arrivals = self._graph.messages(frontier).select(
+            "pair",
+            "id",
+            "turn",
+            "neighbour",
+            F.col("paths").alias("arriving"),
+            F.expr("IF(id < neighbour, degree_a, degree_b) AS degree"),
+            _lot("pair, id, neighbour", "paths").alias("lot"),
+        )
+        resting = known.withColumn("degree", F.expr("IF(side = turn, 0, degree)"))
+        step = stack([resting, arrivals]).groupBy("pair", "id", "turn").agg(
+            F.expr("coalesce(max(side), turn) AS side"),
+            F.expr("coalesce(max(paths), sum(arriving)) AS paths"),
+            F.expr("min(degree) AS degree"),
+            F.expr("max(side) IS NULL AS is_new"),
+            F.expr("sum(arriving) AS arriving"),
+            F.expr("min_by(neighbour, lot) AS parent"),
+        )
+        step, found = measure(step, moved="count(arriving)")
+        if not found["moved"]:
+            raise ValueError("the two ends of a pair are not connected")
+        return step
+
+
+def _lot(columns: str, weight: str) -> Column:
+    """The smallest of these lots falls to each row in proportion to its ``weight``."""
+    return -F.ln(1 - uniform(columns, 0)) / F.expr(weight)
+
+
+def _draw_meetings(step: DataFrame) -> DataFrame:
+    """``(pair, id, parent)``: one edge between the two searches, for the pairs that have just met."""
+    met = step.where("side <> turn AND arriving IS NOT NULL").groupBy("pair")
+    edge = F.min_by(F.struct("id", "parent"), _lot("pair, id", "paths * arriving")).alias("edge")
+    return met.agg(edge).select("pair", "edge.*")
+
+
+def _trace_back(steps: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Follow the parents from both ends of every meeting edge, latest step first."""
+    edges = [stack(meetings for _, meetings in steps)]
+    tips = edges[0].selectExpr("pair", "explode(array(id, parent)) AS id")
+    for step, _ in reversed(steps[:-1]):
+        tips = materialize(tips)
+        entered = step.where("is_new").select("pair", "id", "parent")
+        edges.append(materialize(entered.join(tips, ["pair", "id"], "left_semi")))
+        tips = tips.union(edges[-1].select("pair", "parent"))
+    return stack(edges).select("pair", *ordered_pair("id", "parent"))

@@ -62,6 +62,6 @@ def stream_community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_table(spark, data_dir, "visits")
     history = Memberships.from_table(visits.where(logged_before(HISTORY_ENDS)))
     labels = label_partition(similarity_graph(history, THRESHOLD)).labels
-    job = ActivityStream(spark, scratch_path(spark, "activity-stream"), labels)
+    job = ActivityStream(spark, scratch_path(spark, "activity-stream"), labels, history.frequent.heavy_users)
     replay(visits.where(~logged_before(HISTORY_ENDS)), job.writer, [logged_before(MIDYEAR)])
     return job.table.read()

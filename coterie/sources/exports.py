@@ -13,6 +13,8 @@ HEADER_FIELD = "user_id"
 
 MALFORMED_KINDS = ("one_field", "empty_id")
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The ``(file_name, line)`` rows of a CSV file, a folder of them or a glob."""
@@ -31,7 +33,9 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 def restore_exports(lines: DataFrame, path: str) -> None:
     """Write archived ``(file_name, line)`` rows back out as text, one folder of parts per export."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(path)
+    # At the start of a file this character would be dropped, so a blank line goes before it.
+    guard = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), "\n").otherwise("")
+    lines.select("file_name", F.concat(guard, "line")).write.partitionBy("file_name").text(path)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coterie.functions.times import utc_date, visit_time
 from coterie.operators.graph import usable_links
 from coterie.operators.memberships import usable_rows
+from coterie.operators.skew import salted_join
 from coterie.sources.exports import pair_lines
 from coterie.sources.store import KeyedTable
 from coterie.streaming.sink import upsert_into
@@ -53,10 +54,15 @@ class DegreeStream:
 
 
 class ActivityStream:
-    """Keeps each known community's distinct visits, users and businesses per UTC month."""
+    """Keeps each known community's distinct visits, users and businesses per UTC month.
 
-    def __init__(self, spark: SparkSession, path: str, labels: DataFrame):
-        self.path, self.labels = path, labels
+    ``heavy_users``, from the history's ``Memberships.frequent``, names users whose visits need salting.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, labels: DataFrame, heavy_users: DataFrame | None = None
+    ):
+        self.path, self.labels, self.heavy_users = path, labels, heavy_users
         schema = (
             "label string, month_start date, visit_count bigint, active_users bigint, businesses bigint"
         )
@@ -64,7 +70,8 @@ class ActivityStream:
 
     def writer(self, visits: DataFrame) -> DataStreamWriter:
         """The job over a stream of visits. Users without a row in ``labels`` are ignored."""
-        known = usable_rows(visits).join(self.labels.toDF("user_id", "label"), "user_id")
+        labels = self.labels.toDF("user_id", "label")
+        known = salted_join(usable_rows(visits), labels, ["user_id"], self.heavy_users)
         facts = known.select(
             "label",
             F.trunc(utc_date(visit_time()), "month").alias("month_start"),

@@ -23,6 +23,7 @@ def spark():
     session = (
         session_builder("coterie-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.showConsoleProgress", "false")

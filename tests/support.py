@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import combinations
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
+from coterie.scratch import scratch_scope
 
 
 def frame(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -52,8 +54,27 @@ def edges_from(connection, graph_sql: str) -> list[tuple[str, str]]:
     return connection.execute(f"WITH {graph_sql} SELECT a, b FROM edges").fetchall()
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def run_together(spark, analyses: Iterable[Callable], folder: str) -> Callable[[Callable], pa.Table]:
+    """Run analyses side by side, as small ones leave most cores idle; returns a lookup of the results."""
+
+    def run(analysis: Callable) -> pa.Table:
+        with scratch_scope(spark):
+            return analysis(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        futures = {analysis: pool.submit(run, analysis) for analysis in analyses}
+    return lambda analysis: futures[analysis].result()
+
+
+def selected(request, parameter: str) -> list:
+    """The values of a parameter in those tests of the requesting module that are going to run."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    return [test.callspec.params[parameter] for test in tests]
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -19,7 +19,7 @@ TABLES = (
 )
 
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_IDS = ["42", "0042", " 42", "o'b\"#\\", "null", "my_user_id", "é", "é", "～", "\U0001f600"]
+ODD_IDS = ["42", "0042", " 42", "o'b\"#\\", "null", "my_user_id", "\xe9", "é", "\uff5e", "\U0001f600"]
 
 _NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 _TIMES = [_NEW_YEAR - timedelta(microseconds=1), _NEW_YEAR, _NEW_YEAR - timedelta(days=365, hours=1)]
@@ -51,10 +51,11 @@ def _odd_rows() -> dict[str, list[tuple]]:
     ]
     return {
         "visits": visits + visits[:5],
-        "visit_lines": [("odd export.csv", n, line) for n, line in enumerate(lines, 2)],
+        "visit_lines": [("odd export.csv", n, line) for n, line in enumerate(lines, 2)]
+        + [("a/b=*.csv", 1, "\ufeff42,place 1")],
         "user_links": links + links[:2],
         "visit_changes": changes + changes[:2],
-        "user_profiles": [("", "x", "x", None), ("null", "", "", ""), ("～", None, "\U0001f600", None)],
+        "user_profiles": [("", "x", "x", None), ("null", "", "", ""), ("\uff5e", None, "\U0001f600", None)],
         "businesses": [
             (f"place {n}", None, "" if n == 3 else "Odd", [None, "", "tea", "tea", "Tea"] if n % 2 else None)
             for n in range(16)
