@@ -76,6 +76,11 @@ class DivisiveSearch:
         """``(a, b, step)``: when each edge is removed."""
         return number_steps(self.scores, -tied_score(self.scores.columns[-1]), self.graph.edge_count)
 
+    @cached_property
+    def splits(self) -> DataFrame:
+        """The split table of the schedule."""
+        return split_table(self.components, self.schedule)
+
     def schedule_with_degrees(self) -> DataFrame:
         """``(a, b, step, degree_a, degree_b)``, with the edges left at each end after the step."""
         degrees = materialize(remaining_degrees(self.schedule).drop("ends"))
@@ -87,7 +92,7 @@ class DivisiveSearch:
 
     def _states(self) -> DataFrame:
         edge_count = self.graph.edge_count
-        return state_scores(split_table(self.components, self.schedule), edge_count).selectExpr(
+        return state_scores(self.splits, edge_count).selectExpr(
             "step - 1 AS state",
             "edges",
             f"{self.components.vertex_count}L - merges AS components",
@@ -115,8 +120,7 @@ class DivisiveSearch:
 
     def _children(self) -> DataFrame:
         """``(step, parent, piece, size, parent_size)`` for the components that really split."""
-        splits = split_table(self.components, self.schedule)
-        pieces = materialize(splits.select("step", "parent", "piece", "size"))
+        pieces = materialize(self.splits.select("step", "parent", "piece", "size"))
         parents = pieces.groupBy("step", "parent").agg(F.sum("size").alias("parent_size"))
         sized = spread_join(pieces, parents, ["step", "parent"], at_most=self.components.vertex_count)
         return sized.where("size < parent_size")

@@ -15,7 +15,7 @@ from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
 _ORDINARY_USER_ROWS = 128
 
 # Up to this many popular items are broadcast; more are joined by a salted shuffle.
-_BROADCAST_ITEMS = 200_000
+BROADCAST_ITEMS = 200_000
 
 
 def usable_rows(table: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
@@ -133,7 +133,7 @@ class Memberships:
 
     def with_popularity(self, rows: DataFrame) -> DataFrame:
         """Add the ``frequency`` and ``code`` of popular items; both are null for the others."""
-        if self.frequent.popular_count <= _BROADCAST_ITEMS:
+        if self.frequent.popular_count <= BROADCAST_ITEMS:
             return rows.join(F.broadcast(self.frequent.popular_items), "item_id", "left")
         return self.join_items(rows, self.frequent.popular_items, "left")
 

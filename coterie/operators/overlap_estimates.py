@@ -4,18 +4,19 @@ All randomness comes from hashes of the ids, so a rerun or a retried task gives
 """
 
 import math
-from itertools import accumulate, combinations
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import uniform
-from coterie.operators.graph import at_end
-from coterie.operators.memberships import Memberships, pair_rows, usable_rows
+from coterie.operators.memberships import BROADCAST_ITEMS, Memberships, pair_rows, usable_rows
+from coterie.operators.ordering import top_per_group
 from coterie.operators.overlap import overlap_pairs
 from coterie.operators.similarity import least_overlap
-from coterie.operators.skew import tiled_self_join, with_group_size
+from coterie.operators.skew import spread_join, tiled_self_join
 from coterie.scratch import materialize, measure
+from coterie.settings import POPULAR_ITEM_ROWS
 
 # Quantiles from this many users have a rank error of about 0.0005.
 QUANTILE_USERS = 1_000_000
@@ -23,10 +24,14 @@ QUANTILE_USERS = 1_000_000
 # An estimate is accepted when this many standard errors fit into the allowed error.
 STANDARD_ERRORS = 4
 
-_BAND_ROWS = 3
+# A user's sketch is exact up to this many items, and beyond that good to about 0.03 in Jaccard.
+SKETCH_ITEMS = 256
+
+# The share of sure pairs that the sketch join may miss in the worst case.
 _MISS_RATE = 0.02
-_TAG = 0xFFFF
-_SKETCH_BITS = 10
+
+# For a draw of under this share of the users it pays to set the unrelated items aside first.
+_SMALL_DRAW = 0.02
 
 
 def membership_profile(visits: DataFrame, quantile_users: int = QUANTILE_USERS) -> DataFrame:
@@ -54,16 +59,19 @@ def edge_counts(
 ) -> DataFrame:
     """``(threshold, edges)``: the size of each threshold's graph, within a relative ``error``.
 
-    The degrees of about ``first_users`` users, drawn in proportion to their items, are scaled up
+    The degrees of about ``first_users`` users, drawn in proportion to their rows, are scaled up
     (Horvitz and Thompson, 1952). Thresholds that come out too uncertain get a larger draw.
     """
-    users, found = measure(memberships.users.where(F.col("items") >= lowest), items="sum(items)")
-    rate = first_users / (found["items"] or 1)
+    users = memberships.rows.groupBy("user_id").agg(F.count("*").alias("rows"))
+    users, found = measure(users.where(F.col("rows") >= lowest), total="sum(rows)")
+    rate = first_users / (found["total"] or 1)
     estimates: list[int] = []
     while (threshold := lowest + len(estimates)) <= highest:
-        drawn = users.withColumn("chance", F.least(F.col("items") * rate, F.lit(1.0)))
+        drawn = users.withColumn("chance", F.least(F.col("rows") * rate, F.lit(1.0)))
         drawn = drawn.where(uniform("user_id", 2) < F.col("chance"))
-        sums = _scaled_degrees(memberships, drawn, threshold, highest)
+        is_small_draw = rate * (found["total"] or 0) < _SMALL_DRAW * found["count"]
+        relevant = memberships.around(drawn) if is_small_draw else memberships
+        sums = _scaled_degrees(relevant, drawn, threshold, highest)
         for level in range(threshold, highest + 1):
             edges, variance = sums.get(level, (0.0, math.inf))
             if level * rate < 1 and STANDARD_ERRORS * math.sqrt(variance) > error * edges:
@@ -90,57 +98,54 @@ def _scaled_degrees(
     return {threshold: (edges, variance) for threshold, edges, variance in sums.collect()}
 
 
-def minhash_pairs(
+def sketched_pairs(
     memberships: Memberships, min_jaccard: float, sure_jaccard: float, min_items: int
 ) -> DataFrame:
     """``(a, b, estimate)``: users with ``min_items`` whose estimated Jaccard reaches ``min_jaccard``.
 
-    Candidates agree in a band of three min-hashes (Broder, 1997), and there are enough bands to
-    find 98% of the pairs at ``sure_jaccard``. A band counts only if three different items won it,
-    so sharing a hub or two never makes a candidate. The estimate comes from a bounded theta sketch
-    per user. Unlike the exact join, the cost does not grow with the popularity of the items.
+    A user is reduced to their smallest item hashes (Broder, 1997) and joins on the first few only,
+    enough to find about 98% of the pairs at ``sure_jaccard``. Their most popular items are passed
+    over. The sketches meet in that join, so no pair is shuffled before it is known to be similar.
     """
-    shared = least_overlap(sure_jaccard, min_items)
-    if shared < _BAND_ROWS:
-        raise ValueError(f"similar users must share {_BAND_ROWS} items; raise min_items")
-    collision = math.perm(shared, _BAND_ROWS) * (sure_jaccard / shared) ** _BAND_ROWS
-    band_count = math.ceil(math.log(_MISS_RATE) / math.log(1 - collision))
-
-    hashed = memberships.pairs.selectExpr("user_id", "xxhash64(item_id) AS item")
-    buckets = with_group_size(_buckets(hashed, band_count, min_items), "bucket", "users")
-    buckets = buckets.where("users > 1")
-    candidates = (
-        tiled_self_join(buckets, "bucket", "user_id", "users")
-        .where("x.user_id < y.user_id")
-        .selectExpr("x.user_id AS a", "y.user_id AS b")
-        .distinct()
+    passed_over = least_overlap(sure_jaccard, min_items) // 2
+    key_count = math.ceil(math.log(_MISS_RATE, 1 - sure_jaccard)) if sure_jaccard < 1 else 1
+    keyed = _sketches(memberships, min_items).selectExpr(
+        "user_id",
+        "size",
+        "signature",
+        "size - bit_count(signature) AS slack",
+        "items.hashed AS sketch",
+        f"IF(size < {SKETCH_ITEMS}, {2**63 - 1}, array_max(items.hashed)) AS cutoff",
+        f"""inline(slice(sort_array(transform(
+                filter(items, (item, n) -> n >= {passed_over} OR item.rows IS NULL),
+                item -> struct(item.hashed AS key, item.rows AS rows))), 1, {key_count}))""",
+    )
+    most_shared = "bit_count(x.signature & y.signature) + least(x.slack, y.slack)"
+    candidates = tiled_self_join(keyed, "key", "user_id", "rows").where(
+        f"x.user_id < y.user_id AND ({most_shared}) / greatest(x.size, y.size) >= {min_jaccard}D"
     )
-    # The union with itself trims a sketch to the same entries however its rows were partitioned.
-    sketch = f"theta_sketch_agg(item, {_SKETCH_BITS})"
-    trimmed = F.expr(f"theta_union({sketch}, {sketch}, {_SKETCH_BITS}) AS sketch")
-    sketches = materialize(hashed.groupBy("user_id").agg(trimmed))
-    for end in ("a", "b"):
-        candidates = candidates.join(at_end(sketches, end, "user_id"), end)
-    estimate = """least(1, theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))
-                            / theta_sketch_estimate(theta_union(sketch_a, sketch_b)))"""
-    scored = candidates.selectExpr("a", "b", f"{estimate} AS estimate")
-    return scored.where(F.col("estimate") >= min_jaccard)
-
-
-def _buckets(hashed: DataFrame, band_count: int, min_items: int) -> DataFrame:
-    """``(user_id, bucket)`` for each usable band. The low bits of a min-hash tag the item that won."""
-    bands = [[f"h{band}_{row}" for row in range(_BAND_ROWS)] for band in range(band_count)]
-    names = [name for band in bands for name in band]
-    signatures = hashed.groupBy("user_id").agg(
-        F.count("*").alias("items"),
-        *[
-            F.expr(f"min(xxhash64(item, {seed}) & ~{_TAG}L | item & {_TAG}) AS {name}")
-            for seed, name in enumerate(names)
-        ],
+    joint = "filter(array_union(x.sketch, y.sketch), hashed -> hashed <= least(x.cutoff, y.cutoff))"
+    estimate = f"size(array_intersect(x.sketch, y.sketch)) / size({joint})"
+    # Unlike a filter, the explode is not moved into the join, where it would run before the cheap test.
+    similar = f"explode(filter(array({estimate}), value -> value >= {min_jaccard}D)) AS estimate"
+    return candidates.selectExpr("x.user_id AS a", "y.user_id AS b", similar).distinct()
+
+
+def _sketches(memberships: Memberships, min_items: int) -> DataFrame:
+    """``(user_id, size, signature, items)``; the items are ``(rows, hashed)``, popular ones first."""
+    if min_items > SKETCH_ITEMS:
+        raise ValueError(f"a sketch cannot tell whether a user has more than {SKETCH_ITEMS} items")
+    hashed = memberships.rows.selectExpr("user_id", "xxhash64(item_id) AS hashed")
+    counts = hashed.groupBy("hashed").agg(F.count("*").alias("rows"))
+    popular, found = measure(counts.where(F.col("rows") > POPULAR_ITEM_ROWS.of(hashed.sparkSession)))
+    smallest = top_per_group(hashed.distinct(), "user_id", ["hashed"], SKETCH_ITEMS)
+    if found["count"] <= BROADCAST_ITEMS:
+        smallest = smallest.join(F.broadcast(popular), "hashed", "left")
+    else:
+        smallest = spread_join(materialize(smallest), popular, ["hashed"], "left")
+    sketches = smallest.groupBy("user_id").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_or(shiftleft(1L, int(hashed & 63))) AS signature"),
+        F.sort_array(F.collect_list(F.struct("rows", "hashed")), asc=False).alias("items"),
     )
-    keys = []
-    for band in bands:
-        different = " AND ".join(f"({x} ^ {y}) & {_TAG} <> 0" for x, y in combinations(band, 2))
-        keys.append(f"IF({different}, {' ^ '.join(band)}, NULL)")
-    eligible = signatures.where(F.col("items") >= min_items)
-    return eligible.selectExpr("user_id", f"explode(array({', '.join(keys)})) AS bucket").dropna()
+    return sketches.where(F.col("size") >= min_items)

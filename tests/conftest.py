@@ -19,10 +19,11 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows up any calendar arithmetic that depends on it.
+    # A time zone far from UTC shows up any calendar arithmetic that depends on it. As on a
+    # cluster, a failed task is tried again.
     session = (
         session_builder("coterie-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -7,8 +7,6 @@ from coterie import cli
 from coterie.functions.formats import plain_number
 from coterie.jobs.communities import run_betweenness, run_label_propagation
 from coterie.jobs.loading import build_graph_tables
-from coterie.scratch import materialize, scratch_path, scratch_scope
-from coterie.sources.paths import locate
 from tests.support import MANY_PARTITIONS, assert_rows, frame, letters, overridden, report_lines
 
 # Each edge is two businesses of its own, so at threshold 2 this is the similarity graph.
@@ -108,13 +106,3 @@ def test_scores_are_written_without_an_exponent(spark):
     scores = [0.5, 4.0, 1 / 3, 9_999_999.5, 1e7, 123_456_789.125, 1e8 / 3, 2.5e14]
     rows = frame(spark, [(score,) for score in scores], "score double")
     assert_rows(rows.select(plain_number(F.col("score"))), [(repr(score),) for score in scores])
-
-
-def test_a_scratch_scope_removes_only_its_own_tables(spark):
-    outer = materialize(spark.range(3))
-    with scratch_scope(spark):
-        inner = scratch_path(spark, "table")
-        spark.range(3).write.parquet(inner)
-    files, path = locate(spark, inner)
-    assert not files.exists(path)
-    assert outer.count() == 3

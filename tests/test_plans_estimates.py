@@ -37,7 +37,7 @@ def test_similar_pairs(spark, larger_tables, larger_sql):
     assert close and len(close - {row[:2] for row in rows}) <= math.ceil(0.03 * len(close))
 
 
-@pytest.mark.parametrize("first_users", [None, 400])
+@pytest.mark.parametrize("first_users", [None, 400, 25])
 def test_threshold_sizes(spark, larger_tables, larger_sql, first_users):
     overlaps = larger_sql.execute(f"WITH {VISIT_GRAPH} SELECT shared FROM overlap WHERE shared >= 4")
     shared = [n for (n,) in overlaps.fetchall()]

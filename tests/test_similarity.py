@@ -8,8 +8,9 @@ import pytest
 from coterie.operators import similarity, skew
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap import overlap_pairs, require_threshold
+from coterie.operators.overlap_estimates import sketched_pairs
 from tests import brute
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 SCHEMA = "user_id string, business_id string"
 
@@ -106,6 +107,15 @@ def test_nearest_users_in_a_crowd_that_is_all_similar(spark):
     assert_rows(counts, [(1, 3, True, 60_000), (2, 2, True, 60_000)])
 
 
+def test_sketches_estimate_users_larger_than_a_sketch(spark):
+    """Twenty users with 2,000 items each, every one shifted by 200 items against the one before."""
+    items = "explode(sequence(id * 200, id * 200 + 1999)) AS business_id"
+    memberships = Memberships.from_table(spark.range(20).selectExpr("id AS user_id", items))
+    rows = rows_of(sketched_pairs(memberships, min_jaccard=0.5, sure_jaccard=0.6, min_items=7))
+    assert all(abs(estimate - (10 - b + a) / (10 + b - a)) < 0.12 for a, b, estimate in rows)
+    assert sum(b - a <= 2 for a, b, _ in rows) >= 19 + 18 - 1
+
+
 def test_long_item_lists_are_joined_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(skew, "STRIPE_ROWS", 50)
     visits = spark.range(300).selectExpr("id AS user_id", "explode(array('x', 'y', 'z')) AS business_id")
