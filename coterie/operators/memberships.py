@@ -14,6 +14,9 @@ from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
 # Users with more rows than this do not count towards the typical size.
 _ORDINARY_USER_ROWS = 128
 
+# It pays to set aside the items that some users lack if these hold under this share of the rows.
+_FEW_USERS = 0.05
+
 # Up to this many popular items are broadcast; more are joined by a salted shuffle.
 BROADCAST_ITEMS = 200_000
 
@@ -46,7 +49,8 @@ class FrequentKeys:
     # Bounded lists of the keys that are too frequent for one task, or None.
     hot_items: DataFrame | None
     heavy_users: DataFrame | None
-    # About how many rows the user of an average row has, outliers aside.
+    # About how many rows there are, and how many the user of an average row has, outliers aside.
+    row_count: int
     typical_size: float
 
 
@@ -62,6 +66,7 @@ def _find_frequent_keys(rows: DataFrame) -> FrequentKeys:
         popular=f"count_if({is_item} AND frequency > {popular})",
         hot=f"count_if({is_item} AND frequency > {hot})",
         heavy=f"count_if({is_user} AND frequency > {hot})",
+        rows=f"sum(IF({is_user}, frequency, 0))",
         # Each sampled row of a user sees a fair sample of that user's other rows.
         others=f"sum(IF({is_ordinary}, frequency * (sampled - 1D), 0))",
         sampled=f"sum(IF({is_ordinary}, sampled, 0))",
@@ -71,6 +76,7 @@ def _find_frequent_keys(rows: DataFrame) -> FrequentKeys:
         popular_count=found["popular"],
         hot_items=shard_counts(keys.where(is_item), ["item_id"]) if found["hot"] else None,
         heavy_users=shard_counts(keys.where(is_user), ["user_id"]) if found["heavy"] else None,
+        row_count=found["rows"] or 0,
         typical_size=1 + found["others"] / found["sampled"] if found["sampled"] else 1,
     )
 
@@ -79,10 +85,11 @@ class Memberships:
     """Distinct ``(user_id, item_id)`` pairs. Further columns are carried along.
 
     ``rows`` may hold the same pairs with repeats, if that is cheaper to read than ``pairs``.
+    ``frequent`` may be passed on from a relation that contains this one.
     """
 
-    def __init__(self, pairs: DataFrame, rows: DataFrame | None = None):
-        self._distinct = pairs
+    def __init__(self, pairs: DataFrame, rows: DataFrame | None = None, frequent: FrequentKeys | None = None):
+        self._distinct, self._frequent = pairs, frequent
         self.rows = pairs if rows is None else rows
 
     @classmethod
@@ -115,16 +122,19 @@ class Memberships:
         """The pairs whose user or item is (with ``left_anti``: is not) in the one column of ``keys``."""
         keys = materialize(keys.distinct())
         pairs, rows = (table.join(keys, keys.columns, how) for table in (self._distinct, self.rows))
-        return Memberships(pairs, rows)
+        return Memberships(pairs, rows, self.frequent)
 
     def around(self, users: DataFrame) -> "Memberships":
-        """The pairs of the items that the ``users`` have: all that their overlaps depend on."""
+        """The pairs that the overlaps of the ``users`` depend on; if they are few, those of their items."""
+        if users.count() * self.frequent.typical_size > _FEW_USERS * self.frequent.row_count:
+            return self
         return self.restricted(self.rows.join(users, "user_id", "left_semi").select("item_id"))
 
-    @cached_property
+    @property
     def frequent(self) -> FrequentKeys:
         """The keys that need care, found once."""
-        return _find_frequent_keys(self.rows)
+        self._frequent = self._frequent or _find_frequent_keys(self.rows)
+        return self._frequent
 
     def without_heavy_users(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` of the users whose items fit a task."""

@@ -30,9 +30,6 @@ SKETCH_ITEMS = 256
 # The share of sure pairs that the sketch join may miss in the worst case.
 _MISS_RATE = 0.02
 
-# For a draw of under this share of the users it pays to set the unrelated items aside first.
-_SMALL_DRAW = 0.02
-
 
 def membership_profile(visits: DataFrame, quantile_users: int = QUANTILE_USERS) -> DataFrame:
     """One row ``(memberships, users, businesses, p50, p90, p99)``, without shuffling the visits.
@@ -69,9 +66,7 @@ def edge_counts(
     while (threshold := lowest + len(estimates)) <= highest:
         drawn = users.withColumn("chance", F.least(F.col("rows") * rate, F.lit(1.0)))
         drawn = drawn.where(uniform("user_id", 2) < F.col("chance"))
-        is_small_draw = rate * (found["total"] or 0) < _SMALL_DRAW * found["count"]
-        relevant = memberships.around(drawn) if is_small_draw else memberships
-        sums = _scaled_degrees(relevant, drawn, threshold, highest)
+        sums = _scaled_degrees(memberships.around(drawn), drawn, threshold, highest)
         for level in range(threshold, highest + 1):
             edges, variance = sums.get(level, (0.0, math.inf))
             if level * rate < 1 and STANDARD_ERRORS * math.sqrt(variance) > error * edges:

@@ -81,6 +81,15 @@ def test_bad_threshold_is_rejected(threshold):
         require_threshold(threshold)
 
 
+def test_the_pairs_of_a_few_users_need_only_their_items(spark):
+    visits = spark.range(1_000).selectExpr("id AS user_id", "explode(sequence(id, id + 3)) AS business_id")
+    users = spark.range(500, 501).toDF("user_id")
+    nearby = Memberships.from_table(visits).around(users)
+    result = overlap_pairs(nearby, 3, involving=users).select("a", "b", "shared")
+    assert_rows(result, [(499, 500, 3), (500, 501, 3)])
+    assert nearby.pairs.count() == 16
+
+
 def test_items_that_everyone_has_are_not_paired_out(spark):
     """Pairing the users of the three hubs would take 3e10 rows."""
     visits = spark.range(150_000).selectExpr(
