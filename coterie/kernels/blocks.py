@@ -32,15 +32,15 @@ def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Block:
     """Edges ``a[i]``-``b[i]`` between ``size`` numbered vertices, with their adjacency lists.
 
-    The arcs that leave a vertex are numbered consecutively from its ``first_arc``.
+    The arcs that leave a vertex are numbered consecutively from its ``first_arc``, sorted by target
+    so that no floating-point sum depends on the order in which the edges arrived.
     """
 
     def __init__(self, size: int, a: np.ndarray, b: np.ndarray):
         self.size, self.a, self.b = size, a, b
-        ends = np.concatenate([a, b])
-        order = np.argsort(ends, kind="stable")
-        self.source = ends[order]
-        self.target = np.concatenate([b, a])[order]
+        ends, others = np.concatenate([a, b]), np.concatenate([b, a])
+        order = np.argsort(ends * size + others)
+        self.source, self.target = ends[order], others[order]
         self.edge = np.tile(np.arange(len(a)), 2)[order]
         self.degree = np.bincount(ends, minlength=size)
         self.first_arc = np.cumsum(self.degree) - self.degree

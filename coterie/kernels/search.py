@@ -10,9 +10,10 @@ from coterie.kernels.blocks import Block
 # Roots are searched together until they can reach this many arcs, which bounds the memory.
 ARCS_PER_WAVE = 1_000_000
 
-# Shares are summed as multiples of 1/GRID, which add up exactly, and tiny remainders. Equal scores
-# therefore come out equal in whatever order their terms arrive.
-GRID = 1024.0
+# A share is summed in two parts, multiples of 1/GRID and of 1/FINE_GRID. Thousands of either add up
+# without rounding, so equal scores come out equal in whatever order their terms arrive.
+GRID = 2.0**10
+FINE_GRID = 2.0**52
 
 
 class Level(NamedTuple):
@@ -82,7 +83,8 @@ def arc_credit(block: Block, roots: np.ndarray, by_paths: bool = False) -> np.nd
             else:
                 share = (credit / np.bincount(level.child))[level.child]
             coarse = np.rint(share * GRID) / GRID
-            for total, term in zip(sums, (coarse, share - coarse, share * share)):
+            fine = np.rint((share - coarse) * FINE_GRID) / FINE_GRID
+            for total, term in zip(sums, (coarse, fine, share * share)):
                 np.add.at(total, level.arc, term)
             credit = 1 + np.bincount(level.parent, share, len(levels[depth - 1].node))
     return sums

@@ -1,5 +1,7 @@
 """How two groupings of the same users relate: to each other, and over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,31 +11,33 @@ from coterie.operators.tallies import add_up
 from coterie.scratch import materialize
 
 
-def agreement(rows: DataFrame, found: str, given: str) -> DataFrame:
+def agreement(rows: DataFrame, found: str, given: str, by: Sequence[str] = ()) -> DataFrame:
     """One row ``(users, found_groups, given_groups, purity, nmi, ari)`` for two grouping columns.
 
     ``nmi`` divides the mutual information by the mean of the two entropies; ``ari`` is the adjusted
-    Rand index (Hubert and Arabie, 1985). A measure whose denominator is 0 is null.
+    Rand index (Hubert and Arabie, 1985). A measure whose denominator is 0 is null. With ``by`` there is
+    one row for each value of these columns.
     """
-    cells = materialize(rows.groupBy(found, given).agg(F.count("*").alias("n")))
+    cells = materialize(rows.groupBy(*by, found, given).agg(F.count("*").alias("n")))
 
-    def sums(name: str) -> list[str]:
-        return [
-            f"count(*) AS {name}_groups",
-            f"sum(double(n) * (n - 1) / 2) AS {name}_pairs",
-            f"IF(count(*) > 1, ln(sum(n)) - sum(n * ln(n)) / sum(n), 0) AS {name}_entropy",
-        ]
+    def sums(groups: DataFrame, name: str, *further: str) -> DataFrame:
+        return groups.groupBy(*by).agg(
+            F.expr(f"count(*) AS {name}_groups"),
+            F.expr(f"sum(double(n) * (n - 1) / 2) AS {name}_pairs"),
+            F.expr(f"IF(count(*) > 1, ln(sum(n)) - sum(n * ln(n)) / sum(n), 0) AS {name}_entropy"),
+            *map(F.expr, further),
+        )
 
-    by_found = cells.groupBy(found).agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    by_given = cells.groupBy(given).agg(F.sum("n").alias("n"))
-    figures = add_up(
-        [
-            cells.selectExpr("sum(n) AS users", *sums("joint")),
-            by_found.selectExpr("sum(most) AS pure", *sums("found")),
-            by_given.selectExpr(*sums("given")),
-        ]
-    ).withColumn("pairs", F.expr("double(users) * (users - 1) / 2"))
+    by_found = cells.groupBy(*by, found).agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    by_given = cells.groupBy(*by, given).agg(F.sum("n").alias("n"))
+    parts = [
+        sums(cells, "joint", "sum(n) AS users"),
+        sums(by_found, "found", "sum(most) AS pure"),
+        sums(by_given, "given"),
+    ]
+    figures = add_up(parts, by).withColumn("pairs", F.expr("double(users) * (users - 1) / 2"))
     return figures.selectExpr(
+        *by,
         "users",
         "found_groups",
         "given_groups",

@@ -121,14 +121,14 @@ class Memberships:
     def restricted(self, keys: DataFrame, how: str = "left_semi") -> "Memberships":
         """The pairs whose user or item is (with ``left_anti``: is not) in the one column of ``keys``."""
         keys = materialize(keys.distinct())
-        pairs, rows = (table.join(keys, keys.columns, how) for table in (self._distinct, self.rows))
-        return Memberships(pairs, rows, self.frequent)
+        join = self.join_users if keys.columns == ["user_id"] else self.join_items
+        return Memberships(join(self._distinct, keys, how), join(self.rows, keys, how), self.frequent)
 
     def around(self, users: DataFrame) -> "Memberships":
         """The pairs that the overlaps of the ``users`` depend on; if they are few, those of their items."""
         if users.count() * self.frequent.typical_size > _FEW_USERS * self.frequent.row_count:
             return self
-        return self.restricted(self.rows.join(users, "user_id", "left_semi").select("item_id"))
+        return self.restricted(self.join_users(self.rows, users, "left_semi").select("item_id"))
 
     @property
     def frequent(self) -> FrequentKeys:

@@ -32,7 +32,7 @@ _MISS_RATE = 0.02
 
 
 def membership_profile(visits: DataFrame, quantile_users: int = QUANTILE_USERS) -> DataFrame:
-    """One row ``(memberships, users, businesses, p50, p90, p99)``, without shuffling the visits.
+    """One row ``(memberships, users, businesses, p50, p90, p99)``, shuffling only a sample.
 
     The counts are HyperLogLog estimates with an error of about 1%. The quantiles of businesses per
     user are taken from about ``quantile_users`` users, or from all if there are no more.

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import scoped
+from coterie.operators.comparison import agreement
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap import overlap_pairs
+from coterie.operators.propagation import propagate_labels
 from coterie.operators.similarity import shared_items, similarity_graph
 from coterie.operators.tallies import add_up
 from coterie.scratch import materialize
@@ -35,15 +37,29 @@ def graph_summary(memberships: Memberships, threshold: int) -> DataFrame:
     )
 
 
-def threshold_sweep(memberships: Memberships, lowest: int, highest: int) -> DataFrame:
-    """``(threshold, vertices, edges, components, largest)`` for each threshold of the range.
-
-    One overlap join serves all thresholds, and their graphs are taken apart in one run.
-    """
+def _threshold_graphs(memberships: Memberships, lowest: int, highest: int) -> Graph:
+    """The graphs of a range of thresholds as one, from a single overlap join. Ids carry their threshold."""
     copies = overlap_pairs(memberships, lowest).selectExpr(
         "a", "b", f"explode(sequence({lowest}, int(least(shared, {highest})))) AS threshold"
     )
-    graphs = Graph(copies.select(scoped("threshold", "a"), scoped("threshold", "b")))
+    return Graph(copies.select(scoped("threshold", "a"), scoped("threshold", "b")))
+
+
+def threshold_stability(memberships: Memberships, lowest: int, highest: int) -> DataFrame:
+    """``(threshold, users, nmi, ari)``: how a threshold's communities agree with those one lower.
+
+    They are compared on the users of the higher threshold, so one without edges has no row.
+    """
+    labels = propagate_labels(_threshold_graphs(memberships, lowest, highest))
+    labels = materialize(labels.selectExpr("id.scope AS threshold", "id.id AS id", "label.id AS label"))
+    lower = labels.selectExpr("threshold + 1 AS threshold", "id", "label AS lower")
+    figures = agreement(labels.join(lower, ["threshold", "id"]), "label", "lower", by=["threshold"])
+    return figures.select("threshold", "users", "nmi", "ari")
+
+
+def threshold_sweep(memberships: Memberships, lowest: int, highest: int) -> DataFrame:
+    """``(threshold, vertices, edges, components, largest)`` for each threshold of the range."""
+    graphs = _threshold_graphs(memberships, lowest, highest)
     sizes = connected_components(graphs).where("id = component")
     components = sizes.groupBy(F.col("component.scope").alias("threshold")).agg(
         F.sum("size").alias("vertices"),

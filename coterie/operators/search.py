@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.kernels.blocks import Block, number_ids
-from coterie.kernels.search import GRID, arc_credit, path_counts, searches
+from coterie.kernels.search import FINE_GRID, GRID, arc_credit, path_counts, searches
 from coterie.operators.components import Columns, Components, map_tasks
 from coterie.operators.graph import Graph
 from coterie.operators.skew import spread_join
@@ -213,6 +213,6 @@ class JoinSearch:
             "neighbour AS child",
             "id AS parent",
             f"{coarse} AS coarse",
-            f"share - {coarse} AS fine",
+            f"rint((share - {coarse}) * {FINE_GRID}D) / {FINE_GRID}D AS fine",
             "share * share AS squares",
         )

@@ -75,11 +75,7 @@ def salted_join(
 
 
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    at_most: int | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
     """A :func:`salted_join` that first finds the hot keys of ``rows``."""
     return salted_join(rows, lookup, on, hot_keys(rows, on, at_most), how)
@@ -109,4 +105,5 @@ def tiled_self_join(
         ).withColumn("_tile", F.expr(f"least(_own, _other) * {MAX_STRIPES} + greatest(_own, _other)"))
         on, once = [key, "_tile"], f"x._own <> y._own OR _tile = x._own * {MAX_STRIPES + 1}"
     left = rows if left_only is None else rows.where(left_only)
-    return left.alias("x").join(rows.alias("y"), on).where(once)
+    # A broadcast would copy every tile to every task and leave the pairs to the few that read the rows.
+    return left.alias("x").join(rows.alias("y").hint("merge"), on).where(once)

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coterie.functions.formats import betweenness_line
 from coterie.operators import betweenness, distances
 from coterie.operators.bridges import bridges
 from coterie.operators.components import Components
+from coterie.operators.ordering import with_place
 from coterie.operators.search import Search
 from coterie.plans.inputs import friend_graph, link_graph, visit_graph
+from coterie.scratch import materialize
+from coterie.sources.reports import betweenness_order
 
 
 def bfs_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,13 @@ def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return betweenness.edge_betweenness(Components(friend_graph(spark, data_dir)))
 
 
+def betweenness_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the betweenness report for the similarity graph of the visits."""
+    scores = materialize(betweenness.edge_betweenness(Components(visit_graph(spark, data_dir))))
+    line = betweenness_line("a", "b", "betweenness").alias("line")
+    return with_place(scores, betweenness_order()).select("place", line)
+
+
 def vertex_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who brokers between others in the similarity graph: the credit that each user relays."""
     return betweenness.vertex_load(Components(visit_graph(spark, data_dir)))

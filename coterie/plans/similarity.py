@@ -48,6 +48,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_reports.threshold_sweep(memberships, LOWEST_THRESHOLD, HIGHEST_THRESHOLD)
 
 
+def threshold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the label propagation communities change from each threshold to the next."""
+    memberships = visit_memberships(spark, data_dir)
+    return overlap_reports.threshold_stability(memberships, LOWEST_THRESHOLD, HIGHEST_THRESHOLD)
+
+
 def jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users who share at least half of their joint businesses, so heavy users match few."""
     memberships = visit_memberships(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in ``similarity``."""
 
-from coterie.plans.inputs_sql import COMPONENTS, THRESHOLD, VISIT_GRAPH, similarity_graph
+from coterie.plans.inputs_sql import COMPONENTS, LABELS, THRESHOLD, VISIT_GRAPH, similarity_graph
 
 USER_BUSINESS_SETS = f"""WITH {VISIT_GRAPH}
 SELECT user_id, count(*) AS business_count, list(business_id ORDER BY business_id) AS businesses
@@ -37,6 +37,28 @@ FROM (SELECT count(*) AS n FROM components GROUP BY component))"""
     for threshold in range(4, 13)
 )
 
+_LABELS_BY_THRESHOLD = "\nUNION ALL\n".join(
+    f"SELECT {t} AS threshold, id, label FROM (WITH {similarity_graph(threshold=t)}, {LABELS} FROM labels)"
+    for t in range(4, 13)
+)
+
+THRESHOLD_STABILITY = f"""WITH runs AS ({_LABELS_BY_THRESHOLD}),
+members AS (
+    SELECT x.threshold, count(*) OVER (PARTITION BY x.threshold) AS n,
+           count(*) OVER (PARTITION BY x.threshold, x.label, y.label) AS in_both,
+           count(*) OVER (PARTITION BY x.threshold, x.label) AS in_x,
+           count(*) OVER (PARTITION BY x.threshold, y.label) AS in_y
+    FROM runs x JOIN runs y ON y.id = x.id AND y.threshold = x.threshold - 1),
+sums AS (
+    SELECT threshold, count(*) AS users, avg(ln(n * in_both / (in_x * in_y))) AS information,
+           avg(ln(n / in_x) + ln(n / in_y)) / 2 AS mean_entropy,
+           sum(in_both - 1) AS agreeing, sum(in_x + in_y - 2) / 2 AS most,
+           sum(in_x - 1) * sum(in_y - 1) / nullif(sum(n - 1), 0) AS by_chance
+    FROM members GROUP BY threshold)
+SELECT threshold, users, information / nullif(mean_entropy, 0) AS nmi,
+       (agreeing - by_chance) / nullif(most - by_chance, 0) AS ari
+FROM sums"""
+
 JACCARD_PAIRS = f"""WITH {VISIT_GRAPH}
 SELECT a, b, shared, shared / (x.size + y.size - shared) AS jaccard
 FROM overlap JOIN sizes x ON x.user_id = a JOIN sizes y ON y.user_id = b

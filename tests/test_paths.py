@@ -12,7 +12,16 @@ from coterie.operators.sampled_betweenness import sampled_betweenness
 from coterie.operators.search import Search
 from coterie.settings import TASK_EDGES
 from tests import brute, laws
-from tests.support import assert_rows, frame, graph_of, letters, overridden, random_edges, rows_of
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_rows,
+    frame,
+    graph_of,
+    letters,
+    overridden,
+    random_edges,
+    rows_of,
+)
 
 ASYMMETRIC = letters("ac ad ae af bd bf ce ef")
 EDGES = random_edges(1, [16, 13, 5], 0.25) + ASYMMETRIC + letters("xy")
@@ -92,6 +101,14 @@ def test_symmetric_edges_tie_when_the_roots_span_many_tasks(spark):
     assert_rows(scores.groupBy(betweenness.tied_score()).count(), [(hops / 12, len(torus))])
 
 
+def test_scores_do_not_depend_on_row_order_or_partitioning_in_any_bit(spark):
+    edges = random_edges(11, [500, 40], 0.02)
+    first = rows_of(betweenness.edge_betweenness(Components(graph_of(spark, edges))))
+    with overridden(spark, MANY_PARTITIONS | {"spark.sql.shuffle.partitions": 3, TASK_EDGES: 3_000}):
+        second = rows_of(betweenness.edge_betweenness(Components(graph_of(spark, edges[::-1]))))
+    assert sorted(first) == sorted(second)
+
+
 def test_oversized_components_are_estimated_from_vertex_pairs(spark):
     edges = random_edges(9, [30, 25], 0.2) + ASYMMETRIC
     exact = rows_of(betweenness.path_weighted_betweenness(Components(graph_of(spark, edges))))

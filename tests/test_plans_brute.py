@@ -7,7 +7,7 @@ import pytest
 from coterie.plans import communities, divisive, estimates, paths, whole_jobs
 from coterie.plans.inputs_sql import EXPORT_GRAPH, FRIEND_GRAPH, LINK_GRAPH, VISIT_GRAPH
 from tests import brute
-from tests.support import assert_rows, edges_from
+from tests.support import assert_rows, edges_from, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,16 @@ def test_divisive_job(spark, tables, sql):
     assert_rows(whole_jobs.divisive_job(spark, tables), expected)
 
 
+def test_betweenness_lines(spark, tables, similar):
+    scores = brute.betweenness(similar)
+    ranked = sorted(scores, key=lambda edge: (-round(scores[edge], 9), edge))
+    lines = [(n, *line.rsplit(", ", 1)) for n, line in rows_of(paths.betweenness_lines(spark, tables))]
+    assert_rows(
+        [(n, edge, float(score)) for n, edge, score in lines],
+        [(n, f"('{a}', '{b}')", float(scores[a, b])) for n, (a, b) in enumerate(ranked, 1)],
+    )
+
+
 def test_modularity_sweep(spark, tables, friend_search):
     assert_rows(divisive.modularity_sweep(spark, tables), friend_search.sweep)
 
