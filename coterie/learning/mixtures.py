@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
 from coterie.operators.tallies import add_up
-from coterie.scratch import materialize, measure
+from coterie.scratch import discard, materialize, measure
 
 # Imagined extra pairs per taste, which keep a user or item with few pairs from being too certain.
 USER_SMOOTHING = 0.05
@@ -28,7 +28,9 @@ class TasteModel:
         self._names = [f"t{taste}" for taste in range(tastes)]
         self._count(self._first_parts())
         for _ in range(iterations):
+            outdated = (self._parts, self._counts)
             self._count(self._next_parts())
+            discard(*outdated)
 
     def _first_parts(self) -> DataFrame:
         """Users who have much in common tend to share their min-hash, and so their first taste."""

@@ -9,7 +9,7 @@ from coterie.kernels.removal import peel
 from coterie.operators.components import Columns, Components, connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.tallies import add_up
-from coterie.scratch import materialize, measure
+from coterie.scratch import discard, materialize, measure
 
 
 def triangles(graph: Graph) -> DataFrame:
@@ -89,9 +89,10 @@ def _cores_by_h_index(graph: Graph) -> DataFrame:
     cores, found = measure(graph.degrees.selectExpr("id", start), total="sum(core)")
     at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
     while True:
-        before = found["total"]
+        outdated, before = cores, found["total"]
         around = graph.inbox(cores).groupBy("id", "core").count()
         bounds = around.select("id", F.least("core", at_least).cast("int").alias("core"))
         cores, found = measure(bounds.groupBy("id").agg(F.max("core").alias("core")), total="sum(core)")
+        discard(outdated)
         if found["total"] == before:
             return cores

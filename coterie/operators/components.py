@@ -57,7 +57,7 @@ def connected_components(graph: Graph, vertices: DataFrame | None = None) -> Dat
 
 def _described_components(graph: Graph) -> DataFrame:
     """``(id, component, size, edges)``: each vertex with its component's name and two sizes."""
-    if _is_small(graph):
+    if is_small(graph):
         return _finish(graph)
     clusters = materialize(_contract(graph, seed=0))
     described = clusters.groupBy("cluster").agg(
@@ -80,7 +80,7 @@ def _contract(graph: Graph, seed: int) -> DataFrame:
     )
     between = graph.with_ends(leaders.drop("degree"), graph.edges.select("a", "b"))
     rest = Graph(between.select(*ordered_pair("leader_a", "leader_b")).where("a <> b").distinct())
-    if _is_small(rest):
+    if is_small(rest):
         above = _finish(rest).selectExpr("id AS leader", "component AS cluster")
     else:
         above = _contract(rest, seed + 1).selectExpr("id AS leader", "cluster")
@@ -88,7 +88,8 @@ def _contract(graph: Graph, seed: int) -> DataFrame:
     return labels.selectExpr("id", "coalesce(cluster, leader) AS cluster", "degree")
 
 
-def _is_small(graph: Graph) -> bool:
+def is_small(graph: Graph) -> bool:
+    """Whether the whole graph is no larger than a broadcast."""
     return graph.edge_count <= min(_SMALL_EDGES, TASK_EDGES.of(graph.spark))
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.components import Components
+from coterie.operators.components import Components, is_small
 from coterie.operators.graph import Graph
 from coterie.operators.search import JoinSearch, Search
 from coterie.scratch import materialize
-from coterie.settings import TASK_EDGES
 
 
 def _distance_sums(components: Components) -> DataFrame:
@@ -42,8 +41,7 @@ def landmark_distances(graph: Graph, landmarks: int) -> DataFrame:
     """``(landmark, id, hops)`` from the vertices with most neighbours, smaller id first on ties."""
     roots = graph.degrees.orderBy(F.desc("degree"), "id").limit(landmarks)
     # For so few roots it would cost more to take a large graph apart than to search it by joins.
-    is_large = graph.edge_count > TASK_EDGES.of(graph.spark)
-    search = JoinSearch(graph, roots) if is_large else Search(Components(graph), roots)
+    search = Search(Components(graph), roots) if is_small(graph) else JoinSearch(graph, roots)
     return search.levels().toDF("landmark", "id", "hops")
 
 

@@ -26,7 +26,7 @@ from coterie.operators.components import Columns, Components, connected_componen
 from coterie.operators.graph import Graph
 from coterie.operators.ordering import running_totals
 from coterie.operators.skew import spread_join
-from coterie.scratch import materialize, measure
+from coterie.scratch import discard, materialize, measure
 
 _FIGURES = ("size", "volume", "ends", "squares", "cut")
 _SCHEMA = "component {id}, step bigint, parent {id}, piece {id}, " + ", ".join(
@@ -88,7 +88,8 @@ def _by_halving(schedule: DataFrame) -> DataFrame:
     )
     rows = materialize(edges.unionByName(probes.union(vertices), allowMissingColumns=True))
     for bit in reversed(range(found["last"].bit_length())):
-        rows = materialize(_halve(rows, bit))
+        outdated, rows = rows, materialize(_halve(rows, bit))
+        discard(outdated)
 
     ends = rows.selectExpr("*", "posexplode(array(u, v)) AS (side, end)")
     pieces = ends.groupBy("step", F.col("end.id").alias("piece"), "end.size", "end.volume").agg(

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from coterie.sources.paths import locate
 # Where new tables go: the folder of the thread's innermost scope, or else the process's own.
 _folder: ContextVar[str] = ContextVar("scratch_folder", default=f"coterie-{uuid.uuid4().hex}")
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 _WRITE_OPTIONS = {
     # The file size, which Spark checks before a broadcast, should be near the size in memory.
     "parquet.enable.dictionary": "false",
@@ -46,7 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing reads any more."""
+    for table in tables:
+        files, folder = locate(table.sparkSession, _written.pop(table))
+        files.delete(folder, True)
 
 
 def measure(rows: DataFrame, /, keep: str = "true", **aggregates: str) -> tuple[DataFrame, dict]:

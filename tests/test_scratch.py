@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.graph import Graph
-from coterie.scratch import materialize, measure, scratch_path, scratch_scope
+from coterie.scratch import discard, materialize, measure, scratch_path, scratch_scope
 from coterie.sources.paths import locate
 from tests import brute
 from tests.support import assert_rows, frame, random_edges
@@ -38,6 +38,16 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
+    table = materialize(spark.range(3))
+    files, part = locate(spark, table.inputFiles()[0])
+    discard(table)
+    assert not files.exists(part)
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(tmp_path / "own")))
+
+
 def test_measures_cover_the_rows_that_are_not_kept(spark):
     kept, found = measure(spark.range(5), keep="id > 2", total="sum(id)")
     assert found == {"count": 5, "total": 10}
