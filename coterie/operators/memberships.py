@@ -62,7 +62,6 @@ def _find_frequent_keys(rows: DataFrame) -> FrequentKeys:
     keys = estimate_frequencies(rows, [["user_id"], ["item_id"]], popular)
     keys, found = measure(
         keys.withColumn("code", F.monotonically_increasing_id()),
-        keep=f"frequency > IF({is_user}, {hot}, {popular})",
         popular=f"count_if({is_item} AND frequency > {popular})",
         hot=f"count_if({is_item} AND frequency > {hot})",
         heavy=f"count_if({is_user} AND frequency > {hot})",
@@ -72,7 +71,7 @@ def _find_frequent_keys(rows: DataFrame) -> FrequentKeys:
         sampled=f"sum(IF({is_ordinary}, sampled, 0))",
     )
     return FrequentKeys(
-        popular_items=keys.where(is_item).select("item_id", "frequency", "code"),
+        popular_items=keys.where(f"{is_item} AND frequency > {popular}").select("item_id", "frequency", "code"),
         popular_count=found["popular"],
         hot_items=shard_counts(keys.where(is_item), ["item_id"]) if found["hot"] else None,
         heavy_users=shard_counts(keys.where(is_user), ["user_id"]) if found["heavy"] else None,

@@ -11,8 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from coterie.sources.paths import locate
 
@@ -27,6 +26,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -61,11 +62,27 @@ def discard(*tables: DataFrame) -> None:
         files.delete(folder, True)
 
 
-def measure(rows: DataFrame, /, keep: str = "true", **aggregates: str) -> tuple[DataFrame, dict]:
-    """Take the ``count`` and the SQL ``aggregates`` of ``rows`` while materializing those to ``keep``."""
-    observation = Observation()
-    metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"count": "count(1)", **aggregates}.items()]
-    return materialize(rows.observe(observation, *metrics).where(keep)), observation.get
+def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and take the ``count`` and the SQL ``aggregates`` from the written table."""
+    table = materialize(rows)
+    metrics = [f"{sql} AS `{name}`" for name, sql in {"count": "count(1)", **aggregates}.items()]
+    return table, table.selectExpr(*metrics).collect()[0].asDict()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have each query in the block remove its shuffle files as it ends, unless the session says otherwise.
+
+    Spark would keep them until some later garbage collection, so that large steps pile up on disk.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 @contextmanager
