@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.operators.tallies import stack
 from coterie.sources.paths import finished_folders, locate
 
 
@@ -65,9 +64,11 @@ class SortedRuns:
             self.spark.sql(f"DROP TABLE {table}")
         return self._tables[run]
 
-    def rows(self) -> DataFrame:
-        """The rows of all runs."""
-        return stack(map(self.read, self.runs)) if self.runs else self.spark.read.schema(self.schema).parquet()
+    def rows(self, runs: Sequence[Run] | None = None) -> DataFrame:
+        """The rows of some ``runs``, by default all."""
+        # One plain scan: Spark 4.1 takes a union of bucketed scans for grouped by key, which it is not.
+        paths = [f"{self.folder}/{run.name}" for run in runs or self.runs]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def merge_anti_join(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key no run holds. They are shuffled and sorted once, for all runs."""
@@ -81,8 +82,7 @@ class SortedRuns:
         self.runs.append(self._write(rows, combine, self.batches, self.batches, level=0))
         while len(self.runs) >= self.fanout and self.runs[-self.fanout].level == self.runs[-1].level:
             full = self.runs[-self.fanout :]
-            rows = stack(map(self.read, full))
-            merged = self._write(rows, combine, full[0].first, full[-1].last, full[0].level + 1)
+            merged = self._write(self.rows(full), combine, full[0].first, full[-1].last, full[0].level + 1)
             self.runs[-self.fanout :] = [merged]
             # Runs that an earlier job wrote are passed over from now on, but not removed.
             for run in self._written.intersection(full):
