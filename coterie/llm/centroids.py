@@ -48,18 +48,22 @@ def boundary_lists(vectors: np.ndarray, centroids: np.ndarray, replicas: int, sl
 
 
 class CentroidGraph:
-    """Links each centroid to its ``degree`` nearest, and to those 1, 2, 4, ... rows after it.
+    """Links each centroid to its ``degree`` nearest, and to as many that count it among their nearest.
 
-    The latter links connect the graph, and let a search leave its start in few steps.
+    Without the latter nothing would lead to an outlier. Further links, to the centroids 1, 2, 4, ...
+    rows on, connect the graph and let a search leave its start in few steps.
     """
 
-    def __init__(self, centroids: np.ndarray, degree: int = 16):
+    def __init__(self, centroids: np.ndarray, degree: int = 12):
         self.centroids, count = centroids, len(centroids)
-        strides, links = 2 ** np.arange((count - 1).bit_length()), []
-        for block in row_blocks(count, count):
-            squared = squared_distances(centroids[block], centroids)
-            np.put_along_axis(squared, (np.arange(count)[block, None] + strides) % count, -1, axis=1)
-            links.append(_smallest(squared, degree + len(strides) + 1))
+        blocks, strides = row_blocks(count, count), 2 ** np.arange((count - 1).bit_length())
+        near = np.vstack([_smallest(squared_distances(centroids[b], centroids), degree + 1) for b in blocks])
+        reach = ((centroids - centroids[near[:, -1]]) ** 2).sum(axis=1)
+        fixed, links = np.hstack([near, (np.arange(count)[:, None] + strides) % count]), []
+        for block in blocks:
+            beyond_reach = squared_distances(centroids[block], centroids) - reach
+            np.put_along_axis(beyond_reach, fixed[block], -np.inf, axis=1)
+            links.append(_smallest(beyond_reach, fixed.shape[1] + degree))
         self.links = np.vstack(links)
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
