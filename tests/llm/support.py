@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections.abc import Callable
 
 import sentencepiece
@@ -35,3 +36,11 @@ def load_tokenizer(name: str) -> tuple[str, Callable[[str], int]]:
         return path, lambda text: len(model.encode(text))
     tokenizer = Tokenizer.from_file(path)
     return path, lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_no_python(rows: DataFrame) -> None:
+    assert not re.search("Python|Pandas|InArrow", physical_plan(rows))
