@@ -6,6 +6,7 @@ further columns are read as :mod:`coterie.llm.documents` says, and no documents
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coterie.llm.decontamination import Benchmark
 from coterie.llm.lines import dedup_lines
@@ -23,8 +24,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each long line that five documents hold out of all but the last. Every row stays."""
-    return dedup_lines(docs, min_chars=40, min_documents=5, with_counts=False)
+    """Take each long line that five documents hold out of all but the last, and renew ``n_chars``."""
+    cleaned = dedup_lines(docs, min_chars=40, min_documents=5, with_counts=False)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
