@@ -12,7 +12,7 @@ from coterie.operators.components import Components
 from coterie.operators.graph import Graph
 from coterie.operators.search import Search
 from coterie.operators.skew import spread_join
-from coterie.scratch import measure
+from coterie.scratch import Rounds, measure
 
 _HALVES = ("low", "high")
 
@@ -45,21 +45,22 @@ def bridges(graph: Graph) -> DataFrame:
 def _subtree_totals(nodes: DataFrame) -> DataFrame:
     """Total ``below`` and the hashes over each node's subtree, doubling the depth covered per pass."""
     nodes, found = measure(nodes.withColumn("ancestor", F.col("parent")), open="count(ancestor)")
+    rounds = Rounds(nodes.sparkSession)
     while found["open"]:
-        climbing = nodes.where("ancestor IS NOT NULL")
-        further = nodes.selectExpr("id AS ancestor", "ancestor AS next")
-        jumps = spread_join(climbing, further, ["ancestor"], at_most=found["open"])
-        rows = nodes.drop("ancestor").unionByName(
-            jumps.selectExpr(
-                """stack(2, ancestor, below, low, high, NULL, id, 0L, 0L, 0L, next)
-                   AS (id, below, low, high, ancestor)"""
-            ),
-            allowMissingColumns=True,
-        )
-        totals = rows.groupBy("id").agg(
-            F.sum("below").alias("below"),
-            *[F.bit_xor(half).alias(half) for half in _HALVES],
-            *[F.max(link).alias(link) for link in ("parent", "ancestor")],
-        )
-        nodes, found = measure(totals, open="count(ancestor)")
+        with rounds.next():
+            nodes, found = measure(_jump(nodes, found["open"]), open="count(ancestor)")
     return nodes
+
+
+def _jump(nodes: DataFrame, climbers: int) -> DataFrame:
+    """Add each node's totals to its ``ancestor``, and move on to that node's ancestor."""
+    further = nodes.selectExpr("id AS ancestor", "ancestor AS next")
+    jumps = spread_join(nodes.where("ancestor IS NOT NULL"), further, ["ancestor"], at_most=climbers)
+    sent = jumps.selectExpr(
+        "stack(2, ancestor, below, low, high, NULL, id, 0L, 0L, 0L, next) AS (id, below, low, high, ancestor)"
+    )
+    return nodes.drop("ancestor").unionByName(sent, allowMissingColumns=True).groupBy("id").agg(
+        F.sum("below").alias("below"),
+        *[F.bit_xor(half).alias(half) for half in _HALVES],
+        *[F.max(link).alias(link) for link in ("parent", "ancestor")],
+    )

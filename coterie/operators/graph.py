@@ -1,5 +1,7 @@
 """An undirected graph as an edge table, with the hub-safe joins that all graph operators share."""
 
+from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,6 +37,7 @@ class Graph:
         self.spark = edges.sparkSession
         self.edges, found = measure(edges)
         self.edge_count: int = found["count"]
+        self._origin = copy_context()
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "Graph":
@@ -65,13 +68,14 @@ class Graph:
 
     @cached_property
     def _hubs(self) -> DataFrame | None:
-        return hot_keys(self.arcs, ["id"], self.edge_count)
+        # The list goes into the scratch folder of the edges, whichever scope first asks for it.
+        return self._origin.run(hot_keys, self.arcs, ["id"], self.edge_count)
 
     def join_vertices(
-        self, rows: DataFrame, values: DataFrame, on: str, how: str = "inner"
+        self, rows: DataFrame, values: DataFrame, on: str, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """Join per-edge ``rows`` to per-vertex ``values``, spreading the rows of hubs."""
-        return salted_join(rows, values, [on], self._hubs, how)
+        return salted_join(rows, values, [on, *also_on], self._hubs, how)
 
     def with_ends(self, values: DataFrame, edges: DataFrame | None = None) -> DataFrame:
         """The ``edges`` (all by default) with each column ``x`` of ``values`` as ``x_a``, ``x_b``."""

@@ -19,7 +19,7 @@ from coterie.operators.graph import Graph
 from coterie.operators.partition import Partition
 from coterie.operators.propagation import propagate_labels
 from coterie.operators.skew import spread_join
-from coterie.scratch import materialize, measure
+from coterie.scratch import Workspace, isolated, materialize, measure
 
 
 @dataclass
@@ -42,6 +42,10 @@ def louvain_communities(graph: Graph, tolerance: float = 0.02) -> DataFrame:
     """
     if tolerance <= 0:
         raise ValueError(f"the tolerance must be positive, not {tolerance}")
+    return isolated(graph.spark, lambda: _communities(graph, tolerance))
+
+
+def _communities(graph: Graph, tolerance: float) -> DataFrame:
     alone = graph.vertices.selectExpr("id", "id AS label")
     if not graph.edge_count:
         return alone.toDF("id", "community")
@@ -83,6 +87,8 @@ def _climb(
     tolerance: float,
 ) -> _Standing:
     """Let a ``share`` of the units take their best step until little is left to gain."""
+    spark = standing.units.spark
+    held = Workspace(spark)
     for attempt in count():
         if standing.gain <= tolerance:
             break
@@ -92,13 +98,16 @@ def _climb(
             takers = offers.orderBy(F.desc("gain"), "id").limit(1)
         else:
             takers = offers.where(uniform("id", attempt) < share)
-        after = step(standing, takers)
+        with Workspace(spark) as tried:
+            after = step(standing, takers)
         if after.q > standing.q:
-            standing = after
-        elif single:
+            held.clear()
+            standing, held = after, tried
+            continue
+        tried.clear()
+        if single:
             break
-        else:
-            share /= 2
+        share /= 2
     return standing
 
 

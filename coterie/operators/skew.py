@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from coterie.scratch import measure
 from coterie.settings import HOT_KEY_ROWS
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 0.1% of the rows
-# and is joined like any other.
-MAX_HOT_KEYS = 1_000
+# Bounds the broadcast list of hot keys. A key that misses the list holds under 0.001% of the rows,
+# and is left to adaptive execution.
+MAX_HOT_KEYS = 100_000
 MIN_SHARDS = 16
 MAX_SHARDS = 4_096
 
@@ -58,17 +58,19 @@ def salted_join(
 ) -> DataFrame:
     """Join with the ``rows`` of each ``hot`` key dealt over shards, and its ``lookup`` rows copied.
 
-    ``hot`` comes from :func:`hot_keys`; ``how`` is inner, left, left_semi or left_anti.
+    ``hot`` comes from :func:`hot_keys`, for all columns ``on`` or the first few. ``how`` is inner, left,
+    left_semi or left_anti.
     """
     on = list(on)
     if hot is None:
         return rows.join(lookup, on, how)
-    shards = F.broadcast(hot.toDF(*on, "_shards"))
+    keys = on[: len(hot.columns) - 1]
+    shards = F.broadcast(hot.toDF(*keys, "_shards"))
     count = F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(shards, on, "left").select(
+    dealt = rows.join(shards, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), count).cast("int").alias("_shard")
     )
-    copied = lookup.join(shards, on, "left").select(
+    copied = lookup.join(shards, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_shard")
     )
     return dealt.join(copied, [*on, "_shard"], how).drop("_shard")

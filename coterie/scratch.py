@@ -6,7 +6,7 @@ table survives the loss of executors, and its true size lets Spark decide what i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -47,10 +47,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _write(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written[table] = path
     return table
 
@@ -85,17 +87,56 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+class Workspace:
+    """A new scratch folder, which takes the tables that are written inside a ``with`` block on it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._name = spark, f"{_folder.get()}/{uuid.uuid4().hex}"
+
+    def __enter__(self) -> "Workspace":
+        self._outer = _folder.set(self._name)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _folder.reset(self._outer)
+
+    def clear(self) -> None:
+        """Remove the folder. Nothing may read its tables any more."""
+        files, folder = locate(self._spark, f"{_shared_folder(self._spark)}/{self._name}")
+        files.delete(folder, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block of work a new scratch folder, and remove that folder when the block ends.
 
     Write or collect the results inside the block: afterwards they can no longer be computed.
     """
-    name = f"coterie-{uuid.uuid4().hex}"
-    files, folder = locate(spark, f"{_shared_folder(spark)}/{name}")
-    outer = _folder.set(name)
-    try:
-        yield
-    finally:
-        _folder.reset(outer)
-        files.delete(folder, True)
+    with Workspace(spark) as space:
+        try:
+            yield
+        finally:
+            space.clear()
+
+
+def isolated(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``work``, and remove all other tables that it wrote."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(work(), path)
+
+
+class Rounds:
+    """Scratch space for a loop in which a round reads no tables but those of the round before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._previous = spark, None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one round. When it ends, the tables of the round before are removed."""
+        with Workspace(self._spark) as space:
+            yield
+        if self._previous:
+            self._previous.clear()
+        self._previous = space

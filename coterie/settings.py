@@ -27,3 +27,13 @@ HOT_KEY_ROWS = Limit("spark.coterie.hotKeyRows", 250_000)
 
 # An item with more rows than this is kept out of the pair join wherever that loses no pair.
 POPULAR_ITEM_ROWS = Limit("spark.coterie.popularItemRows", 512)
+
+# A search by joins takes its roots in batches that reach about this many root-vertex pairs.
+SEARCH_PAIRS = Limit("spark.coterie.searchPairs", 5_000_000_000)
+
+# A piece with more vertices times edges is rescored by many tasks. Below that, one task is done
+# sooner than a round of Spark jobs.
+PIECE_WORK = Limit("spark.coterie.pieceWork", 8_000_000)
+
+# The folders among which a stream divides a stored table, so that a small batch reads only some.
+TABLE_BUCKETS = Limit("spark.coterie.tableBuckets", 16)

@@ -3,11 +3,12 @@
 import math
 import random
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import combinations
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
-from coterie.scratch import scratch_scope
+from coterie.scratch import scratch_path, scratch_scope
 
 
 def frame(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -59,22 +60,37 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+_runs: dict[tuple[Callable, str], Future] = {}
+
+
 def run_together(spark, analyses: Iterable[Callable], folder: str) -> Callable[[Callable], pa.Table]:
-    """Run analyses side by side, as small ones leave most cores idle; returns a lookup of the results."""
+    """Run analyses side by side, as small ones leave most cores idle; returns a lookup of the results.
+
+    An analysis runs once per folder, however many tests ask for it.
+    """
 
     def run(analysis: Callable) -> pa.Table:
         with scratch_scope(spark):
             return analysis(spark, folder).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
-        futures = {analysis: pool.submit(run, analysis) for analysis in analyses}
-    return lambda analysis: futures[analysis].result()
+        for analysis in analyses:
+            if (analysis, folder) not in _runs:
+                _runs[analysis, folder] = pool.submit(run, analysis)
+    return lambda analysis: _runs[analysis, folder].result()
+
+
+def scratch_tables(spark) -> int:
+    """How many tables lie in the innermost scratch scope."""
+    folder = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    return len(list(folder.rglob("table-*")))
 
 
 def selected(request, parameter: str) -> list:
     """The values of a parameter in those tests of the requesting module that are going to run."""
     tests = [item for item in request.session.items if item.module is request.module]
-    return [test.callspec.params[parameter] for test in tests]
+    values = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    return [params[parameter] for params in values if parameter in params]
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
