@@ -28,11 +28,11 @@ _SMALL_EDGES = 200_000
 
 
 def map_tasks(
-    rows: DataFrame, work: Callable[[pa.Table], Iterable[Columns]], schema: str
+    rows: DataFrame, work: Callable[[pa.Table], Iterable[Columns]], schema: str, id_column: str = "a"
 ) -> DataFrame:
     """Run ``work`` on each partition of ``rows``, whose size the caller has bounded.
 
-    ``{id}`` in the ``schema`` stands for the type of the vertex ids in column ``a``.
+    ``{id}`` in the ``schema`` stands for the type of the vertex ids in the ``id_column``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +40,7 @@ def map_tasks(
         if filled:
             yield from map(pa.record_batch, work(pa.Table.from_batches(filled)))
 
-    return rows.mapInArrow(run, schema.format(id=rows.schema["a"].dataType.simpleString()))
+    return rows.mapInArrow(run, schema.format(id=rows.schema[id_column].dataType.simpleString()))
 
 
 def connected_components(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
@@ -112,9 +112,9 @@ class Components:
     ``vertices`` holds ``(id, component, size, edges)``; the last two count the component's.
     """
 
-    def __init__(self, graph: Graph, task_edges: int | None = None):
+    def __init__(self, graph: Graph):
         self.graph = graph
-        self.task_edges = min(task_edges or math.inf, TASK_EDGES.of(graph.spark))
+        self.task_edges = TASK_EDGES.of(graph.spark)
         self.is_bounded = f"edges <= {self.task_edges}"
         self.vertices, found = measure(
             _described_components(graph),
@@ -161,14 +161,19 @@ class Components:
         work: Callable[[Block, pa.Array, pa.Table], Columns],
         schema: str,
         edges: DataFrame | None = None,
+        where: str = "true",
+        min_tasks: int = 1,
     ) -> DataFrame:
-        """Pack the bounded components into tasks and run ``work(block, ids, edges)`` in each."""
+        """Pack the bounded components that meet ``where`` into tasks, and run ``work(block, ids, edges)``.
+
+        Work that costs more than its edges tell asks for ``min_tasks``.
+        """
 
         def run(table: pa.Table) -> Iterator[Columns]:
             ids, (a, b) = number_ids(table["a"], table["b"])
             yield work(Block(len(ids), a, b), ids, table)
 
         cores = self.graph.spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(self.graph.edge_count / self.task_edges))
-        packed = self.label_edges(edges, self.is_bounded).repartition(tasks, "component")
+        tasks = max(cores, min_tasks, math.ceil(self.graph.edge_count / self.task_edges))
+        packed = self.label_edges(edges, f"{self.is_bounded} AND {where}").repartition(tasks, "component")
         return map_tasks(packed.drop("component"), run, schema)

@@ -6,9 +6,11 @@ give the same rows, and :class:`Search` puts them together.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,18 @@ from coterie.kernels.search import FINE_GRID, GRID, arc_credit, path_counts, sea
 from coterie.operators.components import Columns, Components, map_tasks
 from coterie.operators.graph import Graph
 from coterie.operators.skew import spread_join
-from coterie.operators.tallies import stack
-from coterie.scratch import materialize, measure
+from coterie.operators.tallies import add_up, stack
+from coterie.scratch import discard, isolated, materialize, measure
+from coterie.settings import SEARCH_PAIRS
 
 # Work is counted in roots times edges. A component's roots are cut into slices of about
 # SLICE_WORK, but of at least SLICE_ROOTS, since each slice needs its own copy of the edges.
 SLICE_WORK = 2_000_000
 SLICE_ROOTS = 64
 
+# Edges that are copied to many slices travel in bundles of about this many.
+_BUNDLE_EDGES = 4_096
+
 
 class Search:
     """Shortest paths from each of the distinct ``roots`` (``id``); by default from every vertex."""
@@ -40,18 +46,37 @@ class Search:
             counts = marked.where("is_root").groupBy("component").agg(F.count("*").alias("roots"))
             vertices = spread_join(marked, counts, ["component"], at_most=found["count"])
             work = found["work"] or 0
-        self._parts: list[BlockSearch | JoinSearch] = [BlockSearch(components, vertices.where(bounded), work)]
-        if components.any_oversized:
-            large_roots = vertices.where(f"is_root AND NOT {bounded}")
-            self._parts.append(JoinSearch(components.oversized_graph, large_roots))
+        self.blocks = BlockSearch(components, vertices.where(bounded), work)
+        self._components, self._large_roots = components, vertices.where(f"is_root AND NOT {bounded}")
+
+    def _gather(self, ask: Callable[..., DataFrame], sum_by: list[str] | None = None) -> DataFrame:
+        """Put what one ``ask``s of the blocks together with the answers for each batch of other roots.
+
+        With ``sum_by`` each batch is folded into the sums so far, so that only one table is kept.
+        """
+        answers: list[DataFrame] = []
+        if self._components.any_oversized:
+            graph = self._components.oversized_graph
+            pairs = self._large_roots.selectExpr("coalesce(sum(double(size)), 0)").first()[0]
+            batches = math.ceil(pairs / SEARCH_PAIRS.of(graph.spark))
+
+            def answer(batch: int) -> DataFrame:
+                rows = ask(JoinSearch(graph, self._large_roots.where(f"pmod(hash(id), {batches}) = {batch}")))
+                return add_up([rows, *answers], sum_by) if sum_by else rows
+
+            for batch in range(batches):
+                answers.append(isolated(graph.spark, partial(answer, batch)))
+                if sum_by and batch:
+                    discard(answers.pop(0))
+        return stack([ask(self.blocks), *answers])
 
     def levels(self) -> DataFrame:
         """``(root, node, level)`` for every vertex a root reaches, itself included."""
-        return stack(part.levels() for part in self._parts)
+        return self._gather(lambda search: search.levels())
 
     def level_sizes(self) -> DataFrame:
         """``(root, level, nodes)``: how many vertices lie at each distance from 1 upwards."""
-        return stack(part.level_sizes() for part in self._parts)
+        return self._gather(lambda search: search.level_sizes(), sum_by=["root", "level"])
 
     def parents(self) -> DataFrame:
         """``(root, node, parents, path_count)`` for every vertex a root reaches, but not itself.
@@ -59,7 +84,7 @@ class Search:
         ``parents`` are the neighbours one hop nearer the root, sorted; ``path_count`` counts the
         shortest paths between the two.
         """
-        return stack(part.parents() for part in self._parts)
+        return self._gather(lambda search: search.parents())
 
     def shares(self, by_paths: bool = False) -> DataFrame:
         """``(child, parent, coarse, fine, squares)``: partial sums of the credit passed upwards.
@@ -68,7 +93,7 @@ class Search:
         among its parents, or ``by_paths`` in proportion to their shortest paths. ``coarse + fine``
         sums the shares and ``squares`` their squares. One direction of an edge may have many rows.
         """
-        return stack(part.shares(by_paths) for part in self._parts)
+        return self._gather(lambda search: search.shares(by_paths), sum_by=["child", "parent"])
 
 
 class BlockSearch:
@@ -85,24 +110,29 @@ class BlockSearch:
         tasks = max(cores, math.ceil(most_copied / components.task_edges))
         # Consecutive slices go to consecutive tasks, so no task gets a component twice.
         slices = f"ceil(least(roots * edges / {SLICE_WORK}, roots / {SLICE_ROOTS}, {tasks}))"
-        plan = vertices.selectExpr("id AS a", "component", f"{slices} AS slices")
-        copies = graph.join_vertices(graph.edges.select("a", "b"), plan, "a").selectExpr(
-            "component", "a", "b", "explode(sequence(0, slices - 1)) AS slice"
-        )
+        plan = vertices.selectExpr("id AS a", "component", "edges", f"{slices} AS slices")
+        edges = graph.join_vertices(graph.edges.select("a", "b"), plan, "a")
+        if work / SLICE_ROOTS > components.task_edges:
+            # Bundling spreads a component over many tasks before it is copied, and leaves few rows to copy.
+            bundle = F.expr(f"pmod(hash(a, b), ceil(edges / {_BUNDLE_EDGES}))")
+            edges = edges.groupBy("component", "slices", bundle).agg(F.expr("collect_list(struct(a, b)) AS ends"))
+            edges = edges.select("component", "slices", "ends.a", "ends.b")
+        copies = edges.selectExpr("component", "a", "b", "explode(sequence(0, slices - 1)) AS slice")
         starts = vertices.where("is_root").selectExpr(
             "component", "id AS root", f"pmod(xxhash64(id), {slices}) AS slice"
         )
         task = F.expr(f"CAST(pmod(hash(component) + slice, {tasks}) AS int)")
         self._rows = stack([copies, starts]).repartitionById(tasks, task).select("a", "b", "root")
 
-    def _run(
-        self, work: Callable[[Block, np.ndarray, pa.Array], Iterable[Columns]], schema: str
-    ) -> DataFrame:
+    def run(self, work: Callable[[Block, np.ndarray, pa.Array], Iterable[Columns]], schema: str) -> DataFrame:
+        """Run ``work(block, roots, ids)`` in every task; ``ids`` names the block's numbered vertices."""
+
         def run(rows: pa.Table) -> Iterable[Columns]:
-            ids, (a, b, roots) = number_ids(*(column.drop_null() for column in rows.columns))
+            columns = (pc.list_flatten(c) if pa.types.is_list(c.type) else c.drop_null() for c in rows.columns)
+            ids, (a, b, roots) = number_ids(*columns)
             return work(Block(len(ids), a, b), roots, ids)
 
-        return map_tasks(self._rows, run, schema)
+        return map_tasks(self._rows, run, schema, id_column="root")
 
     def levels(self) -> DataFrame:
         def work(block: Block, roots: np.ndarray, ids: pa.Array) -> Iterator[Columns]:
@@ -114,7 +144,7 @@ class BlockSearch:
                         "level": np.full(len(level.node), depth, np.int32),
                     }
 
-        return self._run(work, "root {id}, node {id}, level int")
+        return self.run(work, "root {id}, node {id}, level int")
 
     def level_sizes(self) -> DataFrame:
         def work(block: Block, roots: np.ndarray, ids: pa.Array) -> Iterator[Columns]:
@@ -124,7 +154,7 @@ class BlockSearch:
                     depths = np.full(len(root), depth, np.int32)
                     yield {"root": ids.take(root), "level": depths, "nodes": nodes}
 
-        return self._run(work, "root {id}, level int, nodes bigint")
+        return self.run(work, "root {id}, level int, nodes bigint")
 
     def parents(self) -> DataFrame:
         def work(block: Block, roots: np.ndarray, ids: pa.Array) -> Iterator[Columns]:
@@ -139,7 +169,7 @@ class BlockSearch:
                         "path_count": paths,
                     }
 
-        return self._run(work, "root {id}, node {id}, parents array<{id}>, path_count double")
+        return self.run(work, "root {id}, node {id}, parents array<{id}>, path_count double")
 
     def shares(self, by_paths: bool) -> DataFrame:
         def work(block: Block, roots: np.ndarray, ids: pa.Array) -> Iterator[Columns]:
@@ -147,7 +177,7 @@ class BlockSearch:
             ends = {"child": ids.take(block.target), "parent": ids.take(block.source)}
             yield {**ends, "coarse": coarse, "fine": fine, "squares": squares}
 
-        return self._run(work, "child {id}, parent {id}, coarse double, fine double, squares double")
+        return self.run(work, "child {id}, parent {id}, coarse double, fine double, squares double")
 
 
 class JoinSearch:
@@ -183,7 +213,8 @@ class JoinSearch:
 
     def _to_parents(self, values: DataFrame, above: DataFrame) -> DataFrame:
         """Send the ``values`` of one level to the parents ``above``, adding those parents' paths."""
-        return self._graph.messages(values).join(above.select("root", "id", "paths"), ["root", "id"])
+        sent, parents = self._graph.messages(values), above.select("root", "id", "paths")
+        return self._graph.join_vertices(sent, parents, "id", also_on=["root"])
 
     def parents(self) -> DataFrame:
         arcs = stack(

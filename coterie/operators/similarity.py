@@ -9,6 +9,7 @@ from coterie.operators.graph import Graph, at_end
 from coterie.operators.memberships import Memberships
 from coterie.operators.ordering import top_per_group
 from coterie.operators.overlap import overlap_pairs
+from coterie.operators.skew import hot_keys, salted_join
 from coterie.operators.tallies import add_up
 from coterie.scratch import materialize, measure
 
@@ -81,7 +82,10 @@ def shared_items(memberships: Memberships, pairs: DataFrame) -> DataFrame:
         for end in ("smaller", "larger")
     )
     candidates = memberships.join_users(smaller, oriented, on="smaller")
-    return candidates.join(larger, ["larger", "item_id"]).drop("smaller", "larger")
+    # A user and an item get one row for each partner with that item, so only a hot item makes many.
+    key = ["larger", "item_id"]
+    hot = None if memberships.frequent.hot_items is None else hot_keys(candidates, key)
+    return salted_join(candidates, larger, key, hot).drop("smaller", "larger")
 
 
 def count_shared(memberships: Memberships, pairs: DataFrame) -> DataFrame:

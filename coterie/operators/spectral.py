@@ -5,6 +5,7 @@ that order is taken. By Cheeger's inequality its conductance is at most sqrt(2 *
 """
 
 import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from coterie.operators.components import Columns, Components
 from coterie.operators.graph import Graph
 from coterie.operators.ordering import running_totals
 from coterie.operators.skew import spread_join
-from coterie.operators.tallies import add_up
-from coterie.scratch import materialize, measure
+from coterie.operators.tallies import add_up, stack
+from coterie.scratch import Rounds, isolated, materialize
 
 # The relative residual at which the iteration by joins stops.
 _RESIDUAL = 0.02
@@ -27,7 +28,7 @@ _RESIDUAL = 0.02
 def bisect(graph: Graph) -> DataFrame:
     """``(id, component, side)``; both sides occur in every component, its smallest id on side 0."""
     components = Components(graph)
-    positions = materialize(_positions(components))
+    positions = isolated(graph.spark, lambda: _positions(components))
 
     # An edge enters the cut at its earlier end and leaves it at its later one.
     ends = graph.with_ends(positions).selectExpr(
@@ -61,44 +62,57 @@ def _positions(components: Components) -> DataFrame:
     positions = components.map_bounded(work, "id {id}, component {id}, position double")
     if not components.any_oversized:
         return positions
-    # There is at most one such name per task of edges.
-    names = components.vertices.where(f"id = component AND NOT {components.is_bounded}").select("id")
-    for (name,) in names.collect():
-        edges = components.label_edges().where(F.col("component") == name)
-        placed = _positions_by_joins(Graph(edges.select("a", "b")))
-        positions = positions.unionByName(placed.withColumn("component", F.lit(name)))
-    return positions
+    graph = Graph(components.oversized_edges().select("a", "b"))
+    vertices = graph.degrees.join(components.labels, "id")
+    vectors = vertices.withColumns({"key": F.xxhash64("component"), "x": uniform("id", 0), "settled": F.lit(False)})
+    rounds = Rounds(graph.spark)
+    while not vectors.where("NOT settled").isEmpty():
+        with rounds.next():
+            vectors = materialize(vectors.where("settled").unionByName(_lanczos(graph, vectors.where("NOT settled"))))
+    return positions.unionByName(vectors.selectExpr("id", "component", "x AS position"))
 
 
-def _positions_by_joins(graph: Graph) -> DataFrame:
-    """Lanczos iteration on one connected graph, with each basis vector a written table.
+def _lanczos(graph: Graph, start: DataFrame) -> DataFrame:
+    """Improve the vector ``x`` of every component at once, and tell whether it is ``settled``.
 
     Vectors are orthogonal under the degree-weighted product, so the operator is the mean over a
-    vertex's neighbours and the vector to stay clear of is the constant one.
+    vertex's neighbours and the vector to stay clear of is the constant one. Each basis vector is a
+    written table. Only a few numbers per component ``key`` are collected, and there is at most one
+    such component per task of edges.
     """
-    volume = 2 * graph.edge_count
-
-    def normalized(vector: DataFrame) -> tuple[DataFrame, float]:
-        vector, found = measure(vector, mean=f"sum(degree * x) / {volume}", square="sum(degree * x * x)")
-        norm = math.sqrt(max(found["square"] - volume * found["mean"] ** 2, 0))
-        return vector.withColumn("x", F.try_divide(F.col("x") - found["mean"], F.lit(norm))), norm
-
-    best = graph.degrees.withColumn("x", uniform("id", 0))
-    residual = math.inf
-    while residual > _RESIDUAL:
-        basis, alphas, betas = [normalized(best)[0]], [], []
-        while residual > _RESIDUAL and len(basis) <= BASIS_LENGTH:
-            means = graph.messages(basis[-1]).groupBy("id").agg(F.avg("x").alias("image"))
-            rows, found = measure(basis[-1].join(means, "id"), alpha="sum(degree * x * image)")
-            rest = F.col("image") - found["alpha"] * F.col("x")
-            if betas:
-                rows = rows.join(basis[-2].selectExpr("id", "x AS earlier"), "id")
-                rest -= betas[-1] * F.col("earlier")
-            vector, norm = normalized(rows.select("id", "degree", rest.alias("x")))
-            basis.append(vector)
-            alphas.append(found["alpha"])
-            betas.append(norm)
-            weights, residual = best_combination(alphas, betas)
-        terms = [v.withColumn("x", F.col("x") * float(weight)) for v, weight in zip(basis, weights)]
-        best = add_up(terms, ["id", "degree"])
-    return best.selectExpr("id", "x AS position")
+    vertex = ["id", "component", "key", "degree"]
+    alphas, betas, weights, settled, basis = defaultdict(list), defaultdict(list), {}, {}, []
+    rows = materialize(start.selectExpr(*vertex, "x AS rest", "0D AS x"))
+    while True:
+        scales = {}
+        for key, (volume, total, square) in _sums(rows, "degree", "degree * rest", "degree * rest * rest").items():
+            norm = math.sqrt(max(square - total**2 / volume, 0))
+            if basis:
+                betas[key].append(norm)
+                weights[key], residual = best_combination(alphas[key], betas[key])
+                settled[key] = residual <= _RESIDUAL
+            if not settled.get(key):
+                scales[key] = [total / volume, norm]
+        if not scales or len(basis) == BASIS_LENGTH:
+            break
+        unit = _with_value(rows, scales).selectExpr(*vertex, "(rest - value[0]) / value[1] AS x", "value[1] * x AS back")
+        means = graph.messages(unit.select("id", "x")).groupBy("id").agg(F.avg("x").alias("image"))
+        basis.append(materialize(unit.join(means, "id")))
+        products = _sums(basis[-1], "degree * x * image")
+        for key, (alpha,) in products.items():
+            alphas[key].append(alpha)
+        rows = _with_value(basis[-1], products).selectExpr(*vertex, "image - value[0] * x - back AS rest", "x")
+    mixes = {key: {"weights": weights[key].tolist(), "settled": bool(settled[key])} for key in weights}
+    terms = _with_value(stack(vector.withColumn("n", F.lit(n)) for n, vector in enumerate(basis)), mixes)
+    return add_up([terms.selectExpr(*vertex, "value.settled", "x * value.weights[n] AS x")], [*vertex, "settled"])
+
+
+def _sums(rows: DataFrame, *terms: str) -> dict[int, list[float]]:
+    totals = rows.groupBy("key").agg(*[F.expr(f"double(sum({term}))") for term in terms])
+    return {key: values for key, *values in totals.collect()}
+
+
+def _with_value(rows: DataFrame, values: dict[int, object]) -> DataFrame:
+    """The ``rows`` whose ``key`` has a ``value``, with that value."""
+    table = pa.table({"key": pa.array(list(values), pa.int64()), "value": list(values.values())})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "key")
