@@ -7,56 +7,67 @@ through; a new entry first drops the entries smaller than itself. Sorting the ed
 trail at removal gives exactly the one-by-one order, and equal trails are simultaneous.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.kernels.blocks import Block
 from coterie.kernels.removal import removal_trails
-from coterie.operators.betweenness import TIE_DECIMALS, edge_betweenness, tied_score
+from coterie.operators.betweenness import TIE_DECIMALS, fold_shares, tied_score
 from coterie.operators.components import Columns, Components, connected_components
 from coterie.operators.divisive import number_steps, state_scores
 from coterie.operators.graph import Graph
+from coterie.operators.search import SLICE_WORK, Search
 from coterie.operators.skew import spread_join
 from coterie.operators.splits import split_table
-from coterie.scratch import materialize, scratch_path
-
-# A task rescores a piece after every removal, so it takes only pieces this small. The roots of
-# larger pieces are spread over the cluster, one removal at a time.
-PIECE_EDGES = 20_000
+from coterie.scratch import Rounds, materialize, scratch_path
+from coterie.settings import PIECE_WORK
 
 
 def recomputed_schedule(graph: Graph) -> DataFrame:
     """``(a, b, step)``: the order of removal within each original component."""
+    removed, rounds = scratch_path(graph.spark, "removed"), Rounds(graph.spark)
+    rest = Graph(graph.edges.selectExpr("a", "b", "CAST(array() AS array<double>) AS trail"))
+    schema = rest.edges.schema
+    while rest is not None:
+        with rounds.next():
+            rest = _remove_edges(Components(rest), removed)
+    trails = graph.spark.read.schema(schema).parquet(removed)
+    return number_steps(trails, F.col("trail"), graph.edge_count)
+
+
+def _remove_edges(pieces: Components, removed: str) -> Graph | None:
+    """Append edges to the table ``removed``, and return what is left of the costly pieces, if any.
+
+    A task takes a cheap piece apart completely. A costly one is rescored with its roots spread over
+    the cluster, and loses only its top edges.
+    """
 
     def finish(block: Block, ids: pa.Array, edges: pa.Table) -> Columns:
         trails = removal_trails(block, edges["trail"].to_pylist(), TIE_DECIMALS)
         return {"a": ids.take(block.a), "b": ids.take(block.b), "trail": trails}
 
-    removed = scratch_path(graph.spark, "removed")
-    rest = Graph(graph.edges.selectExpr("a", "b", "CAST(array() AS array<double>) AS trail"))
-    schema = rest.edges.schema
-    while True:
-        pieces = Components(rest, PIECE_EDGES)
-        finished = pieces.map_bounded(finish, "a {id}, b {id}, trail array<double>")
-        finished.write.mode("append").parquet(removed)
-        if not pieces.any_oversized:
-            break
-        marked = _mark_top_edges(pieces.oversized_graph)
-        marked.where("is_top").drop("is_top").write.mode("append").parquet(removed)
-        rest = Graph(marked.where("NOT is_top").drop("is_top"))
-    trails = graph.spark.read.schema(schema).parquet(removed)
-    return number_steps(trails, F.col("trail"), graph.edge_count)
+    cheap = f"({pieces.is_bounded} AND double(size) * edges <= {PIECE_WORK.of(pieces.graph.spark)})"
+    work, costly = pieces.vertices.selectExpr(f"sum(IF({cheap}, edges, 0))", f"count_if(NOT {cheap})").first()
+    schema, tasks = "a {id}, b {id}, trail array<double>", math.ceil((work or 0) / SLICE_WORK)
+    pieces.map_bounded(finish, schema, where=cheap, min_tasks=tasks).write.mode("append").parquet(removed)
+    if not costly:
+        return None
+    marked = _mark_top_edges(pieces, f"NOT {cheap}")
+    marked.where("is_top").drop("is_top").write.mode("append").parquet(removed)
+    return Graph(marked.where("NOT is_top").drop("is_top"))
 
 
-def _mark_top_edges(graph: Graph) -> DataFrame:
-    """``(a, b, trail, is_top)`` after one more removal in every piece."""
-    pieces = Components(graph)
-    marks = edge_betweenness(pieces).select("a", "b", (-tied_score()).alias("mark"))
-    edges = materialize(pieces.label_edges().join(marks, ["a", "b"]))
+def _mark_top_edges(pieces: Components, where: str) -> DataFrame:
+    """``(a, b, trail, is_top)`` after one more removal in every piece that meets ``where``."""
+    shares = Search(pieces, pieces.vertices.where(where).select("id")).shares()
+    marks = fold_shares(shares).select("a", "b", (-tied_score()).alias("mark"))
+    edges = materialize(pieces.label_edges(where=where).join(marks, ["a", "b"]))
     tops = edges.groupBy("component").agg(F.min("mark").alias("top"))
     return materialize(
-        spread_join(edges, tops, ["component"], at_most=graph.edge_count).selectExpr(
+        spread_join(edges, tops, ["component"], at_most=pieces.graph.edge_count).selectExpr(
             "a",
             "b",
             "array_append(filter(trail, earlier -> earlier >= top), top) AS trail",

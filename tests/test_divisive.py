@@ -4,8 +4,9 @@ import pytest
 
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.recomputed import recomputed_communities
+from coterie.settings import PIECE_WORK
 from tests import brute
-from tests.support import assert_rows, graph_of, letters, random_edges, rows_of
+from tests.support import assert_rows, graph_of, letters, overridden, random_edges, rows_of
 
 # Edges with their betweenness, (Q, components) of each state, and the best communities.
 KNOWN = {
@@ -76,6 +77,12 @@ def test_recomputed_keeps_the_order_across_pieces_with_tied_scores(spark):
     assert_rows(recomputed_communities(graph_of(spark, edges)), brute.recomputed(edges).items())
 
 
+def test_recomputed_is_the_same_when_costly_pieces_are_spread(spark):
+    edges = random_edges(4, [5, 9, 14], 0.3)
+    with overridden(spark, {PIECE_WORK: 150}):
+        assert_rows(recomputed_communities(graph_of(spark, edges)), brute.recomputed(edges).items())
+
+
 def test_the_earliest_of_equally_good_states_wins(spark):
     def is_tied(edges):
         scores = sorted(row[3] for row in brute.Divisive(edges).sweep)

@@ -1,16 +1,34 @@
 """Intermediate results live in the shared folder, where a lost task or executor cannot take them."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from coterie.operators.bridges import bridges
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.graph import Graph
-from coterie.scratch import discard, materialize, measure, scratch_path, scratch_scope
+from coterie.operators.louvain import louvain_communities
+from coterie.operators.recomputed import recomputed_schedule
+from coterie.scratch import (
+    Rounds,
+    discard,
+    isolated,
+    materialize,
+    measure,
+    scratch_path,
+    scratch_scope,
+    shuffles_freed,
+)
+from coterie.settings import PIECE_WORK
 from coterie.sources.paths import locate
 from tests import brute
-from tests.support import assert_rows, frame, random_edges
+from tests.support import assert_rows, frame, graph_of, letters, overridden, random_edges, scratch_tables
 
 
 def cluster_session(settings: dict):
@@ -48,10 +66,47 @@ def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
         discard(spark.read.parquet(str(tmp_path / "own")))
 
 
-def test_measures_cover_the_rows_that_are_not_kept(spark):
-    kept, found = measure(spark.range(5), keep="id > 2", total="sum(id)")
-    assert found == {"count": 5, "total": 10}
-    assert_rows(kept, [(3,), (4,)])
+def test_measures_come_with_the_table(spark):
+    table, found = measure(spark.range(3, 5), total="sum(id)")
+    assert found == {"count": 2, "total": 7}
+    assert_rows(table, [(3,), (4,)])
+
+
+def test_the_session_can_still_ship_a_model(spark):
+    assert_rows(DivisiveSearch(graph_of(spark, letters("ab"))).scores, [("a", "b", 0.5)])
+    examples = spark.range(8).select((F.col("id") > 3).cast("int").alias("label"), F.array("id").alias("features"))
+    examples = examples.withColumn("features", array_to_vector(F.col("features")))
+    predicted = LogisticRegression(maxIter=3).fit(examples).transform(examples)
+    assert predicted.where("prediction = label").count() == 8
+
+
+def test_rounds_and_isolated_work_leave_one_table(spark):
+    with scratch_scope(spark):
+        rounds, table = Rounds(spark), spark.range(1)
+        for _ in range(3):
+            with rounds.next():
+                table = isolated(spark, lambda: materialize(table).selectExpr("id + 1 AS id"))
+        assert scratch_tables(spark) == 1
+        assert_rows(table, [(3,)])
+
+
+def test_freeing_shuffles_leaves_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    with shuffles_freed(spark):
+        assert spark.conf.getAll != before
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("loop", [bridges, recomputed_schedule, louvain_communities])
+def test_leftover_tables_do_not_grow_with_the_rounds(spark, loop):
+    def leftovers(length: int) -> int:
+        with scratch_scope(spark):
+            loop(graph_of(spark, pairwise(map(str, range(length)))))
+            return scratch_tables(spark)
+
+    with overridden(spark, {PIECE_WORK: 20}), ThreadPoolExecutor() as pool:
+        short, long = pool.map(leftovers, [6, 24])
+    assert short == long
 
 
 def test_retried_tasks_count_once_and_nothing_is_held_by_executors(spark):
