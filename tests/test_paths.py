@@ -10,7 +10,7 @@ from coterie.operators.bridges import bridges
 from coterie.operators.components import Components, connected_components
 from coterie.operators.sampled_betweenness import sampled_betweenness
 from coterie.operators.search import Search
-from coterie.settings import TASK_EDGES
+from coterie.settings import SEARCH_PAIRS, TASK_EDGES
 from tests import brute, laws
 from tests.support import (
     MANY_PARTITIONS,
@@ -109,7 +109,17 @@ def test_scores_do_not_depend_on_row_order_or_partitioning_in_any_bit(spark):
     assert sorted(first) == sorted(second)
 
 
-def test_oversized_components_are_estimated_from_vertex_pairs(spark):
+def test_estimates_are_the_same_by_joins_and_in_batches_of_roots(spark):
+    edges = random_edges(9, [30, 25], 0.3) + ASYMMETRIC
+    in_tasks = rows_of(sampled_betweenness(graph_of(spark, edges), 0.15, first_roots=20))
+    with overridden(spark, {TASK_EDGES: 40, SEARCH_PAIRS: 700}):
+        assert_rows(sampled_betweenness(graph_of(spark, edges), 0.15, first_roots=20), in_tasks)
+    exact = rows_of(betweenness.path_weighted_betweenness(Components(graph_of(spark, edges))))
+    assert sum(row[2] for row in in_tasks) != pytest.approx(sum(row[2] for row in exact))
+    laws.check_betweenness_estimates(exact, in_tasks, 0.15)
+
+
+def test_oversized_components_are_estimated_within_the_error(spark):
     edges = random_edges(9, [30, 25], 0.2) + ASYMMETRIC
     exact = rows_of(betweenness.path_weighted_betweenness(Components(graph_of(spark, edges))))
     with overridden(spark, {TASK_EDGES: 40}):
