@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import uniform
-from coterie.operators.memberships import BROADCAST_ITEMS, Memberships, pair_rows, usable_rows
+from coterie.operators.memberships import Memberships, pair_rows, usable_rows
 from coterie.operators.ordering import top_per_group
 from coterie.operators.overlap import overlap_pairs
-from coterie.operators.similarity import least_overlap
-from coterie.operators.skew import spread_join, tiled_self_join
+from coterie.operators.skew import tiled_self_join
 from coterie.scratch import materialize, measure
-from coterie.settings import POPULAR_ITEM_ROWS
-
-# Quantiles from this many users have a rank error of about 0.0005.
-QUANTILE_USERS = 1_000_000
 
 # An estimate is accepted when this many standard errors fit into the allowed error.
 STANDARD_ERRORS = 4
@@ -31,11 +26,11 @@ SKETCH_ITEMS = 256
 _MISS_RATE = 0.02
 
 
-def membership_profile(visits: DataFrame, quantile_users: int = QUANTILE_USERS) -> DataFrame:
-    """One row ``(memberships, users, businesses, p50, p90, p99)``, shuffling only a sample.
+def membership_profile(visits: DataFrame) -> DataFrame:
+    """One row ``(memberships, users, businesses, p50, p90, p99)``.
 
     The counts are HyperLogLog estimates with an error of about 1%. The quantiles of businesses per
-    user are taken from about ``quantile_users`` users, or from all if there are no more.
+    user come from a summary of all users, with a rank error of 0.0001.
     """
     distinct = "hll_sketch_estimate(hll_sketch_agg(xxhash64({}), 14)) AS {}".format
     counts = usable_rows(visits).selectExpr(
@@ -43,8 +38,7 @@ def membership_profile(visits: DataFrame, quantile_users: int = QUANTILE_USERS)
         distinct("user_id", "users"),
         distinct("business_id", "businesses"),
     ).first()
-    drawn = visits.where(uniform("user_id", 1) < quantile_users / max(counts.users, 1))
-    sizes = pair_rows(drawn).distinct().groupBy("user_id").count()
+    sizes = pair_rows(visits).distinct().groupBy("user_id").count()
     return sizes.selectExpr("percentile_approx(count, array(0.5, 0.9, 0.99)) AS p").selectExpr(
         *[f"{value}L AS {name}" for name, value in counts.asDict().items()],
         *[f"p[{n}] AS {name}" for n, name in enumerate(("p50", "p90", "p99"))],
@@ -98,23 +92,26 @@ def sketched_pairs(
 ) -> DataFrame:
     """``(a, b, estimate)``: users with ``min_items`` whose estimated Jaccard reaches ``min_jaccard``.
 
-    A user is reduced to their smallest item hashes (Broder, 1997) and joins on the first few only,
-    enough to find about 98% of the pairs at ``sure_jaccard``. Their most popular items are passed
-    over. The sketches meet in that join, so no pair is shuffled before it is known to be similar.
+    A user is reduced to their smallest item hashes (Broder, 1997). Two users at ``sure_jaccard`` share
+    an item among the rarest few of each, their *prefix*, so a hub is no join key unless hubs alone make
+    users that similar. Of the prefix only the smallest hashes join, enough to find about 98% of those
+    pairs. The sketches meet in that join, so no pair is shuffled before it is known to be similar.
     """
-    passed_over = least_overlap(sure_jaccard, min_items) // 2
-    key_count = math.ceil(math.log(_MISS_RATE, 1 - sure_jaccard)) if sure_jaccard < 1 else 1
-    keyed = _sketches(memberships, min_items).selectExpr(
+    if not 0 < min_jaccard <= sure_jaccard <= 1:
+        raise ValueError(f"0 < min_jaccard <= sure_jaccard <= 1 does not hold for {min_jaccard}, {sure_jaccard}")
+    # A partner of equal size lacks at most 1 / (1 + sure_jaccard) of the prefix.
+    key_count = math.ceil(-math.log(_MISS_RATE, 1 + sure_jaccard))
+    prefix = f"slice(sort_array(arrays_zip(rows, sketch)), 1, size - int(ceil({sure_jaccard} * size)) + 1)"
+    keys = f"slice(sort_array(transform({prefix}, i -> struct(i.sketch AS key, i.rows AS rows))), 1, {key_count})"
+    users = _sketches(memberships, min_items).selectExpr(
         "user_id",
         "size",
-        "signature",
-        "size - bit_count(signature) AS slack",
-        "items.hashed AS sketch",
-        f"IF(size < {SKETCH_ITEMS}, {2**63 - 1}, array_max(items.hashed)) AS cutoff",
-        f"""inline(slice(sort_array(transform(
-                filter(items, (item, n) -> n >= {passed_over} OR item.rows IS NULL),
-                item -> struct(item.hashed AS key, item.rows AS rows))), 1, {key_count}))""",
+        "sketch",
+        "aggregate(sketch, 0L, (bits, hashed) -> bits | shiftleft(1L, int(hashed & 63))) AS signature",
+        f"IF(size < {SKETCH_ITEMS}, {2**63 - 1}, array_max(sketch)) AS cutoff",
+        f"{keys} AS keys",
     )
+    keyed = materialize(users).selectExpr("* EXCEPT (keys)", "size - bit_count(signature) AS slack", "inline(keys)")
     most_shared = "bit_count(x.signature & y.signature) + least(x.slack, y.slack)"
     candidates = tiled_self_join(keyed, "key", "user_id", "rows").where(
         f"x.user_id < y.user_id AND ({most_shared}) / greatest(x.size, y.size) >= {min_jaccard}D"
@@ -127,20 +124,17 @@ def sketched_pairs(
 
 
 def _sketches(memberships: Memberships, min_items: int) -> DataFrame:
-    """``(user_id, size, signature, items)``; the items are ``(rows, hashed)``, popular ones first."""
+    """``(user_id, size, sketch, rows)``; ``rows`` holds the frequency of each hash's item if it is popular."""
     if min_items > SKETCH_ITEMS:
         raise ValueError(f"a sketch cannot tell whether a user has more than {SKETCH_ITEMS} items")
-    hashed = memberships.rows.selectExpr("user_id", "xxhash64(item_id) AS hashed")
-    counts = hashed.groupBy("hashed").agg(F.count("*").alias("rows"))
-    popular, found = measure(counts.where(F.col("rows") > POPULAR_ITEM_ROWS.of(hashed.sparkSession)))
-    smallest = top_per_group(hashed.distinct(), "user_id", ["hashed"], SKETCH_ITEMS)
-    if found["count"] <= BROADCAST_ITEMS:
-        smallest = smallest.join(F.broadcast(popular), "hashed", "left")
-    else:
-        smallest = spread_join(materialize(smallest), popular, ["hashed"], "left")
-    sketches = smallest.groupBy("user_id").agg(
-        F.count("*").alias("size"),
-        F.expr("bit_or(shiftleft(1L, int(hashed & 63))) AS signature"),
-        F.sort_array(F.collect_list(F.struct("rows", "hashed")), asc=False).alias("items"),
+    hashed = memberships.with_popularity(memberships.rows)
+    hashed = hashed.selectExpr("user_id", "xxhash64(item_id) AS hashed", "frequency")
+    rows = memberships.without_heavy_users(hashed)
+    if (heavy := memberships.frequent.heavy_users) is not None:
+        theirs = hashed.join(F.broadcast(heavy), "user_id", "left_semi").distinct()
+        rows = rows.unionByName(top_per_group(theirs, "user_id", ["hashed"], SKETCH_ITEMS).drop("place"))
+    smallest = f"slice(sort_array(collect_set(struct(hashed, frequency))), 1, {SKETCH_ITEMS}) AS items"
+    users = rows.repartition("user_id").groupBy("user_id").agg(F.expr(smallest))
+    return users.where(F.size("items") >= min_items).selectExpr(
+        "user_id", "size(items) AS size", "items.hashed AS sketch", "items.frequency AS rows"
     )
-    return sketches.where(F.col("size") >= min_items)

@@ -7,11 +7,10 @@ import pytest
 
 from coterie.operators.betweenness import path_weighted_betweenness
 from coterie.operators.components import Components
-from coterie.operators.overlap_estimates import edge_counts, membership_profile
+from coterie.operators.overlap_estimates import edge_counts
 from coterie.plans import communities, estimates
 from coterie.plans.inputs import link_graph, visit_memberships
 from coterie.plans.inputs_sql import FRIEND_GRAPH, LINK_GRAPH, VISIT_GRAPH
-from coterie.sources.tables import read_table
 from tests import brute, laws
 from tests.support import MANY_PARTITIONS, edges_from, overridden, rows_of
 
@@ -54,14 +53,11 @@ def test_threshold_sizes(spark, larger_tables, larger_sql, first_users):
 def test_membership_profile(spark, larger_tables, larger_sql):
     pairs = larger_sql.execute(f"WITH {VISIT_GRAPH} FROM pairs").fetchall()
     sizes = np.array([len(items) for items in brute.item_sets(pairs).values()])
-    whole = estimates.approx_membership_profile(spark, larger_tables)
-    drawn = membership_profile(read_table(spark, larger_tables, "visits"), quantile_users=1_500)
-    for result, slack in ((whole, 0.005), (drawn, 0.05)):
-        (row,) = rows_of(result)
-        assert row[:3] == pytest.approx((len(pairs), len(sizes), len({item for _, item in pairs})), rel=0.05)
-        for fraction, value in zip((0.5, 0.9, 0.99), row[3:]):
-            assert value in sizes
-            assert np.mean(sizes < value) - slack <= fraction <= np.mean(sizes <= value) + slack
+    (row,) = rows_of(estimates.approx_membership_profile(spark, larger_tables))
+    assert row[:3] == pytest.approx((len(pairs), len(sizes), len({item for _, item in pairs})), rel=0.05)
+    for fraction, value in zip((0.5, 0.9, 0.99), row[3:]):
+        assert value in sizes
+        assert np.mean(sizes < value) - 0.005 <= fraction <= np.mean(sizes <= value) + 0.005
 
 
 def test_edge_betweenness(spark, larger_tables):

@@ -9,8 +9,9 @@ from coterie.operators import similarity, skew
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap import overlap_pairs, require_threshold
 from coterie.operators.overlap_estimates import sketched_pairs
+from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
 from tests import brute
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, overridden, rows_of
 
 SCHEMA = "user_id string, business_id string"
 
@@ -107,6 +108,23 @@ def test_a_jaccard_bound_keeps_hubs_above_the_least_overlap_out_of_the_join(spar
     assert_rows(result.groupBy("jaccard").count(), [(1.0, 30_000)])
 
 
+def test_hubs_form_no_bucket_of_sketches(spark):
+    items = "explode(concat(sequence(-6L, -1L), sequence(id div 2 * 8, id div 2 * 8 + 7))) AS business_id"
+    memberships = Memberships.from_table(spark.range(60_000).selectExpr("id AS user_id", items))
+    result = sketched_pairs(memberships, min_jaccard=0.5, sure_jaccard=0.6, min_items=7)
+    assert_rows(result.groupBy("estimate").count(), [(1.0, 30_000)])
+
+
+def test_sketches_find_pairs_whose_common_items_are_the_popular_ones(spark):
+    """Twins share 30 popular items and have 10 rare ones each; the user -1 is too heavy for a task."""
+    common = "transform(sequence(1, 30), n -> -1 - pmod(hash(id div 2, n), 10) - 10 * n)"
+    items = f"explode(IF(id < 0, sequence(-300L, 4000L), concat({common}, sequence(id * 10, id * 10 + 9))))"
+    with overridden(spark, {POPULAR_ITEM_ROWS: 5, HOT_KEY_ROWS: 1_000}):
+        visits = spark.range(-1, 400).selectExpr("id AS user_id", f"{items} AS business_id")
+        rows = rows_of(sketched_pairs(Memberships.from_table(visits), 0.5, 0.6, min_items=7))
+    assert all(b == a + 1 and estimate == 0.6 for a, b, estimate in rows) and len(rows) >= 0.98 * 200
+
+
 def test_nearest_users_in_a_crowd_that_is_all_similar(spark):
     """All 2e9 pairs reach the threshold. Each user's best match is their twin, then the first user."""
     visits = spark.range(60_000).selectExpr("id AS user_id", "explode(array(-1, -2, id div 2)) business_id")
