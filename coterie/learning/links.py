@@ -13,14 +13,11 @@ from coterie.scratch import materialize, measure
 # The model learns to find this share of the edges again after they were hidden.
 HIDDEN_SHARE = 0.2
 
-# With fewer examples of either outcome the pairs are scored by their Jaccard similarity alone.
-MIN_EXAMPLES = 20
-
 _FEATURES = "array(ln(common), allocation, jaccard, ln(low_degree), ln(high_degree))"
 
 
 def open_pairs(graph: Graph) -> DataFrame:
-    """``(a, b, common, jaccard, features)`` for the unlinked vertices with a common neighbour."""
+    """``(a, b, common, features)`` for the unlinked vertices with a common neighbour."""
     spokes = materialize(
         graph.with_ends(graph.degrees).selectExpr(
             "stack(2, a, degree_a, b, degree_b, b, degree_b, a, degree_a) AS (via, spokes, id, degree)"
@@ -35,19 +32,23 @@ def open_pairs(graph: Graph) -> DataFrame:
     )
     pairs = pairs.join(graph.edges, ["a", "b"], "left_anti")
     pairs = pairs.withColumn("jaccard", F.expr("common / (low_degree + high_degree - common)"))
-    return pairs.selectExpr("a", "b", "common", "jaccard", f"{_FEATURES} AS features")
+    return pairs.selectExpr("a", "b", "common", f"{_FEATURES} AS features")
 
 
 def predict_links(graph: Graph) -> DataFrame:
-    """``(a, b, common, score)`` for every open pair, by a logistic model learned from the graph."""
+    """``(a, b, common, score)`` for every open pair, by a logistic model learned from the graph.
+
+    If the examples show only one outcome, or there are none, every pair gets their smoothed share of links.
+    """
     hidden = uniform("a, b", 0) < HIDDEN_SHARE
     answers = graph.edges.where(hidden).selectExpr("a", "b", "1D AS label")
     examples = open_pairs(Graph(graph.edges.where(~hidden))).join(answers, ["a", "b"], "left")
     examples, found = measure(examples.select("features", "label").fillna(0.0), links="count_if(label = 1)")
 
     candidates = open_pairs(graph)
-    if min(found["links"], found["count"] - found["links"]) < MIN_EXAMPLES:
-        return candidates.selectExpr("a", "b", "common", "jaccard AS score")
+    if found["links"] in (0, found["count"]):
+        share = (found["links"] + 1) / (found["count"] + 2)
+        return candidates.select("a", "b", "common", F.lit(share).alias("score"))
     vectors = examples.withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(vectors)
     terms = [f"{float(weight)}D * features[{n}]" for n, weight in enumerate(model.coefficients)]

@@ -9,47 +9,64 @@ from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
 from coterie.operators.ordering import top_per_group
+from coterie.operators.overlap import overlap_pairs
 from coterie.operators.similarity import nearest_users
 from coterie.operators.tastes import first_unseen
 from coterie.scratch import materialize, measure
 
-# One common user is no evidence that two items go together.
-MIN_COMMON_USERS = 2
-
-# The size of the model per item.
-RELATED_ITEMS = 20
-
 # Imagined extra users of every item, which discount the estimates of rare items.
 SMOOTHING = 5
 
 
-def related_items(memberships: Memberships) -> DataFrame:
-    """``(item_id, related, score)``: the chance that a user of the item also has the related one."""
-    swapped = Memberships(memberships.pairs.selectExpr("item_id AS user_id", "user_id AS item_id"))
-    nearest = nearest_users(swapped, MIN_COMMON_USERS, RELATED_ITEMS).withColumnRenamed("user_id", "item_id")
-    return nearest.join(memberships.items, "item_id").selectExpr(
-        "item_id", "other_id AS related", f"shared / (users + {SMOOTHING}) AS score"
-    )
+def _best_offers(memberships: Memberships, users: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` new items of the ``users``, each reading the ``lists`` of their items to ``depth``.
+
+    A list entry scores the chance that a user of its item also has the other one.
+    """
+    model = lists.withColumnRenamed("user_id", "item_id").join(memberships.items, "item_id")
+    model = materialize(model.selectExpr("item_id", "place", "other_id", f"shared / (users + {SMOOTHING}) AS score"))
+    offers = memberships.join_items(memberships.join_users(memberships.pairs, users), model)
+    offers = offers.where("place <= depth").groupBy("user_id", F.col("other_id").alias("item_id"))
+    offers = offers.agg(F.expr("double(float(sum(score))) AS score"))
+    return materialize(_ranked(offers.join(memberships.pairs, ["user_id", "item_id"], "left_anti"), k))
 
 
-def recommend(memberships: Memberships, k: int, min_items: int) -> DataFrame:
+def _ranked(offers: DataFrame, k: int) -> DataFrame:
+    return top_per_group(offers, "user_id", [F.desc("score"), "item_id"], k)
+
+
+def recommend(
+    memberships: Memberships, k: int, min_items: int, related_items: int = 20, min_common_users: int = 2
+) -> DataFrame:
     """``(user_id, place, item_id, score)``: ``k`` new items for each user with ``min_items``.
 
-    Where the model offers fewer, the most popular items fill the list, with scores below zero.
+    Two items are related if they have ``min_common_users``. A user reads the first ``related_items`` of
+    each list, and further down if that gives too few. Only where no related item is left do the most
+    popular items fill up, with scores below zero.
     """
-    active = materialize(memberships.users.where(F.col("items") >= min_items).select("user_id"))
-    history = memberships.join_users(memberships.pairs, active)
-    offers = memberships.join_items(history, materialize(related_items(memberships)))
-    offers = offers.groupBy("user_id", F.col("related").alias("item_id"))
-    offers = offers.agg(F.expr("double(float(sum(score))) AS score"))
-    order = [F.desc("score"), "item_id"]
-    new = offers.join(memberships.pairs, ["user_id", "item_id"], "left_anti")
-    best = materialize(top_per_group(new, "user_id", order, k))
-
-    short, found = measure(active.join(best.where(F.col("place") == k), "user_id", "left_anti"))
-    if found["count"]:
-        popular = memberships.items.selectExpr("item_id", "-1 / users AS score")
-        merged = best.unionByName(first_unseen(memberships, short, popular, "score", k))
-        merged = merged.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-        best = top_per_group(merged, "user_id", order, k)
-    return best.select("user_id", "place", "item_id", "score")
+    swapped = Memberships(memberships.pairs.selectExpr("item_id AS user_id", "user_id AS item_id"))
+    lists = materialize(nearest_users(swapped, min_common_users, related_items))
+    active = materialize(memberships.users.where(F.col("items") >= min_items))
+    best = _best_offers(memberships, active.withColumn("depth", F.lit(related_items)), lists, k)
+
+    # A list as long as a user's own items plus k holds k new ones.
+    short = active.join(best.where(F.col("place") == k), "user_id", "left_anti")
+    short, found = measure(short.selectExpr("user_id", f"items + {k} AS depth"), depth="max(depth)")
+    if not found["count"]:
+        return best.select("user_id", "place", "item_id", "score")
+    readers = short.where(F.col("depth") > related_items)
+    theirs = memberships.join_users(memberships.pairs, readers, "left_semi").selectExpr("item_id AS user_id")
+    unread = lists.where(F.col("place") == related_items).join(theirs, "user_id", "left_semi")
+    unread, more = measure(unread.select("user_id"))
+    if more["count"]:
+        pairs = overlap_pairs(swapped, min_common_users, involving=unread)
+        entries = pairs.selectExpr("stack(2, a, b, b, a) AS (user_id, other_id)", "shared")
+        entries = swapped.join_users(entries, unread, "left_semi")
+        entries = top_per_group(entries, "user_id", [F.desc("shared"), "other_id"], found["depth"])
+        longer = lists.unionByName(entries.where(F.col("place") > related_items))
+        best = best.join(readers, "user_id", "left_anti").unionByName(_best_offers(memberships, readers, longer, k))
+
+    popular = memberships.items.selectExpr("item_id", "-1 / users AS score")
+    merged = best.unionByName(first_unseen(memberships, short.select("user_id"), popular, "score", k))
+    merged = merged.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    return _ranked(merged, k).select("user_id", "place", "item_id", "score")

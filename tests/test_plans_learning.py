@@ -12,13 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from coterie.learning.links import open_pairs, predict_links
 from coterie.learning.mixtures import TasteModel
+from coterie.learning.recommender import recommend
+from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
 from coterie.plans import learning
-from coterie.plans.inputs import visit_memberships
+from coterie.plans.inputs import HISTORY_ENDS, friend_links, linked_before, visit_memberships
 from coterie.plans.inputs_sql import FRIEND_GRAPH, VISIT_GRAPH, link_graph, similarity_graph
 from tests import brute
-from tests.support import assert_rows, edges_from, rows_of
+from tests.support import assert_rows, edges_from, graph_of, letters, memberships_of, rows_of
 
 NEW_YEAR = "epoch(DATE '2024-01-01')"
 
@@ -64,6 +67,22 @@ def test_link_scores_beat_common_neighbours(spark, larger_tables, larger_sql):
     assert score >= common + 0.03
 
 
+def test_link_scores_are_learned_on_a_small_graph_too(spark, tables):
+    past = Graph.from_links(friend_links(spark, tables).where(linked_before(HISTORY_ENDS)))
+    rows = rows_of(learning.link_prediction(spark, tables).join(open_pairs(past), ["a", "b", "common"]))
+    inputs, log_odds = np.array([[1, *row[4]] for row in rows]), [math.log(r[3] / (1 - r[3])) for r in rows]
+    assert len(set(log_odds)) > 10
+    assert inputs @ np.linalg.lstsq(inputs, log_odds)[0] == pytest.approx(log_odds)
+    assert_rows(predict_links(graph_of(spark, letters("ab bc"))).drop("score"), [("a", "c", 1)])
+
+
+def test_popular_items_fill_up_only_when_no_related_item_is_left(spark):
+    owned = {"u": "abc", "v": "abcde", "w": "abcde", **{f"fan{n}": "z" for n in range(9)}}
+    rows = rows_of(recommend(memberships_of(spark, owned), k=3, min_items=3, related_items=2))
+    offers = [(item, score > 0) for user, _, item, score in sorted(rows) if user == "u"]
+    assert offers == [("d", True), ("e", True), ("z", False)]
+
+
 def test_recommendations_beat_popularity(spark, larger_tables, larger_sql):
     past, later = (
         set(larger_sql.execute(f"WITH {similarity_graph(rows)} FROM pairs").fetchall())
