@@ -21,8 +21,8 @@ from coterie.sources.reports import community_lines, write_betweenness_report, w
 def _export_graph(spark: SparkSession, threshold: int, input_path: str, *outputs: str) -> Graph:
     require_threshold(threshold)
     require_safe_outputs(spark, outputs, [input_path])
-    memberships = Memberships.from_table(pair_lines(read_exports(spark, input_path)))
-    return similarity_graph(memberships, threshold)
+    pairs = materialize(pair_lines(read_exports(spark, input_path)).select("user_id", "business_id"))
+    return similarity_graph(Memberships.from_table(pairs), threshold)
 
 
 def run_label_propagation(

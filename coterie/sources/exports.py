@@ -5,8 +5,9 @@ ordinary text, which is why the files are read as text and not by a quoting CSV
 stand anywhere in a file, or nowhere.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # The first field of a header line.
 HEADER_FIELD = "user_id"
@@ -18,17 +19,21 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The ``(file_name, line)`` rows of a CSV file, a folder of them or a glob."""
-    return _named_lines(spark.read.text(path))
+    return _named_lines(spark.read, path)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``(file_name, line)`` rows of the CSV files that arrive in ``folder``, as a stream."""
-    return _named_lines(spark.readStream.text(folder))
+    return _named_lines(spark.readStream, folder)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    return text.selectExpr(f"CAST({name} AS string) AS file_name", "value AS line")
+def _named_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    text = reader.text(path)
+    if "file_name" not in text.columns:
+        # The name comes as in a URI: with percent signs, but with a plus sign standing for itself.
+        return text.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS line")
+    # Restored exports are named by their folders, where Spark would take 007 for a number.
+    return reader.schema("value string, file_name string").text(path).selectExpr("file_name", "value AS line")
 
 
 def restore_exports(lines: DataFrame, path: str) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coterie import cli
 from coterie.functions.formats import plain_number
 from coterie.jobs.communities import run_betweenness, run_label_propagation
-from coterie.jobs.loading import build_graph_tables
+from coterie.jobs.loading import build_graph_tables, ingest_memberships
+from coterie.sources.exports import restore_exports
 from tests.support import MANY_PARTITIONS, assert_rows, frame, letters, overridden, report_lines
 
 # Each edge is two businesses of its own, so at threshold 2 this is the similarity graph.
@@ -106,3 +107,15 @@ def test_scores_are_written_without_an_exponent(spark):
     scores = [0.5, 4.0, 1 / 3, 9_999_999.5, 1e7, 123_456_789.125, 1e8 / 3, 2.5e14]
     rows = frame(spark, [(score,) for score in scores], "score double")
     assert_rows(rows.select(plain_number(F.col("score"))), [(repr(score),) for score in scores])
+
+
+@pytest.mark.parametrize("names", [["my export 1.csv", "a+b%.csv", "é%20.csv"], ["007", "0042", "42"]])
+def test_the_quarantine_keeps_file_names_exactly(spark, tmp_path, names):
+    (tmp_path / "files").mkdir()
+    for name in names:
+        (tmp_path / "files" / name).write_text("broken")
+    lines = frame(spark, [(name, "broken") for name in names], "file_name string, line string")
+    restore_exports(lines, str(tmp_path / "restored"))
+    for source in ("files", "restored"):
+        ingest_memberships(spark, *(str(tmp_path / folder) for folder in (source, "pairs", "quarantine")))
+        assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(n, "broken", "one_field") for n in names])
