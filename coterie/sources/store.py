@@ -2,29 +2,40 @@
 
 Each write is a numbered version folder that holds either all rows or only the changed ones, so
 an update costs what it changes. A version counts once Spark has put its ``_SUCCESS`` marker there:
-readers never see half a write, and a write that failed is simply made again. Old versions are left
-in place. A table has one writer at a time.
+readers never see half a write, and a write that failed is simply made again. A table has one writer
+at a time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
-from coterie.sources.paths import finished_folders
+from coterie.sources.paths import finished_folders, locate
 
 # After this many sets of changes a write holds all rows again, which keeps reads short.
 CHANGES_PER_SNAPSHOT = 16
 
+# A snapshot's partition column bears this name followed by its number of buckets.
+_BUCKET = "bucket_of_"
+
 
 class KeyedTable:
-    """The table at ``path``, with one row per value of the non-null ``keys``."""
+    """The table at ``path``, with one row per value of the non-null ``keys``.
+
+    Snapshots are divided into ``buckets`` by their first key; that number may change between runs.
+    With ``expire``, a new snapshot removes the versions before the previous one, as far as this object
+    wrote them. Versions of earlier runs always stay.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int = 1, expire: bool = False
+    ):
         self.spark, self.path, self.keys = spark, path, list(keys)
+        self._buckets, self._expire, self._own = buckets, expire, set()
         self._ddl = schema
         self._schema = StructType.fromDDL(schema)
         self.columns = self._schema.names
@@ -44,17 +55,26 @@ class KeyedTable:
         """The number of the last finished write, or -1 if there is none."""
         return max(map(_number, self._folders()), default=-1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version. Later writes do not affect the result."""
+    def read(self, before: int | None = None, touching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version. Later writes do not affect the result.
+
+        ``touching`` has one column, of values of the first key. Only their buckets are then read.
+        """
         current = self._current(before)
         if not current:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(1).select(*nulls).limit(0)
         rows = self.spark.read.schema(self._schema).parquet(f"{self.path}/{current[0]}")
+        wanted = F.lit(True)
+        if touching is not None and (column := rows.columns[-1]) not in self.columns:
+            count = int(column.removeprefix(_BUCKET))
+            touched = [row[0] for row in touching.select(_bucket(touching.columns[0], count)).distinct().collect()]
+            rows, wanted = rows.where(F.col(column).isin(touched)), _bucket(self.keys[0], count).isin(touched)
+        rows = rows.select(*self.columns)
         if len(current) == 1:
             return rows
         reader = self.spark.read.schema(f"{self._ddl}, _deleted boolean, _version bigint")
-        changes = reader.parquet(*[f"{self.path}/{name}" for name in current[1:]])
+        changes = reader.parquet(*[f"{self.path}/{name}" for name in current[1:]]).where(wanted)
         untouched = rows.join(changes, self.keys, "left_anti").select(*self.columns)
         if len(current) > 2:
             last = F.max_by(F.struct(*self._values, "_deleted"), "_version").alias("last")
@@ -107,7 +127,23 @@ class KeyedTable:
         return differences
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        name, partitions = f"{version:010d}-{kind}", []
+        if kind == "snapshot" and self._buckets > 1:
+            partitions = [f"{_BUCKET}{self._buckets}"]
+            rows = rows.withColumn(*partitions, _bucket(self.keys[0], self._buckets)).hint("rebalance", *partitions)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(partitions).parquet(f"{self.path}/{name}")
+        self._own.add(name)
+        if kind == "snapshot" and self._expire:
+            # The versions since the previous snapshot stay, for readers and for a repeat of this write.
+            for outdated in self._own - {name, *self._current(version)}:
+                files, folder = locate(self.spark, f"{self.path}/{outdated}")
+                files.delete(folder, True)
+                self._own.remove(outdated)
+
+
+def _bucket(column: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(count))
 
 
 def _number(folder: str) -> int:

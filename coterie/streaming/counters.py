@@ -12,8 +12,7 @@ from coterie.operators.graph import usable_links
 from coterie.operators.memberships import usable_rows
 from coterie.operators.skew import salted_join
 from coterie.sources.exports import pair_lines
-from coterie.sources.store import KeyedTable
-from coterie.streaming.sink import upsert_into
+from coterie.streaming.sink import stream_table, upsert_into
 
 
 class MembershipStream:
@@ -22,7 +21,7 @@ class MembershipStream:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         schema = "user_id string, business_id string, line_count bigint, first_file string"
-        self.table = KeyedTable(spark, f"{path}/pairs", schema, ["user_id", "business_id"])
+        self.table = stream_table(spark, f"{path}/pairs", schema, ["user_id", "business_id"])
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``(file_name, line)``."""
@@ -37,7 +36,7 @@ class DegreeStream:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         schema = "id string, degree bigint, mutual bigint"
-        self.table = KeyedTable(spark, f"{path}/degrees", schema, ["id"])
+        self.table = stream_table(spark, f"{path}/degrees", schema, ["id"])
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``(src, dst)``."""
@@ -66,7 +65,7 @@ class ActivityStream:
         schema = (
             "label string, month_start date, visit_count bigint, active_users bigint, businesses bigint"
         )
-        self.table = KeyedTable(spark, f"{path}/activity", schema, ["label", "month_start"])
+        self.table = stream_table(spark, f"{path}/activity", schema, ["label", "month_start"])
 
     def writer(self, visits: DataFrame) -> DataStreamWriter:
         """The job over a stream of visits. Users without a row in ``labels`` are ignored."""

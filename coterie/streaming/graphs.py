@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coterie.functions.ids import ordered_pair
 from coterie.functions.times import visit_time
-from coterie.jobs.refresh import edge_table
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph, at_end
 from coterie.operators.memberships import Memberships, first_seen, pair_rows
@@ -17,7 +16,7 @@ from coterie.operators.skew import spread_join, with_group_size
 from coterie.scratch import materialize, measure
 from coterie.sources.exports import pair_lines
 from coterie.sources.store import KeyedTable
-from coterie.streaming.sink import each_batch
+from coterie.streaming.sink import each_batch, stream_table
 
 _PAIR = ["user_id", "item_id"]
 
@@ -38,11 +37,11 @@ class SimilarPairStream:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int):
         self.path, self.threshold = path, require_threshold(threshold)
-        self._first_visits = KeyedTable(
+        self._first_visits = stream_table(
             spark, f"{path}/first_visits", "user_id string, item_id string, since timestamp", _PAIR
         )
         schema = "a string, b string, shared bigint, similar_since timestamp"
-        self.table = KeyedTable(spark, f"{path}/edges", schema, ["a", "b"])
+        self.table = stream_table(spark, f"{path}/edges", schema, ["a", "b"])
 
     def writer(self, visits: DataFrame) -> DataStreamWriter:
         """The job over a stream of visits."""
@@ -50,8 +49,8 @@ class SimilarPairStream:
 
     def apply(self, visits: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        seen = first_seen(visits, visit_time())
-        known = self._first_visits.read(before=number).withColumnRenamed("since", "known")
+        seen = materialize(first_seen(visits, visit_time()))
+        known = self._first_visits.read(number, seen.select("user_id")).withColumnRenamed("since", "known")
         news, found = measure(seen.join(known, _PAIR, "left").where("known IS NULL OR since < known"))
         if not found["count"]:
             return
@@ -69,9 +68,9 @@ class CommunityStream:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int, rounds: int = DEFAULT_ROUNDS):
         self.path, self.threshold, self.rounds = path, require_threshold(threshold), rounds
-        self._pairs = KeyedTable(spark, f"{path}/pairs", "user_id string, item_id string", _PAIR)
-        self._edges = edge_table(spark, f"{path}/edges")
-        self.table = KeyedTable(spark, f"{path}/labels", "id string, label string, size bigint", ["id"])
+        self._pairs = stream_table(spark, f"{path}/pairs", "user_id string, item_id string", _PAIR)
+        self._edges = stream_table(spark, f"{path}/edges", "a string, b string, shared bigint", ["a", "b"])
+        self.table = stream_table(spark, f"{path}/labels", "id string, label string, size bigint", ["id"])
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job over a stream of rows with a ``line``."""
@@ -79,8 +78,9 @@ class CommunityStream:
 
     def apply(self, lines: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        known = self._pairs.read(before=number)
-        news, found = measure(pair_rows(lines).distinct().join(known, _PAIR, "left_anti"))
+        seen = materialize(pair_rows(lines).distinct())
+        known = self._pairs.read(number, seen.select("user_id"))
+        news, found = measure(seen.join(known, _PAIR, "left_anti"))
         if not found["count"]:
             return
         self._pairs.merge(news, version=number)
@@ -98,7 +98,7 @@ class ComponentStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = KeyedTable(spark, f"{path}/components", "id string, component string", ["id"])
+        self.table = stream_table(spark, f"{path}/components", "id string, component string", ["id"])
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``(src, dst)``."""
@@ -107,7 +107,8 @@ class ComponentStream:
     def apply(self, links: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
         graph = Graph.from_links(links)
-        known = self.table.read(before=number)
+        ends = graph.vertices
+        known = materialize(self.table.read(number, ends).join(ends, "id", "left_semi"))
         edges = graph.edges
         for end in ("a", "b"):
             edges = graph.join_vertices(edges, at_end(known, end), end, "left")
@@ -117,5 +118,9 @@ class ComponentStream:
             return
         names = materialize(connected_components(joining).drop("size"))
         renamed = names.where("id <> component").toDF("component", "merged")
-        reassigned = spread_join(known, renamed, ["component"]).select("id", "merged")
-        self.table.merge(names.join(known, "id", "left_anti").union(reassigned), version=number)
+        upserts = names.join(known.selectExpr("component AS id"), "id", "left_anti")
+        # Only when a stored component loses its name must the whole table be searched for its members.
+        if not renamed.join(known, "component", "left_semi").isEmpty():
+            reassigned = spread_join(self.table.read(number), renamed, ["component"])
+            upserts = upserts.union(reassigned.select("id", "merged"))
+        self.table.merge(upserts, version=number)

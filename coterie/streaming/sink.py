@@ -2,17 +2,31 @@
 
 After a stop Spark repeats the unfinished batch under the same number. A batch reads its tables as
 they were before that number and writes under it, so no row is lost or counted twice. There are no
-watermarks, because a row counts however late it is; on a cluster use the RocksDB state store.
+watermarks, because a row counts however late it is. State therefore only grows, and is kept in RocksDB.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from coterie.scratch import scratch_scope
+from coterie.settings import TABLE_BUCKETS
 from coterie.sources.store import KeyedTable
 
+# State lives on disk instead of the heap, and a batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    """A table that a stream keeps current: divided into buckets, and freed of its outdated versions."""
+    return KeyedTable(spark, path, schema, keys, TABLE_BUCKETS.of(spark), expire=True)
+
 
 def each_batch(updates: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that passes each batch of changed rows to ``apply``. The caller sets the trigger."""
@@ -26,5 +40,11 @@ def each_batch(updates: DataFrame, path: str, apply: Callable[[DataFrame, int],
 
 
 def upsert_into(updates: DataFrame, path: str, table: KeyedTable) -> DataStreamWriter:
-    """A writer that upserts the changed rows of a streaming aggregate into ``table``."""
+    """A writer that upserts the changed rows of a streaming aggregate into ``table``.
+
+    Spark takes the state store from the session, so RocksDB is set there unless a store was chosen.
+    """
+    settings = updates.sparkSession.conf
+    for name, value in _STATE_STORE.items():
+        settings.set(name, settings.get(name, value))
     return each_batch(updates, path, lambda batch, number: table.merge(batch, version=number))
