@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import ordered_pair, present, scoped
-from coterie.operators import cohesion
+from coterie.functions.ids import present, scoped
+from coterie.operators import cohesion, lockstep
 from coterie.operators.graph import Graph
+from coterie.operators.local import local_communities
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.memberships import Memberships
+from coterie.operators.ordering import with_place
 from coterie.operators.overlap import overlap_pairs
 from coterie.operators.propagation import adopt_labels, convergence, propagate_labels, spread_seeds
 from coterie.operators.similarity import similarity_graph
@@ -15,15 +17,18 @@ from coterie.operators.skew import with_group_size
 from coterie.plans.inputs import (
     LOWEST_THRESHOLD,
     THRESHOLD,
+    copurchase_graph,
+    friend_graph,
     label_partition,
     link_graph,
     visit_graph,
     visit_memberships,
 )
+from coterie.scratch import materialize
 from coterie.sources.tables import read_table
 
-# Two customers are similar when they bought this many of the same parts.
-COPURCHASE_THRESHOLD = 4
+# Two users with the same businesses are just similar; it takes this many to act in lockstep.
+LOCKSTEP_USERS = 3
 
 
 def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +79,7 @@ def business_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities in a warehouse relation: customers linked by the parts they both bought."""
-    orders, items = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
-    bought = orders.join(items, F.expr("o_orderkey = l_orderkey"))
-    memberships = Memberships.from_table(bought, user="o_custkey", item="l_partkey")
-    # The join runs on the numeric keys; only the edges turn into text, by which labels are ordered.
-    pairs = overlap_pairs(memberships, COPURCHASE_THRESHOLD).selectExpr("string(a) a", "string(b) b")
-    return with_group_size(propagate_labels(Graph(pairs.select(*ordered_pair("a", "b")))), "label")
+    return with_group_size(propagate_labels(copurchase_graph(spark, data_dir)), "label")
 
 
 def town_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +115,15 @@ def weak_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each user lies in the dense cores of the similarity graph."""
     return cohesion.core_numbers(visit_graph(spark, data_dir))
+
+
+def local_community(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the circle of friends that grows outwards from them while its leakage falls."""
+    return local_communities(friend_graph(spark, data_dir))
+
+
+def lockstep_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All groups of three or more users with seven businesses common to all, such as coordinated accounts."""
+    groups = lockstep.lockstep_groups(visit_memberships(spark, data_dir), LOCKSTEP_USERS, THRESHOLD)
+    groups = materialize(groups.selectExpr("bigint(size(members)) AS size", "members", "items AS businesses"))
+    return with_place(groups, ["size", "members"]).select("place", *groups.columns)

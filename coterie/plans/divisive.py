@@ -11,7 +11,7 @@ from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.partition import Partition
 from coterie.operators.recomputed import recomputed_communities
 from coterie.operators.tallies import stack
-from coterie.plans.inputs import friend_graph, label_partition, link_graph, visit_graph
+from coterie.plans.inputs import copurchase_graph, friend_graph, label_partition, link_graph, visit_graph
 from coterie.sources.tables import read_table
 
 
@@ -92,3 +92,8 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             "second_q": "divisive_q",
         }
     )
+
+
+def copurchase_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The divisive search on a warehouse relation: the best communities of customers who buy the same parts."""
+    return DivisiveSearch(copurchase_graph(spark, data_dir)).best_partition()

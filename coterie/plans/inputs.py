@@ -3,19 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.functions.ids import ordered_pair
 from coterie.functions.times import utc_midnight
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
+from coterie.operators.overlap import overlap_pairs
 from coterie.operators.partition import Partition
 from coterie.operators.propagation import propagate_labels
 from coterie.operators.similarity import similarity_graph
-from coterie.scratch import scratch_path
+from coterie.scratch import materialize, scratch_path
 from coterie.sources.exports import restore_exports
 from coterie.sources.tables import read_table
 
 # Two users are similar when they share this many businesses.
 THRESHOLD = 7
 
+# Two customers are similar when they bought this many of the same parts.
+COPURCHASE_THRESHOLD = 4
+
 # The thresholds worth comparing; the lowest also admits looser matches.
 LOWEST_THRESHOLD = 4
 HIGHEST_THRESHOLD = 12
@@ -34,6 +39,15 @@ def visit_graph(spark: SparkSession, data_dir: str) -> Graph:
     return similarity_graph(visit_memberships(spark, data_dir), THRESHOLD)
 
 
+def copurchase_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The similarity graph of a warehouse relation: customers linked by the parts they both bought."""
+    orders, items = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
+    bought = materialize(orders.join(items, F.expr("o_orderkey = l_orderkey")).select("o_custkey", "l_partkey"))
+    # The join runs on the numeric keys; only the edges turn into text, by which labels are ordered.
+    pairs = overlap_pairs(Memberships.from_table(bought, *bought.columns), COPURCHASE_THRESHOLD)
+    return Graph(pairs.selectExpr("string(a) a", "string(b) b").select(*ordered_pair("a", "b")))
+
+
 def friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link rows that declare a friendship."""
     return read_table(spark, data_dir, "user_links").where("relationship = 'friend'")

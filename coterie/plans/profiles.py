@@ -8,9 +8,11 @@ from coterie.functions.times import utc_date
 from coterie.operators import tastes
 from coterie.operators.comparison import agreement, succession
 from coterie.operators.graph import Graph
+from coterie.operators.influence import influence
 from coterie.operators.memberships import Memberships, first_seen
 from coterie.operators.partition import Partition
 from coterie.operators.propagation import propagate_labels
+from coterie.operators.significance import modularity_significance
 from coterie.operators.similarity import similar_since, similarity_graph
 from coterie.plans.inputs import (
     THRESHOLD,
@@ -100,3 +102,13 @@ def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = propagate_labels(Graph(edges.select(scoped("year", "a"), scoped("year", "b"))))
     history = labels.selectExpr("id.scope AS period", "id.id AS id", "label.id AS label")
     return succession(history).withColumnRenamed("period", "snapshot_year")
+
+
+def community_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the similarity graph's communities beat those of random graphs with the same degrees."""
+    return modularity_significance(visit_graph(spark, data_dir))
+
+
+def follower_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's followers and share of influence, in which influential followers count for more."""
+    return influence(read_table(spark, data_dir, "user_links").where("relationship = 'follows'"))

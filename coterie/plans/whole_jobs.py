@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.jobs.communities import run_betweenness, run_divisive, run_label_propagation
-from coterie.jobs.loading import build_graph_tables, ingest_memberships
+from coterie.jobs.loading import build_graph_tables, ingest_memberships, write_shards
 from coterie.jobs.resumable import resume_betweenness, resume_label_propagation
 from coterie.operators.audits import audit_exports, audit_links
 from coterie.operators.ordering import with_place
 from coterie.operators.overlap import overlap_pairs
-from coterie.plans.inputs import THRESHOLD, export_folder, visit_memberships
+from coterie.plans.inputs import THRESHOLD, export_folder, link_graph, visit_memberships
 from coterie.scratch import scratch_path
 from coterie.sources.reports import betweenness_order, community_order
 from coterie.sources.tables import read_table
@@ -78,3 +78,9 @@ def betweenness_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_path(spark, "betweenness-run")
     resume_betweenness(spark, run, edges, batches=2, stop_after=1)
     return resume_betweenness(spark, run, edges, batches=2)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph of all links as eight shards of nearly equal size, and return each user's shard."""
+    paths = scratch_path(spark, "shard-vertices"), scratch_path(spark, "shard-edges")
+    return write_shards(link_graph(spark, data_dir), 8, *paths)

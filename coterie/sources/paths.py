@@ -6,7 +6,7 @@ from itertools import permutations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary")
+_WRITTEN_BY_SPARK = ("part-", "shard=", "_SUCCESS", "_temporary")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

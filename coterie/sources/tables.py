@@ -13,6 +13,7 @@ SCHEMAS = {
         " user_id string, business_id string, visited_at timestamp"
     ),
     "user_links": "src string, dst string, relationship string, linked_at timestamp",
+    "friend_changes": "change_id bigint, op string, src string, dst string",
     "user_profiles": "user_id string, home_town string, club string, interest string",
     "businesses": "business_id string, business_name string, town string, categories array<string>",
 }

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 
 
@@ -42,12 +43,19 @@ def groups(labels):
     return members
 
 
-def propagate(edges, rounds=5):
+def vote(ballots):
+    """The label of most weight among ``(label, weight)`` pairs, the smallest on ties."""
+    votes = Counter()
+    for label, weight in ballots:
+        votes[label] += weight
+    return min((-weight, label) for label, weight in votes.items())[1]
+
+
+def propagate(edges, rounds=5, weight=lambda a, b: 1):
     near = adjacency(edges)
     labels = {vertex: vertex for vertex in near}
     for _ in range(rounds):
-        votes = {vertex: Counter(labels[other] for other in near[vertex]) for vertex in near}
-        labels = {vertex: min((-n, label) for label, n in votes[vertex].items())[1] for vertex in near}
+        labels = {v: vote((labels[other], weight(v, other)) for other in near[v]) for v in near}
     return labels
 
 
@@ -225,3 +233,33 @@ def area_under_curve(positives, negatives):
     """The chance that a positive outscores a negative, ties counting half."""
     ranks, n = pd.Series([*positives, *negatives]).rank(), len(positives)
     return (ranks[:n].sum() - n * (n + 1) / 2) / (n * len(negatives))
+
+
+def local_community(near, seed):
+    def leakage(members):
+        return Fraction(sum(len(near[v] - set(members)) for v in members), sum(len(near[v]) for v in members))
+
+    members = [seed]
+    while candidates := set().union(*map(near.get, members)) - set(members):
+        lowest, best = min((leakage([*members, vertex]), vertex) for vertex in candidates)
+        if lowest >= leakage(members):
+            break
+        members.append(best)
+    return [(seed, vertex, step, float(leakage(members))) for step, vertex in enumerate(members)]
+
+
+def influence(follows):
+    """``(id, followers, influence)`` by solving the equations."""
+    ids = sorted({end for pair in follows for end in pair})
+    links = np.array([[(src, dst) in follows for src in ids] for dst in ids], float)
+    passed = np.where(links.any(axis=0), links, 1)
+    system = np.eye(len(ids)) - 0.85 * passed / passed.sum(axis=0)
+    return list(zip(ids, links.sum(axis=1), np.linalg.solve(system, np.full(len(ids), 0.15 / len(ids)))))
+
+
+def lockstep_groups(items, min_users, min_items):
+    common = set()
+    for own in (frozenset(own) for own in items.values() if len(own) >= min_items):
+        common |= {both for known in [own, *common] if len(both := known & own) >= min_items}
+    groups = [(sorted(user for user in items if shared <= items[user]), sorted(shared)) for shared in common]
+    return sorted((group for group in groups if len(group[0]) >= min_users), key=lambda g: (len(g[0]), g))

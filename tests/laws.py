@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests import brute
 
@@ -40,3 +41,21 @@ def check_betweenness_estimates(exact, rows, error):
     for name, edges in brute.groups({edge: names[edge[0]] for edge in truth}).items():
         assert max(abs(estimate[edge] - truth[edge]) for edge in edges) <= error * math.comb(sizes[name], 2)
         assert math.isclose(sum(map(estimate.get, edges)), sum(map(truth.get, edges)), rel_tol=0.04)
+
+
+def check_shards(edges, rows, shards, tolerance):
+    near, shard, labels = brute.adjacency(edges), dict(rows), brute.propagate(edges)
+    sizes, capacity = Counter(shard.values()), math.ceil(1.05 * len(near) / shards)
+    assert len(rows) == len(near) and set(sizes) <= set(range(shards)) and max(sizes.values()) <= capacity
+    pulls = {vertex: Counter(shard[other] for other in near[vertex]) for vertex in near}
+    free = [target for target in range(shards) if sizes[target] < capacity]
+    gains = [max([0, *(pulls[v][target] - pulls[v][shard[v]] for target in free)]) for v in near]
+    assert sum(gains) <= tolerance * len(edges)
+    first = {v: shards * n // len(near) for n, v in enumerate(sorted(near, key=lambda v: (labels[v], v)))}
+    assert sum(shard[a] != shard[b] for a, b in edges) <= sum(first[a] != first[b] for a, b in edges)
+
+
+def check_influence(follows, rows, error):
+    exact = brute.influence(set(follows))
+    assert [row[:2] for row in sorted(rows)] == [row[:2] for row in exact]
+    assert [row[2] for row in sorted(rows)] == pytest.approx([row[2] for row in exact], rel=error)

@@ -12,6 +12,7 @@ TABLES = (
     "visits",
     "visit_changes",
     "user_links",
+    "friend_changes",
     "user_profiles",
     "businesses",
     "orders",
@@ -49,7 +50,18 @@ def _odd_rows() -> dict[str, list[tuple]]:
         (_FIRST_ID + 8, _FIRST_ID + 80, "upsert", None, "", None),
         (_FIRST_ID + 9, _FIRST_ID + 81, None, None, None, None),
     ]
+    unfriendings = [
+        (_FIRST_ID + 2, "remove", "0042", " 42"),
+        (_FIRST_ID + 1, "add", " 42", "0042"),
+        (_FIRST_ID + 3, "ADD", "0042", " 42"),
+        (_FIRST_ID + 4, "remove", "42", "stranger"),
+        (_FIRST_ID + 5, "add", "42", "0042"),
+        (_FIRST_ID + 6, "add", "42", "newcomer"),
+        (_FIRST_ID + 7, "add", "42", "42"),
+        (_FIRST_ID + 8, "add", None, ""),
+    ]
     return {
+        "friend_changes": unfriendings + unfriendings[:2],
         "visits": visits + visits[:5],
         "visit_lines": [("odd export.csv", n, line) for n, line in enumerate(lines, 2)]
         + [("a/b=*.csv", 1, "\ufeff42,place 1")],

@@ -44,6 +44,24 @@ def test_keyed_table_through_merges_and_compaction(spark, tmp_path, monkeypatch)
     assert_rows(table.read(before=2), [("b", 1), ("c", None)])
 
 
+def test_keyed_table_reads_only_the_touched_buckets(spark, tmp_path):
+    table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"], buckets=8)
+    table.replace(spark.range(400).selectExpr("string(id) AS key", "0L AS value"))
+    table.merge(spark.range(200).selectExpr("string(id) AS key", "1L AS value"))
+    near = dict(store.KeyedTable(spark, str(tmp_path), ROW, ["key"]).read(touching=frame(spark, "7", "k string")).collect())
+    assert "7" in near and len(near) < 80 and all(value == (int(key) < 200) for key, value in near.items())
+    assert table.read().count() == 400 and len(list(tmp_path.glob("*-snapshot/bucket*"))) == 8
+
+
+def test_keyed_table_expires_only_its_own_outdated_versions(spark, tmp_path):
+    store.KeyedTable(spark, str(tmp_path), ROW, ["key"]).replace(frame(spark, [("a", 0)], ROW))
+    table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"], expire=True)
+    for value, write in enumerate([table.merge, table.replace, table.replace, table.merge, table.replace], 1):
+        write(frame(spark, [("a", value)], ROW))
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [0, 3, 4, 5]
+    assert_rows(table.read(before=5), [("a", 4)])
+
+
 def test_keyed_table_ignores_a_half_written_version(spark, tmp_path):
     table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"])
     table.replace(frame(spark, [("a", 1)], ROW))
@@ -134,3 +152,16 @@ def test_betweenness_refresh_rewrites_only_grown_components(spark, tmp_path):
     before = written(tmp_path)
     refresh.refresh_betweenness(table, new)
     assert written(tmp_path) == before
+
+
+def test_unfriending_rescores_only_the_pieces_and_only_once(spark, tmp_path):
+    scores = refresh.betweenness_table(spark, str(tmp_path))
+    refresh.refresh_betweenness(scores, frame(spark, letters("ab bc cd pq xy yz"), "src string, dst string"))
+    feed = [(2, "remove", "c", "b"), (1, "add", "b", "c"), (3, "remove", "p", "q"), (4, "add", "y", "x")]
+    changes = frame(spark, feed, SCHEMAS["friend_changes"])
+    refresh.apply_link_changes(scores, changes)
+    assert_rows(scores.read(), [("a", "b", 0.5), ("c", "d", 0.5), ("x", "y", 1.0), ("y", "z", 1.0)])
+    assert_rows(spark.read.parquet(str(tmp_path / "*-changes")).select("a", "b"), letters("ab bc cd pq"))
+    before = written(tmp_path)
+    refresh.apply_link_changes(scores, changes)
+    assert written(tmp_path) == before

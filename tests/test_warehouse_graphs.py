@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.memberships import Memberships
 from coterie.operators.similarity import similarity_graph
+from coterie.plans.divisive import copurchase_partition
 from coterie.sources.tables import read_table
-from tests.support import rows_of
+from tests import brute
+from tests.support import assert_rows, frame, random_edges, rows_of
 
 
 def purchases(spark, folder):
@@ -37,3 +39,15 @@ def test_divisive_search(
     assert (search.components.vertex_count, search.graph.edge_count, len(sweep)) == vertices_edges_states
     assert sum(score for _, _, score in rows_of(search.scores)) == pytest.approx(total_betweenness, abs=1e-5)
     assert max(sweep, key=lambda state: state[2]) == pytest.approx(best_state_communities_q, abs=1e-6)
+
+
+def test_copurchase_partition(spark, tmp_path):
+    """Made-up orders, one per customer, in which each edge of a random graph is four parts of its own."""
+    edges = [(int(a, 16), int(b, 16)) for a, b in random_edges(13, [14, 6], 0.3)]
+    lines = [(end, 4 * n + part) for n, edge in enumerate(edges) for end in edge for part in range(4)]
+    items = frame(spark, lines, "l_orderkey bigint, l_partkey bigint")
+    items.write.parquet(str(tmp_path / "lineitem.parquet"))
+    orders = items.selectExpr("l_orderkey AS o_orderkey", "l_orderkey AS o_custkey").distinct()
+    orders.write.parquet(str(tmp_path / "orders.parquet"))
+    expected = brute.Divisive([tuple(sorted(map(str, edge))) for edge in edges]).best
+    assert_rows(copurchase_partition(spark, str(tmp_path)), expected)
