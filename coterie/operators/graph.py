@@ -69,7 +69,7 @@ class Graph:
     @cached_property
     def _hubs(self) -> DataFrame | None:
         # The list goes into the scratch folder of the edges, whichever scope first asks for it.
-        return self._origin.run(hot_keys, self.arcs, ["id"], self.edge_count)
+        return self._origin.copy().run(hot_keys, self.arcs, ["id"], self.edge_count)
 
     def join_vertices(
         self, rows: DataFrame, values: DataFrame, on: str, how: str = "inner", also_on: Sequence[str] = ()

@@ -83,6 +83,12 @@ def spread_join(
     return salted_join(rows, lookup, on, hot_keys(rows, on, at_most), how)
 
 
+def counted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], count: str) -> DataFrame:
+    """A :func:`salted_join` to a written ``lookup`` whose column ``count`` tells how many ``rows`` a key has."""
+    hot, found = measure(shard_counts(lookup.select(*on, F.col(count).alias("frequency")), on))
+    return salted_join(rows, lookup, on, hot if found["count"] else None)
+
+
 def with_group_size(rows: DataFrame, key: str, name: str = "size") -> DataFrame:
     """Add the number of rows that share each row's ``key``, without gathering a group."""
     rows, found = measure(rows)

@@ -28,6 +28,9 @@ from coterie.operators.ordering import running_totals
 from coterie.operators.skew import spread_join
 from coterie.scratch import discard, materialize, measure
 
+# A task puts its edges back one by one, so it gets fewer than the vectorised searches do.
+_BLOCK_EDGES = 50_000
+
 _FIGURES = ("size", "volume", "ends", "squares", "cut")
 _SCHEMA = "component {id}, step bigint, parent {id}, piece {id}, " + ", ".join(
     f"{name} bigint" for name in _FIGURES
@@ -57,7 +60,8 @@ def split_table(components: Components, schedule: DataFrame) -> DataFrame:
         }
 
     schedule = schedule.select("a", "b", "step")
-    table = components.map_bounded(work, _SCHEMA, schedule)
+    tasks = components.graph.edge_count // _BLOCK_EDGES
+    table = components.map_bounded(work, _SCHEMA, schedule, min_tasks=tasks)
     if components.any_oversized:
         table = table.unionByName(_by_halving(components.oversized_edges(schedule)))
     return table

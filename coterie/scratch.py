@@ -4,6 +4,8 @@ Iterative operators cut their lineage by writing a Parquet table and reading it
 table survives the loss of executors, and its true size lets Spark decide what it may broadcast.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -35,7 +37,9 @@ def _shared_folder(spark: SparkSession) -> str:
     if not shared:
         if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="coterie-"))
+        own = tempfile.mkdtemp(prefix="coterie-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         shared = context.getCheckpointDir()
     return shared.rstrip("/")
 
