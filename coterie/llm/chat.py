@@ -2,7 +2,8 @@
 
 import re
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import groupby, permutations
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,11 @@ class ChatTemplate:
 
     def _opener(self) -> str:
         """A pattern for the first character of a control string, escaped or not."""
-        return "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
+        patterns = []
+        for first, controls in groupby(sorted(self.controls), itemgetter(0)):
+            rests = "|".join(re.escape(control[1:]) for control in controls)
+            patterns.append(rf"{re.escape(first)}(?=\\*+(?:{rests}))")
+        return "|".join(patterns)
 
     def escape(self, text: Column) -> Column:
         """``text`` without any control string in it."""

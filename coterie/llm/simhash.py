@@ -23,7 +23,7 @@ from coterie.llm.shards import search_shards
 from coterie.llm.words import Words, map_slices, xxh64
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
-from coterie.operators.skew import spread_join
+from coterie.operators.skew import counted_join, spread_join
 from coterie.operators.tallies import stack
 from coterie.scratch import discard, materialize, measure
 
@@ -85,11 +85,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`: that of smallest id."""
     groups = _groups(docs, shingle_words, max_distance, sizes)
-    followers = groups.where("id <> leader.id OR variant <> leader.variant").select(*KEY).distinct()
-    name = unused_name(docs, "surplus")
-    marked = annotate(docs, materialize(followers), lambda found: {name: found.isNotNull()})
-    repeat = F.row_number().over(Window.partitionBy(*key_columns()).orderBy(F.lit(0))) > 1
-    return marked.where(~F.col(name)).withColumn(name, repeat).where(~F.col(name)).drop(name)
+    follows = F.expr("any(id <> leader.id OR variant <> leader.variant) AS follows")
+    surplus = groups.groupBy(*KEY).agg(follows, F.count("*").alias("rows")).where("follows OR rows > 1")
+    surplus, found = measure(surplus, repeated_leaders="count_if(NOT follows)")
+    name = unused_name(docs, "stays")
+    kept = annotate(docs, surplus, lambda row: {name: ~row["follows"].eqNullSafe(True)}).where(F.col(name))
+    if found["repeated_leaders"]:
+        is_first = F.row_number().over(Window.partitionBy(*key_columns()).orderBy(F.lit(0))) == 1
+        kept = kept.withColumn(name, is_first).where(F.col(name))
+    return kept.drop(name)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, sizes: dict) -> DataFrame:
@@ -166,10 +170,11 @@ def _buckets(fingerprints: DataFrame, max_distance: int, tree_size: int) -> list
         choices = ", ".join(f"{mask}L, array({'L, '.join(map(str, parts))}L)" for mask, parts in finer.items())
         rows = rows.selectExpr("fingerprint", "bucket", f"explode(map({choices})[free]) AS free")
         rows = rows.withColumn("bucket", F.expr("xxhash64(bucket, free, fingerprint & ~free)"))
-        shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        crowded = f"members > {max(tree_size, 2 ** (max_distance + 2))} AS crowded"
-        level = rows.join(shared, "bucket").selectExpr(*rows.columns, crowded)
+        shared = materialize(rows.groupBy("bucket").count().where("count > 1"))
+        crowded = f"count > {max(tree_size, 2 ** (max_distance + 2))} AS crowded"
+        level = counted_join(rows, shared, ["bucket"], "count").selectExpr(*rows.columns, crowded)
         level, found = measure(level, crowded="count_if(crowded)")
+        discard(shared)
         levels.append(level)
         if not found["crowded"]:
             return levels

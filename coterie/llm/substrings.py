@@ -28,6 +28,7 @@ from coterie.llm.automaton import SuffixAutomaton, maximal_spans
 from coterie.llm.documents import BLANKS, KEY, annotate, keyed, unused_name, whole_text
 from coterie.llm.shards import search_shards
 from coterie.llm.words import Words, byte_slices
+from coterie.operators.skew import counted_join
 from coterie.scratch import discard, materialize, shuffles_freed
 
 # What a stretch of text is to its shard; an occurrence may have several of these bits.
@@ -135,8 +136,7 @@ def _route(
     shards = max(1, math.ceil(repeated.selectExpr(f"coalesce(sum(double({load})), 0)").first()[0]))
     owner = f"xxhash64(first.id, first.variant, first.word div {_SECTION_WORDS})"
     stretch = f"struct({roles} AS roles, int({first_shard} + pmod({owner}, {shards})) AS shard, start, stop)"
-    # Adaptive execution splits the rows of a hot anchor over many tasks of this join.
-    wanted = placed.join(repeated, "anchor").groupBy(*_PASSAGE)
+    wanted = counted_join(placed, repeated, ["anchor"], "copies").groupBy(*_PASSAGE)
     wanted = materialize(wanted.agg(F.collect_set(F.expr(stretch)).alias("stretches")))
     discard(anchors, repeated)
     schema = "id bigint, variant int, offset int, role int, shard int, size int, text string"
@@ -156,8 +156,7 @@ def _anchors(passages: DataFrame, gram: int, window: int) -> DataFrame:
             if not len(starts):
                 continue
             hashes = words.gram_hashes(gram)
-            choices = np.lib.stride_tricks.sliding_window_view(hashes, window - gram + 1)
-            chosen = starts + choices.argmin(axis=1)[starts]
+            chosen = starts + _lowest_ahead(hashes, window - gram + 1)[starts]
             firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
             lasts = np.append(firsts[1:], len(starts)) - 1
             text = words.text[starts[firsts]]
@@ -170,6 +169,12 @@ def _anchors(passages: DataFrame, gram: int, window: int) -> DataFrame:
     return passages.mapInArrow(work, "id bigint, variant int, offset int, anchor bigint, start int, stop int")
 
 
+def _lowest_ahead(values: np.ndarray, count: int) -> np.ndarray:
+    """How far on from each index the first smallest of the next ``count`` values lies."""
+    runs = np.lib.stride_tricks.sliding_window_view(values, count)
+    return np.concatenate([block.argmin(axis=1) for block in np.array_split(runs, len(runs) // 8_192 + 1)])
+
+
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the ``stretches`` of a text that touch and have one role in one shard, and cut them out."""
     for batch in (batch[part] for batch in batches for part in byte_slices(batch["text"])):

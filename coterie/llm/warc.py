@@ -80,14 +80,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     One task reads a file. It streams a compressed file, and holds a plain one whole. Bytes between
     records are skipped. A record that the file cuts short keeps what there is, and gains the field
-    ``WARC-Truncated``.
+    ``WARC-Truncated``. Broken compression is an error, unless Spark is set to ignore corrupt files.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunks in groupby(_file_chunks(batches), itemgetter(0)):
             yield from record_batches(_split_records(map(itemgetter(1), chunks)))
 
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.gz")
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.gz").where("_metadata.file_size > 0")
     lines = lines.selectExpr("xxhash64(_metadata.file_path) AS file", "concat(binary(value), X'0A') AS data")
     plain = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc")
     return lines.union(plain.selectExpr("xxhash64(path)", "content")).mapInArrow(parse, RECORDS)
