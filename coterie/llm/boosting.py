@@ -78,11 +78,17 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, width: int, slope: np.ndarray, curvature: np.ndarray, options: Boosting
+    binned: np.ndarray,
+    node: np.ndarray,
+    width: int,
+    slope: np.ndarray,
+    curvature: np.ndarray,
+    options: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of a level's ``width`` nodes, the feature to split on and its last bin that goes left."""
     cells, size = binned + node * options.bins, width * options.bins
-    histograms = np.array([[np.bincount(c, weights, size) for c in cells] for weights in (slope, curvature, None)])
+    summed = (slope, curvature, None)
+    histograms = np.array([[np.bincount(column, weights, size) for column in cells] for weights in summed])
     left = histograms.reshape(3, len(binned), width, options.bins).cumsum(axis=3)
     whole = left[..., -1:]
     right = whole - left

@@ -36,7 +36,9 @@ def balanced_centroids(sample: np.ndarray, count: int, rounds: int = 6) -> np.nd
     return np.vstack([balanced_centroids(low, count // 2), balanced_centroids(high, count - count // 2)])
 
 
-def boundary_lists(vectors: np.ndarray, centroids: np.ndarray, replicas: int, slack: float) -> list[np.ndarray]:
+def boundary_lists(
+    vectors: np.ndarray, centroids: np.ndarray, replicas: int, slack: float
+) -> list[np.ndarray]:
     """Each vector's nearest centroid, and then up to ``replicas - 1`` at most ``slack`` farther away."""
     lists = []
     for block in row_blocks(len(vectors), len(centroids)):

@@ -122,7 +122,8 @@ def _render(message: Column, template: ChatTemplate) -> Column:
     learned = message["role"].isin(list(template.learned_roles))
 
     def marked(text: Column, index: Column) -> Column:
-        return F.array(_piece(F.when(index == 0, header).otherwise(template.next_turn)), _piece(text, learned))
+        marker = F.when(index == 0, header).otherwise(template.next_turn)
+        return F.array(_piece(marker), _piece(text, learned))
 
     closing = _piece(F.lit(template.close_message))
     return F.concat(F.flatten(F.transform(message["texts"], marked)), F.array(closing))

@@ -40,9 +40,10 @@ class Benchmark:
         if window_words < 1:
             raise ValueError(f"window_words must be at least 1, not {window_words}")
         items = items.select(F.col("item_id").cast("string"), _words(whole_text()).alias("words"))
-        items = items.where("size(words) > 0").withColumn("length", F.expr(f"least(size(words), {window_words})"))
+        length = F.least(F.size("words"), F.lit(window_words))
+        items = items.where("size(words) > 0").withColumn("length", length)
         windows = _windows(items).groupBy("window").agg(F.collect_set("item_id").alias("items"))
-        weight = f"octet_length(concat_ws('', window, items)) + {_ELEMENT_BYTES} * (size(window) + size(items))"
+        weight = f"octet_length(concat_ws('', window, items)) + {_ELEMENT_BYTES} * size(window || items)"
         self._windows, found = measure(
             windows, bytes=f"coalesce(sum({weight}), 0)", lengths="collect_set(size(window))"
         )
@@ -60,7 +61,8 @@ class Benchmark:
         rows = windows.join(F.broadcast(known), verified, "left")
         head = f"{part == 0} AND length = {self._lengths[0]} AND coalesce(start, 0) = 0 AS head"
         hit = "IF(hash IS NULL, NULL, struct(start, start + length AS stop)) AS hit"
-        return rows.selectExpr(*KEY, "size(words) AS n_words", head, hit, "items").where("head OR hit IS NOT NULL")
+        rows = rows.selectExpr(*KEY, "size(words) AS n_words", head, hit, "items")
+        return rows.where("head OR hit IS NOT NULL")
 
     def _findings(self, docs: DataFrame) -> DataFrame:
         """Per document its ``rows``, ``n_words``, the indices of its ``hit_words``, and their ``items``."""
@@ -95,7 +97,7 @@ class Benchmark:
         return marked.where(F.col(name)).drop(name)
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
-        """Cut each hit word, with the separators after it, out of ``text``, and add their number ``n_hit``."""
+        """Cut each hit word, with the separators after it, out of ``text``; ``n_hit`` counts them."""
         text = whole_text()
         lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
         pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)

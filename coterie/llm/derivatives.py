@@ -106,7 +106,7 @@ def _derive(header: str, block: bytes) -> list[tuple[str, bytes]]:
     except ValueError as reason:
         metadata["not_converted"], converted = str(reason), []
     else:
-        metadata |= {"title": page.title, "metas": page.metas, "links": page.links, "conversion": ids["conversion"]}
+        metadata.update(title=page.title, metas=page.metas, links=page.links, conversion=ids["conversion"])
         converted = [record("conversion", "text/plain; charset=utf-8", page.text)]
     return [record("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)), *converted]
 

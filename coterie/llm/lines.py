@@ -44,8 +44,8 @@ class LineIndex:
             raise ValueError(f"batch {self.runs.batches} must be added before batch {batch}")
         if batch < self.runs.batches:
             return
-        tally = hashes.groupBy(*_HASH).agg(F.count_distinct(*KEY).alias("documents"), F.max("id").alias("keeper"))
-        tally = materialize(tally)
+        holders = F.count_distinct(*KEY).alias("documents")
+        tally = materialize(hashes.groupBy(*_HASH).agg(holders, F.max("id").alias("keeper")))
         claims = self.runs.merge_anti_join(tally.drop("documents"))
         self.runs.add(stack([tally.drop("keeper"), claims]), _combine)
         discard(tally)

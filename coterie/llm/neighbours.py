@@ -16,7 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.centroids import CentroidGraph, balanced_centroids, boundary_lists, row_blocks, squared_distances
+from coterie.llm.centroids import (
+    CentroidGraph,
+    balanced_centroids,
+    boundary_lists,
+    row_blocks,
+    squared_distances,
+)
 from coterie.llm.shards import search_shards
 from coterie.llm.words import expand
 from coterie.operators.ordering import top_per_group
@@ -67,7 +73,8 @@ def nearest_neighbours(
     """
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)
     lengths = queries.selectExpr("size(embedding)").intersect(vectors.selectExpr("size(embedding)"))
-    found = [vectors.sparkSession.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")]
+    no_rows = vectors.sparkSession.range(0)
+    found = [no_rows.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")]
     for (length,) in lengths.collect():
         alike = f"size(embedding) = {length}"
         found.append(VectorIndex(vectors.where(alike), k, options).search(queries.where(alike)))
@@ -186,12 +193,15 @@ class VectorIndex:
                 row, place = np.nonzero(_distance_ratios(distances, k) <= ratio)
                 node = nodes[row, place]
                 block, origin = expand(first[node], last[node] - first[node] + 1)
-                visits = pa.table({"row": row[origin], "shard": block.astype(np.int32), "list": lists[node[origin]]})
+                row, node = row[origin], node[origin]
+                visits = pa.table({"row": row, "shard": block.astype(np.int32), "list": lists[node]})
                 visits = visits.group_by(["row", "shard"], use_threads=False).aggregate([("list", "list")])
                 columns = {name: batch[name].take(visits["row"]) for name in ("vec_id", "embedding")}
-                yield from pa.table({**columns, "shard": visits["shard"], "lists": visits["list_list"]}).to_batches()
+                columns.update(shard=visits["shard"], lists=visits["list_list"])
+                yield from pa.table(columns).to_batches()
 
-        schema = f"vec_id bigint, embedding {dict(queries.dtypes)['embedding']}, shard int, lists array<bigint>"
+        vector = queries.schema["embedding"].dataType.simpleString()
+        schema = f"vec_id bigint, embedding {vector}, shard int, lists array<bigint>"
         return queries.mapInArrow(route, schema).withColumn("size", F.size("lists"))
 
 

@@ -39,7 +39,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, and mark those that the classifier was not allowed to learn from."""
     docs = read_table(spark, data_dir, "documents")
     scored = quality_classifier(docs, data_dir).score(docs)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the long lines that it loses because five documents hold them, and a digest of the rest."""
+    """Per document, how many long lines it loses as boilerplate, and a digest of the rest."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"), min_chars=40, min_documents=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
@@ -67,7 +68,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its calibrated ``rate``, and the ``copies`` of it in the training mixture."""
     described = with_keyword_topics(read_table(spark, data_dir, "documents"))
-    return TRAINING_MIXTURE.draw(materialize(described.select("doc_id", "source", "lang", "topic", "n_words")))
+    described = materialize(described.select("doc_id", "source", "lang", "topic", "n_words"))
+    return TRAINING_MIXTURE.draw(described)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def search_shards[Index](
     The indexes of the most probed shards are broadcast, as long as their references add up to at
     most ``broadcast_size``, and their probes stream past them without a shuffle. The probes of each
     other shard are dealt into slices of about ``slice_size``, and every slice gets a copy of the
-    shard. So neither the driver nor a task holds more with a larger input or a hotter shard.
+    shard. So neither the broadcast nor a task grows with a larger input or a hotter shard.
     """
     sizes = [references.selectExpr("shard", "size AS held"), probes.selectExpr("shard", "size AS asked")]
     loads = materialize(add_up(sizes, ["shard"]).where("held > 0 AND asked > 0"))
@@ -53,7 +53,8 @@ def search_shards[Index](
     copied = copied.select(*references.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
     dealt = probes.toDF(*probes.columns).where(~is_chosen).join(split.toDF(*split.columns), "shard", "left")
     dealt = dealt.select(*probes.columns, F.pmod(F.xxhash64(*probes.columns), slices).alias("slice"))
-    found = copied.groupBy("shard", "slice").cogroup(dealt.groupBy("shard", "slice")).applyInArrow(meet, schema)
+    meetings = copied.groupBy("shard", "slice").cogroup(dealt.groupBy("shard", "slice"))
+    found = meetings.applyInArrow(meet, schema)
     if not chosen:
         return found
 

@@ -49,7 +49,8 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
         starts = np.concatenate([words.windows(shingle_words), short])
         owner = words.text[starts]
         stops = (words.starts + words.counts)[owner]
-        parts = [words.values.take(pa.array(starts + i, mask=starts + i >= stops)) for i in range(shingle_words)]
+        places = (starts + offset for offset in range(shingle_words))
+        parts = [words.values.take(pa.array(place, mask=place >= stops)) for place in places]
         shingles = pc.binary_join_element_wise(*parts, pa.scalar(" ", texts.type), null_handling="skip")
         hashes, cells = xxh64(shingles, SEED).view(np.uint8).reshape(-1, 8), owner * 256
         tallies = (np.bincount(cells + byte, minlength=256 * len(texts)) for byte in hashes.T)
@@ -142,9 +143,16 @@ def near_links(
     levels = _buckets(fingerprints, max_distance, tree_size)
     members = stack(level.where("NOT crowded") for level in levels)
     shards = max(1, math.ceil(members.count() / shard_size))
-    members = members.selectExpr(f"int(pmod(bucket, {shards})) AS shard", "1 AS size", "bucket", "fingerprint")
+    shard = f"int(pmod(bucket, {shards})) AS shard"
+    members = members.selectExpr(shard, "1 AS size", "bucket", "fingerprint")
     links = search_shards(
-        members, members, build, search, "a bigint, b bigint", broadcast_size=broadcast_size, slice_size=2 * shard_size
+        references=members,
+        probes=members,
+        build=build,
+        search=search,
+        schema="a bigint, b bigint",
+        broadcast_size=broadcast_size,
+        slice_size=2 * shard_size,
     )
     graph = Graph(links.distinct())
     discard(*levels)
@@ -167,7 +175,7 @@ def _buckets(fingerprints: DataFrame, max_distance: int, tree_size: int) -> list
     rows = fingerprints.selectExpr("fingerprint", "0L AS bucket", "-1L AS free")
     while True:
         finer = {mask: _divisions(mask, max_distance) for mask in masks}
-        choices = ", ".join(f"{mask}L, array({'L, '.join(map(str, parts))}L)" for mask, parts in finer.items())
+        choices = ", ".join(f"{old}L, array({'L, '.join(map(str, new))}L)" for old, new in finer.items())
         rows = rows.selectExpr("fingerprint", "bucket", f"explode(map({choices})[free]) AS free")
         rows = rows.withColumn("bucket", F.expr("xxhash64(bucket, free, fingerprint & ~free)"))
         shared = materialize(rows.groupBy("bucket").count().where("count > 1"))

@@ -179,7 +179,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Join the ``stretches`` of a text that touch and have one role in one shard, and cut them out."""
     for batch in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
         owners = pc.list_parent_indices(batch["stretches"]).to_numpy()
-        roles, shards, starts, stops = (column.to_numpy() for column in batch["stretches"].flatten().flatten())
+        stretches = batch["stretches"].flatten()
+        roles, shards, starts, stops = (column.to_numpy() for column in stretches.flatten())
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         bounds = [_word_bounds(text) for text in texts]
         for role in (_REFERENCE, _PROBE, _CROWDED):

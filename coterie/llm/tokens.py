@@ -117,10 +117,11 @@ def _load_tokenizer(content: bytes) -> _Encoder:
 
     # The byte-level pattern never joins a word to the white space after it, and never looks back.
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    byte_level = splitter.items() >= {("type", "ByteLevel"), ("use_regex", True), ("add_prefix_space", False)}
     added = tokenizer.get_added_tokens_decoder().values()
     spacious = any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
-    return _Encoder(lengths, _after_words if byte_level and not (tokenizer.normalizer or spacious) else _nowhere)
+    splittable = byte_level and not tokenizer.normalizer and not spacious
+    return _Encoder(lengths, _after_words if splittable else _nowhere)
 
 
 def _load_sentencepiece(content: bytes) -> _Encoder:

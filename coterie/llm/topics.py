@@ -29,7 +29,8 @@ def with_keyword_topics(docs: DataFrame, topics: int = 8, min_letters: int = 6)
         best = np.zeros(len(texts), np.int64)
         np.maximum.at(best, used // span, uses * span + used % span)
         topic = np.append(hashes % np.uint64(topics), 0).astype(np.int64)[best % span]
-        return pa.StructArray.from_arrays([pa.array(words.counts), pa.array(topic, mask=best == 0)], type=kind)
+        columns = [pa.array(words.counts), pa.array(topic, mask=best == 0)]
+        return pa.StructArray.from_arrays(columns, type=kind)
 
     def describe(texts: pa.Array) -> pa.Array:
         return map_slices(of_slice, texts, kind)

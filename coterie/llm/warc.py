@@ -134,9 +134,12 @@ def write_warc(records: DataFrame, folder: str, suffix: str = ".warc.gz", level:
         return pa.array([member[:-1] for member in closed], pa.binary())
 
     framed = F.expr("concat(binary(header), X'0D0A', coalesce(block, X''), X'0D0A0D0A')")
-    members = records.where("header IS NOT NULL").select(F.arrow_udf(compress, "binary")(framed).cast("string"))
+    member = F.arrow_udf(compress, "binary")(framed)
+    members = records.where("header IS NOT NULL").select(member.cast("string"))
     members.write.text(folder, compression="none", lineSep="\0")
     files, written = locate(records.sparkSession, folder)
     for status in files.listStatus(written):
         if (name := status.getPath().toString()).endswith(".txt"):
-            files.rename(status.getPath(), locate(records.sparkSession, name.removesuffix(".txt") + suffix)[1])
+            _, renamed = locate(records.sparkSession, name.removesuffix(".txt") + suffix)
+            if not files.rename(status.getPath(), renamed):
+                raise OSError(f"could not give {name} its suffix")

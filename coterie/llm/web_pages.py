@@ -62,7 +62,8 @@ class Response:
             return body.decode("utf-16", "replace")
         declared = _CHARSET.search(self.value("content-type").encode()) or _CHARSET.search(body, 0, 1024)
         try:
-            return body.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("\ufeff")
+            charset = declared[1].decode() if declared else "utf-8"
+            return body.decode(charset, "replace").removeprefix("\ufeff")
         except (LookupError, UnicodeError):
             return body.decode("utf-8", "replace")
 

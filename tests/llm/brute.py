@@ -92,7 +92,7 @@ def usable(vectors: dict) -> dict[int, list[float]]:
     return {
         key: vector
         for key, vector in vectors.items()
-        if key is not None and vector and any(vector) and all(x is not None and math.isfinite(x) for x in vector)
+        if vector and any(vector) and all(x is not None and math.isfinite(x) for x in vector)
     }
 
 

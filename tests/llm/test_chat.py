@@ -28,7 +28,7 @@ def test_adjacent_turns_of_a_role_are_one_message(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("$.", "$*", "$(", "$ ", "^é", "$\n", ())])
 def test_any_text_and_role_come_back(spark, template):
     rng = random.Random(2)
-    bits = [part for c in template.controls for part in (c, c[0], c[1:])] + ["\\", "\n", "𝒳", "$1", "﻿"]
+    bits = [part for c in template.controls for part in (c, c[0], c[1:])] + ["\\", "\n", "𝒳", "$1", "\ufeff"]
 
     def hostile() -> str:
         return "".join(rng.choices(bits, k=rng.randrange(8)))
@@ -41,7 +41,8 @@ def test_any_text_and_role_come_back(spark, template):
     rng.shuffle(turns)
     text, spans = F.col("formatted"), F.col("loss_spans")
     formatted = format_chats(frame(spark, turns, TURNS), template)
-    rows = rows_of(formatted.select("conv_id", parse_turns(text, template), learned_texts(text, spans, template)))
+    parsed, learned = parse_turns(text, template), learned_texts(text, spans, template)
+    rows = rows_of(formatted.select("conv_id", parsed, learned))
     assert len(rows) == len(chats)
     for n, parsed, learned in rows:
         assert [(turn["role"], turn["text"]) for turn in parsed] == chats[n]
@@ -62,7 +63,10 @@ def test_nulls_ties_and_repeats(spark):
     said = f"user\na\nuser\nb\nassistant\n{long}\nassistant\n{long}\nuser\nlast\n"
     assert_rows(
         read_back(format_chats(rows)).drop("formatted_chars"),
-        [(1, 5, brute.sha256(said), 2_000_000, brute.sha256(2 * long)), (None, 1, brute.sha256("\n\n"), 0, brute.sha256(""))],
+        [
+            (1, 5, brute.sha256(said), 2_000_000, brute.sha256(2 * long)),
+            (None, 1, brute.sha256("\n\n"), 0, brute.sha256("")),
+        ],
     )
     assert read_back(format_chats(rows.limit(0))).count() == 0
 

@@ -16,7 +16,8 @@ def test_odd_rows(spark):
         (None, "same\nété\nsame"),
         (4, None),
     ]
-    cleaned = dedup_lines(with_clashing_columns(corpus_of(spark, rows)), min_chars=3, min_documents=3, batches=2)
+    docs = with_clashing_columns(corpus_of(spark, rows))
+    cleaned = dedup_lines(docs, min_chars=3, min_documents=3, batches=2)
     assert_no_python(cleaned)
     result = cleaned.toArrow()
     assert all(set(result[name].to_pylist()) == {"mine"} for name in CLASHING)

@@ -41,7 +41,8 @@ def test_raking_by_joins_gives_the_same_rates(spark):
 
 
 def test_scarce_values_repeats_and_odd_rows(spark):
-    rows = [(1, "big", 100), (1, "big", 100), (None, None, 10), (2, "big", None), (3, "big", 0), (4, "unwanted", 10)]
+    rows = [(1, "big", 100), (1, "big", 100), (2, "big", None), (3, "big", 0)]
+    rows += [(None, None, 10), (4, "unwanted", 10)]
     docs = with_clashing_columns(frame(spark, rows, "doc_id bigint, source string, n_tokens bigint"))
     mixture = Mixture({"source": {"big": 1, None: 1, "absent": 1}}, fraction=1.0, max_copies=2.0)
     mixed = mixture.sample(docs).select("doc_id", "rate", "copies", "cell")
@@ -49,7 +50,8 @@ def test_scarce_values_repeats_and_odd_rows(spark):
 
 
 def test_texts_of_one_keyword_share_a_topic(spark):
-    texts = {1: "Gardens need gardens and watering", 2: "the the the gardens", 3: "a b", 4: None, 5: "engines"}
+    texts = {1: "Gardens need gardens and watering", 2: "the the the gardens", 3: "a b", 4: None}
+    texts[5] = "engines"
     described = with_keyword_topics(corpus_of(spark, texts), topics=1_000)
     found = {doc_id: rest for doc_id, *rest in rows_of(described.drop("text"))}
     assert [found[n][0] for n in texts] == [5, 4, 2, 0, 1]

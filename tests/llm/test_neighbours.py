@@ -32,7 +32,7 @@ def test_recall_with_pruned_lists_small_blocks_and_many_copies(spark):
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
     index = VectorIndex(vectors, 10, IndexOptions(list_size=16, block_size=100, sample_values=40_000))
     assert index.beam < len(index.graph.centroids) / 2 and index.recall >= 0.98
-    found = {(query, vec_id) for query, _, vec_id, _ in rows_of(index.search(vectors.where("vec_id % 20 = 0")))}
+    found = set(rows_of(index.search(vectors.where("vec_id % 20 = 0")).select("query_id", "vec_id")))
     true = set()
     for query in range(0, len(points), 20):
         order = np.linalg.norm(points.astype(float) - points[query], axis=1).argsort(kind="stable")
@@ -41,7 +41,8 @@ def test_recall_with_pruned_lists_small_blocks_and_many_copies(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, [1, 0]), (1, [1, 0]), (3, [1, 3]), (2, [1, -3]), (2, [9, 9]), (4, [5]), (5, [7]), (6, [1, 1, 1])]
+    rows = [(1, [1, 0]), (1, [1, 0]), (3, [1, 3]), (2, [1, -3]), (2, [9, 9])]
+    rows += [(4, [5]), (5, [7]), (6, [1, 1, 1])]
     rows += [(None, [1, 0]), (7, None), (8, []), (9, [0, -0.0]), (10, [1, None]), (11, [1, math.nan])]
     vectors = frame(spark, rows, VECTORS).selectExpr("*", "1 AS lists", "2 AS score")
     found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 4) OR vec_id > 6 OR vec_id IS NULL"))

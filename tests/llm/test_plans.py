@@ -59,7 +59,7 @@ def test_quality_scores(result, texts, column):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
     for label in (0, 1):
-        tried = [predicted for doc_id, held_out, _, predicted in rows if held_out and labels.get(doc_id) == label]
+        tried = [row[3] for row in rows if row[1] and labels.get(row[0]) == label]
         assert tried.count(label) >= 0.9 * len(tried) > 0
 
 
@@ -85,21 +85,24 @@ def test_token_counts(result, texts):
 
 def test_source_mixture(result, texts):
     rows = result(plans.source_mixture).to_pylist()
-    assert {row["doc_id"]: row["n_words"] for row in rows} == {d: len(brute.words(t)) for d, t in texts.items()}
+    sizes = {doc_id: len(brute.words(text)) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: row["n_words"] for row in rows} == sizes
     for name, exponent in plans.TRAINING_MIXTURE.targets.items():
         supply, drawn = Counter(), Counter()
         for row in rows:
             supply[row[name]] += row["n_words"]
             drawn[row[name]] += row["n_words"] * row["rate"]
         assert drawn.total() == pytest.approx(0.6 * supply.total(), rel=1e-2)
-        scales = [drawn[value] / supply[value] ** exponent for value in supply if drawn[value] < 0.9 * supply[value]]
+        plentiful = [value for value in supply if drawn[value] < 0.9 * supply[value]]
+        scales = [drawn[value] / supply[value] ** exponent for value in plentiful]
         assert len(scales) >= 3 and min(scales) == pytest.approx(max(scales), rel=1e-2)
 
 
 def test_embedding_neighbours(result, column):
-    vectors, rows = brute.usable(column("embeddings", "embedding")), rows_of(result(plans.embedding_neighbours))
+    vectors = brute.usable(column("embeddings", "embedding"))
+    rows = rows_of(result(plans.embedding_neighbours))
     queries = [vec_id for vec_id in vectors if vec_id % 100 == 0]
-    assert sorted(row[:2] for row in rows) == [(query, rank) for query in sorted(queries) for rank in range(1, 11)]
+    assert_rows([row[:2] for row in rows], [(query, rank) for query in queries for rank in range(1, 11)])
     assert sorted(rows) == sorted(rows, key=lambda row: (row[0], row[3], row[2]))
     for query, _, vec_id, score in rows:
         assert score == pytest.approx(math.dist(vectors[query], vectors[vec_id]), abs=1e-14)

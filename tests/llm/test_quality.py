@@ -63,4 +63,5 @@ def test_classifier_on_odd_rows(spark):
     assert scores[None] == scores[1] and scores[70] == scores[71] and scores[72] < 0.5
     accepted = classifier.accepted(docs)
     assert accepted.schema == docs.schema
-    assert {doc_id for (doc_id,) in rows_of(accepted.select("doc_id"))} == {d for d in scores if scores[d] >= 0.5}
+    good = {(doc_id,) for doc_id, score in scores.items() if score >= 0.5}
+    assert set(rows_of(accepted.select("doc_id"))) == good

@@ -10,7 +10,7 @@ from coterie.llm.simhash import drop_near_duplicates, near_duplicate_groups, nea
 from coterie.operators.components import connected_components
 from tests.llm import brute
 from tests.llm.support import corpus_of, random_text, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame
 
 
 def clouds(seed: int, centres: int, size: int, flips: int) -> list[int]:
@@ -19,7 +19,8 @@ def clouds(seed: int, centres: int, size: int, flips: int) -> list[int]:
     for centre in (rng.getrandbits(64) for _ in range(centres)):
         unsteady = [63, *rng.sample(range(63), 23)]
         for _ in range(size):
-            values.add((centre ^ sum(1 << bit for bit in rng.sample(unsteady, rng.randint(2, flips)))) - 2**63)
+            flipped = rng.sample(unsteady, rng.randint(2, flips))
+            values.add((centre ^ sum(1 << bit for bit in flipped)) - 2**63)
     return sorted(values)
 
 
@@ -45,7 +46,8 @@ def test_crowded_buckets_and_shuffled_shards_lose_no_link(spark):
 def test_odd_rows(spark):
     rng = random.Random(4)
     long, other = random_text(rng, 30_000), random_text(rng, 50)
-    rows = [(5, long), (5, long), (7, long.upper() + " more"), (None, long), (5, other), (None, "x"), (9, None), (8, " ")]
+    rows = [(5, long), (5, long), (7, long.upper() + " more"), (None, long)]
+    rows += [(5, other), (None, "x"), (9, None), (8, " ")]
     docs = with_clashing_columns(corpus_of(spark, rows))
     groups = [(5, 5), (5, 5), (7, 5), (None, 5), (5, 5), (None, None), (9, 8), (8, 8)]
     assert_rows(near_duplicate_groups(docs).drop("fingerprint"), groups)

@@ -46,7 +46,8 @@ def test_tiny_shards_and_hot_passages_lose_nothing(spark):
 
 
 def test_odd_rows_and_layout(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "k l"), (2, " x\na  b\tc y\n"), (None, "a b c"), (3, None), (4, "z " * 5)]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "k l"), (2, " x\na  b\tc y\n")]
+    rows += [(None, "a b c"), (3, None), (4, "z " * 5)]
     docs = with_clashing_columns(corpus_of(spark, rows)).selectExpr("*", "'old' AS n_words")
     result = remove_repeats(docs, 3).toArrow()
     assert all(set(result[name].to_pylist()) == {"mine"} for name in CLASHING)

@@ -10,7 +10,8 @@ from coterie.llm.web_pages import Page, Response
 from tests.support import assert_rows, frame, overridden
 
 HTML = """<!DOCTYPE html><title>Caf&eacute; list</title><meta name=robots content='a > b'>
-<script>var t="</p>";</script><!-- <p>hidden --><h1>One <b>w</b>ord</h1>1 < 2<br><A HREF="/x?a=1&amp;b">é\n link</a>"""
+<script>var t="</p>";</script><!-- <p>hidden -->
+<h1>One <b>w</b>ord</h1>1 < 2<br><A HREF="/x?a=1&amp;b">é\n link</a>"""
 
 
 def response(name: str, http: str, body: bytes, payload_digest: str | None = None) -> tuple[str, bytes]:
@@ -47,7 +48,8 @@ def test_bodies_are_unchunked_unpacked_and_decoded():
 def test_any_block_survives_the_files(spark, tmp_path):
     nested = framed(response("inner", "A: b", b"x"))
     blocks = [b"", b"\0", b"\r\n\r\n", nested, random.Random(7).randbytes(300_000), b"a" * (17 << 20)]
-    records = [make_record([("WARC-Type", "resource"), ("Note", "é\r\nnot: a field")], block) for block in blocks]
+    fields = [("WARC-Type", "resource"), ("Note", "é\r\nnot: a field")]
+    records = [make_record(fields, block) for block in blocks]
     write_warc(frame(spark, [*records, (None, b"skipped")], RECORDS).coalesce(1), str(tmp_path / "out"))
     [file] = (tmp_path / "out").glob("part-*.warc.gz")
     assert gzip.decompress(file.read_bytes()) == framed(*records)
