@@ -16,7 +16,8 @@ SIMILAR = "similar"
 
 
 def _store(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

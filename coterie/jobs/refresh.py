@@ -110,7 +110,8 @@ def apply_link_changes(scores: KeyedTable, changes: DataFrame) -> None:
     if not found["count"]:
         return
     added, removed = (changed.where(which).select("a", "b") for which in ("linked", "NOT linked"))
-    components = Components(Graph(stored.join(removed, ["a", "b"], "left_anti").select("a", "b").union(added)))
+    kept = stored.join(removed, ["a", "b"], "left_anti").select("a", "b")
+    components = Components(Graph(kept.union(added)))
     touched = components.labels.join(changed.selectExpr("explode(array(a, b)) AS id"), "id", "left_semi")
     rescored = Graph(components.edges_of(touched.select("component").distinct()))
     scores.merge(edge_betweenness(Components(rescored)), deletes=removed)

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 
 
 def grow_community(neighbours: list[list[int]], seed: int) -> tuple[list[int], float]:
-    """The members that ``operators.local`` gives a seed, in the order of their addition, and their leakage."""
+    """The members that ``operators.local`` gives a seed, in the order of addition, and their leakage."""
     members, links = {}, Counter()
     best, cut, volume = seed, len(neighbours[seed]), len(neighbours[seed])
     while best is not None:

@@ -24,7 +24,8 @@ def _best_offers(memberships: Memberships, users: DataFrame, lists: DataFrame, k
     A list entry scores the chance that a user of its item also has the other one.
     """
     model = lists.withColumnRenamed("user_id", "item_id").join(memberships.items, "item_id")
-    model = materialize(model.selectExpr("item_id", "place", "other_id", f"shared / (users + {SMOOTHING}) AS score"))
+    score = f"shared / (users + {SMOOTHING}) AS score"
+    model = materialize(model.selectExpr("item_id", "place", "other_id", score))
     offers = memberships.join_items(memberships.join_users(memberships.pairs, users), model)
     offers = offers.where("place <= depth").groupBy("user_id", F.col("other_id").alias("item_id"))
     offers = offers.agg(F.expr("double(float(sum(score))) AS score"))
@@ -64,7 +65,8 @@ def recommend(
         entries = swapped.join_users(entries, unread, "left_semi")
         entries = top_per_group(entries, "user_id", [F.desc("shared"), "other_id"], found["depth"])
         longer = lists.unionByName(entries.where(F.col("place") > related_items))
-        best = best.join(readers, "user_id", "left_anti").unionByName(_best_offers(memberships, readers, longer, k))
+        deeper = _best_offers(memberships, readers, longer, k)
+        best = best.join(readers, "user_id", "left_anti").unionByName(deeper)
 
     popular = memberships.items.selectExpr("item_id", "-1 / users AS score")
     merged = best.unionByName(first_unseen(memberships, short.select("user_id"), popular, "score", k))

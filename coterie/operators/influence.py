@@ -36,7 +36,8 @@ def influence(follows: DataFrame, error: float = 2e-4) -> DataFrame:
         return {"id": ids, "followers": np.bincount(target, minlength=block.size), "total": total}
 
     pairs = usable_links(follows).groupBy(*ordered_pair("src", "dst"))
-    components = Components(Graph(pairs.agg(F.expr("any(src < dst) AS up"), F.expr("any(src > dst) AS down"))))
+    edges = pairs.agg(F.expr("any(src < dst) AS up"), F.expr("any(src > dst) AS down"))
+    components = Components(Graph(edges))
     totals = components.map_bounded(work, "id {id}, followers bigint, total double")
     if components.any_oversized:
         totals = totals.unionByName(_totals_by_joins(components.oversized_graph, error))

@@ -67,14 +67,15 @@ def _grow_by_joins(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
         return rows.join(materialize(arcs_of(rows).groupBy("id").agg(F.count("*").alias("degree"))), "id")
 
     path, rounds = scratch_path(spark, "members"), Rounds(spark)
-    latest = with_degree(seeds).selectExpr("id AS seed", "id", "0L AS step", "degree AS cut", "degree AS volume")
-    latest = materialize(latest)
+    alone = ["id AS seed", "id", "0L AS step", "degree AS cut", "degree AS volume"]
+    latest = materialize(with_degree(seeds).selectExpr(*alone))
     for step in count(1):
         latest.write.mode("append").parquet(path)
         members = spark.read.schema(latest.schema).parquet(path)
         with rounds.next():
             growing = members.join(latest, "seed", "left_semi").select("seed", "id")
-            touched = growing.join(arcs_of(growing), "id").groupBy("seed", F.col("neighbour").alias("id")).count()
+            touched = growing.join(arcs_of(growing), "id")
+            touched = touched.groupBy("seed", F.col("neighbour").alias("id")).count()
             offers = with_degree(materialize(touched.join(growing, ["seed", "id"], "left_anti")))
             latest, found = measure(_best_additions(offers, latest, step))
         if not found["count"]:
@@ -87,7 +88,8 @@ def _best_additions(offers: DataFrame, latest: DataFrame, step: int) -> DataFram
     offers = offers.join(latest.selectExpr("seed", "cut AS old_cut", "volume AS old_volume"), "seed")
     offers = offers.selectExpr("*", "old_cut + degree - 2 * count AS cut", "old_volume + degree AS volume")
     better = offers.where(f"{_ratio('cut', 'volume')} < {_ratio('old_cut', 'old_volume')}")
-    best = better.groupBy("seed").agg(F.expr(f"min(struct({_ratio('cut', 'volume')}, id, cut, volume)) AS best"))
+    lowest = F.expr(f"min(struct({_ratio('cut', 'volume')}, id, cut, volume)) AS best")
+    best = better.groupBy("seed").agg(lowest)
     return best.selectExpr("seed", "best.id", f"{step}L AS step", "best.cut", "best.volume")
 
 

@@ -27,11 +27,13 @@ def lockstep_groups(memberships: Memberships, min_users: int, min_items: int) ->
     """
     usable = memberships.restricted(memberships.items.where(F.col("users") >= min_users).select("item_id"))
     kind = "struct(count(*) AS items, bit_xor(xxhash64(item_id)), bit_xor(xxhash64(1, item_id))) AS kind"
-    users, found = measure(usable.pairs.groupBy("user_id").agg(F.expr(kind)).where(f"kind.items >= {min_items}"))
+    users = usable.pairs.groupBy("user_id").agg(F.expr(kind))
+    users, found = measure(users.where(f"kind.items >= {min_items}"))
     kinds = materialize(users.groupBy("kind").agg(F.min("user_id").alias("id"), F.count("*").alias("weight")))
     distinct = usable.restricted(kinds.selectExpr("id AS user_id"))
 
-    found_by_anchors = _search(_neighbourhoods(distinct, kinds.drop("kind"), min_users, min_items), min_users, min_items)
+    neighbourhoods = _neighbourhoods(distinct, kinds.drop("kind"), min_users, min_items)
+    found_by_anchors = _search(neighbourhoods, min_users, min_items)
     groups = found_by_anchors.groupBy("items").agg(F.expr("max_by(ids, size(ids)) AS ids"))
     groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
     places = groups.selectExpr("group", "explode(ids) AS id").join(kinds, "id").select("group", "kind")
@@ -40,7 +42,9 @@ def lockstep_groups(memberships: Memberships, min_users: int, min_items: int) ->
     return members.join(groups, "group").select("members", "items")
 
 
-def _neighbourhoods(memberships: Memberships, weights: DataFrame, min_users: int, min_items: int) -> DataFrame:
+def _neighbourhoods(
+    memberships: Memberships, weights: DataFrame, min_users: int, min_items: int
+) -> DataFrame:
     """``(id, weight, others)``: for each user, the ``items`` shared with each better-connected ``other``.
 
     A user who stands for a whole group is also their own neighbour, of no ``further`` weight.
@@ -58,7 +62,8 @@ def _neighbourhoods(memberships: Memberships, weights: DataFrame, min_users: int
     own = own.selectExpr("id", "weight", "id AS other", "0L AS further", "item_id")
     shared = shared_items(memberships, oriented).select(*own.columns).union(own)
     sets = shared.groupBy("id", "weight", "other", "further").agg(F.collect_list("item_id").alias("items"))
-    return sets.groupBy("id", "weight").agg(F.collect_list(F.struct("other", "further", "items")).alias("others"))
+    others = F.collect_list(F.struct("other", "further", "items")).alias("others")
+    return sets.groupBy("id", "weight").agg(others)
 
 
 def _search(neighbourhoods: DataFrame, min_users: int, min_items: int) -> DataFrame:
@@ -69,7 +74,7 @@ def _search(neighbourhoods: DataFrame, min_users: int, min_items: int) -> DataFr
             for anchor, weight, others in ([value.as_py() for value in row] for row in zip(*batch.columns)):
                 groups = [
                     {"ids": list({anchor, *(others[n]["other"] for n in holders)}), "items": sorted(items)}
-                    for items, holders in intersections([frozenset(other["items"]) for other in others], min_items)
+                    for items, holders in intersections([frozenset(o["items"]) for o in others], min_items)
                     if weight + sum(others[n]["further"] for n in holders) >= min_users
                 ]
                 if groups:

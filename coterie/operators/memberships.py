@@ -71,7 +71,7 @@ def _find_frequent_keys(rows: DataFrame) -> FrequentKeys:
         sampled=f"sum(IF({is_ordinary}, sampled, 0))",
     )
     return FrequentKeys(
-        popular_items=keys.where(f"{is_item} AND frequency > {popular}").select("item_id", "frequency", "code"),
+        popular_items=keys.where(f"{is_item} AND frequency > {popular}").drop("user_id", "sampled"),
         popular_count=found["popular"],
         hot_items=shard_counts(keys.where(is_item), ["item_id"]) if found["hot"] else None,
         heavy_users=shard_counts(keys.where(is_user), ["user_id"]) if found["heavy"] else None,

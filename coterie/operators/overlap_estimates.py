@@ -98,11 +98,12 @@ def sketched_pairs(
     pairs. The sketches meet in that join, so no pair is shuffled before it is known to be similar.
     """
     if not 0 < min_jaccard <= sure_jaccard <= 1:
-        raise ValueError(f"0 < min_jaccard <= sure_jaccard <= 1 does not hold for {min_jaccard}, {sure_jaccard}")
+        raise ValueError("the bounds must satisfy 0 < min_jaccard <= sure_jaccard <= 1")
     # A partner of equal size lacks at most 1 / (1 + sure_jaccard) of the prefix.
     key_count = math.ceil(-math.log(_MISS_RATE, 1 + sure_jaccard))
     prefix = f"slice(sort_array(arrays_zip(rows, sketch)), 1, size - int(ceil({sure_jaccard} * size)) + 1)"
-    keys = f"slice(sort_array(transform({prefix}, i -> struct(i.sketch AS key, i.rows AS rows))), 1, {key_count})"
+    by_hash = f"sort_array(transform({prefix}, item -> struct(item.sketch AS key, item.rows AS rows)))"
+    keys = f"slice({by_hash}, 1, {key_count})"
     users = _sketches(memberships, min_items).selectExpr(
         "user_id",
         "size",
@@ -111,7 +112,8 @@ def sketched_pairs(
         f"IF(size < {SKETCH_ITEMS}, {2**63 - 1}, array_max(sketch)) AS cutoff",
         f"{keys} AS keys",
     )
-    keyed = materialize(users).selectExpr("* EXCEPT (keys)", "size - bit_count(signature) AS slack", "inline(keys)")
+    slack = "size - bit_count(signature) AS slack"
+    keyed = materialize(users).selectExpr("* EXCEPT (keys)", slack, "inline(keys)")
     most_shared = "bit_count(x.signature & y.signature) + least(x.slack, y.slack)"
     candidates = tiled_self_join(keyed, "key", "user_id", "rows").where(
         f"x.user_id < y.user_id AND ({most_shared}) / greatest(x.size, y.size) >= {min_jaccard}D"
@@ -124,7 +126,7 @@ def sketched_pairs(
 
 
 def _sketches(memberships: Memberships, min_items: int) -> DataFrame:
-    """``(user_id, size, sketch, rows)``; ``rows`` holds the frequency of each hash's item if it is popular."""
+    """``(user_id, size, sketch, rows)``; ``rows`` holds each hash's frequency if its item is popular."""
     if min_items > SKETCH_ITEMS:
         raise ValueError(f"a sketch cannot tell whether a user has more than {SKETCH_ITEMS} items")
     hashed = memberships.with_popularity(memberships.rows)

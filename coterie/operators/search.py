@@ -115,7 +115,8 @@ class BlockSearch:
         if work / SLICE_ROOTS > components.task_edges:
             # Bundling spreads a component over many tasks before it is copied, and leaves few rows to copy.
             bundle = F.expr(f"pmod(hash(a, b), ceil(edges / {_BUNDLE_EDGES}))")
-            edges = edges.groupBy("component", "slices", bundle).agg(F.expr("collect_list(struct(a, b)) AS ends"))
+            ends = F.collect_list(F.struct("a", "b")).alias("ends")
+            edges = edges.groupBy("component", "slices", bundle).agg(ends)
             edges = edges.select("component", "slices", "ends.a", "ends.b")
         copies = edges.selectExpr("component", "a", "b", "explode(sequence(0, slices - 1)) AS slice")
         starts = vertices.where("is_root").selectExpr(
@@ -128,7 +129,8 @@ class BlockSearch:
         """Run ``work(block, roots, ids)`` in every task; ``ids`` names the block's numbered vertices."""
 
         def run(rows: pa.Table) -> Iterable[Columns]:
-            columns = (pc.list_flatten(c) if pa.types.is_list(c.type) else c.drop_null() for c in rows.columns)
+            flat = (pc.list_flatten(c) if pa.types.is_list(c.type) else c for c in rows.columns)
+            columns = (column.drop_null() for column in flat)
             ids, (a, b, roots) = number_ids(*columns)
             return work(Block(len(ids), a, b), roots, ids)
 

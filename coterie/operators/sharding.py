@@ -36,7 +36,8 @@ def balanced_shards(graph: Graph, shards: int, slack: float = 0.05, tolerance: f
             offers, found = measure(_best_moves(graph, assigned, room), gain="coalesce(sum(gain), 0)")
             if found["gain"] <= tolerance * graph.edge_count:
                 return materialize(assigned)
-            queue = running_totals(_unopposed(graph, offers), [F.desc("gain"), "id"], {"turn": F.lit(1)}, ["target"])
+            movers = _unopposed(graph, offers)
+            queue = running_totals(movers, [F.desc("gain"), "id"], {"turn": F.lit(1)}, by=["target"])
             moved = assigned.join(queue.where(f"turn <= {room}"), "id", "left")
             assigned = materialize(moved.selectExpr("id", "coalesce(target, shard) AS shard"))
 

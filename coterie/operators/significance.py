@@ -48,7 +48,8 @@ def _swap_ends(couples: DataFrame) -> DataFrame:
         "trial", "a", "b", "stack(4, a, b, false, c, d, false, a, d, true, c, b, true) AS (x, y, is_new)"
     )
     claims = claims.where("x <> y").groupBy("trial", F.least("x", "y"), F.greatest("x", "y"))
-    granted = claims.agg(F.count("*").alias("claims"), *[F.max(name).alias(name) for name in ("a", "b", "is_new")])
+    claimant = [F.max(name).alias(name) for name in ("a", "b", "is_new")]
+    granted = claims.agg(F.count("*").alias("claims"), *claimant)
     granted = granted.where("claims = 1 AND is_new").groupBy("trial", "a", "b").count()
     edges = couples.join(granted, ["trial", "a", "b"], "left").selectExpr(
         "trial", "stack(2, a, IF(count = 2, d, b), c, IF(count = 2, b, d)) AS (x, y)"
@@ -69,7 +70,8 @@ def modularity_significance(graph: Graph, trials: int = 19) -> DataFrame:
     ends = graphs.with_ends(materialize(propagate_labels(graphs)))
     ends = ends.selectExpr("explode(array(label_a, label_b)) AS label", "label_a = label_b AS inside")
     volume = 2 * graph.edge_count
-    terms = ends.groupBy("label").agg(F.expr(f"count_if(inside) / {volume} - pow(count(*) / {volume}, 2) AS q"))
+    term = F.expr(f"count_if(inside) / {volume} - pow(count(*) / {volume}, 2) AS q")
+    terms = ends.groupBy("label").agg(term)
     scores = terms.groupBy(F.col("label.scope").alias("trial")).agg(F.expr("round(sum(q), 12) AS q"))
     random = "IF(trial > 0, q, NULL)"
     summary = scores.selectExpr(

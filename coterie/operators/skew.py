@@ -84,7 +84,7 @@ def spread_join(
 
 
 def counted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], count: str) -> DataFrame:
-    """A :func:`salted_join` to a written ``lookup`` whose column ``count`` tells how many ``rows`` a key has."""
+    """A :func:`salted_join` to a written ``lookup`` whose column ``count`` tells each key's rows."""
     hot, found = measure(shard_counts(lookup.select(*on, F.col(count).alias("frequency")), on))
     return salted_join(rows, lookup, on, hot if found["count"] else None)
 

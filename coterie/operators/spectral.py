@@ -64,11 +64,13 @@ def _positions(components: Components) -> DataFrame:
         return positions
     graph = Graph(components.oversized_edges().select("a", "b"))
     vertices = graph.degrees.join(components.labels, "id")
-    vectors = vertices.withColumns({"key": F.xxhash64("component"), "x": uniform("id", 0), "settled": F.lit(False)})
+    start = {"key": F.xxhash64("component"), "x": uniform("id", 0), "settled": F.lit(False)}
+    vectors = vertices.withColumns(start)
     rounds = Rounds(graph.spark)
     while not vectors.where("NOT settled").isEmpty():
         with rounds.next():
-            vectors = materialize(vectors.where("settled").unionByName(_lanczos(graph, vectors.where("NOT settled"))))
+            improved = _lanczos(graph, vectors.where("NOT settled"))
+            vectors = materialize(vectors.where("settled").unionByName(improved))
     return positions.unionByName(vectors.selectExpr("id", "component", "x AS position"))
 
 
@@ -85,7 +87,8 @@ def _lanczos(graph: Graph, start: DataFrame) -> DataFrame:
     rows = materialize(start.selectExpr(*vertex, "x AS rest", "0D AS x"))
     while True:
         scales = {}
-        for key, (volume, total, square) in _sums(rows, "degree", "degree * rest", "degree * rest * rest").items():
+        moments = _sums(rows, "degree", "degree * rest", "degree * rest * rest")
+        for key, (volume, total, square) in moments.items():
             norm = math.sqrt(max(square - total**2 / volume, 0))
             if basis:
                 betas[key].append(norm)
@@ -95,16 +98,19 @@ def _lanczos(graph: Graph, start: DataFrame) -> DataFrame:
                 scales[key] = [total / volume, norm]
         if not scales or len(basis) == BASIS_LENGTH:
             break
-        unit = _with_value(rows, scales).selectExpr(*vertex, "(rest - value[0]) / value[1] AS x", "value[1] * x AS back")
+        scaled = ["(rest - value[0]) / value[1] AS x", "value[1] * x AS back"]
+        unit = _with_value(rows, scales).selectExpr(*vertex, *scaled)
         means = graph.messages(unit.select("id", "x")).groupBy("id").agg(F.avg("x").alias("image"))
         basis.append(materialize(unit.join(means, "id")))
         products = _sums(basis[-1], "degree * x * image")
         for key, (alpha,) in products.items():
             alphas[key].append(alpha)
-        rows = _with_value(basis[-1], products).selectExpr(*vertex, "image - value[0] * x - back AS rest", "x")
+        rest = "image - value[0] * x - back AS rest"
+        rows = _with_value(basis[-1], products).selectExpr(*vertex, rest, "x")
     mixes = {key: {"weights": weights[key].tolist(), "settled": bool(settled[key])} for key in weights}
     terms = _with_value(stack(vector.withColumn("n", F.lit(n)) for n, vector in enumerate(basis)), mixes)
-    return add_up([terms.selectExpr(*vertex, "value.settled", "x * value.weights[n] AS x")], [*vertex, "settled"])
+    terms = terms.selectExpr(*vertex, "value.settled", "x * value.weights[n] AS x")
+    return add_up([terms], [*vertex, "settled"])
 
 
 def _sums(rows: DataFrame, *terms: str) -> dict[int, list[float]]:

@@ -95,5 +95,5 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copurchase_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The divisive search on a warehouse relation: the best communities of customers who buy the same parts."""
+    """The divisive search on a warehouse relation: communities of customers who buy the same parts."""
     return DivisiveSearch(copurchase_graph(spark, data_dir)).best_partition()

@@ -42,7 +42,8 @@ def visit_graph(spark: SparkSession, data_dir: str) -> Graph:
 def copurchase_graph(spark: SparkSession, data_dir: str) -> Graph:
     """The similarity graph of a warehouse relation: customers linked by the parts they both bought."""
     orders, items = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
-    bought = materialize(orders.join(items, F.expr("o_orderkey = l_orderkey")).select("o_custkey", "l_partkey"))
+    bought = orders.join(items, F.expr("o_orderkey = l_orderkey"))
+    bought = materialize(bought.select("o_custkey", "l_partkey"))
     # The join runs on the numeric keys; only the edges turn into text, by which labels are ordered.
     pairs = overlap_pairs(Memberships.from_table(bought, *bought.columns), COPURCHASE_THRESHOLD)
     return Graph(pairs.selectExpr("string(a) a", "string(b) b").select(*ordered_pair("a", "b")))

@@ -31,7 +31,8 @@ def _named_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataF
     text = reader.text(path)
     if "file_name" not in text.columns:
         # The name comes as in a URI: with percent signs, but with a plus sign standing for itself.
-        return text.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS line")
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        return text.selectExpr(f"{name} AS file_name", "value AS line")
     # Restored exports are named by their folders, where Spark would take 007 for a number.
     return reader.schema("value string, file_name string").text(path).selectExpr("file_name", "value AS line")
 

@@ -32,7 +32,13 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int = 1, expire: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        buckets: int = 1,
+        expire: bool = False,
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
         self._buckets, self._expire, self._own = buckets, expire, set()
@@ -68,7 +74,7 @@ class KeyedTable:
         wanted = F.lit(True)
         if touching is not None and (column := rows.columns[-1]) not in self.columns:
             count = int(column.removeprefix(_BUCKET))
-            touched = [row[0] for row in touching.select(_bucket(touching.columns[0], count)).distinct().collect()]
+            touched = touching.select(F.collect_set(_bucket(touching.columns[0], count))).first()[0]
             rows, wanted = rows.where(F.col(column).isin(touched)), _bucket(self.keys[0], count).isin(touched)
         rows = rows.select(*self.columns)
         if len(current) == 1:
@@ -130,7 +136,8 @@ class KeyedTable:
         name, partitions = f"{version:010d}-{kind}", []
         if kind == "snapshot" and self._buckets > 1:
             partitions = [f"{_BUCKET}{self._buckets}"]
-            rows = rows.withColumn(*partitions, _bucket(self.keys[0], self._buckets)).hint("rebalance", *partitions)
+            rows = rows.withColumn(*partitions, _bucket(self.keys[0], self._buckets))
+            rows = rows.hint("rebalance", *partitions)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(partitions).parquet(f"{self.path}/{name}")
         self._own.add(name)

@@ -56,7 +56,8 @@ class Inputs:
     @cached_property
     def purchases(self) -> list[tuple]:
         buyer = dict(self.read("orders", "o_orderkey", "o_custkey"))
-        bought = [(buyer.get(order), part) for order, part in self.read("lineitem", "l_orderkey", "l_partkey")]
+        lines = self.read("lineitem", "l_orderkey", "l_partkey")
+        bought = [(buyer.get(order), part) for order, part in lines]
         return list(overlaps(brute.item_sets((str(c), p) for c, p in bought if None not in (c, p)), 4))
 
 
@@ -67,12 +68,14 @@ class Definitions(Inputs):
         seen, kinds, extra = set(), {}, Counter()
         for name, _, line in sorted(self.read("visit_lines", "file_name", "line_no", "line")):
             fields = tuple(line.split(","))
-            fits = [not line, fields[0] == "user_id", len(fields) == 1, not all(fields[:2]), fields[:2] in seen]
+            pair = fields[:2]
+            fits = [not line, fields[0] == "user_id", len(fields) == 1, not all(pair), pair in seen]
             kind = [*fits, True].index(True)
             kinds.setdefault(name, []).append(kind)
             extra[name] += kind >= 4 and len(fields) > 2
             seen.add(fields[:2])
-        return [(name, len(own), *map(own.count, range(6)), extra[name], own[0] == 1) for name, own in kinds.items()]
+        for name, own in kinds.items():
+            yield name, len(own), *map(own.count, range(6)), extra[name], own[0] == 1
 
     def link_audit(self):
         known = {user for (user,) in self.read("user_profiles", "user_id")}
@@ -81,8 +84,10 @@ class Definitions(Inputs):
             whole = [row for row in rows if all(row)]
             proper = [(src, dst) for src, dst in whole if src != dst]
             pairs = set(proper)
-            counts = len(rows), len(rows) - len(whole), len(whole) - len(proper), len(pairs), len(proper) - len(pairs)
-            yield kind, *counts, sum(p[::-1] not in pairs for p in pairs), sum(not known >= set(p) for p in pairs)
+            counts = len(rows), len(rows) - len(whole), len(whole) - len(proper), len(pairs)
+            one_way = sum(pair[::-1] not in pairs for pair in pairs)
+            unknown = sum(not known.issuperset(pair) for pair in pairs)
+            yield kind, *counts, len(proper) - len(pairs), one_way, unknown
 
     def user_business_sets(self):
         return [(user, len(own), sorted(own)) for user, own in self.items.items()]
@@ -96,14 +101,16 @@ class Definitions(Inputs):
         return [(vertex, len(others), sorted(others)) for vertex, others in self.near.items()]
 
     def graph_summary(self):
-        eligible, degrees = sum(len(own) >= 7 for own in self.items.values()), list(map(len, self.near.values()))
+        eligible = sum(len(own) >= 7 for own in self.items.values())
+        degrees = list(map(len, self.near.values()))
         graph = len(degrees), len(self.edges), max(degrees), sum(degrees) / len(degrees)
         return [(len(self.pairs), len(self.items), len(self.users), eligible, *graph)]
 
     def threshold_sweep(self):
         for threshold in range(4, 13):
             sizes = Counter(brute.components(self.at(threshold)).values())
-            yield threshold, sizes.total(), len(self.at(threshold)), len(sizes), max(sizes.values(), default=0)
+            largest = max(sizes.values(), default=0)
+            yield threshold, sizes.total(), len(self.at(threshold)), len(sizes), largest
 
     def threshold_stability(self):
         for threshold in filter(self.at, range(5, 13)):
@@ -146,7 +153,8 @@ class Definitions(Inputs):
         for name, members in brute.groups(brute.components(self.friends)).items():
             hops, n = [brute.distances(near, vertex).values() for vertex in members], len(members)
             edges = sum(len(near[vertex]) for vertex in members) // 2
-            yield name, n, edges, max(map(max, hops)), min(map(max, hops)), sum(map(sum, hops)) / (n * (n - 1))
+            farthest = list(map(max, hops))
+            yield name, n, edges, max(farthest), min(farthest), sum(map(sum, hops)) / (n * (n - 1))
 
     def landmark_distances(self):
         near = brute.adjacency(self.links)
@@ -165,7 +173,8 @@ class Definitions(Inputs):
             declared = dict(self.read("user_profiles", "user_id", scheme))
             groups = brute.groups({vertex: declared.get(vertex) or (vertex,) for vertex in near})
             pairs = [pair for members in groups.values() for pair in product(members, members)]
-            terms = {(a, b): ((b in near[a]) - len(near[a]) * len(near[b]) / volume) / volume for a, b in pairs}
+            expected = {(a, b): len(near[a]) * len(near[b]) / volume for a, b in pairs}
+            terms = {(a, b): ((b in near[a]) - expected[a, b]) / volume for a, b in pairs}
             q = sum(term for (a, b), term in terms.items() if a < b)
             yield scheme, len(groups), len(self.friends & terms.keys()), q, sum(terms.values())
 
@@ -200,7 +209,8 @@ class Definitions(Inputs):
 
     def outsider_communities(self):
         for user, others in brute.adjacency(self.loose).items():
-            ballots = [(self.labels[o], len(self.items[user] & self.items[o])) for o in others if o in self.labels]
+            voters = others & self.labels.keys()
+            ballots = [(self.labels[voter], len(self.items[user] & self.items[voter])) for voter in voters]
             if ballots and user not in self.labels:
                 yield user, brute.vote(ballots)
 
@@ -219,11 +229,13 @@ class Definitions(Inputs):
 
     def community_graph(self):
         labels = brute.propagate(self.links)
-        return [(*ends, n) for ends, n in Counter(tuple(sorted(map(labels.get, e))) for e in self.links).items()]
+        counts = Counter(tuple(sorted(map(labels.get, edge))) for edge in self.links)
+        return [(*ends, edges) for ends, edges in counts.items()]
 
     def community_size_distribution(self):
         sizes = list(map(len, self.members.values()))
-        return [(s, n, s * n, sum(x for x in sizes if x <= s) / sum(sizes)) for s, n in Counter(sizes).items()]
+        for size, n in Counter(sizes).items():
+            yield size, n, size * n, sum(other for other in sizes if other <= size) / sum(sizes)
 
     def community_top_businesses(self):
         names = dict(self.read("businesses", "business_id", "business_name"))
@@ -242,7 +254,8 @@ class Definitions(Inputs):
         overall, everything = tagged(self.near)
         for label, members in self.members.items():
             counts, total = tagged(members)
-            yield from ((label, c, n, n / total, n / total * everything / overall[c]) for c, n in counts.items())
+            for tag, n in counts.items():
+                yield label, tag, n, n / total, n / total * everything / overall[tag]
 
     def boundary_users(self):
         for vertex, label in self.labels.items():
@@ -255,7 +268,8 @@ class Definitions(Inputs):
         near = brute.adjacency(self.links)
         for label, members in brute.groups(brute.propagate(self.links)).items():
             order = sorted((-len(near[v].intersection(members)), -len(near[v]), v) for v in members)
-            yield from ((label, n, v, -inside, -all_, len(members)) for n, (inside, all_, v) in enumerate(order[:3], 1))
+            for place, (inside, degree, vertex) in enumerate(order[:3], 1):
+                yield label, place, vertex, -inside, -degree, len(members)
 
     def community_recommendations(self):
         for members in self.members.values():
@@ -280,7 +294,8 @@ class Definitions(Inputs):
         for _, op, *ends in sorted(set(self.read("friend_changes", "change_id", "op", "src", "dst"))):
             if op in ("add", "remove"):
                 edges = edges | undirected([ends]) if op == "add" else edges - undirected([ends])
-        old, new = ({e: float(x) for e, x in brute.betweenness(graph).items()} for graph in (self.friends, edges))
+        scores = map(brute.betweenness, (self.friends, edges))
+        old, new = ({edge: float(score) for edge, score in exact.items()} for exact in scores)
         return [(*edge, old.get(edge), new.get(edge)) for edge in old | new]
 
     def local_community(self):

@@ -118,4 +118,5 @@ def test_the_quarantine_keeps_file_names_exactly(spark, tmp_path, names):
     restore_exports(lines, str(tmp_path / "restored"))
     for source in ("files", "restored"):
         ingest_memberships(spark, *(str(tmp_path / folder) for folder in (source, "pairs", "quarantine")))
-        assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(n, "broken", "one_field") for n in names])
+        quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+        assert_rows(quarantine, [(name, "broken", "one_field") for name in names])

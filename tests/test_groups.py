@@ -14,7 +14,16 @@ from coterie.operators.memberships import Memberships
 from coterie.operators.significance import modularity_significance, rewired
 from coterie.settings import HOT_KEY_ROWS, TASK_EDGES
 from tests import brute, laws
-from tests.support import assert_rows, frame, graph_of, letters, memberships_of, overridden, random_edges, rows_of
+from tests.support import (
+    assert_rows,
+    frame,
+    graph_of,
+    letters,
+    memberships_of,
+    overridden,
+    random_edges,
+    rows_of,
+)
 
 LINKS = "src string, dst string"
 BARBELL = letters("ab ac bc cd de df ef")
@@ -73,7 +82,7 @@ def test_rewiring_keeps_degrees_and_destroys_communities(spark):
     scores = []
     for shuffled in ([row[1:] for row in rows] for rows in trials.values()):
         assert all(a < b for a, b in shuffled) and len(set(shuffled) & set(edges)) < len(edges) / 4
-        assert Counter(end for edge in shuffled for end in edge) == Counter(end for edge in edges for end in edge)
+        assert Counter(sum(set(shuffled), ())) == Counter(sum(edges, ()))
         scores.append(brute.modularity(shuffled, brute.propagate(shuffled)))
     q, mean, spread = 11 / 12, np.mean(scores), np.std(scores, ddof=1)
     expected = (q, 3, mean, spread, max(scores), (q - mean) / spread, 0.25)

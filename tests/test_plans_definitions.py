@@ -65,5 +65,6 @@ def test_community_significance(result_of, defined):
 
 
 def test_follower_influence(result_of, defined):
-    follows = [(src, dst) for src, dst, kind in defined.declared if kind == "follows" and src and dst and src != dst]
+    pairs = [(src, dst) for src, dst, kind in defined.declared if kind == "follows"]
+    follows = [(src, dst) for src, dst in pairs if src and dst and src != dst]
     laws.check_influence(follows, rows_of(result_of(profiles.follower_influence)), error=0.001)

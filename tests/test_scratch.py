@@ -74,7 +74,7 @@ def test_measures_come_with_the_table(spark):
 
 def test_the_session_can_still_ship_a_model(spark):
     assert_rows(DivisiveSearch(graph_of(spark, letters("ab"))).scores, [("a", "b", 0.5)])
-    examples = spark.range(8).select((F.col("id") > 3).cast("int").alias("label"), F.array("id").alias("features"))
+    examples = spark.range(8).selectExpr("int(id > 3) AS label", "array(id) AS features")
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
     predicted = LogisticRegression(maxIter=3).fit(examples).transform(examples)
     assert predicted.where("prediction = label").count() == 8

@@ -48,7 +48,8 @@ def test_keyed_table_reads_only_the_touched_buckets(spark, tmp_path):
     table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"], buckets=8)
     table.replace(spark.range(400).selectExpr("string(id) AS key", "0L AS value"))
     table.merge(spark.range(200).selectExpr("string(id) AS key", "1L AS value"))
-    near = dict(store.KeyedTable(spark, str(tmp_path), ROW, ["key"]).read(touching=frame(spark, "7", "k string")).collect())
+    reader = store.KeyedTable(spark, str(tmp_path), ROW, ["key"])
+    near = dict(reader.read(touching=frame(spark, "7", "k string")).collect())
     assert "7" in near and len(near) < 80 and all(value == (int(key) < 200) for key, value in near.items())
     assert table.read().count() == 400 and len(list(tmp_path.glob("*-snapshot/bucket*"))) == 8
 
