@@ -1,12 +1,15 @@
 """Divide a graph into shards of nearly equal size that few edges cross.
 
 The label propagation communities are laid end to end and cut into equal parts. Vertices then move
-to the shard of most of their neighbours while it has room (after Ugander and Backstrom, 2013).
+to the shard of most of their neighbours, as far as it has room or others leave it (after Ugander
+and Backstrom, 2013).
 """
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,29 +34,47 @@ def balanced_shards(graph: Graph, shards: int, slack: float = 0.05, tolerance: f
     assigned = ordered.selectExpr("id", f"int((place - 1) * {shards} div {vertices}) AS shard")
     while True:
         sizes = dict(assigned.groupBy("shard").count().collect())
-        room = f"array({', '.join(f'{capacity - sizes.get(shard, 0)}L' for shard in range(shards))})[target]"
+        room = [capacity - sizes.get(shard, 0) for shard in range(shards)]
         with rounds.next():
-            offers, found = measure(_best_moves(graph, assigned, room), gain="coalesce(sum(gain), 0)")
-            if found["gain"] <= tolerance * graph.edge_count:
+            offers, found = measure(_best_moves(graph, assigned, room), gain="sum(IF(has_room, gain, 0))")
+            if (found["gain"] or 0) <= tolerance * graph.edge_count:
                 return materialize(assigned)
-            movers = _unopposed(graph, offers)
-            queue = running_totals(movers, [F.desc("gain"), "id"], {"turn": F.lit(1)}, by=["target"])
-            moved = assigned.join(queue.where(f"turn <= {room}"), "id", "left")
+            moved = assigned.join(_admitted(_unopposed(graph, offers), room), "id", "left")
             assigned = materialize(moved.selectExpr("id", "coalesce(target, shard) AS shard"))
 
 
-def _best_moves(graph: Graph, assigned: DataFrame, room: str) -> DataFrame:
-    """``(id, target, gain)`` for the vertices that would cut fewer edges in a shard with room."""
+def _array(numbers: Iterable[int]) -> str:
+    return f"array({', '.join(f'{number}L' for number in numbers)})"
+
+
+def _best_moves(graph: Graph, assigned: DataFrame, room: list[int]) -> DataFrame:
+    """``(id, shard, has_room, gain, target)``: the vertices that would cut fewer edges elsewhere.
+
+    A vertex asks for a full shard only if none with room would help it.
+    """
     pulls = graph.inbox(assigned.toDF("id", "target")).groupBy("id", "target").count().join(assigned, "id")
-    best = pulls.groupBy("id").agg(
-        F.expr(f"max(IF({room} > 0, struct(count, target), NULL)) AS best"),
-        F.expr("sum(IF(target = shard, count, 0)) AS at_home"),
-    )
-    return best.selectExpr("id", "best.target", "best.count - at_home AS gain").where("gain > 0")
+    gain = "count - sum(IF(target = shard, count, 0)) OVER (PARTITION BY id) AS gain"
+    moves = pulls.selectExpr("id", "shard", f"{_array(room)}[target] > 0 AS has_room", gain, "target")
+    best = F.max(F.struct("has_room", "gain", "target")).alias("best")
+    return moves.where("gain > 0").groupBy("id", "shard").agg(best).select("id", "shard", "best.*")
 
 
 def _unopposed(graph: Graph, offers: DataFrame) -> DataFrame:
     """Of two neighbours bound for different shards the weaker waits, so no move spoils another's gain."""
+    strength = "array(int(has_room_{0}), gain_{0}, xxhash64({0}))".format
     rivals = graph.with_ends(offers).where("target_a <> target_b")
-    weaker = rivals.selectExpr("IF(array(gain_a, xxhash64(a)) < array(gain_b, xxhash64(b)), a, b) AS id")
+    weaker = rivals.selectExpr(f"IF({strength('a')} < {strength('b')}, a, b) AS id")
     return materialize(offers.join(weaker, "id", "left_anti"))
+
+
+def _admitted(movers: DataFrame, room: list[int]) -> DataFrame:
+    """``(id, target)``: the best ``movers`` between each two shards, so many that none overflows."""
+    flows = np.zeros((len(room), len(room)), object)
+    for source, target, count in movers.groupBy("shard", "target").count().collect():
+        flows[source, target] = count
+    while (excess := flows.sum(axis=0) - flows.sum(axis=1) - room).max() > 0:
+        arrivals = flows[:, excess.argmax()]
+        allowed = arrivals.sum() - excess.max()
+        arrivals[:] = np.diff(arrivals.cumsum() * allowed // arrivals.sum(), prepend=0)
+    queue = running_totals(movers, [F.desc("gain"), "id"], {"turn": F.lit(1)}, by=["shard", "target"])
+    return queue.where(f"turn <= {_array(flows.flat)}[shard * {len(room)} + target]").select("id", "target")

@@ -9,8 +9,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import ordered_pair, scoped
+from coterie.functions.ids import ordered_pair
 from coterie.operators.graph import Graph
+from coterie.operators.ordering import with_place
 from coterie.operators.propagation import propagate_labels
 from coterie.scratch import Rounds, materialize
 
@@ -65,14 +66,17 @@ def modularity_significance(graph: Graph, trials: int = 19) -> DataFrame:
     """
     if trials < 1:
         raise ValueError(f"it takes at least one trial, not {trials}")
-    edges = graph.edges.selectExpr("0 AS trial", "a", "b").union(rewired(graph, trials))
-    graphs = Graph(edges.select(scoped("trial", "a"), scoped("trial", "b")))
+    # Numbers in the order of the ids settle ties as the ids do, and are far cheaper to copy and compare.
+    places = with_place(graph.vertices, ["id"])
+    numbered = Graph(graph.with_ends(places).selectExpr("place_a AS a", "place_b AS b"))
+    edges = numbered.edges.selectExpr("0 AS trial", "a", "b").union(rewired(numbered, trials))
+    graphs = Graph(edges.selectExpr(*(f"{end} * {trials + 1} + trial AS {end}" for end in "ab")))
     ends = graphs.with_ends(materialize(propagate_labels(graphs)))
     ends = ends.selectExpr("explode(array(label_a, label_b)) AS label", "label_a = label_b AS inside")
     volume = 2 * graph.edge_count
     term = F.expr(f"count_if(inside) / {volume} - pow(count(*) / {volume}, 2) AS q")
     terms = ends.groupBy("label").agg(term)
-    scores = terms.groupBy(F.col("label.scope").alias("trial")).agg(F.expr("round(sum(q), 12) AS q"))
+    scores = terms.groupBy(F.expr(f"label % {trials + 1} AS trial")).agg(F.expr("round(sum(q), 12) AS q"))
     random = "IF(trial > 0, q, NULL)"
     summary = scores.selectExpr(
         "max(IF(trial = 0, q, NULL)) AS modularity",

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from coterie.jobs.loading import write_shards
+from coterie.operators.graph import Graph
 from coterie.operators.influence import influence
 from coterie.operators.local import community_of, local_communities
 from coterie.operators.lockstep import lockstep_groups
@@ -76,8 +77,8 @@ def test_influence_by_joins_around_a_famous_account(spark):
 
 
 def test_rewiring_keeps_degrees_and_destroys_communities(spark):
-    edges = [pair for group in range(12) for pair in combinations([f"{group}.{n}" for n in range(5)], 2)]
-    graph = graph_of(spark, edges)
+    edges = [pair for first in range(1, 61, 5) for pair in combinations(range(first, first + 5), 2)]
+    graph = Graph(frame(spark, edges, "a bigint, b bigint"))
     trials = brute.groups({row: row[0] for row in rows_of(rewired(graph, 3))})
     scores = []
     for shuffled in ([row[1:] for row in rows] for rows in trials.values()):
