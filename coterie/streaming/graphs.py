@@ -26,7 +26,9 @@ def _affected(pairs: KeyedTable, news: DataFrame, number: int) -> tuple[Membersh
     if number == 0:
         return Memberships(pairs.read()), None
     users = materialize(news.select("user_id").distinct())
-    return Memberships(pairs.read()).around(users), users
+    nearby = Memberships(pairs.read()).around(users)
+    # Written once, so that the joins which follow need not resolve the stored versions again.
+    return Memberships(nearby.pairs, frequent=nearby.frequent), users
 
 
 class SimilarPairStream:
