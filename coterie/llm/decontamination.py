@@ -40,28 +40,36 @@ class Benchmark:
         if window_words < 1:
             raise ValueError(f"window_words must be at least 1, not {window_words}")
         items = items.select(F.col("item_id").cast("string"), _words(whole_text()).alias("words"))
-        length = F.least(F.size("words"), F.lit(window_words))
-        items = items.where("size(words) > 0").withColumn("length", length)
-        windows = _windows(items).groupBy("window").agg(F.collect_set("item_id").alias("items"))
+        starts = F.explode(F.expr(f"sequence(1, greatest(size(words) - {window_words - 1}, 1))"))
+        windows = items.where("size(words) > 0").withColumn("start", starts)
+        windows = windows.groupBy(F.slice("words", F.col("start"), window_words).alias("window"))
+        windows = windows.agg(F.collect_set("item_id").alias("items"))
         weight = f"octet_length(concat_ws('', window, items)) + {_ELEMENT_BYTES} * size(window || items)"
-        self._windows, found = measure(
-            windows, bytes=f"coalesce(sum({weight}), 0)", lengths="collect_set(size(window))"
-        )
-        self._lengths = sorted(found["lengths"]) or [window_words]
+        self._windows, found = measure(windows, bytes=f"coalesce(sum({weight}), 0)")
         self._passes = max(1, math.ceil(found["bytes"] / broadcast_bytes))
 
     def _hits(self, docs: DataFrame, part: int) -> DataFrame:
-        """The verified hits among one ``part`` of the windows, and a ``head`` row for each document."""
+        """The verified hits among one ``part`` of the windows; part 0 also has a ``head`` for each row."""
         known = self._windows.selectExpr("xxhash64(window) AS hash", "window AS known", "items")
         known = known.where(f"pmod(hash, {self._passes}) = {part}")
-        texts = keyed(docs).select(*KEY, _words(F.col("text")).alias("words"))
-        windows = _windows(texts.withColumn("length", F.explode(F.lit(self._lengths))))
+        # A word is tried only with the lengths of the windows that it opens, so short items cost little.
+        openers = known.groupBy(F.expr("xxhash64(known[0]) AS opener"))
+        openers = openers.agg(F.collect_set(F.size("known")).alias("lengths"))
+
+        rows = keyed(docs).select(*KEY, _words(F.col("text")).alias("words"))
+        rows = rows.selectExpr("*", "posexplode_outer(words) AS (start, word)")
+        rows = rows.join(F.broadcast(openers), F.expr("xxhash64(word) = opener"), "left")
+        rows = rows.selectExpr("*", "posexplode_outer(lengths) AS (attempt, length)")
+        rows = rows.withColumn("window", F.expr("slice(words, start + 1, length)"))
         # Written as a range, the comparison of the words runs on hits only instead of joining the key.
         verified = F.expr("xxhash64(window) = hash AND window >= known AND window <= known")
-        rows = windows.join(F.broadcast(known), verified, "left")
-        head = f"{part == 0} AND length = {self._lengths[0]} AND coalesce(start, 0) = 0 AS head"
-        hit = "IF(hash IS NULL, NULL, struct(start, start + length AS stop)) AS hit"
-        rows = rows.selectExpr(*KEY, "size(words) AS n_words", head, hit, "items")
+        rows = rows.join(F.broadcast(known), verified, "left").selectExpr(
+            *KEY,
+            "size(words) AS n_words",
+            f"{part == 0} AND coalesce(start, 0) + coalesce(attempt, 0) = 0 AS head",
+            "IF(hash IS NULL, NULL, struct(start, start + size(known) AS stop)) AS hit",
+            "items",
+        )
         return rows.where("head OR hit IS NOT NULL")
 
     def _findings(self, docs: DataFrame) -> DataFrame:
@@ -110,9 +118,3 @@ class Benchmark:
             }
 
         return annotate(docs, self._contaminated(docs, "hit_words"), columns)
-
-
-def _windows(rows: DataFrame) -> DataFrame:
-    """Each ``window`` of ``length`` ``words`` with its ``start``; nulls for a row that is too short."""
-    starts = F.explode_outer(indices(F.expr("size(words) - length + 1")))
-    return rows.withColumn("start", starts).withColumn("window", F.expr("slice(words, start + 1, length)"))
