@@ -101,7 +101,7 @@ class Benchmark:
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, unchanged, in which no word is hit."""
         name = unused_name(docs, "clean")
-        marked = annotate(docs, self._contaminated(docs), lambda found: {name: found.isNull()})
+        marked = annotate(docs, self._contaminated(docs), lambda found: {name: found.isNull()}, rare=True)
         return marked.where(F.col(name)).drop(name)
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
@@ -117,4 +117,4 @@ class Benchmark:
                 "n_hit": F.coalesce(F.array_size(found["hit_words"]), F.lit(0)).cast("bigint"),
             }
 
-        return annotate(docs, self._contaminated(docs, "hit_words"), columns)
+        return annotate(docs, self._contaminated(docs, "hit_words"), columns, rare=True)

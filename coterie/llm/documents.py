@@ -47,14 +47,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def annotate(
-    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]
+    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]], rare: bool = False
 ) -> DataFrame:
     """Add ``columns(found)`` to ``docs``, where ``found`` is the document's row of ``findings`` or null.
 
-    ``findings`` holds the columns of ``KEY`` and at most one row per document.
+    ``findings`` holds the columns of ``KEY`` and at most one row per document. Findings that grow with
+    the corpus are hashed in the task of their documents at every size, so no text is ever sorted.
+    ``rare`` ones are broadcast if Spark finds their table small enough.
     """
     name = unused_name(docs, "found")
     found, (number, variant) = F.col(name), key_columns()
     same = (number == found["id"]) & (variant == found["variant"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
+    lookup = findings.select(F.struct("*").alias(name))
+    joined = docs.join(lookup if rare else lookup.hint("shuffle_hash"), same, "left")
     return joined.withColumns(columns(found)).drop(name)
