@@ -23,6 +23,7 @@ from coterie.llm.centroids import (
     row_blocks,
     squared_distances,
 )
+from coterie.llm.samples import hashed_sample
 from coterie.llm.shards import search_shards
 from coterie.llm.words import expand
 from coterie.operators.ordering import top_per_group
@@ -97,8 +98,9 @@ class VectorIndex:
         self.spark, self.k, self.options = vectors.sparkSession, k, options
         standing = top_per_group(vectors.distinct(), "embedding", ["vec_id"], k + 1).drop("place")
         standing, found = measure(standing, length="max(size(embedding))")
-        _, sample = _arrays(_drawn(standing, max(1, options.sample_values // found["length"]), seed=0))
-        count = max(1, min(math.ceil(found["count"] / options.list_size), len(sample) // 4))
+        self.size = found["count"]
+        _, sample = _arrays(self._drawn(standing, max(1, options.sample_values // found["length"]), seed=0))
+        count = max(1, min(math.ceil(self.size / options.list_size), len(sample) // 4))
         centroids = balanced_centroids(sample, count)
         self.postings = materialize(self._post(standing, centroids))
         discard(standing)
@@ -112,6 +114,9 @@ class VectorIndex:
         self.graph = CentroidGraph(centroids[self._lists])
         self.beam, self.ratio, self.recall = self._calibrate()
 
+    def _drawn(self, vectors: DataFrame, count: int, seed: int) -> pa.Table:
+        return hashed_sample(vectors, ["vec_id", "embedding", F.lit(str(seed))], count, self.size).toArrow()
+
     def _post(self, vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
         shared, options = self.spark.sparkContext.broadcast(centroids), self.options
 
@@ -126,14 +131,16 @@ class VectorIndex:
         shared, k = self.spark.sparkContext.broadcast(_arrays(queries)), self.k
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = _best([], k)
             for batch in batches:
-                yield pa.record_batch(_best(list(_candidates(*shared.value, *_arrays(batch), k)), k))
+                best = _best([tuple(best.values()), *_candidates(*shared.value, *_arrays(batch), k)], k)
+            yield pa.record_batch(best)
 
         return _ranked(self.postings.drop("lists").mapInArrow(scan, _FOUND), k)
 
     def _calibrate(self) -> tuple[int, float, float]:
         """The narrowest beam, and with it the smallest ratio, that find enough true neighbours."""
-        trial = _drawn(self.postings.drop("lists"), self.options.trial_queries, seed=1)
+        trial = self._drawn(self.postings.drop("lists"), self.options.trial_queries, seed=1)
         truth = self.postings.select("vec_id", "lists").join(F.broadcast(self.exact_search(trial)), "vec_id")
         truth = truth.groupBy("query_id", "vec_id").agg(F.min("lists")).collect()
         ids, queries = _arrays(trial)
@@ -212,10 +219,6 @@ def _distance_ratios(distances: np.ndarray, k: int) -> np.ndarray:
     return ratios
 
 
-def _drawn(vectors: DataFrame, count: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "embedding").limit(count).toArrow()
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = pc.list_flatten(embeddings).to_numpy().astype(np.float64)
     return values.reshape(len(embeddings), len(values) // max(len(embeddings), 1))

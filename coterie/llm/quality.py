@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from coterie.llm.boosting import BoostedTrees, Boosting, fit_trees
 from coterie.llm.documents import whole_text
+from coterie.llm.samples import hashed_sample
 from coterie.llm.text_statistics import text_statistics
 from coterie.llm.words import map_slices
-from coterie.scratch import discard, materialize
+from coterie.scratch import discard, materialize, measure
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -44,14 +45,13 @@ class QualityClassifier:
         several labels of one id are averaged. Without any example every text scores 0.5.
         """
         marked = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label")).dropna()
-        order = [F.xxhash64("doc_id"), "doc_id"]
-        present = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = materialize(present.orderBy(*order).limit(max_examples))
+        present, found = measure(marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        chosen = materialize(hashed_sample(present, ["doc_id"], max_examples, found["count"]))
         describe = F.arrow_udf(_feature_lists, "array<double>")
         examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
         examples = examples.select("doc_id", "label", describe("text").alias("features")).distinct()
-        table = examples.orderBy(*order, "features").limit(max_examples).toArrow()
-        discard(chosen)
+        table = examples.orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(max_examples).toArrow()
+        discard(present, chosen)
         values = table["features"].combine_chunks().flatten().to_numpy()
         features = values.reshape(table.num_rows, len(values) // max(table.num_rows, 1))
         return cls(fit_trees(features, table["label"].to_numpy(), boosting))
