@@ -7,6 +7,7 @@ Most pieces of a batch are repeats, and each distinct one is encoded once.
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,6 +26,9 @@ from coterie.llm.words import byte_slices, utf8_bytes
 # Every character that some tokenizer takes for white space, as UTF-8.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
 
+# A Latin, Cyrillic, kana or Han letter before a digit, a tab, a carriage return or a punctuation mark.
+_LAST_LETTER = re.compile(r"[A-Za-zА-яぁ-ゖァ-ヺ一-龥](?=[0-9\t\r!-/:;=?、。！，？])")
+
 # Texts of so many bytes are split, and searched for repeated pieces, together.
 _GROUP_BYTES = 16 << 20
 
@@ -34,11 +38,13 @@ class _Encoder:
     """``lengths`` counts the tokens of texts, and ``boundaries`` finds the safe ones in UTF-8 bytes.
 
     A tokenizer that ``adds_space`` before a text must get a later piece without its leading space.
+    A piece that is longer than a batch may also be cut behind any match of ``inner_boundary``.
     """
 
     lengths: Callable[[list[str]], list[int]]
     boundaries: Callable[[np.ndarray, np.ndarray], np.ndarray]
     adds_space: bool = False
+    inner_boundary: re.Pattern | None = None
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = 1 << 19) -> DataFrame:
@@ -71,6 +77,8 @@ def _count(encoder: _Encoder, texts: pa.Array, batch_bytes: int) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[encoder.boundaries(data, offsets)] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
+    if encoder.inner_boundary:
+        cuts = _divide_long_pieces(data, cuts, encoder.inner_boundary, batch_bytes)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     if encoder.adds_space:
         pieces = pc.if_else(np.isin(cuts[:-1], offsets), pieces, pc.utf8_slice_codeunits(pieces, 1))
@@ -82,6 +90,18 @@ def _count(encoder: _Encoder, texts: pa.Array, batch_bytes: int) -> np.ndarray:
     return np.diff(before[np.searchsorted(cuts, offsets)])
 
 
+def _divide_long_pieces(data: np.ndarray, cuts: np.ndarray, boundary: re.Pattern, limit: int) -> np.ndarray:
+    """Add cuts to the pieces of over ``limit`` bytes, such as Chinese prose or minified code."""
+    inner = []
+    for piece in np.flatnonzero(np.diff(cuts) > limit):
+        text, start, place = data[cuts[piece] : cuts[piece + 1]].tobytes().decode(), 0, cuts[piece]
+        # A character takes up to four bytes.
+        while found := boundary.search(text, start + limit // 4):
+            start, place = found.end(), place + len(text[start : found.end()].encode())
+            inner.append(place)
+    return np.union1d(cuts, inner) if inner else cuts
+
+
 def _nowhere(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For a tokenizer of unknown habits: texts stay whole."""
     return offsets
@@ -115,13 +135,16 @@ def _load_tokenizer(content: bytes) -> _Encoder:
     def lengths(texts: list[str]) -> list[int]:
         return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    # The byte-level pattern never joins a word to the white space after it, and never looks back.
+    # The byte-level pattern never joins a word to the white space after it, nor a letter to anything
+    # but letters after it, and it never looks back.
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     byte_level = splitter.items() >= {("type", "ByteLevel"), ("use_regex", True), ("add_prefix_space", False)}
     added = tokenizer.get_added_tokens_decoder().values()
     spacious = any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
-    splittable = byte_level and not tokenizer.normalizer and not spacious
-    return _Encoder(lengths, _after_words if splittable else _nowhere)
+    if not byte_level or tokenizer.normalizer or spacious:
+        return _Encoder(lengths, _nowhere)
+    crossing = any(token.single_word or _LAST_LETTER.search(token.content) for token in added)
+    return _Encoder(lengths, _after_words, inner_boundary=None if crossing else _LAST_LETTER)
 
 
 def _load_sentencepiece(content: bytes) -> _Encoder:
