@@ -25,6 +25,11 @@ SKETCH_ITEMS = 256
 # The share of sure pairs that the sketch join may miss in the worst case.
 _MISS_RATE = 0.02
 
+# A rare item has level 0, and a popular one a level more for each such factor in its rows. With a hash
+# of so many bits it makes one positive number, which sorts and compares much faster than a struct.
+_LEVEL_STEP = 1.2
+_HASH_BITS = 55
+
 
 def membership_profile(visits: DataFrame) -> DataFrame:
     """One row ``(memberships, users, businesses, p50, p90, p99)``.
@@ -101,42 +106,46 @@ def sketched_pairs(
         raise ValueError("the bounds must satisfy 0 < min_jaccard <= sure_jaccard <= 1")
     # A partner of equal size lacks at most 1 / (1 + sure_jaccard) of the prefix.
     key_count = math.ceil(-math.log(_MISS_RATE, 1 + sure_jaccard))
-    prefix = f"slice(sort_array(arrays_zip(rows, sketch)), 1, size - int(ceil({sure_jaccard} * size)) + 1)"
-    by_hash = f"sort_array(transform({prefix}, item -> struct(item.sketch AS key, item.rows AS rows)))"
-    keys = f"slice({by_hash}, 1, {key_count})"
+    by_level = f"sort_array(transform(sketch, item -> (item & 255) << {_HASH_BITS} | item >> 8))"
+    prefix = f"slice({by_level}, 1, size - int(ceil({sure_jaccard} * size)) + 1)"
+    by_hash = f"sort_array(transform({prefix}, item -> item % {2**_HASH_BITS} << 8 | item >> {_HASH_BITS}))"
     users = _sketches(memberships, min_items).selectExpr(
-        "user_id",
-        "size",
-        "sketch",
-        "aggregate(sketch, 0L, (bits, hashed) -> bits | shiftleft(1L, int(hashed & 63))) AS signature",
+        "*",
+        "aggregate(sketch, 0L, (bits, item) -> bits | 1L << int(item >> 8 & 63)) AS signature",
         f"IF(size < {SKETCH_ITEMS}, {2**63 - 1}, array_max(sketch)) AS cutoff",
-        f"{keys} AS keys",
+        f"slice({by_hash}, 1, {key_count}) AS keys",
     )
     slack = "size - bit_count(signature) AS slack"
-    keyed = materialize(users).selectExpr("* EXCEPT (keys)", slack, "inline(keys)")
-    most_shared = "bit_count(x.signature & y.signature) + least(x.slack, y.slack)"
+    keyed = materialize(users).selectExpr("* EXCEPT (keys)", slack, "explode(keys) AS key")
+    keyed = keyed.withColumn("rows", F.expr(f"pow({_LEVEL_STEP}D, key & 255)"))
+
+    # Two sketches that are not full hold all items, so their union follows from their intersection.
+    larger = "greatest(x.size, y.size)"
+    is_whole = f"{larger} < {SKETCH_ITEMS}"
+    most_shared = "(bit_count(x.signature & y.signature) + least(x.slack, y.slack))"
+    least_joint = f"IF({is_whole}, x.size + y.size - {most_shared}, {larger})"
     candidates = tiled_self_join(keyed, "key", "user_id", "rows").where(
-        f"x.user_id < y.user_id AND ({most_shared}) / greatest(x.size, y.size) >= {min_jaccard}D"
+        f"{most_shared} / {least_joint} >= {min_jaccard}D AND x.user_id < y.user_id"
     )
-    joint = "filter(array_union(x.sketch, y.sketch), hashed -> hashed <= least(x.cutoff, y.cutoff))"
-    estimate = f"size(array_intersect(x.sketch, y.sketch)) / size({joint})"
-    # Unlike a filter, the explode is not moved into the join, where it would run before the cheap test.
-    similar = f"explode(filter(array({estimate}), value -> value >= {min_jaccard}D)) AS estimate"
-    return candidates.selectExpr("x.user_id AS a", "y.user_id AS b", similar).distinct()
+    # Unlike a filter, an explode is not moved into the join, where it would run before the cheap test.
+    counted = candidates.selectExpr("*", "explode(array(size(array_intersect(x.sketch, y.sketch)))) shared")
+    below_cutoff = "array_position(sort_array(array_union(x.sketch, y.sketch)), least(x.cutoff, y.cutoff))"
+    estimate = f"shared / IF({is_whole}, x.size + y.size - shared, {below_cutoff}) AS estimate"
+    pairs = counted.selectExpr("x.user_id AS a", "y.user_id AS b", estimate)
+    return pairs.where(F.col("estimate") >= min_jaccard).distinct()
 
 
 def _sketches(memberships: Memberships, min_items: int) -> DataFrame:
-    """``(user_id, size, sketch, rows)``; ``rows`` holds each hash's frequency if its item is popular."""
+    """``(user_id, size, sketch)``. An item of a sketch is its hash, followed by a byte for its level."""
     if min_items > SKETCH_ITEMS:
         raise ValueError(f"a sketch cannot tell whether a user has more than {SKETCH_ITEMS} items")
-    hashed = memberships.with_popularity(memberships.rows)
-    hashed = hashed.selectExpr("user_id", "xxhash64(item_id) AS hashed", "frequency")
+    level = f"ceil(log({_LEVEL_STEP}D, coalesce(frequency, 1)))"
+    item = f"xxhash64(item_id) >>> {64 - _HASH_BITS} << 8 | {level} AS item"
+    hashed = memberships.with_popularity(memberships.rows).selectExpr("user_id", item)
     rows = memberships.without_heavy_users(hashed)
     if (heavy := memberships.frequent.heavy_users) is not None:
         theirs = hashed.join(F.broadcast(heavy), "user_id", "left_semi").distinct()
-        rows = rows.unionByName(top_per_group(theirs, "user_id", ["hashed"], SKETCH_ITEMS).drop("place"))
-    smallest = f"slice(sort_array(collect_set(struct(hashed, frequency))), 1, {SKETCH_ITEMS}) AS items"
+        rows = rows.unionByName(top_per_group(theirs, "user_id", ["item"], SKETCH_ITEMS).drop("place"))
+    smallest = f"slice(sort_array(collect_set(item)), 1, {SKETCH_ITEMS}) AS sketch"
     users = rows.repartition("user_id").groupBy("user_id").agg(F.expr(smallest))
-    return users.where(F.size("items") >= min_items).selectExpr(
-        "user_id", "size(items) AS size", "items.hashed AS sketch", "items.frequency AS rows"
-    )
+    return users.selectExpr("user_id", "size(sketch) AS size", "sketch").where(F.col("size") >= min_items)
