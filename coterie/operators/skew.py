@@ -54,12 +54,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join with the ``rows`` of each ``hot`` key dealt over shards, and its ``lookup`` rows copied.
 
     ``hot`` comes from :func:`hot_keys`, for all columns ``on`` or the first few. ``how`` is inner, left,
-    left_semi or left_anti.
+    left_semi or left_anti. A hash of the columns ``dealt_by``, by default all, picks a row's shard.
     """
     on = list(on)
     if hot is None:
@@ -68,7 +73,7 @@ def salted_join(
     shards = F.broadcast(hot.toDF(*keys, "_shards"))
     count = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(shards, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), count).cast("int").alias("_shard")
+        *rows.columns, F.pmod(F.xxhash64(*dealt_by or rows.columns), count).cast("int").alias("_shard")
     )
     copied = lookup.join(shards, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_shard")
