@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm.documents import unused_name
-from coterie.operators.skew import spread_join
+from coterie.operators.skew import hot_keys, salted_join, spread_join
 from coterie.scratch import discard, materialize, measure
 
 # Either weights by value, or an exponent: each value weighs its own tokens to that power.
@@ -36,7 +36,8 @@ class Mixture:
     gives all it has, and the others make up for it in proportion. Where the targets of several
     columns contradict each other, those of the first column prevail.
 
-    Up to ``local_cells`` cells are raked as arrays, and more by joins, to the same rates.
+    Up to ``local_cells`` cells are raked as arrays and broadcast. More are raked and looked up by
+    joins in which hot values are salted, to the same rates and the same draw.
     """
 
     targets: Mapping[str, Target]
@@ -79,12 +80,15 @@ class Mixture:
         """
         rates = self.calibrate(docs) if rates is None else rates
         name = unused_name(docs, "found")
-        found, lookup = F.col(name), rates.select(F.struct("cell", "rate").alias(name))
+        rows = docs.select(self._cell().alias("cell"), F.struct("*").alias("row"))
+        lookup = rates.select("cell", F.col("rate").alias(name))
         if rates.count() <= self.local_cells:
-            lookup = F.broadcast(lookup)
-        rate = F.when(self._tokens() > 0, F.coalesce(found["rate"], F.lit(0.0))).otherwise(0.0)
+            rated = rows.join(F.broadcast(lookup), "cell", "left")
+        else:
+            rated = salted_join(rows, lookup, ["cell"], hot_keys(rows, ["cell"]), "left", ["row.doc_id"])
+        rate = F.when(self._tokens() > 0, F.coalesce(name, F.lit(0.0))).otherwise(0.0)
         chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(self.seed)), 11) / float(2**53)
-        drawn = docs.join(lookup, self._cell() == found["cell"], "left")
+        drawn = rated.select("row.*", name)
         return drawn.withColumns({"rate": rate, "copies": F.ceil(rate - chance).cast("int")}).drop(name)
 
     def sample(self, docs: DataFrame, rates: DataFrame | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coterie.llm.mixing import Mixture
 from coterie.llm.topics import with_keyword_topics
+from coterie.settings import HOT_KEY_ROWS
 from tests.llm.support import corpus_of, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, overridden, rows_of
 
 
 def skewed(spark):
@@ -62,3 +63,15 @@ def test_texts_of_one_keyword_share_a_topic(spark):
 def test_senseless_targets_are_refused(targets):
     with pytest.raises(ValueError):
         Mixture(targets)
+
+
+def test_a_hot_cell_is_drawn_alike_by_the_salted_join(spark):
+    carried = ["map(1, id) AS `a.b`", "id AS row", "id AS cell", "id AS _shard"]
+    source = "IF(id % 3 = 0, NULL, id % 40) AS source"
+    docs = spark.range(3_000).selectExpr("id AS doc_id", source, "id % 7 AS n_tokens", *carried)
+    mixture = Mixture({"source": 0.5})
+    rates = mixture.calibrate(docs)
+    with overridden(spark, {HOT_KEY_ROWS: 200}):
+        salted = Mixture(mixture.targets, local_cells=1).draw(docs, rates)
+    assert salted.columns == [*docs.columns, "rate", "copies"]
+    assert_rows(salted.drop("a.b"), rows_of(mixture.draw(docs, rates).drop("a.b")))
