@@ -15,8 +15,8 @@ MAX_BODY_BYTES = 256 << 20
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style|template|title)\b {_ATTRIBUTES} >? (.*?) (?:</\1\s*>|\Z)
-            | (/?[a-z][a-z0-9]*+) ({_ATTRIBUTES}) >?
+            | (script|style|template|title) (?![^\s/>]) {_ATTRIBUTES} >? (.*?) (?:</\1\s*>|\Z)
+            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
             | [!?][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
@@ -60,14 +60,23 @@ class Response:
         body = _unpacked(body, self.value("content-encoding"))
         if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
             return body.decode("utf-16", "replace")
-        declared = _CHARSET.search(self.value("content-type").encode()) or _CHARSET.search(body, 0, 1024)
         try:
-            charset = declared[1].decode() if declared else "utf-8"
-            return body.decode(charset, "replace").removeprefix("\ufeff")
+            return body.decode(_charset(self.value("content-type"), body), "replace").removeprefix("\ufeff")
         except (LookupError, UnicodeError):
             return body.decode("utf-8", "replace")
 
 
+def _charset(content_type: str, body: bytes) -> str:
+    """The character set that the HTTP field, or else the page, declares, read as browsers read it."""
+    sent = _CHARSET.search(content_type.encode())
+    declared = sent or _CHARSET.search(body, 0, 1024)
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    # A declaration that could be read byte by byte does not stand in a page of wider characters.
+    if not sent and name.startswith(("utf-16", "utf-32")):
+        return "utf-8"
+    return "cp1252" if name in ("ascii", "iso8859-1") else name
+
+
 def _unchunked(payload: bytes) -> bytes:
     """The chunks of a body joined. Some crawlers join them and keep the field; that body stays."""
     chunks, position = [], 0

@@ -4,6 +4,8 @@ import gzip
 import json
 import random
 
+import pytest
+
 from coterie.llm.derivatives import build_derivatives, derive_records, tabulate
 from coterie.llm.warc import RECORDS, digest, make_record, read_warc, write_warc
 from coterie.llm.web_pages import Page, Response
@@ -36,6 +38,20 @@ def test_page_text_title_and_links():
         assert Page.parse("kept" + broken * 100_000).text == "kept"
 
 
+@pytest.mark.parametrize("name", ["title-bar", "script-loader", "style:box", "p-button", "a-link"])
+def test_custom_elements_are_not_taken_for_the_elements_they_begin_with(name):
+    html = f'one <{name} href="/x">two</{name}> three<p>four'
+    assert Page.parse(html) == Page("one two three\nfour")
+
+
+@pytest.mark.parametrize(
+    ("label", "encoding"), [("ISO-8859-1", "cp1252"), ("us-ascii", "cp1252"), ("UTF-16", "utf-8")]
+)
+def test_a_page_s_character_set_is_read_as_browsers_read_it(label, encoding):
+    html = f"<meta charset={label}>“café” – 5 €"
+    assert Response.parse(html.encode(encoding)).text() == html
+
+
 def test_bodies_are_unchunked_unpacked_and_decoded():
     packed = gzip.compress("é".encode("latin-1"))
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"
