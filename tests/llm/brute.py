@@ -3,8 +3,8 @@
 import hashlib
 import math
 import re
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, groupby
 
 import xxhash
 
@@ -99,3 +99,72 @@ def usable(vectors: dict) -> dict[int, list[float]]:
 def nearest(vectors: dict, query: int, k: int = 10) -> list[int]:
     others = [key for key in vectors if key != query and len(vectors[key]) == len(vectors[query])]
     return sorted(others, key=lambda key: (math.dist(vectors[query], vectors[key]), key))[:k]
+
+
+def repeated_bytes(texts: dict, size: int) -> dict[int, tuple[list[tuple[int, int]], bytes]]:
+    """Per document its maximal removed ranges and its kept bytes."""
+    data, found = {doc_id: (text or "").encode() for doc_id, text in texts.items()}, {}
+    seen = Counter(own[start : start + size] for own in data.values() for start in range(len(own) - size + 1))
+    for doc_id, own in data.items():
+        gone = bytearray(len(own))
+        for start in range(len(own) - size + 1):
+            if seen[own[start : start + size]] > 1:
+                gone[start : start + size] = b"\1" * size
+        spans = [match.span() for match in re.finditer(b"\1+", gone)]
+        found[doc_id] = spans, bytes(byte for byte, cut in zip(own, gone) if not cut)
+    return found
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> Counter:
+    """The count of every ``(lang, words)`` in ``(lang, text)`` rows."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            own = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for size in range(1, max_words + 1):
+                phrases = (own[start : start + size] for start in range(len(own) - size + 1))
+                counts.update(("und" if lang is None else lang, phrase) for phrase in phrases)
+    return counts
+
+
+def best_collocations(rows: list[tuple], min_count: int, max_words: int, top: int) -> list[tuple]:
+    counts, totals, fragments, scored = phrase_counts(rows, max_words), Counter(), set(), []
+    for (lang, phrase), count in counts.items():
+        totals[lang] += count * (len(phrase) == 1)
+    candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    for (lang, phrase), a in candidates.items():
+        inside = {phrase[i:j] for i, j in combinations(range(len(phrase) + 1), 2)} - {phrase}
+        fragments |= {(lang, part) for part in inside if 100 * a >= 50 * counts[lang, part]}
+    for lang, phrase in candidates.keys() - fragments:
+        a = counts[lang, phrase]
+        sides = [(counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase))]
+        score, _, left, right = min((10**6 * a * a // (x * y), k, x, y) for k, (x, y) in enumerate(sides))
+        scored.append((lang, " ".join(phrase), a, left, right, totals[lang], score))
+    scored.sort(key=lambda row: (row[0], -row[6], -row[2], row[1].encode()))
+    ranked = (enumerate(own, 1) for _, own in groupby(scored, lambda row: row[0]))
+    return [(row[0], rank, *row[1:]) for own in ranked for rank, row in own if rank <= top]
+
+
+def near_words(vocabulary) -> dict[str, set[str]]:
+    """Per word, the others among everything that one edit can turn it into."""
+    known, alphabet = set(vocabulary), {"", *"".join(vocabulary)}
+
+    def edits(word: str):
+        cuts = [(i, j) for i in range(len(word) + 1) for j in (i, i + 1)]
+        return (word[:i] + letter + word[j:] for i, j in cuts for letter in alphabet)
+
+    return {word: known.intersection(edits(word)) - {word} for word in known}
+
+
+def spelling_variants(occurrences, min_length: int = 6, min_count: int = 5, ratio: int = 5) -> list[tuple]:
+    seen = Counter(word for word in occurrences if word is not None and len(word) >= min_length)
+    counts = {word: n for word, n in seen.items() if n >= min_count}
+    near, forms = near_words(counts), {}
+    for word, n in counts.items():
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best is not None and counts[best] >= ratio * n else None
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
