@@ -5,13 +5,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.llm.collocations import best_collocations
 from coterie.llm.decontamination import Benchmark
 from coterie.llm.lines import dedup_lines
 from coterie.llm.mixing import Mixture
 from coterie.llm.neighbours import nearest_neighbours
+from coterie.llm.phrases import frequent_phrases
 from coterie.llm.quality import QualityClassifier, held_out
 from coterie.llm.simhash import near_duplicate_groups
 from coterie.llm.substrings import remove_repeats, single_spaced
+from coterie.llm.suffix_dedup import remove_repeated_bytes
 from coterie.llm.tokens import count_tokens
 from coterie.llm.topics import with_keyword_topics
 from coterie.scratch import materialize
@@ -89,3 +92,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times."""
+    mined = frequent_phrases(read_table(spark, data_dir, "documents"), min_count=10, max_words=3)
+    return best_collocations(mined, top=2_000, subsumed_percent=50)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in 200 that also occur elsewhere, and a digest of the other bytes."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200)
+    return cleaned.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )

@@ -47,6 +47,12 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(len(origin)) + (starts - np.cumsum(counts) + counts)[origin], origin
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The ranges ``[start, start + size)`` of ``data`` as binary values."""
+    whole = data.tobytes()
+    return pa.array([whole[i:j] for i, j in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
+
+
 class Words:
     """The words of non-null texts, that is their runs of characters other than ASCII white space.
 

@@ -1,5 +1,6 @@
 """Every named corpus analysis against brute force or held-out labels, on tables with odd rows."""
 
+import hashlib
 import math
 import zlib
 from collections import Counter
@@ -16,6 +17,8 @@ from tests.support import assert_rows, rows_of, run_together
 ANALYSES = [
     corpus_pipeline.run,
     plans.substring_dedup,
+    plans.suffix_array_dedup,
+    plans.phrase_collocations,
     plans.simhash_groups,
     plans.embedding_neighbours,
     plans.line_dedup,
@@ -119,6 +122,20 @@ def test_benchmark_overlap(result, texts, column):
     assert_rows(rows_of(result(plans.benchmark_overlap)), expected)
 
 
+def test_phrase_collocations(result, texts, column):
+    rows = list(zip(column("documents", "lang").values(), texts.values()))
+    assert_rows(rows_of(result(plans.phrase_collocations)), brute.best_collocations(rows, 10, 3, 2_000))
+
+
+def test_suffix_array_dedup(result, texts):
+    sizes = {doc_id: len((text or "").encode()) for doc_id, text in texts.items()}
+    expected = [
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, (spans, kept) in brute.repeated_bytes(texts, 200).items()
+    ]
+    assert_rows(rows_of(result(plans.suffix_array_dedup)), expected)
+
+
 def test_pipeline_leaves_a_clean_corpus(result, texts, column):
     table = result(corpus_pipeline.run)
     left, labels = dict(rows_of(table.select(["doc_id", "text"]))), column("labels", "quality")
