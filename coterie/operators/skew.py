@@ -25,7 +25,7 @@ MAX_STRIPES = 128
 def estimate_frequencies(rows: DataFrame, groupings: Sequence[Sequence[str]], limit: int) -> DataFrame:
     """The keys of each grouping with their ``sampled`` rows and a ``frequency``, good from ``limit`` up.
 
-    The estimates only steer how work is divided, so a sample serves and no result depends on it.
+    The estimates only steer how work is divided, so a sample serves and no exact result depends on it.
     """
     rate = min(1.0, _SAMPLED_PER_KEY / limit)
     keys = [key for grouping in groupings for key in grouping]

@@ -1,4 +1,4 @@
-"""Size limits, read from the Spark session. They choose between plans and never change a result."""
+"""Size limits, read from the Spark session. They choose between plans and change no exact result."""
 
 from dataclasses import dataclass
 
@@ -35,5 +35,8 @@ SEARCH_PAIRS = Limit("spark.coterie.searchPairs", 5_000_000_000)
 # sooner than a round of Spark jobs.
 PIECE_WORK = Limit("spark.coterie.pieceWork", 8_000_000)
 
-# The folders among which a stream divides a stored table, so that a small batch reads only some.
-TABLE_BUCKETS = Limit("spark.coterie.tableBuckets", 16)
+# The search for lockstep groups copies no user's list of more items than this.
+LIST_ITEMS = Limit("spark.coterie.listItems", 512)
+
+# A stored table is divided into folders of about this many rows, so that a small batch reads only some.
+BUCKET_ROWS = Limit("spark.coterie.bucketRows", 1_000_000)

@@ -11,11 +11,18 @@ _WRITTEN_BY_SPARK = ("part-", "shard=", "_SUCCESS", "_temporary")
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path in its fully qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     files = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return files, files.makeQualified(location)
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the first file or folder that a glob ``pattern`` matches, if there is one."""
+    files, path = locate(spark, pattern)
+    matches = files.globStatus(path)
+    return matches[0].getPath().getName() if matches else None
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders under ``path`` that Spark finished writing."""
     files, parent = locate(spark, path)

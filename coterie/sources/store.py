@@ -7,27 +7,38 @@ at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coterie.operators.skew import spread_join
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
-from coterie.sources.paths import finished_folders, locate
+from coterie.sources.paths import finished_folders, first_match, locate
 
-# After this many sets of changes a write holds all rows again, which keeps reads short.
+# After this many sets of changes a write merges them, which keeps reads short.
 CHANGES_PER_SNAPSHOT = 16
 
-# A snapshot's partition column bears this name followed by its number of buckets.
-_BUCKET = "bucket_of_"
+# Changes to less than this share of the rows are folded into one set, and the snapshot is left alone.
+_FOLDED_SHARE = 0.25
+
+
+class _Layout(NamedTuple):
+    """How a version is divided. Its one subfolder bears these figures in its name."""
+
+    rows: int = 0
+    buckets: int = 1
 
 
 class KeyedTable:
     """The table at ``path``, with one row per value of the non-null ``keys``.
 
-    Snapshots are divided into ``buckets`` by their first key; that number may change between runs.
-    With ``expire``, a new snapshot removes the versions before the previous one, as far as this object
+    With ``bucket_rows``, every version is divided by its first key into buckets of about that many rows. The
+    look-up of a key then costs the same however large the table grows.
+
+    With ``expire``, merging removes the versions that the merge before it replaced, as far as this object
     wrote them. Versions of earlier runs always stay.
     """
 
@@ -37,25 +48,27 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        buckets: int = 1,
+        bucket_rows: int | None = None,
         expire: bool = False,
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self._buckets, self._expire, self._own = buckets, expire, set()
-        self._ddl = schema
-        self._schema = StructType.fromDDL(schema)
-        self.columns = self._schema.names
+        self._bucket_rows, self._expire, self._own = bucket_rows, expire, set()
+        self._schema = StructType.fromDDL(f"{schema}, _deleted boolean, _version bigint")
+        self.columns = self._schema.names[:-2]
         self._values = [name for name in self.columns if name not in self.keys]
 
     def _folders(self, before: int | None = None) -> list[str]:
         folders = finished_folders(self.spark, self.path)
         return [name for name in folders if before is None or _number(name) < before]
 
-    def _current(self, before: int | None) -> list[str]:
+    def _current(self, before: int | None) -> dict[str, _Layout]:
         """The latest snapshot and the sets of changes after it."""
-        folders = self._folders(before)
-        start = max((n for n, name in enumerate(folders) if name.endswith("snapshot")), default=0)
-        return folders[start:]
+        folders = _from_last("snapshot", self._folders(before))
+        return {name: self._layout(name) for name in folders[:1] + _from_last("folded", folders[1:])}
+
+    def _layout(self, name: str) -> _Layout:
+        folder = first_match(self.spark, f"{self.path}/{name}/_layout=*")
+        return _Layout(*map(int, folder.removeprefix("_layout=").split("x"))) if folder else _Layout()
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 if there is none."""
@@ -66,26 +79,43 @@ class KeyedTable:
 
         ``touching`` has one column, of values of the first key. Only their buckets are then read.
         """
-        current = self._current(before)
-        if not current:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        rows = self.spark.read.schema(self._schema).parquet(f"{self.path}/{current[0]}")
-        wanted = F.lit(True)
-        if touching is not None and (column := rows.columns[-1]) not in self.columns:
-            count = int(column.removeprefix(_BUCKET))
-            touched = touching.select(F.collect_set(_bucket(touching.columns[0], count))).first()[0]
-            rows, wanted = rows.where(F.col(column).isin(touched)), _bucket(self.keys[0], count).isin(touched)
-        rows = rows.select(*self.columns)
-        if len(current) == 1:
+        versions = list(self._current(before).items())
+        finest = max((layout.buckets for _, layout in versions), default=1)
+        touched, wanted = None, F.lit(True)
+        if touching is not None and finest > 1:
+            touched = touching.select(F.collect_set(_bucket(touching.columns[0], finest))).first()[0]
+            wanted = _bucket(self.keys[0], finest).isin(touched)
+        rows = self._scan(versions[:1], touched).where(wanted).select(*self.columns)
+        if len(versions) <= 1:
             return rows
-        reader = self.spark.read.schema(f"{self._ddl}, _deleted boolean, _version bigint")
-        changes = reader.parquet(*[f"{self.path}/{name}" for name in current[1:]]).where(wanted)
+        changes = self._scan(versions[1:], touched).where(wanted)
         untouched = rows.join(changes, self.keys, "left_anti").select(*self.columns)
-        if len(current) > 2:
-            last = F.max_by(F.struct(*self._values, "_deleted"), "_version").alias("last")
-            changes = changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
-        return untouched.union(changes.where("NOT _deleted").select(*self.columns))
+        latest = changes if len(versions) == 2 else self._latest(changes)
+        return untouched.union(latest.where("NOT _deleted").select(*self.columns))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of :meth:`read` whose first key is in the one column of ``keys``."""
+        stored = sum(layout.rows for layout in self._current(before).values()) if self._bucket_rows else None
+        keys = keys.toDF(self.keys[0]).distinct()
+        return spread_join(self.read(before, keys), keys, keys.columns, "left_semi", stored)
+
+    def _scan(self, versions: list[tuple[str, _Layout]], touched: list[int] | None) -> DataFrame:
+        """The rows of some versions. Bucket counts are powers of two, so a finer bucket lies in a coarser."""
+        paths = []
+        for name, layout in versions:
+            path = f"{self.path}/{name}"
+            if touched is not None and layout.buckets > 1:
+                path += f"/*/_bucket={{{','.join({str(bucket % layout.buckets) for bucket in touched})}}}"
+            if first_match(self.spark, path):
+                paths.append(path)
+        if paths:
+            return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*self._values, "_deleted", "_version"), "_version").alias("last")
+        return changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -103,11 +133,15 @@ class KeyedTable:
         changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
         if deletes is not None:
             changes = stack([changes, deletes.select(*self.keys, F.lit(True).alias("_deleted"))])
-        written = len(self._current(version))
+        changes = changes.selectExpr("*", f"{version}L AS _version")
+        written = list(self._current(version).items())
+        sizes = [layout.rows for _, layout in written]
         if not written:
             self.replace(upserts, version)
-        elif written <= CHANGES_PER_SNAPSHOT:
-            self._write(changes.selectExpr("*", f"{version}L AS _version"), version, "changes")
+        elif len(written) <= CHANGES_PER_SNAPSHOT:
+            self._write(changes, version, "changes")
+        elif sum(sizes[1:]) < _FOLDED_SHARE * sizes[0]:
+            self._write(self._latest(stack([self._scan(written[1:], None), changes])), version, "folded")
         else:
             changes = materialize(changes)
             untouched = self.read(version).join(changes, self.keys, "left_anti")
@@ -133,16 +167,19 @@ class KeyedTable:
         return differences
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name, partitions = f"{version:010d}-{kind}", []
-        if kind == "snapshot" and self._buckets > 1:
-            partitions = [f"{_BUCKET}{self._buckets}"]
-            rows = rows.withColumn(*partitions, _bucket(self.keys[0], self._buckets))
-            rows = rows.hint("rebalance", *partitions)
+        name, folders = f"{version:010d}-{kind}", {}
+        if self._bucket_rows:
+            rows, found = measure(rows)
+            buckets = 1 << (max(found["count"] - 1, 0) // self._bucket_rows).bit_length()
+            layout = F.lit(f"{found['count']}x{buckets}")
+            folders = {"_layout": layout, "_bucket": _bucket(self.keys[0], buckets)}
+            rows = rows.withColumns(folders)
+            rows = rows.hint("rebalance", "_bucket") if buckets > 1 else rows
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(partitions).parquet(f"{self.path}/{name}")
+        writer.partitionBy(*folders).parquet(f"{self.path}/{name}")
         self._own.add(name)
-        if kind == "snapshot" and self._expire:
-            # The versions since the previous snapshot stay, for readers and for a repeat of this write.
+        if kind != "changes" and self._expire:
+            # The versions that this one replaces stay, for readers and for a repeat of this write.
             for outdated in self._own - {name, *self._current(version)}:
                 files, folder = locate(self.spark, f"{self.path}/{outdated}")
                 files.delete(folder, True)
@@ -155,3 +192,7 @@ def _bucket(column: str, count: int) -> Column:
 
 def _number(folder: str) -> int:
     return int(folder.split("-")[0])
+
+
+def _from_last(kind: str, folders: list[str]) -> list[str]:
+    return folders[max((n for n, name in enumerate(folders) if name.endswith(kind)), default=0) :]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from coterie.scratch import scratch_scope
-from coterie.settings import TABLE_BUCKETS
+from coterie.settings import BUCKET_ROWS
 from coterie.sources.store import KeyedTable
 
 # State lives on disk instead of the heap, and a batch uploads only what it changed.
@@ -25,7 +25,7 @@ _STATE_STORE = {
 
 def stream_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> KeyedTable:
     """A table that a stream keeps current: divided into buckets, and freed of its outdated versions."""
-    return KeyedTable(spark, path, schema, keys, TABLE_BUCKETS.of(spark), expire=True)
+    return KeyedTable(spark, path, schema, keys, BUCKET_ROWS.of(spark), expire=True)
 
 
 def each_batch(updates: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -45,13 +45,28 @@ def test_keyed_table_through_merges_and_compaction(spark, tmp_path, monkeypatch)
 
 
 def test_keyed_table_reads_only_the_touched_buckets(spark, tmp_path):
-    table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"], buckets=8)
+    table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"], bucket_rows=50)
     table.replace(spark.range(400).selectExpr("string(id) AS key", "0L AS value"))
     table.merge(spark.range(200).selectExpr("string(id) AS key", "1L AS value"))
     reader = store.KeyedTable(spark, str(tmp_path), ROW, ["key"])
     near = dict(reader.read(touching=frame(spark, "7", "k string")).collect())
     assert "7" in near and len(near) < 80 and all(value == (int(key) < 200) for key, value in near.items())
-    assert table.read().count() == 400 and len(list(tmp_path.glob("*-snapshot/bucket*"))) == 8
+    assert table.read().count() == 400 and len(list(tmp_path.glob("*-snapshot/*/_bucket*"))) == 8
+
+
+def test_few_changes_to_a_large_table_are_folded_without_rewriting_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 2)
+    table = store.KeyedTable(spark, str(tmp_path), ROW, ["key"], bucket_rows=30, expire=True)
+    content = {str(n): 0 for n in range(100)}
+    table.replace(frame(spark, content.items(), ROW))
+    for value, (kept, gone) in enumerate(["12", "23", "41", "x5", "6x"], 1):
+        table.merge(frame(spark, [(kept, value)], ROW), frame(spark, gone, "key string"))
+        content = {key: old for key, old in content.items() if key != gone} | {kept: value}
+    assert_rows(table.read(), content.items())
+    assert_rows(table.lookup(frame(spark, "1229x", "k string")), [("2", 2), ("9", 0)])
+    assert_rows(table.lookup(frame(spark, "", "k string")), [])
+    kinds = [folder.name[9:] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["0-snapshot", "3-folded", "4-changes", "5-folded"]
 
 
 def test_keyed_table_expires_only_its_own_outdated_versions(spark, tmp_path):
