@@ -1,31 +1,95 @@
-"""Groups that are found from one vertex and its surroundings."""
+"""Groups that are found from one vertex or one item, and its surroundings."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from bisect import bisect
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import chain
+
+import numpy as np
+
+from coterie.kernels.blocks import Block
+
+# Whether a user is heavy, their id, and their items in ascending order.
+Row = tuple[bool, object, list[int]]
 
 
 def grow_community(neighbours: list[list[int]], seed: int) -> tuple[list[int], float]:
-    """The members that ``operators.local`` gives a seed, in the order of addition, and their leakage."""
-    members, links = {}, Counter()
+    """The members that ``operators.local`` gives a seed, in the order of addition, and their leakage.
+
+    Of candidates with equal degrees, the one with most links to members is best. So each degree has a heap
+    of its candidates, and only the tops are compared.
+    """
+    members, links, heaps = {}, Counter(), defaultdict(list)
     best, cut, volume = seed, len(neighbours[seed]), len(neighbours[seed])
-    while best is not None:
-        members[best] = links.pop(best, 0)
-        links.update(other for other in neighbours[best] if other not in members)
-        best, old_cut, old_volume = None, cut, volume
-        for vertex, inside in sorted(links.items()):
-            degree = len(neighbours[vertex])
-            if (old_cut + degree - 2 * inside) * volume < cut * (old_volume + degree):
-                best, cut, volume = vertex, old_cut + degree - 2 * inside, old_volume + degree
+    while best >= 0:
+        members[best] = True
+        for other in neighbours[best]:
+            if other not in members:
+                links[other] += 1
+                heappush(heaps[len(neighbours[other])], (-links[other], other))
+        best, old_cut, old_volume = -1, cut, volume
+        for degree, heap in heaps.items():
+            while heap and heap[0][1] in members:
+                heappop(heap)
+            if heap:
+                offered, vertex = old_cut + degree + 2 * heap[0][0], heap[0][1]
+                if (offered * volume, vertex) < (cut * (old_volume + degree), best):
+                    best, cut, volume = vertex, offered, old_volume + degree
     return list(members), cut / volume
 
 
-def intersections(sets: Sequence[frozenset], min_size: int) -> Iterator[tuple[frozenset, list[int]]]:
-    """Every intersection of one or more ``sets`` that has ``min_size``, with all sets that contain it."""
-    found: dict[frozenset, int] = {}
-    for index, own in enumerate(sets):
-        # Each intersection keeps its sets as the bits of a number.
-        for known, holders in [(own, 0), *found.items()]:
-            if len(common := known & own) >= min_size:
-                found[common] = found.get(common, 0) | holders | 1 << index
-    for common, holders in found.items():
-        yield common, [index for index in range(holders.bit_length()) if holders >> index & 1]
+def closed_sets(
+    path: list[int], rows: list[Row], min_users: int, min_items: int
+) -> Iterator[tuple[list[int], list]]:
+    """The closed sets in and below a branch of ``operators.lockstep``, with their users.
+
+    Light users come first in ``rows``; a branch without any is left alone.
+    """
+    pending = [(path, rows)]
+    while pending:
+        (*before, pivot), rows = pending.pop()
+        support = Counter(chain.from_iterable(items for _, _, items in rows))
+        common = [item for item in rows[0][2] if support[item] == len(rows)]
+        if common[0] < pivot:
+            continue
+        closed = before + common
+        if len(closed) >= min_items:
+            yield closed, [user for _, user, _ in rows]
+        lacking, branches = max(min_items - len(closed) - 1, 0), defaultdict(list)
+        for is_heavy, user, items in rows:
+            left = [item for item in items if min_users <= support[item] < len(rows)]
+            for item in left[bisect(left, pivot) : max(len(left) - lacking, 0)]:
+                branches[item].append((is_heavy, user, left))
+        for item, holders in branches.items():
+            if len(holders) >= min_users and not holders[0][0]:
+                pending.append(([*closed, item], holders))
+
+
+def mutual_reach(block: Block, forth: np.ndarray, back: np.ndarray) -> list[int]:
+    """For each vertex, one and the same of all that it reaches and is reached by (Sharir, 1981).
+
+    Edge i may be passed from ``a[i]`` to ``b[i]`` if ``forth[i]``, and the other way if ``back[i]``.
+    """
+    onwards, backwards = ([[] for _ in range(block.size)] for _ in range(2))
+    sources, targets = np.append(block.a[forth], block.b[back]), np.append(block.b[forth], block.a[back])
+    for source, target in zip(sources.tolist(), targets.tolist()):
+        onwards[source].append(target)
+        backwards[target].append(source)
+
+    finished, entered, pending = [], set(), [(vertex, False) for vertex in range(block.size)]
+    while pending:
+        vertex, is_done = pending.pop()
+        if is_done:
+            finished.append(vertex)
+        elif vertex not in entered:
+            entered.add(vertex)
+            pending += [(vertex, True), *((other, False) for other in onwards[vertex])]
+
+    leaders, pending = [-1] * block.size, [(vertex, vertex) for vertex in finished]
+    while pending:
+        vertex, leader = pending.pop()
+        if leaders[vertex] < 0:
+            leaders[vertex] = leader
+            pending += [(other, leader) for other in backwards[vertex]]
+    return leaders

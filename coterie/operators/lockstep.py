@@ -1,23 +1,33 @@
-"""Groups of users who all have the same items: the large maximal bicliques of a membership relation.
+"""Groups of users who all have the same items: the large closed item sets of a membership relation.
 
-The members of such a group are all similar to each other. So each user intersects only what they
-share with their better-connected neighbours in the similarity graph, of whom there are at most √(2m),
-and a group is found whole by its least-connected member. Users with equal items act as one.
+The search is prefix-preserving closure extension (Uno, Kiyomi and Arimura, 2004). Items are numbered from
+the rarest up. A *branch* holds the users who have all items of its ``path``, the last of which is its
+*pivot*. Their common items are the branch's closed set, unless one of them comes before the pivot: another
+branch finds that set. Each later item then opens a new branch. So every group is reached exactly once,
+below its rarest item, and no two users are ever paired.
+
+A branch that fits a task is searched there to its end. A larger one, such as the crowd behind some popular
+items, is closed and divided by joins.
 """
 
-from collections.abc import Iterator
+import math
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.kernels.groups import intersections
-from coterie.operators.graph import Graph
+from coterie.kernels.groups import closed_sets
 from coterie.operators.memberships import Memberships
-from coterie.operators.overlap import overlap_pairs
-from coterie.operators.similarity import shared_items
-from coterie.operators.skew import spread_join
+from coterie.operators.ordering import with_place
+from coterie.operators.skew import counted_join, spread_join
+from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
+from coterie.settings import LIST_ITEMS, TASK_EDGES
+
+# Small branches are searched in packs of about this many list entries.
+_PACK_ENTRIES = 200_000
 
 
 def lockstep_groups(memberships: Memberships, min_users: int, min_items: int) -> DataFrame:
@@ -25,62 +35,116 @@ def lockstep_groups(memberships: Memberships, min_users: int, min_items: int) ->
 
     Every such group of at least ``min_users`` and ``min_items`` is returned. Groups may overlap.
     """
-    usable = memberships.restricted(memberships.items.where(F.col("users") >= min_users).select("item_id"))
-    kind = "struct(count(*) AS items, bit_xor(xxhash64(item_id)), bit_xor(xxhash64(1, item_id))) AS kind"
-    users = usable.pairs.groupBy("user_id").agg(F.expr(kind))
-    users, found = measure(users.where(f"kind.items >= {min_items}"))
-    kinds = materialize(users.groupBy("kind").agg(F.min("user_id").alias("id"), F.count("*").alias("weight")))
-    distinct = usable.restricted(kinds.selectExpr("id AS user_id"))
-
-    neighbourhoods = _neighbourhoods(distinct, kinds.drop("kind"), min_users, min_items)
-    found_by_anchors = _search(neighbourhoods, min_users, min_items)
-    groups = found_by_anchors.groupBy("items").agg(F.expr("max_by(ids, size(ids)) AS ids"))
-    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
-    places = groups.selectExpr("group", "explode(ids) AS id").join(kinds, "id").select("group", "kind")
-    members = spread_join(users, places, ["kind"], at_most=found["count"]).groupBy("group")
-    members = members.agg(F.sort_array(F.collect_list("user_id")).alias("members"))
-    return members.join(groups, "group").select("members", "items")
-
-
-def _neighbourhoods(
-    memberships: Memberships, weights: DataFrame, min_users: int, min_items: int
-) -> DataFrame:
-    """``(id, weight, others)``: for each user, the ``items`` shared with each better-connected ``other``.
-
-    A user who stands for a whole group is also their own neighbour, of no ``further`` weight.
+    if min(min_users, min_items) < 1:
+        raise ValueError("a group has at least one user and one item")
+    return _groups(memberships, min_users, min_items, LIST_ITEMS.of(memberships.rows.sparkSession))
+
+
+def _groups(memberships: Memberships, min_users: int, min_items: int, list_items: int) -> DataFrame:
+    """The groups, with users of more than ``list_items`` items treated as *heavy*.
+
+    A heavy user's list is too long to copy to the branch of each item on it. Beside a light user only the
+    items of light users matter. Groups of heavy users alone are found with the roles swapped, since each
+    item's list of heavy users is short.
     """
-    graph = Graph(overlap_pairs(memberships, min_items))
-    oriented = graph.with_ends(graph.degrees.join(weights, "id")).selectExpr(
-        *graph.edges.columns,
-        "IF(degree_a <= degree_b, a, b) AS id",
-        "IF(degree_a <= degree_b, b, a) AS other",
-        "IF(degree_a <= degree_b, weight_a, weight_b) AS weight",
-        "IF(degree_a <= degree_b, weight_b, weight_a) AS further",
-    )
-    crowds = weights.where(F.col("weight") >= min_users).withColumn("user_id", F.col("id"))
-    own = memberships.join_users(memberships.pairs, crowds)
-    own = own.selectExpr("id", "weight", "id AS other", "0L AS further", "item_id")
-    shared = shared_items(memberships, oriented).select(*own.columns).union(own)
-    sets = shared.groupBy("id", "weight", "other", "further").agg(F.collect_list("item_id").alias("items"))
-    others = F.collect_list(F.struct("other", "further", "items")).alias("others")
-    return sets.groupBy("id", "weight").agg(others)
-
-
-def _search(neighbourhoods: DataFrame, min_users: int, min_items: int) -> DataFrame:
-    """``(ids, items)``: the groups within each neighbourhood. One may lack less-connected members."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchor, weight, others in ([value.as_py() for value in row] for row in zip(*batch.columns)):
-                groups = [
-                    {"ids": list({anchor, *(others[n]["other"] for n in holders)}), "items": sorted(items)}
-                    for items, holders in intersections([frozenset(o["items"]) for o in others], min_items)
-                    if weight + sum(others[n]["further"] for n in holders) >= min_users
-                ]
-                if groups:
-                    yield pa.RecordBatch.from_pylist(groups)
-
-    schema = neighbourhoods.selectExpr("others.other AS ids", "others[0].items AS items").schema
-    cores = neighbourhoods.sparkSession.sparkContext.defaultParallelism
-    enough = neighbourhoods.where(f"aggregate(others.further, weight, (x, y) -> x + y) >= {min_users}")
-    return enough.repartition(cores).mapInArrow(work, schema)
+    items = materialize(memberships.items.where(F.col("users") >= min_users))
+    codes = with_place(items, ["users", "item_id"], "code").drop("users")
+    users = memberships.users.where(F.col("items") >= min_items)
+    users = users.selectExpr("user_id", f"items > {list_items} AS is_heavy")
+    users, found = measure(users, heavy="count_if(is_heavy)")
+    pairs = memberships.join_items(memberships.join_users(memberships.pairs, users), codes)
+
+    lists = pairs.where("NOT is_heavy").groupBy("user_id", "is_heavy").agg(_sorted_list("code", "items"))
+    rows = _branches(materialize(lists).selectExpr("*", "array() AS closed", "0 AS pivot"), min_items)
+    if found["heavy"]:
+        heavy = materialize(pairs.where("is_heavy").select("user_id", "code"))
+        rows = rows.unionByName(materialize(_heavy_rows(heavy, rows)))
+    groups = materialize(_search(rows, min_users, min_items))
+    if found["heavy"] >= min_users:
+        swapped = _groups(Memberships(heavy.toDF("item_id", "user_id")), min_items, min_users, 2 * list_items)
+        groups = groups.unionByName(swapped.toDF("closed", "members").join(groups, "closed", "left_anti"))
+    return _with_item_ids(groups, codes)
+
+
+def _sorted_list(column: str, name: str) -> Column:
+    return F.sort_array(F.collect_list(column)).alias(name)
+
+
+def _branches(lists: DataFrame, min_items: int) -> DataFrame:
+    """``(path, user_id, is_heavy, items)``: each list in the branch of every item that leaves it enough."""
+    spare = f"size(items) - greatest({min_items - 1} - size(closed), 0)"
+    pivots = f"explode(filter(slice(items, 1, greatest({spare}, 0)), code -> code > pivot)) AS code"
+    rows = lists.selectExpr("*", pivots)
+    return rows.selectExpr("concat(closed, array(code)) AS path", "user_id", "is_heavy", "items")
+
+
+def _heavy_rows(heavy: DataFrame, light_rows: DataFrame) -> DataFrame:
+    """The rows of ``heavy`` users in the first branches, with only the items of the light users there."""
+    holders = heavy.selectExpr("array(code) AS path", "user_id")
+    nearby = materialize(light_rows.selectExpr("path", "explode(items) AS code").distinct())
+    asked = materialize(spread_join(nearby, holders, ["path"]))
+    held = spread_join(asked, heavy, ["user_id", "code"], "left_semi").withColumn("is_heavy", F.lit(True))
+    return held.groupBy("path", "user_id", "is_heavy").agg(_sorted_list("code", "items"))
+
+
+def _search(rows: DataFrame, min_users: int, min_items: int) -> DataFrame:
+    """``(closed, members)`` for all groups with a light member in and below the branches of ``rows``."""
+    is_large, groups = f"entries > {TASK_EDGES.of(rows.sparkSession)}", []
+    while True:
+        sizes = rows.groupBy("path").agg(
+            F.count("*").alias("users"),
+            F.sum(F.size("items")).alias("entries"),
+            F.every("is_heavy").alias("all_heavy"),
+        )
+        sizes, found = measure(
+            sizes.where(f"users >= {min_users} AND NOT all_heavy"),
+            large=f"count_if({is_large})",
+            entries=f"coalesce(sum(IF({is_large}, 0, entries)), 0)",
+        )
+        sized = counted_join(rows, sizes, ["path"], "users")
+        small = sized.where(f"NOT {is_large}")
+        groups.append(_search_in_tasks(small, found["entries"], min_users, min_items))
+        if not found["large"]:
+            return stack(groups).select(*(F.sort_array(name).alias(name) for name in ("closed", "members")))
+        members, lists = _close_by_joins(materialize(sized.where(is_large)), min_users)
+        members = members.where(F.size("closed") >= min_items).groupBy("closed")
+        groups.append(members.agg(F.collect_list("user_id").alias("members")))
+        rows = _branches(materialize(lists), min_items)
+
+
+def _close_by_joins(rows: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
+    """One step of the search: the rows with their ``closed`` set, and the lists left to branch on."""
+    entries = rows.selectExpr("path", "users", "user_id", "is_heavy", "explode(items) AS code")
+    support = materialize(entries.groupBy("path", "users", "code").count().where(f"count >= {min_users}"))
+    common = support.where("count = users").groupBy("path", "users").agg(_sorted_list("code", "common"))
+    closures = common.selectExpr("path", "users", "array_union(path, common) AS closed", "common[0] AS pivot")
+    closures = materialize(closures.where("pivot = element_at(path, -1)"))
+    still_open = spread_join(support.where("count < users"), closures, ["path", "users"]).drop("users")
+    lists = counted_join(entries, materialize(still_open), ["path", "code"], "count")
+    lists = lists.groupBy("closed", "pivot", "user_id", "is_heavy").agg(_sorted_list("code", "items"))
+    return counted_join(rows.select("path", "user_id"), closures, ["path"], "users"), lists
+
+
+def _search_in_tasks(rows: DataFrame, entries: int, min_users: int, min_items: int) -> DataFrame:
+    def search(pack: pa.Table) -> pa.Table:
+        columns = (pack[name].to_pylist() for name in ("path", "is_heavy", "user_id", "items"))
+        groups = [
+            {"closed": closed, "members": members}
+            for path, branch in groupby(sorted(zip(*columns), key=itemgetter(0, 1)), itemgetter(0))
+            for closed, members in closed_sets(path, [row[1:] for row in branch], min_users, min_items)
+        ]
+        fields = {"closed": pa.list_(pa.int64()), "members": pa.list_(pack["user_id"].type)}
+        return pa.Table.from_pylist(groups, pa.schema(fields))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    packs = max(math.ceil(entries / _PACK_ENTRIES), 4 * cores)
+    packed = rows.selectExpr("path", "is_heavy", "user_id", "items", f"pmod(xxhash64(path), {packs}) AS pack")
+    schema = f"closed array<bigint>, members array<{rows.schema['user_id'].dataType.simpleString()}>"
+    return packed.repartition(packs // 4, "pack").groupBy("pack").applyInArrow(search, schema)
+
+
+def _with_item_ids(groups: DataFrame, codes: DataFrame) -> DataFrame:
+    groups, found = measure(groups.withColumn("group", F.monotonically_increasing_id()))
+    entries = groups.selectExpr("group", "explode(closed) AS code")
+    named = spread_join(entries, codes, ["code"], at_most=found["count"]).groupBy("group")
+    return groups.join(named.agg(_sorted_list("item_id", "items")), "group").select("members", "items")
