@@ -6,10 +6,9 @@ Every refresh compares with what is stored, so running it again writes nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import ordered_pair
 from coterie.operators.betweenness import edge_betweenness
 from coterie.operators.components import Components
-from coterie.operators.graph import Graph, link_edges, usable_links
+from coterie.operators.graph import Graph, latest_changes, link_edges
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap import overlap_pairs
 from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
@@ -103,9 +102,8 @@ def apply_link_changes(scores: KeyedTable, changes: DataFrame) -> None:
     The latest ``add`` or ``remove`` of a pair decides, in either direction. Every piece that a removal
     splits off holds an end of a removed edge, so the ends of the changed edges find all that must change.
     """
-    pairs = usable_links(changes.where("op IN ('add', 'remove')")).groupBy(*ordered_pair("src", "dst"))
     stored = scores.read()
-    wanted = pairs.agg(F.expr("max_by(op, change_id) = 'add' AS linked")).join(stored, ["a", "b"], "left")
+    wanted = latest_changes(changes).join(stored, ["a", "b"], "left")
     changed, found = measure(wanted.where("linked = (betweenness IS NULL)"))
     if not found["count"]:
         return

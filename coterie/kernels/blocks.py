@@ -29,15 +29,29 @@ def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def first_forest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The indices of the edges that close no cycle with earlier ones."""
+    edge, picked = np.arange(len(a)), []
+    while len(edge):
+        _, first_ends = np.unique(np.column_stack([a, b]), return_index=True)
+        picks = np.unique(first_ends // 2)
+        picked.append(edge[picks])
+        label = smallest_connected(size, a[picks], b[picks])
+        apart = label[a] != label[b]
+        edge, a, b = edge[apart], label[a[apart]], label[b[apart]]
+    return np.concatenate(picked)
+
+
 class Block:
     """Edges ``a[i]``-``b[i]`` between ``size`` numbered vertices, with their adjacency lists.
 
     The arcs that leave a vertex are numbered consecutively from its ``first_arc``, sorted by target
-    so that no floating-point sum depends on the order in which the edges arrived.
+    so that no floating-point sum depends on the order in which the edges arrived. ``weight``, if given,
+    tells for how many vertices each one stands.
     """
 
-    def __init__(self, size: int, a: np.ndarray, b: np.ndarray):
-        self.size, self.a, self.b = size, a, b
+    def __init__(self, size: int, a: np.ndarray, b: np.ndarray, weight: np.ndarray | None = None):
+        self.size, self.a, self.b, self.weight = size, a, b, weight
         ends, others = np.concatenate([a, b]), np.concatenate([b, a])
         order = np.argsort(ends * size + others)
         self.source, self.target = ends[order], others[order]

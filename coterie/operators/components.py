@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import ordered_pair
@@ -88,9 +88,14 @@ def _contract(graph: Graph, seed: int) -> DataFrame:
     return labels.selectExpr("id", "coalesce(cluster, leader) AS cluster", "degree")
 
 
+def fits_one_task(spark: SparkSession, rows: int) -> bool:
+    """Whether so many narrow ``rows`` are no larger than a broadcast."""
+    return rows <= min(_SMALL_EDGES, TASK_EDGES.of(spark))
+
+
 def is_small(graph: Graph) -> bool:
     """Whether the whole graph is no larger than a broadcast."""
-    return graph.edge_count <= min(_SMALL_EDGES, TASK_EDGES.of(graph.spark))
+    return fits_one_task(graph.spark, graph.edge_count)
 
 
 def _finish(graph: Graph) -> DataFrame:

@@ -22,6 +22,27 @@ def link_edges(links: DataFrame) -> DataFrame:
     return usable_links(links).select(*ordered_pair("src", "dst")).distinct()
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """``(a, b, change_id, linked, any_added)``: each unordered pair's last ``add`` or ``remove``."""
+    pairs = usable_links(changes.where("op IN ('add', 'remove')")).groupBy(*ordered_pair("src", "dst"))
+    return pairs.agg(
+        F.max("change_id").alias("change_id"),
+        F.expr("max_by(op = 'add', change_id) AS linked"),
+        F.expr("any(op = 'add') AS any_added"),
+    )
+
+
+def arcs_of(edges: DataFrame) -> DataFrame:
+    """``(id, neighbour)``: every ``(a, b)`` row seen from both ends, with its further columns."""
+    further = [name for name in edges.columns if name not in ("a", "b")]
+    return edges.selectExpr("stack(2, a, b, b, a) AS (id, neighbour)", *further)
+
+
+def ends_of(edges: DataFrame, *further: str) -> DataFrame:
+    """``(id)``: the distinct ends of ``(a, b)`` rows, with the ``further`` columns."""
+    return edges.selectExpr("explode(array(a, b)) AS id", *further).distinct()
+
+
 def at_end(values: DataFrame, end: str, key: str = "id") -> DataFrame:
     """Rename per-vertex ``values`` for a join to one end: ``key`` to ``a``, ``x`` to ``x_a``."""
     return values.toDF(*[end if name == key else f"{name}_{end}" for name in values.columns])
@@ -47,8 +68,7 @@ class Graph:
     @cached_property
     def arcs(self) -> DataFrame:
         """``(id, neighbour)``: every edge seen from both ends, with its further columns."""
-        further = [name for name in self.edges.columns if name not in ("a", "b")]
-        return self.edges.selectExpr("stack(2, a, b, b, a) AS (id, neighbour)", *further)
+        return arcs_of(self.edges)
 
     @property
     def vertices(self) -> DataFrame:

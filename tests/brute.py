@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -51,9 +52,9 @@ def vote(ballots):
     return min((-weight, label) for label, weight in votes.items())[1]
 
 
-def propagate(edges, rounds=5, weight=lambda a, b: 1):
+def propagate(edges, rounds=5, weight=lambda a, b: 1, first_label=lambda vertex: vertex):
     near = adjacency(edges)
-    labels = {vertex: vertex for vertex in near}
+    labels = {vertex: first_label(vertex) for vertex in near}
     for _ in range(rounds):
         labels = {v: vote((labels[other], weight(v, other)) for other in near[v]) for v in near}
     return labels
@@ -263,3 +264,60 @@ def lockstep_groups(items, min_users, min_items):
         common |= {both for known in [own, *common] if len(both := known & own) >= min_items}
     groups = [(sorted(user for user in items if shared <= items[user]), sorted(shared)) for shared in common]
     return sorted((group for group in groups if len(group[0]) >= min_users), key=lambda g: (len(g[0]), g))
+
+
+def changed_components(start, changes):
+    """The components after ``(change_id, op, src, dst)`` rows have been applied in the order of their ids."""
+    edges, users = set(start), set(adjacency(start))
+    for _, op, *pair in sorted(changes):
+        if op == "add":
+            edges.add(tuple(sorted(pair)))
+            users.update(pair)
+        elif op == "remove":
+            edges.discard(tuple(sorted(pair)))
+    return components(edges, users)
+
+
+def block_members(edges):
+    """Edges share a block if they stay connected whichever vertex leaves."""
+    near, sides = adjacency(edges), defaultdict(tuple)
+    for gone in near:
+        name = components([edge for edge in edges if gone not in edge], near)
+        for a, b in edges:
+            sides[a, b] += (name[b if a == gone else a],)
+    rows = []
+    for block in groups(sides).values():
+        without = adjacency(set(edges) - set(block), near)
+        rows += [(*block[0], member, len(distances(without, member))) for member in adjacency(block)]
+    blocks = Counter(row[2] for row in rows)
+    return [(a, b, member, blocks[member], behind) for a, b, member, behind in rows]
+
+
+def backbone(edges):
+    near, name, shortest = adjacency(edges), components(edges), {}
+    junctions = {vertex for vertex in near if len(near[vertex]) != 2 or name[vertex] == vertex}
+    for walk in ([start, step] for start in junctions for step in near[start]):
+        while walk[-1] not in junctions:
+            walk += near[walk[-1]] - {walk[-2]}
+        if walk[0] < walk[-1]:
+            shortest[walk[0], walk[-1]] = min(len(walk) - 1, shortest.get((walk[0], walk[-1]), len(walk)))
+    return [(*ends, length) for ends, length in shortest.items()]
+
+
+def strong_components(follows):
+    follows = [(src, dst) for src, dst in follows if src != dst]
+    onwards = {vertex: {dst for src, dst in follows if src == vertex} for vertex in adjacency(follows)}
+    reach = {vertex: distances(onwards, vertex) for vertex in onwards}
+    mutual = {vertex: [other for other in reach[vertex] if vertex in reach[other]] for vertex in reach}
+    return [(vertex, min(group), len(group)) for vertex, group in mutual.items()]
+
+
+def consensus(edges, runs):
+    agreeing = Counter()
+    for run in range(1, runs + 1):
+        labels = propagate(edges, first_label=lambda v: (sha256(f"{run}:{v}".encode()).hexdigest(), v))
+        agreeing.update((a, b) for a, b in edges if labels[a] == labels[b])
+    near = adjacency(edges)
+    name = components([edge for edge in edges if 2 * agreeing[edge] > runs], near)
+    inside = {v: [agreeing[min(v, w), max(v, w)] for w in near[v] if name[w] == name[v]] for v in near}
+    return [(v, name[v], sum(own) / len(own) / runs if own else None) for v, own in inside.items()]

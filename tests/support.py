@@ -86,6 +86,18 @@ def scratch_tables(spark) -> int:
     return len(list(folder.rglob("table-*")))
 
 
+def calls_of(monkeypatch, owner, name: str) -> list:
+    """A list that receives what each call of a function or method returns from now on."""
+    original, results = getattr(owner, name), []
+
+    def recorded(*arguments, **options):
+        results.append(original(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, recorded)
+    return results
+
+
 def selected(request, parameter: str) -> list:
     """The values of a parameter in those tests of the requesting module that are going to run."""
     tests = [item for item in request.session.items if item.module is request.module]
