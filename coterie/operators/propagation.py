@@ -5,6 +5,8 @@ smallest label, so a result never depends on partitioning or row order. The labe
 (the ends of a lone edge swap for ever), so a run always takes a fixed number of rounds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,17 @@ DEFAULT_ROUNDS = 5
 _ROUNDS_PER_PLAN = 5
 
 
-def _require_rounds(rounds: int) -> None:
+def require_rounds(rounds: int) -> int:
+    """Reject a run in which no label would be passed on."""
     if rounds < 1:
         raise ValueError(f"label propagation takes at least one round, not {rounds}")
+    return rounds
+
+
+def commonest_labels(ballots: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """``(id, label)``: the winner of each vertex's ``ballots``, separately for all values of ``by``."""
+    votes = ballots.groupBy("id", *by, "label").agg(F.expr(f"sum({weight or 1}) AS votes"))
+    return votes.groupBy("id", *by).agg(F.expr("min(struct(-votes, label)).label AS label"))
 
 
 def first_labels(graph: Graph, weight: str | None = None) -> DataFrame:
@@ -31,15 +41,14 @@ def first_labels(graph: Graph, weight: str | None = None) -> DataFrame:
 
 def next_labels(graph: Graph, labels: DataFrame, weight: str | None = None) -> DataFrame:
     """``(id, label)`` one round after ``labels``, for the vertices with a labelled neighbour."""
-    votes = graph.inbox(labels).groupBy("id", "label").agg(F.expr(f"sum({weight or 1}) AS votes"))
-    return votes.groupBy("id").agg(F.expr("min(struct(-votes, label)).label AS label"))
+    return commonest_labels(graph.inbox(labels), weight)
 
 
 def propagate_labels(
     graph: Graph, rounds: int = DEFAULT_ROUNDS, weight: str | None = None
 ) -> DataFrame:
     """``(id, label)`` after ``rounds``, starting from the ids. ``weight`` names an edge column."""
-    _require_rounds(rounds)
+    require_rounds(rounds)
     labels = first_labels(graph, weight)
     for finished in range(1, rounds):
         if finished % _ROUNDS_PER_PLAN == 0:
@@ -53,7 +62,7 @@ def spread_seeds(graph: Graph, seeds: DataFrame, rounds: int = DEFAULT_ROUNDS) -
 
     The label is null for a vertex that no seed reaches within ``rounds``.
     """
-    _require_rounds(rounds)
+    require_rounds(rounds)
     start = materialize(graph.vertices.join(seeds.selectExpr("id", "label AS seed"), "id", "left"))
     state = start.withColumn("label", F.col("seed"))
     for finished in range(rounds):
@@ -71,7 +80,7 @@ def adopt_labels(graph: Graph, labels: DataFrame, weight: str | None = None) ->
 
 def label_history(graph: Graph, rounds: int) -> DataFrame:
     """``(id, round_no, label)`` for every round from 1 to ``rounds``."""
-    _require_rounds(rounds)
+    require_rounds(rounds)
     history = [materialize(first_labels(graph))]
     while len(history) < rounds:
         history.append(materialize(next_labels(graph, history[-1])))

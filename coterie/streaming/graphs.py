@@ -8,40 +8,28 @@ from coterie.functions.ids import ordered_pair
 from coterie.functions.times import visit_time
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph, at_end
-from coterie.operators.memberships import Memberships, first_seen, pair_rows
-from coterie.operators.overlap import overlap_pairs, require_threshold
-from coterie.operators.propagation import DEFAULT_ROUNDS, propagate_labels
+from coterie.operators.memberships import first_seen, pair_rows
+from coterie.operators.overlap import overlap_pairs
+from coterie.operators.propagation import DEFAULT_ROUNDS
 from coterie.operators.similarity import similar_since
-from coterie.operators.skew import spread_join, with_group_size
+from coterie.operators.skew import spread_join
 from coterie.scratch import materialize, measure
 from coterie.sources.exports import pair_lines
-from coterie.sources.store import KeyedTable
+from coterie.streaming.labels import StoredLabels
+from coterie.streaming.overlaps import OverlapIndex
 from coterie.streaming.sink import each_batch, stream_table
 
-_PAIR = ["user_id", "item_id"]
-
-
-def _affected(pairs: KeyedTable, news: DataFrame, number: int) -> tuple[Memberships, DataFrame | None]:
-    """The stored pairs that a batch has to look at, and its users; in the first batch, everyone."""
-    if number == 0:
-        return Memberships(pairs.read()), None
-    users = materialize(news.select("user_id").distinct())
-    nearby = Memberships(pairs.read()).around(users)
-    # Written once, so that the joins which follow need not resolve the stored versions again.
-    return Memberships(nearby.pairs, frequent=nearby.frequent), users
-
 
 class SimilarPairStream:
     """Keeps ``(a, b, shared, similar_since)`` current over visits that arrive in any order.
 
-    A batch recomputes only the pairs of users who gained a business or an earlier first visit.
+    A batch recomputes only the pairs of users who gained a business or an earlier first visit, and finds
+    their partners in an inverted index.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: int):
-        self.path, self.threshold = path, require_threshold(threshold)
-        self._first_visits = stream_table(
-            spark, f"{path}/first_visits", "user_id string, item_id string, since timestamp", _PAIR
-        )
+        self.path, self.threshold = path, threshold
+        self._index = OverlapIndex(spark, f"{path}/index", threshold)
         schema = "a string, b string, shared bigint, similar_since timestamp"
         self.table = stream_table(spark, f"{path}/edges", schema, ["a", "b"])
 
@@ -51,28 +39,22 @@ class SimilarPairStream:
 
     def apply(self, visits: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        seen = materialize(first_seen(visits, visit_time()))
-        known = self._first_visits.read(number, seen.select("user_id")).withColumnRenamed("since", "known")
-        news, found = measure(seen.join(known, _PAIR, "left").where("known IS NULL OR since < known"))
-        if not found["count"]:
-            return
-        self._first_visits.merge(news, version=number)
-        memberships, users = _affected(self._first_visits, news, number)
-        self.table.merge(similar_since(memberships, self.threshold, users), version=number)
+        if affected := self._index.add(first_seen(visits, visit_time()), number):
+            memberships, users = affected
+            self.table.merge(similar_since(memberships, self.threshold, users), version=number)
 
 
 class CommunityStream:
     """Publishes ``(id, label, size)`` for all export lines so far after every batch.
 
-    The similarity edges grow incrementally. The labels are propagated from the start, so they
-    never depend on how the lines were cut into batches.
+    A batch finds its new similarity edges in an inverted index, and repeats only the votes that they can
+    change. The labels never depend on how the lines were cut into batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: int, rounds: int = DEFAULT_ROUNDS):
-        self.path, self.threshold, self.rounds = path, require_threshold(threshold), rounds
-        self._pairs = stream_table(spark, f"{path}/pairs", "user_id string, item_id string", _PAIR)
-        self._edges = stream_table(spark, f"{path}/edges", "a string, b string, shared bigint", ["a", "b"])
-        self.table = stream_table(spark, f"{path}/labels", "id string, label string, size bigint", ["id"])
+        self.path, self.threshold = path, threshold
+        self._index = OverlapIndex(spark, f"{path}/index", threshold)
+        self.table = StoredLabels(spark, f"{path}/communities", rounds)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job over a stream of rows with a ``line``."""
@@ -80,27 +62,25 @@ class CommunityStream:
 
     def apply(self, lines: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        seen = materialize(pair_rows(lines).distinct())
-        known = self._pairs.read(number, seen.select("user_id"))
-        news, found = measure(seen.join(known, _PAIR, "left_anti"))
-        if not found["count"]:
-            return
-        self._pairs.merge(news, version=number)
-        memberships, users = _affected(self._pairs, news, number)
-        self._edges.merge(overlap_pairs(memberships, self.threshold, involving=users), version=number)
-        labels = propagate_labels(Graph(self._edges.read().select("a", "b")), self.rounds)
-        self.table.replace(with_group_size(labels, "label"), version=number)
+        seen = pair_rows(lines).distinct().withColumn("since", F.lit(None).cast("timestamp"))
+        if affected := self._index.add(seen, number):
+            memberships, users = affected
+            edges = overlap_pairs(memberships, self.threshold, involving=users)
+            self.table.update(edges.withColumn("linked", F.lit(True)), number)
 
 
 class ComponentStream:
     """Keeps ``(id, component)`` current as links arrive. Earlier links need not be kept.
 
-    A batch's links are moved to the components of their ends; only that small graph is taken apart.
+    A batch's links are moved to the components of their ends; only that small graph is taken apart. The
+    members of a component that loses its name are looked up by that name.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = stream_table(spark, f"{path}/components", "id string, component string", ["id"])
+        schema = "id string, component string"
+        self._members = stream_table(spark, f"{path}/members", schema, ["component", "id"])
+        self.table = stream_table(spark, f"{path}/components", schema, ["id"])
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``(src, dst)``."""
@@ -109,8 +89,7 @@ class ComponentStream:
     def apply(self, links: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
         graph = Graph.from_links(links)
-        ends = graph.vertices
-        known = materialize(self.table.read(number, ends).join(ends, "id", "left_semi"))
+        known = materialize(self.table.lookup(graph.vertices, number))
         edges = graph.edges
         for end in ("a", "b"):
             edges = graph.join_vertices(edges, at_end(known, end), end, "left")
@@ -119,10 +98,10 @@ class ComponentStream:
         if not joining.edge_count:
             return
         names = materialize(connected_components(joining).drop("size"))
-        renamed = names.where("id <> component").toDF("component", "merged")
-        upserts = names.join(known.selectExpr("component AS id"), "id", "left_anti")
-        # Only when a stored component loses its name must the whole table be searched for its members.
-        if not renamed.join(known, "component", "left_semi").isEmpty():
-            reassigned = spread_join(self.table.read(number), renamed, ["component"])
-            upserts = upserts.union(reassigned.select("id", "merged"))
+        stored_names = known.selectExpr("component AS id").distinct()
+        renamed = names.join(stored_names, "id").where("id <> component").toDF("component", "merged")
+        leaving, found = measure(self._members.lookup(renamed.select("component"), number))
+        reassigned = spread_join(leaving, renamed, ["component"], at_most=found["count"])
+        upserts = materialize(names.join(stored_names, "id", "left_anti").union(reassigned["id", "merged"]))
+        self._members.merge(upserts, leaving, number)
         self.table.merge(upserts, version=number)
