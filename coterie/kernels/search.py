@@ -70,21 +70,32 @@ def path_counts(levels: list[Level]) -> list[np.ndarray]:
     return paths
 
 
-def arc_credit(block: Block, roots: np.ndarray, by_paths: bool = False) -> np.ndarray:
-    """Per arc, the shares its target passes to its source: ``coarse``, ``fine`` and ``squares``."""
-    sums = np.zeros((3, len(block.target)))
+def level_shares(
+    block: Block, roots: np.ndarray, by_paths: bool = False
+) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
+    """Every level of every search, with the ``coarse`` and ``fine`` part of the share on each of its arcs."""
+
+    def own_credit(level: Level) -> np.ndarray | float:
+        return 1.0 if block.weight is None else block.weight[level.root] * block.weight[level.node]
+
     for levels in searches(block, roots):
         paths = path_counts(levels) if by_paths else None
-        credit = np.ones(len(levels[-1].node))
+        credit = own_credit(levels[-1])
         for depth in range(len(levels) - 1, 0, -1):
-            level = levels[depth]
+            above, level = levels[depth - 1 : depth + 1]
             if by_paths:
                 share = (credit / paths[depth])[level.child] * paths[depth - 1][level.parent]
             else:
                 share = (credit / np.bincount(level.child))[level.child]
             coarse = np.rint(share * GRID) / GRID
-            fine = np.rint((share - coarse) * FINE_GRID) / FINE_GRID
-            for total, term in zip(sums, (coarse, fine, share * share)):
-                np.add.at(total, level.arc, term)
-            credit = 1 + np.bincount(level.parent, share, len(levels[depth - 1].node))
+            yield level, coarse, np.rint((share - coarse) * FINE_GRID) / FINE_GRID
+            credit = own_credit(above) + np.bincount(level.parent, share, len(above.node))
+
+
+def arc_credit(block: Block, roots: np.ndarray, by_paths: bool = False) -> np.ndarray:
+    """Per arc, the shares its target passes to its source: ``coarse``, ``fine`` and ``squares``."""
+    sums = np.zeros((3, len(block.target)))
+    for level, coarse, fine in level_shares(block, roots, by_paths):
+        for total, term in zip(sums, (coarse, fine, np.square(coarse + fine))):
+            np.add.at(total, level.arc, term)
     return sums

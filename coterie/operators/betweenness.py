@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import ordered_pair
+from coterie.operators.biconnected import BlockCutTree
 from coterie.operators.components import Components
+from coterie.operators.graph import Graph
 from coterie.operators.search import Search
 from coterie.operators.tallies import add_up
 
@@ -27,10 +29,33 @@ def total_credit(where: str = "true") -> str:
     return f"(sum(IF({where}, coarse, 0)) + sum(IF({where}, fine, 0)))"
 
 
+def shares_by_blocks(graph: Graph, by_paths: bool = False) -> DataFrame:
+    """``(child, parent, coarse, fine)``: the shares of all roots, with each biconnected block searched alone.
+
+    All paths into a block from behind one of its members pass through that member, and so does all credit
+    from there. The member therefore stands for those vertices, both as a root and as a source of credit.
+    The cost is vertices times edges per block instead of per component.
+    """
+    blocks, copies = BlockCutTree(graph).taken_apart()
+    shares = Search(Components(blocks), weighted=True).shares(by_paths).drop("squares")
+    shares = add_up([shares], ["child", "parent"])
+    for end in ("child", "parent"):
+        shares = blocks.join_vertices(shares.withColumnRenamed(end, "copy"), copies, "copy")
+        shares = shares.drop("copy").withColumnRenamed("id", end)
+    return shares
+
+
+def all_shares(components: Components, by_paths: bool = False) -> DataFrame:
+    """The shares of all roots. Components that do not fit a task are first taken apart into blocks."""
+    shares = Search(components).blocks.shares(by_paths).drop("squares")
+    if not components.any_oversized:
+        return shares
+    return shares.unionByName(shares_by_blocks(components.oversized_graph, by_paths))
+
+
 def directed_credit(components: Components) -> DataFrame:
     """``(child, parent, credit)``: the equal shares passed along each direction of each edge."""
-    shares = Search(components).shares()
-    return shares.groupBy("child", "parent").agg(F.expr(total_credit()).alias("credit"))
+    return all_shares(components).groupBy("child", "parent").agg(F.expr(total_credit()).alias("credit"))
 
 
 def fold_shares(shares: DataFrame) -> DataFrame:
@@ -42,18 +67,18 @@ def fold_shares(shares: DataFrame) -> DataFrame:
 
 def edge_betweenness(components: Components) -> DataFrame:
     """``(a, b, betweenness)`` by equal splits. A lone edge scores 0.5."""
-    return fold_shares(Search(components).shares())
+    return fold_shares(all_shares(components))
 
 
 def path_weighted_betweenness(components: Components) -> DataFrame:
     """``(a, b, betweenness)``: over all vertex pairs, the part of their shortest paths on the edge."""
-    edges = Search(components).shares(by_paths=True).groupBy(*ordered_pair("child", "parent"))
+    edges = all_shares(components, by_paths=True).groupBy(*ordered_pair("child", "parent"))
     return edges.agg(F.expr(f"{total_credit()} / 2 AS betweenness"))
 
 
 def vertex_load(components: Components) -> DataFrame:
     """``(id, relayed)``: the equal shares a vertex receives from all roots but itself."""
-    received = Search(components).shares().selectExpr("parent AS id", "coarse", "fine")
+    received = all_shares(components).selectExpr("parent AS id", "coarse", "fine")
     # As its own root a vertex receives exactly 1 for every other vertex of its component.
     own = components.vertices.selectExpr("id", "1D - size AS coarse")
     # The rounding only removes the float residue of that subtraction.

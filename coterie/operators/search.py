@@ -31,11 +31,17 @@ SLICE_ROOTS = 64
 # Edges that are copied to many slices travel in bundles of about this many.
 _BUNDLE_EDGES = 4_096
 
+_WEIGHTS = ["weight_a", "weight_b"]
+
 
 class Search:
-    """Shortest paths from each of the distinct ``roots`` (``id``); by default from every vertex."""
+    """Shortest paths from each of the distinct ``roots`` (``id``); by default from every vertex.
+
+    In a ``weighted`` search, the edges' ``weight_a`` and ``weight_b`` tell for how many vertices each end
+    stands. A vertex's own credit is then its weight times the root's, instead of 1.
+    """
 
-    def __init__(self, components: Components, roots: DataFrame | None = None):
+    def __init__(self, components: Components, roots: DataFrame | None = None, weighted: bool = False):
         bounded = components.is_bounded
         if roots is None:
             vertices = components.vertices.selectExpr("*", "size AS roots", "true AS is_root")
@@ -46,7 +52,8 @@ class Search:
             counts = marked.where("is_root").groupBy("component").agg(F.count("*").alias("roots"))
             vertices = spread_join(marked, counts, ["component"], at_most=found["count"])
             work = found["work"] or 0
-        self.blocks = BlockSearch(components, vertices.where(bounded), work)
+        self.blocks = BlockSearch(components, vertices.where(bounded), work, weighted)
+        self._weighted = weighted
         self._components, self._large_roots = components, vertices.where(f"is_root AND NOT {bounded}")
 
     def _gather(self, ask: Callable[..., DataFrame], sum_by: list[str] | None = None) -> DataFrame:
@@ -61,7 +68,8 @@ class Search:
             batches = math.ceil(pairs / SEARCH_PAIRS.of(graph.spark))
 
             def answer(batch: int) -> DataFrame:
-                rows = ask(JoinSearch(graph, self._large_roots.where(f"pmod(hash(id), {batches}) = {batch}")))
+                roots = self._large_roots.where(f"pmod(hash(id), {batches}) = {batch}")
+                rows = ask(JoinSearch(graph, roots, self._weighted))
                 return add_up([rows, *answers], sum_by) if sum_by else rows
 
             for batch in range(batches):
@@ -103,36 +111,39 @@ class BlockSearch:
     tells of each vertex whether it ``is_root``, and how many ``roots`` and ``edges`` its component has.
     """
 
-    def __init__(self, components: Components, vertices: DataFrame, work: float):
-        graph = components.graph
+    def __init__(self, components: Components, vertices: DataFrame, work: float, weighted: bool):
+        graph, carried = components.graph, ["a", "b", *(_WEIGHTS if weighted else [])]
         most_copied = graph.edge_count + work / SLICE_ROOTS
         cores = graph.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(most_copied / components.task_edges))
         # Consecutive slices go to consecutive tasks, so no task gets a component twice.
         slices = f"ceil(least(roots * edges / {SLICE_WORK}, roots / {SLICE_ROOTS}, {tasks}))"
         plan = vertices.selectExpr("id AS a", "component", "edges", f"{slices} AS slices")
-        edges = graph.join_vertices(graph.edges.select("a", "b"), plan, "a")
+        edges = graph.join_vertices(graph.edges.select(carried), plan, "a")
         if work / SLICE_ROOTS > components.task_edges:
             # Bundling spreads a component over many tasks before it is copied, and leaves few rows to copy.
             bundle = F.expr(f"pmod(hash(a, b), ceil(edges / {_BUNDLE_EDGES}))")
-            ends = F.collect_list(F.struct("a", "b")).alias("ends")
+            ends = F.collect_list(F.struct(carried)).alias("ends")
             edges = edges.groupBy("component", "slices", bundle).agg(ends)
-            edges = edges.select("component", "slices", "ends.a", "ends.b")
-        copies = edges.selectExpr("component", "a", "b", "explode(sequence(0, slices - 1)) AS slice")
+            edges = edges.select("component", "slices", *(f"ends.{name}" for name in carried))
+        copies = edges.selectExpr("component", *carried, "explode(sequence(0, slices - 1)) AS slice")
         starts = vertices.where("is_root").selectExpr(
             "component", "id AS root", f"pmod(xxhash64(id), {slices}) AS slice"
         )
         task = F.expr(f"CAST(pmod(hash(component) + slice, {tasks}) AS int)")
-        self._rows = stack([copies, starts]).repartitionById(tasks, task).select("a", "b", "root")
+        self._rows = stack([copies, starts]).repartitionById(tasks, task).select("root", *carried)
 
     def run(self, work: Callable[[Block, np.ndarray, pa.Array], Iterable[Columns]], schema: str) -> DataFrame:
         """Run ``work(block, roots, ids)`` in every task; ``ids`` names the block's numbered vertices."""
 
         def run(rows: pa.Table) -> Iterable[Columns]:
             flat = (pc.list_flatten(c) if pa.types.is_list(c.type) else c for c in rows.columns)
-            columns = (column.drop_null() for column in flat)
-            ids, (a, b, roots) = number_ids(*columns)
-            return work(Block(len(ids), a, b), roots, ids)
+            columns = [column.drop_null() for column in flat]
+            ids, (roots, a, b) = number_ids(*columns[:3])
+            weight = np.empty(len(ids)) if columns[3:] else None
+            for end, weights in zip((a, b), columns[3:]):
+                weight[end] = weights.to_numpy()
+            return work(Block(len(ids), a, b, weight), roots, ids)
 
         return map_tasks(self._rows, run, schema, id_column="root")
 
@@ -188,8 +199,11 @@ class JoinSearch:
     Each level is a written table of ``(root, id, paths, parents)``.
     """
 
-    def __init__(self, graph: Graph, roots: DataFrame):
-        self._graph = graph
+    def __init__(self, graph: Graph, roots: DataFrame, weighted: bool = False):
+        self._graph, self._weights = graph, None
+        if weighted:
+            ends = graph.edges.selectExpr("stack(2, a, weight_a, b, weight_b) AS (id, weight)")
+            self._weights = materialize(ends.distinct())
         self._levels = [materialize(roots.selectExpr("id AS root", "id", "1D AS paths", "0L AS parents"))]
         while True:
             reached = (
@@ -227,12 +241,20 @@ class JoinSearch:
             F.sort_array(F.collect_list("id")).alias("parents"), F.sum("paths").alias("path_count")
         )
 
+    def _with_own_credit(self, level: DataFrame) -> DataFrame:
+        if self._weights is None:
+            return level.withColumn("own", F.lit(1.0))
+        roots = self._levels[0].join(self._weights, "id").selectExpr("root", "double(weight) AS root_weight")
+        level = spread_join(level, roots, ["root"], at_most=self._graph.edge_count).join(self._weights, "id")
+        return level.withColumn("own", F.expr("root_weight * weight"))
+
     def shares(self, by_paths: bool) -> DataFrame:
         divisor, factor = ("paths", "paths") if by_paths else ("parents", "1")
         sums = []
         level = self._levels[-1].withColumn("received", F.lit(0.0))
         for above in reversed(self._levels[:-1]):
-            units = level.selectExpr("root", "id", f"(1 + coalesce(received, 0)) / {divisor} AS unit")
+            unit = f"(own + coalesce(received, 0)) / {divisor} AS unit"
+            units = self._with_own_credit(level).selectExpr("root", "id", unit)
             shares = materialize(
                 self._to_parents(units, above).selectExpr(
                     "root", "id", "neighbour", f"unit * {factor} AS share"
