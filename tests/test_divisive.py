@@ -1,7 +1,9 @@
 """The divisive search on graphs with known answers, and against building every state."""
 
+import numpy as np
 import pytest
 
+from coterie.kernels.removal import ScoredPiece
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.recomputed import recomputed_communities
 from coterie.settings import PIECE_WORK
@@ -83,6 +85,21 @@ def test_recomputed_is_the_same_when_costly_pieces_are_spread(spark):
         assert_rows(recomputed_communities(graph_of(spark, edges)), brute.recomputed(edges).items())
 
 
+def test_a_removal_has_only_the_roots_searched_again_whose_paths_used_it():
+    edges = random_edges(3, [24], 0.4)
+    piece, left, needed = ScoredPiece(*np.array(edges).T), edges, 24
+    while piece.is_whole():
+        scores, near = brute.betweenness(left), brute.adjacency(left)
+        score, top = piece.remove_top(decimals=9)
+        removed = [edges[edge] for edge in top]
+        assert removed == [edge for edge in left if scores[edge] == max(scores.values())]
+        assert (score, piece.searches) == (pytest.approx(scores[removed[0]]), needed)
+        levels = [brute.distances(near, root) for root in near]
+        stale = sum(any(hops[a] != hops[b] for a, b in removed) for hops in levels)
+        left, needed = [edge for edge in left if edge not in removed], needed + stale
+    assert piece.searches < 0.9 * 24 * (len(edges) - len(left))
+
+
 def test_the_earliest_of_equally_good_states_wins(spark):
     def is_tied(edges):
         scores = sorted(row[3] for row in brute.Divisive(edges).sweep)
