@@ -5,8 +5,7 @@ starts alone and keeps adding the neighbour that gives the lowest leakage, the s
 for as long as the leakage falls. Nothing beyond the members' neighbours is looked at.
 """
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,10 @@ from pyspark.sql import functions as F
 from coterie.kernels.blocks import Block
 from coterie.kernels.groups import grow_community
 from coterie.operators.components import Columns, Components
-from coterie.operators.graph import Graph, usable_links
+from coterie.operators.graph import Graph, arcs_of, usable_links
 from coterie.operators.search import Search
+from coterie.operators.skew import hot_keys, salted_join, spread_join
+from coterie.operators.tallies import stack
 from coterie.scratch import Rounds, materialize, measure, scratch_path
 
 _SEEDS_PER_BATCH = 1_024
@@ -43,54 +44,71 @@ def local_communities(graph: Graph) -> DataFrame:
     if not components.any_oversized:
         return grown
     large = components.oversized_graph
-    return grown.unionByName(_grow_by_joins(large.arcs.select("id", "neighbour"), large.vertices))
+    degrees = materialize(large.degrees)
+
+    def around(members: DataFrame) -> DataFrame:
+        return large.join_vertices(large.messages(members).drop("neighbour"), degrees, "id")
+
+    return grown.unionByName(_grow_by_joins(degrees, around))
 
 
 def community_of(links: DataFrame, user: str) -> DataFrame:
     """The rows of :func:`local_communities` for one ``user``, straight from ``(src, dst)`` links.
 
-    No graph is built: each step looks up the links of the members and of their neighbours. A user
-    without links has no rows.
+    No graph is built. A vertex's links are fetched once, when it first comes next to a member, so a step that
+    meets nobody new reads no links at all. A user without links has no rows.
     """
-    arcs = usable_links(links).selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)")
-    return _grow_by_joins(arcs, links.sparkSession.range(1).select(F.lit(user).alias("id")))
+    spark, path = links.sparkSession, scratch_path(links.sparkSession, "fetched")
+    arcs = arcs_of(usable_links(links).selectExpr("src AS a", "dst AS b"))
+    fetched, hubs = arcs.limit(0), hot_keys(arcs, ["id"])
 
+    def with_degree(rows: DataFrame) -> DataFrame:
+        nonlocal fetched
+        strangers, found = measure(rows.select("id").join(fetched.select("id").distinct(), "id", "left_anti"))
+        if found["count"]:
+            salted_join(arcs, strangers, ["id"], hubs, "left_semi").distinct().write.parquet(path, "append")
+            fetched = spark.read.schema(arcs.schema).parquet(path)
+        return rows.join(fetched.groupBy("id").agg(F.count("*").alias("degree")), "id")
 
-def _grow_by_joins(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Let all ``seeds`` that still grow take one step per round. ``arcs`` may hold repeats."""
-    spark = arcs.sparkSession
+    def around(member: DataFrame) -> DataFrame:
+        return with_degree(fetched.join(F.broadcast(member), "id").selectExpr("seed", "neighbour AS id"))
 
-    def arcs_of(rows: DataFrame) -> DataFrame:
-        return arcs.join(rows.select("id"), "id", "left_semi").distinct()
+    return _grow_by_joins(with_degree(spark.range(1).select(F.lit(user).alias("id"))), around)
 
-    def with_degree(rows: DataFrame) -> DataFrame:
-        return rows.join(materialize(arcs_of(rows).groupBy("id").agg(F.count("*").alias("degree"))), "id")
 
+def _grow_by_joins(seeds: DataFrame, around: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let all ``seeds`` (``id, degree``) that still grow take one step per round.
+
+    ``around`` turns ``(seed, id)`` rows into ``(seed, id, degree)`` rows of their neighbours. It is asked
+    only about each seed's newest member; what the earlier ones brought into view is kept.
+    """
+    spark, seen = seeds.sparkSession, []
     path, rounds = scratch_path(spark, "members"), Rounds(spark)
     alone = ["id AS seed", "id", "0L AS step", "degree AS cut", "degree AS volume"]
-    latest = materialize(with_degree(seeds).selectExpr(*alone))
-    for step in count(1):
-        latest.write.mode("append").parquet(path)
-        members = spark.read.schema(latest.schema).parquet(path)
+    latest, growing = measure(seeds.selectExpr(*alone))
+    latest.write.parquet(path)
+    while growing["count"]:
         with rounds.next():
-            growing = members.join(latest, "seed", "left_semi").select("seed", "id")
-            touched = growing.join(arcs_of(growing), "id")
-            touched = touched.groupBy("seed", F.col("neighbour").alias("id")).count()
-            offers = with_degree(materialize(touched.join(growing, ["seed", "id"], "left_anti")))
-            latest, found = measure(_best_additions(offers, latest, step))
-        if not found["count"]:
-            leakages = members.groupBy("seed").agg(F.expr("min(cut / volume) AS leakage"))
-            return members.join(leakages, "seed").select("seed", "id", "step", "leakage")
-
-
-def _best_additions(offers: DataFrame, latest: DataFrame, step: int) -> DataFrame:
-    """Each seed's next member, among ``offers`` with a ``degree`` and a ``count`` of links to members."""
-    offers = offers.join(latest.selectExpr("seed", "cut AS old_cut", "volume AS old_volume"), "seed")
-    offers = offers.selectExpr("*", "old_cut + degree - 2 * count AS cut", "old_volume + degree AS volume")
+            newest = latest.select("seed", "id")
+            news = [newest.withColumn("joined", F.lit(True)), around(newest).withColumn("links", F.lit(1))]
+            totals = map(F.expr, ["max(degree) AS degree", "sum(links) AS links", "any(joined) AS joined"])
+            in_view, found = measure(stack([*news, *seen]).groupBy("seed", "id").agg(*totals))
+            state = latest.selectExpr("seed", "step", "cut AS old_cut", "volume AS old_volume")
+            seen = [materialize(spread_join(in_view, state, ["seed"], at_most=found["count"]))]
+            latest, growing = measure(_best_additions(seen[0].where("joined IS NULL")))
+        latest.write.mode("append").parquet(path)
+    members = spark.read.schema(latest.schema).parquet(path)
+    leakages = members.groupBy("seed").agg(F.expr("min(cut / volume) AS leakage"))
+    return members.join(leakages, "seed").select("seed", "id", "step", "leakage")
+
+
+def _best_additions(offers: DataFrame) -> DataFrame:
+    """Each seed's next member, among ``offers`` with a ``degree`` and their ``links`` to members."""
+    offers = offers.selectExpr("*", "old_cut + degree - 2 * links AS cut", "old_volume + degree AS volume")
     better = offers.where(f"{_ratio('cut', 'volume')} < {_ratio('old_cut', 'old_volume')}")
     lowest = F.expr(f"min(struct({_ratio('cut', 'volume')}, id, cut, volume)) AS best")
-    best = better.groupBy("seed").agg(lowest)
-    return best.selectExpr("seed", "best.id", f"{step}L AS step", "best.cut", "best.volume")
+    best = better.groupBy("seed", "step").agg(lowest)
+    return best.selectExpr("seed", "best.id", "step + 1 AS step", "best.cut", "best.volume")
 
 
 def _ratio(cut: str, volume: str) -> str:
