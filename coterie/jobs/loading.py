@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap import require_threshold
-from coterie.operators.sharding import balanced_shards
 from coterie.operators.similarity import similarity_graph
 from coterie.sources.exports import MALFORMED_KINDS, classify_lines, pair_lines, read_exports
 from coterie.sources.paths import require_safe_outputs
@@ -15,7 +13,8 @@ from coterie.sources.paths import require_safe_outputs
 SIMILAR = "similar"
 
 
-def _store(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
+def store_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
+    """Replace the whole table at ``path`` with ``rows``, and return it."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -32,8 +31,8 @@ def ingest_memberships(
     require_safe_outputs(spark, [table_path, quarantine_path], [input_path])
     lines = read_exports(spark, input_path)
     malformed = classify_lines(lines).where(F.col("kind").isin(*MALFORMED_KINDS))
-    _store(malformed.selectExpr("file_name", "line", "kind AS reason"), quarantine_path)
-    return _store(pair_lines(lines).select("user_id", "business_id").distinct(), table_path)
+    store_table(malformed.selectExpr("file_name", "line", "kind AS reason"), quarantine_path)
+    return store_table(pair_lines(lines).select("user_id", "business_id").distinct(), table_path)
 
 
 def build_graph_tables(
@@ -47,20 +46,5 @@ def build_graph_tables(
     require_threshold(threshold)
     require_safe_outputs(visits.sparkSession, [vertex_path, edge_path])
     graph = similarity_graph(Memberships.from_table(visits), threshold)
-    _store(graph.vertices, vertex_path)
-    return _store(graph.arcs.toDF("src", "dst").withColumn("relationship", F.lit(SIMILAR)), edge_path)
-
-
-def write_shards(graph: Graph, shards: int, vertex_path: str, edge_path: str) -> DataFrame:
-    """Store a graph in balanced shards that few edges cross, and return the table ``(id, shard)``.
-
-    Each shard is a folder ``shard=<number>`` in both tables and can be read alone. An edge, stored as
-    ``(a, b, shard_a, shard_b)``, lies in the shard of either end. Both tables replace earlier ones.
-    """
-    require_safe_outputs(graph.spark, [vertex_path, edge_path])
-    assigned = balanced_shards(graph, shards)
-    edges = graph.with_ends(assigned).selectExpr(
-        "a", "b", "shard_a", "shard_b", "explode(array_distinct(array(shard_a, shard_b))) AS shard"
-    )
-    _store(edges.hint("rebalance", "shard"), edge_path, "shard")
-    return _store(assigned.hint("rebalance", "shard"), vertex_path, "shard")
+    store_table(graph.vertices, vertex_path)
+    return store_table(graph.arcs.toDF("src", "dst").withColumn("relationship", F.lit(SIMILAR)), edge_path)

@@ -8,12 +8,14 @@ and Backstrom, 2013).
 import math
 from collections.abc import Iterable
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.graph import Graph
+from coterie.operators.components import connected_components
+from coterie.operators.graph import Graph, arcs_of
 from coterie.operators.ordering import running_totals, with_place
 from coterie.operators.propagation import propagate_labels
 from coterie.scratch import Rounds, materialize, measure
@@ -25,18 +27,84 @@ def balanced_shards(graph: Graph, shards: int, slack: float = 0.05, tolerance: f
     Every round lowers the number of crossing edges. It ends when the best single moves of all vertices
     would together save at most ``tolerance`` of the edges. A rerun gives the same rows.
     """
+    _require_bounds(shards, slack, tolerance)
+    assigned = community_ranges(graph, shards)
+    return _improved(graph, assigned, shards, _capacity(assigned.count(), shards, slack), tolerance)
+
+
+def community_ranges(graph: Graph, shards: int) -> DataFrame:
+    """``(id, shard)``: the vertices in the order of their labels and ids, cut into equal parts."""
+    labels, found = measure(propagate_labels(graph))
+    shard = f"int((place - 1) * {shards} div {max(found['count'], 1)}) AS shard"
+    return with_place(labels, ["label", "id"]).selectExpr("id", shard)
+
+
+def rebalanced_shards(
+    graph: Graph, old: DataFrame, shards: int, slack: float = 0.05, tolerance: float = 0.002
+) -> DataFrame:
+    """``(id, shard)`` within the sizes of :func:`balanced_shards`, with the fewest ``old`` rows changed.
+
+    An overfull shard releases the vertices with fewest neighbours in it, and a shard beyond the new number
+    all. They and the newcomers join the shard of most of their neighbours while it has room. The rest are
+    laid out by their own communities, and then all of them may move on. No other vertex ever moves.
+    """
+    _require_bounds(shards, slack, tolerance)
+    capacity = _capacity(graph.vertices.count(), shards, slack)
+    ties = arcs_of(graph.with_ends(old).where("shard_a = shard_b")).groupBy("id").count()
+    staying = materialize(old.where(f"shard < {shards}").join(ties, "id", "left"))
+    queue = running_totals(staying, [F.desc("count"), "id"], {"turn": F.lit(1)}, by=["shard"])
+    kept = materialize(queue.where(f"turn <= {capacity}").select("id", "shard"))
+
+    room = f"{_array(_room(kept, shards, capacity))}[shard]"
+    pulls = graph.inbox(kept.where(f"{room} > 0")).groupBy("id", "shard").count()
+    pulls = pulls.join(kept, "id", "left_anti").groupBy("id")
+    best = pulls.agg(F.max(F.struct("count", "shard")).alias("best")).select("id", "best.*")
+    queue = running_totals(materialize(best), [F.desc("count"), "id"], {"turn": F.lit(1)}, by=["shard"])
+    placed = materialize(kept.union(queue.where(f"turn <= {room}").select("id", "shard")))
+    assigned = placed.union(_laid_out(graph, placed, _room(placed, shards, capacity)))
+    return _improved(graph, materialize(assigned), shards, capacity, tolerance, fixed=kept)
+
+
+def _require_bounds(shards: int, slack: float, tolerance: float) -> None:
     if shards < 1 or slack < 0 or tolerance < 0:
         raise ValueError("it takes at least one shard, and no negative slack or tolerance")
-    labels, found = measure(propagate_labels(graph))
-    vertices, rounds = max(found["count"], 1), Rounds(graph.spark)
-    capacity = math.ceil((1 + Fraction(str(slack))) * vertices / shards)
-    ordered = with_place(labels, ["label", "id"])
-    assigned = ordered.selectExpr("id", f"int((place - 1) * {shards} div {vertices}) AS shard")
+
+
+def _capacity(vertices: int, shards: int, slack: float) -> int:
+    return math.ceil((1 + Fraction(str(slack))) * vertices / shards)
+
+
+def _room(assigned: DataFrame, shards: int, capacity: int) -> list[int]:
+    sizes = dict(assigned.groupBy("shard").count().collect())
+    return [capacity - sizes.get(shard, 0) for shard in range(shards)]
+
+
+def _laid_out(graph: Graph, placed: DataFrame, room: list[int]) -> DataFrame:
+    """``(id, shard)`` for the vertices not yet ``placed``, in proportion to the shards' ``room``."""
+    rest, found = measure(graph.vertices.join(placed, "id", "left_anti"))
+    among = Graph(graph.with_ends(rest))
+    groups = materialize(connected_components(among, rest).join(propagate_labels(among), "id", "left"))
+    ends = _array(total * found["count"] // max(sum(room), 1) for total in accumulate(room))
+    ordered = with_place(groups, [F.desc("size"), "component", "label", "id"])
+    return ordered.selectExpr("id", f"size(filter({ends}, last -> last < place)) AS shard")
+
+
+def _improved(
+    graph: Graph,
+    assigned: DataFrame,
+    shards: int,
+    capacity: int,
+    tolerance: float,
+    fixed: DataFrame | None = None,
+) -> DataFrame:
+    """Move vertices that are not ``fixed`` until their best moves would save at most ``tolerance``."""
+    rounds = Rounds(graph.spark)
     while True:
-        sizes = dict(assigned.groupBy("shard").count().collect())
-        room = [capacity - sizes.get(shard, 0) for shard in range(shards)]
+        room = _room(assigned, shards, capacity)
+        moves = _best_moves(graph, assigned, room)
+        moves = moves if fixed is None else moves.join(fixed, "id", "left_anti")
         with rounds.next():
-            offers, found = measure(_best_moves(graph, assigned, room), gain="sum(IF(has_room, gain, 0))")
+            offers, found = measure(moves, gain="sum(IF(has_room, gain, 0))")
             if (found["gain"] or 0) <= tolerance * graph.edge_count:
                 return materialize(assigned)
             moved = assigned.join(_admitted(_unopposed(graph, offers), room), "id", "left")

@@ -59,3 +59,23 @@ def check_influence(follows, rows, error):
     exact = brute.influence(set(follows))
     assert [row[:2] for row in sorted(rows)] == [row[:2] for row in exact]
     assert [row[2] for row in sorted(rows)] == pytest.approx([row[2] for row in exact], rel=error)
+
+
+def check_resharding(edges, old, rows, shards):
+    """The fewest vertices move, and hardly more edges cross than after filling the shards one by one."""
+    near, shard = brute.adjacency(edges), {vertex: new for vertex, _, new in rows}
+    capacity, sizes = math.ceil(105 * len(near) / (100 * shards)), Counter(shard.values())
+    assert sorted(row[:2] for row in rows) == [(vertex, old.get(vertex)) for vertex in sorted(near)]
+    assert set(sizes) <= set(range(shards)) and max(sizes.values()) <= capacity
+
+    greedy = {}
+    for number, members in brute.groups(old).items():
+        members.sort(key=lambda vertex: -sum(old.get(other) == number for other in near[vertex]))
+        greedy |= dict.fromkeys(members[: capacity if number < shards else 0], number)
+    assert sum(shard[vertex] == number for vertex, number in old.items()) == len(greedy)
+    filled = Counter(greedy.values())
+    for vertex in sorted(near.keys() - greedy.keys()):
+        pulls = Counter(greedy.get(other) for other in near[vertex])
+        _, _, greedy[vertex] = min((-pulls[n], filled[n], n) for n in range(shards) if filled[n] < capacity)
+        filled[greedy[vertex]] += 1
+    assert sum(shard[a] != shard[b] for a, b in edges) <= 1.02 * sum(greedy[a] != greedy[b] for a, b in edges)

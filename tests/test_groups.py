@@ -1,4 +1,4 @@
-"""Local communities, lockstep groups, shards, influence and significance, against brute force."""
+"""Local communities, shards, influence and significance, against brute force."""
 
 from collections import Counter
 from itertools import combinations
@@ -6,34 +6,24 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from coterie.jobs.loading import write_shards
+from coterie.jobs.shards import store_shards, update_shards, write_shards
+from coterie.kernels.groups import grow_community
 from coterie.operators.graph import Graph
 from coterie.operators.influence import influence
 from coterie.operators.local import community_of, local_communities
-from coterie.operators.lockstep import lockstep_groups
-from coterie.operators.memberships import Memberships
 from coterie.operators.significance import modularity_significance, rewired
 from coterie.settings import HOT_KEY_ROWS, TASK_EDGES
 from tests import brute, laws
-from tests.support import (
-    assert_rows,
-    frame,
-    graph_of,
-    letters,
-    memberships_of,
-    overridden,
-    random_edges,
-    rows_of,
-)
+from tests.support import assert_rows, frame, graph_of, letters, overridden, random_edges, rows_of
 
 LINKS = "src string, dst string"
 BARBELL = letters("ab ac bc cd de df ef")
 
 
 def test_local_communities_in_tasks_and_by_joins(spark):
-    edges = BARBELL + letters("xy")
+    edges = BARBELL + letters("xy") + [("hub", leaf) for leaf in "1234567"]
     near = brute.adjacency(edges)
-    with overridden(spark, {TASK_EDGES: 6}):
+    with overridden(spark, {TASK_EDGES: 6, HOT_KEY_ROWS: 4}):
         grown = local_communities(graph_of(spark, edges))
     assert_rows(grown, [row for seed in near for row in brute.local_community(near, seed)])
 
@@ -44,16 +34,20 @@ def test_one_users_community_needs_no_graph(spark):
     assert_rows(community_of(links, "z"), [])
 
 
-def test_similar_pairs_do_not_make_a_lockstep_group(spark):
-    owned = {"p": "abc", "q": "abd", "r": "acd", "t": "wxy", "u": "wxy", "v": "wxyz", "s": "wxa"}
-    groups = lockstep_groups(memberships_of(spark, owned), min_users=3, min_items=2)
-    assert_rows(groups, [(list("tuv"), list("wxy")), (list("stuv"), list("wx"))])
+def test_growth_in_a_task_on_graphs_with_many_ties():
+    near = brute.adjacency(random_edges(6, [30, 30, 12], 0.15))
+    ids = sorted(near)
+    neighbours = [sorted(map(ids.index, near[vertex])) for vertex in ids]
+    for seed, name in enumerate(ids):
+        members, leakage = grow_community(neighbours, seed)
+        rows = [(name, ids[vertex], step, leakage) for step, vertex in enumerate(members)]
+        assert rows == brute.local_community(near, name)
 
 
-def test_a_crowd_of_equal_accounts_is_not_paired_out(spark):
-    visits = spark.range(50_000).selectExpr("id AS user_id", "explode(array(-1, -2, -3, id)) AS business_id")
-    groups = lockstep_groups(Memberships.from_table(visits), min_users=3, min_items=3)
-    assert_rows(groups.selectExpr("size(members)", "items"), [(50_000, [-3, -2, -1])])
+def test_a_seed_beside_a_hub_does_not_rescan_its_frontier():
+    leaves = range(1, 100_001)
+    members, leakage = grow_community([list(leaves), *([0] for _ in leaves)], seed=7)
+    assert members[:4] == [7, 0, 1, 2] and len(members) == 100_001 and leakage == 0
 
 
 def test_each_shard_can_be_read_alone_and_a_rerun_replaces_all(spark, tmp_path):
@@ -66,6 +60,22 @@ def test_each_shard_can_be_read_alone_and_a_rerun_replaces_all(spark, tmp_path):
     assert not list(tmp_path.glob("*/shard=3"))
 
 
+@pytest.mark.parametrize("shards", [2, 5])
+def test_stored_shards_take_new_links_and_a_repeat_writes_nothing(spark, tmp_path, shards):
+    edges, paths = random_edges(13, [30, 20, 20], 0.15), [str(tmp_path / name) for name in ("ids", "edges")]
+    old = {vertex: n % 3 for n, vertex in enumerate(sorted(brute.adjacency(edges[:60])))}
+    store_shards(graph_of(spark, edges[:60]), frame(spark, old.items(), "id string, shard int"), *paths)
+    links = frame(spark, edges[50:], LINKS)
+    laws.check_resharding(edges, old, rows := rows_of(update_shards(links, shards, *paths)), shards)
+    shard = {vertex: new for vertex, _, new in rows}
+    assert_rows(spark.read.parquet(paths[0]), shard.items())
+    expected = [(a, b, shard[a], shard[b], number) for a, b in edges for number in {shard[a], shard[b]}]
+    assert_rows(spark.read.parquet(paths[1]), expected)
+    files = set(tmp_path.rglob("*"))
+    assert_rows(update_shards(links, shards, *paths), [(vertex, new, new) for vertex, new in shard.items()])
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_influence_of_one_pair(spark):
     assert_rows(influence(frame(spark, letters("xy xy xx"), LINKS)), [("x", 0, 20 / 57), ("y", 1, 37 / 57)])
 
