@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import present, scoped
-from coterie.operators import cohesion, lockstep
+from coterie.operators import cohesion, consensus, lockstep
 from coterie.operators.graph import Graph
 from coterie.operators.local import local_communities
 from coterie.operators.louvain import louvain_communities
@@ -30,6 +30,9 @@ from coterie.sources.tables import read_table
 # Two users with the same businesses are just similar; it takes this many to act in lockstep.
 LOCKSTEP_USERS = 3
 
+# The runs of label propagation, each with its own order for ties, that a consensus combines.
+CONSENSUS_RUNS = 20
+
 
 def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's label after five rounds of propagation over all links."""
@@ -47,6 +50,11 @@ def weighted_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return propagate_labels(Graph(pairs.select("a", "b", "shared")), weight="shared")
 
 
+def consensus_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities of the similarity graph that hold however ties fall, and how firmly users belong."""
+    return consensus.consensus_communities(visit_graph(spark, data_dir), CONSENSUS_RUNS)
+
+
 def seeded_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the declared clubs along all links to the users who declare none."""
     profiles = read_table(spark, data_dir, "user_profiles")

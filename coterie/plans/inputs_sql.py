@@ -71,6 +71,16 @@ LINK_GRAPH = link_graph()
 FRIEND_GRAPH = link_graph("relationship = 'friend'")
 LABELS = propagation()
 
+FRIEND_CHANGES = """changes AS (
+    SELECT least(src, dst) AS a, greatest(src, dst) AS b, op, change_id FROM friend_changes
+    WHERE src <> '' AND dst <> '' AND src <> dst)"""
+
+CHANGED_FRIEND_GRAPH = f"""{FRIEND_CHANGES},
+friends AS (WITH {FRIEND_GRAPH} SELECT a, b FROM edges),
+decided AS (SELECT a, b, max_by(op, change_id) AS op FROM changes WHERE op IN ('add', 'remove') GROUP BY ALL),
+edges AS (FROM friends ANTI JOIN decided USING (a, b) UNION SELECT a, b FROM decided WHERE op = 'add'),
+{_ARCS}"""
+
 COMPONENTS = """components(id, component) USING KEY (id) AS (
     SELECT id, id FROM degrees
     UNION ALL

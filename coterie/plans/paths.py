@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.functions.formats import betweenness_line
-from coterie.operators import betweenness, distances
+from coterie.jobs.distance_index import DistanceIndex
+from coterie.operators import betweenness, distances, strong
+from coterie.operators.biconnected import BlockCutTree
 from coterie.operators.bridges import bridges
+from coterie.operators.chains import Chains
 from coterie.operators.components import Components
 from coterie.operators.ordering import with_place
 from coterie.operators.search import Search
 from coterie.plans.inputs import friend_graph, link_graph, visit_graph
-from coterie.scratch import materialize
+from coterie.scratch import materialize, scratch_path
 from coterie.sources.reports import betweenness_order
+from coterie.sources.tables import read_table
 
 
 def bfs_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +75,31 @@ def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single links whose removal cuts users off, and how many lie on either side."""
     return bridges(link_graph(spark, data_dir))
+
+
+def biconnected_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks of all links that no single user's departure disconnects, and who hangs on each member."""
+    return BlockCutTree(link_graph(spark, data_dir)).report()
+
+
+def link_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact equal-split betweenness of all links, with the giant component searched block by block."""
+    return betweenness.fold_shares(betweenness.shares_by_blocks(link_graph(spark, data_dir)))
+
+
+def link_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All links with every chain of two-link users as one edge of its length; distances stay the same."""
+    return Chains(link_graph(spark, data_dir)).shortcuts.edges
+
+
+def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all links, and let a later run tell how many hops lay between the users of each friend change."""
+    path = scratch_path(spark, "distance-index")
+    DistanceIndex(spark, path).build(link_graph(spark, data_dir))
+    return DistanceIndex(spark, path).distances(read_table(spark, data_dir, "friend_changes"))
+
+
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of users who all reach each other along follows; one-way follows join no groups."""
+    links = read_table(spark, data_dir, "user_links")
+    return strong.strong_components(links.where("relationship = 'follows'"))

@@ -1,6 +1,14 @@
 """DuckDB statements of the results in ``paths``."""
 
-from coterie.plans.inputs_sql import BETWEENNESS, FRIEND_GRAPH, LEVELS, LINK_GRAPH, VISIT_GRAPH, shares
+from coterie.plans.inputs_sql import (
+    BETWEENNESS,
+    FRIEND_CHANGES,
+    FRIEND_GRAPH,
+    LEVELS,
+    LINK_GRAPH,
+    VISIT_GRAPH,
+    shares,
+)
 
 BFS_LEVELS = f"WITH RECURSIVE {VISIT_GRAPH}, {LEVELS} SELECT root, node, level FROM levels"
 
@@ -41,3 +49,15 @@ distances(landmark, id, hops) USING KEY (landmark, id) AS (
     WHERE NOT EXISTS (
         FROM recurring.distances seen WHERE seen.landmark = d.landmark AND seen.id = neighbour))
 SELECT * FROM distances"""
+
+PAIR_DISTANCES = f"""WITH RECURSIVE {LINK_GRAPH}, {LEVELS}, {FRIEND_CHANGES}
+SELECT DISTINCT a, b, level AS hops FROM changes LEFT JOIN levels ON root = a AND node = b"""
+
+STRONG_COMPONENTS = """WITH RECURSIVE follows AS (
+    SELECT src, dst FROM user_links
+    WHERE relationship = 'follows' AND src <> '' AND dst <> '' AND src <> dst),
+reach(id, other) AS (
+    SELECT id, id FROM (SELECT DISTINCT unnest([src, dst]) AS id FROM follows)
+    UNION SELECT id, dst FROM reach JOIN follows ON src = other)
+SELECT x.id, min(x.other) AS component, count(*) AS size
+FROM reach x JOIN reach y ON x.id = y.other AND x.other = y.id GROUP BY x.id"""

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
 from coterie.operators.similarity import similarity_graph
-from coterie.plans.inputs import HISTORY_ENDS, THRESHOLD, label_partition, linked_before, logged_before
+from coterie.plans.inputs import (
+    HISTORY_ENDS,
+    THRESHOLD,
+    friend_graph,
+    label_partition,
+    linked_before,
+    logged_before,
+)
 from coterie.scratch import scratch_path
 from coterie.sources.replay import replay
 from coterie.sources.tables import read_table
+from coterie.streaming.connectivity import UnfriendingStream
 from coterie.streaming.counters import ActivityStream, DegreeStream, MembershipStream
 from coterie.streaming.graphs import CommunityStream, ComponentStream, SimilarPairStream
 
@@ -57,6 +65,14 @@ def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def stream_unfriending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every friend's connected component as friendships end and begin. The odd change ids arrive late."""
+    job = UnfriendingStream(spark, scratch_path(spark, "unfriending-stream"))
+    job.start(friend_graph(spark, data_dir))
+    replay(read_table(spark, data_dir, "friend_changes"), job.writer, [F.col("change_id") % 2 == 0])
+    return job.table.read()
+
+
 def stream_community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly activity of the communities known from history, as later visits arrive."""
     visits = read_table(spark, data_dir, "visits")

@@ -1,6 +1,7 @@
 """DuckDB statements of the final results in ``streams``, each as one batch over all rows."""
 
 from coterie.plans.inputs_sql import (
+    CHANGED_FRIEND_GRAPH,
     COMPONENTS,
     EXPORT_GRAPH,
     LABELS,
@@ -33,6 +34,12 @@ SELECT id, count(*) AS degree, count(*) FILTER (ways = 2) AS mutual FROM arcs GR
 
 STREAM_COMPONENTS = f"WITH RECURSIVE {LINK_GRAPH}, {COMPONENTS} SELECT * FROM components"
 
+STREAM_UNFRIENDING = f"""WITH RECURSIVE {CHANGED_FRIEND_GRAPH}, {COMPONENTS},
+users AS (
+    SELECT DISTINCT unnest([a, b]) AS id
+    FROM (FROM friends UNION ALL SELECT a, b FROM changes WHERE op = 'add'))
+SELECT id, coalesce(component, id) AS component FROM users LEFT JOIN components USING (id)"""
+
 STREAM_COMMUNITY_ACTIVITY = f"""WITH {similarity_graph(f"(FROM visits WHERE {_IS_HISTORY})")}, {LABELS}
 SELECT label,
        date_trunc('month', make_timestamp(epoch_us(coalesce(visited_at, logged_at))))::DATE AS month_start,

@@ -2,6 +2,7 @@
 
 from coterie.plans.inputs_sql import (
     BETWEENNESS,
+    CHANGED_FRIEND_GRAPH,
     CHANGED_VISITS,
     FRIEND_GRAPH,
     LABELS,
@@ -37,3 +38,7 @@ BETWEENNESS_REFRESH = f"""WITH earlier AS (WITH RECURSIVE {_OLD_FRIEND_GRAPH}, {
 later AS (WITH RECURSIVE {FRIEND_GRAPH}, {BETWEENNESS} FROM scores)
 SELECT a, b, earlier.betweenness AS old_betweenness, later.betweenness
 FROM later LEFT JOIN earlier USING (a, b)"""
+
+LABELS_AFTER_UNFRIENDING = f"""SELECT id, old_label, label, size
+FROM (WITH {FRIEND_GRAPH}, {LABELS} SELECT id, label AS old_label FROM labels)
+FULL JOIN (WITH {CHANGED_FRIEND_GRAPH}, {LABELS} FROM labels) USING (id)"""

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.jobs.communities import run_betweenness, run_divisive, run_label_propagation
-from coterie.jobs.loading import build_graph_tables, ingest_memberships, write_shards
+from coterie.jobs.loading import build_graph_tables, ingest_memberships
 from coterie.jobs.resumable import resume_betweenness, resume_label_propagation
+from coterie.jobs.shards import store_shards, update_shards, write_shards
 from coterie.operators.audits import audit_exports, audit_links
+from coterie.operators.graph import Graph
 from coterie.operators.ordering import with_place
 from coterie.operators.overlap import overlap_pairs
-from coterie.plans.inputs import THRESHOLD, export_folder, link_graph, visit_memberships
+from coterie.operators.sharding import community_ranges
+from coterie.plans.inputs import (
+    HISTORY_ENDS,
+    THRESHOLD,
+    export_folder,
+    link_graph,
+    linked_before,
+    visit_memberships,
+)
 from coterie.scratch import scratch_path
 from coterie.sources.reports import betweenness_order, community_order
 from coterie.sources.tables import read_table
@@ -84,3 +94,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph of all links as eight shards of nearly equal size, and return each user's shard."""
     paths = scratch_path(spark, "shard-vertices"), scratch_path(spark, "shard-edges")
     return write_shards(link_graph(spark, data_dir), 8, *paths)
+
+
+def reshard_after_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the links of history as eight shards, add the later ones, and rebalance them into twelve."""
+    links = read_table(spark, data_dir, "user_links")
+    paths = scratch_path(spark, "shard-vertices"), scratch_path(spark, "shard-edges")
+    history = Graph.from_links(links.where(linked_before(HISTORY_ENDS)))
+    store_shards(history, community_ranges(history, 8), *paths)
+    return update_shards(links.where(~linked_before(HISTORY_ENDS)), 12, *paths)

@@ -305,3 +305,15 @@ class Definitions(Inputs):
     def lockstep_groups(self):
         groups = brute.lockstep_groups(self.items, 3, 7)
         return [(place, len(members), members, items) for place, (members, items) in enumerate(groups, 1)]
+
+    def consensus_communities(self):
+        return brute.consensus(self.edges, 20)
+
+    def biconnected_blocks(self):
+        return brute.block_members(self.links)
+
+    def link_betweenness(self):
+        return [(*edge, float(score)) for edge, score in brute.betweenness(self.links).items()]
+
+    def link_backbone(self):
+        return brute.backbone(self.links)

@@ -5,7 +5,7 @@ import pytest
 from coterie.plans import communities, divisive, paths, profiles, similarity, updates, whole_jobs
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from tests import brute, laws
-from tests.definitions import Definitions
+from tests.definitions import Definitions, undirected
 from tests.support import assert_rows, overridden, rows_of, run_together, selected
 
 ANALYSES = [
@@ -25,7 +25,12 @@ SENSITIVE = [
     communities.lockstep_groups,
 ]
 
-OPEN_ENDED = [whole_jobs.balanced_shards, profiles.community_significance, profiles.follower_influence]
+OPEN_ENDED = [
+    whole_jobs.balanced_shards,
+    whole_jobs.reshard_after_growth,
+    profiles.community_significance,
+    profiles.follower_influence,
+]
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +63,13 @@ def test_balanced_shards(result_of, defined):
     laws.check_shards(defined.links, rows_of(result_of(whole_jobs.balanced_shards)), shards=8, tolerance=0.02)
 
 
+def test_reshard_after_growth(result_of, defined):
+    links = defined.read("user_links", "src", "dst", "linked_at")
+    labels = brute.propagate(undirected(link[:2] for link in links if not link[2] or link[2].year < 2024))
+    old = {v: 8 * n // len(labels) for n, v in enumerate(sorted(labels, key=lambda v: (labels[v], v)))}
+    laws.check_resharding(defined.links, old, rows_of(result_of(whole_jobs.reshard_after_growth)), shards=12)
+
+
 def test_community_significance(result_of, defined):
     [row] = result_of(profiles.community_significance).to_pylist()
     assert row["modularity"] == pytest.approx(brute.modularity(defined.edges, defined.labels))
