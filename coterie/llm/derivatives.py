@@ -26,13 +26,15 @@ from coterie.scratch import discard, materialize
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_body_bytes: int | None = None) -> DataFrame:
     """Turn each response among ``(header, block)`` records into linked records, without a shuffle.
 
     A ``metadata`` record holds JSON with all WARC and HTTP fields of the response in their order,
     whether its digests are true, and a page's title, meta tags and links. A response of HTML or plain
     text, also an empty one, gets a ``conversion`` record too, which holds its text as UTF-8 and is
-    named in that JSON. A body that cannot be decoded gets none, and the JSON gives the reason.
+    named in that JSON. A body that cannot be decoded gets none, and the JSON gives the reason. The same
+    goes for one that unpacks to over ``max_body_bytes``, a guard that is off by default. A body whose chunks
+    or compression break off gives the text up to there, and its records bear ``WARC-Truncated``.
 
     Both records keep the response's date and address, name it in ``WARC-Refers-To``, and repeat its
     digests as ``WARC-Source-Block-Digest`` and ``WARC-Source-Payload-Digest``; missing ones are
@@ -41,19 +43,21 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        responses = (pair for batch in batches for pair in zip(batch["header"], batch["block"]))
-        derived = (_derive(header.as_py(), block.as_py() or b"") for header, block in responses)
+        pairs = (pair for batch in batches for pair in zip(batch["header"], batch["block"]))
+        derived = (_derive(header.as_py(), block.as_py() or b"", max_body_bytes) for header, block in pairs)
         return record_batches(record for both in derived for record in both)
 
     responses = records.select("header", "block").where(F.trim(field("WARC-Type")) == "response")
     return responses.mapInArrow(work, RECORDS)
 
 
-def build_derivatives(spark: SparkSession, archives: str, metadata_folder: str, text_folder: str) -> None:
+def build_derivatives(
+    spark: SparkSession, archives: str, wat_folder: str, wet_folder: str, max_body_bytes: int | None = None
+) -> None:
     """Read the WARC files at ``archives`` once, and write their WAT and WET files into two new folders."""
-    derived = materialize(derive_records(read_warc(spark, archives)))
-    write_warc(derived.where(field("WARC-Type") == "metadata"), metadata_folder, ".warc.wat.gz")
-    write_warc(derived.where(field("WARC-Type") == "conversion"), text_folder, ".warc.wet.gz")
+    derived = materialize(derive_records(read_warc(spark, archives), max_body_bytes))
+    write_warc(derived.where(field("WARC-Type") == "metadata"), wat_folder, ".warc.wat.gz")
+    write_warc(derived.where(field("WARC-Type") == "conversion"), wet_folder, ".warc.wet.gz")
     discard(derived)
 
 
@@ -73,7 +77,7 @@ def tabulate(derived: DataFrame) -> DataFrame:
     return derived.select(*columns, F.col("block").cast("string").alias("content"))
 
 
-def _derive(header: str, block: bytes) -> list[tuple[str, bytes]]:
+def _derive(header: str, block: bytes, max_body_bytes: int | None) -> list[tuple[str, bytes]]:
     _, fields = parse_fields(header)
     source = {name.lower(): value for name, value in reversed(fields)}
     response = Response.parse(block)
@@ -83,15 +87,16 @@ def _derive(header: str, block: bytes) -> list[tuple[str, bytes]]:
         ("WARC-Refers-To", source.get("warc-record-id")),
         ("WARC-Target-URI", source.get("warc-target-uri")),
         ("WARC-Date", source.get("warc-date")),
-        ("WARC-Truncated", source.get("warc-truncated")),
         ("WARC-Source-Block-Digest", block_digest),
         ("WARC-Source-Payload-Digest", source.get("warc-payload-digest") or digest(response.payload)),
     ]
     ids = {kind: record_id(f"{kind} of {identity}") for kind in ("metadata", "conversion")}
+    truncated = source.get("warc-truncated")
 
     def record(kind: str, content_type: str, content: str) -> tuple[str, bytes]:
         own = [("WARC-Type", kind), ("WARC-Record-ID", ids[kind]), ("Content-Type", content_type)]
-        return make_record(own + inherited, content.encode(errors="replace"))
+        own += [*inherited, ("WARC-Truncated", truncated)]
+        return make_record(own, content.encode(errors="replace"))
 
     metadata = {
         "warc_fields": fields,
@@ -102,22 +107,23 @@ def _derive(header: str, block: bytes) -> list[tuple[str, bytes]]:
         "payload_bytes": len(response.payload),
     }
     try:
-        page = _read_page(response)
+        page, is_whole = _read_page(response, max_body_bytes)
     except ValueError as reason:
         metadata["not_converted"], converted = str(reason), []
     else:
+        truncated = truncated or (None if is_whole else "unspecified")
         metadata.update(title=page.title, metas=page.metas, links=page.links, conversion=ids["conversion"])
         converted = [record("conversion", "text/plain; charset=utf-8", page.text)]
     return [record("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)), *converted]
 
 
-def _read_page(response: Response) -> Page:
+def _read_page(response: Response, max_body_bytes: int | None) -> tuple[Page, bool]:
     media_type = response.value("content-type").partition(";")[0].strip()
-    if media_type in _HTML_TYPES or (not media_type and response.payload.lstrip().startswith(b"<")):
-        return Page.parse(response.text())
-    if media_type == "text/plain":
-        return Page(response.text())
-    raise ValueError(f"no text in media type: {media_type or 'unknown'}")
+    is_html = media_type in _HTML_TYPES or (not media_type and response.payload.lstrip().startswith(b"<"))
+    if not is_html and media_type != "text/plain":
+        raise ValueError(f"no text in media type: {media_type or 'unknown'}")
+    text, is_whole = response.body(max_body_bytes)
+    return Page.parse(text) if is_html else Page(text), is_whole
 
 
 def _is_true(declared: str | None, data: bytes) -> bool | None:

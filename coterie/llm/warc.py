@@ -26,9 +26,8 @@ Fields = list[tuple[str, str]]
 
 _HEADER = re.compile(rb"WARC/\d\.\d+\r?\n(?:[^\r\n]++\r?\n)*+(?=\r?\n)")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
+_OPENING = b"WARC/"
 
-# Bytes without a header in them are skipped, but for so many at the end, where one may be starting.
-_MAX_HEADER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 
 
@@ -78,26 +77,40 @@ def record_batches(records: Iterable[tuple[str, bytes]]) -> Iterator[pa.RecordBa
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the ``.gz`` and ``.warc`` files at ``path``, a file, folder or glob.
 
-    One task reads a file. It streams a compressed file, and holds a plain one whole. Bytes between
-    records are skipped. A record that the file cuts short keeps what there is, and gains the field
-    ``WARC-Truncated``. Broken compression is an error, unless Spark is set to ignore corrupt files.
+    One task streams a file, however large. Bytes between records are skipped. A record that the file cuts
+    short keeps what there is, and gains the field ``WARC-Truncated``. Broken compression is an error, unless
+    Spark is set to ignore corrupt files, and so is the output of an unfinished :func:`write_warc`.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunks in groupby(_file_chunks(batches), itemgetter(0)):
             yield from record_batches(_split_records(map(itemgetter(1), chunks)))
 
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.gz").where("_metadata.file_size > 0")
-    lines = lines.selectExpr("xxhash64(_metadata.file_path) AS file", "concat(binary(value), X'0A') AS data")
-    plain = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc")
-    return lines.union(plain.selectExpr("xxhash64(path)", "content")).mapInArrow(parse, RECORDS)
+    def lines(names: str) -> DataFrame:
+        return spark.read.text(path, lineSep="\n", pathGlobFilter=names).where("_metadata.file_size > 0")
+
+    if unfinished := lines("part-*.txt").inputFiles():
+        raise ValueError(f"{unfinished[0]} belongs to an archive that was not finished")
+    columns = "xxhash64(_metadata.file_path) AS file", "concat(binary(value), X'0A') AS data"
+    packed = lines("*.gz").selectExpr(*columns, "bigint(NULL) AS size")
+    # Spark divides a plain file among tasks, so its lines are brought back into their order.
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    plain = lines("*.warc").selectExpr(*columns, "_metadata.file_size AS size", place)
+    if plain.inputFiles():
+        packed = packed.union(plain.repartition("file").sortWithinPartitions("file", "place").drop("place"))
+    return packed.mapInArrow(parse, RECORDS)
 
 
 def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """Lines joined into chunks. A known ``size`` tells whether a file's last line really had an end."""
+    left = {}
     for batch in batches:
-        for file in batch["file"].unique():
-            lines = batch["data"].filter(pc.equal(batch["file"], file))
-            yield file.as_py(), b"".join(lines.to_numpy(zero_copy_only=False))
+        for file in batch["file"].unique().to_pylist():
+            lines = batch.filter(pc.equal(batch["file"], file))
+            chunk = b"".join(lines["data"].to_numpy(zero_copy_only=False))
+            room = left.get(file, lines["size"][0].as_py())
+            left = {file: room and room - len(chunk)}
+            yield file, chunk[:room]
 
 
 def _split_records(chunks: Iterator[bytes]) -> Iterator[tuple[str, bytes]]:
@@ -108,7 +121,10 @@ def _split_records(chunks: Iterator[bytes]) -> Iterator[tuple[str, bytes]]:
         if not found:
             if (chunk := next(chunks, None)) is None:
                 return
-            data = data[-_MAX_HEADER_BYTES:] + chunk
+            # A header holds no empty line, so one that is still open began after the last.
+            opened = data.find(_OPENING, max(data.rfind(b"\n\n"), data.rfind(b"\n\r\n"), 0))
+            del data[: opened if opened >= 0 else -len(_OPENING)]
+            data += chunk
             continue
         header, start = bytes(found[0]), data.index(b"\n", found.end()) + 1
         stop = start + (int(declared[1]) if (declared := _LENGTH.search(header)) else 0)
@@ -123,7 +139,8 @@ def _split_records(chunks: Iterator[bytes]) -> Iterator[tuple[str, bytes]]:
 def write_warc(records: DataFrame, folder: str, suffix: str = ".warc.gz", level: int = 3) -> None:
     """Write one file per partition into a new ``folder``, each record as a gzip member of its own.
 
-    Rows without a header are skipped, and a null block is empty.
+    Rows without a header are skipped, and a null block is empty. The files get their ``suffix`` at the end,
+    and only then the folder its success marker. :func:`read_warc` refuses a folder that was left in between.
     """
 
     def compress(framed: pa.Array) -> pa.Array:
@@ -136,10 +153,12 @@ def write_warc(records: DataFrame, folder: str, suffix: str = ".warc.gz", level:
     framed = F.expr("concat(binary(header), X'0D0A', coalesce(block, X''), X'0D0A0D0A')")
     member = F.arrow_udf(compress, "binary")(framed)
     members = records.where("header IS NOT NULL").select(member.cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    writer = members.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.text(folder, compression="none", lineSep="\0")
     files, written = locate(records.sparkSession, folder)
     for status in files.listStatus(written):
         if (name := status.getPath().toString()).endswith(".txt"):
             _, renamed = locate(records.sparkSession, name.removesuffix(".txt") + suffix)
             if not files.rename(status.getPath(), renamed):
                 raise OSError(f"could not give {name} its suffix")
+    files.create(written.suffix("/_SUCCESS")).close()

@@ -5,24 +5,25 @@ import re
 import zlib
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from coterie.llm.warc import Fields, parse_fields
 
-# A compressed body that unpacks to more than this is taken for an attack, and reported as undecodable.
-MAX_BODY_BYTES = 256 << 20
-
-# Every pattern also ends at the end of the page, so that broken markup costs no second look.
+# Every pattern also ends at the end of the page, so that broken markup costs no second look. An element
+# that closes itself, as in XHTML and SVG, hides nothing.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style|template|title) (?![^\s/>]) {_ATTRIBUTES} >? (.*?) (?:</\1\s*>|\Z)
+            | (script|style|template|title) (?![^\s/>]) {_ATTRIBUTES} (?<!/) >? (.*?) (?:</\1\s*>|\Z)
             | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
             | [!?][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r?(?:\n|\Z)")
+_CHUNK_END = re.compile(rb"\r?(?:\n|\Z)")
+_TRAILERS = re.compile(rb"(?:[\w-]+:[^\n]*\n)*\s*")
 
 # The HTML elements that begin and end a line of text.
 _BLOCK_TAGS = frozenset(
@@ -31,6 +32,13 @@ _BLOCK_TAGS = frozenset(
 )
 
 
+class Body(NamedTuple):
+    """The ``text`` of a response, and whether its chunks and its compression reached their proper end."""
+
+    text: str
+    is_whole: bool
+
+
 @dataclass
 class Response:
     """An HTTP response. ``payload`` is its body as it was sent."""
@@ -51,19 +59,24 @@ class Response:
         """The first value of a field, both in lower case; empty if there is none."""
         return next((value.lower() for key, value in self.fields if key.lower() == name), "")
 
-    def text(self) -> str:
+    def body(self, max_bytes: int | None = None) -> Body:
         """The body as text, by its declared character set or else as UTF-8.
 
-        Raises ``ValueError`` if its content coding cannot be undone.
+        Raises ``ValueError`` if its content coding cannot be undone, or unpacks to over ``max_bytes``.
         """
-        body = _unchunked(self.payload) if "chunked" in self.value("transfer-encoding") else self.payload
-        body = _unpacked(body, self.value("content-encoding"))
-        if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-            return body.decode("utf-16", "replace")
-        try:
-            return body.decode(_charset(self.value("content-type"), body), "replace").removeprefix("\ufeff")
-        except (LookupError, UnicodeError):
-            return body.decode("utf-8", "replace")
+        is_chunked = "chunked" in self.value("transfer-encoding")
+        data, all_chunks = _unchunked(self.payload) if is_chunked else (self.payload, True)
+        data, all_members = _unpacked(data, self.value("content-encoding"), max_bytes)
+        return Body(_decoded(data, self.value("content-type")), all_chunks and all_members)
+
+
+def _decoded(body: bytes, content_type: str) -> str:
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return body.decode("utf-16", "replace")
+    try:
+        return body.decode(_charset(content_type, body), "replace").removeprefix("\ufeff")
+    except (LookupError, UnicodeError):
+        return body.decode("utf-8", "replace")
 
 
 def _charset(content_type: str, body: bytes) -> str:
@@ -77,28 +90,45 @@ def _charset(content_type: str, body: bytes) -> str:
     return "cp1252" if name in ("ascii", "iso8859-1") else name
 
 
-def _unchunked(payload: bytes) -> bytes:
-    """The chunks of a body joined. Some crawlers join them and keep the field; that body stays."""
+def _unchunked(payload: bytes) -> tuple[bytes, bool]:
+    """The chunks of a body joined, and whether the closing one came.
+
+    Some crawlers join them and keep the field. So a body stays as it is unless it holds a whole first chunk
+    and is framed like chunks to its end.
+    """
     chunks, position = [], 0
-    while position < len(payload) and (head := _CHUNK.match(payload, position)):
-        position = head.end() + int(head[1], 16)
-        chunks.append(payload[head.end() : position])
-        if not chunks[-1]:
+    while head := _CHUNK_SIZE.match(payload, position):
+        stop = head.end() + int(head[1], 16)
+        if stop >= len(payload) and not chunks:
+            break
+        chunks.append(payload[head.end() : stop])
+        if stop == head.end():
+            return (b"".join(chunks) if _TRAILERS.fullmatch(payload, stop) else payload), True
+        if not (end := _CHUNK_END.match(payload, min(stop, len(payload)))):
             break
-    return b"".join(chunks) if chunks else payload
+        if (position := end.end()) == len(payload):
+            return b"".join(chunks), False
+    return payload, True
 
 
-def _unpacked(body: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
-        return body
+def _unpacked(body: bytes, coding: str, max_bytes: int | None) -> tuple[bytes, bool]:
+    """All members of a compressed body, and whether nothing of it was cut off or unreadable."""
+    if coding in ("", "identity") or not body:
+        return body, True
     # First with a gzip or zlib header, then as bare deflate.
     for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS) if coding in ("gzip", "x-gzip", "deflate") else ():
-        try:
-            unpacked = zlib.decompressobj(window).decompress(body, MAX_BODY_BYTES + 1)
-        except zlib.error:
-            continue
-        if len(unpacked) <= MAX_BODY_BYTES:
-            return unpacked
+        unpacked, rest, is_whole = bytearray(), body, True
+        while rest.strip(b"\0\r\n") and is_whole:
+            member = zlib.decompressobj(window)
+            try:
+                unpacked += member.decompress(rest, 0 if max_bytes is None else max_bytes + 1 - len(unpacked))
+            except zlib.error:
+                is_whole = False
+            if max_bytes is not None and len(unpacked) > max_bytes:
+                raise ValueError(f"body unpacks to more than {max_bytes} bytes")
+            rest, is_whole = member.unused_data, is_whole and member.eof
+        if unpacked or is_whole:
+            return bytes(unpacked), is_whole
     raise ValueError(f"undecodable content coding: {coding}")
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from coterie.llm.derivatives import build_derivatives, derive_records, tabulate
-from coterie.llm.warc import RECORDS, digest, make_record, read_warc, write_warc
+from coterie.llm.warc import RECORDS, digest, field, make_record, read_warc, write_warc
 from coterie.llm.web_pages import Page, Response
 from tests.support import assert_rows, frame, overridden
 
@@ -49,7 +49,7 @@ def test_custom_elements_are_not_taken_for_the_elements_they_begin_with(name):
 )
 def test_a_page_s_character_set_is_read_as_browsers_read_it(label, encoding):
     html = f"<meta charset={label}>“café” – 5 €"
-    assert Response.parse(html.encode(encoding)).text() == html
+    assert Response.parse(html.encode(encoding)).body().text == html
 
 
 def test_bodies_are_unchunked_unpacked_and_decoded():
@@ -57,8 +57,72 @@ def test_bodies_are_unchunked_unpacked_and_decoded():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"
     head += b"Content-Type: text/plain;\r\n charset=ISO-8859-1\r\n\r\n"
     body = b"5\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
-    assert Response.parse(head + body).text() == "é"
-    assert Response.parse(b"<meta charset=nonsense>\xff").text().endswith("�")
+    assert Response.parse(head + body).body().text == "é"
+    assert Response.parse(b"<meta charset=nonsense>\xff").body().text.endswith("�")
+
+
+@pytest.mark.parametrize(
+    ("sent", "text", "is_whole"),
+    [
+        ("Dear reader,\n" + "word " * 3_200, None, True),
+        ("2024\nwas a year", None, True),
+        ("3\nlittle pigs", None, True),
+        ("0\nis a number", None, True),
+        ("face", None, True),
+        ("3;x=y\r\none\r\n4\r\n two\r\n0\r\nExpires: never\r\n\r\n", "one two", True),
+        ("3\r\none\r\n4\r\n t", "one t", False),
+        ("3\r\none\r\n", "one", False),
+        ("0\r\n\r\n", "", True),
+    ],
+    ids=lambda value: str(value)[:12],
+)
+def test_only_true_chunks_are_joined(sent, text, is_whole):
+    body = Response("", [("Transfer-Encoding", "chunked")], sent.encode()).body()
+    assert body == (sent if text is None else text, is_whole)
+
+
+@pytest.mark.parametrize("element", ['<script src="a.js"/>', "<svg><title/></svg>", "<style />"])
+def test_an_element_that_closes_itself_hides_nothing(element):
+    assert Page.parse(f"one {element}two<script>hidden</script>") == Page("one two")
+
+
+def test_a_compressed_body_gives_its_whole_text_or_says_why_not(spark):
+    long = " ".join(map(str, range(9_000)))
+    bodies = {"members": gzip.compress(b"one ") + gzip.compress(b"two"), "bomb": gzip.compress(b"a" * 10**6)}
+    bodies["cut"] = gzip.compress(long.encode())[:9_000]
+    http = "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    records = frame(spark, [response(name, http, body) for name, body in bodies.items()], RECORDS)
+
+    def derived(kind: str, **guard: int) -> dict:
+        rows = derive_records(records, **guard).where(field("WARC-Type") == kind)
+        rows = rows.select(field("WARC-Refers-To"), "block", field("WARC-Truncated")).collect()
+        return {source[10:-1]: (block.decode(), truncated) for source, block, truncated in rows}
+
+    texts = derived("conversion")
+    assert texts["members"] == ("one two", None) and texts["bomb"] == ("a" * 10**6, None)
+    assert long.startswith(texts["cut"][0]) and len(texts["cut"][0]) > 9_000 and texts["cut"][1]
+    assert "unpacks to more than 99999 bytes" in derived("metadata", max_body_bytes=99_999)["bomb"][0]
+
+
+@pytest.mark.parametrize("name", ["crawl.warc", "crawl.warc.gz"])
+def test_a_huge_header_is_read_across_batches_and_splits(spark, tmp_path, name):
+    huge = make_record([("WARC-Type", "resource"), *[("Note", "WARC/1.1 " * 111)] * 2_000], b"kept")
+    records = [response("1", "A: b", b"one"), huge, response("2", "A: b", b"two\n")]
+    (tmp_path / name).write_bytes(gzip.compress(framed(*records)) if "gz" in name else framed(*records))
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": 300, "spark.sql.files.maxPartitionBytes": 2**18}
+    with overridden(spark, small):
+        assert [tuple(row) for row in read_warc(spark, str(tmp_path)).collect()] == records
+
+
+def test_an_archive_whose_writing_was_stopped_is_refused(spark, tmp_path, monkeypatch):
+    records = frame(spark, [response("1", "A: b", b"one")], RECORDS)
+    write_warc(records, str(tmp_path / "whole"))
+    monkeypatch.setattr("coterie.llm.warc.locate", None)
+    with pytest.raises(TypeError):
+        write_warc(records, str(tmp_path / "stopped"))
+    assert [marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")] == ["whole"]
+    with pytest.raises(ValueError, match="not finished"):
+        read_warc(spark, str(tmp_path / "stopped"))
 
 
 def test_any_block_survives_the_files(spark, tmp_path):
