@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coterie.llm.documents import unused_name
 from coterie.operators.skew import hot_keys, salted_join, spread_join
+from coterie.operators.tallies import add_up, stack
 from coterie.scratch import discard, materialize, measure
 
 # Either weights by value, or an exponent: each value weighs its own tokens to that power.
@@ -34,7 +35,8 @@ class Mixture:
 
     No document is drawn more than ``max_copies`` times on average. A value that cannot fill its share
     gives all it has, and the others make up for it in proportion. Where the targets of several
-    columns contradict each other, those of the first column prevail.
+    columns contradict each other, those of the first column prevail. Raking ends after ``max_sweeps``
+    at the latest, and :meth:`report` tells which goals it has missed.
 
     Up to ``local_cells`` cells are raked as arrays and broadcast. More are raked and looked up by
     joins in which hot values are salted, to the same rates and the same draw.
@@ -96,6 +98,18 @@ class Mixture:
         drawn = self.draw(docs, rates)
         return drawn.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies"))))
 
+    def report(self, rates: DataFrame, error: float = 0.01) -> DataFrame:
+        """``(column, value, goal, reached, missed)``: the tokens asked of each value, and those it gives.
+
+        ``rates`` come from :meth:`calibrate`. A goal is missed beyond the relative ``error``.
+        """
+        budget, parts = self.fraction * (rates.agg(F.sum("tokens")).first()[0] or 0), []
+        for axis, (name, target) in enumerate(self.targets.items()):
+            given = rates.selectExpr(f"cell[{axis}] AS value", "tokens * rate AS reached")
+            both = add_up([self._goals(rates, axis, target, budget).toDF("value", "goal"), given], ["value"])
+            parts.append(both.select(F.lit(name).alias("column"), "*"))
+        return stack(parts).withColumn("missed", F.expr(f"abs(reached - goal) > {error} * goal"))
+
     def _cell(self) -> Column:
         return F.array(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.targets])
 

@@ -16,7 +16,7 @@ from coterie.llm.simhash import near_duplicate_groups
 from coterie.llm.substrings import remove_repeats, single_spaced
 from coterie.llm.suffix_dedup import remove_repeated_bytes
 from coterie.llm.tokens import count_tokens
-from coterie.llm.topics import with_keyword_topics
+from coterie.llm.topics import with_topics
 from coterie.scratch import materialize
 from coterie.sources.tables import read_table
 
@@ -31,6 +31,11 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     return QualityClassifier.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
 
 
+def byte_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The path of the byte-level BPE vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat 20 earlier ones, and a digest of the words that are left."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), min_words=20)
@@ -59,20 +64,18 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's bytes and byte-level BPE tokens, and whether it overflows the context.
-
-    The vocabulary lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
-    """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    """Every document's bytes and byte-level BPE tokens, and whether it overflows the context."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), byte_vocabulary(tokenizer_dir))
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its calibrated ``rate``, and the ``copies`` of it in the training mixture."""
-    described = with_keyword_topics(read_table(spark, data_dir, "documents"))
-    described = materialize(described.select("doc_id", "source", "lang", "topic", "n_words"))
-    return TRAINING_MIXTURE.draw(described)
+    docs = read_table(spark, data_dir, "documents")
+    cell = list(TRAINING_MIXTURE.targets)
+    given = [name for name in ("doc_id", *cell) if name in docs.columns]
+    described = with_topics(docs, within=["lang"], keep=given)
+    return TRAINING_MIXTURE.draw(materialize(described.select("doc_id", *cell, "n_words")))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

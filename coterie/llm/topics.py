@@ -1,40 +1,134 @@
-"""Word counts and coarse topics, for mixing a corpus that carries neither."""
+"""Topics for a corpus without any: spherical k-means on hashed term counts (Dhillon and Modha, 2001).
+
+A text's *profile* is a unit vector. Each of its terms adds the logarithm of its count, with a sign and at a
+place that the term's hash picks. A topic is the direction of the sum of its texts' profiles.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm.documents import unused_name, whole_text
+from coterie.llm.samples import hashed_sample
 from coterie.llm.words import Words, map_slices, xxh64
+from coterie.operators.skew import hot_keys, salted_join
+from coterie.scratch import discard, materialize
+
+_PLACES = 128
+
+# A term is a word of at least this many characters, once these marks are taken off its ends.
+_TERM_LENGTH = 4
+_PUNCTUATION = ".,;:!?\"'()"
 
+# The first centres come from this many profiles; the passes that follow read all.
+_SEED_PROFILES = 2_000
+_SEED_TRIALS = 16
 
-def with_keyword_topics(docs: DataFrame, topics: int = 8, min_letters: int = 6) -> DataFrame:
-    """Add ``n_words`` and ``topic``, a number below ``topics`` that texts with one keyword share.
 
-    The keyword of a text is its commonest word of at least ``min_letters`` characters, with A to Z
-    lower-cased; a hash settles ties and deals the keywords out to the topics. A text without such a
-    word, a null text too, has a null topic.
+def with_topics(
+    docs: DataFrame, topics: int = 8, passes: int = 5, within: Sequence[str] = (), keep: Sequence[str] = "*"
+) -> DataFrame:
+    """Add ``n_words`` and ``topic``, a number below ``topics``, learned in ``passes`` over all the profiles.
+
+    A profile counts by how it differs from the mean of the rows that agree with it in the columns ``within``.
+    Name the language there, or the topics will be the languages.
+
+    A column ``topic`` that ``docs`` bring along stays as it is. Words end at white space, with A to Z
+    lower-cased. A text without terms, a null one too, has a null topic, and a tie goes to the lower number.
+    Every row counts, also a repeated one. The texts are read once; ``keep`` names the columns to carry along,
+    by default all.
     """
-    kind = pa.struct({"n_words": pa.int64(), "topic": pa.int64()})
-
-    def of_slice(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        long = pc.utf8_length(words.values).to_numpy() >= min_letters
-        encoded = pc.ascii_lower(words.values.filter(long)).dictionary_encode()
-        hashes, rank = np.unique(xxh64(encoded.dictionary, seed=0), return_inverse=True)
-        span = max(len(hashes), 1)
-        used, uses = np.unique(words.text[long] * span + rank[encoded.indices.to_numpy()], return_counts=True)
-        best = np.zeros(len(texts), np.int64)
-        np.maximum.at(best, used // span, uses * span + used % span)
-        topic = np.append(hashes % np.uint64(topics), 0).astype(np.int64)[best % span]
-        columns = [pa.array(words.counts), pa.array(topic, mask=best == 0)]
-        return pa.StructArray.from_arrays(columns, type=kind)
-
-    def describe(texts: pa.Array) -> pa.Array:
-        return map_slices(of_slice, texts, kind)
-
-    name = unused_name(docs, "description")
-    described = docs.withColumn(name, F.arrow_udf(describe, "n_words bigint, topic bigint")(whole_text()))
-    return described.withColumns({field: F.col(name)[field] for field in kind.names}).drop(name)
+    description = F.arrow_udf(_describe, "n_words bigint, profile array<float>")(whole_text())
+    rows = docs.select(F.struct(*keep), F.xxhash64(F.lit(0), *within), description).toDF("row", "kin", "text")
+    rows = materialize(rows.select("row", "kin", "text.*"))
+    added = ["n_words"]
+    if "topic" not in map(str.lower, rows.schema["row"].dataType.names):
+        rows = _centred(rows)
+        rows, added = rows.withColumn("topic", _learned_topic(rows, topics, passes)), [*added, "topic"]
+    name = unused_name(docs, "added")
+    rows = rows.select("row.*", F.struct(added).alias(name))
+    return rows.withColumns({field: F.col(name)[field] for field in added}).drop(name)
+
+
+def _centred(rows: DataFrame) -> DataFrame:
+    """The ``rows`` with the mean ``profile`` of their ``kin`` taken off their own."""
+    places = rows.selectExpr("kin", "posexplode(profile) AS (place, value)").groupBy("kin", "place")
+    means = places.agg(F.expr("float(avg(value)) AS value")).groupBy("kin")
+    means = materialize(means.agg(F.expr("sort_array(collect_list((place, value))).value AS mean")))
+    rows = salted_join(rows, means, ["kin"], hot_keys(rows, ["kin"]), "left", ["profile"])
+    return rows.withColumn("profile", F.zip_with("profile", "mean", lambda value, mean: value - mean))
+
+
+def _learned_topic(rows: DataFrame, topics: int, passes: int) -> Column:
+    profiles = materialize(rows.select("profile").where("profile IS NOT NULL"))
+    centres = _first_centres(profiles, topics)
+    for _ in range(passes):
+        centres = _recentred(profiles, centres)
+    discard(profiles)
+
+    def assign(column: pa.Array) -> pa.Array:
+        topic, missing = np.zeros(len(column), np.int64), column.is_null().to_numpy(zero_copy_only=False)
+        topic[~missing] = (_matrix(column) @ centres.T).argmax(axis=1)
+        return pa.array(topic, mask=missing)
+
+    return F.arrow_udf(assign, "bigint")("profile")
+
+
+def _describe(texts: pa.Array) -> pa.Array:
+    kind = pa.struct({"n_words": pa.int64(), "profile": pa.list_(pa.float32())})
+
+    def of_slice(part: pa.Array) -> pa.Array:
+        words = Words(pc.ascii_lower(part))
+        trimmed = pc.ascii_trim(words.values, _PUNCTUATION)
+        is_term = pc.utf8_length(trimmed).to_numpy() >= _TERM_LENGTH
+        terms = trimmed.filter(is_term).dictionary_encode()
+        used, counts = np.unique(words.text[is_term] << 32 | terms.indices.to_numpy(), return_counts=True)
+        hashes = xxh64(terms.dictionary, seed=0).view(np.int64)[used & 0xFFFFFFFF]
+        sums = np.zeros((len(part), _PLACES))
+        np.add.at(sums, (used >> 32, hashes % _PLACES), np.sign(hashes) * np.log1p(counts))
+        offsets, values = np.arange(len(part) + 1) * _PLACES, _unit(sums).astype(np.float32).ravel()
+        profiles = pa.ListArray.from_arrays(offsets, values, mask=pa.array(~sums.any(axis=1)))
+        return pa.StructArray.from_arrays([pa.array(words.counts), profiles], type=kind)
+
+    return map_slices(of_slice, texts, kind)
+
+
+def _first_centres(profiles: DataFrame, topics: int) -> np.ndarray:
+    """Profiles far from each other: each is the best of a few draws (Arthur and Vassilvitskii, 2007)."""
+    at_least = profiles.select(F.approx_count_distinct(F.xxhash64("profile"))).first()[0] // 2
+    drawn = hashed_sample(profiles.distinct(), ["profile"], _SEED_PROFILES, at_least)
+    sample, rng = _matrix(drawn.toArrow()["profile"]), np.random.default_rng(0)
+    centres, gaps = [], 2.0 * sample.any(axis=1)
+    while len(centres) < topics and gaps.max(initial=0) > 1e-4:
+        trials = sample[rng.choice(len(sample), _SEED_TRIALS, p=gaps / gaps.sum())]
+        outcomes = np.clip(1 - trials @ sample.T, 0, gaps)
+        best = outcomes.sum(axis=1).argmin()
+        centres, gaps = [*centres, trials[best]], outcomes[best]
+    return np.array(centres or np.zeros((1, _PLACES)))
+
+
+def _recentred(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Each centre moved to the profiles that are nearest to it; one without any stays."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for rows in (_matrix(batch["profile"]) for batch in batches):
+            sums += np.eye(len(centres))[(rows @ centres.T).argmax(axis=1)].T @ rows
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    sums, parts = np.zeros_like(centres), profiles.mapInArrow(add, "cell bigint, part double")
+    for cell, total in parts.groupBy("cell").sum("part").collect():
+        sums.flat[cell] = total
+    return np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+
+
+def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _unit(pc.list_flatten(profiles).to_numpy().astype(np.float64).reshape(-1, _PLACES))
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-100)

@@ -1,12 +1,13 @@
 """Raking and drawing, on made-up token counts."""
 
+import random
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from coterie.llm.mixing import Mixture
-from coterie.llm.topics import with_keyword_topics
+from coterie.llm.topics import with_topics
 from coterie.settings import HOT_KEY_ROWS
 from tests.llm.support import corpus_of, with_clashing_columns
 from tests.support import assert_rows, frame, overridden, rows_of
@@ -50,13 +51,45 @@ def test_scarce_values_repeats_and_odd_rows(spark):
     assert_rows(mixed, [(1, 1.0, 1, "mine")] * 2 + [(None, 2.0, 2, "mine")] * 2)
 
 
-def test_texts_of_one_keyword_share_a_topic(spark):
-    texts = {1: "Gardens need gardens and watering", 2: "the the the gardens", 3: "a b", 4: None}
-    texts[5] = "engines"
-    described = with_keyword_topics(corpus_of(spark, texts), topics=1_000)
-    found = {doc_id: rest for doc_id, *rest in rows_of(described.drop("text"))}
-    assert [found[n][0] for n in texts] == [5, 4, 2, 0, 1]
-    assert found[1][1] == found[2][1] != found[5][1] and found[3][1] is found[4][1] is None
+def test_rates_equal_raking_row_by_row(spark):
+    targets = {"source": {"a": 0.6, "b": 0.4}, "lang": {"x": 0.45, "y": 0.55}, "topic": {0: 0.3, 1: 0.7}}
+    docs = skewed(spark).where("doc_id < 500")
+    rows = docs.collect()
+    rates, budget = dict.fromkeys(rows, 1.0), 0.2 * sum(row.n_tokens for row in rows)
+    for _ in range(60):
+        for name, shares in targets.items():
+            for value, share in shares.items():
+                factor = share * budget / sum(row.n_tokens * rates[row] for row in rows if row[name] == value)
+                rates |= {row: rates[row] * factor for row in rows if row[name] == value}
+    drawn = Mixture(targets, fraction=0.2, tolerance=1e-12).draw(docs)
+    assert_rows(drawn.select("doc_id", "rate"), [(row.doc_id, rate) for row, rate in rates.items()])
+
+
+def test_goals_that_contradict_the_first_column_are_reported(spark):
+    docs = frame(spark, [("a", "x", 100), ("b", "y", 100)], "source string, lang string, n_tokens bigint")
+    mixture = Mixture({"source": {"a": 3, "b": 1}, "lang": 0.0}, fraction=0.5)
+    expected = [("source", "a", 75.0, 75.0, False), ("source", "b", 25.0, 25.0, False)]
+    expected += [("lang", "x", 50.0, 75.0, True), ("lang", "y", 50.0, 25.0, True)]
+    assert_rows(mixture.report(mixture.calibrate(docs)), expected)
+
+
+def test_planted_topics_are_recovered(spark):
+    rng = random.Random(1)
+
+    def text(topic: int) -> str:
+        return " ".join(f"{rng.choice(['Common', f'topic{topic}-'])}{rng.randrange(60)}," for _ in range(150))
+
+    planted = {doc_id: rng.choices(range(4), [8, 4, 2, 1])[0] for doc_id in range(400)}
+    texts = {doc_id: text(topic) for doc_id, topic in planted.items()} | {-1: None, -2: "a b"}
+    found = with_topics(with_clashing_columns(corpus_of(spark, texts)).repartition(3), topics=4).collect()
+    assert {(row.n_words, row.topic) for row in found if row.doc_id < 0} == {(0, None), (2, None)}
+    pairs = {(planted[row.doc_id], row.topic) for row in found if row.doc_id >= 0}
+    assert len(pairs) == len({topic for _, topic in pairs}) == 4
+
+
+def test_given_topics_stay(spark):
+    docs = corpus_of(spark, {1: "gardens need water"}).selectExpr("*", "'mine' AS topic")
+    assert_rows(with_topics(docs).drop("text"), [(1, "mine", 3)])
 
 
 @pytest.mark.parametrize("targets", [{}, {"source": -1.0}, {"source": {"a": float("nan")}}])
