@@ -5,10 +5,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.llm.documents import BLANKS, KEY, annotate, keyed, whole_text
+from coterie.llm.documents import BLANKS, KEY, annotate, keyed, unused_name, whole_text
 from coterie.llm.expressions import ascii_lower, without
 from coterie.llm.sorted_runs import SortedRuns
-from coterie.operators.skew import spread_join
+from coterie.operators.skew import counted_join, spread_join
 from coterie.operators.tallies import stack
 from coterie.scratch import discard, materialize, scratch_path
 
@@ -51,10 +51,17 @@ class LineIndex:
         discard(tally)
 
     def surplus(self, hashes: DataFrame, min_documents: int = 5) -> DataFrame:
-        """``(id, variant, lines)``: those :func:`line_hashes` that are frequent and kept elsewhere."""
-        frequent = _combine(self.runs.rows()).where(F.col("documents") >= min_documents).drop("documents")
-        dropped = spread_join(hashes, materialize(frequent), _HASH).where("id <> keeper")
-        return dropped.groupBy(*KEY).agg(F.collect_set("line").alias("lines"))
+        """``(id, variant, lines)``: those :func:`line_hashes` that are frequent and kept elsewhere.
+
+        Their distinct hashes are merged with each run, so only the entries that they match are shuffled.
+        """
+        return _surplus(hashes, self.runs.matching(hashes), min_documents)
+
+
+def _surplus(hashes: DataFrame, entries: DataFrame, min_documents: int) -> DataFrame:
+    frequent = _combine(entries).where(F.col("documents") >= min_documents).drop("documents")
+    dropped = spread_join(hashes, materialize(frequent), _HASH).where("id <> keeper")
+    return dropped.groupBy(*KEY).agg(F.collect_set("line").alias("lines"))
 
 
 def _combine(entries: DataFrame) -> DataFrame:
@@ -95,6 +102,32 @@ def dedup_lines(
     The corpus enters a new :class:`LineIndex` in about equal ``batches``, largest ids first. Their
     number does not change the result.
     """
+    return drop_lines(docs, _corpus_surplus(docs, min_chars, min_documents, batches), with_counts)
+
+
+def strip_boilerplate(
+    docs: DataFrame, min_chars: int = 40, min_documents: int = 5, min_left: float = 0.2, batches: int = 4
+) -> DataFrame:
+    """:func:`dedup_lines` without its counts, and without the remnants that it would leave of documents.
+
+    A document that loses lines goes altogether if less than ``min_left`` of its bytes remain. It also goes if
+    one of larger id had the same text, since no later step could tell any more that the two were copies. A
+    document that loses nothing always stays.
+    """
+    texts = materialize(keyed(docs).selectExpr(*KEY, "xxhash64(text) AS high", "xxhash64(1, text) AS low"))
+    last = texts.groupBy(*_HASH).agg(F.max("id").alias("last"), F.count("*").alias("copies"))
+    copies = counted_join(texts, materialize(last.where("copies > 1")), _HASH, "copies").where("id < last")
+    copies, name = materialize(copies.select(*KEY).distinct()), unused_name(docs, "needed")
+
+    def needed(copy: Column) -> dict[str, Column]:
+        return {name: F.octet_length(whole_text()) * F.when(copy.isNull(), min_left).otherwise(1)}
+
+    surplus = _corpus_surplus(docs, min_chars, min_documents, batches)
+    cleaned = drop_lines(annotate(docs, copies, needed, rare=True), surplus, with_counts=False)
+    return cleaned.where(F.octet_length("text") >= F.col(name)).drop(name)
+
+
+def _corpus_surplus(docs: DataFrame, min_chars: int, min_documents: int, batches: int) -> DataFrame:
     spark = docs.sparkSession
     hashes = materialize(line_hashes(docs, min_chars))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,6 +137,6 @@ def dedup_lines(
     for batch, (upper, lower) in enumerate(pairwise([None, *sorted(set(cuts[1:]), reverse=True), None])):
         rows = hashes if upper is None else hashes.where(F.col("id") <= upper)
         index.add(rows if lower is None else rows.where(F.col("id") > lower), batch)
-    surplus = materialize(index.surplus(hashes, min_documents))
+    surplus = materialize(_surplus(hashes, index.runs.rows(), min_documents))
     discard(hashes)
-    return drop_lines(docs, surplus, with_counts)
+    return surplus

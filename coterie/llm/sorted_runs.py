@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coterie.sources.paths import finished_folders, locate
 
@@ -77,6 +78,14 @@ class SortedRuns:
             rows = rows.join(self.read(run).select(*self.key).hint("merge"), list(self.key), "left_anti")
         return rows
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The entries of all runs that have the key of one of the ``rows``. No run is shuffled."""
+        found = rows.select(*self.key).repartition(self.buckets, *self.key).distinct()
+        for number, run in enumerate(self.runs):
+            entries = self.read(run).select(*self.key, F.struct("*").alias(f"entry_{number}"))
+            found = found.join(entries.hint("merge"), list(self.key), "left")
+        return found.select(F.inline(F.array_compact(F.array(*found.columns[len(self.key) :]))))
+
     def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store the next batch's ``rows``, and compact full levels. ``combine`` leaves one row per key."""
         self.runs.append(self._write(rows, combine, self.batches, self.batches, level=0))

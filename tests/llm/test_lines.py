@@ -53,8 +53,9 @@ def test_runs_compact_resume_and_keep_the_first_claim(spark, tmp_path):
     cleaned = drop_lines(docs, resumed.surplus(line_hashes(docs, 1), min_documents=3), with_counts=False)
     assert_rows(cleaned, [(1, ""), (2, "old"), (3, "new"), (4, "rare"), (5, "")])
 
-    plan = physical_plan(resumed.runs.merge_anti_join(hashes[2]))
-    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 1
+    for merge in (resumed.runs.merge_anti_join, resumed.runs.matching):
+        plan = physical_plan(merge(hashes[2]))
+        assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 1
     with pytest.raises(ValueError):
         resumed.add(hashes[0], 7)
     with pytest.raises(ValueError):

@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from coterie.llm import plans
 from tests.llm import brute
-from tests.llm.support import load_tokenizer
+from tests.llm.support import corpus_of, load_tokenizer
 from tests.support import assert_rows, rows_of, run_together
 
 ANALYSES = [
@@ -136,11 +136,15 @@ def test_suffix_array_dedup(result, texts):
     assert_rows(rows_of(result(plans.suffix_array_dedup)), expected)
 
 
-def test_pipeline_leaves_a_clean_corpus(result, texts, column):
+def test_pipeline_leaves_a_clean_corpus(spark, corpus, result, texts, column):
     table = result(corpus_pipeline.run)
     left, labels = dict(rows_of(table.select(["doc_id", "text"]))), column("labels", "quality")
     assert 0.35 * len(texts) < len(left) == table.num_rows < 0.6 * len(texts)
     assert sum(labels.get(doc_id) == 0 for doc_id in left) <= 1
+    assert len({texts[doc_id] for doc_id in left}) == len(left)
+    assert all(5 * len(text.encode()) >= len(texts[doc_id].encode()) for doc_id, text in left.items())
+    classifier = plans.quality_classifier(spark.read.parquet(f"{corpus}/documents.parquet"), corpus)
+    assert classifier.accepted(corpus_of(spark, left)).count() == len(left)
     assert brute.kept_lines(left) == {doc_id: text.split("\n") for doc_id, text in left.items()}
     groups = brute.components({doc_id: brute.fingerprint(text) for doc_id, text in left.items()}, 2)
     assert all(doc_id == group for doc_id, group in groups.items())
