@@ -2,6 +2,9 @@
 
 The windows of the benchmark are broadcast as a hash table. Each task hashes the windows of its
 documents where they lie, looks them up, and compares the words of every hit. Only hits are shuffled.
+
+Every word's row refers to all words of its text. That is free as long as the look-up stays within one stage
+of generated code, so ``spark.sql.codegen.wholeStage`` must stay on for very long texts.
 """
 
 import math

@@ -53,7 +53,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = 1 << 19) -
     ``vocabulary`` is a ``tokenizers`` file (.json) or a SentencePiece model (.model) on the submitting
     machine; the executors get it by broadcast. Nothing is added, truncated or padded, and special
     strings inside a text count as that library counts them by default. A null text is empty, with
-    no bytes and no tokens. No other column is read.
+    no bytes and no tokens. No other column is read. Texts are split at safe boundaries into batches of
+    about ``batch_bytes``; a longer stretch without any such boundary is encoded whole.
     """
     kind = Path(vocabulary).suffix
     if kind not in _LOADERS:

@@ -65,3 +65,20 @@ def test_classifier_on_odd_rows(spark):
     assert accepted.schema == docs.schema
     good = {(doc_id,) for doc_id, score in scores.items() if score >= 0.5}
     assert set(rows_of(accepted.select("doc_id"))) == good
+
+
+def test_every_split_is_the_best_of_all_features_and_thresholds():
+    rng = np.random.default_rng(4)
+    points = rng.integers(8, size=(400, 3)).astype(float)
+    labels = (rng.uniform(size=400) < (points[:, 0] + points[:, 1] * (points[:, 2] > 3)) / 14).astype(float)
+    model = fit_trees(points, labels, Boosting(trees=1, depth=3))
+    prior, nodes = 1 / (1 + np.exp(-model.bias)), [np.arange(400)]
+
+    def worth(rows, feature, threshold):
+        sides = rows[points[rows, feature] <= threshold], rows[points[rows, feature] > threshold]
+        return sum(sum(prior - labels[side]) ** 2 / (len(side) * prior * (1 - prior) + 1) for side in sides)
+
+    for rows, feature, threshold in zip(nodes, model.feature[0], model.threshold[0]):
+        best = max(worth(rows, other, value) for other in range(3) for value in range(8))
+        assert worth(rows, feature, threshold) == pytest.approx(best)
+        nodes += [rows[points[rows, feature] <= threshold], rows[points[rows, feature] > threshold]]
