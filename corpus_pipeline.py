@@ -5,14 +5,17 @@ and ``benchmark``. All but the last return the columns that they were given. Nul
 further columns are read as :mod:`coterie.llm.documents` says, and no documents give no documents.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.llm.decontamination import Benchmark
-from coterie.llm.lines import dedup_lines
-from coterie.llm.plans import TRAINING_MIXTURE, quality_classifier
+from coterie.llm.lines import strip_boilerplate
+from coterie.llm.plans import TRAINING_MIXTURE, byte_vocabulary, quality_classifier
 from coterie.llm.simhash import drop_near_duplicates
-from coterie.llm.topics import with_keyword_topics
+from coterie.llm.tokens import count_tokens
+from coterie.llm.topics import with_topics
 from coterie.scratch import scratch_path, scratch_scope
 from coterie.sources.paths import locate
 from coterie.sources.tables import read_table
@@ -24,8 +27,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each long line that five documents hold out of all but the last, and renew ``n_chars``."""
-    cleaned = dedup_lines(docs, min_chars=40, min_documents=5, with_counts=False)
+    """Take each long line that five documents hold out of all but the last, and renew ``n_chars``.
+
+    A document goes if that leaves under a fifth of it, or if it is trimmed and was a copy of a later one.
+    """
+    cleaned = strip_boilerplate(docs, min_chars=40, min_documents=5, min_left=0.2)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -42,8 +48,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture; adds ``n_words``, ``topic``, ``rate`` and ``copies``. Empty texts go."""
-    return TRAINING_MIXTURE.sample(with_keyword_topics(docs))
+    """Draw three fifths of the tokens, to the targets for ``source``, ``lang`` and ``topic``.
+
+    The documents must have the first two columns; topics are learned unless they have the third too. Adds
+    ``n_bytes``, ``n_tokens``, ``n_words``, ``rate`` and ``copies``. Empty texts have no tokens and go.
+    """
+    described = with_topics(count_tokens(docs, byte_vocabulary()), within=["lang"])
+    return replace(TRAINING_MIXTURE, tokens="n_tokens").sample(described)
 
 
 STAGES = [
