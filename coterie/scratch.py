@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -76,19 +76,24 @@ def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have each query in the block remove its shuffle files as it ends, unless the session says otherwise.
-
-    Spark would keep them until some later garbage collection, so that large steps pile up on disk.
-    """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a Spark setting a ``value`` for a block, unless the session has its own."""
+    if spark.conf.get(key, None) is not None:
         yield
         return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        spark.conf.unset(key)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each query in the block remove its shuffle files as it ends, unless the session says otherwise.
+
+    Spark would keep them until some later garbage collection, so that large steps pile up on disk.
+    """
+    return default_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 class Workspace:
