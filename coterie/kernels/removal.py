@@ -51,58 +51,58 @@ def removal_trails(block: Block, trails: list[list[float]], decimals: int) -> li
 
     ``trails`` holds the trail so far of each edge's piece, as ``operators.recomputed`` defines it.
     """
-    trails = list(trails)
-    pending = [(edges, trails[edges[0]]) for edges in _edges_by_piece(block)]
-    while pending:
-        edges, trail = pending.pop()
-        piece = ScoredPiece(block.a[edges], block.b[edges])
-        while piece.is_whole():
-            score, top = piece.remove_top(decimals)
-            trail = [*(earlier for earlier in trail if earlier >= -score), -score]
-            for edge in edges[top].tolist():
-                trails[edge] = trail
-        pending += [(edges[piece.left[part]], trail) for part in _edges_by_piece(piece.rest)]
-    return trails
-
-
-class ScoredPiece:
-    """A connected piece that loses edges. Every root's share on every arc is kept.
-
-    A root has no share on an edge whose ends are equally far from it, and that edge's removal changes none of
+    trails, trail_of, pieces = list(trails), np.arange(len(trails)), ShrinkingPieces(block)
+    while len(left := pieces.left):
+        score, rest = np.round(pieces.scores(), decimals), pieces.rest
+        _, example, piece = np.unique(rest.component[rest.a], return_index=True, return_inverse=True)
+        marks = np.zeros(len(example))
+        np.minimum.at(marks, piece, -score)
+        extended = [
+            [*(earlier for earlier in trails[trail] if earlier >= mark), mark]
+            for trail, mark in zip(trail_of[left[example]].tolist(), marks.tolist())
+        ]
+        trail_of[left] = len(trails) + piece
+        trails += extended
+        pieces.keep(-score > marks[piece])
+    return [trails[trail] for trail in trail_of.tolist()]
+
+
+class ShrinkingPieces:
+    """The pieces of a block as they lose edges. What every root's search gave each arc is kept.
+
+    A root has no share on an edge whose ends lie on one of its levels, and removing that edge changes none of
     its levels or parents. Only the other roots are searched again; ``searches`` counts them.
     """
 
-    def __init__(self, a: np.ndarray, b: np.ndarray):
-        vertices, ends = np.unique(np.append(a, b), return_inverse=True)
-        self.rest, self.left = Block(len(vertices), *ends.reshape(2, -1)), np.arange(len(a))
-        self.searches, self._stale = 0, np.arange(len(vertices))
-        # By part (coarse, fine), root, edge and direction.
-        self._shares = np.zeros((2, len(vertices), len(a), 2))
-
-    def is_whole(self) -> bool:
-        return not self.rest.component.any()
-
-    def remove_top(self, decimals: int) -> tuple[float, np.ndarray]:
-        """Remove the edges of the highest score, and return that score and their indices."""
-        rest, (all_coarse, all_fine) = self.rest, self._shares.reshape(2, -1)
-        cell_of_arc = 2 * self.left[rest.edge] + (rest.source < rest.target)
-        for level, coarse, fine in level_shares(rest, self._stale):
-            cells = (level.root * (len(all_fine) // rest.size))[level.child] + cell_of_arc[level.arc]
-            all_coarse[cells], all_fine[cells] = coarse, fine
-        self.searches += len(self._stale)
-        scores = np.round(self._shares.sum(axis=1).sum(axis=0).min(axis=1)[self.left] / 2, decimals)
-        stays = scores < scores.max()
-        top, self.left = self.left[~stays], self.left[stays]
-        self.rest = Block(rest.size, rest.a[stays], rest.b[stays])
-        self._stale = np.flatnonzero(self._shares[:, :, top].any(axis=(0, 2, 3)))
-        self._shares[:, self._stale] = 0
-        return float(scores.max()), top
-
-
-def _edges_by_piece(block: Block) -> list[np.ndarray]:
-    piece = block.component[block.a]
-    order = np.argsort(piece, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(piece[order], prepend=-1)))[1:]
+    def __init__(self, block: Block):
+        self.rest, self.left, self.searches = block, np.arange(len(block.a)), 0
+        self._is_stale, self._edges = np.ones(block.size, bool), len(block.a)
+        # Columns (root, arc, coarse, fine). The arcs of edge i are numbered 2i and 2i + 1.
+        self._shares: list[list[np.ndarray]] = []
+
+    def scores(self) -> np.ndarray:
+        """The betweenness of the edges that are ``left``. Ask once between two calls of :meth:`keep`."""
+        rest, roots = self.rest, np.flatnonzero(self._is_stale & (self.rest.degree > 0))
+        arcs = 2 * self.left[rest.edge] + (rest.source < rest.target)
+        for level, coarse, fine in level_shares(rest, roots):
+            self._shares.append([level.root[level.child], arcs[level.arc], coarse, fine])
+        self.searches += len(roots)
+        sums = np.zeros((2, 2 * self._edges))
+        for _, arc, *parts in self._shares:
+            for total, part in zip(sums, parts):
+                np.add.at(total, arc, part)
+        return sums.sum(axis=0).reshape(-1, 2)[self.left].min(axis=1) / 2
+
+    def keep(self, stays: np.ndarray) -> None:
+        """Remove all edges but those of the mask ``stays``, and forget the searches that used them."""
+        is_gone = np.zeros((self._edges, 2), bool)
+        is_gone[self.left[~stays]] = True
+        self._is_stale[:] = False
+        for root, arc, *_ in self._shares:
+            self._is_stale[root[is_gone.ravel()[arc]]] = True
+        valid = [np.flatnonzero(~self._is_stale[root]) for root, *_ in self._shares]
+        self._shares = [[np.concatenate(list(map(np.take, column, valid))) for column in zip(*self._shares)]]
+        self.rest, self.left = Block(self.rest.size, self.rest.a[stays], self.rest.b[stays]), self.left[stays]
 
 
 def peel(block: Block) -> np.ndarray:

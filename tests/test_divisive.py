@@ -1,9 +1,13 @@
 """The divisive search on graphs with known answers, and against building every state."""
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from coterie.kernels.removal import ScoredPiece
+from coterie.kernels.blocks import Block
+from coterie.kernels.removal import ShrinkingPieces
 from coterie.operators.divisive import DivisiveSearch
 from coterie.operators.recomputed import recomputed_communities
 from coterie.settings import PIECE_WORK
@@ -86,18 +90,17 @@ def test_recomputed_is_the_same_when_costly_pieces_are_spread(spark):
 
 
 def test_a_removal_has_only_the_roots_searched_again_whose_paths_used_it():
-    edges = random_edges(3, [24], 0.4)
-    piece, left, needed = ScoredPiece(*np.array(edges).T), edges, 24
-    while piece.is_whole():
+    left = sorted(random.Random(3).sample(list(combinations(range(20), 2)), 80))
+    pieces, stale, needed, all_roots = ShrinkingPieces(Block(20, *np.array(left).T)), set(range(20)), 0, 0
+    while left:
         scores, near = brute.betweenness(left), brute.adjacency(left)
-        score, top = piece.remove_top(decimals=9)
-        removed = [edges[edge] for edge in top]
-        assert removed == [edge for edge in left if scores[edge] == max(scores.values())]
-        assert (score, piece.searches) == (pytest.approx(scores[removed[0]]), needed)
-        levels = [brute.distances(near, root) for root in near]
-        stale = sum(any(hops[a] != hops[b] for a, b in removed) for hops in levels)
-        left, needed = [edge for edge in left if edge not in removed], needed + stale
-    assert piece.searches < 0.9 * 24 * (len(edges) - len(left))
+        assert pieces.scores() == pytest.approx([float(scores[edge]) for edge in left])
+        needed, all_roots = needed + len(stale & near.keys()), all_roots + len(near)
+        a, b = top = max(left, key=scores.get)
+        pieces.keep(np.array([edge != top for edge in left]))
+        left.remove(top)
+        stale = {root for root, hops in brute.distances(near, a).items() - brute.distances(near, b).items()}
+    assert pieces.searches == needed < 0.75 * all_roots
 
 
 def test_the_earliest_of_equally_good_states_wins(spark):

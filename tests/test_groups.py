@@ -21,7 +21,7 @@ BARBELL = letters("ab ac bc cd de df ef")
 
 
 def test_local_communities_in_tasks_and_by_joins(spark):
-    edges = BARBELL + letters("xy") + [("hub", leaf) for leaf in "1234567"]
+    edges = BARBELL + letters("xy") + letters("h1 h2 h3 h4 h5 12 34")
     near = brute.adjacency(edges)
     with overridden(spark, {TASK_EDGES: 6, HOT_KEY_ROWS: 4}):
         grown = local_communities(graph_of(spark, edges))
