@@ -31,11 +31,20 @@ def walk_ends(arcs: DataFrame) -> DataFrame:
     ``next`` is null at an end, and no two arcs share it. Arcs that run in a circle have no row. Each pass
     doubles the steps that an arc has looked ahead (Wyllie, 1979).
     """
+
+    def finish(rows: pa.Table) -> Iterator[Columns]:
+        arc, last, steps, is_end = (column.to_numpy() for column in rows.sort_by("arc").columns)
+        ahead = np.searchsorted(arc, last)
+        for _ in range(len(arc).bit_length()):
+            ahead, steps = ahead[ahead], steps + steps[ahead]
+        arrives = is_end[ahead]
+        yield {"arc": arc[arrives], "last": arc[ahead[arrives]], "steps": steps[arrives]}
+
     start = ["arc", "coalesce(next, arc) AS last", "nvl2(next, 1L, 0L) AS steps", "next IS NULL AS ended"]
     state, found = measure(arcs.selectExpr(*start), ended="count_if(ended)")
     if fits_one_task(arcs.sparkSession, found["count"]):
         schema = "arc bigint, last bigint, steps bigint"
-        return materialize(map_tasks(state.coalesce(1), _jump_in_task, schema, id_column="arc"))
+        return materialize(map_tasks(state.coalesce(1), finish, schema, id_column="arc"))
     rounds, ended = Rounds(arcs.sparkSession), 0
     while ended < found["ended"] < found["count"]:
         ahead, ended = state.toDF("last", "further", "more", "arrives"), found["ended"]
@@ -44,12 +53,3 @@ def walk_ends(arcs: DataFrame) -> DataFrame:
         with rounds.next():
             state, found = measure(state.where("ended").union(jumped), ended="count_if(ended)")
     return state.where("ended").drop("ended")
-
-
-def _jump_in_task(state: pa.Table) -> Iterator[Columns]:
-    arc, last, steps, ended = (column.to_numpy() for column in state.sort_by("arc").columns)
-    ahead = np.searchsorted(arc, last)
-    for _ in range(len(arc).bit_length()):
-        ahead, steps = ahead[ahead], steps + steps[ahead]
-    arrives = ended[ahead]
-    yield {"arc": arc[arrives], "last": arc[ahead[arrives]], "steps": steps[arrives]}

@@ -1,6 +1,7 @@
 """Fixtures: the session, the input tables, and limits that force the large-scale plans."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import duckdb
@@ -18,10 +19,10 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A time zone far from UTC shows up any calendar arithmetic that depends on it. As on a
     # cluster, a failed task is tried again.
-    session = (
+    builder = (
         session_builder("coterie-tests")
         .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
@@ -29,8 +30,10 @@ def spark():
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
     )
+    # Workers that start elsewhere cannot import the package, as on a cluster where it is not installed.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     with scratch_scope(session):
         yield session
