@@ -1,66 +1,15 @@
-"""Bridges: the edges that lie on no cycle.
-
-Every edge outside a spanning forest gets a 128-bit hash, which both of its ends hold. The hashes
-held in a subtree cancel unless such an edge leaves it, so a forest edge is a bridge when the
-exclusive or over the subtree below it is zero (Pritchard and Thurimella, 2011).
-"""
+"""Bridges: the edges that lie on no cycle, and so form a biconnected block on their own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.components import Components
+from coterie.operators.biconnected import BlockCutTree
 from coterie.operators.graph import Graph
-from coterie.operators.search import Search
-from coterie.operators.skew import spread_join
-from coterie.scratch import Rounds, measure
-
-_HALVES = ("low", "high")
-
-
-def _hash(half: str, first: str, second: str) -> str:
-    return f"xxhash64('{half}', least({first}, {second}), greatest({first}, {second}))"
 
 
 def bridges(graph: Graph) -> DataFrame:
     """``(a, b, side_a, side_b)``: each bridge, and the vertices left on either side without it."""
-    components = Components(graph)
-    search = Search(components, components.centres())
-    forest = search.parents().selectExpr("node AS id", "parents[0] AS parent")
-
-    # Forest edges are hashed too. Those inside a subtree cancel, which leaves the one above it.
-    held = graph.arcs.groupBy("id").agg(
-        *[F.expr(f"bit_xor({_hash(half, 'id', 'neighbour')}) AS {half}") for half in _HALVES]
-    )
-    subtrees = _subtree_totals(forest.join(held, "id").withColumn("below", F.lit(1).cast("bigint")))
-    alone = " AND ".join(f"{half} = {_hash(half, 'id', 'parent')}" for half in _HALVES)
-    sized = subtrees.where(alone).join(components.vertices, "id")
-    return sized.selectExpr(
-        "least(id, parent) AS a",
-        "greatest(id, parent) AS b",
-        "IF(id < parent, below, size - below) AS side_a",
-        "IF(id < parent, size - below, below) AS side_b",
-    )
-
-
-def _subtree_totals(nodes: DataFrame) -> DataFrame:
-    """Total ``below`` and the hashes over each node's subtree, doubling the depth covered per pass."""
-    nodes, found = measure(nodes.withColumn("ancestor", F.col("parent")), open="count(ancestor)")
-    rounds = Rounds(nodes.sparkSession)
-    while found["open"]:
-        with rounds.next():
-            nodes, found = measure(_jump(nodes, found["open"]), open="count(ancestor)")
-    return nodes
-
-
-def _jump(nodes: DataFrame, climbers: int) -> DataFrame:
-    """Add each node's totals to its ``ancestor``, and move on to that node's ancestor."""
-    further = nodes.selectExpr("id AS ancestor", "ancestor AS next")
-    jumps = spread_join(nodes.where("ancestor IS NOT NULL"), further, ["ancestor"], at_most=climbers)
-    sent = jumps.selectExpr(
-        "stack(2, ancestor, below, low, high, NULL, id, 0L, 0L, 0L, next) AS (id, below, low, high, ancestor)"
-    )
-    return nodes.drop("ancestor").unionByName(sent, allowMissingColumns=True).groupBy("id").agg(
-        F.sum("below").alias("below"),
-        *[F.bit_xor(half).alias(half) for half in _HALVES],
-        *[F.max(link).alias(link) for link in ("parent", "ancestor")],
-    )
+    member = F.struct("id", "behind")
+    blocks = BlockCutTree(graph).members.groupBy("block")
+    pairs = blocks.agg(F.count("*").alias("members"), F.min(member).alias("a"), F.max(member).alias("b"))
+    return pairs.where("members = 2").selectExpr("a.id a", "b.id b", "a.behind side_a", "b.behind side_b")
