@@ -75,7 +75,7 @@ def _lowest_in_reach(graph: Graph, seed: int) -> DataFrame:
         heard = [f"IF({way}, {side}, NULL) AS {side}" for way, side in zip((_ARRIVES, _LEAVES), _SIDES)]
         offers = [marks.withColumn("old", F.struct(*_SIDES)), graph.messages(marks).selectExpr("id", *heard)]
         for side in _SIDES:
-            asking, asked = marks.selectExpr("id", f"{side} AS other"), marks.selectExpr("id AS other", side)
+            asking, asked = marks.selectExpr("id", f"{side}.id other"), marks.selectExpr("id other", side)
             offers.append(spread_join(asking, asked, ["other"], at_most=graph.edge_count + 1))
         lowest = stack(offers).groupBy("id").agg(*[F.min(name).alias(name) for name in (*_SIDES, "old")])
         with rounds.next():
