@@ -9,8 +9,8 @@ import pytest
 
 from coterie.scratch import scratch_scope
 from coterie.session import session_builder
-from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
-from tests.support import overridden
+from tests import side_by_side
+from tests.support import LIMITS, overridden
 from tests.tables import TABLES, write_tables_with_odd_rows
 
 
@@ -18,6 +18,23 @@ def pytest_addoption(parser):
     parser.addoption("--tables", help="check the named analyses on this folder of tables instead")
 
 
+def pytest_collection_modifyitems(items):
+    for test in filter(side_by_side.takes_part, items):
+        test.fixturenames.append("outcomes")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if "outcomes" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["outcomes"][pyfuncitem].result()
+    return True
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark, tmp_path_factory):
+    return side_by_side.run_all(request.session.items, spark, tmp_path_factory)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A time zone far from UTC shows up any calendar arithmetic that depends on it. As on a
@@ -75,9 +92,8 @@ def larger_sql(larger_tables):
     return _views(larger_tables)
 
 
-@pytest.fixture(scope="class", params=["default limits", "tight limits"])
+@pytest.fixture(scope="class", params=LIMITS)
 def limits(request, spark):
-    """Run twice; the second time tiny graphs count as oversized and their keys as hot."""
-    tight = {TASK_EDGES: 12, HOT_KEY_ROWS: 4, POPULAR_ITEM_ROWS: 3}
-    with overridden(spark, tight if request.param == "tight limits" else {}):
+    """Run twice, the second time by the large-scale plans."""
+    with overridden(spark, LIMITS[request.param]):
         yield

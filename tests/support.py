@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
@@ -18,6 +19,10 @@ from pyspark.sql.types import StructType
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
 from coterie.scratch import scratch_path, scratch_scope
+from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
+
+# Under the tight limits, tiny graphs count as oversized and their keys as hot.
+LIMITS = {"default limits": {}, "tight limits": {TASK_EDGES: 12, HOT_KEY_ROWS: 4, POPULAR_ITEM_ROWS: 3}}
 
 
 def frame(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -86,15 +91,16 @@ def scratch_tables(spark) -> int:
     return len(list(folder.rglob("table-*")))
 
 
-def calls_of(monkeypatch, owner, name: str) -> list:
-    """A list that receives what each call of a function or method returns from now on."""
-    original, results = getattr(owner, name), []
+def calls_of(name: str, *owners, patch: Callable = setattr) -> list:
+    """A list that receives what each call of a function or method of the ``owners`` returns from now on."""
+    results = []
 
-    def recorded(*arguments, **options):
-        results.append(original(*arguments, **options))
-        return results[-1]
+    def recorded(original: Callable, *arguments, **options):
+        results.append(result := original(*arguments, **options))
+        return result
 
-    monkeypatch.setattr(owner, name, recorded)
+    for owner in owners:
+        patch(owner, name, partial(recorded, getattr(owner, name)))
     return results
 
 

@@ -30,6 +30,8 @@ from coterie.sources.paths import locate
 from tests import brute
 from tests.support import assert_rows, frame, graph_of, letters, overridden, random_edges, scratch_tables
 
+pytestmark = pytest.mark.alone
+
 
 def cluster_session(settings: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -84,7 +84,7 @@ def test_an_oversized_chain_of_small_blocks_needs_no_search_by_joins(spark, monk
         return f"{block + 1}c" if letter == "b" else f"{block}{letter}"
 
     edges = [edge for n in range(30) for a, b in DECORATED[:8] for edge in path(vertex(n, a), vertex(n, b))]
-    searches_by_joins = calls_of(monkeypatch, search, "JoinSearch")
+    searches_by_joins = calls_of("JoinSearch", search, patch=monkeypatch.setattr)
     with overridden(spark, {TASK_EDGES: 200}):
         scores = betweenness.edge_betweenness(Components(graph_of(spark, edges)))
     assert_rows(scores, [(*edge, float(score)) for edge, score in brute.betweenness(edges).items()])
@@ -93,7 +93,7 @@ def test_an_oversized_chain_of_small_blocks_needs_no_search_by_joins(spark, monk
 
 def test_a_long_tail_costs_no_pass_per_hop(spark, monkeypatch):
     edges = DECORATED + path("k", *range(5_000))
-    passes, near = calls_of(monkeypatch, chains, "measure"), brute.adjacency(edges)
+    passes, near = calls_of("measure", chains, patch=monkeypatch.setattr), brute.adjacency(edges)
     with overridden(spark, {TASK_EDGES: 1_000}):
         found = landmark_distances(graph_of(spark, edges), landmarks=2)
     assert_rows(found, [(root, *hop) for root in "fa" for hop in brute.distances(near, root).items()])
