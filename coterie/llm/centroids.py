@@ -1,11 +1,19 @@
 """The in-memory part of the vector index: balanced centroids, and a graph to find the near ones."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distance matrices are computed in blocks of about this many cells.
 _BLOCK_CELLS = 1 << 21
 
 
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix of doubles."""
+    values = pc.list_flatten(embeddings).to_numpy().astype(np.float64)
+    return values.reshape(len(embeddings), len(values) // max(len(embeddings), 1))
+
+
 def row_blocks(rows: int, width: int) -> list[slice]:
     """Slices that cut a matrix of ``rows`` by ``width`` into blocks of bounded size."""
     step = max(1, _BLOCK_CELLS // max(width, 1))
@@ -17,7 +25,7 @@ def squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * (x @ y.T), 0)
 
 
-def _smallest(matrix: np.ndarray, count: int) -> np.ndarray:
+def smallest(matrix: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` smallest values, smallest first."""
     count = min(count, matrix.shape[1])
     columns = np.argpartition(matrix, count - 1, axis=1)[:, :count]
@@ -43,7 +51,7 @@ def boundary_lists(
     lists = []
     for block in row_blocks(len(vectors), len(centroids)):
         squared = squared_distances(vectors[block], centroids)
-        near = _smallest(squared, replicas)
+        near = smallest(squared, replicas)
         squared = np.take_along_axis(squared, near, 1)
         lists += map(np.compress, squared <= (1 + slack) ** 2 * squared[:, :1], near)
     return lists
@@ -59,13 +67,13 @@ class CentroidGraph:
     def __init__(self, centroids: np.ndarray, degree: int = 12):
         self.centroids, count = centroids, len(centroids)
         blocks, strides = row_blocks(count, count), 2 ** np.arange((count - 1).bit_length())
-        near = np.vstack([_smallest(squared_distances(centroids[b], centroids), degree + 1) for b in blocks])
+        near = np.vstack([smallest(squared_distances(centroids[b], centroids), degree + 1) for b in blocks])
         reach = ((centroids - centroids[near[:, -1]]) ** 2).sum(axis=1)
         fixed, links = np.hstack([near, (np.arange(count)[:, None] + strides) % count]), []
         for block in blocks:
             beyond_reach = squared_distances(centroids[block], centroids) - reach
             np.put_along_axis(beyond_reach, fixed[block], -np.inf, axis=1)
-            links.append(_smallest(beyond_reach, fixed.shape[1] + degree))
+            links.append(smallest(beyond_reach, fixed.shape[1] + degree))
         self.links = np.vstack(links)
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,8 @@
 Every vector is posted to the list of its nearest centroid, and a vector near a boundary also to the
 lists beyond it. A query walks a graph of the centroids, and reads only the lists whose centroid is
 at most a certain ratio farther away than the nearest. That ratio is calibrated against brute force.
+
+A table with more lists than one graph may have gets further levels of centroids below it, in tables.
 """
 
 import math
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 
 from coterie.llm.centroids import (
     CentroidGraph,
+    as_matrix,
     balanced_centroids,
     boundary_lists,
     row_blocks,
     squared_distances,
 )
+from coterie.llm.list_tree import ListTree
 from coterie.llm.samples import hashed_sample
 from coterie.llm.shards import search_shards
 from coterie.llm.words import expand
@@ -38,7 +42,8 @@ class IndexOptions:
     """The shape of a :class:`VectorIndex`.
 
     Centroids are fitted on a sample of at most ``sample_values`` vector components, one for every
-    ``list_size`` vectors but at most one for four sampled ones. A vector is posted to at most
+    ``list_size`` vectors but at most one for four sampled ones. Lists that would then be over twice
+    too long are divided by a :class:`coterie.llm.list_tree.ListTree`. A vector is posted to at most
     ``replicas`` lists, whose centroids are at most ``slack`` farther away than its nearest. Lists
     are laid end to end and cut into blocks of ``block_size`` postings, one block to a task, however
     long a list is. ``trial_queries`` indexed vectors calibrate the search to ``target_recall``.
@@ -111,7 +116,10 @@ class VectorIndex:
         sizes = sizes.toArrow().sort_by("list")
         self._lists, self._sizes = sizes["list"].to_numpy(), sizes["size"].to_numpy()
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self.graph = CentroidGraph(centroids[self._lists])
+        self.graph, self._tree = CentroidGraph(centroids[self._lists]), None
+        if self.size > 2 * options.list_size * count:
+            self._tree = ListTree(self.postings, options.list_size, options.replicas, options.slack)
+            self.postings = self._tree.postings
         self.beam, self.ratio, self.recall = self._calibrate()
 
     def _drawn(self, vectors: DataFrame, count: int, seed: int) -> pa.Table:
@@ -121,7 +129,7 @@ class VectorIndex:
         shared, options = self.spark.sparkContext.broadcast(centroids), self.options
 
         def assign(embeddings: pa.Array) -> pa.Array:
-            lists = boundary_lists(_matrix(embeddings), shared.value, options.replicas, options.slack)
+            lists = boundary_lists(as_matrix(embeddings), shared.value, options.replicas, options.slack)
             return pa.array(lists, pa.list_(pa.int64()))
 
         return vectors.withColumn("lists", F.arrow_udf(assign, "array<bigint>")("embedding"))
@@ -143,25 +151,54 @@ class VectorIndex:
         trial = self._drawn(self.postings.drop("lists"), self.options.trial_queries, seed=1)
         truth = self.postings.select("vec_id", "lists").join(F.broadcast(self.exact_search(trial)), "vec_id")
         truth = truth.groupBy("query_id", "vec_id").agg(F.min("lists")).collect()
-        ids, queries = _arrays(trial)
-        row_of, beam = {number: row for row, number in enumerate(ids.tolist())}, 2 * (self.k + 1)
+        beam = 2 * (self.k + 1)
         while True:
-            nodes, distances = self.graph.search(queries, beam)
-            lists, ratios = self._lists[nodes], _distance_ratios(distances, self.k)
-            holding = ((row_of[query], np.isin(lists[row_of[query]], posted)) for query, _, posted in truth)
-            needed = np.sort([ratios[row, held].min(initial=np.inf) for row, held in holding] or [1.0])
+            ratios = self._trial_ratios(trial, beam)
+            needed = [min(ratios.get((query, name), np.inf) for name in posted) for query, _, posted in truth]
+            needed = np.sort(needed or [1.0])
             ratio = float(needed[math.ceil(self.options.target_recall * len(needed)) - 1])
-            if ratio < math.inf or beam >= len(self._lists):
-                return beam, ratio, float(np.mean(needed <= ratio))
+            if ratio < math.inf or beam >= (self._tree.count if self._tree else len(self._lists)):
+                return beam, ratio, float(np.mean(np.isfinite(needed) & (needed <= ratio)))
             beam *= 2
 
+    def _trial_ratios(self, trial: pa.Table, beam: int) -> dict[tuple[int, int], float]:
+        """The distance ratio of every ``(query, list)`` that a search of width ``beam`` comes across."""
+        if self._tree:
+            near = self._final_lists(self.spark.createDataFrame(trial), beam)
+            return {(query, name): ratio for query, name, ratio in near["vec_id", "list", "ratio"].collect()}
+        ids, queries = _arrays(trial)
+        nodes, distances = self.graph.search(queries, beam)
+        pairs = zip(np.repeat(ids, nodes.shape[1]).tolist(), self._lists[nodes].ravel().tolist())
+        return dict(zip(pairs, _distance_ratios(distances, self.k).ravel().tolist()))
+
+    def _final_lists(self, queries: DataFrame, beam: int) -> DataFrame:
+        """``(row, vec_id, embedding, list, ratio)``: where the queries get through the graph and the tree."""
+        shared = self.spark.sparkContext.broadcast(cloudpickle.dumps((self.graph, self._lists)))
+
+        def walk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            graph, lists = cloudpickle.loads(shared.value)
+            return (pa.array(list(lists[graph.search(as_matrix(batch), beam)[0]])) for batch in batches)
+
+        top = queries.withColumn("lists", F.arrow_udf(walk, "array<bigint>")("embedding"))
+        near = self._tree.descend(top, beam).selectExpr("*", "posexplode(lists) AS (place, list)")
+        ratio = f"IF(place <= {self.k}, 1, distances[place] / greatest(distances[0], 1e-100)) AS ratio"
+        return near.selectExpr("row", "vec_id", "embedding", "list", ratio)
+
     def search(self, queries: DataFrame) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for :func:`usable_vectors` of the index's length."""
         k, block_size = self.k, self.options.block_size
-        layout = pa.table({"list": self._lists, "start": self._starts, "size": self._sizes})
         postings = self.postings.selectExpr("vec_id", "embedding", "explode(lists) AS list")
-        postings = postings.join(F.broadcast(self.spark.createDataFrame(layout)), "list")
-        block = f"int((start + pmod(xxhash64(vec_id, embedding), size)) div {block_size}) AS shard"
+        if self._tree:
+            blocks = math.ceil(self.size * self.options.replicas / block_size)
+            block = f"int(pmod(xxhash64(list), {blocks})) AS shard"
+            probes = self._final_lists(queries, self.beam).where(F.col("ratio") <= self.ratio)
+            probes = probes.groupBy("row", "vec_id", "embedding", F.expr(block))
+            probes = probes.agg(F.collect_list("list").alias("lists"), F.count("*").alias("size"))
+        else:
+            layout = pa.table({"list": self._lists, "start": self._starts, "size": self._sizes})
+            postings = postings.join(F.broadcast(self.spark.createDataFrame(layout)), "list")
+            block = f"int((start + pmod(xxhash64(vec_id, embedding), size)) div {block_size}) AS shard"
+            probes = self._probes(queries)
 
         def search(held: pa.Table, asked: pa.Table) -> dict:
             ids, vectors = _arrays(held)
@@ -176,7 +213,7 @@ class VectorIndex:
 
         found = search_shards(
             postings.selectExpr(block, "1 AS size", "list", "vec_id", "embedding"),
-            materialize(self._probes(queries)),
+            materialize(probes),
             lambda held: held,
             search,
             _FOUND,
@@ -196,7 +233,7 @@ class VectorIndex:
             first, last = starts // block_size, (starts + sizes - 1) // block_size
             width = beam * graph.centroids.shape[1]
             for batch in (batch[part] for batch in batches for part in row_blocks(len(batch), width)):
-                nodes, distances = graph.search(_matrix(batch["embedding"]), beam)
+                nodes, distances = graph.search(as_matrix(batch["embedding"]), beam)
                 row, place = np.nonzero(_distance_ratios(distances, k) <= ratio)
                 node = nodes[row, place]
                 block, origin = expand(first[node], last[node] - first[node] + 1)
@@ -219,13 +256,8 @@ def _distance_ratios(distances: np.ndarray, k: int) -> np.ndarray:
     return ratios
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pc.list_flatten(embeddings).to_numpy().astype(np.float64)
-    return values.reshape(len(embeddings), len(values) // max(len(embeddings), 1))
-
-
 def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
 
 
 def _candidates(

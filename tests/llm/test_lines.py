@@ -34,6 +34,7 @@ def test_odd_rows(spark):
     )
 
 
+@pytest.mark.alone
 def test_runs_compact_resume_and_keep_the_first_claim(spark, tmp_path):
     batches = [{1: "old", 2: "old"}, {3: "old\nnew"}, {4: "new\nrare", 5: "new"}]
     hashes = [line_hashes(corpus_of(spark, batch), min_chars=1) for batch in batches]

@@ -11,6 +11,14 @@ from tests.support import assert_rows, frame, rows_of
 VECTORS = "vec_id bigint, embedding array<float>"
 
 
+def true_neighbours(points: np.ndarray) -> set[tuple[int, int]]:
+    true = set()
+    for query in range(0, len(points), 20):
+        order = np.linalg.norm(points.astype(float) - points[query], axis=1).argsort(kind="stable")
+        true |= {(query, vec_id) for vec_id in order[order != query][:10].tolist()}
+    return true
+
+
 def test_lists_are_balanced_and_boundary_vectors_replicated():
     points = np.random.default_rng(0).uniform(size=(4_000, 4))
     lists = boundary_lists(points, balanced_centroids(points, 40), replicas=3, slack=0.1)
@@ -33,13 +41,22 @@ def test_recall_with_pruned_lists_small_blocks_and_many_copies(spark):
     index = VectorIndex(vectors, 10, IndexOptions(list_size=16, block_size=100, sample_values=40_000))
     assert index.beam < len(index.graph.centroids) / 2 and index.recall >= 0.98
     found = set(rows_of(index.search(vectors.where("vec_id % 20 = 0")).select("query_id", "vec_id")))
-    true = set()
-    for query in range(0, len(points), 20):
-        order = np.linalg.norm(points.astype(float) - points[query], axis=1).argsort(kind="stable")
-        true |= {(query, vec_id) for vec_id in order[order != query][:10].tolist()}
+    true = true_neighbours(points)
     assert len(found) == len(true) and len(found & true) >= 0.95 * len(true)
 
 
+def test_lists_stay_short_when_the_table_outgrows_the_sample_tenfold(spark):
+    points = np.random.default_rng(3).normal(size=(8_000, 8)).astype(np.float32)
+    vectors, options = frame(spark, enumerate(points.tolist()), VECTORS), IndexOptions(32, sample_values=800)
+    for size in (800, 8_000):
+        index = VectorIndex(vectors.where(f"vec_id < {size}"), 10, options)
+        lengths = [n for _, n in rows_of(index.postings.groupBy(index.postings["lists"][0]).count())]
+        assert len(index.graph.centroids) == 25 and sum(lengths) == size
+        assert 24 <= np.mean(lengths) <= 40 and max(lengths) <= 96
+    found = set(rows_of(index.search(vectors.where("vec_id % 20 = 0")).select("query_id", "vec_id")))
+    assert len(found) == 4_000 and len(found & true_neighbours(points)) >= 0.95 * 4_000
+
+
 def test_odd_rows(spark):
     rows = [(1, [1, 0]), (1, [1, 0]), (3, [1, 3]), (2, [1, -3]), (2, [9, 9])]
     rows += [(4, [5]), (5, [7]), (6, [1, 1, 1])]
