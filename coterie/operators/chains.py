@@ -1,79 +1,71 @@
 """Shortcuts over chains, so that a search by joins need not take one pass per hop along them.
 
-A *chain* is a path whose inner vertices have just two neighbours. All other vertices are *junctions*.
+A *chain* is a path whose inner vertices have just two neighbours. All other vertices are *junctions*, and so
+is the smallest id of each component, which gives a bare ring one too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.components import connected_components
-from coterie.operators.graph import Graph, at_end
+from coterie.operators.graph import Graph, arcs_of
 from coterie.operators.skew import spread_join
-from coterie.operators.tallies import stack
 from coterie.operators.walks import turns, walk_ends
-from coterie.scratch import Rounds, materialize, measure
+from coterie.scratch import isolated, materialize, measure, scratch_scope
+from coterie.settings import CHAIN_VERTICES
+
+
+def has_long_chain(graph: Graph) -> bool:
+    """Whether more than ``spark.coterie.chainVertices`` vertices of two neighbours follow each other."""
+    limit = CHAIN_VERTICES.of(graph.spark)
+    if graph.edge_count <= limit:
+        return False
+    with scratch_scope(graph.spark):
+        inner, found = measure(graph.degrees.where("degree = 2").select("id"))
+        if found["count"] <= limit:
+            return False
+        return not connected_components(Graph(graph.with_ends(inner))).where(f"size > {limit}").isEmpty()
 
 
 class Chains:
     """A graph with its chains contracted. Distances between its junctions stay as they were.
 
-    The vertices ``kept`` (``id``) count as junctions in any case. By default these are the smallest ids of
-    the components; a component that is a bare ring without any is left out.
-
     ``junctions`` holds ``(id)``, and ``shortcuts`` is their graph, with the ``length`` of the shortest edge
-    or chain between two. ``exits`` holds two rows ``(id, junction, length, way)`` per inner vertex; ``way``
-    is a number for the chain and the direction along it.
+    or chain between two.
+
+    ``walks`` holds a row for each arc ``(id, neighbour)``, with the first ``junction`` that way and the
+    ``length`` to it. The walks along one chain in one direction share their number ``way``. ``exits`` are the
+    walks of inner vertices, two for each.
     """
 
-    def __init__(self, graph: Graph, kept: DataFrame | None = None):
-        kept = connected_components(graph).where("id = component") if kept is None else kept
-        inner = graph.degrees.where("degree = 2").join(kept, "id", "left_anti")
-        inner, edges = materialize(inner.selectExpr("id", "true AS is_inner")), graph.edges.select("a", "b")
-        for end in ("a", "b"):
-            edges = graph.join_vertices(edges, at_end(inner, end), end, "left")
-        edges, is_chained = materialize(edges.fillna(False)), F.expr("is_inner_a OR is_inner_b")
-        walks = materialize(_walks(Graph(edges.where(is_chained))))
-        direct = edges.where(~is_chained).selectExpr("a", "b", "1 AS length")
-        around = walks.where("NOT is_inner AND id < junction").select("id", "junction", "length")
+    def __init__(self, graph: Graph):
+        names = connected_components(graph).where("id = component")
+        inner = materialize(graph.degrees.where("degree = 2").join(names, "id", "left_anti").select("id"))
         self.graph, self.junctions = graph, graph.vertices.join(inner, "id", "left_anti")
-        self.shortcuts = Graph(direct.union(around).groupBy("a", "b").agg(F.min("length").alias("length")))
-        self.exits = walks.where("is_inner").drop("is_inner")
+        self.walks = isolated(graph.spark, lambda: _walks(graph, inner))
+        self.exits = self.walks.where("is_inner")
+        between = self.walks.where("NOT is_inner AND id < junction").groupBy("id", "junction")
+        self.shortcuts = Graph(between.min("length").toDF("a", "b", "length"))
 
     def filled_in(self, distances: DataFrame, source: str) -> DataFrame:
-        """Add to the ``(<source>, id, hops)`` rows of junctions those of the inner vertices next to them."""
+        """``(<source>, id, hops)``: the ``distances`` of junctions, carried on into their chains."""
         at_exits = distances.withColumnRenamed("id", "junction")
         reached = spread_join(self.exits, at_exits, ["junction"], at_most=2 * self.graph.edge_count)
-        return distances.unionByName(reached.groupBy(source, "id").agg(F.expr("min(hops + length) AS hops")))
+        both = distances.unionByName(reached.selectExpr(source, "id", "hops + length AS hops"))
+        return both.groupBy(source, "id").agg(F.min("hops").alias("hops"))
 
 
-def _walks(chained: Graph) -> DataFrame:
-    """``(id, is_inner, junction, length, way)``: the first junction along every arc of the chains."""
-    arcs = turns(chained)
+def _walks(graph: Graph, inner: DataFrame) -> DataFrame:
+    edges, is_chained = graph.edges.select("a", "b"), F.expr("is_inner_a OR is_inner_b")
+    for end in ("a", "b"):
+        edges = graph.join_vertices(edges, inner.selectExpr(f"id {end}", f"true is_inner_{end}"), end, "left")
+    edges = materialize(edges.fillna(False))
+    arcs = turns(chained := Graph(edges.where(is_chained)))
     onwards = arcs.selectExpr("arc", "IF(IF(id < neighbour, is_inner_b, is_inner_a), next, NULL) AS next")
     arrivals = arcs.selectExpr("arc AS last", "neighbour AS junction")
-    walks = spread_join(walk_ends(onwards), arrivals, ["last"], at_most=chained.edge_count)
-    return walks.join(arcs, "arc").selectExpr(
-        "id",
-        "IF(id < neighbour, is_inner_a, is_inner_b) AS is_inner",
-        "junction",
-        "int(steps + 1) AS length",
-        "last AS way",
-    )
-
-
-def hop_distances(graph: Graph, roots: DataFrame) -> DataFrame:
-    """``(root, id, hops)`` from each of the distinct ``roots`` (``id``) to every vertex that it reaches.
-
-    Every pass sends the distances that have just fallen over the shortcuts (Bellman, 1958). So the passes
-    number the junctions on a shortest path, however long the chains between them are.
-    """
-    roots, rounds = materialize(roots.select("id")), Rounds(graph.spark)
-    chains = Chains(graph, kept=roots)
-    best, found = roots.selectExpr("id AS root", "id", "0 AS hops", "true AS fell"), {"fallen": True}
-    while found["fallen"]:
-        offers = chains.shortcuts.messages(best.where("fell")).selectExpr("root", "id", "hops + length hops")
-        both = stack([offers, best.selectExpr("root", "id", "hops", "hops AS known")]).groupBy("root", "id")
-        both = both.agg(F.min("hops").alias("hops"), F.expr("NOT min(hops) <=> min(known) AS fell"))
-        with rounds.next():
-            best, found = measure(both, fallen="count_if(fell)")
-    return chains.filled_in(best.drop("fell"), "root")
+    along = spread_join(walk_ends(onwards), arrivals, ["last"], at_most=chained.edge_count).join(arcs, "arc")
+    is_inner = "IF(id < neighbour, is_inner_a, is_inner_b) AS is_inner"
+    along = along.selectExpr("id", "neighbour", is_inner, "junction", "int(steps + 1) length", "last AS way")
+    # An edge between two junctions is a way of its own in either direction.
+    direct = arcs_of(edges.where(~is_chained)).withColumn("way", -F.monotonically_increasing_id())
+    return along.union(direct.selectExpr("id", "neighbour", "false", "neighbour", "1", "way"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.chains import hop_distances
 from coterie.operators.components import Components, is_small
 from coterie.operators.graph import Graph
+from coterie.operators.join_search import search_by_joins
 from coterie.operators.search import Search
 from coterie.scratch import materialize
 
@@ -42,8 +42,8 @@ def landmark_distances(graph: Graph, landmarks: int) -> DataFrame:
     """``(landmark, id, hops)`` from the vertices with most neighbours, smaller id first on ties."""
     roots = graph.degrees.orderBy(F.desc("degree"), "id").limit(landmarks)
     # For so few roots it would cost more to take a large graph apart than to search it by joins.
-    levels = Search(Components(graph), roots).levels() if is_small(graph) else hop_distances(graph, roots)
-    return levels.toDF("landmark", "id", "hops")
+    search = Search(Components(graph), roots) if is_small(graph) else search_by_joins(graph)(roots)
+    return search.levels().toDF("landmark", "id", "hops")
 
 
 def adjacency_entries(components: Components) -> DataFrame:

@@ -1,6 +1,6 @@
 """Breadth-first search from many roots, the base of every distance and betweenness operator.
 
-:class:`BlockSearch` serves the bounded components and :class:`JoinSearch` the oversized ones. Both
+:class:`BlockSearch` serves the bounded components and ``operators.join_search`` the oversized ones. Both
 give the same rows, and :class:`Search` puts them together.
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.kernels.blocks import Block, number_ids
-from coterie.kernels.search import FINE_GRID, GRID, arc_credit, path_counts, searches
+from coterie.kernels.search import arc_credit, path_counts, searches
 from coterie.operators.components import Columns, Components, map_tasks
-from coterie.operators.graph import Graph
+from coterie.operators.join_search import search_by_joins
 from coterie.operators.skew import spread_join
 from coterie.operators.tallies import add_up, stack
-from coterie.scratch import discard, isolated, materialize, measure
+from coterie.scratch import discard, isolated, measure
 from coterie.settings import SEARCH_PAIRS
 
 # Work is counted in roots times edges. A component's roots are cut into slices of about
@@ -66,10 +66,11 @@ class Search:
             graph = self._components.oversized_graph
             pairs = self._large_roots.selectExpr("coalesce(sum(double(size)), 0)").first()[0]
             batches = math.ceil(pairs / SEARCH_PAIRS.of(graph.spark))
+            search = search_by_joins(graph)
 
             def answer(batch: int) -> DataFrame:
                 roots = self._large_roots.where(f"pmod(hash(id), {batches}) = {batch}")
-                rows = ask(JoinSearch(graph, roots, self._weighted))
+                rows = ask(search(roots, self._weighted))
                 return add_up([rows, *answers], sum_by) if sum_by else rows
 
             for batch in range(batches):
@@ -191,83 +192,3 @@ class BlockSearch:
             yield {**ends, "coarse": coarse, "fine": fine, "squares": squares}
 
         return self.run(work, "child {id}, parent {id}, coarse double, fine double, squares double")
-
-
-class JoinSearch:
-    """Search level by level with joins, for components of any size.
-
-    Each level is a written table of ``(root, id, paths, parents)``.
-    """
-
-    def __init__(self, graph: Graph, roots: DataFrame, weighted: bool = False):
-        self._graph, self._weights = graph, None
-        if weighted:
-            ends = graph.edges.selectExpr("stack(2, a, weight_a, b, weight_b) AS (id, weight)")
-            self._weights = materialize(ends.distinct())
-        self._levels = [materialize(roots.selectExpr("id AS root", "id", "1D AS paths", "0L AS parents"))]
-        while True:
-            reached = (
-                graph.messages(self._levels[-1].select("root", "id", "paths"))
-                .groupBy("root", "id")
-                .agg(F.sum("paths").alias("paths"), F.count("*").alias("parents"))
-            )
-            # In an undirected graph a level's neighbours lie at most one level nearer the root.
-            level, found = measure(reached.join(stack(self._levels[-2:]), ["root", "id"], "left_anti"))
-            self._levels.append(level)
-            if not found["count"]:
-                break
-
-    def levels(self) -> DataFrame:
-        return stack(
-            level.selectExpr("root", "id AS node", f"{depth} AS level")
-            for depth, level in enumerate(self._levels)
-        )
-
-    def level_sizes(self) -> DataFrame:
-        beyond_root = self.levels().where("level > 0")
-        return beyond_root.groupBy("root", "level").agg(F.count("*").alias("nodes"))
-
-    def _to_parents(self, values: DataFrame, above: DataFrame) -> DataFrame:
-        """Send the ``values`` of one level to the parents ``above``, adding those parents' paths."""
-        sent, parents = self._graph.messages(values), above.select("root", "id", "paths")
-        return self._graph.join_vertices(sent, parents, "id", also_on=["root"])
-
-    def parents(self) -> DataFrame:
-        arcs = stack(
-            self._to_parents(level.select("root", "id"), above)
-            for above, level in zip(self._levels, self._levels[1:])
-        )
-        return arcs.groupBy("root", F.col("neighbour").alias("node")).agg(
-            F.sort_array(F.collect_list("id")).alias("parents"), F.sum("paths").alias("path_count")
-        )
-
-    def _with_own_credit(self, level: DataFrame) -> DataFrame:
-        if self._weights is None:
-            return level.withColumn("own", F.lit(1.0))
-        roots = self._levels[0].join(self._weights, "id").selectExpr("root", "double(weight) AS root_weight")
-        level = spread_join(level, roots, ["root"], at_most=self._graph.edge_count).join(self._weights, "id")
-        return level.withColumn("own", F.expr("root_weight * weight"))
-
-    def shares(self, by_paths: bool) -> DataFrame:
-        divisor, factor = ("paths", "paths") if by_paths else ("parents", "1")
-        sums = []
-        level = self._levels[-1].withColumn("received", F.lit(0.0))
-        for above in reversed(self._levels[:-1]):
-            unit = f"(own + coalesce(received, 0)) / {divisor} AS unit"
-            units = self._with_own_credit(level).selectExpr("root", "id", unit)
-            shares = materialize(
-                self._to_parents(units, above).selectExpr(
-                    "root", "id", "neighbour", f"unit * {factor} AS share"
-                )
-            )
-            sums.append(shares)
-            received = shares.groupBy("root", "id").agg(F.sum("share").alias("received"))
-            level = above.join(received, ["root", "id"], "left")
-        coarse = f"rint(share * {GRID}D) / {GRID}D"
-        return stack(sums).selectExpr(
-            "neighbour AS child",
-            "id AS parent",
-            f"{coarse} AS coarse",
-            f"rint((share - {coarse}) * {FINE_GRID}D) / {FINE_GRID}D AS fine",
-            "share * share AS squares",
-        )

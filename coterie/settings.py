@@ -31,6 +31,9 @@ POPULAR_ITEM_ROWS = Limit("spark.coterie.popularItemRows", 512)
 # A search by joins takes its roots in batches that reach about this many root-vertex pairs.
 SEARCH_PAIRS = Limit("spark.coterie.searchPairs", 5_000_000_000)
 
+# A search by joins takes shortcuts if more vertices than this, of two neighbours each, follow each other.
+CHAIN_VERTICES = Limit("spark.coterie.chainVertices", 32)
+
 # A piece with more vertices times edges is rescored by many tasks. Below that, one task is done
 # sooner than a round of Spark jobs.
 PIECE_WORK = Limit("spark.coterie.pieceWork", 8_000_000)

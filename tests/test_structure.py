@@ -6,16 +6,28 @@ from itertools import combinations, pairwise
 import pytest
 
 from coterie.jobs.distance_index import DistanceIndex
-from coterie.operators import betweenness, chains, search
+from coterie.operators import betweenness, search
 from coterie.operators.biconnected import BlockCutTree
+from coterie.operators.chains import Chains
 from coterie.operators.components import Components
 from coterie.operators.distances import landmark_distances
 from coterie.operators.forests import spanning_forest
+from coterie.operators.join_search import ShortcutSearch
 from coterie.operators.strong import strong_components
 from coterie.operators.walks import walk_ends
-from coterie.settings import HOT_KEY_ROWS, TASK_EDGES
+from coterie.settings import CHAIN_VERTICES, HOT_KEY_ROWS, TASK_EDGES
 from tests import brute
-from tests.support import assert_rows, calls_of, frame, graph_of, letters, overridden, random_edges, rows_of
+from tests.support import (
+    assert_rows,
+    calls_of,
+    frame,
+    graph_of,
+    letters,
+    overridden,
+    random_edges,
+    rows_of,
+    scratch_tables,
+)
 
 LINKS = "src string, dst string"
 
@@ -24,12 +36,16 @@ def path(*names) -> list[tuple[str, str]]:
     return [tuple(sorted(pair)) for pair in pairwise(map(str, names))]
 
 
+def credit(shares) -> list[tuple]:
+    arcs = shares.selectExpr("child", "parent", "coarse + fine AS share").groupBy("child", "parent")
+    return rows_of(arcs.sum("share"))
+
+
 # A block whose edges get unequal credit from their two ends, with a triangle, a tail and a loop on it.
 DECORATED = letters("ac ad ae af bd bf ce ef cg ch gh") + path(*"bijk") + path(*"flmnof")
 # Three chains between two junctions, the longest of which is shorter the other way round; and a bare ring.
 THETA = path(*"PQ") + path(*"PRQ") + path(*"PSTUVWXYZQ") + path(*"1234561")
 EDGES = DECORATED + THETA + random_edges(3, [24], 0.1) + letters("xy")
-NEAR = brute.adjacency(EDGES)
 
 
 @pytest.mark.usefixtures("limits")
@@ -44,10 +60,6 @@ class TestAgainstBruteForce:
     def test_blocks(self, spark):
         assert_rows(BlockCutTree(graph_of(spark, EDGES)).report(), brute.block_members(EDGES))
 
-    def test_distances_over_shortcuts(self, spark):
-        found = chains.hop_distances(graph_of(spark, EDGES), frame(spark, "jmT3x", "id string"))
-        assert_rows(found, [(root, *hop) for root in "jmT3x" for hop in brute.distances(NEAR, root).items()])
-
     def test_strong_components(self, spark):
         rng = random.Random(2)
         follows = [(str(rng.randrange(30)), str(rng.randrange(30))) for _ in range(42)]
@@ -65,14 +77,11 @@ def test_a_spanning_forest_is_the_same_in_a_task_and_by_joins(spark):
         assert_rows(spanning_forest(graph_of(spark, edges[::-1])), forest)
 
 
-@pytest.mark.parametrize("by_paths", [False, True])
-def test_weighted_blocks_give_the_credit_of_the_whole_graph(spark, by_paths):
-    def credit(shares):
-        return rows_of(shares.groupBy("child", "parent").sum().selectExpr("child", "parent", total))
-
-    graph, total = graph_of(spark, DECORATED), "`sum(coarse)` + `sum(fine)`"
+@pytest.mark.parametrize(("by_paths", "chain_vertices"), [(False, 32), (True, 32), (False, 1)])
+def test_weighted_blocks_give_the_credit_of_the_whole_graph(spark, by_paths, chain_vertices):
+    graph = graph_of(spark, DECORATED)
     blocks, copies = BlockCutTree(graph).taken_apart()
-    with overridden(spark, {TASK_EDGES: 6}):
+    with overridden(spark, {TASK_EDGES: 6, CHAIN_VERTICES: chain_vertices}):
         shares = search.Search(Components(blocks), weighted=True).shares(by_paths)
     ids = dict(rows_of(copies))
     expected = credit(search.Search(Components(graph)).shares(by_paths))
@@ -84,20 +93,33 @@ def test_an_oversized_chain_of_small_blocks_needs_no_search_by_joins(spark, monk
         return f"{block + 1}c" if letter == "b" else f"{block}{letter}"
 
     edges = [edge for n in range(30) for a, b in DECORATED[:8] for edge in path(vertex(n, a), vertex(n, b))]
-    searches_by_joins = calls_of("JoinSearch", search, patch=monkeypatch.setattr)
+    searches_by_joins = calls_of("search_by_joins", search, patch=monkeypatch.setattr)
     with overridden(spark, {TASK_EDGES: 200}):
         scores = betweenness.edge_betweenness(Components(graph_of(spark, edges)))
     assert_rows(scores, [(*edge, float(score)) for edge, score in brute.betweenness(edges).items()])
     assert not searches_by_joins
 
 
-def test_a_long_tail_costs_no_pass_per_hop(spark, monkeypatch):
+@pytest.mark.parametrize("settings", [{}, {HOT_KEY_ROWS: 4}], ids=["plain", "salted"])
+def test_a_search_over_shortcuts_equals_the_search_in_tasks(spark, settings):
+    with overridden(spark, settings):
+        graph = graph_of(spark, DECORATED + THETA)
+        found, expected = ShortcutSearch(Chains(graph), graph.vertices), search.Search(Components(graph))
+        assert_rows(found.levels(), rows_of(expected.levels()))
+        assert_rows(found.parents(), rows_of(expected.parents()))
+        assert_rows(credit(found.shares(bool(settings))), credit(expected.shares(bool(settings))))
+
+
+def test_a_long_tail_costs_no_pass_per_hop(spark):
     edges = DECORATED + path("k", *range(5_000))
-    passes, near = calls_of("measure", chains, patch=monkeypatch.setattr), brute.adjacency(edges)
-    with overridden(spark, {TASK_EDGES: 1_000}):
-        found = landmark_distances(graph_of(spark, edges), landmarks=2)
+    near, roots = brute.adjacency(edges), frame(spark, [("a",), ("2500",)], "id string")
+    with overridden(spark, {TASK_EDGES: 4_000}):
+        graph = graph_of(spark, edges)
+        found = landmark_distances(graph, landmarks=2)
+        assert scratch_tables(spark) < 20
+        shares = {row[:2]: row[2] for row in credit(search.Search(Components(graph), roots).shares())}
     assert_rows(found, [(root, *hop) for root in "fa" for hop in brute.distances(near, root).items()])
-    assert len(passes) <= 5
+    assert (shares["100", "99"], shares["99", "100"], shares["4000", "3999"]) == (4_900, 115, 2_000)
 
 
 def test_the_index_answers_all_pairs_in_a_later_run_and_a_rebuild_replaces_it(spark, tmp_path):
