@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from coterie.llm.documents import whole_text
 from coterie.llm.words import Words, byte_slices, utf8_bytes, xxh64
 from coterie.operators.tallies import stack
-from coterie.scratch import discard, materialize, measure, shuffles_freed
+from coterie.scratch import default_setting, discard, materialize, measure, shuffles_freed
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -37,7 +37,9 @@ _FOLDED = np.frombuffer(bytes.maketrans(BREAKS, b"\n" * len(BREAKS)).lower(), np
 # The sample proposes a phrase from this share of the count that the threshold lets one expect in it.
 _LOWERED = 0.8
 
+# Texts reach a task in batches of about this size, which leaves the memory to the table of counts.
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A filter has a 64-bit cell for this many phrases, and each sets this many bits of its cell.
 _PHRASES_PER_CELL = 4
@@ -79,7 +81,8 @@ def frequent_phrases(
     sample = texts.where(f"pmod(xxhash64(text), {2**32}) < {int(sample_rate * 2**32)}")
     lowered = math.floor(_LOWERED * sample_rate * min_count)
 
-    with shuffles_freed(docs.sparkSession):
+    spark = docs.sparkSession
+    with shuffles_freed(spark), default_setting(spark, _BATCH_SETTING, str(_SLICE_BYTES)):
         # A phrase of the greatest length is part of no other, so it need not be proposed by name.
         proposed = _count(sample, max_words - 1, filters=None).where(F.col("count") >= lowered)
         filters, found = [_filter_of(proposed, max_words, [], filter_bytes)], []
