@@ -1,8 +1,8 @@
 """Connected components of a graph whose edges end as well as begin (after Henzinger and King, 1999).
 
-A spanning forest is stored beside the components. An edge outside it can end without any consequence. When
-forest edges end, their trees fall into pieces, and the edges of all pieces but the largest are searched for
-replacements. These and the new edges are all that can join pieces, so only that small graph is taken apart.
+A spanning forest is stored beside the components. A *spare* edge, outside it, can end without effect. When
+forest edges end, their trees fall into pieces, and replacements are sought among the spare edges of all but
+the largest. These and the new edges are all that can join pieces, so only that small graph is taken apart.
 A batch reads the trees that it cuts or renames, and nothing of any other component.
 """
 
@@ -21,6 +21,7 @@ from coterie.streaming.sink import each_batch, stream_table
 
 _EDGE = ["a", "b"]
 _IS_CUT = "in_forest AND NOT linked"
+_IS_SPARE = "linked AND NOT in_forest"
 
 
 class UnfriendingStream:
@@ -33,11 +34,14 @@ class UnfriendingStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        # A removed edge keeps its row, so that a late change can be told from a new one.
-        arcs = "id string, neighbour string, change_id bigint, linked boolean, in_forest boolean"
-        self._arcs = stream_table(spark, f"{path}/arcs", arcs, ["id", "neighbour"])
+        # A removed edge keeps its row, so that a late change can be told from a new one. The first key is a
+        # hash of both ends, so that an edge is found without reading the others of a hub.
+        edges = "pair bigint, a string, b string, change_id bigint, in_forest boolean"
+        self._edges = stream_table(spark, f"{path}/edges", edges, ["pair", *_EDGE])
         forest = "component string, a string, b string"
         self._forest = stream_table(spark, f"{path}/forest", forest, ["component", *_EDGE])
+        spare = "id string, neighbour string, change_id bigint"
+        self._spare = stream_table(spark, f"{path}/spare", spare, ["id", "neighbour"])
         self.table = stream_table(spark, f"{path}/components", "id string, component string", ["id"])
 
     def start(self, graph: Graph) -> None:
@@ -48,7 +52,7 @@ class UnfriendingStream:
             forest = Graph(spanning_forest(graph).selectExpr(*_EDGE, "true AS in_forest"))
             names = materialize(connected_components(forest).drop("size"))
             edges = graph.edges.selectExpr(*_EDGE, "bigint(NULL) AS change_id", "true AS linked")
-            self._arcs.replace(arcs_of(edges.join(forest.edges, _EDGE, "left").fillna(False)), version=0)
+            self._store_edges(edges.join(forest.edges, _EDGE, "left").fillna(False), version=0)
             trees = forest.join_vertices(forest.edges, names.toDF("a", "component"), "a")
             self._forest.replace(trees, version=0)
             self.table.replace(names, version=0)
@@ -60,30 +64,32 @@ class UnfriendingStream:
     def apply(self, changes: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
         version, latest = number + 1, materialize(latest_changes(changes))
-        stored = self._arcs.lookup(latest.select("a"), version)
-        stored = stored.selectExpr("id AS a", "neighbour AS b", "change_id AS known", "in_forest")
-        newer = latest.join(stored, _EDGE, "left").where("known IS NULL OR change_id > known")
-        decided, found = measure(newer.fillna(False), cuts=f"count_if({_IS_CUT})")
-        cuts = decided.where(_IS_CUT)
+        stored = self._edges.lookup(latest.select(F.xxhash64(*_EDGE)), version)
+        compared = latest.join(stored.withColumnRenamed("change_id", "known"), _EDGE, "left").fillna(False)
+        decided, found = measure(compared.where("nvl(change_id > known, true)"), cuts=f"count_if({_IS_CUT})")
+        cuts, links = decided.where(_IS_CUT), decided.where(_IS_SPARE)
 
+        # A whole component, or a newcomer, is one piece unless its tree is cut.
         users = ends_of(stack([latest.where("any_added"), cuts]))
         users = users.join(self.table.lookup(users, version), "id", "left")
         pieces, named = measure(users.selectExpr("*", "coalesce(component, id) AS piece"))
-        links = decided.where("linked AND NOT in_forest")
+        broken = pieces.join(ends_of(cuts), "id").select("component")
         if found["cuts"]:
-            broken = self._break_trees(pieces.join(ends_of(cuts), "id").select("component"), cuts, version)
-            pieces = stack([pieces.join(broken, "id", "left_anti"), broken.drop("size")])
-            links = stack([links, self._replacements(broken, version).join(decided, _EDGE, "left_anti")])
+            parts = self._fallen_apart(broken, cuts, version)
+            pieces = stack([pieces.join(parts, "id", "left_anti"), parts.drop("size")])
+            links = stack([links, self._replacements(parts, version).join(decided, _EDGE, "left_anti")])
         if named["count"]:
-            promoted = self._rejoin(pieces, links, cuts, version)
+            promoted, merged = _rejoined(pieces, links)
+            # A piece is named by its smallest id, so a whole tree that loses its name is stored under it.
+            trees = materialize(self._forest.lookup(broken.union(merged.select("piece")), version))
+            self._store_components(pieces, merged, trees, stack([cuts, promoted]), version)
             decided = stack([decided.join(promoted, _EDGE, "left_anti"), promoted])
         if found["count"]:
-            arcs = arcs_of(decided.withColumn("in_forest", F.expr("in_forest AND linked")))
-            self._arcs.merge(arcs, version=version)
+            self._store_edges(decided, version)
 
-    def _break_trees(self, names: DataFrame, cuts: DataFrame, version: int) -> DataFrame:
-        """``(id, piece, size, component)``: the pieces into which the ``cuts`` break the trees ``names``."""
-        trees = materialize(self._forest.lookup(names, version))
+    def _fallen_apart(self, broken: DataFrame, cuts: DataFrame, version: int) -> DataFrame:
+        """``(id, piece, size, component)``: the pieces that the ``cuts`` leave of the ``broken`` trees."""
+        trees = materialize(self._forest.lookup(broken, version))
         members = ends_of(trees, "component")
         pieces = connected_components(Graph(trees.join(cuts, _EDGE, "left_anti")), members)
         return materialize(pieces.toDF("id", "piece", "size").join(members, "id"))
@@ -92,34 +98,39 @@ class UnfriendingStream:
         """The stored edges that may join two ``pieces``. Each has an end outside its tree's largest."""
         largest = pieces.groupBy("component").agg(F.expr("max(struct(size, piece)).piece AS piece"))
         smaller = materialize(spread_join(pieces, largest, ["piece"], "left_anti").select("id"))
-        spare = self._arcs.lookup(smaller, version).where("linked AND NOT in_forest")
+        spare = self._spare.lookup(smaller, version)
         return spare.select(*ordered_pair("id", "neighbour"), "change_id").distinct()
 
-    def _rejoin(self, pieces: DataFrame, links: DataFrame, cuts: DataFrame, version: int) -> DataFrame:
-        """Join the ``pieces`` along the ``links``, store the outcome, and return the new forest edges."""
-        candidates = Graph(links.selectExpr(*_EDGE, "struct(a, b, change_id) AS edge"))
-        joining = contracted(candidates, pieces.select("id", "piece"))
-        promoted = spanning_forest(joining).selectExpr("edge.*", "true AS linked", "true AS in_forest")
-        merged = connected_components(joining).where("id <> component")
-        merged = materialize(merged.selectExpr("id AS piece", "component AS name"))
-
-        # A piece is named by its smallest id, so an unbroken tree that loses its name is stored under it.
-        broken = pieces.join(ends_of(cuts), "id").select("component")
-        trees, found = measure(self._forest.lookup(broken.union(merged.select("piece")), version))
+    def _store_components(
+        self, pieces: DataFrame, merged: DataFrame, trees: DataFrame, swapped: DataFrame, version: int
+    ) -> None:
+        """Write the vertices and ``trees`` whose names change, and the forest edges ``swapped`` in or out."""
         others = ends_of(trees, "component").join(pieces, "id", "left_anti")
         users, counted = measure(stack([pieces, others.withColumn("piece", F.col("component"))]))
         names = spread_join(users, merged, ["piece"], "left", counted["count"])
         names = names.selectExpr("id", "component AS old", "coalesce(name, piece) AS component")
-        names, changes = measure(names, moved="count_if(NOT old <=> component)")
+        names, renamed = measure(names, any="any(NOT old <=> component)")
 
-        old_edges = trees.withColumnRenamed("component", "old")
-        edges = stack([old_edges.join(cuts.select(*_EDGE, "linked"), _EDGE, "left").fillna(True), promoted])
-        at_most = found["count"] + joining.edge_count
-        edges = spread_join(edges, names.selectExpr("id AS a", "component"), ["a"], at_most=at_most)
+        edges = trees.withColumnRenamed("component", "old").join(swapped[*_EDGE, "linked"], _EDGE, "full")
+        at_first_end = names.selectExpr("id AS a", "component")
+        edges = spread_join(edges.fillna(True), at_first_end, ["a"], at_most=counted["count"])
         moved, found = measure(edges.where("NOT (linked AND old <=> component)"))
         if found["count"]:
             outdated = moved.where("old IS NOT NULL").selectExpr("old AS component", *_EDGE)
             self._forest.merge(moved.where("linked"), outdated, version)
-        if changes["moved"]:
+        if renamed["any"]:
             self.table.merge(names.where("NOT old <=> component"), version=version)
-        return promoted
+
+    def _store_edges(self, edges: DataFrame, version: int) -> None:
+        keyed = edges.withColumns({"pair": F.xxhash64(*_EDGE), "in_forest": F.expr("in_forest AND linked")})
+        self._edges.merge(keyed, version=version)
+        self._spare.merge(arcs_of(edges.where(_IS_SPARE)), arcs_of(edges.where(~F.expr(_IS_SPARE))), version)
+
+
+def _rejoined(pieces: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``links`` that join ``pieces`` without a cycle, and ``(piece, name)`` for the renamed ones."""
+    candidates = Graph(links.selectExpr(*_EDGE, "struct(a, b, change_id) AS edge"))
+    joining = contracted(candidates, pieces.select("id", "piece"))
+    promoted = spanning_forest(joining).selectExpr("edge.*", "true AS linked", "true AS in_forest")
+    merged = connected_components(joining).where("id <> component")
+    return promoted, materialize(merged.selectExpr("id AS piece", "component AS name"))
