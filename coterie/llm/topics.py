@@ -1,7 +1,7 @@
-"""Topics for a corpus without any: spherical k-means on hashed term counts (Dhillon and Modha, 2001).
+"""Topics for a corpus without any: k-means on hashed term counts (Lloyd, 1982; Weinberger et al., 2009).
 
 A text's *profile* is a unit vector. Each of its terms adds the logarithm of its count, with a sign and at a
-place that the term's hash picks. A topic is the direction of the sum of its texts' profiles.
+place that the term's hash picks. A topic's centre is the mean of its texts' profiles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coterie.llm.centroids import squared_distances
 from coterie.llm.documents import unused_name, whole_text
 from coterie.llm.samples import hashed_sample
 from coterie.llm.words import Words, map_slices, xxh64
@@ -28,6 +29,9 @@ _PUNCTUATION = ".,;:!?\"'()"
 _SEED_PROFILES = 2_000
 _SEED_TRIALS = 16
 
+# No two centred profiles have a greater squared distance.
+_FARTHEST = 16.0
+
 
 def with_topics(
     docs: DataFrame, topics: int = 8, passes: int = 5, within: Sequence[str] = (), keep: Sequence[str] = "*"
@@ -72,7 +76,7 @@ def _learned_topic(rows: DataFrame, topics: int, passes: int) -> Column:
 
     def assign(column: pa.Array) -> pa.Array:
         topic, missing = np.zeros(len(column), np.int64), column.is_null().to_numpy(zero_copy_only=False)
-        topic[~missing] = (_matrix(column) @ centres.T).argmax(axis=1)
+        topic[~missing] = _nearest(_matrix(column), centres)
         return pa.array(topic, mask=missing)
 
     return F.arrow_udf(assign, "bigint")("profile")
@@ -90,7 +94,8 @@ def _describe(texts: pa.Array) -> pa.Array:
         hashes = xxh64(terms.dictionary, seed=0).view(np.int64)[used & 0xFFFFFFFF]
         sums = np.zeros((len(part), _PLACES))
         np.add.at(sums, (used >> 32, hashes % _PLACES), np.sign(hashes) * np.log1p(counts))
-        offsets, values = np.arange(len(part) + 1) * _PLACES, _unit(sums).astype(np.float32).ravel()
+        sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-100)
+        offsets, values = np.arange(len(part) + 1) * _PLACES, sums.astype(np.float32).ravel()
         profiles = pa.ListArray.from_arrays(offsets, values, mask=pa.array(~sums.any(axis=1)))
         return pa.StructArray.from_arrays([pa.array(words.counts), profiles], type=kind)
 
@@ -102,33 +107,35 @@ def _first_centres(profiles: DataFrame, topics: int) -> np.ndarray:
     at_least = profiles.select(F.approx_count_distinct(F.xxhash64("profile"))).first()[0] // 2
     drawn = hashed_sample(profiles.distinct(), ["profile"], _SEED_PROFILES, at_least)
     sample, rng = _matrix(drawn.toArrow()["profile"]), np.random.default_rng(0)
-    centres, gaps = [], 2.0 * sample.any(axis=1)
+    centres, gaps = [], np.full(len(sample), _FARTHEST)
     while len(centres) < topics and gaps.max(initial=0) > 1e-4:
         trials = sample[rng.choice(len(sample), _SEED_TRIALS, p=gaps / gaps.sum())]
-        outcomes = np.clip(1 - trials @ sample.T, 0, gaps)
+        outcomes = np.minimum(squared_distances(trials, sample), gaps)
         best = outcomes.sum(axis=1).argmin()
         centres, gaps = [*centres, trials[best]], outcomes[best]
     return np.array(centres or np.zeros((1, _PLACES)))
 
 
 def _recentred(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Each centre moved to the profiles that are nearest to it; one without any stays."""
+    """Each centre moved to the mean of the profiles that are nearest to it; one without any stays."""
+    # Per centre, the sum of its profiles and then their number.
+    shape = len(centres), _PLACES + 1
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(centres)
+        part = np.zeros(shape)
         for rows in (_matrix(batch["profile"]) for batch in batches):
-            sums += np.eye(len(centres))[(rows @ centres.T).argmax(axis=1)].T @ rows
-        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+            part += np.eye(len(centres))[_nearest(rows, centres)].T @ np.insert(rows, _PLACES, 1, axis=1)
+        yield pa.record_batch({"cell": np.arange(part.size), "part": part.ravel()})
 
-    sums, parts = np.zeros_like(centres), profiles.mapInArrow(add, "cell bigint, part double")
+    sums, parts = np.zeros(shape), profiles.mapInArrow(add, "cell bigint, part double")
     for cell, total in parts.groupBy("cell").sum("part").collect():
         sums.flat[cell] = total
-    return np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+    return np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=sums[:, -1:] > 0)
 
 
-def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return _unit(pc.list_flatten(profiles).to_numpy().astype(np.float64).reshape(-1, _PLACES))
+def _nearest(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(profiles, centres).argmin(axis=1)
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-100)
+def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(profiles).to_numpy().astype(np.float64).reshape(-1, _PLACES)
