@@ -10,8 +10,8 @@ import numpy as np
 
 from coterie.kernels.blocks import Block
 
-# Whether a user is heavy, their id, and their items in ascending order.
-Row = tuple[bool, object, list[int]]
+# Whether a user is heavy, whether they are involved, their id, and their items in ascending order.
+Row = tuple[bool, bool, object, list[int]]
 
 
 def grow_community(neighbours: list[list[int]], seed: int) -> tuple[list[int], float]:
@@ -44,25 +44,25 @@ def closed_sets(
 ) -> Iterator[tuple[list[int], list]]:
     """The closed sets in and below a branch of ``operators.lockstep``, with their users.
 
-    Light users come first in ``rows``; a branch without any is left alone.
+    Light users come first in ``rows``; a branch without any, or without an involved user, is left alone.
     """
     pending = [(path, rows)]
     while pending:
         (*before, pivot), rows = pending.pop()
-        support = Counter(chain.from_iterable(items for _, _, items in rows))
-        common = [item for item in rows[0][2] if support[item] == len(rows)]
+        support = Counter(chain.from_iterable(items for *_, items in rows))
+        common = [item for item in rows[0][-1] if support[item] == len(rows)]
         if common[0] < pivot:
             continue
         closed = before + common
         if len(closed) >= min_items:
-            yield closed, [user for _, user, _ in rows]
+            yield closed, [user for *_, user, _ in rows]
         lacking, branches = max(min_items - len(closed) - 1, 0), defaultdict(list)
-        for is_heavy, user, items in rows:
+        for *holder, items in rows:
             left = [item for item in items if min_users <= support[item] < len(rows)]
             for item in left[bisect(left, pivot) : max(len(left) - lacking, 0)]:
-                branches[item].append((is_heavy, user, left))
+                branches[item].append((*holder, left))
         for item, holders in branches.items():
-            if len(holders) >= min_users and not holders[0][0]:
+            if len(holders) >= min_users and not holders[0][0] and any(row[1] for row in holders):
                 pending.append(([*closed, item], holders))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coterie.kernels.groups import closed_sets
 from coterie.operators.memberships import Memberships
-from coterie.operators.ordering import with_place
+from coterie.operators.ordering import top_per_group, with_place
 from coterie.operators.skew import counted_join, spread_join
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
@@ -29,18 +29,45 @@ from coterie.settings import LIST_ITEMS, TASK_EDGES
 # Small branches are searched in packs of about this many list entries.
 _PACK_ENTRIES = 200_000
 
+# What a branch knows of each of its users.
+_HOLDER = ["is_heavy", "is_involved", "user_id"]
 
-def lockstep_groups(memberships: Memberships, min_users: int, min_items: int) -> DataFrame:
+
+def lockstep_groups(
+    memberships: Memberships, min_users: int, min_items: int, involving: DataFrame | None = None
+) -> DataFrame:
     """``(members, items)``, both sorted: users, and all their common items, that no other user all has.
 
     Every such group of at least ``min_users`` and ``min_items`` is returned. Groups may overlap.
+    With ``involving`` (``user_id``), only the groups of these users are, and no other branch is searched.
     """
     if min(min_users, min_items) < 1:
         raise ValueError("a group has at least one user and one item")
-    return _groups(memberships, min_users, min_items, LIST_ITEMS.of(memberships.rows.sparkSession))
+    return _groups(memberships, min_users, min_items, LIST_ITEMS.of(memberships.rows.sparkSession), involving)
+
 
+def with_formation_times(groups: DataFrame, memberships: Memberships, min_users: int) -> DataFrame:
+    """Add ``group_id``, a digest of the items, and the times ``formed_at`` and ``grown_at`` to ``groups``.
 
-def _groups(memberships: Memberships, min_users: int, min_items: int, list_items: int) -> DataFrame:
+    The ``memberships`` tell ``since`` when a user has an item. A member joined on getting the last of the
+    group's items. The group formed when ``min_users`` had joined, and last grew when all had.
+    """
+    groups = groups.select(F.sha2(F.to_json("items"), 256).alias("group_id"), "*")
+    groups, found = measure(groups, largest="coalesce(max(size(members)), 0)")
+    seats = groups.selectExpr("group_id", "explode(members) AS user_id")
+    items = groups.selectExpr("group_id", "explode(items) AS item_id")
+    held = spread_join(seats, items, ["group_id"], at_most=found["largest"])
+    held = spread_join(held, memberships.pairs, ["user_id", "item_id"], at_most=found["count"])
+    joined = materialize(held.groupBy("group_id", "user_id").agg(F.max("since").alias("since")))
+    founders = top_per_group(joined, "group_id", ["since"], min_users)
+    for name, members in (("formed_at", founders), ("grown_at", joined)):
+        groups = groups.join(members.groupBy("group_id").agg(F.max("since").alias(name)), "group_id")
+    return groups
+
+
+def _groups(
+    memberships: Memberships, min_users: int, min_items: int, list_items: int, involving: DataFrame | None
+) -> DataFrame:
     """The groups, with users of more than ``list_items`` items treated as *heavy*.
 
     A heavy user's list is too long to copy to the branch of each item on it. Beside a light user only the
@@ -51,53 +78,67 @@ def _groups(memberships: Memberships, min_users: int, min_items: int, list_items
     codes = with_place(items, ["users", "item_id"], "code").drop("users")
     users = memberships.users.where(F.col("items") >= min_items)
     users = users.selectExpr("user_id", f"items > {list_items} AS is_heavy")
-    users, found = measure(users, heavy="count_if(is_heavy)")
+    if involving is None:
+        users = users.withColumn("is_involved", F.lit(True))
+    else:
+        flags = involving.selectExpr("user_id", "true AS is_involved").distinct()
+        users = users.join(flags, "user_id", "left").fillna(False)
+    users, found = measure(users, heavy="count_if(is_heavy)", sought="any(is_heavy AND is_involved)")
     pairs = memberships.join_items(memberships.join_users(memberships.pairs, users), codes)
 
-    lists = pairs.where("NOT is_heavy").groupBy("user_id", "is_heavy").agg(_sorted_list("code", "items"))
+    lists = pairs.where("NOT is_heavy").groupBy(*_HOLDER).agg(_sorted_list("code", "items"))
     rows = _branches(materialize(lists).selectExpr("*", "array() AS closed", "0 AS pivot"), min_items)
     if found["heavy"]:
-        heavy = materialize(pairs.where("is_heavy").select("user_id", "code"))
+        heavy = materialize(pairs.where("is_heavy").select(*_HOLDER, "code"))
         rows = rows.unionByName(materialize(_heavy_rows(heavy, rows)))
     groups = materialize(_search(rows, min_users, min_items))
-    if found["heavy"] >= min_users:
-        swapped = _groups(Memberships(heavy.toDF("item_id", "user_id")), min_items, min_users, 2 * list_items)
-        groups = groups.unionByName(swapped.toDF("closed", "members").join(groups, "closed", "left_anti"))
+    if found["heavy"] >= min_users and found["sought"]:
+        by_item = Memberships(heavy.selectExpr("user_id AS item_id", "code AS user_id"))
+        swapped = _groups(by_item, min_items, min_users, 2 * list_items, None).toDF("closed", "members")
+        swapped = swapped if involving is None else _with_a_member_of(swapped, involving)
+        groups = groups.unionByName(swapped.join(groups, "closed", "left_anti"))
     return _with_item_ids(groups, codes)
 
 
+def _with_a_member_of(groups: DataFrame, users: DataFrame) -> DataFrame:
+    groups, found = measure(groups.withColumn("group", F.monotonically_increasing_id()))
+    seats = groups.selectExpr("group", "explode(members) AS user_id")
+    seats = spread_join(seats, users, ["user_id"], "left_semi", found["count"])
+    return groups.join(seats.select("group").distinct(), "group").drop("group")
+
+
 def _sorted_list(column: str, name: str) -> Column:
     return F.sort_array(F.collect_list(column)).alias(name)
 
 
 def _branches(lists: DataFrame, min_items: int) -> DataFrame:
-    """``(path, user_id, is_heavy, items)``: each list in the branch of every item that leaves it enough."""
+    """``(path, <holder>, items)``: each list in the branch of every item that leaves it enough."""
     spare = f"size(items) - greatest({min_items - 1} - size(closed), 0)"
     pivots = f"explode(filter(slice(items, 1, greatest({spare}, 0)), code -> code > pivot)) AS code"
     rows = lists.selectExpr("*", pivots)
-    return rows.selectExpr("concat(closed, array(code)) AS path", "user_id", "is_heavy", "items")
+    return rows.selectExpr("concat(closed, array(code)) AS path", *_HOLDER, "items")
 
 
 def _heavy_rows(heavy: DataFrame, light_rows: DataFrame) -> DataFrame:
     """The rows of ``heavy`` users in the first branches, with only the items of the light users there."""
-    holders = heavy.selectExpr("array(code) AS path", "user_id")
+    holders = heavy.selectExpr("array(code) AS path", *_HOLDER)
     nearby = materialize(light_rows.selectExpr("path", "explode(items) AS code").distinct())
     asked = materialize(spread_join(nearby, holders, ["path"]))
-    held = spread_join(asked, heavy, ["user_id", "code"], "left_semi").withColumn("is_heavy", F.lit(True))
-    return held.groupBy("path", "user_id", "is_heavy").agg(_sorted_list("code", "items"))
+    held = spread_join(asked, heavy, ["user_id", "code"], "left_semi")
+    return held.groupBy("path", *_HOLDER).agg(_sorted_list("code", "items"))
 
 
 def _search(rows: DataFrame, min_users: int, min_items: int) -> DataFrame:
-    """``(closed, members)`` for all groups with a light member in and below the branches of ``rows``."""
+    """``(closed, members)`` for all groups in and below these branches with a light and an involved user."""
     is_large, groups = f"entries > {TASK_EDGES.of(rows.sparkSession)}", []
     while True:
         sizes = rows.groupBy("path").agg(
             F.count("*").alias("users"),
             F.sum(F.size("items")).alias("entries"),
-            F.every("is_heavy").alias("all_heavy"),
+            F.expr("any(NOT is_heavy) AND any(is_involved) AS is_sought"),
         )
         sizes, found = measure(
-            sizes.where(f"users >= {min_users} AND NOT all_heavy"),
+            sizes.where(f"users >= {min_users} AND is_sought"),
             large=f"count_if({is_large})",
             entries=f"coalesce(sum(IF({is_large}, 0, entries)), 0)",
         )
@@ -114,20 +155,20 @@ def _search(rows: DataFrame, min_users: int, min_items: int) -> DataFrame:
 
 def _close_by_joins(rows: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
     """One step of the search: the rows with their ``closed`` set, and the lists left to branch on."""
-    entries = rows.selectExpr("path", "users", "user_id", "is_heavy", "explode(items) AS code")
+    entries = rows.selectExpr("path", "users", *_HOLDER, "explode(items) AS code")
     support = materialize(entries.groupBy("path", "users", "code").count().where(f"count >= {min_users}"))
     common = support.where("count = users").groupBy("path", "users").agg(_sorted_list("code", "common"))
     closures = common.selectExpr("path", "users", "array_union(path, common) AS closed", "common[0] AS pivot")
     closures = materialize(closures.where("pivot = element_at(path, -1)"))
     still_open = spread_join(support.where("count < users"), closures, ["path", "users"]).drop("users")
     lists = counted_join(entries, materialize(still_open), ["path", "code"], "count")
-    lists = lists.groupBy("closed", "pivot", "user_id", "is_heavy").agg(_sorted_list("code", "items"))
+    lists = lists.groupBy("closed", "pivot", *_HOLDER).agg(_sorted_list("code", "items"))
     return counted_join(rows.select("path", "user_id"), closures, ["path"], "users"), lists
 
 
 def _search_in_tasks(rows: DataFrame, entries: int, min_users: int, min_items: int) -> DataFrame:
     def search(pack: pa.Table) -> pa.Table:
-        columns = (pack[name].to_pylist() for name in ("path", "is_heavy", "user_id", "items"))
+        columns = (pack[name].to_pylist() for name in ("path", *_HOLDER, "items"))
         groups = [
             {"closed": closed, "members": members}
             for path, branch in groupby(sorted(zip(*columns), key=itemgetter(0, 1)), itemgetter(0))
@@ -138,7 +179,7 @@ def _search_in_tasks(rows: DataFrame, entries: int, min_users: int, min_items: i
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     packs = max(math.ceil(entries / _PACK_ENTRIES), 4 * cores)
-    packed = rows.selectExpr("path", "is_heavy", "user_id", "items", f"pmod(xxhash64(path), {packs}) AS pack")
+    packed = rows.selectExpr("path", *_HOLDER, "items", f"pmod(xxhash64(path), {packs}) AS pack")
     schema = f"closed array<bigint>, members array<{rows.schema['user_id'].dataType.simpleString()}>"
     return packed.repartition(packs // 4, "pack").groupBy("pack").applyInArrow(search, schema)
 

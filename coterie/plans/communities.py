@@ -15,6 +15,7 @@ from coterie.operators.propagation import adopt_labels, convergence, propagate_l
 from coterie.operators.similarity import similarity_graph
 from coterie.operators.skew import with_group_size
 from coterie.plans.inputs import (
+    LOCKSTEP_USERS,
     LOWEST_THRESHOLD,
     THRESHOLD,
     copurchase_graph,
@@ -27,9 +28,6 @@ from coterie.plans.inputs import (
 from coterie.scratch import materialize
 from coterie.sources.tables import read_table
 
-# Two users with the same businesses are just similar; it takes this many to act in lockstep.
-LOCKSTEP_USERS = 3
-
 # The runs of label propagation, each with its own order for ties, that a consensus combines.
 CONSENSUS_RUNS = 20
 

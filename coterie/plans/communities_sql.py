@@ -1,6 +1,15 @@
 """DuckDB statements of the results in ``communities``."""
 
-from coterie.plans.inputs_sql import LABELS, LINK_GRAPH, VISIT_GRAPH, propagation, similarity_graph, vote
+from coterie.plans.inputs import LOCKSTEP_USERS
+from coterie.plans.inputs_sql import (
+    CLOSED_SETS,
+    LABELS,
+    LINK_GRAPH,
+    VISIT_GRAPH,
+    propagation,
+    similarity_graph,
+    vote,
+)
 
 LABEL_PROPAGATION = f"WITH {LINK_GRAPH}, {LABELS} SELECT id, label FROM labels"
 
@@ -76,3 +85,8 @@ closed AS (
     GROUP BY a, b)
 SELECT a, b, coalesce(n, 0) AS triangles, (least(x.degree, y.degree) - 1) / (triangles + 1) AS weakness
 FROM edges LEFT JOIN closed USING (a, b) JOIN degrees x ON x.id = a JOIN degrees y ON y.id = b"""
+
+LOCKSTEP_GROUPS = f"""WITH RECURSIVE {VISIT_GRAPH}, {CLOSED_SETS}
+SELECT row_number() OVER (ORDER BY size, members) AS place, * FROM (
+    SELECT count(*) AS size, list(user_id ORDER BY user_id) AS members, businesses
+    FROM closed GROUP BY businesses HAVING size >= {LOCKSTEP_USERS})"""

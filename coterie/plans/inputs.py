@@ -18,6 +18,9 @@ from coterie.sources.tables import read_table
 # Two users are similar when they share this many businesses.
 THRESHOLD = 7
 
+# Two users with the same businesses are just similar; it takes this many to act in lockstep.
+LOCKSTEP_USERS = 3
+
 # Two customers are similar when they bought this many of the same parts.
 COPURCHASE_THRESHOLD = 4
 

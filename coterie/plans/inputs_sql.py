@@ -71,6 +71,16 @@ LINK_GRAPH = link_graph()
 FRIEND_GRAPH = link_graph("relationship = 'friend'")
 LABELS = propagation()
 
+# Every user with each large set of businesses that is all that they and some others have in common.
+CLOSED_SETS = f"""owned AS (
+    SELECT user_id, list(business_id ORDER BY business_id) AS businesses FROM pairs GROUP BY user_id),
+closed(user_id, businesses) AS (
+    FROM owned WHERE len(businesses) >= {THRESHOLD}
+    UNION
+    SELECT closed.user_id, list_sort(list_intersect(closed.businesses, owned.businesses)) AS narrowed
+    FROM closed JOIN arcs ON id = closed.user_id JOIN owned ON owned.user_id = neighbour
+    WHERE len(narrowed) >= {THRESHOLD})"""
+
 FRIEND_CHANGES = """changes AS (
     SELECT least(src, dst) AS a, greatest(src, dst) AS b, op, change_id FROM friend_changes
     WHERE src <> '' AND dst <> '' AND src <> dst)"""

@@ -7,6 +7,7 @@ from coterie.operators.memberships import Memberships
 from coterie.operators.similarity import similarity_graph
 from coterie.plans.inputs import (
     HISTORY_ENDS,
+    LOCKSTEP_USERS,
     THRESHOLD,
     friend_graph,
     label_partition,
@@ -19,6 +20,7 @@ from coterie.sources.tables import read_table
 from coterie.streaming.connectivity import UnfriendingStream
 from coterie.streaming.counters import ActivityStream, DegreeStream, MembershipStream
 from coterie.streaming.graphs import CommunityStream, ComponentStream, SimilarPairStream
+from coterie.streaming.groups import LockstepStream
 
 # The visits after the end of history arrive in the halves before and after this day.
 MIDYEAR = "2024-07-01"
@@ -43,6 +45,14 @@ def stream_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def stream_lockstep_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lockstep groups, and when each formed and last grew, as visits arrive."""
+    job = LockstepStream(spark, scratch_path(spark, "lockstep-stream"), LOCKSTEP_USERS, THRESHOLD)
+    replay(read_table(spark, data_dir, "visits"), job.writer, [logged_before(HISTORY_ENDS)])
+    groups = job.table.read().withColumn("size", F.size("members").cast("bigint"))
+    return groups.selectExpr("size", "members", "items AS businesses", "formed_at", "grown_at")
+
+
 def stream_label_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label propagation communities, republished as exports arrive."""
     lines = read_table(spark, data_dir, "visit_lines")

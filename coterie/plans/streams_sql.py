@@ -1,13 +1,16 @@
 """DuckDB statements of the final results in ``streams``, each as one batch over all rows."""
 
+from coterie.plans.inputs import LOCKSTEP_USERS
 from coterie.plans.inputs_sql import (
     CHANGED_FRIEND_GRAPH,
+    CLOSED_SETS,
     COMPONENTS,
     EXPORT_GRAPH,
     LABELS,
     LINE_PAIRS,
     LINK_GRAPH,
     THRESHOLD,
+    VISIT_GRAPH,
     similarity_graph,
 )
 
@@ -17,9 +20,11 @@ STREAM_MEMBERSHIP_INGEST = f"""WITH {LINE_PAIRS}
 SELECT user_id, business_id, count(*) AS line_count, min(file_name) AS first_file
 FROM line_pairs GROUP BY ALL"""
 
-STREAM_SIMILAR_PAIRS = f"""WITH firsts AS (
+_FIRST_VISITS = """firsts AS (
     SELECT user_id, business_id, min(coalesce(visited_at, logged_at)) AS since
-    FROM visits WHERE user_id <> '' AND business_id <> '' GROUP BY ALL),
+    FROM visits WHERE user_id <> '' AND business_id <> '' GROUP BY ALL)"""
+
+STREAM_SIMILAR_PAIRS = f"""WITH {_FIRST_VISITS},
 common AS (
     SELECT x.user_id AS a, y.user_id AS b, greatest(x.since, y.since) AS since
     FROM firsts x JOIN firsts y USING (business_id) WHERE x.user_id < y.user_id),
@@ -27,6 +32,15 @@ edges AS (SELECT a, b, count(*) AS shared FROM common GROUP BY a, b HAVING share
 SELECT a, b, shared, list(since ORDER BY since)[{THRESHOLD}] AS similar_since
 FROM common JOIN edges USING (a, b) GROUP BY ALL"""
 
+STREAM_LOCKSTEP_GROUPS = f"""WITH RECURSIVE {VISIT_GRAPH}, {CLOSED_SETS}, {_FIRST_VISITS},
+joined AS (
+    SELECT businesses, user_id, max(since) AS since
+    FROM (SELECT *, unnest(businesses) AS business_id FROM closed) JOIN firsts USING (user_id, business_id)
+    GROUP BY ALL)
+SELECT count(*) AS size, list(user_id ORDER BY user_id) AS members, businesses,
+       list(since ORDER BY since)[{LOCKSTEP_USERS}] AS formed_at, max(since) AS grown_at
+FROM joined GROUP BY businesses HAVING size >= {LOCKSTEP_USERS}"""
+
 STREAM_LABEL_COMMUNITIES = f"WITH {EXPORT_GRAPH}, {LABELS} SELECT * FROM labels"
 
 STREAM_VERTEX_DEGREE = f"""WITH {LINK_GRAPH}
