@@ -4,8 +4,11 @@ from coterie.plans.inputs_sql import (
     BETWEENNESS,
     CHANGED_FRIEND_GRAPH,
     CHANGED_VISITS,
+    FRIEND_CHANGES,
     FRIEND_GRAPH,
     LABELS,
+    LEVELS,
+    LINK_GRAPH,
     THRESHOLD,
     VISIT_GRAPH,
     link_graph,
@@ -13,9 +16,8 @@ from coterie.plans.inputs_sql import (
 )
 
 _CHANGED_GRAPH = f"{CHANGED_VISITS}, {similarity_graph('changed_visits')}"
-_OLD_FRIEND_GRAPH = link_graph(
-    "relationship = 'friend' AND coalesce(epoch(linked_at) < epoch(DATE '2024-12-01'), true)"
-)
+_IS_OLD = "coalesce(epoch(linked_at) < epoch(DATE '2024-12-01'), true)"
+_OLD_FRIEND_GRAPH = link_graph(f"relationship = 'friend' AND {_IS_OLD}")
 
 VISITS_MERGE = f"WITH {CHANGED_VISITS} SELECT * FROM changed_visits"
 
@@ -42,3 +44,9 @@ FROM later LEFT JOIN earlier USING (a, b)"""
 LABELS_AFTER_UNFRIENDING = f"""SELECT id, old_label, label, size
 FROM (WITH {FRIEND_GRAPH}, {LABELS} SELECT id, label AS old_label FROM labels)
 FULL JOIN (WITH {CHANGED_FRIEND_GRAPH}, {LABELS} FROM labels) USING (id)"""
+
+DISTANCES_AFTER_NEW_LINKS = f"""WITH {FRIEND_CHANGES},
+earlier(a, b, old_hops) AS (WITH RECURSIVE {link_graph(_IS_OLD)}, {LEVELS} FROM levels),
+later(a, b, hops) AS (WITH RECURSIVE {LINK_GRAPH}, {LEVELS} FROM levels)
+SELECT DISTINCT a, b, old_hops, hops
+FROM changes LEFT JOIN earlier USING (a, b) LEFT JOIN later USING (a, b)"""

@@ -41,5 +41,8 @@ PIECE_WORK = Limit("spark.coterie.pieceWork", 8_000_000)
 # The search for lockstep groups copies no user's list of more items than this.
 LIST_ITEMS = Limit("spark.coterie.listItems", 512)
 
+# An update of the distance index that is still spreading after this many hops gives way to a new build.
+REPAIR_PASSES = Limit("spark.coterie.repairPasses", 32)
+
 # A stored table is divided into folders of about this many rows, so that a small batch reads only some.
 BUCKET_ROWS = Limit("spark.coterie.bucketRows", 1_000_000)

@@ -95,9 +95,12 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Those rows of :meth:`read` whose first key is in the one column of ``keys``."""
-        stored = sum(layout.rows for layout in self._current(before).values()) if self._bucket_rows else None
         keys = keys.toDF(self.keys[0]).distinct()
-        return spread_join(self.read(before, keys), keys, keys.columns, "left_semi", stored)
+        return spread_join(self.read(before, keys), keys, keys.columns, "left_semi", self.row_bound(before))
+
+    def row_bound(self, before: int | None = None) -> int | None:
+        """A bound on the rows of :meth:`read` that takes no scan; None for a table without buckets."""
+        return sum(layout.rows for layout in self._current(before).values()) if self._bucket_rows else None
 
     def _scan(self, versions: list[tuple[str, _Layout]], touched: list[int] | None) -> DataFrame:
         """The rows of some versions. Bucket counts are powers of two, so a finer bucket lies in a coarser."""
