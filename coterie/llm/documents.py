@@ -10,17 +10,24 @@ odd rows alike:
 * A corpus without rows gives no rows, with the usual columns.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coterie.scratch import measure
+from coterie.settings import Limit
+
 KEY = ["id", "variant"]
 NO_ID = 2**63 - 1
 
 # The characters that separate words: the space, and U+0009 to U+000D.
 BLANKS = " \t\n\x0b\x0c\r"
 
+# A task hashes about this many findings at most, counting each element of their arrays as one more.
+HASHED_FINDINGS = Limit("spark.coterie.hashedFindings", 1_000_000)
+
 
 def whole_text() -> Column:
     """The column ``text``, never null."""
@@ -52,12 +59,24 @@ def annotate(
     """Add ``columns(found)`` to ``docs``, where ``found`` is the document's row of ``findings`` or null.
 
     ``findings`` holds the columns of ``KEY`` and at most one row per document. Findings that grow with
-    the corpus are hashed in the task of their documents at every size, so no text is ever sorted.
-    ``rare`` ones are broadcast if Spark finds their table small enough.
+    the corpus are hashed in the task of their documents at every size, so no text is ever sorted. Such a
+    table cannot spill, so the findings are measured and get as many tasks as they need. ``rare`` ones are
+    broadcast if Spark finds their table small enough, and else merged with the sorted documents.
     """
     name = unused_name(docs, "found")
     found, (number, variant) = F.col(name), key_columns()
     same = (number == found["id"]) & (variant == found["variant"])
+    lookup = findings.select(F.struct("*").alias(name)) if rare else _hashed_lookup(findings, name)
+    return docs.join(lookup, same, "left").withColumns(columns(found)).drop(name)
+
+
+def _hashed_lookup(findings: DataFrame, name: str) -> DataFrame:
+    """The ``findings`` as one struct ``name``, in partitions that each fit a task's hash table."""
+    spark, arrays = findings.sparkSession, [c for c, kind in findings.dtypes if kind.startswith("array")]
+    weight = " + ".join(["1L", *(f"coalesce(array_size({column}), 0)" for column in arrays)])
+    findings, found = measure(findings, weight=f"coalesce(sum({weight}), 0)")
     lookup = findings.select(F.struct("*").alias(name))
-    joined = docs.join(lookup if rare else lookup.hint("shuffle_hash"), same, "left")
-    return joined.withColumns(columns(found)).drop(name)
+    tasks = math.ceil(found["weight"] / HASHED_FINDINGS.of(spark))
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        lookup = lookup.repartition(tasks, *(F.col(name)[key] for key in KEY))
+    return lookup.hint("shuffle_hash")

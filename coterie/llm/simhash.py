@@ -90,7 +90,8 @@ def drop_near_duplicates(
     surplus = groups.groupBy(*KEY).agg(follows, F.count("*").alias("rows")).where("follows OR rows > 1")
     surplus, found = measure(surplus, repeated_leaders="count_if(NOT follows)")
     name = unused_name(docs, "stays")
-    kept = annotate(docs, surplus, lambda row: {name: ~row["follows"].eqNullSafe(True)}).where(F.col(name))
+    kept = annotate(docs, surplus, lambda row: {name: ~row["follows"].eqNullSafe(True)}, rare=True)
+    kept = kept.where(F.col(name))
     if found["repeated_leaders"]:
         is_first = F.row_number().over(Window.partitionBy(*key_columns()).orderBy(F.lit(0))) == 1
         kept = kept.withColumn(name, is_first).where(F.col(name))
