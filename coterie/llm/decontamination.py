@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coterie.llm.documents import KEY, NO_ID, annotate, keyed, unused_name, whole_text
 from coterie.llm.expressions import ascii_lower, indices, without
+from coterie.operators.skew import spread_join
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
 
@@ -23,6 +24,9 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # What a broadcast row takes for each element of its arrays, beside the bytes of its words.
 _ELEMENT_BYTES = 24
 
+# A window of many items, such as an instruction that they all open with, travels with a digest of their list.
+_IS_COMMON = "size(items) > 16"
+
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
@@ -46,14 +50,18 @@ class Benchmark:
         starts = F.explode(F.expr(f"sequence(1, greatest(size(words) - {window_words - 1}, 1))"))
         windows = items.where("size(words) > 0").withColumn("start", starts)
         windows = windows.groupBy(F.slice("words", F.col("start"), window_words).alias("window"))
-        windows = windows.agg(F.collect_set("item_id").alias("items"))
-        weight = f"octet_length(concat_ws('', window, items)) + {_ELEMENT_BYTES} * size(window || items)"
-        self._windows, found = measure(windows, bytes=f"coalesce(sum({weight}), 0)")
-        self._passes = max(1, math.ceil(found["bytes"] / broadcast_bytes))
+        windows = windows.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        digest = F.expr(f"IF({_IS_COMMON}, sha2(to_json(items), 256), NULL)")
+        windows = materialize(windows.withColumn("list", digest))
+        self._windows = windows.withColumn("items", F.expr("IF(list IS NULL, items, array())"))
+        size = f"octet_length(concat_ws('', window, items, list)) + {_ELEMENT_BYTES} * size(window || items)"
+        total, common = self._windows.selectExpr(f"coalesce(sum({size}), 0)", "count(list)").first()
+        self._passes = max(1, math.ceil(total / broadcast_bytes))
+        self._lists = windows.where("list IS NOT NULL").select("list", "items").distinct() if common else None
 
     def _hits(self, docs: DataFrame, part: int) -> DataFrame:
         """The verified hits among one ``part`` of the windows; part 0 also has a ``head`` for each row."""
-        known = self._windows.selectExpr("xxhash64(window) AS hash", "window AS known", "items")
+        known = self._windows.selectExpr("xxhash64(window) AS hash", "window AS known", "items", "list")
         known = known.where(f"pmod(hash, {self._passes}) = {part}")
         # A word is tried only with the lengths of the windows that it opens, so short items cost little.
         openers = known.groupBy(F.expr("xxhash64(known[0]) AS opener"))
@@ -72,11 +80,15 @@ class Benchmark:
             f"{part == 0} AND coalesce(start, 0) + coalesce(attempt, 0) = 0 AS head",
             "IF(hash IS NULL, NULL, struct(start, start + size(known) AS stop)) AS hit",
             "items",
+            "list",
         )
         return rows.where("head OR hit IS NOT NULL")
 
     def _findings(self, docs: DataFrame) -> DataFrame:
-        """Per document its ``rows``, ``n_words``, the indices of its ``hit_words``, and their ``items``."""
+        """Per document its ``rows``, ``n_words``, the indices of its ``hit_words``, and their ``items``.
+
+        The items of common windows are left out; ``lists`` holds the digests that stand for them.
+        """
         if self._passes == 1:
             hits = self._hits(docs, 0)
         else:
@@ -87,15 +99,27 @@ class Benchmark:
             F.max("n_words").cast("bigint").alias("n_words"),
             F.expr(f"sort_array(array_distinct({covered})) AS hit_words"),
             F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS items"),
+            F.collect_set("list").alias("lists"),
         )
 
+    def _with_all_items(self, findings: DataFrame) -> DataFrame:
+        """Add the items of common windows to the ``findings``, once per document instead of once per hit."""
+        if self._lists is None:
+            return findings
+        findings, found = measure(findings)
+        named = findings.selectExpr(*KEY, "explode(lists) AS list")
+        named = spread_join(named, self._lists, ["list"], at_most=found["count"]).groupBy(*KEY)
+        rows = findings.join(named.agg(F.flatten(F.collect_list("items")).alias("further")), KEY, "left")
+        return rows.withColumn("items", F.expr("sort_array(array_union(items, coalesce(further, array())))"))
+
     def scan(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_words, hit_words, items)`` for every row of ``docs``.
 
         ``hit_words`` lists the indices of the hit words, from 0, and ``items`` the ids of the items that
         have a window in the document, sorted as strings.
         """
-        rows = self._findings(docs).withColumn("row", F.explode(indices(F.col("rows").cast("int"))))
+        rows = self._with_all_items(self._findings(docs))
+        rows = rows.withColumn("row", F.explode(indices(F.col("rows").cast("int"))))
         return rows.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "hit_words", "items")
 
     def _contaminated(self, docs: DataFrame, *columns: str) -> DataFrame:
