@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the side tables ``labels``
 and ``benchmark``. All but the last return the columns that they were given. Nulls, repeated rows and
 further columns are read as :mod:`coterie.llm.documents` says, and no documents give no documents.
+
+Python workers outlive a stage and keep the memory of their largest batch. So the stages that use them give the
+session a small Arrow batch size, unless it has its own; :func:`run` takes that setting back when it ends.
 """
 
 from dataclasses import replace
@@ -16,13 +19,20 @@ from coterie.llm.plans import TRAINING_MIXTURE, byte_vocabulary, quality_classif
 from coterie.llm.simhash import drop_near_duplicates
 from coterie.llm.tokens import count_tokens
 from coterie.llm.topics import with_topics
-from coterie.scratch import scratch_path, scratch_scope
+from coterie.scratch import default_setting, discard, materialize, scratch_path, scratch_scope
 from coterie.sources.paths import locate
 from coterie.sources.tables import read_table
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without any labels, all stay."""
+    _use_small_batches(spark)
     return quality_classifier(docs, sf_dir).accepted(docs)
 
 
@@ -39,6 +49,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group. Texts without words form one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -53,7 +64,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The documents must have the first two columns; topics are learned unless they have the third too. Adds
     ``n_bytes``, ``n_tokens``, ``n_words``, ``rate`` and ``copies``. Empty texts have no tokens and go.
     """
-    described = with_topics(count_tokens(docs, byte_vocabulary()), within=["lang"])
+    _use_small_batches(spark)
+    # In one pass, counting and describing would take two Python workers per task.
+    counted = materialize(count_tokens(docs, byte_vocabulary()))
+    described = with_topics(counted, within=["lang"])
+    discard(counted)
     return replace(TRAINING_MIXTURE, tokens="n_tokens").sample(described)
 
 
@@ -75,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name)
-        with scratch_scope(spark):
+        with scratch_scope(spark), default_setting(spark, _BATCH_SETTING, _BATCH_BYTES):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(path)
         if previous:
