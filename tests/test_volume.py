@@ -9,12 +9,19 @@ import pytest
 from coterie import scratch
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
+from coterie.operators.components import Components
+from coterie.operators.search import Search
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from tests import brute, laws
 from tests.support import (
+    assert_rows,
     calls_of,
+    graph_of,
     letters,
+    overridden,
+    random_edges,
     rows_in,
+    rows_of,
 )
 
 BARBELL = letters("ab ac bc cd de df ef")
@@ -54,3 +61,15 @@ def test_roots_of_a_large_block_share_their_walk_over_the_arcs(monkeypatch, by_p
     assert sum(len(arcs) for arcs, _ in visits) < len(roots) * len(block.target) / 8
     monkeypatch.setattr(search_kernel, "BAND_ARCS", len(block.target))
     np.testing.assert_allclose(banded, search_kernel.arc_credit(block, roots, by_paths), rtol=1e-13)
+
+
+def test_credit_by_joins_keeps_no_row_per_root_and_vertex(spark, written):
+    def credit() -> list[tuple]:
+        shares = Search(Components(graph)).shares(by_paths=True).selectExpr("*", "coarse + fine AS share")
+        return rows_of(shares.groupBy("child", "parent").sum("share", "squares"))
+
+    graph = graph_of(spark, random_edges(2, [70], 0.12))
+    in_tasks = credit()
+    with overridden(spark, {TASK_EDGES: 200}):
+        assert_rows(credit(), in_tasks)
+    assert sum(table.rows for table in written if "root" in table.types) == 70
