@@ -4,6 +4,9 @@ Spreading the influence of those who follow nobody evenly only scales the soluti
 starts with a unit, passes ``DAMPING`` of all that it gets on to those it follows, and the totals are
 scaled to 1 at the end. Nothing crosses between components. A vertex holds back what it has not
 passed on until that exceeds ``error``; as each began with 1, no total is short by more than that share.
+
+After the first round only *relays*, which both follow and are followed, have anything to pass on. So the
+further rounds run between them alone, and what they passed in all reaches the others in one last step.
 """
 
 import numpy as np
@@ -15,6 +18,7 @@ from coterie.functions.ids import ordered_pair
 from coterie.kernels.blocks import Block
 from coterie.operators.components import Columns, Components
 from coterie.operators.graph import Graph, usable_links
+from coterie.operators.ordering import with_place
 from coterie.operators.tallies import add_up
 from coterie.scratch import Rounds, materialize, measure
 
@@ -26,37 +30,74 @@ def influence(follows: DataFrame, error: float = 2e-4) -> DataFrame:
     if not 0 < error < 1:
         raise ValueError(f"the error must lie between 0 and 1, not {error}")
 
+    pairs = usable_links(follows).groupBy(*ordered_pair("src", "dst"))
+    links = Graph(pairs.agg(F.expr("any(src < dst) AS up"), F.expr("any(src > dst) AS down")))
+    vertices = links.arcs.groupBy("id").agg(
+        F.expr("count_if(IF(id < neighbour, up, down)) AS follows"),
+        F.expr("count_if(IF(id < neighbour, down, up)) AS followers"),
+    )
+    vertices = with_place(vertices, ["id"], "number")
+    ends = links.with_ends(vertices.selectExpr("id", "number", "follows", "follows * followers > 0 relays"))
+    carried = ["up", "down", "follows_a", "follows_b"]
+    graph = Graph(ends.selectExpr("number_a a", "number_b b", *carried, "relays_a AND relays_b AS relays"))
+
+    first = materialize(_received(_followed(graph).withColumn("passed", F.lit(1.0))))
+    relays = Graph(graph.with_ends(first, graph.edges.where("relays").drop("relays")))
+    passed = first.join(_relayed(relays, error), "id", "left")
+    passed = passed.selectExpr("id", f"1 + coalesce(passed, IF(held > {error}D, held, 0)) AS passed")
+    sent = graph.join_vertices(_followed(graph), passed, "id", "left").fillna(1.0, "passed")
+    totals = vertices.join(_received(sent).toDF("number", "received"), "number", "left")
+    totals = totals.selectExpr("id", "followers", "1 + coalesce(received, 0) AS total")
+    totals, found = measure(totals, whole="sum(total)")
+    return totals.select("id", "followers", (F.col("total") / (found["whole"] or 1)).alias("influence"))
+
+
+def _followed(graph: Graph) -> DataFrame:
+    """``(id, neighbour, follows)``: who follows whom, and how many in all."""
+    both = "stack(2, a, b, follows_a, up, b, a, follows_b, down) AS (id, neighbour, follows, holds)"
+    return graph.edges.selectExpr(both).where("holds").drop("holds")
+
+
+def _received(arcs: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """``(id, held)``: each vertex's parts of what its followers ``passed``, added to any ``earlier`` rows."""
+    parts = arcs.selectExpr("neighbour AS id", f"{DAMPING}D * passed / follows AS held")
+    return add_up([parts, *earlier], ["id"])
+
+
+def _relayed(relays: Graph, error: float) -> DataFrame:
+    """``(id, passed)``: all that each relay passes on after the first round, which left it ``held``."""
+
     def work(block: Block, ids: pa.Array, edges: pa.Table) -> Columns:
         up, down = edges["up"].to_numpy(), edges["down"].to_numpy()
         source, target = np.append(block.a[up], block.b[down]), np.append(block.b[up], block.a[down])
-        part, total, held = DAMPING / np.bincount(source)[source], np.ones(block.size), np.ones(block.size)
+        follows, held, total = np.zeros((3, block.size))
+        for end, vertex in (("a", block.a), ("b", block.b)):
+            follows[vertex] = edges[f"follows_{end}"].to_numpy()
+            held[vertex] = edges[f"held_{end}"].to_numpy()
+        part = DAMPING / follows[source]
         while (passed := np.where(held > error, held, 0)).any():
             received = np.bincount(target, passed[source] * part, block.size)
-            total, held = total + received, held - passed + received
-        return {"id": ids, "followers": np.bincount(target, minlength=block.size), "total": total}
+            total, held = total + passed, held - passed + received
+        return {"id": ids, "passed": total}
 
-    pairs = usable_links(follows).groupBy(*ordered_pair("src", "dst"))
-    edges = pairs.agg(F.expr("any(src < dst) AS up"), F.expr("any(src > dst) AS down"))
-    components = Components(Graph(edges))
-    totals = components.map_bounded(work, "id {id}, followers bigint, total double")
+    components = Components(relays)
+    passed = components.map_bounded(work, "id {id}, passed double")
     if components.any_oversized:
-        totals = totals.unionByName(_totals_by_joins(components.oversized_graph, error))
-    totals, found = measure(totals, whole="sum(total)")
-    return totals.select("id", "followers", (F.col("total") / (found["whole"] or 1)).alias("influence"))
+        passed = passed.unionByName(_relayed_by_joins(components.oversized_graph, error))
+    return passed
 
 
-def _totals_by_joins(graph: Graph, error: float) -> DataFrame:
-    """Only vertices with something to pass on send, and each task sums what it has for a famous account."""
-    arcs = materialize(graph.arcs.where("IF(id < neighbour, up, down)").select("id", "neighbour"))
-    ends = [arcs.selectExpr("id", "1L AS follows"), arcs.selectExpr("neighbour AS id", "1L AS followers")]
-    state = materialize(add_up(ends, ["id"]).selectExpr("*", "1D AS total", "1D AS held"))
-    rounds, sends = Rounds(graph.spark), f"held > {error}D AND follows > 0"
+def _relayed_by_joins(graph: Graph, error: float) -> DataFrame:
+    """:func:`_relayed` for components of any size. Only vertices with something to pass on send."""
+    state = graph.edges.selectExpr("stack(2, a, held_a, b, held_b) AS (id, held)").distinct()
+    state = materialize(state.withColumn("passed", F.lit(0.0)))
+    rounds, sends = Rounds(graph.spark), f"held > {error}D"
+    leaving = f"IF({sends}, held, 0)"
     while True:
         with rounds.next():
-            parts = state.where(sends).selectExpr("id", f"{DAMPING}D * held / follows AS part")
-            received = graph.join_vertices(arcs, parts, "id")
-            received = received.selectExpr("neighbour AS id", "part AS total", "part AS held")
-            rest = state.withColumn("held", F.expr(f"IF({sends}, 0, held)"))
-            state, found = measure(add_up([rest, received], ["id"]), senders=f"count_if({sends})")
+            senders = state.where(sends).selectExpr("id", "held AS passed")
+            sent = graph.join_vertices(_followed(graph), senders, "id")
+            rest = state.selectExpr("id", f"held - {leaving} AS held", f"passed + {leaving} AS passed")
+            state, found = measure(_received(sent, rest), senders=f"count_if({sends})")
         if not found["senders"]:
-            return state.select("id", "followers", "total")
+            return state.select("id", "passed")

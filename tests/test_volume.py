@@ -10,12 +10,14 @@ from coterie import scratch
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
 from coterie.operators.components import Components
+from coterie.operators.influence import influence
 from coterie.operators.search import Search
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from tests import brute, laws
 from tests.support import (
     assert_rows,
     calls_of,
+    frame,
     graph_of,
     letters,
     overridden,
@@ -73,3 +75,13 @@ def test_credit_by_joins_keeps_no_row_per_root_and_vertex(spark, written):
     with overridden(spark, {TASK_EDGES: 200}):
         assert_rows(credit(), in_tasks)
     assert sum(table.rows for table in written if "root" in table.types) == 70
+
+
+def test_influence_takes_its_rounds_between_relays_alone(spark, written):
+    follows = [*pairwise("abcdefa"), *letters("ad da bs")] + [(f"fan {n}", "a") for n in range(100)]
+    links = frame(spark, follows, "src string, dst string")
+    with overridden(spark, {TASK_EDGES: 6, HOT_KEY_ROWS: 50}):
+        by_joins = rows_of(influence(links, 0.2))
+    assert sum(table.rows > 100 for table in written) <= 4
+    assert_rows(influence(links, 0.2), by_joins)
+    laws.check_influence(follows, by_joins, 0.2)
