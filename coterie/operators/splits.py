@@ -14,19 +14,25 @@ edge in it. The table has at most two rows per edge, however many steps there ar
 ``cut``        original edges between different pieces of the parent, each counted at one piece
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import scoped
+from coterie.functions.ids import ordered_pair
 from coterie.kernels.blocks import Block
+from coterie.kernels.halving import to_single_steps
 from coterie.kernels.removal import pieces_by_step
 from coterie.operators.components import Columns, Components, connected_components
 from coterie.operators.graph import Graph
+from coterie.operators.numbering import numbered_graph
 from coterie.operators.ordering import running_totals
-from coterie.operators.skew import spread_join
-from coterie.scratch import discard, materialize, measure
+from coterie.operators.skew import hot_keys, salted_join, spread_join
+from coterie.operators.tallies import add_up, stack
+from coterie.scratch import isolated, materialize, measure
+from coterie.settings import TASK_EDGES
 
 # A task puts its edges back one by one, so it gets fewer than the vectorised searches do.
 _BLOCK_EDGES = 50_000
@@ -63,81 +69,107 @@ def split_table(components: Components, schedule: DataFrame) -> DataFrame:
     tasks = components.graph.edge_count // _BLOCK_EDGES
     table = components.map_bounded(work, _SCHEMA, schedule, min_tasks=tasks)
     if components.any_oversized:
-        table = table.unionByName(_by_halving(components.oversized_edges(schedule)))
+        oversized = components.oversized_edges(schedule)
+        table = table.unionByName(isolated(schedule.sparkSession, partial(_by_halving, oversized)))
     return table
 
 
 def _by_halving(schedule: DataFrame) -> DataFrame:
-    """The split table of components of any size, in one pass of joins per bit of the last step.
-
-    Each row lies in a range of steps, and its ends ``u`` and ``v`` are the pieces that all edges
-    removed after that range would form. A pass halves every range: the later half's edges merge
-    pieces, and the rows of the earlier half move to the merged ones. Three kinds of row travel so:
+    """The split table of components of any size.
 
-    * an ``edge`` ends in its own step, between the pieces that its removal leaves;
-    * a ``vertex`` carries what one step takes from its squared degree to its piece in that step;
-    * a ``probe`` copies an edge and searches, bit by bit, for the step that separates its ends.
-    """
-    schedule, found = measure(schedule, last="max(step)")
+    Each row lies in a range of steps from ``low`` to ``high``, and its ends ``u`` and ``v`` are the pieces
+    that all edges removed after that range would form. A pass halves a range at the step of its median edge:
+    the later half's edges merge pieces, and the rows of the earlier half move to the merged ones.
 
-    def row(kind: str, u: str, v: str, step: str = "step", squares: str = "0L") -> list[str]:
-        alone = "named_struct('id', {}, 'size', 1L, 'volume', 0L)".format
-        columns = {"kind": f"'{kind}'", "step": step, "u": alone(u), "v": alone(v), "squares": squares}
-        return [f"{value} AS {name}" for name, value in columns.items()]
+    * An *edge* ends in its own ``step``, between the pieces that its removal leaves. It carries its part of
+      what that step takes from the squared degrees of its ends.
+    * An edge counts as ``cut`` in the step that separates its ends. If that turns out to be a later one, a
+      *probe* of step 0 takes the count over and goes on to search for it.
 
-    edges = schedule.selectExpr("component", *row("edge", "a", "b"))
-    probes = schedule.selectExpr(*row("probe", "a", "b", step="0L"))
-    vertices = remaining_degrees(schedule).selectExpr(
-        *row("vertex", "id", "id", squares="ends * (2 * degree + ends)")
+    Joins halve only the ranges that have several steps and do not fit a task. So the passes depend on how
+    many tasks the edges fill, not on the number of steps.
+    """
+    spark = schedule.sparkSession
+    graph, ids = numbered_graph(Graph(schedule))
+    rows, settled = materialize(_whole_range(graph, ids.numbered(graph.edges, "component"))), []
+    while True:
+        settled.append(rows.where("low = high"))
+        rows = rows.where("low < high")
+        middle = F.expr("greatest(approx_percentile(nullif(step, 0), 0.5, 100), low + 1) AS middle")
+        ranges = rows.groupBy("low").agg(F.count("*").alias("count"), middle)
+        large, found = measure(ranges.where(f"count > {TASK_EDGES.of(spark)}").drop("count"))
+        small = rows.join(F.broadcast(large), "low", "left_anti")
+        settled.append(materialize(small.groupBy("low").applyInArrow(to_single_steps, small.schema)))
+        if not found["count"]:
+            break
+        rows = isolated(spark, partial(_halve, rows.join(F.broadcast(large), "low"), ids.count))
+
+    rows = stack(settled)
+    ends = rows.selectExpr(
+        "component",
+        "low",
+        "step > 0 AS is_edge",
+        """stack(2, u, u_size, u_volume, u_squares, cut, v, v_size, v_volume, v_squares, 0L)
+           AS (piece, size, volume, squares, cut)""",
+    )
+    pieces = ends.groupBy("low", "piece").agg(
+        *[F.min(name).alias(name) for name in ("component", "size", "volume")],
+        F.expr("count_if(is_edge) AS ends"),
+        F.expr("sum(IF(is_edge, squares, 0)) AS squares"),
+        F.sum("cut").alias("cut"),
     )
-    rows = materialize(edges.unionByName(probes.union(vertices), allowMissingColumns=True))
-    for bit in reversed(range(found["last"].bit_length())):
-        outdated, rows = rows, materialize(_halve(rows, bit))
-        discard(outdated)
-
-    ends = rows.selectExpr("*", "posexplode(array(u, v)) AS (side, end)")
-    pieces = ends.groupBy("step", F.col("end.id").alias("piece"), "end.size", "end.volume").agg(
-        F.min("component").alias("component"),
-        F.expr("count_if(kind = 'edge') AS ends"),
-        F.expr("sum(IF(side = 0, squares, 0)) AS squares"),
-        F.expr("count_if(kind = 'probe' AND side = 0) AS cut"),
+    table = pieces.join(_merge_pieces(rows.where("step > 0"), ids.count), ["low", "piece"], "left")
+    table = table.selectExpr("component", "low AS step", "nvl(merged, piece) AS parent", "piece", *_FIGURES)
+    return ids.named(materialize(table), "component", "parent", "piece", at_most=2 * graph.edge_count)
+
+
+def _whole_range(graph: Graph, edges: DataFrame) -> DataFrame:
+    """The graph's ``edges`` in the range of all steps, after which every vertex is a piece of its own."""
+    squares = materialize(remaining_degrees(graph.edges).selectExpr("id", "step", "2 * degree + ends part"))
+    last = graph.edges.selectExpr("max(step)").first()[0]
+    columns = ["1L AS low", f"{last}L AS high", "bigint(step) AS step", "1L AS cut", "component"]
+    for vertex, end in zip("ab", "uv"):
+        at_end = squares.toDF(vertex, "step", f"{end}_squares")
+        edges = graph.join_vertices(edges, at_end, vertex, also_on=["step"])
+        columns += [f"{vertex} AS {end}", f"1L AS {end}_size", f"0L AS {end}_volume", f"{end}_squares"]
+    return edges.selectExpr(*columns)
+
+
+def _merge_pieces(edges: DataFrame, vertices: int) -> DataFrame:
+    """``(low, piece, merged)``: the components that the ``edges`` of each range form of several pieces."""
+    stride = f"{vertices + 1}L"
+    pairs = edges.where("u <> v").selectExpr(f"low * {stride} + u AS u", f"low * {stride} + v AS v")
+    return connected_components(Graph(pairs.select(*ordered_pair("u", "v")).distinct())).selectExpr(
+        f"id div {stride} AS low", f"id % {stride} AS piece", f"component % {stride} AS merged"
     )
-    parents = _merge_pieces(rows.where("kind = 'edge'").withColumn("span", F.col("step")))
-    return pieces.join(parents.toDF("step", "piece", "parent"), ["step", "piece"])
 
 
-def _merge_pieces(edges: DataFrame) -> DataFrame:
-    """``(span, piece, merged)``: the components that the ``edges`` of each span form."""
-    pairs = edges.selectExpr("span", "least(u.id, v.id) AS a", "greatest(u.id, v.id) AS b")
-    graph = Graph(pairs.select(scoped("span", "a"), scoped("span", "b")).distinct())
-    return connected_components(graph).selectExpr(
-        "id.scope AS span", "id.id AS piece", "component.id AS merged"
-    )
+def _halve(rows: DataFrame, vertices: int) -> DataFrame:
+    """Divide the ``rows`` between the steps before the ``middle`` of their range and those from there on."""
+    late, early = rows.where("step >= middle"), rows.where("step < middle")
+    both = "stack(2, u, u_size, u_volume, v, v_size, v_volume) AS (piece, size, volume)"
+    pieces = late.selectExpr("low", both).groupBy("low", "piece")
+    pieces = pieces.agg(F.min("size").alias("size"), F.expr("min(volume) + count(*) AS volume"))
+    pieces = pieces.join(_merge_pieces(late, vertices), ["low", "piece"], "left")
+    pieces, found = measure(pieces.withColumn("merged", F.coalesce("merged", "piece")))
+    merged = add_up([pieces.drop("piece")], ["low", "merged"])
+    moves = spread_join(pieces.drop("size", "volume"), merged, ["low", "merged"], at_most=found["count"])
+    moves = materialize(moves.select("low", "piece", "merged", "size", "volume"))
 
+    asked, moved = early, {}
+    for end in ("u", "v"):
+        figures = [end, f"{end}_size", f"{end}_volume"]
+        into = moves.toDF("low", end, *[f"new_{name}" for name in figures])
+        asked = salted_join(asked, into, ["low", end], hot_keys(early, ["low", end]), "left")
+        moved |= {name: f"coalesce(new_{name}, {name})" for name in figures}
 
-def _halve(rows: DataFrame, bit: int) -> DataFrame:
-    columns = rows.columns
-    is_late = f"bit_get(step, {bit}) = 1"
-    rows = rows.withColumn("span", F.shiftright("step", bit + 1))
-    late_edges = rows.where(f"kind = 'edge' AND {is_late}")
+    columns = [name for name in rows.columns if name != "middle"]
 
-    ends = late_edges.selectExpr("span", "inline(array(u, v))")
-    pieces = ends.groupBy("span", F.col("id").alias("piece"), "size", "volume").count()
-    pieces, found = measure(pieces.join(_merge_pieces(late_edges), ["span", "piece"]))
-    merged = pieces.groupBy("span", "merged").agg(
-        F.expr("named_struct('id', merged, 'size', sum(size), 'volume', sum(volume + count)) AS into")
-    )
-    moves = spread_join(pieces, merged, ["span", "merged"], at_most=found["count"])
-    moves = materialize(moves.select("span", "piece", "into"))
+    def row(where: str, **changed: str) -> str:
+        return f"IF({where}, struct({', '.join(f'{changed.get(n, n)} AS {n}' for n in columns)}), NULL)"
 
-    for end in ("u", "v"):
-        rows = spread_join(
-            rows.withColumn("piece", F.col(f"{end}.id")),
-            moves.withColumnRenamed("into", f"{end}_into"),
-            ["span", "piece"],
-            "left",
-        )
-    joined_late = "kind = 'probe' AND u_into.id = v_into.id"
-    rows = rows.withColumn("step", F.expr(f"IF({joined_late}, step + {1 << bit}L, step)"))
-    moved = {end: F.expr(f"IF({is_late}, {end}, coalesce({end}_into, {end}))") for end in ("u", "v")}
-    return rows.withColumns(moved).select(*columns)
+    joined = "coalesce(new_u = new_v, false)"
+    stays = row(f"step > 0 OR NOT {joined}", high="middle - 1", cut=f"IF({joined}, 0L, cut)", **moved)
+    probe = row(f"cut > 0 AND {joined}", low="middle", step="0L")
+    halves = asked.selectExpr(f"inline(array({stays}, {probe}))").where("low IS NOT NULL")
+    return halves.unionByName(late.withColumn("low", F.col("middle")).select(columns))

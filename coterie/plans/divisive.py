@@ -8,10 +8,12 @@ from coterie.operators import components, distances
 from coterie.operators.cohesion import tie_weakness
 from coterie.operators.comparison import compare_partitions
 from coterie.operators.divisive import DivisiveSearch
+from coterie.operators.numbering import numbered_graph
 from coterie.operators.partition import Partition
 from coterie.operators.recomputed import recomputed_communities
 from coterie.operators.tallies import stack
 from coterie.plans.inputs import copurchase_graph, friend_graph, label_partition, link_graph, visit_graph
+from coterie.scratch import materialize
 from coterie.sources.tables import read_table
 
 
@@ -74,8 +76,9 @@ def weak_tie_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It needs no shortest paths, so it also serves a giant component.
     """
-    search = DivisiveSearch(link_graph(spark, data_dir), score=lambda parts: tie_weakness(parts.graph))
-    return search.best_partition()
+    graph, ids = numbered_graph(link_graph(spark, data_dir))
+    search = DivisiveSearch(graph, score=lambda parts: tie_weakness(parts.graph))
+    return ids.named(materialize(search.best_partition()), "community", "id", at_most=ids.count)
 
 
 def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the large-scale plans write on their way: few passes, narrow rows, and the same answers."""
 
+import random
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import pytest
 from coterie import scratch
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
+from coterie.operators import splits
 from coterie.operators.components import Components
 from coterie.operators.influence import influence
 from coterie.operators.search import Search
@@ -85,3 +87,17 @@ def test_influence_takes_its_rounds_between_relays_alone(spark, written):
     assert sum(table.rows > 100 for table in written) <= 4
     assert_rows(influence(links, 0.2), by_joins)
     laws.check_influence(follows, by_joins, 0.2)
+
+
+def test_splits_by_joins_take_no_pass_per_bit_of_the_steps(spark, monkeypatch):
+    rng, edges = random.Random(3), random_edges(3, [40], 0.2)
+    steps = [(*edge, rng.choice([500, rng.randrange(1, 1_000)])) for edge in edges]
+    graph, schedule = graph_of(spark, edges), frame(spark, steps, "a string, b string, step bigint")
+    passes = calls_of("_halve", splits, patch=monkeypatch.setattr)
+    with overridden(spark, {TASK_EDGES: 100}):
+        by_joins = splits.split_table(Components(graph), schedule)
+    assert 1 <= len(passes) <= 3
+    in_tasks = splits.split_table(Components(graph), schedule)
+    assert_rows(by_joins.drop("cut"), rows_of(in_tasks.drop("cut")))
+    # An edge between two pieces may be counted at either.
+    assert_rows(*(rows_of(table.groupBy("step", "parent").sum("cut")) for table in (by_joins, in_tasks)))
