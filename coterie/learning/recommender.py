@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.memberships import Memberships
+from coterie.operators.numbering import Numbering
 from coterie.operators.ordering import top_per_group
 from coterie.operators.overlap import overlap_pairs
 from coterie.operators.similarity import nearest_users
@@ -21,15 +22,25 @@ SMOOTHING = 5
 def _best_offers(memberships: Memberships, users: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """The best ``k`` new items of the ``users``, each reading the ``lists`` of their items to ``depth``.
 
-    A list entry scores the chance that a user of its item also has the other one.
+    A list entry scores the chance that a user of its item also has the other one. A list travels to its
+    readers as one row, and is spelled out only there.
     """
-    model = lists.withColumnRenamed("user_id", "item_id").join(memberships.items, "item_id")
-    score = f"shared / (users + {SMOOTHING}) AS score"
-    model = materialize(model.selectExpr("item_id", "place", "other_id", score))
-    offers = memberships.join_items(memberships.join_users(memberships.pairs, users), model)
-    offers = offers.where("place <= depth").groupBy("user_id", F.col("other_id").alias("item_id"))
-    offers = offers.agg(F.expr("double(float(sum(score))) AS score"))
-    return materialize(_ranked(offers.join(memberships.pairs, ["user_id", "item_id"], "left_anti"), k))
+    model = lists.groupBy(F.col("user_id").alias("item_id"))
+    model = model.agg(F.expr("sort_array(collect_list((place, other_id, shared))) AS entries"))
+    model = memberships.items.join(model, "item_id", "left")
+    model = materialize(model.selectExpr("item_id", "users", "entries.other_id", "entries.shared"))
+    read = memberships.join_items(memberships.join_users(memberships.pairs, users), model)
+    parts = [f"coalesce(slice({name}, 1, int(depth)), array()) AS {name}" for name in ("other_id", "shared")]
+    read = read.selectExpr("user_id", "item_id", "users", *parts)
+    # One shuffle by user serves both the sums and the ranking, unless a user has too many lists for a task.
+    read = read.repartition("user_id") if memberships.frequent.heavy_users is None else read
+    own = "array(named_struct('other_id', item_id, 'shared', 0L))"
+    offers = read.selectExpr("user_id", "users", f"inline(concat({own}, arrays_zip(other_id, shared)))")
+    offers = offers.groupBy("user_id", F.col("other_id").alias("item_id")).agg(
+        F.expr(f"double(float(sum(shared / (users + {SMOOTHING})))) AS score"),
+        F.expr("min(shared) > 0 AS is_new"),
+    )
+    return materialize(_ranked(offers.where("is_new").drop("is_new"), k))
 
 
 def _ranked(offers: DataFrame, k: int) -> DataFrame:
@@ -45,6 +56,15 @@ def recommend(
     each list, and further down if that gives too few. Only where no related item is left do the most
     popular items fill up, with scores below zero.
     """
+    users, items = (Numbering(memberships.rows.select(key).distinct()) for key in ("user_id", "item_id"))
+    picks = _picks(memberships.numbered(users, items), k, min_items, related_items, min_common_users)
+    picks = items.named(materialize(picks), "item_id", at_most=users.count)
+    return users.named(picks, "user_id", at_most=k)
+
+
+def _picks(
+    memberships: Memberships, k: int, min_items: int, related_items: int, min_common_users: int
+) -> DataFrame:
     swapped = Memberships(memberships.pairs.selectExpr("item_id AS user_id", "user_id AS item_id"))
     lists = materialize(nearest_users(swapped, min_common_users, related_items))
     active = materialize(memberships.users.where(F.col("items") >= min_items))

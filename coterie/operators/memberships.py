@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import present
+from coterie.operators.numbering import Numbering
 from coterie.operators.skew import estimate_frequencies, salted_join, shard_counts
 from coterie.scratch import materialize, measure
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS
@@ -123,6 +124,12 @@ class Memberships:
         join = self.join_users if keys.columns == ["user_id"] else self.join_items
         return Memberships(join(self._distinct, keys, how), join(self.rows, keys, how), self.frequent)
 
+    def numbered(self, users: Numbering, items: Numbering) -> "Memberships":
+        """The same pairs, without further columns, between the numbers of their ``users`` and ``items``."""
+        rows = self.join_items(self.rows.select("user_id", "item_id"), items.table.toDF("item_id", "item"))
+        rows = self.join_users(rows.drop("item_id"), users.table.toDF("user_id", "member"))
+        return Memberships(rows.selectExpr("member AS user_id", "item AS item_id").distinct())
+
     def around(self, users: DataFrame) -> "Memberships":
         """The pairs that the overlaps of the ``users`` depend on; if they are few, those of their items."""
         if users.count() * self.frequent.typical_size > _FEW_USERS * self.frequent.row_count:

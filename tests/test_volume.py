@@ -10,6 +10,7 @@ import pytest
 from coterie import scratch
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
+from coterie.learning.recommender import recommend
 from coterie.operators import splits
 from coterie.operators.components import Components
 from coterie.operators.influence import influence
@@ -22,6 +23,7 @@ from tests.support import (
     frame,
     graph_of,
     letters,
+    memberships_of,
     overridden,
     random_edges,
     rows_in,
@@ -101,3 +103,9 @@ def test_splits_by_joins_take_no_pass_per_bit_of_the_steps(spark, monkeypatch):
     assert_rows(by_joins.drop("cut"), rows_of(in_tasks.drop("cut")))
     # An edge between two pieces may be counted at either.
     assert_rows(*(rows_of(table.groupBy("step", "parent").sum("cut")) for table in (by_joins, in_tasks)))
+
+
+def test_recommendations_are_worked_out_on_numbers(spark, written):
+    picks = recommend(memberships_of(spark, {"u": "ab", "v": "abc", "w": "abc"}), k=1, min_items=2)
+    assert_rows(picks, [("u", 1, "c", 0.5)])
+    assert text_cells([table for table in written if "sampled" not in table.types]) == 6
