@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
-from coterie.operators.tallies import add_up
+from coterie.operators.numbering import Numbering, numbered_graph
+from coterie.operators.tallies import add_up, stack
 from coterie.scratch import materialize
 
 # A declared link is stronger evidence than a shared business.
@@ -26,29 +27,43 @@ def predict_labels(
 
     A user whom no known label reaches gets the commonest one, or null if nothing is known.
     """
-    known = materialize(known.selectExpr("id", "label", "1D AS belief"))
+    known = materialize(known.select("id", "label"))
+    ids = Numbering(stack([graph.arcs.select("id"), memberships.rows.selectExpr("user_id AS id")]).distinct())
+    numbered = memberships.numbered(ids, Numbering(memberships.rows.select("item_id").distinct()))
+    asked = materialize(ids.table.join(wanted, "id", "left_semi").selectExpr("number AS id"))
+    votes = _votes(ids.numbered(known, "id"), asked, numbered_graph(graph, ids)[0], numbered, hops)
+
+    commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    best = votes.groupBy("id").agg(F.expr("min(struct(-float(vote), label)).label AS label"))
+    best, fallback = ids.named(best, "id", at_most=1), F.lit(commonest.label if commonest else None)
+    return wanted.join(best, "id", "left").select("id", F.coalesce("label", fallback).alias("predicted"))
+
+
+def _votes(
+    known: DataFrame, asked: DataFrame, graph: Graph, memberships: Memberships, hops: int
+) -> DataFrame:
+    """``(id, label, vote)`` after so many ``hops``, of which the last goes to the ``asked`` ids alone."""
+    known = materialize(known.withColumn("belief", F.lit(1.0)))
     degrees, customers = materialize(graph.degrees), materialize(memberships.items)
 
-    def votes_from(beliefs: DataFrame) -> DataFrame:
+    def votes_from(beliefs: DataFrame, arcs: DataFrame, pairs: DataFrame) -> DataFrame:
         voices = beliefs.join(degrees, "id").selectExpr(
-            "id", "label", f"{LINK_WEIGHT} * belief / sqrt(degree) AS vote"
+            "id AS neighbour", "label", f"{LINK_WEIGHT} * belief / sqrt(degree) AS vote"
         )
         visited = memberships.join_users(memberships.pairs, beliefs.withColumnRenamed("id", "user_id"))
         crowds = visited.groupBy("item_id", "label").agg(F.sum("belief").alias("belief"))
         crowds = crowds.join(customers, "item_id").selectExpr(
             "item_id", "label", f"belief / (users + {BUSINESS_SMOOTHING}) AS vote"
         )
-        by_link = graph.messages(voices).select("id", "label", "vote")
-        by_business = memberships.join_items(memberships.pairs, crowds)
+        by_link = graph.join_vertices(arcs, voices, "neighbour").select("id", "label", "vote")
+        by_business = memberships.join_items(pairs, crowds)
         return add_up([by_link, by_business.selectExpr("user_id AS id", "label", "vote")], ["id", "label"])
 
-    votes = votes_from(known)
+    beliefs = known
     for _ in range(hops - 1):
         guess = "vote / (1 + sum(vote) OVER (PARTITION BY id)) AS belief"
-        guesses = votes.selectExpr("id", "label", guess)
-        votes = votes_from(materialize(known.union(guesses)))
-
-    commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    best = votes.groupBy("id").agg(F.expr("min(struct(-float(vote), label)).label AS label"))
-    fallback = F.lit(commonest.label if commonest else None)
-    return wanted.join(best, "id", "left").select("id", F.coalesce("label", fallback).alias("predicted"))
+        guesses = votes_from(beliefs, graph.arcs, memberships.pairs).selectExpr("id", "label", guess)
+        beliefs = materialize(known.union(guesses))
+    arcs = graph.join_vertices(graph.arcs, asked, "id", "left_semi")
+    pairs = memberships.join_users(memberships.pairs, asked.toDF("user_id"), "left_semi")
+    return votes_from(beliefs, arcs, pairs)

@@ -10,6 +10,7 @@ import pytest
 from coterie import scratch
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
+from coterie.learning.interests import predict_labels
 from coterie.learning.recommender import recommend
 from coterie.operators import splits
 from coterie.operators.components import Components
@@ -109,3 +110,11 @@ def test_recommendations_are_worked_out_on_numbers(spark, written):
     picks = recommend(memberships_of(spark, {"u": "ab", "v": "abc", "w": "abc"}), k=1, min_items=2)
     assert_rows(picks, [("u", 1, "c", 0.5)])
     assert text_cells([table for table in written if "sampled" not in table.types]) == 6
+
+
+def test_interests_spread_over_numbers(spark, written):
+    known = frame(spark, [("a", "art"), ("f", "food")], "id string, label string")
+    wanted, visits = frame(spark, "bexz", "id string"), memberships_of(spark, {"f": "1", "x": "1"})
+    predicted = predict_labels(known, wanted, graph_of(spark, BARBELL), visits)
+    assert_rows(predicted, [("b", "art"), ("e", "food"), ("x", "food"), ("z", "art")])
+    assert not text_cells([table for table in written if "belief" in table.types], but="label")
