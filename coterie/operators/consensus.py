@@ -1,7 +1,8 @@
 """The communities that hold however the ties of label propagation fall (Lancichinetti and Fortunato, 2012).
 
 Every run breaks ties by its own order of the labels: that of the SHA-256 of ``<run>:<label>``. Starting from
-these digests instead of the ids, all runs are plain label propagation and share each round's joins.
+the ranks of these digests instead of the ids, all runs are plain label propagation. They share each round's
+joins, in which a vertex sends the labels of all runs as one array.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph, arcs_of
+from coterie.operators.numbering import numbered_graph
+from coterie.operators.ordering import with_place
 from coterie.operators.propagation import DEFAULT_ROUNDS, commonest_labels, require_rounds
 from coterie.scratch import Rounds, materialize
 
@@ -17,14 +20,24 @@ def edge_agreement(graph: Graph, runs: int, rounds: int = DEFAULT_ROUNDS) -> Dat
     """``(a, b, agreement)``: the share of the ``runs`` that give an edge's ends the same label."""
     if runs < 1:
         raise ValueError(f"a consensus takes at least one run, not {runs}")
-    starts, space = graph.vertices.selectExpr("id", f"explode(sequence(1, {runs})) run"), Rounds(graph.spark)
-    labels = starts.withColumn("label", F.expr("unhex(sha2(concat(run, ':', id), 256))"))
-    for _ in range(require_rounds(rounds)):
+    require_rounds(rounds)
+    (graph, ids), space = numbered_graph(graph), Rounds(graph.spark)
+    starts = ids.table.selectExpr("*", f"explode(sequence(1, {runs})) AS run")
+    starts = starts.selectExpr("unhex(sha2(concat(run, ':', id), 256)) AS digest", "number AS id", "run")
+    with space.next():
+        labels = materialize(_by_vertex(with_place(starts, ["run", "digest"], "label")))
+    for _ in range(rounds):
+        ballots = graph.inbox(labels).selectExpr("id", "posexplode(labels) AS (run, label)")
         with space.next():
-            labels = materialize(commonest_labels(graph.inbox(labels), by=["run"]))
-    by_run = materialize(labels.groupBy("id").agg(F.expr("sort_array(collect_list((run, label))) AS labels")))
+            labels = materialize(_by_vertex(commonest_labels(ballots, by=["run"])))
     agreeing = "size(filter(labels_a, (label, n) -> label = labels_b[n]))"
-    return graph.with_ends(by_run).selectExpr("a", "b", f"{agreeing} / {runs} AS agreement")
+    edges = materialize(graph.with_ends(labels).selectExpr("a", "b", f"{agreeing} / {runs} AS agreement"))
+    return ids.named(edges, "a", "b", at_most=graph.edge_count)
+
+
+def _by_vertex(labels: DataFrame) -> DataFrame:
+    """``(id, labels)``, in the order of the runs, from ``(id, run, label)`` rows."""
+    return labels.groupBy("id").agg(F.expr("sort_array(collect_list((run, label))).label AS labels"))
 
 
 def consensus_communities(graph: Graph, runs: int, rounds: int = DEFAULT_ROUNDS) -> DataFrame:

@@ -14,6 +14,7 @@ from coterie.learning.interests import predict_labels
 from coterie.learning.recommender import recommend
 from coterie.operators import splits
 from coterie.operators.components import Components
+from coterie.operators.consensus import edge_agreement
 from coterie.operators.influence import influence
 from coterie.operators.search import Search
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
@@ -118,3 +119,10 @@ def test_interests_spread_over_numbers(spark, written):
     predicted = predict_labels(known, wanted, graph_of(spark, BARBELL), visits)
     assert_rows(predicted, [("b", "art"), ("e", "food"), ("x", "food"), ("z", "art")])
     assert not text_cells([table for table in written if "belief" in table.types], but="label")
+
+
+def test_a_consensus_round_writes_one_row_per_vertex(spark, written):
+    edges = [*combinations("abcd", 2), ("x", "y")]
+    agreement = edge_agreement(graph_of(spark, edges), runs=20)
+    assert_rows(agreement, [(a, b, float(a != "x")) for a, b in edges])
+    assert sum(table.rows > len(edges) for table in written) == 1
