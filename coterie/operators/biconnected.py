@@ -13,6 +13,7 @@ from coterie.functions.ids import ordered_pair
 from coterie.operators.components import connected_components
 from coterie.operators.forests import rooted_forest, subtree_extremes
 from coterie.operators.graph import Graph
+from coterie.operators.numbering import numbered_graph
 from coterie.operators.ordering import with_place
 from coterie.operators.skew import spread_join, with_group_size
 from coterie.scratch import discard, isolated, materialize
@@ -21,32 +22,50 @@ from coterie.scratch import discard, isolated, materialize
 class BlockCutTree:
     """A graph's blocks, and the vertices that join them. ``block`` is a label that tells blocks apart.
 
-    ``edges`` holds ``(a, b, block)``. ``members`` holds ``(block, id, behind)``, where ``behind`` counts the
-    vertices that stay connected to ``id`` without the block's edges, itself included.
+    The many passes run on numbers; only the answers are turned back into ids.
     """
 
     def __init__(self, graph: Graph):
         self.graph = graph
+        graph, self._ids = numbered_graph(graph)
+        self._numbered = graph
         tree = rooted_forest(graph)
         edges = materialize(graph.with_ends(tree["id", "enter", "leave"], graph.edges["a", "b"]))
         blocks = isolated(graph.spark, lambda: self._blocks_above(tree, edges))
         later_ends = edges.selectExpr("a", "b", "IF(enter_a > enter_b, a, b) AS id")
-        self.edges = materialize(graph.join_vertices(later_ends, blocks, "id").drop("id"))
+        self._edges = materialize(graph.join_vertices(later_ends, blocks, "id").drop("id"))
 
         # Behind a member lies its subtree, or all for a block's top, less the subtrees that the block enters.
         subtrees = tree.join(blocks, "id").withColumn("below", F.expr("(leave - enter + 1) div 2"))
         ends = "stack(2, id, below, 0L, parent, size, below) AS (id, around, entered)"
         members = subtrees.selectExpr("block", ends).groupBy("block", "id")
-        self.members = materialize(members.agg(F.expr("min(around) - sum(entered) AS behind")))
+        self._members = materialize(members.agg(F.expr("min(around) - sum(entered) AS behind")))
         discard(tree, edges, blocks)
 
+    @property
+    def edges(self) -> DataFrame:
+        """``(a, b, block)``."""
+        return self._named(self._edges, "a", "b")
+
+    @property
+    def members(self) -> DataFrame:
+        """``(block, id, behind)``.
+
+        ``behind`` counts the vertices that stay connected to ``id`` without the block's edges, itself too.
+        """
+        return self._named(self._members, "id")
+
+    def _named(self, rows: DataFrame, *columns: str) -> DataFrame:
+        return self._ids.named(rows, *columns, at_most=self.graph.edge_count)
+
     def _blocks_above(self, tree: DataFrame, edges: DataFrame) -> DataFrame:
         """``(id, block)``: the block of the tree edge above each vertex but the roots."""
         seen = edges.selectExpr("stack(2, a, enter_b, b, enter_a) AS (id, step)").groupBy("id")
         seen = seen.agg(F.min("step").alias("low"), F.max("step").alias("high"))
         children = tree.where("parent IS NOT NULL").select("id", "parent")
         reach = subtree_extremes(tree.join(seen, "id")).join(children, "id")
-        climbing = self.graph.join_vertices(reach, tree.selectExpr("id parent", "enter", "leave"), "parent")
+        parents = tree.selectExpr("id AS parent", "enter", "leave")
+        climbing = self._numbered.join_vertices(reach, parents, "parent")
         climbing = climbing.where("low < enter OR high > leave").select(*ordered_pair("id", "parent"))
         across = edges.where("leave_a < enter_b OR leave_b < enter_a").select("a", "b")
         ties = Graph(climbing.union(across))
@@ -57,19 +76,20 @@ class BlockCutTree:
 
         A block is named by its smallest edge.
         """
-        names = self.edges.groupBy("block").agg(F.min(F.struct("a", "b")).alias("name"))
-        named = spread_join(self.members, names, ["block"], at_most=self.graph.edge_count + 1)
-        counted = with_group_size(named, "id", "blocks")
-        return counted.selectExpr("name.a AS block_a", "name.b AS block_b", "id", "blocks", "behind")
+        names = self._edges.groupBy("block").agg(F.min(F.struct("a", "b")).alias("name"))
+        names = self._named(materialize(names.select("block", "name.*")), "a", "b")
+        counted = materialize(self._named(materialize(with_group_size(self._members, "id", "blocks")), "id"))
+        named = spread_join(counted, names, ["block"], at_most=self.graph.edge_count + 1)
+        return named.selectExpr("a AS block_a", "b AS block_b", "id", "blocks", "behind")
 
     def taken_apart(self) -> tuple[Graph, DataFrame]:
         """The graph in which every block has its own copy of its members, and the table ``(copy, id)``.
 
         Its edges carry ``weight_a`` and ``weight_b``, the vertices behind either end.
         """
-        copies, edges = with_place(self.members, ["block", "id"], "copy"), self.edges
+        copies, edges = with_place(self._members, ["block", "id"], "copy"), self._edges
         for end in ("a", "b"):
             at_end = copies.toDF("block", end, f"weight_{end}", f"copy_{end}")
-            edges = self.graph.join_vertices(edges, at_end, end, also_on=["block"])
+            edges = self._numbered.join_vertices(edges, at_end, end, also_on=["block"])
         edges = edges.selectExpr("copy_a AS a", "copy_b AS b", "weight_a", "weight_b")
-        return Graph(edges), copies.select("copy", "id")
+        return Graph(edges), self._named(copies.select("copy", "id"), "id")

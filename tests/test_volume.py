@@ -13,6 +13,7 @@ from coterie.kernels.blocks import Block
 from coterie.learning.interests import predict_labels
 from coterie.learning.recommender import recommend
 from coterie.operators import splits
+from coterie.operators.biconnected import BlockCutTree
 from coterie.operators.components import Components
 from coterie.operators.consensus import edge_agreement
 from coterie.operators.influence import influence
@@ -126,3 +127,10 @@ def test_a_consensus_round_writes_one_row_per_vertex(spark, written):
     agreement = edge_agreement(graph_of(spark, edges), runs=20)
     assert_rows(agreement, [(a, b, float(a != "x")) for a, b in edges])
     assert sum(table.rows > len(edges) for table in written) == 1
+
+
+def test_blocks_are_found_on_numbers(spark, written):
+    tree = BlockCutTree(graph_of(spark, BARBELL))
+    assert text_cells(written) == 2 * len(BARBELL) + 6
+    assert_rows(tree.report(), brute.block_members(BARBELL))
+    assert_rows(tree.edges.select("a", "b"), BARBELL)
