@@ -14,6 +14,7 @@ from coterie.learning.interests import predict_labels
 from coterie.learning.recommender import recommend
 from coterie.operators import splits
 from coterie.operators.biconnected import BlockCutTree
+from coterie.operators.bridges import bridges
 from coterie.operators.components import Components
 from coterie.operators.consensus import edge_agreement
 from coterie.operators.influence import influence
@@ -134,3 +135,8 @@ def test_blocks_are_found_on_numbers(spark, written):
     assert text_cells(written) == 2 * len(BARBELL) + 6
     assert_rows(tree.report(), brute.block_members(BARBELL))
     assert_rows(tree.edges.select("a", "b"), BARBELL)
+
+
+def test_bridges_are_found_on_numbers(spark, written):
+    assert_rows(bridges(graph_of(spark, BARBELL)), [("c", "d", 3, 3)])
+    assert text_cells(written) == 2 * len(BARBELL) + 6
