@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import scoped
 from coterie.operators.comparison import agreement
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
+from coterie.operators.numbering import numbered_graph
 from coterie.operators.overlap import overlap_pairs
 from coterie.operators.propagation import propagate_labels
 from coterie.operators.similarity import shared_items, similarity_graph
@@ -38,11 +38,15 @@ def graph_summary(memberships: Memberships, threshold: int) -> DataFrame:
 
 
 def _threshold_graphs(memberships: Memberships, lowest: int, highest: int) -> Graph:
-    """The graphs of a range of thresholds as one, from a single overlap join. Ids carry their threshold."""
-    copies = overlap_pairs(memberships, lowest).selectExpr(
+    """The graphs of a range of thresholds as one, from a single overlap join.
+
+    A vertex is its user's number times ``highest + 1``, plus its threshold.
+    """
+    pairs, _ = numbered_graph(Graph(overlap_pairs(memberships, lowest).select("a", "b", "shared")))
+    copies = pairs.edges.selectExpr(
         "a", "b", f"explode(sequence({lowest}, int(least(shared, {highest})))) AS threshold"
     )
-    return Graph(copies.select(scoped("threshold", "a"), scoped("threshold", "b")))
+    return Graph(copies.selectExpr(*(f"{end} * {highest + 1} + threshold AS {end}" for end in "ab")))
 
 
 def threshold_stability(memberships: Memberships, lowest: int, highest: int) -> DataFrame:
@@ -51,7 +55,8 @@ def threshold_stability(memberships: Memberships, lowest: int, highest: int) ->
     They are compared on the users of the higher threshold, so one without edges has no row.
     """
     labels = propagate_labels(_threshold_graphs(memberships, lowest, highest))
-    labels = materialize(labels.selectExpr("id.scope AS threshold", "id.id AS id", "label.id AS label"))
+    users = [f"int(id % {highest + 1}) AS threshold", f"id div {highest + 1} AS id"]
+    labels = materialize(labels.selectExpr(*users, "label"))
     lower = labels.selectExpr("threshold + 1 AS threshold", "id", "label AS lower")
     figures = agreement(labels.join(lower, ["threshold", "id"]), "label", "lower", by=["threshold"])
     return figures.select("threshold", "users", "nmi", "ari")
@@ -61,12 +66,12 @@ def threshold_sweep(memberships: Memberships, lowest: int, highest: int) -> Data
     """``(threshold, vertices, edges, components, largest)`` for each threshold of the range."""
     graphs = _threshold_graphs(memberships, lowest, highest)
     sizes = connected_components(graphs).where("id = component")
-    components = sizes.groupBy(F.col("component.scope").alias("threshold")).agg(
+    components = sizes.groupBy(F.expr(f"int(component % {highest + 1}) AS threshold")).agg(
         F.sum("size").alias("vertices"),
         F.count("*").alias("components"),
         F.max("size").alias("largest"),
     )
-    edges = graphs.edges.selectExpr("a.scope AS threshold", "1L AS edges")
+    edges = graphs.edges.selectExpr(f"int(a % {highest + 1}) AS threshold", "1L AS edges")
     every = graphs.spark.range(lowest, highest + 1, numPartitions=1).selectExpr("int(id) AS threshold")
     return add_up([every, edges, components], ["threshold"]).select(
         "threshold", "vertices", "edges", "components", "largest"

@@ -18,6 +18,7 @@ from coterie.operators.bridges import bridges
 from coterie.operators.components import Components
 from coterie.operators.consensus import edge_agreement
 from coterie.operators.influence import influence
+from coterie.operators.overlap_reports import threshold_stability
 from coterie.operators.search import Search
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from tests import brute, laws
@@ -140,3 +141,10 @@ def test_blocks_are_found_on_numbers(spark, written):
 def test_bridges_are_found_on_numbers(spark, written):
     assert_rows(bridges(graph_of(spark, BARBELL)), [("c", "d", 3, 3)])
     assert text_cells(written) == 2 * len(BARBELL) + 6
+
+
+def test_the_graphs_of_all_thresholds_share_one_copy_of_the_ids(spark, written):
+    owned = dict.fromkeys("abc", "12345") | dict.fromkeys("xyz", "67890")
+    stability = threshold_stability(memberships_of(spark, owned), 2, 5)
+    assert_rows(stability, [(threshold, 6, 1.0, 1.0) for threshold in (3, 4, 5)])
+    assert text_cells([table for table in written if "sampled" not in table.types]) == 2 * 6 + 6
