@@ -17,6 +17,7 @@ from coterie.operators.biconnected import BlockCutTree
 from coterie.operators.bridges import bridges
 from coterie.operators.components import Components
 from coterie.operators.consensus import edge_agreement
+from coterie.operators.distances import landmark_distances
 from coterie.operators.influence import influence
 from coterie.operators.overlap_reports import threshold_stability
 from coterie.operators.search import Search
@@ -143,6 +144,14 @@ def test_bridges_are_found_on_numbers(spark, written):
     assert text_cells(written) == 2 * len(BARBELL) + 6
 
 
+def test_levels_by_joins_hold_numbers(spark, written):
+    with overridden(spark, {TASK_EDGES: 6}):
+        found = landmark_distances(graph_of(spark, BARBELL), landmarks=2)
+    near = brute.adjacency(BARBELL)
+    assert_rows(found, [(root, *hop) for root in "cd" for hop in brute.distances(near, root).items()])
+    assert not text_cells([table for table in written if "root" in table.types])
+
+
 def test_the_graphs_of_all_thresholds_share_one_copy_of_the_ids(spark, written):
     owned = dict.fromkeys("abc", "12345") | dict.fromkeys("xyz", "67890")
     stability = threshold_stability(memberships_of(spark, owned), 2, 5)
