@@ -4,6 +4,8 @@ Two kinds of step alternate until neither has more than a tolerance left to gain
 every community ties itself to its best partner and the graph is contracted along the ties. In a
 *move* step single vertices change to their best neighbouring community. Steps taken at the same
 time can undo each other, so one that fails to raise the modularity is repeated with fewer takers.
+
+The steps run on numbered vertices. Ties and takers are drawn by hashes of the ids that the numbers stand for.
 """
 
 from collections.abc import Callable
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from coterie.functions.ids import ordered_pair, uniform
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
+from coterie.operators.numbering import Numbering, numbered_graph
 from coterie.operators.partition import Partition
 from coterie.operators.propagation import propagate_labels
 from coterie.operators.skew import spread_join
@@ -46,42 +49,46 @@ def louvain_communities(graph: Graph, tolerance: float = 0.02) -> DataFrame:
 
 
 def _communities(graph: Graph, tolerance: float) -> DataFrame:
-    alone = graph.vertices.selectExpr("id", "id AS label")
     if not graph.edge_count:
-        return alone.toDF("id", "community")
+        return graph.vertices.selectExpr("id", "id AS community")
+    graph, ids = numbered_graph(graph)
+    alone = ids.table.selectExpr("number AS id", "number AS label")
     units = Graph(graph.edges.selectExpr("a", "b", "1L AS weight"))
-    best = _optimize(graph, _mergers(alone, units, graph.edge_count), tolerance)
+    best = _optimize(graph, ids, _mergers(alone, units, ids, graph.edge_count), tolerance)
     propagated = Partition(graph, propagate_labels(graph))
     if best.q < propagated.modularity().first().standard_q:
-        best = _optimize(graph, _connected_mergers(graph, propagated.labels), tolerance)
+        best = _optimize(graph, ids, _connected_mergers(graph, ids, propagated.labels), tolerance)
     names = best.labels.groupBy("label").agg(F.min("id").alias("community"))
-    return spread_join(best.labels, names, ["label"], at_most=best.count).select("id", "community")
+    names = ids.named(names, "community", at_most=1)
+    members = spread_join(best.labels, names, ["label"], at_most=best.count)
+    return ids.named(members.select("id", "community"), "id", at_most=1)
 
 
-def _optimize(graph: Graph, standing: _Standing, tolerance: float) -> _Standing:
+def _optimize(graph: Graph, ids: Numbering, standing: _Standing, tolerance: float) -> _Standing:
     def merge(before: _Standing, ties: DataFrame) -> _Standing:
         tied = Graph(ties.select(*ordered_pair("id", "target")).distinct())
         groups = materialize(connected_components(tied, before.proposals).drop("size").toDF("id", "label"))
         renames = groups.toDF("label", "merged")
         labels = spread_join(before.labels, renames, ["label"], at_most=graph.edge_count + 1)
         labels = materialize(labels.selectExpr("id", "merged AS label"))
-        return _mergers(labels, _contract(before.units, groups, "weight"), graph.edge_count)
+        return _mergers(labels, _contract(before.units, groups, "weight"), ids, graph.edge_count)
 
     def move(before: _Standing, moves: DataFrame) -> _Standing:
         moved = before.labels.join(moves.select("id", "target"), "id", "left")
-        return _moves(graph, moved.selectExpr("id", "coalesce(target, label) AS label"))
+        return _moves(graph, ids, moved.selectExpr("id", "coalesce(target, label) AS label"))
 
     while True:
-        merged = _moves(graph, _climb(standing, merge, 1.0, tolerance).labels)
-        moved = _climb(merged, move, 0.7, tolerance)
+        merged = _moves(graph, ids, _climb(standing, ids, merge, 1.0, tolerance).labels)
+        moved = _climb(merged, ids, move, 0.7, tolerance)
         if moved is merged:
             return merged
         # A vertex that left may have held its community together.
-        standing = _connected_mergers(graph, moved.labels)
+        standing = _connected_mergers(graph, ids, moved.labels)
 
 
 def _climb(
     standing: _Standing,
+    ids: Numbering,
     step: Callable[[_Standing, DataFrame], _Standing],
     share: float,
     tolerance: float,
@@ -96,8 +103,11 @@ def _climb(
         single = share * standing.count < 1
         if single:
             takers = offers.orderBy(F.desc("gain"), "id").limit(1)
+        elif share < 1:
+            drawn = ids.table.where(uniform("id", attempt) < share).selectExpr("number AS id")
+            takers = offers.join(drawn, "id", "left_semi")
         else:
-            takers = offers.where(uniform("id", attempt) < share)
+            takers = offers
         with Workspace(spark) as tried:
             after = step(standing, takers)
         if after.q > standing.q:
@@ -117,38 +127,43 @@ def _contract(graph: Graph, labels: DataFrame, weight: str) -> Graph:
     return Graph(between.agg(F.expr(f"sum({weight}) AS weight")))
 
 
-def _connected_mergers(graph: Graph, labels: DataFrame) -> _Standing:
+def _connected_mergers(graph: Graph, ids: Numbering, labels: DataFrame) -> _Standing:
     pieces = materialize(Partition(graph, labels).pieces().toDF("id", "label"))
-    return _mergers(pieces, _contract(graph, pieces, "1"), graph.edge_count)
+    return _mergers(pieces, _contract(graph, pieces, "1"), ids, graph.edge_count)
+
+
+def _lots(ids: Numbering, key: str) -> DataFrame:
+    """``(<key>, lot)``: for every number, the hash by which it wins a tie as a target."""
+    return ids.table.select(F.col("number").alias(key), F.xxhash64("id").alias("lot"))
 
 
-def _mergers(labels: DataFrame, communities: Graph, m: int) -> _Standing:
+def _mergers(labels: DataFrame, communities: Graph, ids: Numbering, m: int) -> _Standing:
     volumes = communities.arcs.groupBy("id").agg(F.expr(f"sum(weight) / {2 * m} AS volume"))
-    offers = communities.with_ends(volumes).selectExpr(
-        "stack(2, a, b, volume_a, b, a, volume_b) AS (id, target, volume)",
+    offers = communities.with_ends(materialize(volumes.join(_lots(ids, "id"), "id"))).selectExpr(
+        "stack(2, a, b, lot_b, volume_a, b, a, lot_a, volume_b) AS (id, target, lot, volume)",
         f"IF(a = b, weight / {2 * m}, 0) AS inside",
         f"IF(a = b, 0, weight / {m} - 2 * volume_a * volume_b) AS gain",
     )
     best = offers.groupBy("id").agg(
-        F.expr("max(struct(gain, xxhash64(target), target)) AS best"),
+        F.expr("max(struct(gain, lot, target)) AS best"),
         F.expr("sum(inside) - pow(max(volume), 2) AS q"),
     )
     return _standing(labels, communities, best.select("id", "best.target", "best.gain", "q"))
 
 
-def _moves(graph: Graph, labels: DataFrame) -> _Standing:
+def _moves(graph: Graph, ids: Numbering, labels: DataFrame) -> _Standing:
     m = graph.edge_count
     members = materialize(labels.join(graph.degrees.selectExpr("id", "double(degree) degree"), "id"))
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume")).join(_lots(ids, "label"), "label")
     members = materialize(spread_join(members, volumes, ["label"], at_most=m + 1))
     arcs = graph.with_ends(members).selectExpr(
-        """stack(2, a, degree_a, label_a, volume_a, label_b, volume_b,
-                    b, degree_b, label_b, volume_b, label_a, volume_a)
-           AS (id, degree, label, volume, target, target_volume)"""
+        """stack(2, a, degree_a, label_a, volume_a, label_b, volume_b, lot_b,
+                    b, degree_b, label_b, volume_b, label_a, volume_a, lot_a)
+           AS (id, degree, label, volume, target, target_volume, lot)"""
     )
     pull = f"count - degree * (target_volume - IF(target = label, degree, 0)) / {2 * m}"
     best = arcs.groupBy(*arcs.columns).count().groupBy("id", "degree", "volume").agg(
-        F.expr(f"max(struct({pull} AS pull, xxhash64(target), target)) AS best"),
+        F.expr(f"max(struct({pull} AS pull, lot, target)) AS best"),
         F.expr("sum(IF(target = label, count, 0)) AS inside"),
     )
     proposals = best.selectExpr(

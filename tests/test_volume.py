@@ -19,6 +19,7 @@ from coterie.operators.components import Components
 from coterie.operators.consensus import edge_agreement
 from coterie.operators.distances import landmark_distances
 from coterie.operators.influence import influence
+from coterie.operators.louvain import louvain_communities
 from coterie.operators.overlap_reports import threshold_stability
 from coterie.operators.search import Search
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
@@ -157,3 +158,8 @@ def test_the_graphs_of_all_thresholds_share_one_copy_of_the_ids(spark, written):
     stability = threshold_stability(memberships_of(spark, owned), 2, 5)
     assert_rows(stability, [(threshold, 6, 1.0, 1.0) for threshold in (3, 4, 5)])
     assert text_cells([table for table in written if "sampled" not in table.types]) == 2 * 6 + 6
+
+
+def test_modularity_is_climbed_on_numbers(spark, written):
+    assert_rows(louvain_communities(graph_of(spark, BARBELL)), zip("abcdef", "aaaddd"))
+    assert text_cells(written) == 2 * len(BARBELL) + 3 * 6
