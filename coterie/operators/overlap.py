@@ -166,4 +166,5 @@ def _add_half_withheld(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     shown = entries.where("code IS NOT NULL AND NOT is_withheld").selectExpr("user_id AS other", "code")
     questions = materialize(spread_join(sides, withheld, ["user_id"], at_most=found["count"]))
     hits = spread_join(questions, shown, ["other", "code"], "left_semi", found["count"])
-    return add_up([pairs.select(*pair, "shared"), hits.selectExpr(*pair, "1L AS shared")], pair)
+    exact, short = (pairs.where(which).select(*pair, "shared") for which in ("NOT overflow", "overflow"))
+    return exact.unionByName(add_up([short, hits.selectExpr(*pair, "1L AS shared")], pair))

@@ -56,13 +56,20 @@ def nearest_users(memberships: Memberships, threshold: int, k: int) -> DataFrame
 
 
 def _crowd(memberships: Memberships, threshold: int, ahead: int) -> DataFrame | None:
-    """The users whose ``threshold`` or more popular items equal those of ``ahead`` smaller users."""
+    """The users whose ``threshold`` or more popular items equal those of ``ahead`` smaller users.
+
+    Setting them aside takes several passes over all rows. So there is no crowd while users with equal
+    popular items make fewer pairs than there are rows.
+    """
     if memberships.frequent.popular_count < threshold:
         return None
-    pairs = memberships.with_popularity(memberships.without_heavy_users(memberships.pairs))
-    codes = F.sort_array(F.collect_list("code")).alias("codes")
-    users = pairs.where("code IS NOT NULL").groupBy("user_id").agg(codes)
+    rows = memberships.with_popularity(memberships.without_heavy_users(memberships.rows))
+    codes = F.sort_array(F.collect_set("code")).alias("codes")
+    users = rows.where("code IS NOT NULL").groupBy("user_id").agg(codes)
     users = materialize(users.where(F.size("codes") >= threshold))
+    pairs = users.groupBy("codes").count().selectExpr("sum(count * (count - 1D) / 2)").first()[0]
+    if (pairs or 0) <= memberships.frequent.row_count:
+        return None
     first = top_per_group(users, "codes", ["user_id"], ahead)
     crowd, found = measure(users.join(first, "user_id", "left_anti").select("user_id"))
     return crowd if found["count"] else None

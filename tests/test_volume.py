@@ -22,6 +22,7 @@ from coterie.operators.influence import influence
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.overlap_reports import threshold_stability
 from coterie.operators.search import Search
+from coterie.operators.similarity import nearest_users
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from tests import brute, laws
 from tests.support import (
@@ -163,3 +164,12 @@ def test_the_graphs_of_all_thresholds_share_one_copy_of_the_ids(spark, written):
 def test_modularity_is_climbed_on_numbers(spark, written):
     assert_rows(louvain_communities(graph_of(spark, BARBELL)), zip("abcdef", "aaaddd"))
     assert text_cells(written) == 2 * len(BARBELL) + 3 * 6
+
+
+@pytest.mark.parametrize(("twins", "is_set_aside"), [(5, False), (12, True)])
+def test_only_a_crowd_with_many_pairs_is_set_aside(spark, written, twins, is_set_aside):
+    names = [f"u{n:02}" for n in range(twins)]
+    with overridden(spark, {POPULAR_ITEM_ROWS: 3}):
+        nearest = nearest_users(memberships_of(spark, dict.fromkeys(names, "abc")), threshold=3, k=1)
+    assert_rows(nearest, [(name, 1, names[name == names[0]], 3) for name in names])
+    assert any(list(table.types) == ["user_id"] for table in written) == is_set_aside
