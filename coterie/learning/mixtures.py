@@ -2,21 +2,36 @@
 
 Each taste is a distribution over items and each user a mixture of tastes. In every pass a pair is
 divided anew among the tastes, judging by all other pairs of its user and of its item (collapsed
-variational inference; Asuncion et al., 2009). Both sides of the model stay distributed tables, so
-neither the users nor the items have to fit in memory.
+variational inference; Asuncion et al., 2009).
+
+The pairs are dealt once into blocks of bounded size, and their parts stay cached there. A pass shuffles only
+the counts of the users and items that lie in several blocks. Users of one community share a block, so that
+these are few; the model is the same however the pairs are dealt.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coterie.kernels.mixtures import answered, at_home, divided, reported, slots_of, started
+from coterie.operators.blockwise import Blocks, Held
+from coterie.operators.graph import Graph
 from coterie.operators.memberships import Memberships
-from coterie.operators.tallies import add_up
-from coterie.scratch import discard, materialize, measure
+from coterie.operators.propagation import propagate_labels
+from coterie.operators.skew import spread_join
+from coterie.scratch import isolated, materialize, measure
+from coterie.settings import POPULAR_ITEM_ROWS, TASK_EDGES
 
 # Imagined extra pairs per taste, which keep a user or item with few pairs from being too certain.
 USER_SMOOTHING = 0.05
 ITEM_SMOOTHING = 0.01
 
+# With its parts, a pair takes about as much of a task as this many edges do.
+_PAIR_WEIGHT = 4
+
+# The rounds of label propagation that bring the users of a community together.
+_LAYOUT_ROUNDS = 13
+
 
 class TasteModel:
     """The model with ``tastes`` tastes after ``iterations`` passes over the pairs."""
@@ -24,48 +39,51 @@ class TasteModel:
     def __init__(self, memberships: Memberships, tastes: int, iterations: int):
         if tastes < 1:
             raise ValueError(f"the model needs at least one taste, not {tastes}")
-        self._memberships = memberships
-        self._names = [f"t{taste}" for taste in range(tastes)]
-        self._count(self._first_parts())
+        spark, self._names = memberships.rows.sparkSession, [f"t{taste}" for taste in range(tastes)]
+        blocks = self._blocks = Blocks.for_rows(spark, _PAIR_WEIGHT * memberships.frequent.row_count)
+        self._slots = isolated(spark, lambda: _slots(_placed(memberships, blocks.count), tastes))
+        self._item_count = self._homes("item").count()
+        guests = self._slots.where("home IS NOT NULL").select("block", "slot", "home", "home_slot")
+        guests, pairs = self._dealt(guests), self._first_parts()
+        self._count(pairs)
         for _ in range(iterations):
-            outdated = (self._parts, self._counts)
-            self._count(self._next_parts())
-            discard(*outdated)
-
-    def _first_parts(self) -> DataFrame:
-        """Users who have much in common tend to share their min-hash, and so their first taste."""
-        pairs = self._memberships.pairs
-        first = F.expr(f"pmod(min(xxhash64(item_id)), {len(self._names)}) AS first")
-        parts = [f"float(first = {taste}) AS {name}" for taste, name in enumerate(self._names)]
-        started = self._memberships.join_users(pairs, pairs.groupBy("user_id").agg(first))
-        return started.selectExpr("user_id", "item_id", *parts)
-
-    def _next_parts(self) -> DataFrame:
-        rows = self._memberships.join_users(self._parts, self._side("user"))
-        rows = self._memberships.join_items(rows, self._side("item"))
-        odds = [
-            f"({name}_user - {name} + {USER_SMOOTHING}D) * ({name}_item - {name} + {ITEM_SMOOTHING}D)"
-            f" / {self._total(name)} AS {name}"
-            for name in self._names
-        ]
-        rows = rows.selectExpr("user_id", "item_id", *odds)
-        rows = rows.withColumn("odds", F.expr(" + ".join(self._names)))
-        return rows.selectExpr("user_id", "item_id", *[f"float({n} / odds) AS {n}" for n in self._names])
-
-    def _count(self, parts: DataFrame) -> None:
-        self._parts = materialize(parts)
-        sides = self._parts.selectExpr(
-            "stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *self._names
-        )
-        totals = {name: f"sum(IF(side = 'item', {name} + {ITEM_SMOOTHING}D, 0))" for name in self._names}
-        self._counts, self._totals = measure(add_up([sides], ["side", "id"]), **totals)
+            outdated, pairs = pairs, self._next_parts(pairs, guests)
+            self._count(pairs)
+            outdated.release()
+        schema = ", ".join(["block bigint", "slot bigint", *[f"{name} double" for name in self._names]])
+        counts = blocks.table(at_home, pairs, self._reports(pairs, guests), guests, schema=schema)
+        self._counts = materialize(counts)
+        pairs.release()
+
+    def _dealt(self, rows: DataFrame) -> Held:
+        """The ``rows`` in the blocks that their first column names."""
+        return self._blocks.deal(rows, lambda columns: (columns[0], columns[1:]), len(rows.columns) - 1)
+
+    def _first_parts(self) -> Held:
+        rows, tastes = self._slots.selectExpr("block", "slot", "explode(items)", "first"), len(self._names)
+        return self._blocks.keep(lambda _, pairs: started(pairs, tastes), self._dealt(rows))
+
+    def _next_parts(self, pairs: Held, guests: Held) -> Held:
+        reports, figures = self._reports(pairs, guests), (self._totals, (USER_SMOOTHING, ITEM_SMOOTHING))
+        answers = self._blocks.send(answered, pairs, reports, width=1 + len(self._names))
+        return self._blocks.keep(lambda _, *inputs: divided(*inputs, *figures), pairs, reports, answers)
+
+    def _reports(self, pairs: Held, guests: Held) -> Held:
+        return self._blocks.send(reported, pairs, guests, width=3 + len(self._names))
+
+    def _count(self, pairs: Held) -> None:
+        sums = self._blocks.total(lambda _, own: own["parts"].sum(axis=1, dtype=np.float64), pairs)
+        self._totals = sums + ITEM_SMOOTHING * self._item_count
+
+    def _homes(self, side: str) -> DataFrame:
+        return self._slots.where(f"home IS NULL AND {side}_id IS NOT NULL")
 
     def _side(self, side: str) -> DataFrame:
-        counts = self._counts.where(F.col("side") == side)
-        return counts.selectExpr(f"id AS {side}_id", *[f"{name} AS {name}_{side}" for name in self._names])
+        counts = self._homes(side).join(self._counts, ["block", "slot"])
+        return counts.selectExpr(f"{side}_id", *[f"{name} AS {name}_{side}" for name in self._names])
 
     def _total(self, name: str) -> str:
-        return f"{self._totals[name] or 1}D"
+        return f"{float(self._totals[self._names.index(name)]) or 1}D"
 
     @property
     def users(self) -> DataFrame:
@@ -80,3 +98,61 @@ class TasteModel:
         """``(item_id, chances)``: each item's probability under each taste."""
         chances = [f"({name}_item + {ITEM_SMOOTHING}D) / {self._total(name)}" for name in self._names]
         return self._side("item").selectExpr("item_id", f"array({', '.join(chances)}) AS chances")
+
+
+def _placed(memberships: Memberships, blocks: int) -> DataFrame:
+    """``(block, user_id, item_id)`` for all rows. Only a heavy user's lie in several blocks."""
+    rows = memberships.rows.select("user_id", "item_id")
+    if blocks == 1:
+        return rows.selectExpr("0L AS block", "*")
+    heavy, ordinary = memberships.frequent.heavy_users, memberships.without_heavy_users(rows)
+    circles = _circles(memberships.with_popularity(ordinary).where("code IS NULL"))
+    placed = ordinary.join(circles, _vertex("user_id") == F.col("id"), "left")
+    placed = placed.selectExpr("coalesce(circle, xxhash64(user_id)) AS circle", *rows.columns)
+    if heavy is not None:
+        spread = rows.join(F.broadcast(heavy), "user_id", "left_semi")
+        placed = placed.union(spread.select(F.xxhash64("item_id"), *rows.columns))
+    return placed.selectExpr(f"pmod(circle, {blocks}) AS block", *rows.columns)
+
+
+def _vertex(column: str) -> Column:
+    """A short number for an id. Two ids that share one merely share a block."""
+    return F.pmod(F.xxhash64(column), F.lit(2**31))
+
+
+def _circles(rows: DataFrame) -> DataFrame:
+    """``(id, circle)``: the communities of the users' vertices, cut into pieces of a quarter of a block."""
+    spark = rows.sparkSession
+    edges = rows.select(_vertex("user_id").alias("a"), (_vertex("item_id") + 2**31).alias("b"))
+    edges = edges.repartition("a").distinct().selectExpr("*", "count(*) OVER (PARTITION BY a) AS pairs")
+    # Like a popular item, a user with very many items would tie all communities together.
+    graph = Graph(edges.where(F.col("pairs") <= POPULAR_ITEM_ROWS.of(spark)))
+    users = graph.edges.selectExpr("a AS id", "pairs").distinct()
+    users, found = measure(users.join(propagate_labels(graph, _LAYOUT_ROUNDS), "id"))
+    pieces = F.expr(f"ceil(sum(pairs) * {4 * _PAIR_WEIGHT} / {TASK_EDGES.of(spark)}) AS pieces")
+    users = spread_join(users, users.groupBy("label").agg(pieces), ["label"], at_most=found["count"])
+    return users.selectExpr("id", "xxhash64(label, id % pieces) AS circle")
+
+
+def _slots(placed: DataFrame, tastes: int) -> DataFrame:
+    """The users and items of each block. ``home`` is null in the block with most of their pairs.
+
+    Users who have much in common tend to share their min-hash, and so their ``first`` taste.
+    """
+    types = dict(placed.dtypes)
+    schema = (
+        f"user_id {types['user_id']}, pairs bigint, lowest bigint, items array<int>,"
+        f" item_id {types['item_id']}, block bigint, slot bigint"
+    )
+    hashed = placed.repartition("block").withColumn("hashed", F.xxhash64("item_id"))
+    everywhere = "OVER (PARTITION BY user_id, item_id)"
+    slots = hashed.groupBy("block").applyInArrow(slots_of, schema).selectExpr(
+        "*",
+        f"max(struct(pairs, block, slot)) {everywhere} AS most",
+        f"pmod(min(lowest) {everywhere}, {tastes}) AS first",
+    )
+    return slots.selectExpr(
+        "* EXCEPT (pairs, lowest, most)",
+        "nullif(most.block, block) AS home",
+        "IF(most.block = block, NULL, most.slot) AS home_slot",
+    )

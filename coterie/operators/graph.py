@@ -91,6 +91,11 @@ class Graph:
         # The list goes into the scratch folder of the edges, whichever scope first asks for it.
         return self._origin.copy().run(hot_keys, self.arcs, ["id"], self.edge_count)
 
+    @property
+    def has_hubs(self) -> bool:
+        """Whether some vertex has too many neighbours for one task."""
+        return self._hubs is not None
+
     def join_vertices(
         self, rows: DataFrame, values: DataFrame, on: str, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:

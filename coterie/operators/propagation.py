@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coterie.kernels.votes import block_of, elected, told, voters_of
+from coterie.operators.blockwise import Blocks
+from coterie.operators.components import is_small
 from coterie.operators.graph import Graph
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize
@@ -49,6 +52,9 @@ def propagate_labels(
 ) -> DataFrame:
     """``(id, label)`` after ``rounds``, starting from the ids. ``weight`` names an edge column."""
     require_rounds(rounds)
+    is_plain = weight is None and dict(graph.edges.dtypes)["a"] == "bigint"
+    if is_plain and not is_small(graph) and not graph.has_hubs:
+        return _propagate_in_blocks(graph, rounds)
     labels = first_labels(graph, weight)
     for finished in range(1, rounds):
         if finished % _ROUNDS_PER_PLAN == 0:
@@ -57,6 +63,22 @@ def propagate_labels(
     return labels
 
 
+def _propagate_in_blocks(graph: Graph, rounds: int) -> DataFrame:
+    """The same rounds between numbers, with the arcs shuffled once and then only bare labels."""
+    blocks = Blocks.for_rows(graph.spark, 2 * graph.edge_count)
+    count = blocks.count
+    arcs = blocks.deal(graph.arcs["id", "neighbour"], lambda rows: (block_of(rows[0], count), rows), width=2)
+    voters, ballots = blocks.keep(lambda _, rows: voters_of(rows, count), arcs), []
+    for _ in range(1, rounds):
+        ballots = [blocks.send(told, voters, *ballots, width=2)]
+    schema = "id bigint, label bigint"
+    labels = blocks.table(lambda _, *last: (last[0]["ids"], elected(*last)), voters, *ballots, schema=schema)
+    try:
+        return materialize(labels)
+    finally:
+        voters.release()
+
+
 def spread_seeds(graph: Graph, seeds: DataFrame, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """``(id, label, seeded)`` when only the ``(id, label)`` seeds start with a label and keep it.
 

@@ -11,6 +11,7 @@ from coterie import scratch
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
 from coterie.learning.interests import predict_labels
+from coterie.learning.mixtures import ITEM_SMOOTHING, USER_SMOOTHING, TasteModel
 from coterie.learning.recommender import recommend
 from coterie.operators import splits
 from coterie.operators.biconnected import BlockCutTree
@@ -18,9 +19,12 @@ from coterie.operators.bridges import bridges
 from coterie.operators.components import Components
 from coterie.operators.consensus import edge_agreement
 from coterie.operators.distances import landmark_distances
+from coterie.operators.graph import Graph
 from coterie.operators.influence import influence
 from coterie.operators.louvain import louvain_communities
+from coterie.operators.memberships import Memberships
 from coterie.operators.overlap_reports import threshold_stability
+from coterie.operators.propagation import propagate_labels
 from coterie.operators.search import Search
 from coterie.operators.similarity import nearest_users
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
@@ -173,3 +177,31 @@ def test_only_a_crowd_with_many_pairs_is_set_aside(spark, written, twins, is_set
         nearest = nearest_users(memberships_of(spark, dict.fromkeys(names, "abc")), threshold=3, k=1)
     assert_rows(nearest, [(name, 1, names[name == names[0]], 3) for name in names])
     assert any(list(table.types) == ["user_id"] for table in written) == is_set_aside
+
+
+def test_tastes_are_learned_without_writing_the_parts_of_pairs(spark, written):
+    rng = random.Random(5)
+    visits = [(user, user % 2 * 9 + rng.randrange(12)) for user in range(30) for _ in range(7)]
+    visits += [(30, item) for item in range(21)] * 2
+    table = frame(spark, visits, "user_id bigint, business_id bigint")
+    with overridden(spark, {TASK_EDGES: 400, HOT_KEY_ROWS: 40}):
+        model = TasteModel(Memberships.from_table(table), tastes=3, iterations=2)
+    assert sum(table.rows for table in written if "t0" in table.types) == 31 + 21
+
+    users, items, hashes = np.array(rows_of(table.distinct().selectExpr("*", "xxhash64(business_id)"))).T
+    parts = np.eye(3)[[hashes[users == user].min() % 3 for user in users]]
+    for _ in range(3):
+        by_user = np.eye(31)[users].T @ parts + USER_SMOOTHING
+        by_item = np.eye(21)[items].T @ parts + ITEM_SMOOTHING
+        odds = (by_user[users] - parts) * (by_item[items] - parts) / by_item.sum(axis=0)
+        parts = np.float32(odds / odds.sum(axis=1, keepdims=True))
+    mixtures, chances = ([row for _, row in sorted(rows_of(side))] for side in (model.users, model.items))
+    np.testing.assert_allclose(mixtures, by_user / by_user.sum(axis=1, keepdims=True), rtol=1e-6)
+    np.testing.assert_allclose(chances, by_item / by_item.sum(axis=0), rtol=1e-6)
+
+
+def test_labels_of_numbers_are_the_same_in_blocks(spark):
+    edges = [sorted(int(end, 16) - 2**39 for end in edge) for edge in random_edges(6, [40, 25, 2], 0.15)]
+    with overridden(spark, {TASK_EDGES: 100}):
+        labels = propagate_labels(Graph(frame(spark, edges, "a bigint, b bigint")))
+    assert_rows(labels, brute.propagate(list(map(tuple, edges))).items())
