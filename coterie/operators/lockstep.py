@@ -15,13 +15,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coterie.kernels.groups import closed_sets
 from coterie.operators.memberships import Memberships
+from coterie.operators.numbering import stand_ins
 from coterie.operators.ordering import top_per_group, with_place
-from coterie.operators.skew import counted_join, spread_join
+from coterie.operators.skew import counted_join, hot_keys, spread_join, with_shard_counts
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
 from coterie.settings import LIST_ITEMS, TASK_EDGES
@@ -52,17 +53,31 @@ def with_formation_times(groups: DataFrame, memberships: Memberships, min_users:
     The ``memberships`` tell ``since`` when a user has an item. A member joined on getting the last of the
     group's items. The group formed when ``min_users`` had joined, and last grew when all had.
     """
-    groups = groups.select(F.sha2(F.to_json("items"), 256).alias("group_id"), "*")
-    groups, found = measure(groups, largest="coalesce(max(size(members)), 0)")
-    seats = groups.selectExpr("group_id", "explode(members) AS user_id")
-    items = groups.selectExpr("group_id", "explode(items) AS item_id")
-    held = spread_join(seats, items, ["group_id"], at_most=found["largest"])
-    held = spread_join(held, memberships.pairs, ["user_id", "item_id"], at_most=found["count"])
-    joined = materialize(held.groupBy("group_id", "user_id").agg(F.max("since").alias("since")))
-    founders = top_per_group(joined, "group_id", ["since"], min_users)
-    for name, members in (("formed_at", founders), ("grown_at", joined)):
-        groups = groups.join(members.groupBy("group_id").agg(F.max("since").alias(name)), "group_id")
-    return groups
+    numbered = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+    joined = materialize(_joining_times(numbered, memberships.rows))
+    founders = top_per_group(joined, "group", ["since"], min_users).withColumnRenamed("since", "founded")
+    times = stack([founders, joined]).groupBy("group")
+    times = times.agg(F.max("founded").alias("formed_at"), F.max("since").alias("grown_at"))
+    name = F.sha2(F.to_json("items"), 256).alias("group_id")
+    return numbered.join(times, "group").select(name, *groups.columns, "formed_at", "grown_at")
+
+
+def _joining_times(groups: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(group, since)`` for each member. A group's items reach a member's ``entries`` as one row."""
+    short = stand_ins(entries.select("item_id"))
+    seats = groups.withColumn("items", F.transform("items", short))
+    seats = seats.selectExpr("group", "explode(members) AS user_id", "items")
+    rows = stack([seats, entries.select("user_id", F.array(short(F.col("item_id"))).alias("items"), "since")])
+    by = ["user_id"]
+    if (hot := hot_keys(rows, by)) is not None:
+        shard, by = "pmod(xxhash64(item), _shards)", ["user_id", "shard"]
+        shards = F.expr(f"explode(array_distinct(transform(items, item -> {shard})))")
+        rows = with_shard_counts(rows, hot).withColumn("shard", shards)
+        rows = rows.withColumn("items", F.expr(f"filter(items, item -> {shard} = shard)"))
+    rows = rows.repartition(*by).selectExpr(*by, "group", "since", "explode(items) AS item")
+    rows = rows.withColumn("since", F.max("since").over(Window.partitionBy(*by, "item")))
+    members = rows.where(F.col("group").isNotNull()).groupBy("group", "user_id")
+    return members.agg(F.max("since").alias("since")).drop("user_id")
 
 
 def _groups(

@@ -34,10 +34,14 @@ def pair_rows(table: DataFrame, user: str = "user_id", item: str = "business_id"
     return usable_rows(table, user, item).select(user, item).toDF("user_id", "item_id")
 
 
+def timed_rows(visits: DataFrame, time: Column) -> DataFrame:
+    """``(user_id, item_id, since)``: the usable rows of ``visits`` with their ``time``. Repeats stay."""
+    return usable_rows(visits).select("user_id", F.col("business_id").alias("item_id"), time.alias("since"))
+
+
 def first_seen(visits: DataFrame, time: Column) -> DataFrame:
     """``(user_id, item_id, since)``: each user-business pair of ``visits`` with its least ``time``."""
-    pairs = usable_rows(visits).groupBy("user_id", F.col("business_id").alias("item_id"))
-    return pairs.agg(F.min(time).alias("since"))
+    return timed_rows(visits, time).groupBy("user_id", "item_id").agg(F.min("since").alias("since"))
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,11 @@ A number takes a fraction of the bytes of a text id, and Spark groups numbers wi
 numbers run from 1 in the order of the ids, so that every comparison and every tie falls as it would have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coterie.operators.graph import Graph
 from coterie.operators.ordering import with_place
@@ -27,6 +28,16 @@ def translated(rows: DataFrame, words: DataFrame, columns: Sequence[str], at_mos
     return result.select(*rows.columns)
 
 
+def stand_ins(ids: DataFrame) -> Callable[[Column], Column]:
+    """A function that gives each value of the one column of ``ids`` a short stand-in of its own.
+
+    Stand-ins take no join, but have no order and no way back. They are hashes, checked to be distinct;
+    should two ids share one, all ids stand for themselves.
+    """
+    clashes = ids.toDF("id").distinct().groupBy(F.xxhash64("id")).count().where("count > 1")
+    return (lambda column: F.xxhash64(column)) if clashes.isEmpty() else (lambda column: column)
+
+
 class Numbering:
     """The distinct, non-null values of the one column of ``ids``. ``table`` holds ``(id, number)``."""
 

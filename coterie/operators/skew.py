@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.scratch import measure
@@ -21,6 +21,9 @@ _SAMPLED_PER_KEY = 64
 STRIPE_ROWS = 1_024
 MAX_STRIPES = 128
 
+# A sieve is broadcast as at most this many words of 64 bits.
+_SIEVE_WORDS = 2**17
+
 
 def estimate_frequencies(rows: DataFrame, groupings: Sequence[Sequence[str]], limit: int) -> DataFrame:
     """The keys of each grouping with their ``sampled`` rows and a ``frequency``, good from ``limit`` up.
@@ -94,6 +97,31 @@ def counted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], count: s
     return salted_join(rows, lookup, on, hot if found["count"] else None)
 
 
+def sieved(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` is in the one column of ``keys``, and some others.
+
+    The keys' hashes set bits in a table of bounded size, so most other rows are dropped without a shuffle.
+    """
+
+    def spot(key: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(key.cast(rows.schema[column].dataType), F.lit("sieve"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), bit
+
+    word, bit = spot(F.col(keys.columns[0]))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = spot(F.col(column))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
+def with_shard_counts(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Add the ``_shards`` that each row's key needs, which is 1 unless it is ``hot``."""
+    if hot is None:
+        return rows.withColumn("_shards", F.lit(1))
+    return rows.join(F.broadcast(hot), hot.columns[:-1], "left").fillna(1, "_shards")
+
+
 def with_group_size(rows: DataFrame, key: str, name: str = "size") -> DataFrame:
     """Add the number of rows that share each row's ``key``, without gathering a group."""
     rows, found = measure(rows)

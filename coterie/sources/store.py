@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coterie.operators.skew import spread_join
+from coterie.operators.skew import hot_keys, salted_join, sieved
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
 from coterie.sources.paths import finished_folders, first_match, locate
@@ -24,6 +24,9 @@ CHANGES_PER_SNAPSHOT = 16
 # Changes to less than this share of the rows are folded into one set, and the snapshot is left alone.
 _FOLDED_SHARE = 0.25
 
+# A power of two, like every number of buckets.
+_SLICES = 2_048
+
 
 class _Layout(NamedTuple):
     """How a version is divided. Its one subfolder bears these figures in its name."""
@@ -80,28 +83,54 @@ class KeyedTable:
         ``touching`` has one column, of values of the first key. Only their buckets are then read.
         """
         versions = list(self._current(before).items())
+        return self._merged(self._scans(versions, touching), len(versions))
+
+    def near(self, keys: DataFrame, before: int | None = None, outdated: bool = False) -> DataFrame:
+        """The rows of :meth:`lookup` and some others of :meth:`read`, which takes no shuffle by the ``keys``.
+
+        With ``outdated``, rows that were since replaced or removed may come too, which saves another.
+        """
+        versions = list(self._current(before).items())
+        scans = [sieved(scan, self.keys[0], keys) for scan in self._scans(versions, keys)]
+        return stack(scans).select(*self.columns) if outdated else self._merged(scans, len(versions))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of :meth:`read` whose first key is in the one column of ``keys``."""
+        versions, keys = list(self._current(before).items()), keys.toDF(self.keys[0])
+        rows = stack(self._scans(versions, keys))
+        hot = hot_keys(rows, keys.columns, self.row_bound(before)) if self.keys[1:] else None
+        if any(layout.buckets > 1 for _, layout in versions):
+            rows = sieved(rows, self.keys[0], keys)
+        if len(versions) <= 1:
+            rows = salted_join(rows, keys.distinct(), keys.columns, hot, "left_semi", self.keys)
+        else:
+            # All versions pass through one join, whose shuffle then also serves the choice of the latest.
+            rows = salted_join(rows, keys.distinct(), keys.columns, hot, "inner", self.keys)
+            rows = self._latest(rows.fillna({"_deleted": False, "_version": -1})).where("NOT _deleted")
+        return rows.select(*dict.fromkeys([self.keys[0], *self.columns]))
+
+    def row_bound(self, before: int | None = None) -> int | None:
+        """A bound on the rows of :meth:`read` that takes no scan; None for a table without buckets."""
+        return sum(layout.rows for layout in self._current(before).values()) if self._bucket_rows else None
+
+    def _scans(self, versions: list[tuple[str, _Layout]], touching: DataFrame | None) -> list[DataFrame]:
+        """The rows of the snapshot and, if there are any, the changes, in the buckets of ``touching``."""
         finest = max((layout.buckets for _, layout in versions), default=1)
         touched, wanted = None, F.lit(True)
         if touching is not None and finest > 1:
             touched = touching.select(F.collect_set(_bucket(touching.columns[0], finest))).first()[0]
             wanted = _bucket(self.keys[0], finest).isin(touched)
-        rows = self._scan(versions[:1], touched).where(wanted).select(*self.columns)
-        if len(versions) <= 1:
+        parts = [versions[:1], versions[1:]] if versions[1:] else [versions]
+        return [self._scan(part, touched).where(wanted) for part in parts]
+
+    def _merged(self, scans: list[DataFrame], versions: int) -> DataFrame:
+        rows, changes = scans[0].select(*self.columns), scans[-1]
+        if versions <= 1:
             return rows
-        changes = self._scan(versions[1:], touched).where(wanted)
         untouched = rows.join(changes, self.keys, "left_anti").select(*self.columns)
-        latest = changes if len(versions) == 2 else self._latest(changes)
+        latest = changes if versions == 2 else self._latest(changes)
         return untouched.union(latest.where("NOT _deleted").select(*self.columns))
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Those rows of :meth:`read` whose first key is in the one column of ``keys``."""
-        keys = keys.toDF(self.keys[0]).distinct()
-        return spread_join(self.read(before, keys), keys, keys.columns, "left_semi", self.row_bound(before))
-
-    def row_bound(self, before: int | None = None) -> int | None:
-        """A bound on the rows of :meth:`read` that takes no scan; None for a table without buckets."""
-        return sum(layout.rows for layout in self._current(before).values()) if self._bucket_rows else None
-
     def _scan(self, versions: list[tuple[str, _Layout]], touched: list[int] | None) -> DataFrame:
         """The rows of some versions. Bucket counts are powers of two, so a finer bucket lies in a coarser."""
         paths = []
@@ -120,17 +149,29 @@ class KeyedTable:
         last = F.max_by(F.struct(*self._values, "_deleted", "_version"), "_version").alias("last")
         return changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, count: int | None = None, sliced: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        Rows that are cheap to read may come with their ``count``, and are then not copied to be counted.
+        If they are ``sliced``, that is partitioned by :func:`key_slice`, they are not shuffled either.
+        """
         version = self.latest_version() + 1 if version is None else version
-        self._write(rows.select(*self.columns), version, "snapshot")
+        self._write(rows.select(*self.columns), version, "snapshot", count, sliced)
 
     def merge(
-        self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
+        self,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        version: int | None = None,
+        count: int | None = None,
+        sliced: bool = False,
     ) -> None:
         """Insert or update the ``upserts`` and remove the keys in ``deletes``; a key comes once.
 
         A stream passes its batch number as ``version``, so a repeated batch replaces its own write.
+        ``count`` and ``sliced`` describe both together, as for :meth:`replace`.
         """
         version = self.latest_version() + 1 if version is None else version
         changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
@@ -140,9 +181,9 @@ class KeyedTable:
         written = list(self._current(version).items())
         sizes = [layout.rows for _, layout in written]
         if not written:
-            self.replace(upserts, version)
+            self.replace(upserts, version, count, sliced)
         elif len(written) <= CHANGES_PER_SNAPSHOT:
-            self._write(changes, version, "changes")
+            self._write(changes, version, "changes", count, sliced)
         elif sum(sizes[1:]) < _FOLDED_SHARE * sizes[0]:
             self._write(self._latest(stack([self._scan(written[1:], None), changes])), version, "folded")
         else:
@@ -166,18 +207,21 @@ class KeyedTable:
         differences, found = measure(old.join(new, self.keys, "full").where("NOT old <=> new"))
         if found["count"]:
             upserts = differences.where("new IS NOT NULL").select(*self.keys, "new.*")
-            self.merge(upserts, differences.where("new IS NULL"), version)
+            self.merge(upserts, differences.where("new IS NULL"), version, found["count"])
         return differences
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, count: int | None = None, sliced: bool = False
+    ) -> None:
         name, folders = f"{version:010d}-{kind}", {}
         if self._bucket_rows:
-            rows, found = measure(rows)
-            buckets = 1 << (max(found["count"] - 1, 0) // self._bucket_rows).bit_length()
-            layout = F.lit(f"{found['count']}x{buckets}")
-            folders = {"_layout": layout, "_bucket": _bucket(self.keys[0], buckets)}
+            if count is None:
+                rows, found = measure(rows)
+                count = found["count"]
+            buckets = 1 << (max(count - 1, 0) // self._bucket_rows).bit_length()
+            folders = {"_layout": F.lit(f"{count}x{buckets}"), "_bucket": _bucket(self.keys[0], buckets)}
             rows = rows.withColumns(folders)
-            rows = rows.hint("rebalance", "_bucket") if buckets > 1 else rows
+            rows = rows.hint("rebalance", "_bucket") if buckets > 1 and not sliced else rows
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*folders).parquet(f"{self.path}/{name}")
         self._own.add(name)
@@ -189,6 +233,11 @@ class KeyedTable:
                 self._own.remove(outdated)
 
 
+def key_slice(column: str) -> Column:
+    """A division of keys that agrees with the buckets. Rows partitioned by it are written in few files."""
+    return _bucket(column, _SLICES)
+
+
 def _bucket(column: str, count: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(count))
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coterie.functions.times import visit_time
 from coterie.operators.lockstep import lockstep_groups, with_formation_times
-from coterie.operators.memberships import first_seen
+from coterie.operators.memberships import timed_rows
 from coterie.scratch import materialize
 from coterie.streaming.overlaps import OverlapIndex
 from coterie.streaming.sink import each_batch, stream_table
@@ -42,7 +42,7 @@ class LockstepStream:
 
     def apply(self, visits: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        affected = self._index.add(first_seen(visits, visit_time()), number)
+        affected = self._index.add(timed_rows(visits, visit_time()), number)
         if not affected:
             return
         memberships, users = affected

@@ -1,20 +1,21 @@
 """A stored inverted index of memberships, from which a batch finds the users that its own may be similar to.
 
-Each user is posted under all their items but the most popular, of which they withhold one fewer than the
-threshold. Whoever shares enough with them still meets them under some item. So a hub's posting list holds
-only users with a whole threshold of items as popular, and users with too few items are not posted at all.
-Popularity is judged when a user last changed; no result depends on which items were withheld.
+Each user is posted under all their items but the popular ones, of which they withhold up to one fewer than
+the threshold. Whoever shares enough with them still meets them under some item. So a hub's posting list holds
+only its first users and those with a whole threshold of items as popular, and users with too few items are
+not posted at all. Popularity is judged when a user last changed; no result depends on what was withheld.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.operators.memberships import Memberships
-from coterie.operators.ordering import top_per_group
+from coterie.operators.memberships import BROADCAST_ITEMS, Memberships
 from coterie.operators.overlap import require_threshold
-from coterie.operators.skew import spread_join
+from coterie.operators.skew import hot_keys, spread_join
 from coterie.operators.tallies import add_up, stack
 from coterie.scratch import materialize, measure
+from coterie.settings import POPULAR_ITEM_ROWS
+from coterie.sources.store import key_slice
 from coterie.streaming.sink import stream_table
 
 _PAIR = ["user_id", "item_id"]
@@ -32,53 +33,94 @@ class OverlapIndex:
         self._items = stream_table(spark, f"{path}/items", "item_id string, users bigint", ["item_id"])
 
     def add(self, seen: DataFrame, version: int) -> tuple[Memberships, DataFrame | None] | None:
-        """Store the distinct entries ``seen`` that are new or have an earlier ``since``.
+        """Store the entries ``seen`` that are new or have an earlier ``since``. They may come repeatedly.
 
         Returns all entries on which the overlaps of the changed users depend, and those users, or None in
         their place if there are no others. Returns None if no overlap can have changed.
         """
-        seen = materialize(seen)
-        known = self._entries.lookup(seen.select("user_id"), version)
-        known = known.selectExpr(*_PAIR, "since AS known", "true AS is_old")
-        own = seen.join(known, _PAIR, "full").fillna(False).withColumn("since", F.least("since", "known"))
-        is_news = "NOT (is_old AND since <=> known)"
-        own, found = measure(own, news=f"count_if({is_news})")
+        own = self._compared(seen, version)
+        own, found = measure(own, news="count_if(is_news)", changed="count_if(is_changed)")
         if not found["news"]:
             return None
-        self._entries.merge(own.where(is_news), version=version)
-
-        gains = own.selectExpr("item_id", "bigint(NOT is_old) AS gained")
-        items = add_up([gains, self._items.lookup(own.select("item_id"), version)], ["item_id"])
-        items = materialize(items.withColumn("users", F.expr("users + gained")))
-        self._items.merge(items.where("gained > 0"), version=version)
-
-        users = own.groupBy("user_id").agg(
-            F.expr(f"any({is_news}) AND count(*) >= {self.threshold} AS is_changed"),
-            F.expr(f"count_if(is_old) >= {self.threshold} AS was_posted"),
-        )
-        users, changed = measure(users.where("is_changed"))
-        if not changed["count"]:
+        self._entries.merge(own.where("is_news"), version=version, count=found["news"], sliced=True)
+
+        gains = own.selectExpr("item_id", "bigint(NOT is_old) AS gained", "bigint(is_changed) AS sought")
+        gains = materialize(add_up([gains], ["item_id"]))
+        items = gains.join(self._items.near(gains.select("item_id"), version), "item_id", "left")
+        items = items.withColumn("users", F.expr("coalesce(users, 0) + gained"))
+        items, counted = measure(items, grown="count_if(gained > 0)")
+        self._items.merge(items.where("gained > 0"), version=version, count=counted["grown"])
+        if not found["changed"]:
             return None
-        for lookup, key in ((users, "user_id"), (items, "item_id")):
-            own = spread_join(own, lookup, [key], at_most=found["count"])
-        own = materialize(own)
-        self._post(own, version)
-        others, met = measure(self._partners(own, users, version))
-        entries = Memberships(stack([own.select(*others.columns), others]))
-        return entries, users.select("user_id") if met["count"] else None
+
+        own, items = own.where("is_changed"), items.where("sought > 0")
+        self._post(self._with_withheld(own, items), version)
+        users = materialize(own.select("user_id").distinct())
+        others = self._partners(items, users, version)
+        entries = stack([own, *others]).select(*_PAIR, "since")
+        return Memberships(entries), users if others else None
+
+    def _compared(self, seen: DataFrame, version: int) -> DataFrame:
+        """The entries that are news, and all others of the users whose overlaps they may change.
+
+        One shuffle by user removes the repeats, sets the batch against what is stored and judges the users.
+        The entries of heavy users stay spread over the cluster.
+        """
+        asked = seen.select("user_id")
+        # An entry is never removed, and the least of its stored times is the latest.
+        known = self._entries.near(asked, version, outdated=True)
+        known = known.selectExpr(*_PAIR, "since", "true AS is_old")
+        withheld = self._withheld.near(asked, version).selectExpr(*_PAIR, "true AS was_withheld")
+        rows = stack([seen.select(*_PAIR, "since"), known, withheld])
+        of_entry = [
+            F.expr("min(since) AS since"),
+            F.expr("count(is_old) > 0 AS is_old"),
+            F.expr("count(is_old) = 0 OR NOT min(since) <=> min(IF(is_old, since, NULL)) AS is_news"),
+            F.expr("count(was_withheld) > 0 AS was_withheld"),
+        ]
+
+        def of_user(over: str = "") -> list[str]:
+            return [
+                f"max(is_news) {over} AND count(*) {over} >= {self.threshold} AS is_changed",
+                f"sum(int(is_old)) {over} >= {self.threshold} AS was_indexed",
+            ]
+
+        heavy = hot_keys(rows, ["user_id"])
+        own = rows if heavy is None else rows.join(F.broadcast(heavy), "user_id", "left_anti")
+        own = own.withColumn("slice", key_slice("user_id")).repartition("slice").groupBy("slice", *_PAIR)
+        own = own.agg(*of_entry).selectExpr("*", *of_user("OVER (PARTITION BY slice, user_id)")).drop("slice")
+        if heavy is not None:
+            spread = rows.join(F.broadcast(heavy), "user_id", "left_semi").groupBy(*_PAIR).agg(*of_entry)
+            users = spread.groupBy("user_id").agg(*map(F.expr, of_user()))
+            own = own.unionByName(spread.join(F.broadcast(users), "user_id"))
+        return own.where("is_news OR is_changed")
+
+    def _with_withheld(self, own: DataFrame, items: DataFrame) -> DataFrame:
+        """Choose anew which of the entries ``is_withheld``. Only those of popular items are shuffled."""
+        popular = items.where(F.col("users") > POPULAR_ITEM_ROWS.of(own.sparkSession))
+        popular, found = measure(popular.select("item_id", "users"))
+        if not found["count"]:
+            return own.withColumn("is_withheld", F.lit(False))
+        if found["count"] <= BROADCAST_ITEMS:
+            own = own.join(F.broadcast(popular), "item_id", "left")
+        else:
+            own = materialize(spread_join(own, popular, ["item_id"], "left"))
+        place = "row_number() OVER (PARTITION BY user_id ORDER BY users DESC, item_id)"
+        ranked = own.where("users IS NOT NULL").selectExpr("*", f"{place} < {self.threshold} AS is_withheld")
+        return stack([own.where("users IS NULL").selectExpr("*", "false is_withheld"), materialize(ranked)])
 
     def _post(self, own: DataFrame, version: int) -> None:
-        """Choose anew what the users of these entries withhold, and write what that changes."""
-        was_withheld = materialize(self._withheld.lookup(own.select("user_id"), version))
-        was_posted = own.where("is_old AND was_posted").withColumn("since", F.col("known"))
-        by_popularity = [F.desc("users"), "item_id"]
-        withheld = materialize(top_per_group(own, "user_id", by_popularity, self.threshold - 1))
-        self._withheld.reconcile(withheld, was_withheld, version)
-        posted = own.join(withheld, _PAIR, "left_anti")
-        self._postings.reconcile(posted, was_posted.join(was_withheld, _PAIR, "left_anti"), version)
-
-    def _partners(self, own: DataFrame, users: DataFrame, version: int) -> DataFrame:
-        """The postings of other users under the items of ``own``, and all that those users withhold."""
-        postings, found = measure(self._postings.lookup(own.select("item_id"), version))
-        met = materialize(spread_join(postings, users, ["user_id"], "left_anti", found["count"]))
-        return stack([met, self._withheld.lookup(met.select("user_id"), version)])
+        """Write the postings and the withheld entries that differ from the stored ones."""
+        for table, now, before in (
+            (self._withheld, "is_withheld", "was_withheld"),
+            (self._postings, "NOT is_withheld", "is_old AND was_indexed AND NOT was_withheld"),
+        ):
+            changes = own.where(f"({now}) <> ({before}) OR ({now}) AND is_news")
+            if count := changes.count():
+                table.merge(changes.where(now), changes.where(f"NOT ({now})"), version, count)
+
+    def _partners(self, items: DataFrame, users: DataFrame, version: int) -> list[DataFrame]:
+        """At least the postings of other users under the ``items``, and all that those users withhold."""
+        postings, bound = self._postings.near(items[["item_id"]], version), self._postings.row_bound(version)
+        met, found = measure(spread_join(postings, users, ["user_id"], "left_anti", bound))
+        return [met, materialize(self._withheld.lookup(met[["user_id"]], version))] if found["count"] else []

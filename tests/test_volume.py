@@ -1,6 +1,7 @@
 """What the large-scale plans write on their way: few passes, narrow rows, and the same answers."""
 
 import random
+from datetime import UTC, datetime
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from coterie.operators.consensus import edge_agreement
 from coterie.operators.distances import landmark_distances
 from coterie.operators.graph import Graph
 from coterie.operators.influence import influence
+from coterie.operators.lockstep import with_formation_times
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap_reports import threshold_stability
@@ -28,6 +30,8 @@ from coterie.operators.propagation import propagate_labels
 from coterie.operators.search import Search
 from coterie.operators.similarity import nearest_users
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
+from coterie.sources.store import KeyedTable
+from coterie.streaming.overlaps import OverlapIndex
 from tests import brute, laws
 from tests.support import (
     assert_rows,
@@ -205,3 +209,36 @@ def test_labels_of_numbers_are_the_same_in_blocks(spark):
     with overridden(spark, {TASK_EDGES: 100}):
         labels = propagate_labels(Graph(frame(spark, edges, "a bigint, b bigint")))
     assert_rows(labels, brute.propagate(list(map(tuple, edges))).items())
+
+
+def entries_of(spark, days: list[tuple[str, str, int]]):
+    rows = [(user, item, datetime(2024, 1, day, tzinfo=UTC)) for user, item, day in days]
+    return frame(spark, rows, "user_id string, item_id string, since timestamp")
+
+
+def test_a_batch_of_the_inverted_index_is_copied_once(spark, tmp_path, written):
+    days = [(user, item, 1) for user in "uvwxyz" for item in "abcd"]
+    seen = entries_of(spark, days + [(user, item, 2) for user, item, _ in days])
+    entries, _ = OverlapIndex(spark, str(tmp_path), threshold=3).add(seen, version=0)
+    copies = [table for table in written if {"user_id", "item_id"} <= table.types.keys()]
+    assert sum(table.rows for table in copies) == len(days)
+    assert_rows(entries.rows, rows_of(entries_of(spark, days)))
+
+
+@pytest.mark.parametrize("hot_rows", [2, 100])
+def test_formation_times_write_no_ids_per_member(spark, written, hot_rows):
+    days = [(user, item, 3 * n + k + 1) for n, user in enumerate("xyz") for k, item in enumerate("abc")]
+    groups = frame(spark, [([*"xyz"], [*"ab"])], "members array<string>, items array<string>")
+    with overridden(spark, {HOT_KEY_ROWS: hot_rows}):
+        [row] = rows_of(with_formation_times(groups, Memberships(entries_of(spark, days)), min_users=2))
+    assert [time.astimezone(UTC).day for time in row[3:]] == [5, 8]
+    assert not text_cells([table for table in written if "since" in table.types])
+
+
+def test_rows_near_some_keys_are_current_unless_outdated_ones_may_come(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], bucket_rows=100)
+    table.replace(spark.range(400).selectExpr("id", "id AS value"), count=400)
+    table.merge(frame(spark, [(1, -1)], "id bigint, value bigint"), spark.range(2, 3))
+    assert_rows(table.near(spark.range(3)), [(0, 0), (1, -1)])
+    assert_rows(table.lookup(spark.range(3)), [(0, 0), (1, -1)])
+    assert {(0, 0), (1, -1)} <= set(rows_of(table.near(spark.range(3), outdated=True)))
