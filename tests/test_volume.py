@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from coterie import scratch
+from coterie.jobs.distance_index import DistanceIndex
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
 from coterie.learning.interests import predict_labels
 from coterie.learning.mixtures import ITEM_SMOOTHING, USER_SMOOTHING, TasteModel
 from coterie.learning.recommender import recommend
-from coterie.operators import splits
+from coterie.operators import hub_labels, splits
 from coterie.operators.biconnected import BlockCutTree
 from coterie.operators.bridges import bridges
 from coterie.operators.components import Components
@@ -242,3 +243,19 @@ def test_rows_near_some_keys_are_current_unless_outdated_ones_may_come(spark, tm
     assert_rows(table.near(spark.range(3)), [(0, 0), (1, -1)])
     assert_rows(table.lookup(spark.range(3)), [(0, 0), (1, -1)])
     assert {(0, 0), (1, -1)} <= set(rows_of(table.near(spark.range(3), outdated=True)))
+
+
+def assert_all_distances(index: DistanceIndex, edges: list[tuple[str, str]]) -> None:
+    near = brute.adjacency(edges)
+    expected = [(a, b, brute.distances(near, a).get(b)) for a, b in combinations(sorted(near), 2)]
+    assert_rows(index.distances(frame(index.spark, expected, "src string, dst string")), expected)
+
+
+def test_an_index_that_outgrows_its_blocks_writes_no_offers(spark, tmp_path, written, monkeypatch):
+    edges, index = random_edges(4, [30], 0.3), DistanceIndex(spark, str(tmp_path))
+    monkeypatch.setattr(hub_labels, "_ENTRIES_PER_EDGE", 1, raising=False)
+    with overridden(spark, {TASK_EDGES: 200}):
+        index.build(graph_of(spark, edges))
+    entries = sum(len(label) for _, label in rows_of(index.table.read()))
+    assert sum(table.rows for table in written if "hops" in table.types) <= entries
+    assert_all_distances(index, edges)
