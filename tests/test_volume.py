@@ -259,3 +259,13 @@ def test_an_index_that_outgrows_its_blocks_writes_no_offers(spark, tmp_path, wri
     entries = sum(len(label) for _, label in rows_of(index.table.read()))
     assert sum(table.rows for table in written if "hops" in table.types) <= entries
     assert_all_distances(index, edges)
+
+
+def test_an_index_update_writes_no_id_per_entry(spark, tmp_path, written):
+    index, added = DistanceIndex(spark, str(tmp_path)), letters("af ex")
+    index.build(graph_of(spark, BARBELL))
+    written.clear()
+    with overridden(spark, {TASK_EDGES: 15}):
+        index.add_links(frame(spark, added, "src string, dst string"))
+    assert not text_cells([table for table in written if "hops" in table.types])
+    assert_all_distances(index, BARBELL + added)
