@@ -15,13 +15,13 @@ row, so the roles of users and items can be swapped.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.ids import ordered_pair
 from coterie.operators.memberships import Memberships
 from coterie.operators.skew import spread_join, tiled_self_join
-from coterie.operators.tallies import add_up
+from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
 
 # Comparing longer signatures costs more than it saves.
@@ -39,15 +39,21 @@ def require_threshold(threshold: int) -> int:
 
 
 def overlap_pairs(
-    memberships: Memberships, threshold: int, *, min_jaccard: float = 0.0, involving: DataFrame | None = None
+    memberships: Memberships,
+    threshold: int,
+    *,
+    min_jaccard: float = 0.0,
+    involving: DataFrame | None = None,
+    timed: bool = False,
 ) -> DataFrame:
     """``(a, b, shared, size_a, size_b)`` for all users ``a < b`` sharing ``threshold`` or more items.
 
     ``min_jaccard`` also demands that share of the two users' joint items. ``involving``, a table of
     distinct ``user_id``, keeps the pairs with at least one of these users and spares the rest of
-    the work.
+    the work. ``timed`` adds ``times``, with the later of the two users' ``since`` for each shared item;
+    it may be missing where both are null.
     """
-    return _OverlapJoin(memberships, require_threshold(threshold), min_jaccard, involving).pairs()
+    return _OverlapJoin(memberships, require_threshold(threshold), min_jaccard, involving, timed).pairs()
 
 
 class _OverlapJoin:
@@ -61,12 +67,18 @@ class _OverlapJoin:
     ``word0``, ...   the user's signature
     ``slack``        the user's items that set no bit of their own
     ``wanted``       true for the users that a pair must involve, else null
+    ``held_since``   in a timed join, the ``since`` of each of the ``withheld``
     """
 
     def __init__(
-        self, memberships: Memberships, threshold: int, min_jaccard: float, involving: DataFrame | None
+        self,
+        memberships: Memberships,
+        threshold: int,
+        min_jaccard: float,
+        involving: DataFrame | None,
+        timed: bool = False,
     ):
-        self.memberships, self.involving = memberships, involving
+        self.memberships, self.involving, self.timed = memberships, involving, timed
         self.threshold, self.min_jaccard = threshold, min_jaccard
         self.frequent = memberships.frequent
         # Enough bits that two typical users who share one item seldom seem to share enough.
@@ -77,17 +89,24 @@ class _OverlapJoin:
         }
 
     def pairs(self) -> DataFrame:
-        entries, overflow = self._entries(), False
+        entries, overflow, few_wanted = self._entries(), False, False
         can_overflow = self.frequent.popular_count >= self.threshold or self.frequent.heavy_users is not None
         if can_overflow or self.involving is not None:
-            entries, found = measure(entries, overflow="bool_or(code IS NOT NULL AND NOT is_withheld)")
-            overflow = found["overflow"]
-        pairs = self._count_meetings(entries, tiled=overflow)
+            entries, found = measure(
+                entries,
+                overflow="bool_or(code IS NOT NULL AND NOT is_withheld)",
+                wanted="count(1)" if self.involving is None else "count(wanted)",
+            )
+            overflow, few_wanted = found["overflow"], 2 * found["wanted"] < found["count"]
+        # Shuffling the wanted entries separately pays if they are few, or if a crowd may be unwanted.
+        one_sided = self.involving is not None and (few_wanted or overflow)
+        pairs = self._count_meetings(entries, tiled=overflow, one_sided=one_sided)
         enough = self._is_enough("shared", "size_a + size_b")
         if overflow:
             possible = pairs.where(f"IF(overflow, at_most >= {self.threshold}, {enough})")
-            pairs = _add_half_withheld(possible, entries)
-        return pairs.where(enough).select("a", "b", "shared", "size_a", "size_b")
+            pairs = _add_half_withheld(possible, entries, self.timed)
+        times = ["times"] if self.timed else []
+        return pairs.where(enough).select("a", "b", "shared", "size_a", "size_b", *times)
 
     def _is_enough(self, shared: str, sizes: str) -> str:
         enough = f"{shared} >= {self.threshold}"
@@ -96,11 +115,11 @@ class _OverlapJoin:
         return f"{enough} AND ({shared}) / ({sizes} - ({shared})) >= {self.min_jaccard}D"
 
     def _entries(self) -> DataFrame:
-        rows = self.memberships.rows.select("user_id", "item_id")
+        rows = self.memberships.rows.select("user_id", "item_id", *(["since"] if self.timed else []))
         entries = self._ordinary_entries(self.memberships.without_heavy_users(rows))
         if self.frequent.heavy_users is not None:
             heavy = rows.join(F.broadcast(self.frequent.heavy_users), "user_id", "left_semi")
-            entries = entries.unionByName(self._heavy_entries(heavy))
+            entries = stack([entries, self._heavy_entries(heavy)])
         slack = " - ".join(["size", *[f"bit_count({word})" for word in self.signature]])
         return entries.withColumn("slack", F.expr(slack)).drop("hashed")
 
@@ -118,8 +137,13 @@ class _OverlapJoin:
             f"count(code) OVER ({whole}) >= {needed} AS overflow",
             f"code IS NOT NULL AND row_number() OVER ({ranked}) < {needed} AS is_withheld",
         )
-        withheld = "collect_list(IF(is_withheld, code, NULL)) OVER (PARTITION BY user_id) AS withheld"
-        return self._with_wanted(entries.where(f"size >= {self.threshold}").selectExpr("*", withheld))
+        withheld = "collect_list(IF(is_withheld, {}, NULL)) OVER (PARTITION BY user_id) AS withheld"
+        withheld = withheld.format("struct(code, since)" if self.timed else "code")
+        entries = entries.where(f"size >= {self.threshold}").selectExpr("*", withheld)
+        if self.timed:
+            fields = {"withheld": F.col("withheld.code"), "held_since": F.col("withheld.since")}
+            entries = entries.withColumns(fields)
+        return self._with_wanted(entries)
 
     def _heavy_entries(self, rows: DataFrame) -> DataFrame:
         """Heavy users stay spread over the cluster. They are so few that they need withhold nothing."""
@@ -134,16 +158,18 @@ class _OverlapJoin:
             return rows
         return rows.join(self.involving.selectExpr("user_id", "true AS wanted"), "user_id", "left")
 
-    def _count_meetings(self, entries: DataFrame, tiled: bool) -> DataFrame:
+    def _count_meetings(self, entries: DataFrame, tiled: bool, one_sided: bool) -> DataFrame:
         """Per pair, the items that both show or both withhold; exact unless one of them overflows."""
         meetings = tiled_self_join(
             entries.where("NOT is_withheld"),
             key="item_id",
             member="user_id",
             key_rows="frequency" if tiled else None,
-            left_only=None if self.involving is None else "wanted",
+            left_only="wanted" if one_sided else None,
         )
-        once = "x.user_id < y.user_id" + ("" if self.involving is None else " OR y.wanted IS NULL")
+        once = "x.user_id < y.user_id"
+        if self.involving is not None:
+            once += " OR y.wanted IS NULL" if one_sided else " AND (x.wanted OR y.wanted)"
         common_bits = " + ".join(f"bit_count(x.{word} & y.{word})" for word in self.signature)
         plausible = self._is_enough(f"least(x.slack, y.slack) + {common_bits}", "x.size + y.size")
         both_withheld = """IF(size(x.withheld) = 0 OR size(y.withheld) = 0,
@@ -154,17 +180,30 @@ class _OverlapJoin:
             F.expr("max(IF(x.user_id < y.user_id, y.size, x.size)) AS size_b"),
             F.expr("count(*) + max(greatest(size(x.withheld), size(y.withheld))) AS at_most"),
             F.expr("bool_or(x.overflow OR y.overflow) AS overflow"),
+            *([_meeting_times()] if self.timed else []),
         )
 
 
-def _add_half_withheld(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def _meeting_times() -> Column:
+    """The aggregate ``times`` of the items that two users both show or both withhold."""
+    held = (f"element_at({side}.held_since, int(array_position({side}.withheld, held)))" for side in "xy")
+    withheld = f"transform(array_intersect(x.withheld, y.withheld), held -> greatest({', '.join(held)}))"
+    return F.expr(f"concat(collect_list(greatest(x.since, y.since)), first({withheld})) AS times")
+
+
+def _add_half_withheld(pairs: DataFrame, entries: DataFrame, timed: bool) -> DataFrame:
     """Count the items that one user withheld and the other, having overflowed, did not."""
     pair = ["a", "b", "size_a", "size_b"]
     pairs, found = measure(pairs)
     sides = pairs.where("overflow").selectExpr(*pair, "stack(2, a, b, b, a) AS (user_id, other)")
-    withheld = entries.where("is_withheld").select("user_id", "code")
-    shown = entries.where("code IS NOT NULL AND NOT is_withheld").selectExpr("user_id AS other", "code")
+    own, other = (["since"], ["since AS other_since"]) if timed else ([], [])
+    withheld = entries.where("is_withheld").select("user_id", "code", *own)
+    shown = entries.where("code IS NOT NULL AND NOT is_withheld").selectExpr("user_id other", "code", *other)
     questions = materialize(spread_join(sides, withheld, ["user_id"], at_most=found["count"]))
-    hits = spread_join(questions, shown, ["other", "code"], "left_semi", found["count"])
-    exact, short = (pairs.where(which).select(*pair, "shared") for which in ("NOT overflow", "overflow"))
-    return exact.unionByName(add_up([short, hits.selectExpr(*pair, "1L AS shared")], pair))
+    hits = spread_join(questions, shown, ["other", "code"], "inner" if timed else "left_semi", found["count"])
+    hits, totals = hits.selectExpr("*", "1L AS shared"), [F.expr("sum(shared) AS shared")]
+    if timed:
+        hits = hits.selectExpr("*", "array(greatest(since, other_since)) AS times")
+        totals.append(F.expr("flatten(collect_list(times)) AS times"))
+    completed = stack([pairs.where("overflow"), hits]).groupBy(*pair).agg(*totals)
+    return pairs.where("NOT overflow").select(*completed.columns).union(completed)

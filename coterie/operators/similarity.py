@@ -113,9 +113,7 @@ def similar_since(
 
     The memberships carry ``since``. Two users share an item from the later of their two times.
     """
-    pairs = materialize(overlap_pairs(memberships, threshold, involving=involving))
-    times = shared_items(memberships, pairs).selectExpr(
-        "a", "b", "shared", "greatest(since_smaller, since_larger) AS similar_since"
-    )
-    earliest = top_per_group(times, ["a", "b"], ["similar_since"], threshold)
-    return earliest.where(F.col("place") == threshold).drop("place")
+    pairs = overlap_pairs(memberships, threshold, involving=involving, timed=True)
+    # An unknown time counts as the earliest.
+    decisive = f"get(sort_array(times), int({threshold - 1} - (shared - size(times))))"
+    return pairs.selectExpr("a", "b", "shared", f"{decisive} AS similar_since")

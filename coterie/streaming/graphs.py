@@ -8,7 +8,7 @@ from coterie.functions.ids import ordered_pair
 from coterie.functions.times import visit_time
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph, at_end
-from coterie.operators.memberships import first_seen, pair_rows
+from coterie.operators.memberships import pair_rows, timed_rows
 from coterie.operators.overlap import overlap_pairs
 from coterie.operators.propagation import DEFAULT_ROUNDS
 from coterie.operators.similarity import similar_since
@@ -29,7 +29,7 @@ class SimilarPairStream:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int):
         self.path, self.threshold = path, threshold
-        self._index = OverlapIndex(spark, f"{path}/index", threshold)
+        self._index = OverlapIndex(spark, f"{path}/index", threshold, short_items=True)
         schema = "a string, b string, shared bigint, similar_since timestamp"
         self.table = stream_table(spark, f"{path}/edges", schema, ["a", "b"])
 
@@ -39,7 +39,7 @@ class SimilarPairStream:
 
     def apply(self, visits: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        if affected := self._index.add(first_seen(visits, visit_time()), number):
+        if affected := self._index.add(timed_rows(visits, visit_time()), number):
             memberships, users = affected
             self.table.merge(similar_since(memberships, self.threshold, users), version=number)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.operators.memberships import BROADCAST_ITEMS, Memberships
+from coterie.operators.numbering import stand_ins
 from coterie.operators.overlap import require_threshold
 from coterie.operators.skew import hot_keys, spread_join
 from coterie.operators.tallies import add_up, stack
@@ -23,10 +24,13 @@ _ENTRY = "user_id string, item_id string, since timestamp"
 
 
 class OverlapIndex:
-    """The ``(user_id, item_id, since)`` entries of a stream, in four tables under ``path``."""
+    """The ``(user_id, item_id, since)`` entries of a stream, in four tables under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, threshold: int):
-        self.threshold = require_threshold(threshold)
+    A caller who only compares items may ask for ``short_items``, and gets stand-ins for their ids.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, threshold: int, short_items: bool = False):
+        self.threshold, self._short_items = require_threshold(threshold), short_items
         self._entries = stream_table(spark, f"{path}/entries", _ENTRY, _PAIR)
         self._postings = stream_table(spark, f"{path}/postings", _ENTRY, _PAIR[::-1])
         self._withheld = stream_table(spark, f"{path}/withheld", _ENTRY, _PAIR)
@@ -58,6 +62,9 @@ class OverlapIndex:
         users = materialize(own.select("user_id").distinct())
         others = self._partners(items, users, version)
         entries = stack([own, *others]).select(*_PAIR, "since")
+        if self._short_items:
+            short = stand_ins(stack([items, *others]).select("item_id"))
+            entries = entries.withColumn("item_id", short(F.col("item_id")))
         return Memberships(entries), users if others else None
 
     def _compared(self, seen: DataFrame, version: int) -> DataFrame:

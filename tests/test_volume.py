@@ -32,6 +32,8 @@ from coterie.operators.search import Search
 from coterie.operators.similarity import nearest_users
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from coterie.sources.store import KeyedTable
+from coterie.sources.tables import SCHEMAS
+from coterie.streaming.graphs import SimilarPairStream
 from coterie.streaming.overlaps import OverlapIndex
 from tests import brute, laws
 from tests.support import (
@@ -269,3 +271,33 @@ def test_an_index_update_writes_no_id_per_entry(spark, tmp_path, written):
         index.add_links(frame(spark, added, "src string, dst string"))
     assert not text_cells([table for table in written if "hops" in table.types])
     assert_all_distances(index, BARBELL + added)
+
+
+def test_a_stream_of_pairs_writes_the_ids_of_its_entries_once(spark, tmp_path, written):
+    time, job = datetime(2024, 1, 1, tzinfo=UTC), SimilarPairStream(spark, str(tmp_path), threshold=3)
+    visits = [(0, user, place, None, time) for user in "xyz" for place in "abcd"]
+    job.apply(frame(spark, visits, SCHEMAS["visits"]), 0)
+    assert_rows(job.table.read(), [(*pair, 4, time) for pair in combinations("xyz", 2)])
+    copies = [t for t in written if t.types.get("user_id") == t.types.get("item_id") == "string"]
+    assert sum(table.rows for table in copies) == len(visits)
+
+
+def test_sharing_times_count_withheld_items_and_heavy_users(spark, tmp_path):
+    rng, job, first = random.Random(8), SimilarPairStream(spark, str(tmp_path), threshold=3), {}
+    for number, (users, places) in enumerate([("mmmnopqrstuv", "aabbcdefgh"), ("mnopwx", "gggghhhabcdef")]):
+        days = [datetime(2024, 1, day, tzinfo=UTC) for day in rng.choices(range(1, 29), k=5 * len(users))]
+        visits = [(0, rng.choice(users), rng.choice(places), None, day) for day in days]
+        with overridden(spark, {POPULAR_ITEM_ROWS: 4, HOT_KEY_ROWS: 6}):
+            job.apply(frame(spark, visits, SCHEMAS["visits"]), number)
+        for _, user, place, _, time in visits:
+            first[user, place] = min(time, first.get((user, place), time))
+    items = brute.item_sets(first)
+    times = {
+        (a, b): sorted(max(first[a, place], first[b, place]) for place in items[a] & items[b])
+        for a, b in combinations(sorted(items), 2)
+    }
+    assert_rows(job.table.read(), [(*pair, len(t), t[2]) for pair, t in times.items() if len(t) >= 3])
+    withheld = rows_of(job._index._withheld.read())
+    assert max(Counter(user for user, *_ in withheld).values()) == 2
+    indexed = [(*pair, time) for pair, time in first.items() if len(items[pair[0]]) >= 3]
+    assert_rows(rows_of(job._index._postings.read()) + withheld, indexed)
