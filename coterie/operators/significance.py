@@ -6,56 +6,54 @@ The graph is compared with random ones in which every vertex keeps its degree (M
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.ids import ordered_pair
+from coterie.kernels.swaps import Sweep, edge_of, refused, split_edges
+from coterie.operators.blockwise import Blocks
 from coterie.operators.graph import Graph
+from coterie.operators.numbering import numbered_graph
 from coterie.operators.ordering import with_place
 from coterie.operators.propagation import propagate_labels
-from coterie.scratch import Rounds, materialize
+from coterie.scratch import materialize
+from coterie.settings import TASK_EDGES
 
 # Edges find a partner to swap with in a random pool of about this size.
 _POOL_EDGES = 256
 
+# Both ends of an edge travel in one word, as numbers up to this.
+_LAST_NUMBER = 2**31 - 1
+
 
 def rewired(graph: Graph, trials: int, sweeps: int = 6) -> DataFrame:
-    """``(trial, a, b)``: random graphs, from trial 1, with the same degrees and no loop or double edge."""
-    edges = graph.edges.selectExpr(f"explode(sequence(1, {trials})) AS trial", "a", "b")
-    pools, rounds = max(1, math.ceil(graph.edge_count / _POOL_EDGES)), Rounds(graph.spark)
-    for sweep in range(sweeps):
-        with rounds.next():
-            edges = _swap_ends(_couples(edges, pools, sweep))
-    return edges
+    """``(trial, a, b)``: random graphs, from trial 1, with the same degrees and no loop or double edge.
 
+    A sweep puts all edges in random couples a-b and c-d. It turns each into a-d and c-b, unless either is a
+    loop, exists, or is wanted by another couple. That shuffles each edge and one claim for it.
+    """
+    is_long = f"a < 0 OR b > {_LAST_NUMBER}"
+    if dict(graph.edges.dtypes)["a"] != "bigint" or not graph.edges.where(is_long).isEmpty():
+        numbered, ids = numbered_graph(graph)
+        if ids.count > _LAST_NUMBER:
+            raise ValueError(f"at most {_LAST_NUMBER} vertices can be rewired, not {ids.count}")
+        return ids.named(materialize(rewired(numbered, trials, sweeps)), "a", "b")
 
-def _couples(edges: DataFrame, pools: int, seed: int) -> DataFrame:
-    """All edges in random couples ``a``-``b`` and ``c``-``d``; the odd one of a pool has no second."""
-    pool = f"OVER (PARTITION BY trial, pmod(lot >> 1, {pools}) ORDER BY lot, a, b)"
-    couples = edges.withColumn("lot", F.xxhash64("trial", "a", "b", F.lit(seed))).selectExpr(
-        "trial",
-        "a",
-        "b",
-        f"lead(IF(lot & 1 = 0, a, b)) {pool} AS c",
-        f"lead(IF(lot & 1 = 0, b, a)) {pool} AS d",
-        f"row_number() {pool} AS turn",
-    )
-    return materialize(couples.where("turn % 2 = 1").drop("turn"))
+    sizes = _POOL_EDGES, max(_POOL_EDGES, TASK_EDGES.of(graph.spark) // 2)
+    first = Sweep(0, *(max(1, math.ceil(graph.edge_count / size)) for size in sizes))
+    blocks = Blocks(graph.spark, trials * first.blocks)
+    copies = graph.edges.selectExpr(f"explode(sequence(1, {trials})) AS trial", "a", "b")
+    edges = blocks.deal(copies, lambda rows: first.dealt(rows[0], edge_of(*rows[1:])), width=1)
+    for number in range(sweeps):
+        sweep = first._replace(number=number)
+        refusals = blocks.send(refused, edges, blocks.send(sweep.claimed, edges, width=2), width=1)
+        edges = blocks.send(sweep.swapped, edges, refusals, width=1)
 
+    def columns(block: int, rows: np.ndarray) -> list[np.ndarray]:
+        return [np.full(rows.shape[1], first.trial_of(block)), *split_edges(np.sort(rows[0]))]
 
-def _swap_ends(couples: DataFrame) -> DataFrame:
-    """Turn each couple into a-d and c-b, unless either is a loop, exists, or is wanted by another."""
-    claims = couples.selectExpr(
-        "trial", "a", "b", "stack(4, a, b, false, c, d, false, a, d, true, c, b, true) AS (x, y, is_new)"
-    )
-    claims = claims.where("x <> y").groupBy("trial", F.least("x", "y"), F.greatest("x", "y"))
-    claimant = [F.max(name).alias(name) for name in ("a", "b", "is_new")]
-    granted = claims.agg(F.count("*").alias("claims"), *claimant)
-    granted = granted.where("claims = 1 AND is_new").groupBy("trial", "a", "b").count()
-    edges = couples.join(granted, ["trial", "a", "b"], "left").selectExpr(
-        "trial", "stack(2, a, IF(count = 2, d, b), c, IF(count = 2, b, d)) AS (x, y)"
-    )
-    return edges.where("x IS NOT NULL").select("trial", *ordered_pair("x", "y"))
+    graphs = blocks.table(columns, edges, schema="trial bigint, a bigint, b bigint")
+    return graphs.selectExpr("int(trial) AS trial", "a", "b")
 
 
 def modularity_significance(graph: Graph, trials: int = 19) -> DataFrame:

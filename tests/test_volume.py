@@ -1,6 +1,7 @@
 """What the large-scale plans write on their way: few passes, narrow rows, and the same answers."""
 
 import random
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import combinations, pairwise
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from coterie import scratch
 from coterie.jobs.distance_index import DistanceIndex
 from coterie.kernels import search as search_kernel
 from coterie.kernels.blocks import Block
+from coterie.kernels.swaps import xxhash64
 from coterie.learning.interests import predict_labels
 from coterie.learning.mixtures import ITEM_SMOOTHING, USER_SMOOTHING, TasteModel
 from coterie.learning.recommender import recommend
@@ -29,6 +31,7 @@ from coterie.operators.memberships import Memberships
 from coterie.operators.overlap_reports import threshold_stability
 from coterie.operators.propagation import propagate_labels
 from coterie.operators.search import Search
+from coterie.operators.significance import rewired
 from coterie.operators.similarity import nearest_users
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from coterie.sources.store import KeyedTable
@@ -301,3 +304,27 @@ def test_sharing_times_count_withheld_items_and_heavy_users(spark, tmp_path):
     assert max(Counter(user for user, *_ in withheld).values()) == 2
     indexed = [(*pair, time) for pair, time in first.items() if len(items[pair[0]]) >= 3]
     assert_rows(rows_of(job._index._postings.read()) + withheld, indexed)
+
+
+def test_rewiring_writes_no_table_per_sweep_and_ignores_the_size_of_tasks(spark, written):
+    edges = random.Random(7).sample(list(combinations(range(70), 2)), 600)
+    graph = Graph(frame(spark, edges, "a bigint, b bigint"))
+    with overridden(spark, {TASK_EDGES: 600}):
+        rows = rows_of(rewired(graph, trials=2, sweeps=2))
+    assert sum(table.rows for table in written) == len(edges)
+    assert_rows(rewired(graph, trials=2, sweeps=2), rows)
+    assert len(set(rows)) == 1_200 and all(a < b for _, a, b in rows)
+    assert len({row[1:] for row in rows} - set(edges)) > 300
+    degrees = Counter((trial, end) for trial in (1, 2) for edge in edges for end in edge)
+    assert Counter((trial, end) for trial, *edge in rows for end in edge) == degrees
+
+
+def test_text_ids_keep_their_degrees_when_rewired(spark):
+    rows = rows_of(rewired(graph_of(spark, BARBELL), trials=1, sweeps=1))
+    assert Counter(end for _, *edge in rows for end in edge) == Counter("aabbcccdddeeff")
+
+
+def test_lots_are_drawn_as_sql_draws_them(spark):
+    values = spark.range(-3, 4).selectExpr("int(id) AS short", "id * 12345678901 AS long")
+    short, long, expected = np.array(rows_of(values.selectExpr("*", "xxhash64(short, long)"))).T.copy()
+    assert xxhash64(short.astype(np.int32), long).tolist() == expected.tolist()
