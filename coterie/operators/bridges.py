@@ -1,15 +1,35 @@
-"""Bridges: the edges that lie on no cycle, and so form a biconnected block on their own."""
+"""Bridges: the edges that lie on no cycle.
+
+Every spanning forest holds them all, and one of its edges is a bridge if no other edge leaves the subtree
+below it (Tarjan, 1974). The passes run on numbers; only the bridges are turned back into ids.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.biconnected import BlockCutTree
+from coterie.functions.ids import ordered_pair
+from coterie.operators.forests import rooted_forest, subtree_extremes
 from coterie.operators.graph import Graph
+from coterie.operators.numbering import numbered_graph
+from coterie.scratch import isolated
 
 
 def bridges(graph: Graph) -> DataFrame:
     """``(a, b, side_a, side_b)``: each bridge, and the vertices left on either side without it."""
-    member = F.struct("id", "behind")
-    blocks = BlockCutTree(graph).members.groupBy("block")
-    pairs = blocks.agg(F.count("*").alias("members"), F.min(member).alias("a"), F.max(member).alias("b"))
-    return pairs.where("members = 2").selectExpr("a.id a", "b.id b", "a.behind side_a", "b.behind side_b")
+    numbered, ids = numbered_graph(graph)
+    return ids.named(isolated(graph.spark, lambda: _bridges(numbered)), "a", "b", at_most=graph.edge_count)
+
+
+def _bridges(graph: Graph) -> DataFrame:
+    tree = rooted_forest(graph)
+    edges = graph.with_ends(tree["id", "parent", "enter"], graph.edges["a", "b"])
+    spare = edges.where("NOT (parent_a <=> b OR parent_b <=> a)")
+    seen = spare.selectExpr("stack(2, a, enter_b, b, enter_a) AS (id, step)").union(tree["id", "enter"])
+    seen = seen.groupBy("id").agg(F.min("step").alias("low"), F.max("step").alias("high"))
+    closed = tree.join(subtree_extremes(tree.join(seen, "id").drop("parent")), "id")
+    closed = closed.where("parent IS NOT NULL AND low >= enter AND high <= leave")
+    return closed.withColumn("below", F.expr("(leave - enter + 1) div 2")).select(
+        *ordered_pair("id", "parent"),
+        F.expr("IF(id < parent, below, size - below) AS side_a"),
+        F.expr("IF(id < parent, size - below, below) AS side_b"),
+    )

@@ -12,6 +12,9 @@ from coterie.operators.graph import Graph
 from coterie.operators.ordering import with_place
 from coterie.scratch import Rounds, materialize, measure
 
+# Walks of up to this many arcs on average are not worth shortening.
+_SHORT_WALK = 4
+
 
 def turns(graph: Graph) -> DataFrame:
     """The graph's arcs, numbered by ``arc``, each with the ``next`` arc by which a walk leaves ``neighbour``.
@@ -28,9 +31,43 @@ def turns(graph: Graph) -> DataFrame:
 def walk_ends(arcs: DataFrame) -> DataFrame:
     """``(arc, last, steps)``: where following ``next`` from each ``arc`` ends, and after how many steps.
 
-    ``next`` is null at an end, and no two arcs share it. Arcs that run in a circle have no row. Each pass
-    doubles the steps that an arc has looked ahead (Wyllie, 1979).
+    ``next`` is null at an end, and no two arcs share it. Arcs that run in a circle have no row. Long walks
+    are first shortened by a third in every pass, and the skipped arcs are filled in afterwards, so that all
+    passes together handle each arc a few times, however long the walks are.
     """
+    start = ["arc", "coalesce(next, arc) AS last", "nvl2(next, 1L, 0L) AS steps", "next IS NULL AS ended"]
+    state, found = measure(arcs.selectExpr(*start), ended="count_if(ended)")
+    spark, skips = arcs.sparkSession, []
+    while found["count"] > _SHORT_WALK * found["ended"] and not fits_one_task(spark, found["count"]):
+        state, found = measure(_shortened(state, seed=len(skips)), ended="count_if(ended)")
+        skips.append(state.where("skipped IS NOT NULL").select("arc", "skipped", "gap"))
+    ends = _by_doubling(state.drop("skipped", "gap"), found)
+    for skipped in reversed(skips):
+        filled = skipped.join(ends, "arc").selectExpr("skipped AS arc", "last", "steps - gap AS steps")
+        ends = ends.union(materialize(filled))
+    return ends
+
+
+def _shortened(state: DataFrame, seed: int) -> DataFrame:
+    """The walks without the arcs whose hash is below those of both neighbours.
+
+    The arc before such a ``skipped`` one takes its steps over, and notes the ``gap`` between the two.
+    """
+    rises = F.expr(f"xxhash64({seed}, arc) < xxhash64({seed}, last)")
+    dips = state.where(rises).selectExpr("arc AS dip", "last AS further", "steps AS more")
+    merged = state.where(~rises).join(dips, F.expr("last = dip"), "full").selectExpr(
+        "coalesce(arc, dip) AS arc",
+        "coalesce(further, last) AS last",
+        "coalesce(steps, 0) + coalesce(more, 0) AS steps",
+        "coalesce(ended, false) AS ended",
+        "nvl2(arc, dip, NULL) AS skipped",
+        "nvl2(dip, steps, NULL) AS gap",
+    )
+    return merged.where("ended OR arc <> last")
+
+
+def _by_doubling(state: DataFrame, found: dict) -> DataFrame:
+    """The ends of short or few walks. Each pass doubles the steps that an arc looks ahead (Wyllie, 1979)."""
 
     def finish(rows: pa.Table) -> Iterator[Columns]:
         arc, last, steps, is_end = (column.to_numpy() for column in rows.sort_by("arc").columns)
@@ -40,12 +77,10 @@ def walk_ends(arcs: DataFrame) -> DataFrame:
         arrives = is_end[ahead]
         yield {"arc": arc[arrives], "last": arc[ahead[arrives]], "steps": steps[arrives]}
 
-    start = ["arc", "coalesce(next, arc) AS last", "nvl2(next, 1L, 0L) AS steps", "next IS NULL AS ended"]
-    state, found = measure(arcs.selectExpr(*start), ended="count_if(ended)")
-    if fits_one_task(arcs.sparkSession, found["count"]):
+    if fits_one_task(state.sparkSession, found["count"]):
         schema = "arc bigint, last bigint, steps bigint"
         return materialize(map_tasks(state.coalesce(1), finish, schema, id_column="arc"))
-    rounds, ended = Rounds(arcs.sparkSession), 0
+    rounds, ended = Rounds(state.sparkSession), 0
     while ended < found["ended"] < found["count"]:
         ahead, ended = state.toDF("last", "further", "more", "arrives"), found["ended"]
         jumped = state.where("NOT ended").join(ahead, "last")

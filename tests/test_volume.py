@@ -33,6 +33,7 @@ from coterie.operators.propagation import propagate_labels
 from coterie.operators.search import Search
 from coterie.operators.significance import rewired
 from coterie.operators.similarity import nearest_users
+from coterie.operators.walks import walk_ends
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from coterie.sources.store import KeyedTable
 from coterie.sources.tables import SCHEMAS
@@ -328,3 +329,11 @@ def test_lots_are_drawn_as_sql_draws_them(spark):
     values = spark.range(-3, 4).selectExpr("int(id) AS short", "id * 12345678901 AS long")
     short, long, expected = np.array(rows_of(values.selectExpr("*", "xxhash64(short, long)"))).T.copy()
     assert xxhash64(short.astype(np.int32), long).tolist() == expected.tolist()
+
+
+def test_a_long_walk_is_not_rewritten_for_every_doubling(spark, written):
+    order = random.Random(9).sample(range(2_000), 2_000)
+    with overridden(spark, {TASK_EDGES: 500}):
+        ends = walk_ends(frame(spark, pairwise([*order, None]), "arc bigint, next bigint"))
+    assert_rows(ends, [(arc, order[-1], 1_999 - n) for n, arc in enumerate(order)])
+    assert sum(table.rows for table in written) < 4 * len(order)
