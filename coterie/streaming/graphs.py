@@ -53,7 +53,7 @@ class CommunityStream:
 
     def __init__(self, spark: SparkSession, path: str, threshold: int, rounds: int = DEFAULT_ROUNDS):
         self.path, self.threshold = path, threshold
-        self._index = OverlapIndex(spark, f"{path}/index", threshold)
+        self._index = OverlapIndex(spark, f"{path}/index", threshold, short_items=True)
         self.table = StoredLabels(spark, f"{path}/communities", rounds)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
@@ -62,7 +62,7 @@ class CommunityStream:
 
     def apply(self, lines: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        seen = pair_rows(lines).distinct().withColumn("since", F.lit(None).cast("timestamp"))
+        seen = pair_rows(lines).withColumn("since", F.lit(None).cast("timestamp"))
         if affected := self._index.add(seen, number):
             memberships, users = affected
             edges = overlap_pairs(memberships, self.threshold, involving=users)

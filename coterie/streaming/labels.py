@@ -46,24 +46,37 @@ class StoredLabels:
         ends = materialize(ends_of(changed))
         if not found["count"]:
             return ends
-        self._arcs.merge(arcs_of(changed).where("linked"), arcs_of(changed).where("NOT linked"), version)
+        arcs = arcs_of(changed)
+        self._arcs.merge(arcs.where("linked"), arcs.where("NOT linked"), version, 2 * found["count"])
 
-        voters, votes = ends, []
+        # The ends vote in every round, so their surroundings are read once.
+        at_ends, further, votes = self._surroundings(ends, version), [], []
         for name in self._rounds:
-            arcs, found = measure(self._arcs.lookup(voters, version + 1))
-            votes.append(materialize(self._vote(arcs, found["count"], votes, version)))
+            arcs, stored, counts = zip(at_ends, *further)
+            arcs, stored, count = stack(arcs), stack(stored), sum(counts)
+            votes.append(materialize(self._vote(arcs, stored, count, votes)))
             if name != self._rounds[-1]:
-                told = spread_join(arcs, votes[-1].where("differs"), ["id"], "left_semi", found["count"])
-                voters = materialize(ends.union(told.select("neighbour")).distinct())
+                told = spread_join(arcs, votes[-1].where("differs"), ["id"], "left_semi", count)
+                told = told.selectExpr("neighbour AS id").distinct()
+                others, found = measure(told.join(ends, "id", "left_anti"))
+                further = [self._surroundings(others, version, at_ends[1])] if found["count"] else []
         return self._store(stack([ends, *votes]), version)
 
-    def _vote(self, arcs: DataFrame, count: int, earlier: list[DataFrame], version: int) -> DataFrame:
+    def _surroundings(
+        self, voters: DataFrame, version: int, known: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame, int]:
+        """The ``voters``' arcs, the stored labels at their ends unless ``known``, and the arcs' count."""
+        arcs, found = measure(self._arcs.lookup(voters, version + 1))
+        stored = self._history.lookup(arcs.selectExpr("explode(array(id, neighbour))"), version)
+        stored = stored if known is None else stored.join(known, "id", "left_anti")
+        return arcs, materialize(stored), found["count"]
+
+    def _vote(self, arcs: DataFrame, stored: DataFrame, count: int, earlier: list[DataFrame]) -> DataFrame:
         """``(id, <label>, differs)``: the round after the ``earlier`` votes, for the ids of ``arcs``."""
         name = self._rounds[len(earlier)]
-        stored = self._history.lookup(arcs.selectExpr("explode(array(id, neighbour))"), version)
         ballots = arcs.withColumn("label", F.col("neighbour"))
         if earlier:
-            stored, before = materialize(stored), self._rounds[len(earlier) - 1]
+            before = self._rounds[len(earlier) - 1]
             labels = stack([earlier[-1], stored.join(earlier[-1], "id", "left_anti")]).select("id", before)
             ballots = spread_join(arcs, labels.toDF("neighbour", "label"), ["neighbour"], at_most=count)
         votes = commonest_labels(ballots).join(stored.selectExpr("id", f"{name} AS old"), "id", "left")

@@ -38,6 +38,7 @@ from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from coterie.sources.store import KeyedTable
 from coterie.sources.tables import SCHEMAS
 from coterie.streaming.graphs import SimilarPairStream
+from coterie.streaming.labels import StoredLabels
 from coterie.streaming.overlaps import OverlapIndex
 from tests import brute, laws
 from tests.support import (
@@ -337,3 +338,10 @@ def test_a_long_walk_is_not_rewritten_for_every_doubling(spark, written):
         ends = walk_ends(frame(spark, pairwise([*order, None]), "arc bigint, next bigint"))
     assert_rows(ends, [(arc, order[-1], 1_999 - n) for n, arc in enumerate(order)])
     assert sum(table.rows for table in written) < 4 * len(order)
+
+
+def test_the_arcs_at_changed_edges_are_copied_once_for_all_rounds(spark, tmp_path, written):
+    labels = StoredLabels(spark, str(tmp_path))
+    labels.update(frame(spark, [(*edge, True) for edge in BARBELL], "a string, b string, linked boolean"))
+    assert sum(table.rows for table in written if "neighbour" in table.types) == 2 * len(BARBELL)
+    assert_rows(labels.read().drop("size"), brute.propagate(BARBELL).items())
