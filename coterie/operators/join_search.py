@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from coterie.kernels.search import FINE_GRID, GRID
 from coterie.operators.band_search import BandSearch
 from coterie.operators.chains import Chains, has_long_chain
+from coterie.operators.components import fits_one_task
 from coterie.operators.graph import Graph
 from coterie.operators.numbering import Numbering, numbered_graph, translated
-from coterie.operators.ordering import running_totals
-from coterie.operators.skew import spread_join
+from coterie.operators.ordering import running_totals, with_place
+from coterie.operators.skew import sieved, spread_join
 from coterie.operators.tallies import add_up, stack
 from coterie.scratch import Rounds, materialize, measure
 
@@ -67,11 +68,33 @@ class LevelSearch(JoinSearch):
             if not found["count"]:
                 return levels
 
+    @cached_property
+    def _distances(self) -> DataFrame:
+        """The levels without path counts, for which a root is one bit: a row serves a band of 64 roots."""
+        places = with_place(self._roots.select("root"), ["root"]).selectExpr("place - 1 AS place", "root")
+        bits = "shiftleft(1L, int(place % 64)) AS bits"
+        levels, roots = [places.selectExpr("place div 64 AS band", "root AS id", bits)], places.count()
+        found = {"count": roots}
+        while found["count"]:
+            sent = self._sent_on(levels[-1], found["count"]).select("band", "id", "bits")
+            both = stack([sent, stack(levels[-2:]).withColumnRenamed("bits", "seen")]).groupBy("band", "id")
+            new = both.agg(F.expr("bit_or(bits) & ~coalesce(bit_or(seen), 0) AS bits"))
+            level, found = measure(new.where("bits <> 0"))
+            levels.append(level)
+        rows = stack(level.withColumn("level", F.lit(depth)) for depth, level in enumerate(levels))
+        rows = rows.withColumn("bit", F.explode(F.lit(list(range(max(1, min(64, roots)))))))
+        rows = rows.where("getbit(bits, bit) = 1").selectExpr("band * 64 + bit AS root", "id node", "level")
+        return translated(rows, places, ["root"], self._graph.edge_count + 1)
+
     def levels(self) -> DataFrame:
-        return stack(
-            level.selectExpr("root", "id AS node", f"{depth} AS level")
-            for depth, level in enumerate(self._levels)
-        )
+        return self._distances
+
+    def _sent_on(self, level: DataFrame, rows: int) -> DataFrame:
+        """The messages of a level of so many ``rows``, with hardly any arcs shuffled but its own."""
+        sent, arcs = level.withColumnRenamed("id", "neighbour"), self._graph.arcs["id", "neighbour"]
+        if fits_one_task(self._graph.spark, rows):
+            return arcs.join(F.broadcast(sent), "neighbour")
+        return self._graph.join_vertices(sieved(arcs, "neighbour", level.select("id")), sent, "neighbour")
 
     def _to_parents(self, values: DataFrame, above: DataFrame) -> DataFrame:
         """Send the ``values`` of one level to the parents ``above``, adding those parents' paths."""

@@ -25,6 +25,7 @@ from coterie.operators.consensus import edge_agreement
 from coterie.operators.distances import landmark_distances
 from coterie.operators.graph import Graph
 from coterie.operators.influence import influence
+from coterie.operators.join_search import search_by_joins
 from coterie.operators.lockstep import with_formation_times
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.memberships import Memberships
@@ -345,3 +346,11 @@ def test_the_arcs_at_changed_edges_are_copied_once_for_all_rounds(spark, tmp_pat
     labels.update(frame(spark, [(*edge, True) for edge in BARBELL], "a string, b string, linked boolean"))
     assert sum(table.rows for table in written if "neighbour" in table.types) == 2 * len(BARBELL)
     assert_rows(labels.read().drop("size"), brute.propagate(BARBELL).items())
+
+
+def test_levels_by_joins_share_a_row_between_roots(spark, written):
+    edges = random_edges(2, [70], 0.12)
+    graph, near = graph_of(spark, edges), brute.adjacency(edges)
+    levels = search_by_joins(graph)(graph.vertices).levels()
+    assert_rows(levels, [(root, *hop) for root in near for hop in brute.distances(near, root).items()])
+    assert sum(table.rows for table in written) < len(near) ** 2 / 2
