@@ -17,7 +17,7 @@ from coterie.operators.graph import Graph, arcs_of, ends_of, latest_changes
 from coterie.operators.skew import spread_join
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure, scratch_scope
-from coterie.streaming.sink import each_batch, stream_table
+from coterie.streaming.sink import each_batch, small_broadcasts, stream_table
 
 _EDGE = ["a", "b"]
 _IS_CUT = "in_forest AND NOT linked"
@@ -48,7 +48,7 @@ class UnfriendingStream:
         """Store the graph as it is before all changes. A job that has started already keeps its state."""
         if self.table.latest_version() >= 0:
             return
-        with scratch_scope(graph.spark):
+        with scratch_scope(graph.spark), small_broadcasts(graph.spark):
             forest = Graph(spanning_forest(graph).selectExpr(*_EDGE, "true AS in_forest"))
             names = materialize(connected_components(forest).drop("size"))
             edges = graph.edges.selectExpr(*_EDGE, "bigint(NULL) AS change_id", "true AS linked")
@@ -63,7 +63,10 @@ class UnfriendingStream:
 
     def apply(self, changes: DataFrame, number: int) -> None:
         """Take in batch ``number``."""
-        version, latest = number + 1, materialize(latest_changes(changes))
+        with small_broadcasts(changes.sparkSession, self.table.spark):
+            self._update(materialize(latest_changes(changes)), version=number + 1)
+
+    def _update(self, latest: DataFrame, version: int) -> None:
         stored = self._edges.lookup(latest.select(F.xxhash64(*_EDGE)), version)
         compared = latest.join(stored.withColumnRenamed("change_id", "known"), _EDGE, "left").fillna(False)
         decided, found = measure(compared.where("nvl(change_id > known, true)"), cuts=f"count_if({_IS_CUT})")

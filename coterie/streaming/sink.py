@@ -5,7 +5,8 @@ they were before that number and writes under it, so no row is lost or counted t
 watermarks, because a row counts however late it is. State therefore only grows, and is kept in RocksDB.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,6 +23,29 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+# Enough for the keys of a batch of about a thousand rows.
+_SMALL_BROADCAST_BYTES = 64 * 1024
+
+
+@contextmanager
+def small_broadcasts(*sessions: SparkSession) -> Iterator[None]:
+    """Let the ``sessions`` broadcast only very small tables of their own accord, for a block.
+
+    Spark's limit holds for one join. A batch has about a hundred, which together would pass its rows through
+    Spark's driver dozens of times. A session with a lower limit keeps it.
+    """
+    with ExitStack() as undo:
+        for spark in sessions:
+            if spark._jconf.autoBroadcastJoinThreshold() > _SMALL_BROADCAST_BYTES:
+                if (own := spark.conf.get(_BROADCAST_LIMIT, None)) is None:
+                    undo.callback(spark.conf.unset, _BROADCAST_LIMIT)
+                else:
+                    undo.callback(spark.conf.set, _BROADCAST_LIMIT, own)
+                spark.conf.set(_BROADCAST_LIMIT, _SMALL_BROADCAST_BYTES)
+        yield
+
 
 def stream_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> KeyedTable:
     """A table that a stream keeps current: divided into buckets, and freed of its outdated versions."""

@@ -38,6 +38,7 @@ from coterie.operators.walks import walk_ends
 from coterie.settings import HOT_KEY_ROWS, POPULAR_ITEM_ROWS, TASK_EDGES
 from coterie.sources.store import KeyedTable
 from coterie.sources.tables import SCHEMAS
+from coterie.streaming.connectivity import UnfriendingStream
 from coterie.streaming.graphs import SimilarPairStream
 from coterie.streaming.labels import StoredLabels
 from coterie.streaming.overlaps import OverlapIndex
@@ -354,3 +355,20 @@ def test_levels_by_joins_share_a_row_between_roots(spark, written):
     levels = search_by_joins(graph)(graph.vertices).levels()
     assert_rows(levels, [(root, *hop) for root in near for hop in brute.distances(near, root).items()])
     assert sum(table.rows for table in written) < len(near) ** 2 / 2
+
+
+def test_a_large_batch_of_friend_changes_is_not_broadcast(spark, tmp_path, monkeypatch):
+    def planned(rows, path):
+        if "known" in rows.columns:
+            raise InterruptedError(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path)
+
+    pairs = spark.range(4_000).selectExpr("id AS change_id", "md5(string(id)) src", "sha1(string(id)) dst")
+    job, write = UnfriendingStream(spark, str(tmp_path)), scratch._write
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    job.start(Graph.from_links(pairs))
+    monkeypatch.setattr(scratch, "_write", planned)
+    with pytest.raises(InterruptedError, match="Join") as comparison:
+        job.apply(pairs.selectExpr("*", "'remove' AS op"), 0)
+    assert "BroadcastExchange" not in str(comparison.value)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
