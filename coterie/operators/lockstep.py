@@ -22,7 +22,7 @@ from coterie.kernels.groups import closed_sets
 from coterie.operators.memberships import Memberships
 from coterie.operators.numbering import stand_ins
 from coterie.operators.ordering import top_per_group, with_place
-from coterie.operators.skew import counted_join, hot_keys, spread_join, with_shard_counts
+from coterie.operators.skew import counted_join, hot_keys, sieved, spread_join, with_shard_counts
 from coterie.operators.tallies import stack
 from coterie.scratch import materialize, measure
 from coterie.settings import LIST_ITEMS, TASK_EDGES
@@ -89,9 +89,11 @@ def _groups(
     items of light users matter. Groups of heavy users alone are found with the roles swapped, since each
     item's list of heavy users is short.
     """
-    items = materialize(memberships.items.where(F.col("users") >= min_users))
-    codes = with_place(items, ["users", "item_id"], "code").drop("users")
-    users = memberships.users.where(F.col("items") >= min_items)
+    # Repeated rows make an item seem less rare, which changes only the order of the search.
+    items = memberships.rows.groupBy("item_id").count().where(F.col("count") >= min_users)
+    codes = with_place(materialize(items), ["count", "item_id"], "code").drop("count")
+    parts = materialize(_coded_lists(memberships, codes))
+    users = parts.groupBy("user_id").agg(F.sum(F.size("codes")).alias("items")).where(f"items >= {min_items}")
     users = users.selectExpr("user_id", f"items > {list_items} AS is_heavy")
     if involving is None:
         users = users.withColumn("is_involved", F.lit(True))
@@ -99,12 +101,13 @@ def _groups(
         flags = involving.selectExpr("user_id", "true AS is_involved").distinct()
         users = users.join(flags, "user_id", "left").fillna(False)
     users, found = measure(users, heavy="count_if(is_heavy)", sought="any(is_heavy AND is_involved)")
-    pairs = memberships.join_items(memberships.join_users(memberships.pairs, users), codes)
+    parts = memberships.join_users(parts, users)
 
-    lists = pairs.where("NOT is_heavy").groupBy(*_HOLDER).agg(_sorted_list("code", "items"))
+    whole = F.sort_array(F.flatten(F.collect_list("codes"))).alias("items")
+    lists = parts.where("NOT is_heavy").groupBy(*_HOLDER).agg(whole)
     rows = _branches(materialize(lists).selectExpr("*", "array() AS closed", "0 AS pivot"), min_items)
     if found["heavy"]:
-        heavy = materialize(pairs.where("is_heavy").select(*_HOLDER, "code"))
+        heavy = materialize(parts.where("is_heavy").selectExpr(*_HOLDER, "explode(codes) AS code"))
         rows = rows.unionByName(materialize(_heavy_rows(heavy, rows)))
     groups = materialize(_search(rows, min_users, min_items))
     if found["heavy"] >= min_users and found["sought"]:
@@ -115,6 +118,15 @@ def _groups(
     return _with_item_ids(groups, codes)
 
 
+def _coded_lists(memberships: Memberships, codes: DataFrame) -> DataFrame:
+    """``(user_id, codes)``: each user's distinct items, in several rows if they are too many for a task."""
+    rows = memberships.join_items(memberships.rows.select("user_id", "item_id"), codes)
+    rows = with_shard_counts(rows, memberships.frequent.heavy_users)
+    rows = rows.selectExpr("user_id", "code", "pmod(xxhash64(code), _shards) AS shard")
+    lists = rows.repartition("user_id", "shard").groupBy("user_id", "shard")
+    return lists.agg(F.collect_set("code").alias("codes")).drop("shard")
+
+
 def _with_a_member_of(groups: DataFrame, users: DataFrame) -> DataFrame:
     groups, found = measure(groups.withColumn("group", F.monotonically_increasing_id()))
     seats = groups.selectExpr("group", "explode(members) AS user_id")
@@ -137,7 +149,8 @@ def _branches(lists: DataFrame, min_items: int) -> DataFrame:
 def _heavy_rows(heavy: DataFrame, light_rows: DataFrame) -> DataFrame:
     """The rows of ``heavy`` users in the first branches, with only the items of the light users there."""
     holders = heavy.selectExpr("array(code) AS path", *_HOLDER)
-    nearby = materialize(light_rows.selectExpr("path", "explode(items) AS code").distinct())
+    beside = sieved(light_rows, "path", holders.select("path"))
+    nearby = materialize(beside.selectExpr("path", "explode(items) AS code").distinct())
     asked = materialize(spread_join(nearby, holders, ["path"]))
     held = spread_join(asked, heavy, ["user_id", "code"], "left_semi")
     return held.groupBy("path", *_HOLDER).agg(_sorted_list("code", "items"))

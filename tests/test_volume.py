@@ -26,7 +26,7 @@ from coterie.operators.distances import landmark_distances
 from coterie.operators.graph import Graph
 from coterie.operators.influence import influence
 from coterie.operators.join_search import search_by_joins
-from coterie.operators.lockstep import with_formation_times
+from coterie.operators.lockstep import lockstep_groups, with_formation_times
 from coterie.operators.louvain import louvain_communities
 from coterie.operators.memberships import Memberships
 from coterie.operators.overlap_reports import threshold_stability
@@ -372,3 +372,10 @@ def test_a_large_batch_of_friend_changes_is_not_broadcast(spark, tmp_path, monke
         job.apply(pairs.selectExpr("*", "'remove' AS op"), 0)
     assert "BroadcastExchange" not in str(comparison.value)
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_lockstep_groups_keep_no_copy_of_the_pairs(spark, written):
+    visits = [(user, item) for user in "xyz" for item in "abc"] + letters("xa xd xd xd wa wa wb")
+    memberships = Memberships.from_table(frame(spark, visits, "user_id string, business_id string"))
+    assert_rows(lockstep_groups(memberships, min_users=3, min_items=3), [([*"xyz"], [*"abc"])])
+    assert not [table for table in written if list(table.types) == ["user_id", "item_id"]]
